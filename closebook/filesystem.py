@@ -3,8 +3,11 @@
 They go through Hadoop, so that any location Spark can read works here with the same credentials.
 """
 
+import copy
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,54 +37,53 @@ class Location:
     """A file or folder on any Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._jvm = spark.sparkContext._jvm
-        given = self._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
+        context = spark.sparkContext
+        self._to_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        given = self._to_path(str(path))
+        self._fs = given.getFileSystem(context._jsc.hadoopConfiguration())
+        self._text = decode_uri(self._fs.makeQualified(given).toUri().toString())
 
     def __str__(self) -> str:
-        return decode_uri(self._path.toUri().toString())
+        return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._text = f"{self}/{name}"
+        return child
 
     @property
     def is_mounted(self) -> bool:
-        return str(self).startswith("file:")
+        return self._text.startswith("file:")
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self._fs.exists(self._to_path(self._text))
 
     def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+        self._fs.mkdirs(self._to_path(self._text))
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
+        stream = self._fs.open(self._to_path(self._text))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def create_text(self, text: str) -> bool:
         """Make the file appear whole or not at all. Returns False if it is already there."""
-        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")._path
+        draft = self._to_path(f"{self}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists() and self._fs.rename(draft, self._path)
+        return not self.exists() and self._fs.rename(draft, self._to_path(self._text))
 
-    def new_folder(self, prefix: str) -> "OwnFolder":
-        """Make a uniquely named folder inside this one."""
-        folder = OwnFolder(self._spark, f"{self}/{prefix}-{uuid.uuid4().hex}")
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator["Location"]:
+        """Make a uniquely named folder inside this one, and remove it again. Nothing else is ever removed."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()
-        return folder
-
-
-class OwnFolder(Location):
-    """A folder made by ``Location.new_folder``: the only kind that the library ever removes."""
-
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._to_path(str(folder)), True)

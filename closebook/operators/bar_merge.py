@@ -1,16 +1,16 @@
 """Merging screened price rows into bars. All price feeds share these steps and differ only in their rules."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.lineage import with_lock_state
-from closebook.operators.merging import Merge, overwrite, pair_up, unmatched
+from closebook.operators.merging import overwrite, pair_up, unmatched
 from closebook.operators.relational import last_per_key
 from closebook.operators.screening import COIN_NAME, loadable
 from closebook.operators.symbol_merge import BY_LISTING, BY_TICKER, unseen_symbols, with_ticker
-from closebook.schema import AMOUNT, AUDIT, BAR_KEY, MEASURES, PRICES
+from closebook.schema import AUDIT, BAR_KEY, MEASURES, PRICES
 from closebook.scratch import materialize
 
 
@@ -23,7 +23,9 @@ class PriceRules:
     measures: what the feed supplies; other measures of a stored bar stay.
     skip_unchanged: leave a bar alone if neither a measure nor its file would change.
     add_bars: whether days that are not stored yet are added.
-    symbol_from_last_row, symbol_name: where a new symbol's lineage comes from, and what it is called.
+    symbol_from_last_row: a new symbol has the lineage of its last row instead of its first.
+    symbol_from_any_row: rows that give no bar count for new symbols too.
+    symbol_name: what a new symbol is called.
     """
 
     listing_key: tuple[str, ...] = BY_TICKER
@@ -32,6 +34,7 @@ class PriceRules:
     skip_unchanged: bool = False
     add_bars: bool = True
     symbol_from_last_row: bool = False
+    symbol_from_any_row: bool = False
     symbol_name: str | None = None
 
     @property
@@ -45,68 +48,71 @@ EOD_BY_TICKER_RULES = PriceRules()
 HISTORY_RULES = PriceRules(symbol_from_last_row=True)
 HISTORY_REFRESH_RULES = PriceRules(symbol_from_last_row=True, add_bars=False)
 COIN_RULES = PriceRules(precedence=("end_ts", "row_id"), measures=(*PRICES, "volume"), symbol_name=COIN_NAME)
+STAGED_COIN_RULES = replace(COIN_RULES, symbol_from_any_row=True)
 
 # A staged row may reach several bars. It is reported under the first of these that happens to any of them.
 _ACTIONS = ("inserted", "updated", "locked", "unchanged")
 
 
-def new_symbols(symbols: DataFrame, rows: DataFrame, rules: PriceRules) -> DataFrame:
+def new_symbols(symbols: DataFrame, screened: DataFrame, rules: PriceRules) -> DataFrame:
     """The symbols that must be added before every row has a listing."""
+    rows = screened if rules.symbol_from_any_row else loadable(screened)
     return unseen_symbols(symbols, rows, rules.listing_key, rules.symbol_from_last_row, rules.symbol_name)
 
 
-def incoming_bars(symbols: DataFrame, rows: DataFrame, rules: PriceRules) -> DataFrame:
-    """The winning row per source, symbol and day. ``symbol_id`` is null where no listing matches."""
+def incoming_bars(symbols: DataFrame, screened: DataFrame, rules: PriceRules) -> DataFrame:
+    """The winning row per source, listing and day, once per matching symbol or else with a null ``symbol_id``."""
     key = ["source_id", *rules.listing_key, "trade_date"]
-    winners = last_per_key(rows.select(*key, *rules.precedence, *rules.written), key, rules.precedence)
-    listings = with_ticker(symbols).select("symbol_id", *rules.listing_key)
-    return winners.join(listings, list(rules.listing_key), "left").select(*BAR_KEY, "row_id", *rules.written)
+    rows = loadable(screened).selectExpr(*key, *rules.precedence, *rules.written)
+    return _with_symbol_id(last_per_key(rows, key, rules.precedence), symbols, rules)
+
+
+def _with_symbol_id(rows: DataFrame, symbols: DataFrame, rules: PriceRules) -> DataFrame:
+    return rows.join(with_ticker(symbols).select("symbol_id", *rules.listing_key), list(rules.listing_key), "left")
 
 
 def match_bars(bars: DataFrame, incoming: DataFrame, files: DataFrame, rules: PriceRules) -> DataFrame:
-    """The stored bars that an incoming one is about, each with ``action`` updated, locked or unchanged.
+    """The stored bars that an incoming one is about, as it would leave them, with its ``row_id``.
 
-    The join is an inner one so that Spark may broadcast a small batch, leaving the stored bars unshuffled,
-    and may split a key under which very many bars are stored.
+    ``action`` says whether the bar is indeed ``updated``, or is ``locked`` or ``unchanged``. The join is an
+    inner one so that Spark may broadcast a small batch, leaving the stored bars unshuffled, and may split a
+    key under which very many bars are stored.
     """
     paired = with_lock_state(pair_up(bars, incoming.where("symbol_id IS NOT NULL"), BAR_KEY), files)
-    same = " AND ".join(f"{name} <=> new.{name}" for name in (*rules.measures, "file_id"))
-    action = (
-        F.when(F.expr("file_locked IS NOT FALSE"), "locked")
-        .when(F.expr(same if rules.skip_unchanged else "false"), "unchanged")
-        .otherwise("updated")
-    )
-    return paired.withColumn("action", action).drop("file_locked")
+    same = " AND ".join(f"{name} <=> new.{name}" for name in ("file_id", *rules.measures))
+    action = f"""CASE WHEN file_locked IS NOT FALSE THEN 'locked'
+                      WHEN {same if rules.skip_unchanged else "false"} THEN 'unchanged'
+                      ELSE 'updated' END AS action"""
+    decided = paired.selectExpr(*bars.columns, "new", "new.row_id", "file_id AS stored_file_id", action)
+    return overwrite(decided, rules.written)
 
 
 def spare_later_deliveries(matched: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Leave a bar unchanged if the vendor wrote its file after the incoming one, whichever arrived first."""
     sent = deliveries.selectExpr("file_id", "struct(modified_at, path) AS sent")
-    incoming_sent = sent.selectExpr("file_id AS new_file_id", "sent AS new_sent")
     return (
         matched.join(sent, "file_id", "left")
-        .join(incoming_sent, F.expr("new.file_id = new_file_id"), "left")
-        .withColumn("action", F.expr("if(action = 'updated' AND sent > new_sent, 'unchanged', action)"))
-        .select(*matched.columns)
+        .join(sent.toDF("stored_file_id", "stored_sent"), "stored_file_id", "left")
+        .withColumn("action", F.expr("if(action = 'updated' AND stored_sent > sent, 'unchanged', action)"))
+        .drop("sent", "stored_sent")
     )
 
 
-def merge_bars(incoming: DataFrame, matched: DataFrame, rules: PriceRules) -> Merge:
-    """The bars to add and to overwrite, given the outcome of ``match_bars``."""
-    unsupplied = {name: F.lit(None).cast(AMOUNT) for name in MEASURES if name not in rules.measures}
-    fresh = unmatched(incoming, matched, BAR_KEY).where(F.lit(rules.add_bars)).drop("row_id")
-    return Merge(
-        inserts=fresh.withColumns({**unsupplied, "is_altered": F.lit(False), "is_locked": F.lit(False)}),
-        updates=overwrite(matched.where("action = 'updated'"), rules.written),
-    )
+def new_bars(incoming: DataFrame, matched: DataFrame, added_symbols: DataFrame, rules: PriceRules) -> DataFrame:
+    """The incoming bars that match no stored one, those of just added symbols among them."""
+    of_stored = unmatched(incoming.where("symbol_id IS NOT NULL"), matched, BAR_KEY)
+    of_added = _with_symbol_id(incoming.where("symbol_id IS NULL").drop("symbol_id"), added_symbols, rules)
+    unsupplied = [f"CAST(NULL AS decimal) AS {name}" for name in MEASURES if name not in rules.measures]
+    flags = ["false AS is_altered", "false AS is_locked"]
+    return of_stored.unionByName(of_added).selectExpr(*BAR_KEY, *rules.written, *unsupplied, *flags)
 
 
 def preview_actions(
     screened: DataFrame, symbols: DataFrame, bars: DataFrame, files: DataFrame, rules: PriceRules
 ) -> DataFrame:
     """What a load would do with each staged row, worked out by the load's own steps."""
-    incoming = materialize(incoming_bars(symbols, loadable(screened), rules))
-    matched = materialize(match_bars(bars, incoming, files, rules).select(*BAR_KEY, "new.row_id", "action"))
+    incoming = materialize(incoming_bars(symbols, screened, rules))
+    matched = materialize(match_bars(bars, incoming, files, rules).select(*BAR_KEY, "row_id", "action"))
     added = unmatched(incoming, matched, BAR_KEY).selectExpr("row_id", "'inserted' AS action")
     winners = (
         added.union(matched.select("row_id", "action"))

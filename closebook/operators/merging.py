@@ -4,9 +4,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from closebook.operators.relational import join_matching_nulls
+from closebook.operators.relational import join_matching_nulls, other_columns
 
 
 class Merge(NamedTuple):
@@ -18,13 +17,12 @@ class Merge(NamedTuple):
 
 def pair_up(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows that have an incoming row, with that row in the struct ``new``. Null keys match."""
-    rest = F.struct(*[name for name in incoming.columns if name not in key])
-    return join_matching_nulls(stored, incoming.select(*key, rest.alias("new")), key)
+    return join_matching_nulls(stored, incoming.select(*key, other_columns(incoming, key).alias("new")), key)
 
 
 def overwrite(paired: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give paired rows the incoming values of ``columns``."""
-    return paired.withColumns({name: F.col(f"new.{name}") for name in columns}).drop("new")
+    return paired.selectExpr(*[f"new.{name}" if name in columns else name for name in paired.columns if name != "new"])
 
 
 def unmatched(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

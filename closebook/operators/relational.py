@@ -17,6 +17,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda either, other: either | other, conditions)
 
 
+def other_columns(rows: DataFrame, key: Sequence[str]) -> Column:
+    """All columns but ``key``, as one struct."""
+    return F.expr(f"struct({', '.join(f'`{name}`' for name in rows.columns if name not in key)})")
+
+
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *totals: Column
 ) -> DataFrame:
@@ -24,9 +29,8 @@ def last_per_key(
 
     This is an aggregate rather than a window, so a hot key shrinks to one row per task before the shuffle.
     """
-    payload = F.struct(*[name for name in rows.columns if name not in key])
-    grouped = rows.groupBy(*key).agg(F.max_by(payload, F.struct(*order)).alias("_last"), *totals)
-    return grouped.select(*key, "_last.*", *grouped.columns[len(key) + 1 :])
+    grouped = rows.groupBy(*key).agg(F.max_by(other_columns(rows, key), F.struct(*order)).alias("_last"), *totals)
+    return grouped.selectExpr(*key, "_last.*", *grouped.columns[len(key) + 1 :])
 
 
 def lowest(id_column: str) -> Column:
@@ -47,7 +51,7 @@ def as_of_join(targets: DataFrame, rows: DataFrame, key: Sequence[str], target_d
     Both sides are sorted together instead of being paired. ``rows`` must have at most one row per key and
     day, which is also what bounds the work for one key.
     """
-    found = F.struct(*[name for name in rows.columns if name not in key]).alias("_found")
+    found = other_columns(rows, key).alias("_found")
     timeline = rows.select(*key, F.col(row_day).alias("_day"), found).unionByName(
         targets.withColumns({"_day": F.col(target_day), "_is_target": F.lit(True)}), allowMissingColumns=True
     )

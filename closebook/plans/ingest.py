@@ -18,9 +18,11 @@ from closebook.plans import loads
 from closebook.plans.loads import Batch
 from closebook.schema import DATA_FILES, DELIVERIES, QUARANTINE
 from closebook.scratch import materialize, scratch_scope
+from closebook.sources.change import Change
 from closebook.sources.feeds import SKIPPED, TEXT_FEEDS, Feed
 from closebook.sources.landing import Landing
-from closebook.sources.warehouse import Change, Version, Warehouse
+from closebook.sources.versions import Version
+from closebook.sources.warehouse import Warehouse
 
 _LOAD_OF_STAGE = {
     load.stage.name: load
@@ -61,6 +63,7 @@ def ingest_listed(change: Change, landing: Landing, feed: Feed, listing: DataFra
 
 def _take_delivery(change: Change, landing: Landing, feed: Feed, listing: DataFrame) -> Batch | None:
     """Read, register and log the new files, quarantine what is invalid, and return the rest as staged rows."""
+    is_first_delivery = not change.files(DELIVERIES)
     dealt_with = change.read(DELIVERIES).where((F.col("feed") == feed.name) & F.isnull("member"))
     pending = materialize(feed.route(listing).join(dealt_with, _DELIVERY, "left_anti"))
     if pending.isEmpty():
@@ -87,10 +90,10 @@ def _take_delivery(change: Change, landing: Landing, feed: Feed, listing: DataFr
         f"{feed.source_id}L AS source_id",
     )
     return Batch(
-        rows=change.audit.stamp(rows).select(*feed.stage.columns),
+        rows=change.audit.stamp(rows).selectExpr(*feed.stage.columns),
         # Landed paths are relative. The loads must see their top folder as a folder like any other.
         files=files.selectExpr("file_id", "concat('/', file_name) AS file_name"),
-        deliveries=change.read(DELIVERIES).where(F.col("feed") == feed.name),
+        deliveries=None if is_first_delivery else change.read(DELIVERIES).where(F.col("feed") == feed.name),
     )
 
 
@@ -99,7 +102,7 @@ def _register(change: Change, feed: Feed, opened: DataFrame) -> DataFrame:
     name = F.concat_ws("/", paths.stem("path"), "member") if feed.is_archived else F.col("path")
     holders = opened.where("member IS NOT NULL") if feed.is_archived else opened
     named = holders.select(*_ARRIVAL_ORDER, name.alias("file_name"), F.lit(feed.source_id).alias("source_id"))
-    return change.merge(DATA_FILES, as_new_files(named, change.audit), _ARRIVAL_ORDER)
+    return change.insert(DATA_FILES, as_new_files(named, change.audit), _ARRIVAL_ORDER)
 
 
 def _log_deliveries(change: Change, pending: DataFrame, opened: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Loads: merging a staged batch into the warehouse.
 
-A load writes only the rows that change and rewrites only the files that held them. Loading a batch a second
-time leaves every table as it was.
+A load reads only the stored bars of its batch's days and hands on only the rows that change. Loading a batch
+a second time leaves every table as it was.
 """
 
 from collections.abc import Callable
@@ -32,7 +32,9 @@ from closebook.schema import (
     Table,
 )
 from closebook.scratch import materialize
-from closebook.sources.warehouse import Change, Version, Warehouse
+from closebook.sources.change import Change
+from closebook.sources.versions import Version
+from closebook.sources.warehouse import Warehouse
 
 _SYMBOL_ID_ORDER = ("symbol", "exchange_id")
 _BAR_ID_ORDER = ("trade_date", "symbol_id", "source_id")
@@ -52,16 +54,19 @@ class Batch:
 
 @dataclass(frozen=True)
 class Load:
-    """A way to merge batches shaped like ``stage``. ``merge`` does the writing and returns the screened rows."""
+    """A way to load batches shaped like ``stage``: how their rows are screened, and then merged."""
 
     name: str
     stage: Table
-    merge: Callable[[Change, Batch], DataFrame]
+    screen: Callable[[Change, Batch], DataFrame]
+    merge: Callable[[Change, Batch, DataFrame], None]
 
     def apply(self, change: Change, batch: Batch) -> None:
         """Merge the batch, and report each row that loads nothing once in ``unloaded_rows``."""
-        refused = self.merge(change, batch).where("reason IS NOT NULL").withColumn("load", F.lit(self.name))
+        screened = self.screen(change, batch)
+        refused = screened.where("reason IS NOT NULL").withColumn("load", F.lit(self.name))
         change.append(UNLOADED_ROWS, unmatched(refused, change.read(UNLOADED_ROWS), UNLOADED_ROWS.columns))
+        self.merge(change, batch, screened)
 
 
 def run_load(warehouse: Warehouse, load: Load, rows: DataFrame | None = None, audit: Audit | None = None) -> Version:
@@ -72,88 +77,105 @@ def run_load(warehouse: Warehouse, load: Load, rows: DataFrame | None = None, au
     return warehouse.version
 
 
-def _merge_prices(change: Change, batch: Batch, rows: DataFrame, rules: PriceRules) -> None:
-    incoming = materialize(bar_merge.incoming_bars(change.read(SYMBOLS), rows, rules))
-    days = distinct_days(incoming)
-    matched = bar_merge.match_bars(change.read_days(BARS, days), incoming, change.read(DATA_FILES), rules)
-    if batch.deliveries is not None:
-        matched = bar_merge.spare_later_deliveries(matched, batch.deliveries)
-    inserts, updates = bar_merge.merge_bars(incoming, materialize(matched), rules)
-    change.merge(BARS, inserts, _BAR_ID_ORDER, updates, days)
+def _by_rows(screen: Callable[[DataFrame], DataFrame]) -> Callable[[Change, Batch], DataFrame]:
+    return lambda change, batch: screen(batch.rows)
 
 
-def _add_symbols(change: Change, rows: DataFrame, rules: PriceRules) -> None:
-    change.merge(SYMBOLS, bar_merge.new_symbols(change.read(SYMBOLS), rows, rules), _SYMBOL_ID_ORDER)
+def _by_files(screen: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[Change, Batch], DataFrame]:
+    return lambda change, batch: screen(batch.rows, batch.files)
 
 
-def _load_prices(change: Change, batch: Batch, screened: DataFrame, rules: PriceRules) -> DataFrame:
-    _add_symbols(change, loadable(screened), rules)
-    _merge_prices(change, batch, loadable(screened), rules)
-    return screened
+def _by_exchanges(screen: Callable[..., DataFrame]) -> Callable[[Change, Batch], DataFrame]:
+    return lambda change, batch: screen(batch.rows, batch.files, change.read(EXCHANGES))
 
 
-def _eod_daily(change: Change, batch: Batch) -> DataFrame:
-    screened = screening.screen_eod(batch.rows, batch.files, change.read(EXCHANGES))
-    return _load_prices(change, batch, screened, bar_merge.EOD_RULES)
+def _merge_prices(change: Change, batch: Batch, screened: DataFrame, rules: PriceRules) -> None:
+    symbols = change.read(SYMBOLS)
+    unseen = bar_merge.new_symbols(symbols, screened, rules)
+    added = change.start(lambda: change.insert(SYMBOLS, unseen, _SYMBOL_ID_ORDER))
 
+    incoming = materialize(bar_merge.incoming_bars(symbols, screened, rules))
+    days = distinct_days(incoming)
+    matched = bar_merge.match_bars(change.read_days(BARS, days), incoming, change.read(DATA_FILES), rules)
+    if batch.deliveries is not None:
+        matched = bar_merge.spare_later_deliveries(matched, batch.deliveries)
+    matched = materialize(matched)
 
-def _eod_by_ticker(change: Change, batch: Batch) -> DataFrame:
-    return _load_prices(change, batch, screening.screen_eod_by_ticker(batch.rows), bar_merge.EOD_BY_TICKER_RULES)
+    inserts = bar_merge.new_bars(incoming, matched, added.result(), rules)
+    change.update(BARS, matched.where("action = 'updated'"), days)
+    if rules.add_bars:
+        change.insert(BARS, inserts, _BAR_ID_ORDER)
 
 
-def _ticker_histories(change: Change, batch: Batch, rules: PriceRules) -> DataFrame:
+def _merge_histories(change: Change, batch: Batch, screened: DataFrame, rules: PriceRules) -> None:
     change.update(DATA_FILES, screening.retagged_fund_files(change.read(DATA_FILES)))
-    return _load_prices(change, batch, screening.screen_ticker_histories(batch.rows, batch.files), rules)
-
-
-def _staged_coin(change: Change, batch: Batch) -> DataFrame:
-    """Any staged period is reason enough to list the coin, even one that gives no bar."""
-    screened = screening.screen_crypto(batch.rows)
-    _add_symbols(change, screened, bar_merge.COIN_RULES)
-    _merge_prices(change, batch, loadable(screened), bar_merge.COIN_RULES)
-    return screened
-
-
-def _landed_coin(change: Change, batch: Batch) -> DataFrame:
-    return _load_prices(change, batch, screening.screen_crypto(batch.rows), bar_merge.COIN_RULES)
+    _merge_prices(change, batch, screened, rules)
 
 
 def _write_merge(change: Change, table: Table, merge: Merge, id_order: tuple[str, ...]) -> None:
-    change.merge(table, merge.inserts, id_order, materialize(merge.updates.select(*table.columns)))
+    updates = change.start(lambda: materialize(merge.updates.selectExpr(*table.columns)))
+    change.insert(table, merge.inserts, id_order)
+    change.update(table, updates.result())
 
 
-def _exchange_lists(change: Change, batch: Batch) -> DataFrame:
-    screened = screening.screen_exchange_lists(batch.rows, batch.files)
+def _merge_exchanges(change: Change, batch: Batch, screened: DataFrame) -> None:
     merge = exchange_merge.merge_exchanges(change.read(EXCHANGES), loadable(screened), change.read(DATA_FILES))
     _write_merge(change, EXCHANGES, merge, ("code",))
-    return screened
 
 
-def _symbol_lists(change: Change, batch: Batch) -> DataFrame:
-    screened = screening.screen_symbol_lists(batch.rows, batch.files, change.read(EXCHANGES))
+def _merge_symbol_lists(change: Change, batch: Batch, screened: DataFrame) -> None:
     merge = symbol_merge.merge_symbol_lists(change.read(SYMBOLS), loadable(screened), change.audit.user)
     _write_merge(change, SYMBOLS, merge, _SYMBOL_ID_ORDER)
-    return screened
 
 
-def _manual_lists(change: Change, batch: Batch) -> DataFrame:
-    screened = screening.screen_manual_lists(batch.rows, batch.files, change.read(EXCHANGES))
+def _merge_manual_lists(change: Change, batch: Batch, screened: DataFrame) -> None:
     merge = symbol_merge.merge_manual_lists(change.read(SYMBOLS), loadable(screened), change.read(DATA_FILES))
     _write_merge(change, SYMBOLS, merge, _SYMBOL_ID_ORDER)
-    return screened
 
 
-LOAD_EXCHANGES = Load("load_exchanges", STAGE_EXCHANGES, _exchange_lists)
-LOAD_DAILY_SYMBOLS = Load("load_daily_symbols", STAGE_SYMBOLS, _symbol_lists)
-LOAD_MANUAL_SYMBOLS = Load("load_manual_symbols", STAGE_MANUAL, _manual_lists)
-LOAD_EOD_DAILY = Load("load_eod_daily", STAGE_EOD, _eod_daily)
-LOAD_EOD_BY_TICKER = Load("load_eod_by_ticker", STAGE_EOD, _eod_by_ticker)
-LOAD_TICKER_FILES = Load("load_ticker_files", STAGE_TICKER, partial(_ticker_histories, rules=bar_merge.HISTORY_RULES))
+LOAD_EXCHANGES = Load("load_exchanges", STAGE_EXCHANGES, _by_files(screening.screen_exchange_lists), _merge_exchanges)
+LOAD_DAILY_SYMBOLS = Load(
+    "load_daily_symbols", STAGE_SYMBOLS, _by_exchanges(screening.screen_symbol_lists), _merge_symbol_lists
+)
+LOAD_MANUAL_SYMBOLS = Load(
+    "load_manual_symbols", STAGE_MANUAL, _by_exchanges(screening.screen_manual_lists), _merge_manual_lists
+)
+LOAD_EOD_DAILY = Load(
+    "load_eod_daily",
+    STAGE_EOD,
+    _by_exchanges(screening.screen_eod),
+    partial(_merge_prices, rules=bar_merge.EOD_RULES),
+)
+LOAD_EOD_BY_TICKER = Load(
+    "load_eod_by_ticker",
+    STAGE_EOD,
+    _by_rows(screening.screen_eod_by_ticker),
+    partial(_merge_prices, rules=bar_merge.EOD_BY_TICKER_RULES),
+)
+LOAD_TICKER_FILES = Load(
+    "load_ticker_files",
+    STAGE_TICKER,
+    _by_files(screening.screen_ticker_histories),
+    partial(_merge_histories, rules=bar_merge.HISTORY_RULES),
+)
 REFRESH_TICKER_FILES = Load(
-    "refresh_ticker_files", STAGE_TICKER, partial(_ticker_histories, rules=bar_merge.HISTORY_REFRESH_RULES)
+    "refresh_ticker_files",
+    STAGE_TICKER,
+    _by_files(screening.screen_ticker_histories),
+    partial(_merge_histories, rules=bar_merge.HISTORY_REFRESH_RULES),
+)
+LOAD_CRYPTO = Load(
+    "load_crypto",
+    STAGE_CRYPTO,
+    _by_rows(screening.screen_crypto),
+    partial(_merge_prices, rules=bar_merge.STAGED_COIN_RULES),
+)
+LOAD_CRYPTO_FILES = Load(
+    "load_crypto_files",
+    STAGE_CRYPTO,
+    _by_rows(screening.screen_crypto),
+    partial(_merge_prices, rules=bar_merge.COIN_RULES),
 )
-LOAD_CRYPTO = Load("load_crypto", STAGE_CRYPTO, _staged_coin)
-LOAD_CRYPTO_FILES = Load("load_crypto_files", STAGE_CRYPTO, _landed_coin)
 
 # One load per staging table, in dependency order.
 NIGHTLY_LOADS = (

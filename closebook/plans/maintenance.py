@@ -6,9 +6,10 @@ from closebook.audit import Audit
 from closebook.operators import quality, repairs
 from closebook.operators.relational import union_all
 from closebook.operators.symbol_merge import backfilled_sources
-from closebook.schema import BARS, DATA_FILES, STAGE_MANUAL, STAGING_TABLES, STORED_TABLES, SYMBOLS, Table
+from closebook.schema import BARS, DATA_FILES, DATA_TABLES, STAGE_MANUAL, STORED_TABLES, SYMBOLS, Table
 from closebook.scratch import materialize
-from closebook.sources.warehouse import Version, Warehouse
+from closebook.sources.versions import Version
+from closebook.sources.warehouse import Warehouse
 
 REMOVED_BARS = "removed_bars"
 
@@ -20,10 +21,7 @@ class IntegrityError(RuntimeError):
 def store_bars(warehouse: Warehouse, bars: DataFrame, year: int | None = None, audit: Audit | None = None) -> Version:
     """Make ``bars`` the bar table, or just its ``year``: apart by year, and clustered by symbol, file and date."""
     with warehouse.change("store_bars", audit) as change:
-        if year is None:
-            change.replace(BARS, bars)
-        else:
-            change.replace_year(BARS, bars, year)
+        change.replace(BARS, bars, year)
     return warehouse.version
 
 
@@ -81,7 +79,7 @@ def check_keys(warehouse: Warehouse) -> DataFrame:
 def check_foreign_keys(warehouse: Warehouse) -> DataFrame:
     """Store as ``orphans``, and return, the ids in stored and staged rows that point nowhere."""
     with warehouse.change("check_foreign_keys") as change:
-        return change.publish("orphans", quality.orphans(change.read, (*STORED_TABLES, *STAGING_TABLES)))
+        return change.publish("orphans", quality.orphans(change.read, DATA_TABLES))
 
 
 def assert_sound(warehouse: Warehouse) -> None:

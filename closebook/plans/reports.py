@@ -38,7 +38,7 @@ def current_calendar(warehouse: Warehouse) -> DataFrame | None:
     if CALENDAR not in warehouse.version.bookmarks:
         return None
     published = warehouse.as_of(warehouse.version.bookmarks[CALENDAR])
-    unchanged = all(published.files(table) == warehouse.files(table) for table in (BARS, SYMBOLS))
+    unchanged = all(warehouse.same_rows(table, published) for table in (BARS, SYMBOLS))
     return warehouse.read(CALENDAR) if unchanged else None
 
 

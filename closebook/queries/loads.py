@@ -120,7 +120,7 @@ def discover_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
         "ticker": (screening.screen_ticker_histories(histories, files), bar_merge.HISTORY_RULES),
     }
     return union_all(
-        bar_merge.new_symbols(symbols, screening.loadable(screened), rules).select(
+        bar_merge.new_symbols(symbols, screened, rules).select(
             F.lit(feed).alias("feed"), "symbol", "exchange_id", "type_id", *LINEAGE
         )
         for feed, (screened, rules) in price_feeds.items()

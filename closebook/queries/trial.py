@@ -1,6 +1,6 @@
 """Setting up a trial run on a snapshot, and showing what it did."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.filesystem import Location
@@ -9,7 +9,8 @@ from closebook.scratch import scratch_path
 from closebook.sources.feeds import Feed
 from closebook.sources.landing import Landing, PackedLanding
 from closebook.sources.snapshot import Snapshot
-from closebook.sources.warehouse import INSERTED, Warehouse
+from closebook.sources.versions import INSERTED
+from closebook.sources.warehouse import Warehouse
 
 BAR_COLUMNS = ("bar_id", "old_bar_id", "source_id", "exchange_id", "symbol", "trade_date", *MEASURES)
 SYMBOL_COLUMNS = ("symbol_id", "old_symbol_id", "source_id", "type_id", "exchange_id", "symbol", "name", "description")
@@ -44,21 +45,12 @@ def trial_landing(spark: SparkSession, data_dir: str, *feeds: Feed) -> Landing:
     return packed.unpack(root, [feed.folder for feed in feeds]) if Location(spark, root).is_mounted else packed
 
 
-def _first_new_id(warehouse: Warehouse, table: Table) -> int:
-    inserted = sum(entry["counts"].get(table.name, {}).get(INSERTED, 0) for entry in warehouse.history())
-    return warehouse.version.last_ids[table.id_column] - inserted + 1
-
-
-def is_new(warehouse: Warehouse, table: Table) -> Column:
-    """True where the table's id column holds an id that the trial gave out."""
-    if not warehouse.version.last_ids:
-        return F.lit(False)
-    return F.col(table.id_column) >= _first_new_id(warehouse, table)
-
-
 def with_old_id(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Add the id that each row had before the trial; null if the trial added it."""
-    return rows.withColumn(f"old_{table.id_column}", F.when(~is_new(warehouse, table), F.col(table.id_column)))
+    """Add the id that each row had before the trial, or null. The trial's own ids are the last ones given out."""
+    old_id = F.col(table.id_column)
+    if inserted := sum(version.counts.get(table.name, {}).get(INSERTED, 0) for version in warehouse.history()):
+        old_id = F.when(old_id <= warehouse.version.last_ids[table.id_column] - inserted, old_id)
+    return rows.withColumn(f"old_{table.id_column}", old_id)
 
 
 def after_load(warehouse: Warehouse, table: Table) -> DataFrame:

@@ -1,6 +1,6 @@
 """The warehouse's declared tables and the ids that every load relies on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BinaryType,
@@ -53,14 +53,20 @@ UNKNOWN_TYPE = 4
 class Table:
     """A table's name, columns and file layout.
 
-    Files hold disjoint ranges of ``cluster_by`` and are sorted by it. With ``by_year``, each year of
-    ``trade_date`` lies in files of its own.
+    Files are sorted by ``cluster_by``. With ``by_year``, each year of ``trade_date`` lies in files of its own.
+    Up to ``patch_limit`` updated rows are kept in a side table that overrides them, so that a few scattered
+    corrections don't cost a rewrite of many large files.
     """
 
     name: str
     schema: StructType
     cluster_by: tuple[str, ...] = ()
     by_year: bool = False
+    patch_limit: int = 0
+
+    @property
+    def patch(self) -> "Table":
+        return replace(self, name=f"{self.name}.patch", patch_limit=0)
 
     @property
     def columns(self) -> list[str]:
@@ -170,6 +176,7 @@ BARS = Table(
     # The trailing id lets a symbol, file and day with very many bars span several files.
     cluster_by=("symbol_id", "file_id", "trade_date", "bar_id"),
     by_year=True,
+    patch_limit=1_000_000,
 )
 
 STAGE_EOD = Table("stage_eod", _staged(required=_FULL_BAR, symbol=TEXT, trade_date=DATE, **_MEASURE_TYPES))
@@ -237,4 +244,5 @@ LANDING_FILES = Table(
 
 STORED_TABLES = (SOURCES, DATA_FILES, SYMBOL_TYPES, EXCHANGES, SYMBOLS, BARS)
 STAGING_TABLES = (STAGE_EOD, STAGE_TICKER, STAGE_CRYPTO, STAGE_EXCHANGES, STAGE_SYMBOLS, STAGE_MANUAL)
+DATA_TABLES = (*STORED_TABLES, *STAGING_TABLES)
 LOG_TABLES = (DELIVERIES, QUARANTINE, UNLOADED_ROWS)

@@ -43,10 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the block's intermediate tables in one new folder, and remove that folder afterwards."""
-    folder = Location(spark, shared_folder(spark)).new_folder("closebook-work")
-    token = _scope_folder.set(str(folder))
-    try:
-        yield
-    finally:
-        _scope_folder.reset(token)
-        folder.remove()
+    with Location(spark, shared_folder(spark)).temporary_folder("closebook-work") as folder:
+        token = _scope_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)

@@ -10,273 +10,35 @@ No file is ever overwritten or removed, so a stopped run leaves the last version
 never disturbed by a load. There must be one writer at a time.
 """
 
-import copy
 import json
-import re
-import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from datetime import date
+from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from closebook.audit import Audit
-from closebook.filesystem import Location, decode_uri, read_parquet
-from closebook.operators.numbering import number_rows
-from closebook.operators.relational import join_matching_nulls, on_days, union_all
-from closebook.schema import LOG_TABLES, STAGING_TABLES, STORED_TABLES, Table
+from closebook.filesystem import Location
+from closebook.schema import DATA_TABLES, Table
 from closebook.scratch import scratch_scope
+from closebook.sources.change import Change
 from closebook.sources.snapshot import Snapshot
+from closebook.sources.versions import Tables, Version
 
-INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
-
-_TABLES_WITH_IDS = (*STORED_TABLES, *STAGING_TABLES)
-_ISSUED_IDS = ("file_id", "exchange_id", "symbol_id", "bar_id", "row_id")
+_JOBS_AT_ONCE = 6
 
 
 class ConcurrentChangeError(RuntimeError):
     """Another writer committed first. Nothing of this change is visible, and it can be run again."""
 
 
-@dataclass
-class Version:
-    """What one commit records."""
-
-    number: int = 0
-    job: str = ""
-    user: str = ""
-    at: str = ""
-    counts: dict[str, dict[str, int]] = field(default_factory=dict)
-    schemas: dict[str, dict] = field(default_factory=dict)
-    files: dict[str, list[str]] = field(default_factory=dict)
-    last_ids: dict[str, int] = field(default_factory=dict)
-    bookmarks: dict[str, int] = field(default_factory=dict)
-
-
-def _folder_value(file: str, column: str) -> str | None:
-    """The value of a ``column=value`` folder in a file that the warehouse wrote itself."""
-    found = re.match(rf"data/.*/{column}=([^/]+)/", file)
-    return found and found[1]
-
-
-def _may_hold(file: str, years: Collection[int]) -> bool:
-    year = _folder_value(file, "trade_year")
-    return year is None or int(year) in years
-
-
-class Tables:
-    """Read access to the tables of one version."""
-
-    def __init__(self, spark: SparkSession, root: str, version: Version):
-        self.spark = spark
-        self.root = root
-        self.version = version
-
-    def files(self, table: Table, years: Collection[int] | None = None) -> list[str]:
-        """The table's files, or just those that may hold one of ``years``."""
-        files = self.version.files.get(table.name, [])
-        return [file for file in files if years is None or _may_hold(file, years)]
-
-    def read(self, table: Table | str) -> DataFrame:
-        """A declared table, or any stored one by name."""
-        table = self._describe(table)
-        return self._scan(table, self.files(table))
-
-    def read_between(self, table: Table | str, first: date, last: date) -> DataFrame:
-        """The rows with a ``trade_date`` from ``first`` to ``last``. Files of other years stay unopened."""
-        table = self._describe(table)
-        rows = self._scan(table, self.files(table, range(first.year, last.year + 1)))
-        return rows.where(f"trade_date BETWEEN DATE '{first}' AND DATE '{last}'")
-
-    def read_days(self, table: Table | str, days: Collection[date]) -> DataFrame:
-        """The rows with one of the given ``trade_date`` values. Files of other years stay unopened."""
-        table = self._describe(table)
-        return on_days(self._scan(table, self.files(table, {day.year for day in days})), days)
-
-    def _describe(self, table: Table | str) -> Table:
-        if isinstance(table, Table):
-            return table
-        if table not in self.version.schemas:
-            raise KeyError(f"The warehouse at {self.root} has no table {table!r}.")
-        return Table(table, StructType.fromJson(self.version.schemas[table]))
-
-    def _scan(self, table: Table, files: Iterable[str]) -> DataFrame:
-        paths = [file if "://" in file else f"{self.root}/{file}" for file in files]
-        return read_parquet(self.spark, table.schema, paths)
-
-
-class Change(Tables):
-    """Writes that will be committed together. Reads see the change's own earlier writes."""
-
-    def __init__(self, base: Tables, job: str, audit: Audit):
-        version = copy.deepcopy(base.version)
-        version.number += 1
-        version.job, version.user, version.at, version.counts = job, audit.user, audit.at.isoformat(), {}
-        super().__init__(base.spark, base.root, version)
-        self.audit = audit
-
-    def declare(self, table: Table) -> None:
-        self.version.schemas[table.name] = table.schema.jsonValue()
-        self.version.files.setdefault(table.name, [])
-
-    def link(self, table: Table, path: str) -> None:
-        """Add the Parquet files at ``path`` to a table where they lie."""
-        self.declare(table)
-        found = read_parquet(self.spark, table.schema, [path]).inputFiles()
-        self.version.files[table.name] += sorted(map(self._file_entry, found))
-
-    def last_id(self, column: str) -> int:
-        """The highest id ever used or referred to, so that a new row never inherits orphaned ones.
-
-        The tables are scanned for it once; after that it is carried from version to version.
-        """
-        if not self.version.last_ids:
-            self.version.last_ids = self._highest_ids()
-        return self.version.last_ids[column]
-
-    def reserve_ids(self, column: str, count: int) -> int:
-        """Set ``count`` ids aside and return the one before the first."""
-        before = self.last_id(column)
-        self.version.last_ids[column] = before + count
-        return before
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows as they are. Ids in them must come from ``reserve_ids``."""
-        self._write(table, {INSERTED: rows})
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._replace_files(table, self.files(table), {INSERTED: rows})
-
-    def replace_year(self, table: Table, rows: DataFrame, year: int) -> None:
-        """Make that year's ``rows`` the table's content for ``year``. Other years' files are left alone."""
-        files = self.files(table, [year])
-        mixed = self._scan(table, [file for file in files if not _folder_value(file, "trade_year")])
-        in_year = F.col("trade_date").between(date(year, 1, 1), date(year, 12, 31))
-        self._replace_files(table, files, {INSERTED: rows.where(in_year), KEPT: mixed.where(~in_year)})
-
-    def publish(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = (), by_year: bool = False) -> DataFrame:
-        """Store a report as a table, in place of its last edition, and return the stored copy."""
-        if any(name == table.name for table in (*_TABLES_WITH_IDS, *LOG_TABLES)):
-            raise ValueError(f"{name} is one of the warehouse's own tables.")
-        self.replace(Table(name, rows.schema, tuple(cluster_by), by_year), rows)
-        return self.read(name)
-
-    def compact(self, table: Table, year: int | None = None) -> None:
-        """Write the same rows afresh: all of them, or the files that may hold ``year``."""
-        files = self.files(table, None if year is None else [year])
-        self._unlist(table, set(files))
-        self._write(table, {KEPT: self._scan(table, files).hint("rebalance")})
-
-    def merge(
-        self,
-        table: Table,
-        inserts: DataFrame,
-        id_order: Sequence[Column | str],
-        updates: DataFrame | None = None,
-        days: Collection[date] | None = None,
-    ) -> DataFrame:
-        """Add ``inserts`` under the next ids, and put ``updates`` in place of the rows with the same ids.
-
-        ``days`` are the trade dates that the updates are known to fall on. Returns the numbered inserts.
-        """
-        numbered, inserted = number_rows(inserts, table.id_column, id_order, self.last_id(table.id_column))
-        self.reserve_ids(table.id_column, inserted)
-        parts = {INSERTED: numbered} if inserted else {}
-        if updates is not None:
-            parts |= self._swap_out(table, updates, days)
-        self._count(table, INSERTED, inserted)
-        self._write(table, parts)
-        return numbered
-
-    def update(self, table: Table, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows with the same ids."""
-        self._write(table, self._swap_out(table, rows))
-
-    def upsert(
-        self, table: Table, rows: DataFrame, key: Sequence[str], days: Collection[date] | None = None
-    ) -> None:
-        """Add ``rows``, in place of all stored rows that share a ``key`` with one of them."""
-        rest, removed = self._take_out(table, rows.select(*key), days)
-        self._write(table, {UPDATED: rows, KEPT: rest} if removed else {INSERTED: rows})
-
-    def delete(self, table: Table, rows: DataFrame) -> None:
-        """Leave the rows with these ids out of the table."""
-        rest, removed = self._take_out(table, rows.select(table.id_column))
-        self._count(table, "deleted", removed)
-        self._write(table, {KEPT: rest} if removed else {})
-
-    def _swap_out(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> dict:
-        rest, removed = self._take_out(table, rows.select(table.id_column), days)
-        self._count(table, UPDATED, removed)
-        return {UPDATED: rows, KEPT: rest} if removed else {}
-
-    def _take_out(
-        self, table: Table, keys: DataFrame, days: Collection[date] | None = None
-    ) -> tuple[DataFrame, int]:
-        """Unlist just the files that hold one of ``keys``. Returns their other rows and the matches' count."""
-        stored = self.read(table) if days is None else self.read_days(table, days)
-        matches = {}
-        if stored.inputFiles():
-            located = stored.select(*keys.columns, "_metadata.file_path")
-            per_file = join_matching_nulls(located, keys, keys.columns, "left_semi").groupBy("file_path").count()
-            matches = {self._file_entry(uri): count for uri, count in per_file.collect()}
-            self._unlist(table, matches)
-        rest = join_matching_nulls(self._scan(table, matches), keys, keys.columns, "left_anti")
-        return rest, sum(matches.values())
-
-    def _replace_files(self, table: Table, files: Collection[str], parts: Mapping[str, DataFrame]) -> None:
-        self._unlist(table, set(files))
-        self._write(table, parts)
-        if table in _TABLES_WITH_IDS:
-            # The new rows may bring ids of their own, and ids that have left must still not be given out again.
-            known = self.version.last_ids
-            highest = self._highest_ids([table]) if known else {}
-            self.version.last_ids = {column: max(known[column], top) for column, top in highest.items()}
-
-    def _unlist(self, table: Table, files: Collection[str]) -> None:
-        self.version.files[table.name] = [file for file in self.files(table) if file not in files]
-
-    def _write(self, table: Table, parts: Mapping[str, DataFrame]) -> None:
-        """Write rows apart by action, so that the next correction of fresh rows rewrites no old ones."""
-        if not parts:
-            return
-        typed = [f"CAST(`{each.name}` AS {each.dataType.simpleString()}) AS `{each.name}`" for each in table.schema]
-        rows = union_all(part.selectExpr(*typed, f"'{action}' AS row_action") for action, part in parts.items())
-        folders = ["row_action"]
-        if table.by_year:
-            rows = rows.withColumn("trade_year", F.year("trade_date"))
-            folders.append("trade_year")
-        if table.cluster_by:
-            order = [*folders, *table.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        path = f"{self.root}/data/{table.name}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*folders).parquet(path)
-        self.link(table, path)
-
-    def _highest_ids(self, tables: Iterable[Table] = _TABLES_WITH_IDS) -> dict[str, int]:
-        ids = [self.spark.range(1, numPartitions=1).selectExpr(*[f"0L AS {column}" for column in _ISSUED_IDS])]
-        for table in filter(self.files, tables):
-            columns = [column if column in table.columns else f"0L AS {column}" for column in _ISSUED_IDS]
-            ids.append(self.read(table).selectExpr(*columns))
-        return dict(zip(_ISSUED_IDS, union_all(ids).groupBy().max(*_ISSUED_IDS).first()))
-
-    def _file_entry(self, uri: str) -> str:
-        return decode_uri(uri).removeprefix(f"{self.root}/")
-
-    def _count(self, table: Table, action: str, rows: int) -> None:
-        counts = self.version.counts.setdefault(table.name, {})
-        counts[action] = counts.get(action, 0) + rows
-
-
 class Warehouse(Tables):
     """The tables at ``root``, as of the latest version when opened, refreshed or last changed."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, str(Location(spark, root)), Version())
+        self._location = Location(spark, root)
+        super().__init__(spark, str(self._location), Version())
         self.refresh()
 
     @classmethod
@@ -288,13 +50,19 @@ class Warehouse(Tables):
         return warehouse
 
     @classmethod
-    def adopt(cls, snapshot: Snapshot, root: str, tables: Iterable[Table] | None = None) -> "Warehouse":
-        """Start a warehouse on a snapshot's files, which are neither copied nor ever changed."""
-        warehouse = cls(snapshot.spark, root)
+    def start(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A warehouse without any version yet, at a location that must not hold one."""
+        warehouse = cls(spark, root)
         if warehouse.exists:
             raise FileExistsError(f"There is already a warehouse at {root}.")
+        return warehouse
+
+    @classmethod
+    def adopt(cls, snapshot: Snapshot, root: str, tables: Iterable[Table] | None = None) -> "Warehouse":
+        """Start a warehouse on a snapshot's files, which are neither copied nor ever changed."""
+        warehouse = cls.start(snapshot.spark, root)
         with warehouse.change("adopt") as change:
-            for table in filter(snapshot.has, _TABLES_WITH_IDS) if tables is None else tables:
+            for table in filter(snapshot.has, DATA_TABLES) if tables is None else tables:
                 change.link(table, snapshot.path(table))
         return warehouse
 
@@ -316,16 +84,21 @@ class Warehouse(Tables):
         version = Version(**json.loads(self._version_file(number).read_text())) if number else Version()
         return Tables(self.spark, self.root, version)
 
+    def history(self, after: int = 0) -> Iterator[Version]:
+        """The versions above ``after``, oldest first."""
+        return (self.as_of(number).version for number in range(after + 1, self.version.number + 1))
+
     @contextmanager
     def change(self, job: str, audit: Audit | None = None) -> Iterator[Change]:
         """Commit the block's writes if it ends without error. Its intermediate tables end with it."""
         self.refresh()
-        change = Change(self, job, audit or Audit.now(self.spark))
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), ThreadPoolExecutor(_JOBS_AT_ONCE) as threads:
+            change = Change(self, job, audit or Audit.now(self.spark), threads)
             yield change
-        if not self._version_file(change.version.number).create_text(json.dumps(asdict(change.version))):
-            raise ConcurrentChangeError(f"Version {change.version.number} of {self.root} was written meanwhile.")
-        self.version = change.version
+            version = change.finish()
+        if not self._version_file(version.number).create_text(json.dumps(asdict(version))):
+            raise ConcurrentChangeError(f"Version {version.number} of {self.root} was written meanwhile.")
+        self.version = version
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """``Change.publish`` as a change of its own."""
@@ -333,20 +106,8 @@ class Warehouse(Tables):
             return change.publish(name, rows)
 
     def read_with_actions(self, table: Table) -> DataFrame:
-        """The table with ``action``, what the latest version did to each row. Its files tell; there is no join."""
-        earlier = set(self.as_of(self.version.number - 1).files(table))
-        files = {INSERTED: [], UPDATED: [], KEPT: []}
-        for file in self.files(table):
-            files[KEPT if file in earlier else _folder_value(file, "row_action")].append(file)
-        return union_all(self._scan(table, files[action]).withColumn("action", F.lit(action)) for action in files)
-
-    def history(self, after: int = 0) -> list[dict]:
-        """For each version above ``after``: its job, user, time and the changed rows' counts per table."""
-        versions = (self.as_of(number).version for number in range(after + 1, self.version.number + 1))
-        return [
-            {"version": each.number, "job": each.job, "user": each.user, "at": each.at, "counts": each.counts}
-            for each in versions
-        ]
+        """The table with ``action``: whether the latest change inserted, updated or kept each row."""
+        return self.read_changes(table, self.as_of(self.version.number - 1))
 
     def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.root}/versions/{number:010d}.json")
+        return self._location / f"versions/{number:010d}.json"

@@ -18,7 +18,8 @@ from closebook.operators.screening import loadable, screen_eod
 from closebook.operators.series import daily_series, usable_bars
 from closebook.schema import DATA_FILES, EXCHANGES, MEASURES, PRICES, SYMBOLS, Table
 from closebook.scratch import materialize
-from closebook.sources.warehouse import Change, Warehouse
+from closebook.sources.change import Change
+from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import start_stream
 
 CURRENT_BARS = "current_staged_bars"

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.plans.ingest import ingest_listed
+from closebook.sources.change import Change
 from closebook.sources.feeds import DAILY_FILES, Feed
 from closebook.sources.landing import Landing, LandingFolder
-from closebook.sources.warehouse import Change, Warehouse
+from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import start_stream
 
 

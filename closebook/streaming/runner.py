@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.sources.warehouse import Change, Warehouse
+from closebook.sources.change import Change
+from closebook.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[Change, DataFrame], None]
 
