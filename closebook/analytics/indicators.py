@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.analytics import kernels
-from closebook.functions.decimals import exactly, fraction_digits, ratio
+from closebook.functions.decimals import difference, exactly, fraction_digits, ratio
 from closebook.operators.series import SERIES_KEY, by_date, daily_series
 
 TRADING_DAYS_PER_YEAR = 252
@@ -41,13 +41,16 @@ def returns_and_volatility(bars: DataFrame, rows: int = 20) -> DataFrame:
 
 def average_crossovers(bars: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
     """The days on which the mean of the last ``short`` closes crosses that of the last ``long``."""
-    sums = daily_series(bars).withColumns(
+    totals = daily_series(bars).withColumns(
         {
             "row_no": F.row_number().over(by_date()),
-            "short_sum": F.try_sum("close").over(by_date().rowsBetween(1 - short, 0)),
-            "long_sum": F.try_sum("close").over(by_date().rowsBetween(1 - long, 0)),
+            "total": F.try_sum("close").over(by_date().rowsBetween(Window.unboundedPreceding, 0)),
         }
     )
+    # Differences of a running total cost two subtractions a row, where sliding frames would add up all their rows.
+    spans = {"short_sum": short, "long_sum": long}
+    earlier = totals.withColumns({name: F.lag("total", span, 0).over(by_date()) for name, span in spans.items()})
+    sums = earlier.withColumns({name: difference("total", name) for name in spans})
     side = exactly(lambda recent, overall: F.signum(recent * long - overall * short), "short_sum", "long_sum")
     return (
         sums.withColumn("side", side)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.analytics import kernels
 from closebook.operators.numbering import number_in_groups
-from closebook.operators.relational import distinct_days, on_days
+from closebook.operators.relational import on_days, rows_per_day
 from closebook.operators.series import daily_series, limited_return, usable_bars
 from closebook.operators.trading_days import on_real_exchange, trading_days
 from closebook.scratch import materialize
@@ -46,7 +46,7 @@ def recent_returns(bars: DataFrame, symbols: DataFrame, count: int) -> DataFrame
     days = materialize(trading_days(usable_bars(bars), listed).withColumn("age", age).where(F.col("age") <= count + 1))
     steps = F.zip_with(F.slice("closes", 2, count), F.slice("closes", 1, count), limited_return)
     return (
-        daily_series(on_days(bars, distinct_days(days)))
+        daily_series(on_days(bars, rows_per_day(days)))
         .join(listed, "symbol_id")
         .join(days, ["exchange_id", "trade_date"], "left_semi")
         .groupBy("exchange_id", "symbol_id")

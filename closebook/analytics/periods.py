@@ -10,19 +10,23 @@ def resample(bars: DataFrame, grains: tuple[str, ...] = ("week", "month")) -> Da
     """Each symbol's bars per week (from Monday), month, quarter or year."""
     if unknown := set(grains) - {"week", "month", "quarter", "year"}:
         raise ValueError(f"Unknown grains: {sorted(unknown)}.")
-    periods = ", ".join(f"'{grain}', trunc(trade_date, '{grain}')" for grain in grains)
-    return (
-        daily_series(bars, "open", "high", "low", "volume")
-        .selectExpr("*", f"stack({len(grains)}, {periods}) AS (grain, period_start)")
-        .groupBy("symbol_id", "grain", "period_start")
-        .agg(
-            F.min_by("open", "trade_date").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "trade_date").alias("close"),
-            F.sum("volume").alias("volume"),
-            F.count("*").alias("trading_days"),
-        )
+    starts = {grain: F.trunc("trade_date", grain) for grain in grains}
+    days = daily_series(bars, "open", "high", "low", "volume").withColumns({**starts, "trading_days": F.lit(1)})
+    # Days that share a period in every grain are rolled up once, and those pieces then make up each grain.
+    pieces = _roll_up(days.repartition("symbol_id"), *grains)
+    by_grain = pieces.unpivot(pieces.drop(*grains).columns, list(grains), "grain", "period_start")
+    return _roll_up(by_grain, "grain", "period_start").drop("trade_date")
+
+
+def _roll_up(rows: DataFrame, *period: str) -> DataFrame:
+    return rows.groupBy("symbol_id", *period).agg(
+        F.min("trade_date").alias("trade_date"),
+        F.min_by("open", "trade_date").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "trade_date").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("trading_days").alias("trading_days"),
     )
 
 

@@ -11,78 +11,98 @@ What is normal is learned per source and symbol, since some sources adjust their
 so that the errors themselves don't widen it. A short history borrows from its exchange.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.numbering import number_rows
 from closebook.operators.quality import plausible_bars
 from closebook.operators.relational import join_matching_nulls, last_per_key
-from closebook.schema import BAR_KEY, UNKNOWN_EXCHANGE
+from closebook.schema import BAR_KEY, PRICES, UNKNOWN_EXCHANGE
 from closebook.scratch import materialize
 
 _SERIES = ("source_id", "symbol_id")
-# Per sign of an error: the measure whose usual size is learned, the least that size may be, and what is scored.
-_SIGNS = {
-    "price_spike": ("abs(move)", 0.005, "if(move * next_move < 0, least(abs(move), abs(next_move)), 0)"),
-    "wide_range": ("log_range", 0.005, "log_range"),
-    "odd_volume": ("abs(surge)", 0.1, "if(surge * next_surge < 0, least(abs(surge), abs(next_surge)), 0)"),
-}
 _USUAL_QUANTILE = 0.75
+_SKETCH_ACCURACY = 100
 # How many of a symbol's own bars its exchange's habits count for.
 _EXCHANGE_WEIGHT = 10
 # With fewer moves in a day, their median is too much the symbol's own to stand for the market.
 _MIN_MARKET_SIZE = 5
 
 
-def rank_anomalies(bars: DataFrame, symbols: DataFrame, min_score: float = 5.0) -> DataFrame:
+class _Sign(NamedTuple):
+    """A sign of an error: its size in a bar, the measure that sets its usual size, and the least that may be."""
+
+    name: str
+    size: str
+    yardstick: str
+    least_usual: float
+
+
+def _taken_back(step: str, next_step: str) -> str:
+    return f"if({step} * {next_step} < 0, least(abs({step}), abs({next_step})), 0)"
+
+
+_SIGNS = (
+    _Sign("price_spike", _taken_back("(move - market)", "(next_move - next_market)"), "abs(move)", 0.005),
+    _Sign("wide_range", "log_range", "log_range", 0.005),
+    _Sign("odd_volume", _taken_back("surge", "next_surge"), "abs(surge)", 0.1),
+)
+
+
+def rank_anomalies(bars: DataFrame, symbols: DataFrame, min_score: float = 4.0) -> DataFrame:
     """The bars that score ``min_score`` or more, with their ``place`` from the most suspect down."""
     suspects = materialize(score_bars(bars, symbols).where(F.col("score") >= min_score))
-    return number_rows(suspects, "place", [F.desc("score"), "bar_id"]).rows.select("place", *suspects.columns)
+    ranked = number_rows(suspects, "place", [F.desc("score"), "bar_id"]).rows
+    return ranked.join(bars, "bar_id").select("place", "score", "reason", "bar_id", *BAR_KEY, "file_id", *PRICES, "volume")
 
 
 def score_bars(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """For each source's latest plausible bar of a day: its strongest sign, as a multiple of the usual size."""
-    measured = materialize(_measure(bars, symbols))
-    own = measured.groupBy(*_SERIES, "exchange_id").agg(
-        F.count("*").alias("size"),
-        *[F.expr(f"percentile_approx({usual}, {_USUAL_QUANTILE}, 1000) AS own_{sign}") for sign, (usual, _, _) in _SIGNS.items()],
-    )
-    shared = own.groupBy("exchange_id").agg(*[F.percentile_approx(f"own_{sign}", 0.5).alias(f"shared_{sign}") for sign in _SIGNS])
-    blend = "greatest((own_{0} * size + shared_{0} * {1}) / (size + {1}), {2}) AS usual_{0}"
-    norms = own.join(shared, "exchange_id").selectExpr(
-        *_SERIES, *[blend.format(sign, _EXCHANGE_WEIGHT, least) for sign, (_, least, _) in _SIGNS.items()]
-    )
-    signs = ", ".join(f"struct({size} / usual_{sign} AS score, '{sign}' AS reason)" for sign, (_, _, size) in _SIGNS.items())
-    shown = ["bar_id", *BAR_KEY, "file_id", "close", "volume"]
+    steps = materialize(_steps(bars, symbols))
+    median = f"if(count(move) >= {_MIN_MARKET_SIZE}, percentile_approx(move, 0.5, {_SKETCH_ACCURACY}), 0) AS market"
+    market = materialize(steps.groupBy("exchange_id", "trade_date").agg(F.expr(median)))
+    signs = ", ".join(f"struct({sign.size} / {sign.name} AS score, '{sign.name}' AS reason)" for sign in _SIGNS)
     return (
-        join_matching_nulls(measured, norms, _SERIES)
-        .withColumn("strongest", F.expr(f"greatest({signs})"))
-        .select(*shown, "strongest.*")
+        join_matching_nulls(steps, materialize(_usual_sizes(steps)), _SERIES)
+        .join(market, ["exchange_id", "trade_date"])
+        .join(market.toDF("exchange_id", "next_date", "next_market"), ["exchange_id", "next_date"], "left")
+        .selectExpr("bar_id", f"inline(array(greatest({signs})))")
     )
 
 
-def _measure(bars: DataFrame, symbols: DataFrame) -> DataFrame:
-    sound = plausible_bars(bars.where("symbol_id IS NOT NULL"))
-    daily = last_per_key(sound.select(*BAR_KEY, "bar_id", "file_id", "high", "low", "close", "volume"), BAR_KEY, ["bar_id"])
-    in_order = Window.partitionBy(*_SERIES).orderBy("trade_date")
-    steps = (
-        daily.selectExpr("*", "ln(close) AS log_close", "ln(volume) AS log_volume", "ln(high) - ln(low) AS log_range")
-        .withColumns(
-            {
-                "raw_move": F.col("log_close") - F.lag("log_close").over(in_order),
-                "surge": F.col("log_volume") - F.lag("log_volume").over(in_order),
-            }
-        )
-        .join(symbols.select("symbol_id", "exchange_id"), "symbol_id", "left")
-        .fillna({"exchange_id": UNKNOWN_EXCHANGE})
+def _steps(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Each bar's range, and its steps in price and volume from the bar before and to the bar after."""
+    logs = plausible_bars(bars.where("symbol_id IS NOT NULL")).selectExpr(
+        *BAR_KEY, "bar_id", "ln(close) AS log_close", "ln(volume) AS log_volume", "ln(high) - ln(low) AS log_range"
     )
-    steps = materialize(steps.drop("high", "low", "log_close", "log_volume"))
-    market = steps.groupBy("exchange_id", "trade_date").agg(
-        F.expr(f"if(count(raw_move) >= {_MIN_MARKET_SIZE}, percentile_approx(raw_move, 0.5, 1000), 0) AS market_move")
-    )
-    return (
-        steps.join(market, ["exchange_id", "trade_date"])
-        .withColumn("move", F.expr("raw_move - market_move"))
-        .withColumns({f"next_{name}": F.lead(name).over(in_order) for name in ("move", "surge")})
-        .drop("raw_move", "market_move")
+    in_order = f"OVER (PARTITION BY {', '.join(_SERIES)} ORDER BY trade_date)"
+    steps = last_per_key(logs, BAR_KEY, ["bar_id"]).selectExpr(
+        *BAR_KEY,
+        "bar_id",
+        "log_range",
+        f"lead(trade_date) {in_order} AS next_date",
+        f"log_close - lag(log_close) {in_order} AS move",
+        f"lead(log_close) {in_order} - log_close AS next_move",
+        f"log_volume - lag(log_volume) {in_order} AS surge",
+        f"lead(log_volume) {in_order} - log_volume AS next_surge",
     )
+    listed = steps.join(symbols.select("symbol_id", "exchange_id"), "symbol_id", "left")
+    return listed.fillna({"exchange_id": UNKNOWN_EXCHANGE})
+
+
+def _usual_sizes(steps: DataFrame) -> DataFrame:
+    """Per series, a column for each sign with its usual size."""
+    quantiles = [
+        F.expr(f"percentile_approx({sign.yardstick}, {_USUAL_QUANTILE}, {_SKETCH_ACCURACY}) AS own_{sign.name}")
+        for sign in _SIGNS
+    ]
+    own = materialize(steps.groupBy(*_SERIES, "exchange_id").agg(F.count("*").alias("bars"), *quantiles))
+    medians = [F.percentile_approx(f"own_{sign.name}", 0.5).alias(f"shared_{sign.name}") for sign in _SIGNS]
+    trust = f"bars / (bars + {_EXCHANGE_WEIGHT})"
+    blends = [
+        f"greatest({trust} * own_{name} + (1 - {trust}) * shared_{name}, {least_usual}) AS {name}"
+        for name, _, _, least_usual in _SIGNS
+    ]
+    return own.join(own.groupBy("exchange_id").agg(*medians), "exchange_id").selectExpr(*_SERIES, *blends)

@@ -12,6 +12,8 @@ HISTORY_ROWS = 20
 _FEATURE_SPANS = (1, 2, 5)
 # Training rows that vary less than this leave nothing to learn, and the recent mean is the forecast.
 _NO_SPREAD = 1e-6
+# However little there was to learn from, a forecast's logarithm stays this near the recent mean.
+_MAX_STEP = 5
 
 
 def forecast_volume(bars: DataFrame, test_days: int = 60) -> DataFrame:
@@ -27,8 +29,7 @@ def forecast_volume(bars: DataFrame, test_days: int = 60) -> DataFrame:
         forecasts = LinearRegression(labelCol="surprise", solver="normal", regParam=0.01).fit(training).transform(test)
     else:
         forecasts = test.withColumn("prediction", F.lit(0.0))
-    # However little there was to learn from, a forecast stays within the range of the volumes it is based on.
-    bounded = "exp(least(greatest(level + prediction, lowest), highest)) AS predicted_volume"
+    bounded = f"exp(level + least(greatest(prediction, -{_MAX_STEP}), {_MAX_STEP})) AS predicted_volume"
     return forecasts.selectExpr(*SERIES_KEY, "volume", "previous_volume", bounded)
 
 
@@ -54,8 +55,6 @@ def _examples(bars: DataFrame, test_days: int) -> DataFrame:
                 "row_no": F.row_number().over(by_date()),
                 "previous_volume": F.lag("volume").over(by_date()),
                 "level": F.avg("log_volume").over(history),
-                "lowest": F.min("log_volume").over(history),
-                "highest": F.max("log_volume").over(history),
                 **recent,
             }
         )

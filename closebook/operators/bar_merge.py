@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from closebook.operators.lineage import with_lock_state
 from closebook.operators.merging import overwrite, pair_up, unmatched
-from closebook.operators.relational import last_per_key
+from closebook.operators.prefilter import near_keys
+from closebook.operators.relational import last_per_key, on_days, rows_per_day
 from closebook.operators.screening import COIN_NAME, loadable
 from closebook.operators.symbol_merge import BY_LISTING, BY_TICKER, unseen_symbols, with_ticker
 from closebook.schema import AUDIT, BAR_KEY, MEASURES, PRICES
@@ -112,7 +113,9 @@ def preview_actions(
 ) -> DataFrame:
     """What a load would do with each staged row, worked out by the load's own steps."""
     incoming = materialize(incoming_bars(symbols, screened, rules))
-    matched = materialize(match_bars(bars, incoming, files, rules).select(*BAR_KEY, "row_id", "action"))
+    days = rows_per_day(incoming)
+    stored = near_keys(on_days(bars, days), incoming, BAR_KEY, sum(days.values()))
+    matched = materialize(match_bars(stored, incoming, files, rules).select(*BAR_KEY, "row_id", "action"))
     added = unmatched(incoming, matched, BAR_KEY).selectExpr("row_id", "'inserted' AS action")
     winners = (
         added.union(matched.select("row_id", "action"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.text import company_key, normalized
+from closebook.operators.prefilter import near_ids
 
 
 def bar_count(bars: DataFrame) -> DataFrame:
@@ -37,14 +38,12 @@ def price_history(
     bars: DataFrame, symbols: DataFrame, sources: DataFrame, exchanges: DataFrame, company: str
 ) -> DataFrame:
     """Every bar of the listings named ``company``, with its exchange and source, in date order."""
-    listings = (
-        symbols.where(normalized("name") == normalized(F.lit(company)))
-        .join(exchanges.selectExpr("exchange_id", "code AS exchange_code"), "exchange_id")
-        .select("symbol_id", "exchange_code", "name")
-    )
+    listings = symbols.where(normalized("name") == normalized(F.lit(company)))
     measures = ("open", "close", "high", "low", "volume")
     return (
-        bars.join(listings, "symbol_id")
+        near_ids(bars, listings.select("symbol_id"))
+        .join(listings.select("symbol_id", "exchange_id", "name"), "symbol_id")
+        .join(exchanges.selectExpr("exchange_id", "code AS exchange_code"), "exchange_id")
         .join(sources.selectExpr("source_id", "name AS source_name"), "source_id")
         .select("bar_id", "exchange_code", "source_name", "name", "trade_date", *measures)
         .orderBy("trade_date", "bar_id")

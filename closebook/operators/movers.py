@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closebook.functions.dates import Lookback
 from closebook.functions.decimals import difference, growth
 from closebook.functions.text import normalized
-from closebook.operators.relational import distinct_days, lowest, on_days
+from closebook.operators.relational import lowest, on_days, rows_per_day
 from closebook.operators.trading_days import latest_days, lookback_windows, month_end_days, trading_days
 from closebook.schema import PRICES
 from closebook.scratch import materialize
@@ -104,7 +104,7 @@ def _rank_windows(
 ) -> DataFrame:
     """Spark applies the limit on ``place`` within each task as well, before a large exchange is shuffled."""
     endpoints = materialize(windows.withColumn("trade_date", F.explode(F.array(*_SIDES.values()))))
-    quotes = endpoint_quotes(on_days(bars, distinct_days(endpoints)), symbols)
+    quotes = endpoint_quotes(on_days(bars, rows_per_day(endpoints)), symbols)
     moves = _moves(quotes.join(endpoints, ["exchange_id", "trade_date"]), ["exchange_id", "lookback"], min_price)
     return _placed(moves, ["exchange_id", "lookback", "most_recent_date"]).where(F.col("place") <= count)
 

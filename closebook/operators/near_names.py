@@ -49,7 +49,9 @@ def similar_names(symbols: DataFrame, min_length: int = 8, crowded_above: int =
 
 def _halved(blanks: DataFrame) -> DataFrame:
     choices = ", ".join(f"named_struct('i', {i}, 'j', {j})" for i, j in _HALVES)
-    return blanks.selectExpr("name", "symbols", "shortfall", f"inline(array({choices}))").distinct()
+    # Rows multiply from here on, so Spark must not merge these partitions for being small.
+    spread = blanks.repartition(int(blanks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
+    return spread.selectExpr("name", "symbols", "shortfall", f"inline(array({choices}))").distinct()
 
 
 def _bucketed(blanks: DataFrame, segments: int) -> DataFrame:
@@ -78,6 +80,7 @@ def _compare(entries: DataFrame) -> DataFrame:
     others = entries.selectExpr("bucket", "struct(name, symbols) AS other")
     return (
         anchors.join(others, "bucket")
+        .where("anchor.name != other.name")
         .selectExpr(
             "least(anchor, other) AS a",
             "greatest(anchor, other) AS b",

@@ -1,0 +1,32 @@
+"""Dropping rows of a large table that can't match, before it is shuffled for a join.
+
+Both filters may let other rows through, and step aside when there are too many keys. The join that follows
+decides in any case.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_MAX_LITERALS = 1000
+_BITMAP_WORDS = 1 << 19
+# Fewer keys are broadcast by the join itself, and more would set most of the bitmap.
+_WORTH_A_BITMAP = range(100_000, 32 * _BITMAP_WORDS)
+
+
+def near_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Filter on the one column of ``ids`` by literals, which lets the scan skip files and row groups."""
+    [column] = ids.columns
+    values = [value for (value,) in ids.take(_MAX_LITERALS + 1)]
+    return rows.where(F.col(column).isin(values)) if len(values) <= _MAX_LITERALS else rows
+
+
+def near_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], key_count: int) -> DataFrame:
+    """Filter through a bitmap of the hashes of ``keys``. It has a fixed number of words, so it can be broadcast."""
+    if key_count not in _WORTH_A_BITMAP:
+        return rows
+    hashed = f"xxhash64({', '.join(key)})"
+    word, bit = f"shiftright({hashed}, 6) & {_BITMAP_WORDS - 1}", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = ({word}) AND (_bits & {bit}) != 0"), "left_semi")

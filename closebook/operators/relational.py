@@ -60,9 +60,9 @@ def as_of_join(targets: DataFrame, rows: DataFrame, key: Sequence[str], target_d
     return filled.where("_is_target").select(*targets.columns, "_found.*")
 
 
-def distinct_days(rows: DataFrame) -> list[date]:
-    """The values of ``trade_date``, for ``on_days``. The calendar bounds their number, whatever the rows'."""
-    return [day for (day,) in rows.select("trade_date").distinct().collect()]
+def rows_per_day(rows: DataFrame) -> dict[date, int]:
+    """The number of rows for each ``trade_date``. The calendar bounds the result, however many rows there are."""
+    return dict(rows.groupBy("trade_date").count().collect())
 
 
 def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:

@@ -42,7 +42,8 @@ def consolidated_bars(bars: DataFrame) -> DataFrame:
         SERIES_KEY,
         bar_preference(),
         F.count("*").alias("bar_count"),
-        F.count_distinct("source_id").alias("source_count"),
+        # A set no larger than the source catalog saves the extra shuffle of a distinct count.
+        F.size(F.collect_set("source_id")).cast("bigint").alias("source_count"),
     )
 
 

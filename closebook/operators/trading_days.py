@@ -33,25 +33,26 @@ def _day_masks(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     return masks.join(on_any_exchange(symbols), "symbol_id")
 
 
-def _unfold(masks: DataFrame, *key: str) -> DataFrame:
-    bits = masks.selectExpr(*key, "span", "mask", "explode(sequence(0, 63)) AS bit").where("bit_get(mask, bit) = 1")
-    return bits.selectExpr(*key, "date_from_unix_date(span * 64 + bit) AS trade_date")
+def _exchange_masks(masks: DataFrame) -> DataFrame:
+    return masks.groupBy("exchange_id", "span").agg(F.bit_or("mask").alias("mask"))
 
 
-def _exchange_days(masks: DataFrame) -> DataFrame:
-    return _unfold(masks.groupBy("exchange_id", "span").agg(F.bit_or("mask").alias("mask")), "exchange_id")
+def _unfold(masks: DataFrame) -> DataFrame:
+    """One row per ``bit`` that is set, with its ``trade_date``."""
+    bits = masks.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("bit_get(mask, bit) = 1")
+    return bits.selectExpr("*", "date_from_unix_date(span * 64 + bit) AS trade_date")
 
 
 def trading_days(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """One row per ``exchange_id`` and ``trade_date``."""
-    return _exchange_days(_day_masks(bars, symbols))
+    return _unfold(_exchange_masks(_day_masks(bars, symbols))).select("exchange_id", "trade_date")
 
 
 def trading_calendar(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """The trading days, each with its number of symbols, the trading day before it and whether it is the last."""
     by_date = Window.partitionBy("exchange_id").orderBy("trade_date")
     return (
-        _unfold(_day_masks(bars, symbols), "exchange_id")
+        _unfold(_day_masks(bars, symbols))
         .groupBy("exchange_id", "trade_date")
         .agg(F.count("*").alias("symbol_count"))
         .withColumns(
@@ -95,28 +96,35 @@ def lookback_windows(days: DataFrame, ends: DataFrame, lookbacks: Mapping[str, L
 
 
 def missing_days(bars: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Each unbroken run of its exchange's trading days that a symbol missed between two of its bars."""
+    """Each unbroken run of its exchange's trading days that a symbol missed between two of its bars.
+
+    A symbol's days are taken from its exchange's while both are still bits, so only missed days become rows.
+    """
     masks = materialize(_day_masks(bars, on_real_exchange(symbols)))
-    by_date = Window.partitionBy("exchange_id").orderBy("trade_date")
-    calendar = _exchange_days(masks).withColumns(
-        {
-            "day_no": F.row_number().over(by_date),
-            "day_before": F.lag("trade_date").over(by_date),
-            "day_after": F.lead("trade_date").over(by_date),
-        }
+    open_days = materialize(_exchange_masks(masks))
+    by_span = Window.partitionBy("symbol_id").orderBy("span")
+    spans = (
+        masks.withColumns({"is_first": F.lag("span").over(by_span).isNull(), "next": F.lead("span").over(by_span)})
+        .selectExpr("*", "explode(sequence(span, coalesce(next - 1, span))) AS each")
+        .selectExpr("symbol_id", "exchange_id", "each AS span", "if(each = span, mask, 0) AS own", "is_first", "next")
     )
-    by_day = Window.partitionBy("symbol_id").orderBy("day_no")
+    missed = spans.join(open_days, ["exchange_id", "span"]).withColumn("mask", F.expr("mask & ~own")).where("mask != 0")
+    bar_before = "NOT is_first OR shiftleft(own, 63 - bit) != 0"
+    bar_after = "next IS NOT NULL OR shiftrightunsigned(own, bit) != 0"
+    day_no = F.row_number().over(Window.partitionBy("exchange_id").orderBy("trade_date"))
+    calendar = _unfold(open_days).select("exchange_id", "trade_date", day_no.alias("day_no"))
     return (
-        _unfold(masks, "symbol_id", "exchange_id")
+        _unfold(missed)
+        .where(f"({bar_before}) AND ({bar_after})")
         .join(calendar, ["exchange_id", "trade_date"])
-        .select(
-            "symbol_id",
-            F.lag("day_after").over(by_day).alias("gap_start"),
-            "exchange_id",
-            F.col("day_before").alias("gap_end"),
-            (F.col("day_no") - F.lag("day_no").over(by_day) - 1).cast("bigint").alias("missing_days"),
+        .withColumn("run", F.col("day_no") - F.row_number().over(Window.partitionBy("symbol_id").orderBy("day_no")))
+        .groupBy("symbol_id", "exchange_id", "run")
+        .agg(
+            F.min("trade_date").alias("gap_start"),
+            F.max("trade_date").alias("gap_end"),
+            F.count("*").alias("missing_days"),
         )
-        .where("missing_days > 0")
+        .select("symbol_id", "gap_start", "exchange_id", "gap_end", "missing_days")
     )
 
 

@@ -15,9 +15,11 @@ from closebook.audit import Audit
 from closebook.operators import bar_merge, exchange_merge, screening, symbol_merge
 from closebook.operators.bar_merge import PriceRules
 from closebook.operators.merging import Merge, unmatched
-from closebook.operators.relational import distinct_days
+from closebook.operators.prefilter import near_keys
+from closebook.operators.relational import rows_per_day
 from closebook.operators.screening import loadable
 from closebook.schema import (
+    BAR_KEY,
     BARS,
     DATA_FILES,
     EXCHANGES,
@@ -95,8 +97,9 @@ def _merge_prices(change: Change, batch: Batch, screened: DataFrame, rules: Pric
     added = change.start(lambda: change.insert(SYMBOLS, unseen, _SYMBOL_ID_ORDER))
 
     incoming = materialize(bar_merge.incoming_bars(symbols, screened, rules))
-    days = distinct_days(incoming)
-    matched = bar_merge.match_bars(change.read_days(BARS, days), incoming, change.read(DATA_FILES), rules)
+    days = rows_per_day(incoming)
+    stored = near_keys(change.read_days(BARS, days), incoming, BAR_KEY, sum(days.values()))
+    matched = bar_merge.match_bars(stored, incoming, change.read(DATA_FILES), rules)
     if batch.deliveries is not None:
         matched = bar_merge.spare_later_deliveries(matched, batch.deliveries)
     matched = materialize(matched)

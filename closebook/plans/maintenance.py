@@ -49,9 +49,9 @@ def deduplicate_bars(warehouse: Warehouse, audit: Audit | None = None) -> DataFr
     """
     with warehouse.change("deduplicate_bars", audit) as change:
         groups = change.publish("repeated_bars", repairs.repeated_bar_groups(change.read(BARS), change.read(DATA_FILES)))
-        surplus = materialize(repairs.surplus_bars(change.read(BARS), groups))
+        surplus = repairs.surplus_bars(change.read(BARS), groups)
         change.append(Table(REMOVED_BARS, surplus.schema), surplus)
-        change.delete(BARS, surplus)
+        change.delete(BARS, materialize(surplus.select("bar_id")))
     return groups
 
 
@@ -82,6 +82,12 @@ def check_foreign_keys(warehouse: Warehouse) -> DataFrame:
         return change.publish("orphans", quality.orphans(change.read, DATA_TABLES))
 
 
+def check_bars(warehouse: Warehouse) -> DataFrame:
+    """Store as ``implausible_bars``, and return, the bars that can't be right, by rule and with their files."""
+    with warehouse.change("check_bars") as change:
+        return change.publish("implausible_bars", quality.implausible_bars(change.read(BARS), change.read(DATA_FILES)))
+
+
 def assert_sound(warehouse: Warehouse) -> None:
     """Raise ``IntegrityError`` unless the stored tables' ids are unique and all that they point to exists."""
     findings = union_all(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators import bar_merge, screening
 from closebook.operators.numbering import number_rows
-from closebook.operators.relational import distinct_days, on_days, union_all
+from closebook.operators.relational import union_all
 from closebook.plans import loads, maintenance, routines
 from closebook.plans.loads import Load
 from closebook.queries import trial
@@ -107,7 +107,7 @@ def preview_eod_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the daily load would do with each staged row."""
     stage, files, exchanges, symbols, bars = read_tables(spark, data_dir, STAGE_EOD, DATA_FILES, EXCHANGES, SYMBOLS, BARS)
     screened = screening.screen_eod(stage, files, exchanges)
-    return bar_merge.preview_actions(screened, symbols, on_days(bars, distinct_days(stage)), files, bar_merge.EOD_RULES)
+    return bar_merge.preview_actions(screened, symbols, bars, files, bar_merge.EOD_RULES)
 
 
 def discover_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

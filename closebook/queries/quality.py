@@ -29,8 +29,7 @@ def check_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that can't be right, by rule, with their files."""
-    findings = quality.implausible_bars(*read_tables(spark, data_dir, BARS, DATA_FILES))
-    return trial_warehouse(spark, data_dir).publish("implausible_bars", findings)
+    return maintenance.check_bars(trial_warehouse(spark, data_dir, BARS, DATA_FILES))
 
 
 def cross_source_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:

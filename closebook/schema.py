@@ -245,4 +245,4 @@ LANDING_FILES = Table(
 STORED_TABLES = (SOURCES, DATA_FILES, SYMBOL_TYPES, EXCHANGES, SYMBOLS, BARS)
 STAGING_TABLES = (STAGE_EOD, STAGE_TICKER, STAGE_CRYPTO, STAGE_EXCHANGES, STAGE_SYMBOLS, STAGE_MANUAL)
 DATA_TABLES = (*STORED_TABLES, *STAGING_TABLES)
-LOG_TABLES = (DELIVERIES, QUARANTINE, UNLOADED_ROWS)
+DECLARED_TABLES = {table.name: table for table in (*DATA_TABLES, DELIVERIES, QUARANTINE, UNLOADED_ROWS)}

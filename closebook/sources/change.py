@@ -16,7 +16,7 @@ from closebook.audit import Audit
 from closebook.filesystem import decode_uri, read_parquet
 from closebook.operators.numbering import number_rows
 from closebook.operators.relational import join_matching_nulls, on_days, union_all
-from closebook.schema import DATA_TABLES, LOG_TABLES, Table
+from closebook.schema import DATA_TABLES, DECLARED_TABLES, Table
 from closebook.sources.versions import ACTION_FOLDER, INSERTED, KEPT, UPDATED, YEAR_FOLDER, Tables, Version, folder_value
 
 _ISSUED_IDS = ("file_id", "exchange_id", "symbol_id", "bar_id", "row_id")
@@ -126,11 +126,13 @@ class Change(Tables):
             # The rows bring ids of their own, and those that have left must still not be given out again.
             self.version.last_ids = {name: max(known[name], top) for name, top in self._highest_ids([table]).items()}
 
-    def publish(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = (), by_year: bool = False) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), by_year: bool = False) -> DataFrame:
         """Store a report as a table, in place of its last edition, and return the stored copy."""
-        if any(name == table.name for table in (*DATA_TABLES, *LOG_TABLES)):
+        if name in DECLARED_TABLES:
             raise ValueError(f"{name} is one of the warehouse's own tables.")
-        self.replace(Table(name, rows.schema, tuple(cluster_by), by_year), rows)
+        table = Table(name, rows.schema, tuple(sort_by), by_year)
+        self._unlist(table, self.files(table))
+        self.append(table, rows)
         return self.read(name)
 
     def compact(self, table: Table, year: int | None = None) -> None:

@@ -16,7 +16,7 @@ from closebook.sources.snapshot import file_stream_options
 
 _BYTES_PER_TASK = 64 << 20
 # What opening one more file costs, counted in bytes read.
-_OPEN_COST = 256 << 10
+OPEN_COST = 64 << 10
 # Folder levels that are spread over tasks before each task walks the rest of its subtrees alone.
 _SPREAD_LEVELS = 2
 
@@ -81,7 +81,7 @@ class LandingFolder:
     def decode(self, files: DataFrame, decoder: tasks.Decoder) -> DataFrame:
         """Files are dealt out by their bulk. If one is larger than a task's share, so are its blocks."""
         count, total, largest = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).first()
-        by_bulk = math.ceil(((total or 0) + count * _OPEN_COST) / _BYTES_PER_TASK)
+        by_bulk = math.ceil(((total or 0) + count * OPEN_COST) / _BYTES_PER_TASK)
         parts = max(1, by_bulk, min(count, self.spark.sparkContext.defaultParallelism))
         read = partial(tasks.decode_files, decoder=decoder, root=self.root)
         blocks = files.repartition(parts, "path").mapInArrow(read, _block_schema(files))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from closebook.filesystem import read_parquet
 from closebook.operators.relational import on_days, union_all
-from closebook.schema import Table
+from closebook.schema import DECLARED_TABLES, Table
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 ACTION_FOLDER, YEAR_FOLDER = "row_action", "trade_year"
@@ -99,6 +99,8 @@ class Tables:
     def _describe(self, table: Table | str) -> Table:
         if isinstance(table, Table):
             return table
+        if table in DECLARED_TABLES:
+            return DECLARED_TABLES[table]
         if table not in self.version.schemas:
             raise LookupError(f"The warehouse at {self.root} has no table {table!r}.")
         return Table(table, StructType.fromJson(self.version.schemas[table]))

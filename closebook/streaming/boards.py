@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closebook.functions.decimals import difference
 from closebook.operators.companies import company_summary, pool_summaries
-from closebook.operators.relational import distinct_days, join_matching_nulls, last_per_key
+from closebook.operators.relational import join_matching_nulls, last_per_key, rows_per_day
 from closebook.operators.screening import loadable, screen_eod
 from closebook.operators.series import daily_series, usable_bars
 from closebook.schema import DATA_FILES, EXCHANGES, MEASURES, PRICES, SYMBOLS, Table
@@ -50,7 +50,7 @@ def _fold(
     if not change.files(table):
         change.append(table, summary)
         return summary
-    days = distinct_days(summary) if table.by_year else None
+    days = rows_per_day(summary) if table.by_year else None
     stored = change.read_days(table, days) if table.by_year else change.read(table)
     affected = join_matching_nulls(stored, summary.select(*key), key, "left_semi")
     change.upsert(table, materialize(pool(affected.unionByName(summary))), key, days)
@@ -98,7 +98,7 @@ def build_candles(warehouse: Warehouse, staged: DataFrame, every: str | None = N
     def write(change: Change, batch: DataFrame) -> None:
         arrived = _fold(change, COIN_PERIODS, latest(batch), key, latest, _PERIOD_KEY)
         candles = materialize(
-            change.read_days(COIN_PERIODS, distinct_days(arrived))
+            change.read_days(COIN_PERIODS, rows_per_day(arrived))
             .groupBy(F.col("trade_date").alias("candle_date"), "period_minutes")
             .agg(
                 F.min_by("open", "start_ts").alias("open"),

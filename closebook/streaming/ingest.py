@@ -1,12 +1,15 @@
 """Ingesting vendor files as they land."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.plans.ingest import ingest_listed
 from closebook.sources.change import Change
 from closebook.sources.feeds import DAILY_FILES, Feed
-from closebook.sources.landing import Landing, LandingFolder
+from closebook.sources.landing import OPEN_COST, Landing, LandingFolder
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import start_stream
 
@@ -23,7 +26,8 @@ def ingest_new_files(
     The bars do not depend on the order of arrival, since an older file never overwrites a newer one's bars.
     Spark reports a path only once; a file rewritten in place is picked up by ``ingest_feed``.
     """
-    return ingest_arrivals(warehouse, landing, feed, landing.watch(feed.folder, files_per_batch), every)
+    with _tuned_for_small_files(warehouse.spark):
+        return ingest_arrivals(warehouse, landing, feed, landing.watch(feed.folder, files_per_batch), every)
 
 
 def ingest_arrivals(
@@ -35,3 +39,20 @@ def ingest_arrivals(
         ingest_listed(change, landing, feed, listing)
 
     return start_stream(warehouse, f"stream_ingest_{feed.name}", arrivals, write, every)
+
+
+@contextmanager
+def _tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """By default Spark spends a task on looking up each file of a batch. A stream copies its settings as it starts."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": OPEN_COST,
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
