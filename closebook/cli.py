@@ -22,7 +22,7 @@ from closebook.sources.feeds import FEEDS
 from closebook.sources.landing import LandingFolder
 from closebook.sources.snapshot import Snapshot
 from closebook.sources.warehouse import Warehouse
-from closebook.streaming.ingest import ingest_new_files
+from closebook.streaming.ingest import catch_up, ingest_new_files
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _LOADS = {load.name: load for load in loads.LOADS}
@@ -98,7 +98,10 @@ def _stage(warehouse: Warehouse, args: Namespace) -> None:
 def _watch(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest a feed's files as a stream: those that arrived since the last run or, with --every, for good."""
     landing = LandingFolder(warehouse.spark, args.landing)
-    ingest_new_files(warehouse, landing, _FEEDS[args.feed], args.files_per_batch, args.every).awaitTermination()
+    if args.every:
+        ingest_new_files(warehouse, landing, _FEEDS[args.feed], args.files_per_batch, args.every).awaitTermination()
+    else:
+        catch_up(warehouse, landing, _FEEDS[args.feed], args.files_per_batch)
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:

@@ -50,9 +50,10 @@ def _divide_whole(dividend: Column, divisor: Column) -> tuple[Column, Column]:
 
 def growth(start: Column | str, end: Column | str) -> Column:
     """``(end - start) / start`` truncated toward zero to six places; null if ``start`` is zero."""
-    millionths, _ = _divide_whole(F.try_multiply(units(end) - units(start), F.lit(10**6)), units(start))
+    whole, rest = _divide_whole(units(end) - units(start), units(start))
+    millionths, _ = _divide_whole(rest * 10**6, units(start))
     rounded = F.try_divide(F.try_subtract(end, start), start)
-    return F.coalesce(*(value.try_cast("decimal(38,6)") for value in (millionths / 10**6, rounded)))
+    return F.coalesce(*(value.try_cast("decimal(38,6)") for value in (whole + millionths / 10**6, rounded)))
 
 
 def fraction_digits(part: Column | str, whole: Column | str) -> Column:

@@ -30,8 +30,8 @@ def symbol_profiles(bars: DataFrame, min_returns: int = 20) -> DataFrame:
 def segment_symbols(bars: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """The profiles with their k-means ``cluster``, each feature scaled to variance 1."""
     profiles = materialize(symbol_profiles(bars))
-    count, *spreads = profiles.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
-    if not count:
+    spreads = profiles.agg(*map(F.stddev_pop, FEATURES)).first()
+    if not any(spreads):
         return profiles.withColumn("cluster", F.lit(0))
     scaled = {f"scaled_{name}": F.col(name) / (spread or 1.0) for name, spread in zip(FEATURES, spreads)}
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(profiles.withColumns(scaled))

@@ -13,7 +13,8 @@ from closebook.scratch import materialize
 TYPES = range(UNKNOWN_TYPE)
 _SMOOTHING = 0.5
 
-_LOG_RANGE = "avg(ln(ln(double(high) / double(low)))) FILTER (WHERE high > low AND low > 0)"
+# The logarithm of zero or less is null, which keeps flat and implausible bars out of the means.
+_LOG_RANGE = "avg(ln(ln(high) - ln(low)))"
 # Each trait of a symbol's bars is rounded down to a whole number, so its scale sets how finely it is binned.
 _TRAITS = {
     "no_volume": "avg(int(coalesce(volume, 0) = 0)) + 0.5",

@@ -67,7 +67,9 @@ def retagged_fund_files(files: DataFrame) -> DataFrame:
 
 def screen_crypto(stage: DataFrame) -> DataFrame:
     """The coin's periods, each dated by its end."""
-    rows = _on_unknown_exchange(stage, F.lit(COIN_TICKER)).withColumn("trade_date", F.col("end_ts").cast("date"))
+    # Spark would fold a bare constant into the joins on the ticker, and so turn them into nested loops.
+    ticker = F.when(F.isnotnull("row_id"), COIN_TICKER)
+    rows = _on_unknown_exchange(stage, ticker).withColumn("trade_date", F.col("end_ts").cast("date"))
     return _refuse(rows, no_end_time=F.isnull("end_ts"))
 
 

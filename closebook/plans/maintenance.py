@@ -1,10 +1,11 @@
 """Jobs that check, repair and tidy the stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from closebook.audit import Audit
 from closebook.operators import quality, repairs
-from closebook.operators.relational import union_all
 from closebook.operators.symbol_merge import backfilled_sources
 from closebook.schema import BARS, DATA_FILES, DATA_TABLES, STAGE_MANUAL, STORED_TABLES, SYMBOLS, Table
 from closebook.scratch import materialize
@@ -88,13 +89,9 @@ def check_bars(warehouse: Warehouse) -> DataFrame:
         return change.publish("implausible_bars", quality.implausible_bars(change.read(BARS), change.read(DATA_FILES)))
 
 
-def assert_sound(warehouse: Warehouse) -> None:
-    """Raise ``IntegrityError`` unless the stored tables' ids are unique and all that they point to exists."""
-    findings = union_all(
-        [
-            quality.id_violations(warehouse.read, STORED_TABLES).selectExpr("table_name", "'null or repeated ids' AS fault"),
-            quality.orphans(warehouse.read, STORED_TABLES).selectExpr("table_name", "'unknown ' || column_name AS fault"),
-        ]
-    )
-    if faults := sorted(findings.distinct().collect()):
+def assert_sound(warehouse: Warehouse, tables: Sequence[Table] = STORED_TABLES) -> None:
+    """Raise ``IntegrityError`` unless the tables' ids are unique and all that their rows point to exists."""
+    repeats = quality.id_violations(warehouse.read, tables).selectExpr("table_name", "'null or repeated ids'")
+    orphans = quality.orphans(warehouse.read, tables).selectExpr("table_name", "'unknown ' || column_name")
+    if faults := sorted(repeats.union(orphans).distinct().collect()):
         raise IntegrityError("; ".join(f"{table} has {fault}" for table, fault in faults))

@@ -46,7 +46,7 @@ def publish_series(warehouse: Warehouse) -> DataFrame:
     """Store one bar per symbol and day as ``consolidated_bars``, in date order, for ``read_between``."""
     with warehouse.change("publish_series") as change:
         rows = series.consolidated_bars(change.read(BARS))
-        return change.publish("consolidated_bars", rows, sort_by=("trade_date", "symbol_id"), by_year=True)
+        return change.publish("consolidated_bars", rows, order_in_year=("trade_date", "symbol_id"))
 
 
 def publish_name_history(warehouse: Warehouse) -> DataFrame:

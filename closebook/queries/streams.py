@@ -12,7 +12,7 @@ from closebook.sources.landing import LandingFolder, PackedLanding
 from closebook.sources.snapshot import Snapshot
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming import boards
-from closebook.streaming.ingest import ingest_arrivals, ingest_new_files
+from closebook.streaming.ingest import catch_up, ingest_arrivals
 
 Board = Callable[[Warehouse, DataFrame], StreamingQuery]
 
@@ -28,11 +28,10 @@ def stream_ingest_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, DATA_FILES, EXCHANGES, SYMBOLS, BARS)
     landing = trial_landing(spark, data_dir, DAILY_FILES)
     if isinstance(landing, LandingFolder):
-        stream = ingest_new_files(warehouse, landing)
+        catch_up(warehouse, landing)
     else:
         arrivals = PackedLanding(Snapshot(spark, data_dir).stream(LANDING_FILES)).list_files()
-        stream = ingest_arrivals(warehouse, landing, DAILY_FILES, arrivals)
-    stream.awaitTermination()
+        ingest_arrivals(warehouse, landing, DAILY_FILES, arrivals).awaitTermination()
     return ingested_bars(warehouse)
 
 

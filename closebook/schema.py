@@ -53,15 +53,14 @@ UNKNOWN_TYPE = 4
 class Table:
     """A table's name, columns and file layout.
 
-    Files are sorted by ``cluster_by``. With ``by_year``, each year of ``trade_date`` lies in files of its own.
+    With an ``order_in_year``, each year of ``trade_date`` lies in files of its own, sorted in that order.
     Up to ``patch_limit`` updated rows are kept in a side table that overrides them, so that a few scattered
     corrections don't cost a rewrite of many large files.
     """
 
     name: str
     schema: StructType
-    cluster_by: tuple[str, ...] = ()
-    by_year: bool = False
+    order_in_year: tuple[str, ...] = ()
     patch_limit: int = 0
 
     @property
@@ -174,8 +173,7 @@ BARS = Table(
         is_locked=FLAG,
     ),
     # The trailing id lets a symbol, file and day with very many bars span several files.
-    cluster_by=("symbol_id", "file_id", "trade_date", "bar_id"),
-    by_year=True,
+    order_in_year=("symbol_id", "file_id", "trade_date", "bar_id"),
     patch_limit=1_000_000,
 )
 

@@ -12,6 +12,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.enabled", "false")
         # Recording the Python call site of every column expression doubles the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One load generates more classes than the default cache holds, so each batch would compile them anew.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Executor, Future
 from contextvars import copy_context
 from datetime import date
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
@@ -126,11 +127,11 @@ class Change(Tables):
             # The rows bring ids of their own, and those that have left must still not be given out again.
             self.version.last_ids = {name: max(known[name], top) for name, top in self._highest_ids([table]).items()}
 
-    def publish(self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), by_year: bool = False) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, order_in_year: Sequence[str] = ()) -> DataFrame:
         """Store a report as a table, in place of its last edition, and return the stored copy."""
         if name in DECLARED_TABLES:
             raise ValueError(f"{name} is one of the warehouse's own tables.")
-        table = Table(name, rows.schema, tuple(sort_by), by_year)
+        table = Table(name, rows.schema, tuple(order_in_year))
         self._unlist(table, self.files(table))
         self.append(table, rows)
         return self.read(name)
@@ -139,7 +140,7 @@ class Change(Tables):
         """Write the same rows afresh, with the patch folded in: all of them, or the files that may hold ``year``."""
         years = None if year is None else [year]
         rows = self._patched(table, lambda part: self._scan(part, self.files(part, years)))
-        self._write_afresh(table, {KEPT: rows if table.cluster_by else rows.hint("rebalance")}, years)
+        self._write_afresh(table, {KEPT: rows if table.order_in_year else rows.hint("rebalance")}, years)
 
     def _rewrite(
         self, table: Table, keys: DataFrame, parts: Mapping[str, DataFrame], days: Collection[date] | None = None
@@ -172,27 +173,26 @@ class Change(Tables):
     def _write(self, table: Table, parts: Mapping[str, DataFrame], recluster: bool = False) -> None:
         """Write rows apart by action, so that correcting fresh rows later rewrites no old ones.
 
-        Files are always sorted. Only ``recluster`` also shuffles, to give each file a range of its own.
+        A dated table's files are always sorted. Only ``recluster`` also shuffles, to give each file a range of its own.
         """
         self.declare(table)
-        if not parts:
-            return
         columns = [f"CAST(`{each.name}` AS {each.dataType.simpleString()}) AS `{each.name}`" for each in table.schema]
-        folders = [ACTION_FOLDER]
-        if table.by_year:
-            columns.append(f"year(trade_date) AS {YEAR_FOLDER}")
-            folders.append(YEAR_FOLDER)
-        rows = union_all(part.selectExpr(*columns, f"'{action}' AS {ACTION_FOLDER}") for action, part in parts.items())
-        if table.cluster_by:
-            order = [*folders, *table.cluster_by]
-            rows = (rows.repartitionByRange(*order) if recluster else rows).sortWithinPartitions(*order)
-        path = f"{self.root}/data/{table.name}/{uuid.uuid4().hex}"
+        for action, rows in parts.items():
+            save = partial(self._save, table, rows.selectExpr(*columns), action, recluster)
+            self._writing.setdefault(table.name, []).append(self.start(save))
 
-        def save() -> list[str]:
-            rows.write.partitionBy(*folders).parquet(path)
-            return self._files_at(table, path)
-
-        self._writing.setdefault(table.name, []).append(self.start(save))
+    def _save(self, table: Table, rows: DataFrame, action: str, recluster: bool) -> list[str]:
+        """Both kinds of table are written partitioned, so that no rows make no files."""
+        path = f"{self.root}/data/{table.name}/{uuid.uuid4().hex}"
+        if table.order_in_year:
+            order = [YEAR_FOLDER, *table.order_in_year]
+            rows = rows.withColumn(YEAR_FOLDER, F.year("trade_date"))
+            rows = (rows.repartitionByRange(*order) if recluster else rows).sortWithinPartitions(*order)
+            # Given a constant partition column as well, Spark would replace this sort by its own.
+            rows.write.partitionBy(YEAR_FOLDER).parquet(f"{path}/{ACTION_FOLDER}={action}")
+        else:
+            rows.withColumn(ACTION_FOLDER, F.lit(action)).write.partitionBy(ACTION_FOLDER).parquet(path)
+        return self._files_at(table, path)
 
     def _wait_for(self, name: str) -> None:
         with self._lock:

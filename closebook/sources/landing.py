@@ -72,17 +72,15 @@ class LandingFolder:
             .load(f"{escape_glob(self.root)}/{{{escape_glob(folder)}}}")
         )
         root_path = self.root.partition("://")[2].partition("/")[2]
-        return arrivals.selectExpr(
-            f"substring(regexp_replace(path, '^[^:]+:(//[^/]*)?/', ''), {len(root_path) + 2}) AS path",
-            "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS modified_at",
-            "length AS size_bytes",
-        )
+        paths = arrivals.selectExpr(f"substr(regexp_replace(path, '^[^:]+:(//[^/]*)?/', ''), {len(root_path) + 2}) AS path")
+        # Spark's own file times are coarser than those of list_files, and a file must look the same to both.
+        return paths.mapInArrow(partial(tasks.look_up_files, root=self.root), tasks.LISTING_COLUMNS).drop("is_folder")
 
     def decode(self, files: DataFrame, decoder: tasks.Decoder) -> DataFrame:
         """Files are dealt out by their bulk. If one is larger than a task's share, so are its blocks."""
         count, total, largest = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).first()
         by_bulk = math.ceil(((total or 0) + count * OPEN_COST) / _BYTES_PER_TASK)
-        parts = max(1, by_bulk, min(count, self.spark.sparkContext.defaultParallelism))
+        parts = max(by_bulk, self.spark.sparkContext.defaultParallelism)
         read = partial(tasks.decode_files, decoder=decoder, root=self.root)
         blocks = files.repartition(parts, "path").mapInArrow(read, _block_schema(files))
         if (largest or 0) > _BYTES_PER_TASK:

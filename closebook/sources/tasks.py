@@ -166,14 +166,25 @@ def list_folders(batches: Iterable[pa.RecordBatch], root: str, recursive: bool)
         yield batch.filter(pc.invert(batch["is_folder"])).cast(_LISTING)
         for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
             selector = arrow_fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
-            entries = filesystem.get_file_info(selector)
-            columns = [
-                [entry.path[len(base) + 1 :] for entry in entries],
-                [(entry.mtime_ns or 0) // 1000 for entry in entries],
-                [entry.size for entry in entries],
-                [entry.type != arrow_fs.FileType.File for entry in entries],
-            ]
-            yield pa.record_batch(columns, schema=_LISTING)
+            yield _listing(filesystem.get_file_info(selector), base)
+
+
+def look_up_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """The listing of just the given paths."""
+    filesystem, base = _connect(root)
+    for batch in batches:
+        yield _listing(filesystem.get_file_info([f"{base}/{path}" for path in batch["path"].to_pylist()]), base)
+
+
+def _listing(entries: list[arrow_fs.FileInfo], base: str) -> pa.RecordBatch:
+    entries = [entry for entry in entries if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)]
+    columns = [
+        [entry.path[len(base) + 1 :] for entry in entries],
+        [(entry.mtime_ns or 0) // 1000 for entry in entries],
+        [entry.size for entry in entries],
+        [not entry.is_file for entry in entries],
+    ]
+    return pa.record_batch(columns, schema=_LISTING)
 
 
 def write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

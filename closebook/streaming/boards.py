@@ -42,16 +42,16 @@ def _fold(
     summary: DataFrame,
     key: Sequence[str],
     pool: Callable[[DataFrame], DataFrame],
-    cluster_by: tuple[str, ...] = (),
+    order_in_year: tuple[str, ...] = (),
 ) -> DataFrame:
     """Pool a batch's ``summary`` with the stored rows that share a ``key`` with it. Returns the summary."""
     summary = materialize(summary)
-    table = Table(name, summary.schema, cluster_by, by_year="trade_date" in key)
+    table = Table(name, summary.schema, order_in_year)
     if not change.files(table):
         change.append(table, summary)
         return summary
-    days = rows_per_day(summary) if table.by_year else None
-    stored = change.read_days(table, days) if table.by_year else change.read(table)
+    days = rows_per_day(summary) if order_in_year else None
+    stored = change.read_days(table, days) if order_in_year else change.read(table)
     affected = join_matching_nulls(stored, summary.select(*key), key, "left_semi")
     change.upsert(table, materialize(pool(affected.unionByName(summary))), key, days)
     return summary

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.plans.ingest import ingest_listed
+from closebook.plans.ingest import ingest_feed, ingest_listed
 from closebook.sources.change import Change
 from closebook.sources.feeds import DAILY_FILES, Feed
 from closebook.sources.landing import OPEN_COST, Landing, LandingFolder
@@ -24,12 +24,22 @@ def ingest_new_files(
     """Watch the feed's folder and ingest each batch of arrivals as one all-or-nothing change.
 
     The bars do not depend on the order of arrival, since an older file never overwrites a newer one's bars.
-    Spark reports a path only once; a file rewritten in place is picked up by ``ingest_feed``.
     """
     with _tuned_for_small_files(warehouse.spark):
         return ingest_arrivals(warehouse, landing, feed, landing.watch(feed.folder, files_per_batch), every)
 
 
+def catch_up(
+    warehouse: Warehouse, landing: LandingFolder, feed: Feed = DAILY_FILES, files_per_batch: int | None = None
+) -> None:
+    """Stream in the files that arrived since the last run, then sweep up any that Spark's file source passed over.
+
+    It reports no empty file, none rewritten in place, and nothing below a name starting with a dot or underscore.
+    """
+    ingest_new_files(warehouse, landing, feed, files_per_batch).awaitTermination()
+    ingest_feed(warehouse, landing, feed)
+
+
 def ingest_arrivals(
     warehouse: Warehouse, landing: Landing, feed: Feed, arrivals: DataFrame, every: str | None = None
 ) -> StreamingQuery:
