@@ -131,13 +131,16 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 def volume_spikes(bars: DataFrame, rows: int = 20, factor: int = 5) -> DataFrame:
     """The days with over ``factor`` times the median volume of the symbol's ``rows`` previous traded days."""
     before = F.collect_list("volume").over(by_date().rowsBetween(-rows, -1))
+    # Taking the middles through a generator keeps Spark from sorting the array again for each use in the filter.
+    middles = f"struct(before[{(rows - 1) // 2}] AS low_middle, before[{rows // 2}] AS high_middle)"
     is_spike = exactly(lambda own, low, high: own * 2 > (low + high) * factor, "volume", "low_middle", "high_middle")
     return (
         daily_series(bars, "volume")
         .where("volume > 0")
-        .select(*SERIES_KEY, "volume", F.sort_array(before).alias("before"))
+        .select(*SERIES_KEY, "volume", before.alias("before"))
         .where(F.size("before") == rows)
-        .selectExpr("*", f"inline(array(struct(before[{(rows - 1) // 2}] AS low_middle, before[{rows // 2}] AS high_middle)))")
+        .withColumn("before", F.sort_array("before"))
+        .selectExpr("*", f"inline(array({middles}))")
         .where(is_spike)
         .selectExpr(*SERIES_KEY, "volume", "(double(low_middle) + double(high_middle)) / 2 AS usual_volume")
         .selectExpr("*", "double(volume) / usual_volume AS ratio")

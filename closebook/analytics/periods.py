@@ -36,7 +36,8 @@ def month_end_closes(bars: DataFrame) -> DataFrame:
     Bars go straight to one row per symbol and month, which is then repeated over the months without a trade.
     """
     latest = F.max_by(F.struct("trade_date", "close"), F.struct("trade_date", *bar_preference()))
-    monthly = usable_bars(bars).groupBy("symbol_id", F.trunc("trade_date", "month").alias("month")).agg(latest.alias("bar"))
+    month = F.trunc("trade_date", "month").alias("month")
+    monthly = usable_bars(bars).groupBy("symbol_id", month).agg(latest.alias("bar"))
     past_the_end = bars.agg(F.add_months(F.trunc(F.max("trade_date"), "month"), 1)).scalar()
     return (
         monthly.withColumn("until", F.lead("month").over(Window.partitionBy("symbol_id").orderBy("month")))

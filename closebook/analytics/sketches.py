@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.skew import lookup
 from closebook.operators.trading_days import on_any_exchange
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -38,7 +39,7 @@ def price_volume_quantiles(bars: DataFrame, symbols: DataFrame, accuracy: int =
 
     def values(rows: DataFrame) -> DataFrame:
         measures = "stack(2, 'close', close, 'volume', volume) AS (measure, value)"
-        listed = rows.join(on_any_exchange(symbols), "symbol_id")
+        listed = lookup(rows, on_any_exchange(symbols), "symbol_id", spread_by="bar_id")
         return listed.selectExpr("exchange_id", "year(trade_date) AS trade_year", measures).where("value IS NOT NULL")
 
     sketch = F.percentile_approx(F.expr("double(value)"), list(_QUANTILES.values()), accuracy)
@@ -55,9 +56,9 @@ def price_volume_quantiles(bars: DataFrame, symbols: DataFrame, accuracy: int =
         .groupBy(*group, F.expr("double(value) AS estimate"))
         .agg(F.min("value").alias("value"))
     )
-    stored_value = "coalesce(value, try_cast(estimate AS decimal(38,8)))"
+    stored = "max(coalesce(value, try_cast(estimate AS decimal(38,8))))"
     return (
         estimates.join(lossy, [*group, "estimate"], "left")
         .groupBy(*group, "value_count")
-        .agg(*[F.expr(f"max({stored_value}) FILTER (WHERE position = {at}) AS {name}") for at, name in enumerate(_QUANTILES)])
+        .agg(*[F.expr(f"{stored} FILTER (WHERE position = {at}) AS {name}") for at, name in enumerate(_QUANTILES)])
     )

@@ -107,7 +107,8 @@ def _watch(warehouse: Warehouse, args: Namespace) -> None:
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Merge a staged batch: the given Parquet files, or else the load's staging table."""
     load = _LOADS[args.name]
-    loads.run_load(warehouse, load, read_parquet(warehouse.spark, load.stage.schema, args.batch) if args.batch else None)
+    rows = read_parquet(warehouse.spark, load.stage.schema, args.batch) if args.batch else None
+    loads.run_load(warehouse, load, rows)
 
 
 def _nightly(warehouse: Warehouse, args: Namespace) -> None:

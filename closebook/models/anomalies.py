@@ -29,6 +29,8 @@ _SKETCH_ACCURACY = 100
 _EXCHANGE_WEIGHT = 10
 # With fewer moves in a day, their median is too much the symbol's own to stand for the market.
 _MIN_MARKET_SIZE = 5
+# A tiny price moves by a large fraction when only its last digit, its tick, changes.
+_LEAST_MOVE = "greatest(tick, 0.005)"
 
 
 class _Sign(NamedTuple):
@@ -37,17 +39,19 @@ class _Sign(NamedTuple):
     name: str
     size: str
     yardstick: str
-    least_usual: float
+    least_usual: str
 
 
 def _taken_back(step: str, next_step: str) -> str:
-    return f"if({step} * {next_step} < 0, least(abs({step}), abs({next_step})), 0)"
+    """How much of a step the next one undoes. A step with none after it yet counts half."""
+    undone = f"least(abs({step}), abs({next_step}))"
+    return f"CASE WHEN next_date IS NULL THEN abs({step}) / 2 WHEN {step} * {next_step} < 0 THEN {undone} ELSE 0 END"
 
 
 _SIGNS = (
-    _Sign("price_spike", _taken_back("(move - market)", "(next_move - next_market)"), "abs(move)", 0.005),
-    _Sign("wide_range", "log_range", "log_range", 0.005),
-    _Sign("odd_volume", _taken_back("surge", "next_surge"), "abs(surge)", 0.1),
+    _Sign("price_spike", _taken_back("(move - market)", "(next_move - next_market)"), "abs(move)", _LEAST_MOVE),
+    _Sign("wide_range", "log_range", "log_range", _LEAST_MOVE),
+    _Sign("odd_volume", _taken_back("surge", "next_surge"), "abs(surge)", "0.1"),
 )
 
 
@@ -55,7 +59,8 @@ def rank_anomalies(bars: DataFrame, symbols: DataFrame, min_score: float = 4.0)
     """The bars that score ``min_score`` or more, with their ``place`` from the most suspect down."""
     suspects = materialize(score_bars(bars, symbols).where(F.col("score") >= min_score))
     ranked = number_rows(suspects, "place", [F.desc("score"), "bar_id"]).rows
-    return ranked.join(bars, "bar_id").select("place", "score", "reason", "bar_id", *BAR_KEY, "file_id", *PRICES, "volume")
+    shown = ("bar_id", *BAR_KEY, "file_id", *PRICES, "volume")
+    return ranked.join(bars, "bar_id").select("place", "score", "reason", *shown)
 
 
 def score_bars(bars: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -63,7 +68,10 @@ def score_bars(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     steps = materialize(_steps(bars, symbols))
     median = f"if(count(move) >= {_MIN_MARKET_SIZE}, percentile_approx(move, 0.5, {_SKETCH_ACCURACY}), 0) AS market"
     market = materialize(steps.groupBy("exchange_id", "trade_date").agg(F.expr(median)))
-    signs = ", ".join(f"struct({sign.size} / {sign.name} AS score, '{sign.name}' AS reason)" for sign in _SIGNS)
+    signs = ", ".join(
+        f"struct({sign.size} / greatest({sign.name}, {sign.least_usual}) AS score, '{sign.name}' AS reason)"
+        for sign in _SIGNS
+    )
     return (
         join_matching_nulls(steps, materialize(_usual_sizes(steps)), _SERIES)
         .join(market, ["exchange_id", "trade_date"])
@@ -82,6 +90,7 @@ def _steps(bars: DataFrame, symbols: DataFrame) -> DataFrame:
         *BAR_KEY,
         "bar_id",
         "log_range",
+        "1e-8 / exp(log_close) AS tick",
         f"lead(trade_date) {in_order} AS next_date",
         f"log_close - lag(log_close) {in_order} AS move",
         f"lead(log_close) {in_order} - log_close AS next_move",
@@ -101,8 +110,5 @@ def _usual_sizes(steps: DataFrame) -> DataFrame:
     own = materialize(steps.groupBy(*_SERIES, "exchange_id").agg(F.count("*").alias("bars"), *quantiles))
     medians = [F.percentile_approx(f"own_{sign.name}", 0.5).alias(f"shared_{sign.name}") for sign in _SIGNS]
     trust = f"bars / (bars + {_EXCHANGE_WEIGHT})"
-    blends = [
-        f"greatest({trust} * own_{name} + (1 - {trust}) * shared_{name}, {least_usual}) AS {name}"
-        for name, _, _, least_usual in _SIGNS
-    ]
+    blends = [f"{trust} * own_{sign.name} + (1 - {trust}) * shared_{sign.name} AS {sign.name}" for sign in _SIGNS]
     return own.join(own.groupBy("exchange_id").agg(*medians), "exchange_id").selectExpr(*_SERIES, *blends)

@@ -7,6 +7,7 @@ the counts gives exactly the model trained without it. So one pass yields a held
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.skew import lookup
 from closebook.schema import FUND_SOURCE, UNKNOWN_TYPE
 from closebook.scratch import materialize
 
@@ -42,11 +43,11 @@ def predict_types(symbols: DataFrame, bars: DataFrame) -> DataFrame:
     size = {kind: f"({sizes.get(kind, 0)} - int(known_type <=> {kind}))" for kind in TYPES}
     # A token's rate within a type is smoothed toward its overall rate. One that no other label bears says nothing.
     overall = f"try_divide(nullif({' + '.join(seen.values())}, 0), {' + '.join(size.values())})"
-    evidence = {kind: f"ln(({seen[kind]} + {_SMOOTHING} * {overall}) / ({size[kind]} + {_SMOOTHING}))" for kind in TYPES}
+    rate = {kind: f"({seen[kind]} + {_SMOOTHING} * {overall}) / ({size[kind]} + {_SMOOTHING})" for kind in TYPES}
     # A type without other labels has a null score. Rounding keeps the order of summation from breaking ties.
-    scores = ", ".join(f"round(ln({size[kind]}) + coalesce(sum({evidence[kind]}), 0), 9)" for kind in TYPES)
+    scores = ", ".join(f"round(ln({size[kind]}) + coalesce(sum(ln({rate[kind]})), 0), 9)" for kind in TYPES)
     return (
-        tokens.join(counts, "token", "left")
+        lookup(tokens, counts, "token", spread_by="symbol_id", how="left")
         .groupBy("symbol_id", "known_type")
         .agg(F.expr(f"array({scores}) AS scores"))
         .withColumn("best", F.array_max("scores"))
@@ -68,7 +69,9 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("size"), F.expr("count_if(predicted_type = known_type) AS hits"))
     )
     return per_type.selectExpr(
-        "coalesce(sum(size), 0) AS labels", "sum(hits) / sum(size) AS accuracy", "max(size) / sum(size) AS commonest_share"
+        "coalesce(sum(size), 0) AS labels",
+        "sum(hits) / sum(size) AS accuracy",
+        "max(size) / sum(size) AS commonest_share",
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.skew import lookup
 from closebook.scratch import materialize
 
 
@@ -29,11 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), until only stars remain. Neither step adds edges or gathers a node's neighbours in one row.
     """
-    links = _downward(edges, "a", "b")
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _only_stars(links):
-            return links.selectExpr("high AS node", "low AS component")
+    links = materialize(_downward(edges, "a", "b"))
+    while not _only_stars(links):
+        links = materialize(_small_star(materialize(_large_star(links))))
+    return links.selectExpr("high AS node", "low AS component")
 
 
 def _downward(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -48,13 +48,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low").distinct()
+    handed_over = lookup(links, lowest, "low", spread_by="high", how="left")
+    return handed_over.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of them."""
-    moved = links.join(_lowest_neighbours(links), "high").selectExpr("if(low = lowest, high, low) AS node", "lowest")
-    return _downward(moved, "node", "lowest")
+    moved = lookup(links, _lowest_neighbours(links), "high", spread_by="low")
+    return _downward(moved, "if(low = lowest, high, low)", "lowest")
 
 
 def _only_stars(links: DataFrame) -> bool:

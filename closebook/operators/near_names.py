@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.text import normalized
 from closebook.operators.relational import union_all
+from closebook.operators.skew import shuffle_partitions
 from closebook.scratch import materialize
 
 _MAX_EDITS = 2
@@ -50,7 +51,7 @@ def similar_names(symbols: DataFrame, min_length: int = 8, crowded_above: int =
 def _halved(blanks: DataFrame) -> DataFrame:
     choices = ", ".join(f"named_struct('i', {i}, 'j', {j})" for i, j in _HALVES)
     # Rows multiply from here on, so Spark must not merge these partitions for being small.
-    spread = blanks.repartition(int(blanks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
+    spread = blanks.repartition(shuffle_partitions(blanks.sparkSession), "name")
     return spread.selectExpr("name", "symbols", "shortfall", f"inline(array({choices}))").distinct()
 
 
@@ -87,5 +88,6 @@ def _compare(entries: DataFrame) -> DataFrame:
             f"levenshtein(anchor.name, other.name, {_MAX_EDITS}) AS distance",
         )
         .where("distance > 0")
-        .selectExpr("a.name AS name_a", "b.name AS name_b", "distance", "a.symbols AS symbols_a", "b.symbols AS symbols_b")
+        .select("a.name", "b.name", "distance", "a.symbols", "b.symbols")
+        .toDF("name_a", "name_b", "distance", "symbols_a", "symbols_b")
     )

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits, below the partition's index.
-_ROW_BITS = 33
+_ROWS_PER_PARTITION = 1 << 33
 
 
 class Numbered(NamedTuple):
@@ -25,17 +25,32 @@ def number_rows(rows: DataFrame, column: str, order: Sequence[Column | str], aft
     sizes of the ranges before it. The sorted rows are written once, so a retried task can't renumber them.
     If ``order`` has no ties, the numbers are the same however the input is divided.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranged.withColumn("_slot", F.monotonically_increasing_id()))
-    sizes = dict(placed.groupBy(F.shiftright("_slot", _ROW_BITS)).count().collect())
-    starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=after + 1))
-    start = f"array({', '.join(f'{first}L' for first in starts)})[int(shiftright(_slot, {_ROW_BITS}))]"
-    numbered = placed.withColumn(column, F.expr(f"{start} + _slot % {1 << _ROW_BITS}"))
-    return Numbered(numbered.drop("_slot"), sum(sizes.values()))
+    numbered, size = _number_by_range(rows, column, order, after)
+    return Numbered(numbered.drop("_range"), size)
 
 
 def number_in_groups(rows: DataFrame, column: str, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Like ``row_number`` per non-null ``key``, for groups too large for one task. Also adds ``group_size``."""
-    placed = number_rows(rows, column, [*key, *order]).rows
-    groups = placed.groupBy(*key).agg(F.min(column).alias("_first"), F.count("*").alias("group_size"))
-    return placed.join(groups, list(key)).withColumn(column, F.col(column) - F.col("_first") + 1).drop("_first")
+    """Like ``row_number`` per non-null ``key``, for groups too large for one task. Also adds ``group_size``.
+
+    A large group spans several ranges. Only one row per range goes through a window, and the join back is by
+    range as well.
+    """
+    placed = _number_by_range(rows, column, [*key, *order], after=0).rows
+    group = Window.partitionBy(*key)
+    pieces = (
+        placed.groupBy(*key, "_range")
+        .agg(F.min(column).alias("_first"), F.count("*").alias("group_size"))
+        .withColumns({"_first": F.min("_first").over(group), "group_size": F.sum("group_size").over(group)})
+    )
+    rebased = placed.join(pieces, [*key, "_range"]).withColumn(column, F.col(column) - F.col("_first") + 1)
+    return rebased.drop("_range", "_first")
+
+
+def _number_by_range(rows: DataFrame, column: str, order: Sequence[Column | str], after: int) -> Numbered:
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = f"monotonically_increasing_id() % {_ROWS_PER_PARTITION} AS _place"
+    placed = materialize(ranged.selectExpr("*", "spark_partition_id() AS _range", place))
+    sizes = dict(placed.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
+    number = f"array({', '.join(f'{start}L' for start in starts)})[_range] + _place"
+    return Numbered(placed.withColumn(column, F.expr(number)).drop("_place"), sum(sizes.values()))

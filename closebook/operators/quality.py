@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.decimals import exactly
@@ -44,11 +44,13 @@ _BAR_RULES = {
 _BREAKS_A_RULE = f"({' OR '.join(_BAR_RULES.values())}) IS TRUE"
 
 
+def _row_identity(table: Table) -> tuple[str, str]:
+    return f"'{table.name}' AS table_name", f"{table.id_column} AS id"
+
+
 def id_violations(read: Reader, tables: Sequence[Table]) -> DataFrame:
     """The ids that are null or occur more than once in their table."""
-    ids = union_all(
-        read(table).selectExpr(f"'{table.name}' AS table_name", f"{table.id_column} AS id") for table in tables
-    )
+    ids = union_all(read(table).selectExpr(*_row_identity(table)) for table in tables)
     return ids.groupBy("table_name", "id").agg(F.count("*").alias("copies")).where("copies > 1 OR id IS NULL")
 
 
@@ -87,7 +89,7 @@ def orphans(read: Reader, tables: Sequence[Table]) -> DataFrame:
         links = [f"'{name}', '{_FOREIGN_KEYS[name]}', {name}" for name in table.columns[1:] if name in _FOREIGN_KEYS]
         if links:
             stacked = f"stack({len(links)}, {', '.join(links)}) AS (column_name, target, missing_id)"
-            pointers.append(read(table).selectExpr(f"'{table.name}' AS table_name", f"{table.id_column} AS id", stacked))
+            pointers.append(read(table).selectExpr(*_row_identity(table), stacked))
     parents = [
         read(table).selectExpr(f"'{table.id_column}' AS target", f"{table.id_column} AS missing_id")
         for table in (SOURCES, DATA_FILES, EXCHANGES, SYMBOLS)
@@ -104,23 +106,36 @@ def orphans(read: Reader, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def constraint_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per value that is required but null, too long for its column, or not a well-formed path."""
-    tests = [(name, "missing", F.isnull(name)) for name in table.required]
+def _constraints(table: Table) -> list[tuple[str, str, Column]]:
+    """Each of a table's constraints: the column, the name of the fault, and the test for it."""
+    constraints = [(name, "missing", F.isnull(name)) for name in table.required]
     for field in table.schema:
         if field.name == "file_name":
-            tests.append((field.name, "bad_name", ~is_valid_path(field.name)))
+            constraints.append((field.name, "bad_name", ~is_valid_path(field.name)))
         elif field.dataType == TEXT and field.name not in _UNLIMITED_TEXTS:
-            tests.append((field.name, "too_long", F.expr(f"length({field.name}) > {MAX_TEXT_LENGTH}")))
-    findings = [
-        F.when(broken, F.expr(f"named_struct('column_name', '{name}', 'reason', '{reason}')"))
-        for name, reason, broken in tests
+            constraints.append((field.name, "too_long", F.expr(f"length({field.name}) > {MAX_TEXT_LENGTH}")))
+    return constraints
+
+
+def with_faults(rows: DataFrame, table: Table) -> DataFrame:
+    """Add ``faults``, such as ``close missing``: the constraints of ``table`` that a row breaks, if any."""
+    faults = [F.when(broken, f"{column} {fault}") for column, fault, broken in _constraints(table)]
+    return rows.withColumn("faults", F.array_compact(F.array(*faults)))
+
+
+def constraint_report(rows: DataFrame, table: Table) -> DataFrame:
+    """Per constraint of the table, the number of rows that break it and the lowest id among them."""
+    outcomes = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(fault).alias("fault"),
+            F.count_if(broken).alias("failing_rows"),
+            F.min(F.when(broken, F.col(table.id_column))).alias("first_id"),
+        )
+        for column, fault, broken in _constraints(table)
     ]
-    return rows.select(
-        F.lit(table.name).alias("table_name"),
-        F.col(table.id_column).alias("id"),
-        F.inline(F.array_compact(F.array(*findings))),
-    )
+    totals = rows.agg(F.array(*outcomes).alias("outcomes"))
+    return totals.select(F.lit(table.name).alias("table_name"), F.inline("outcomes"))
 
 
 def plausible_bars(bars: DataFrame) -> DataFrame:

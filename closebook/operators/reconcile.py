@@ -8,6 +8,7 @@ from closebook.functions.text import is_blank, normalized
 from closebook.operators.graphs import connected_components
 from closebook.operators.numbering import number_in_groups, number_rows
 from closebook.operators.relational import last_per_key
+from closebook.operators.skew import lookup
 from closebook.operators.symbol_merge import with_ticker
 from closebook.schema import UNKNOWN_EXCHANGE
 from closebook.scratch import materialize
@@ -37,8 +38,7 @@ def duplicate_tickers(symbols: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Every listing of a ticker that occurs more than once. Those without an exchange count but aren't shown."""
     repeated = with_ticker(symbols).groupBy("ticker").count().where("count > 1")
     return (
-        _with_exchange(symbols, exchanges)
-        .join(repeated, "ticker", "left_semi")
+        lookup(_with_exchange(symbols, exchanges), repeated, "ticker", spread_by="symbol_id", how="left_semi")
         .orderBy("ticker", "name", "exchange_code", "exchange_description", "symbol_id")
         .select("symbol_id", "symbol", "name", "exchange_code", "exchange_description")
     )
@@ -115,15 +115,17 @@ def company_groups(symbols: DataFrame, stand_in_above: int = 20) -> DataFrame:
     A name borne by more than ``stand_in_above`` symbols is taken for a stand-in and links nothing. A ticker's
     symbols become one node first and a name links its nodes as a star, so no pairs are ever listed.
     """
-    keys = symbols.select("symbol_id", *[F.nullif(normalized(name), F.lit("")).alias(name) for name in ("symbol", "name")])
+    ticker, name = (F.nullif(normalized(column), F.lit("")).alias(column) for column in ("symbol", "name"))
+    keys = symbols.select("symbol_id", ticker, name)
     tickers = keys.where("symbol IS NOT NULL").groupBy("symbol").agg(F.min("symbol_id").alias("node"))
-    nodes = materialize(
-        keys.join(tickers, "symbol", "left").selectExpr("symbol_id", "name", "coalesce(node, symbol_id) AS node")
-    )
-    hubs = nodes.groupBy("name").agg(F.min("node").alias("hub"), F.count("*").alias("bearers"))
-    edges = nodes.join(hubs.where(F.col("bearers").between(2, stand_in_above)), "name").selectExpr("node AS a", "hub AS b")
-    grouped = nodes.join(connected_components(edges), "node", "left").selectExpr(
-        "symbol_id", "coalesce(component, node) AS group_id"
-    )
+    nodes = lookup(keys, tickers, "symbol", spread_by="symbol_id", how="left")
+    nodes = materialize(nodes.selectExpr("symbol_id", "name", "coalesce(node, symbol_id) AS node"))
+
+    names = nodes.groupBy("name").agg(F.min("node").alias("hub"), F.count("*").alias("bearers"))
+    hubs = names.where(F.col("bearers").between(2, stand_in_above))
+    edges = lookup(nodes, hubs, "name", spread_by="symbol_id").selectExpr("node AS a", "hub AS b")
+    grouped = lookup(nodes, connected_components(edges), "node", spread_by="symbol_id", how="left")
+    grouped = materialize(grouped.selectExpr("symbol_id", "coalesce(component, node) AS group_id"))
+
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_id").select("symbol_id", "group_id", "group_size")
+    return lookup(grouped, sizes, "group_id", spread_by="symbol_id").select("symbol_id", "group_id", "group_size")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closebook.functions import paths
 from closebook.functions.text import is_blank, normalized
 from closebook.operators.lineage import file_exchanges
+from closebook.operators.skew import lookup
 from closebook.schema import FUND_SOURCE, SHARE_SOURCE, UNKNOWN_EXCHANGE
 
 # The one coin that the crypto feed carries.
@@ -27,7 +28,7 @@ def _refuse(rows: DataFrame, **reasons: Column) -> DataFrame:
 
 
 def _with_file_facts(stage: DataFrame, facts: DataFrame, **reasons: Column) -> DataFrame:
-    rows = stage.join(facts.withColumn("_registered", F.lit(True)), "file_id", "left")
+    rows = lookup(stage, facts.withColumn("_registered", F.lit(True)), "file_id", spread_by="row_id", how="left")
     return _refuse(rows, unregistered_file=F.isnull("_registered"), **reasons).drop("_registered")
 
 

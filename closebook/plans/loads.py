@@ -16,6 +16,7 @@ from closebook.operators import bar_merge, exchange_merge, screening, symbol_mer
 from closebook.operators.bar_merge import PriceRules
 from closebook.operators.merging import Merge, unmatched
 from closebook.operators.prefilter import near_keys
+from closebook.operators.quality import with_faults
 from closebook.operators.relational import rows_per_day
 from closebook.operators.screening import loadable
 from closebook.schema import (
@@ -35,7 +36,7 @@ from closebook.schema import (
 )
 from closebook.scratch import materialize
 from closebook.sources.change import Change
-from closebook.sources.versions import Version
+from closebook.sources.versions import Tables, Version
 from closebook.sources.warehouse import Warehouse
 
 _SYMBOL_ID_ORDER = ("symbol", "exchange_id")
@@ -54,41 +55,53 @@ class Batch:
     deliveries: DataFrame | None = None
 
 
+Screen = Callable[[Tables, Batch], DataFrame]
+
+
 @dataclass(frozen=True)
 class Load:
     """A way to load batches shaped like ``stage``: how their rows are screened, and then merged."""
 
     name: str
     stage: Table
-    screen: Callable[[Change, Batch], DataFrame]
+    screen: Screen
     merge: Callable[[Change, Batch, DataFrame], None]
 
     def apply(self, change: Change, batch: Batch) -> None:
         """Merge the batch, and report each row that loads nothing once in ``unloaded_rows``."""
         screened = self.screen(change, batch)
-        refused = screened.where("reason IS NOT NULL").withColumn("load", F.lit(self.name))
-        change.append(UNLOADED_ROWS, unmatched(refused, change.read(UNLOADED_ROWS), UNLOADED_ROWS.columns))
+        unreported = unmatched(self.refused(screened), change.read(UNLOADED_ROWS), UNLOADED_ROWS.columns)
+        change.append(UNLOADED_ROWS, unreported)
         self.merge(change, batch, screened)
 
+    def refused(self, screened: DataFrame) -> DataFrame:
+        """The screened rows that load nothing, in the shape of ``unloaded_rows``."""
+        return screened.where("reason IS NOT NULL").withColumn("load", F.lit(self.name)).select(*UNLOADED_ROWS.columns)
+
 
 def run_load(warehouse: Warehouse, load: Load, rows: DataFrame | None = None, audit: Audit | None = None) -> Version:
-    """Merge staged ``rows``, by default the load's whole staging table, as one all-or-nothing change."""
+    """Merge staged ``rows``, by default the load's whole staging table, as one all-or-nothing change.
+
+    Rows from elsewhere are refused as a whole if any of them would not fit the staging table.
+    """
+    if rows is not None and (misfit := with_faults(rows, load.stage).where("size(faults) > 0").first()):
+        raise ValueError(f"Row {misfit.row_id} does not fit {load.stage.name}: {', '.join(misfit.faults)}.")
     with warehouse.change(load.name, audit) as change:
         staged = change.read(load.stage) if rows is None else rows.select(*load.stage.columns)
         load.apply(change, Batch(staged, change.read(DATA_FILES)))
     return warehouse.version
 
 
-def _by_rows(screen: Callable[[DataFrame], DataFrame]) -> Callable[[Change, Batch], DataFrame]:
-    return lambda change, batch: screen(batch.rows)
+def _by_rows(screen: Callable[[DataFrame], DataFrame]) -> Screen:
+    return lambda tables, batch: screen(batch.rows)
 
 
-def _by_files(screen: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[Change, Batch], DataFrame]:
-    return lambda change, batch: screen(batch.rows, batch.files)
+def _by_files(screen: Callable[[DataFrame, DataFrame], DataFrame]) -> Screen:
+    return lambda tables, batch: screen(batch.rows, batch.files)
 
 
-def _by_exchanges(screen: Callable[..., DataFrame]) -> Callable[[Change, Batch], DataFrame]:
-    return lambda change, batch: screen(batch.rows, batch.files, change.read(EXCHANGES))
+def _by_exchanges(screen: Callable[..., DataFrame]) -> Screen:
+    return lambda tables, batch: screen(batch.rows, batch.files, tables.read(EXCHANGES))
 
 
 def _merge_prices(change: Change, batch: Batch, screened: DataFrame, rules: PriceRules) -> None:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from closebook.audit import Audit
 from closebook.operators import quality, repairs
+from closebook.operators.prefilter import near_keys
 from closebook.operators.symbol_merge import backfilled_sources
-from closebook.schema import BARS, DATA_FILES, DATA_TABLES, STAGE_MANUAL, STORED_TABLES, SYMBOLS, Table
+from closebook.schema import BAR_KEY, BARS, DATA_FILES, DATA_TABLES, STAGE_MANUAL, STORED_TABLES, SYMBOLS, Table
 from closebook.scratch import materialize
 from closebook.sources.versions import Version
 from closebook.sources.warehouse import Warehouse
@@ -49,8 +50,9 @@ def deduplicate_bars(warehouse: Warehouse, audit: Audit | None = None) -> DataFr
     Returns the groups that were repaired, which are also stored as ``repeated_bars``.
     """
     with warehouse.change("deduplicate_bars", audit) as change:
-        groups = change.publish("repeated_bars", repairs.repeated_bar_groups(change.read(BARS), change.read(DATA_FILES)))
-        surplus = repairs.surplus_bars(change.read(BARS), groups)
+        bars = change.read(BARS)
+        groups = change.publish("repeated_bars", repairs.repeated_bar_groups(bars, change.read(DATA_FILES)))
+        surplus = repairs.surplus_bars(near_keys(bars, groups, BAR_KEY, groups.count()), groups)
         change.append(Table(REMOVED_BARS, surplus.schema), surplus)
         change.delete(BARS, materialize(surplus.select("bar_id")))
     return groups
@@ -62,9 +64,10 @@ def merge_unknown_symbols(warehouse: Warehouse, audit: Audit | None = None) -> D
     Returns the decision on each such symbol, which is also stored as ``symbol_merges``.
     """
     with warehouse.change("merge_unknown_symbols", audit) as change:
-        decisions = change.publish("symbol_merges", repairs.unknown_symbol_targets(change.read(SYMBOLS), change.read(BARS)))
+        bars = change.read(BARS)
+        decisions = change.publish("symbol_merges", repairs.unknown_symbol_targets(change.read(SYMBOLS), bars))
         merged = decisions.where("target_id IS NOT NULL").select("symbol_id", "target_id")
-        moved = change.read(BARS).join(merged, "symbol_id").drop("symbol_id").withColumnRenamed("target_id", "symbol_id")
+        moved = bars.join(merged, "symbol_id").drop("symbol_id").withColumnRenamed("target_id", "symbol_id")
         change.update(BARS, materialize(moved))
         change.delete(SYMBOLS, merged)
     return decisions

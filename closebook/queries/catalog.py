@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions import paths
 from closebook.operators import lineage
 from closebook.operators.relational import union_all
 from closebook.plans import catalog, maintenance
@@ -23,9 +24,9 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         (EXCHANGES, "code", "file_id"),
     )
     return union_all(
-        warehouse.read(table).selectExpr(
-            f"'{table.name}' AS table_name", f"{table.id_column} AS id", f"{name} AS name", f"bigint({parent}) AS parent"
-        )
+        warehouse.read(table)
+        .selectExpr(f"'{table.name}'", table.id_column, name, f"bigint({parent})")
+        .toDF("table_name", "id", "name", "parent")
         for table, name, parent in seeded
     )
 
@@ -60,6 +61,18 @@ def file_path_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.path_parts(*read_tables(spark, data_dir, DATA_FILES))
 
 
+def file_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange that each registered file's path names, read in each of the three ways that the loads use."""
+    files, exchanges = read_tables(spark, data_dir, DATA_FILES, EXCHANGES)
+    ways = {"prefix": paths.name_prefix, "parent_folder": paths.parent_folder, "stem": paths.stem}
+    return union_all(
+        lineage.file_exchanges(files, exchanges, code_in)
+        .where("exchange_id IS NOT NULL")
+        .select("file_id", F.lit(way).alias("named_by"), "exchange_code", "exchange_id")
+        for way, code_in in ways.items()
+    )
+
+
 def lock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each table and source the file locks protect."""
     return lineage.lock_coverage(*read_tables(spark, data_dir, BARS, SYMBOLS, EXCHANGES, DATA_FILES))

@@ -30,6 +30,11 @@ def _ingested(spark: SparkSession, data_dir: str, feed: Feed, *tables: Table) ->
     return warehouse
 
 
+def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything in the landing folder, with the feed that takes each file, if any does."""
+    return feeds.inventory(trial_landing(spark, data_dir))
+
+
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered daily files and archives, each with the column layout that its name gives."""
     routed = (feeds.DAILY_FILES, feeds.ARCHIVES)

@@ -7,7 +7,7 @@ from closebook.operators import bar_merge, screening
 from closebook.operators.numbering import number_rows
 from closebook.operators.relational import union_all
 from closebook.plans import loads, maintenance, routines
-from closebook.plans.loads import Load
+from closebook.plans.loads import Batch, Load
 from closebook.queries import trial
 from closebook.queries.trial import read_tables, trial_warehouse
 from closebook.schema import (
@@ -105,11 +105,21 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_eod_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the daily load would do with each staged row."""
-    stage, files, exchanges, symbols, bars = read_tables(spark, data_dir, STAGE_EOD, DATA_FILES, EXCHANGES, SYMBOLS, BARS)
+    stage, files, exchanges = read_tables(spark, data_dir, STAGE_EOD, DATA_FILES, EXCHANGES)
+    symbols, bars = read_tables(spark, data_dir, SYMBOLS, BARS)
     screened = screening.screen_eod(stage, files, exchanges)
     return bar_merge.preview_actions(screened, symbols, bars, files, bar_merge.EOD_RULES)
 
 
+def unloadable_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all six staging tables that would load nothing into the tables as they stand, with the reason."""
+    tables = trial_warehouse(spark, data_dir, *STAGING_TABLES, DATA_FILES, EXCHANGES)
+    files = tables.read(DATA_FILES)
+    return union_all(
+        load.refused(load.screen(tables, Batch(tables.read(load.stage), files))) for load in loads.NIGHTLY_LOADS
+    )
+
+
 def discover_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that each staged price feed, loaded on its own, would add."""
     eod, histories, files, exchanges, symbols = read_tables(

@@ -23,8 +23,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored and staged values that are missing, too long, or not well-formed paths."""
-    return union_all(map(quality.constraint_violations, read_tables(spark, data_dir, *_CHECKED_TABLES), _CHECKED_TABLES))
+    """For each stored and staged column, how many values are missing, too long, or not well-formed paths."""
+    tables = read_tables(spark, data_dir, *_CHECKED_TABLES)
+    return union_all(map(quality.constraint_report, tables, _CHECKED_TABLES))
 
 
 def implausible_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@ WITH holders AS (
     SELECT 'sources' AS table_name, source_id AS id, parent_id FROM sources
     UNION ALL BY NAME SELECT 'data_files' AS table_name, file_id AS id, source_id FROM data_files
     UNION ALL BY NAME SELECT 'exchanges' AS table_name, exchange_id AS id, source_id, file_id FROM exchanges
-    UNION ALL BY NAME SELECT 'symbols' AS table_name, symbol_id AS id, source_id, file_id, exchange_id, type_id FROM symbols
+    UNION ALL BY NAME
+    SELECT 'symbols' AS table_name, symbol_id AS id, source_id, file_id, exchange_id, type_id FROM symbols
     UNION ALL BY NAME SELECT 'bars' AS table_name, bar_id AS id, source_id, file_id, symbol_id FROM bars
     UNION ALL BY NAME SELECT 'stage_eod' AS table_name, row_id AS id, source_id, file_id FROM stage_eod
     UNION ALL BY NAME SELECT 'stage_ticker' AS table_name, row_id AS id, source_id, file_id FROM stage_ticker

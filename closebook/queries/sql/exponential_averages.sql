@@ -5,7 +5,8 @@ numbered AS MATERIALIZED (
     FROM series
 ),
 smoothed AS (
-    SELECT symbol_id, trade_date, row_no, close AS fast, close AS slow, 1::DOUBLE AS signal FROM numbered WHERE row_no = 1
+    SELECT symbol_id, trade_date, row_no, close AS fast, close AS slow, 1::DOUBLE AS signal
+    FROM numbered WHERE row_no = 1
     UNION ALL
     SELECT n.symbol_id, n.trade_date, n.row_no,
            s.fast + 2 / 13 * (n.close - s.fast) AS next_fast, s.slow + 2 / 27 * (n.close - s.slow) AS next_slow,

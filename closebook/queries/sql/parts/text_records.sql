@@ -1,5 +1,7 @@
 -- A file's "shape" has a letter per field: Text, Number, Day-first date, Iso date or Moment. Capitals are required.
-named_files AS (SELECT *, string_split(path, '/')[-1] AS short_name, lower(right(path, 4)) AS ending FROM landing_files),
+named_files AS (
+    SELECT *, string_split(path, '/')[-1] AS short_name, lower(right(path, 4)) AS ending FROM landing_files
+),
 shaped_files AS (
     SELECT *, CASE
         WHEN path LIKE 'daily files/%' AND ending = '.csv' THEN CASE
@@ -46,7 +48,8 @@ daily_records AS (
     FROM records WHERE reason IS NULL AND path LIKE 'daily files/%'
 ),
 history_records AS (
-    SELECT path, modified_at, line_no, split_part(short_name, '.', 1) AS file_token, try_cast(f[1] AS DATE) AS trade_date,
+    SELECT path, modified_at, line_no, split_part(short_name, '.', 1) AS file_token,
+           try_cast(f[1] AS DATE) AS trade_date,
            n[2] AS open, n[3] AS high, n[4] AS low, n[5] AS close, n[6] AS volume, n[7] AS open_int
     FROM records WHERE reason IS NULL AND path LIKE 'history/%'
 ),

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY source_id ORDER BY changed_at) + INTERVAL 30 MINUTES AS starts
+    SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY source_id ORDER BY changed_at)
+                           + INTERVAL 30 MINUTES AS starts
     FROM bars
 ),
 runs AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY source_id ORDER BY changed_at) AS run FROM marked)

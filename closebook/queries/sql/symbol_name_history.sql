@@ -1,6 +1,7 @@
 WITH {{file_parts}},
 editions AS (
-    SELECT upper(trim(parent_folder, ' ')) AS exchange_code, upper(trim(code, ' ')) AS symbol, name, s.changed_at, file_id
+    SELECT upper(trim(parent_folder, ' ')) AS exchange_code, upper(trim(code, ' ')) AS symbol,
+           name, s.changed_at, file_id
     FROM stage_symbols s JOIN file_parts USING (file_id)
     WHERE trim(code, ' ') != '' AND name IS NOT NULL AND parent_folder IS NOT NULL
     QUALIFY row_id = max(row_id) OVER (PARTITION BY exchange_code, symbol, s.changed_at)

@@ -1,15 +1,16 @@
 """Setting up a trial run on a snapshot, and showing what it did."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.filesystem import Location
-from closebook.schema import BARS, DELIVERIES, LANDING_FILES, MEASURES, SYMBOLS, Table
+from closebook.operators.skew import lookup
+from closebook.schema import BARS, DATA_FILES, DELIVERIES, LANDING_FILES, MEASURES, SYMBOLS, Table
 from closebook.scratch import scratch_path
 from closebook.sources.feeds import Feed
 from closebook.sources.landing import Landing, PackedLanding
 from closebook.sources.snapshot import Snapshot
-from closebook.sources.versions import INSERTED
+from closebook.sources.versions import INSERTED, KEPT, UPDATED
 from closebook.sources.warehouse import Warehouse
 
 BAR_COLUMNS = ("bar_id", "old_bar_id", "source_id", "exchange_id", "symbol", "trade_date", *MEASURES)
@@ -45,11 +46,17 @@ def trial_landing(spark: SparkSession, data_dir: str, *feeds: Feed) -> Landing:
     return packed.unpack(root, [feed.folder for feed in feeds]) if Location(spark, root).is_mounted else packed
 
 
+def _issued_by_trial(warehouse: Warehouse, table: Table) -> Column:
+    """True where the table's id column holds one of the ids that the trial gave out, which are the last ones."""
+    inserted = sum(version.counts.get(table.name, {}).get(INSERTED, 0) for version in warehouse.history())
+    if not inserted:
+        return F.lit(False)
+    return F.col(table.id_column) > warehouse.version.last_ids[table.id_column] - inserted
+
+
 def with_old_id(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Add the id that each row had before the trial, or null. The trial's own ids are the last ones given out."""
-    old_id = F.col(table.id_column)
-    if inserted := sum(version.counts.get(table.name, {}).get(INSERTED, 0) for version in warehouse.history()):
-        old_id = F.when(old_id <= warehouse.version.last_ids[table.id_column] - inserted, old_id)
+    """Add the id that each row had before the trial; null if the trial added it."""
+    old_id = F.when(~_issued_by_trial(warehouse, table), F.col(table.id_column))
     return rows.withColumn(f"old_{table.id_column}", old_id)
 
 
@@ -60,15 +67,19 @@ def after_load(warehouse: Warehouse, table: Table) -> DataFrame:
 
 def after_ingest(warehouse: Warehouse, table: Table) -> DataFrame:
     """The table after any number of ingests, with old ids, ``action`` and the landed ``path`` of changed rows."""
-    delivered = warehouse.read(DELIVERIES).select("file_id", "path")
-    rows = with_old_id(warehouse, table, warehouse.read(table)).join(delivered, "file_id", "left")
-    action = f"CASE WHEN old_{table.id_column} IS NULL THEN 'inserted' WHEN path IS NULL THEN 'kept' ELSE 'updated' END"
-    return rows.withColumn("action", F.expr(action))
+    rows = with_old_id(warehouse, table, warehouse.read(table))
+    from_new_file = _issued_by_trial(warehouse, DATA_FILES)
+    delivered = warehouse.read(DELIVERIES).where("file_id IS NOT NULL").select("file_id", "path")
+    changed = lookup(rows.where(from_new_file), delivered, "file_id", spread_by=table.id_column)
+    kept = rows.where(~from_new_file | F.isnull("file_id")).withColumn("action", F.lit(KEPT))
+    action = F.when(F.isnull(f"old_{table.id_column}"), INSERTED).otherwise(UPDATED)
+    return changed.withColumn("action", action).unionByName(kept, allowMissingColumns=True)
 
 
 def with_listing(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     """Add each bar's exchange, ticker and name as they now stand."""
-    return bars.join(warehouse.read(SYMBOLS).select("symbol_id", "exchange_id", "symbol", "name"), "symbol_id", "left")
+    listings = warehouse.read(SYMBOLS).select("symbol_id", "exchange_id", "symbol", "name")
+    return lookup(bars, listings, "symbol_id", spread_by="bar_id", how="left")
 
 
 def ingested_bars(warehouse: Warehouse) -> DataFrame:

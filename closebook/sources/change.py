@@ -18,7 +18,16 @@ from closebook.filesystem import decode_uri, read_parquet
 from closebook.operators.numbering import number_rows
 from closebook.operators.relational import join_matching_nulls, on_days, union_all
 from closebook.schema import DATA_TABLES, DECLARED_TABLES, Table
-from closebook.sources.versions import ACTION_FOLDER, INSERTED, KEPT, UPDATED, YEAR_FOLDER, Tables, Version, folder_value
+from closebook.sources.versions import (
+    ACTION_FOLDER,
+    INSERTED,
+    KEPT,
+    UPDATED,
+    YEAR_FOLDER,
+    Tables,
+    Version,
+    folder_value,
+)
 
 _ISSUED_IDS = ("file_id", "exchange_id", "symbol_id", "bar_id", "row_id")
 
@@ -162,7 +171,8 @@ class Change(Tables):
         if not files:
             return []
         stored = self._scan(table, files) if days is None else on_days(self._scan(table, files), days)
-        found = join_matching_nulls(stored.select(*keys.columns, "_metadata.file_path"), keys, keys.columns, "left_semi")
+        located = stored.select(*keys.columns, "_metadata.file_path")
+        found = join_matching_nulls(located, keys, keys.columns, "left_semi")
         return [self._file_entry(uri) for (uri,) in found.select("file_path").distinct().collect()]
 
     def _write_afresh(self, table: Table, parts: Mapping[str, DataFrame], years: Collection[int] | None) -> None:
@@ -212,7 +222,8 @@ class Change(Tables):
     def _highest_ids(self, tables: Iterable[Table]) -> dict[str, int]:
         ids = [self.spark.range(1, numPartitions=1).selectExpr(*[f"0L AS {name}" for name in _ISSUED_IDS])]
         for table in filter(self.files, tables):
-            ids.append(self.read(table).selectExpr(*[name if name in table.columns else f"0L AS {name}" for name in _ISSUED_IDS]))
+            columns = [name if name in table.columns else f"0L AS {name}" for name in _ISSUED_IDS]
+            ids.append(self.read(table).selectExpr(*columns))
         return dict(zip(_ISSUED_IDS, union_all(ids).groupBy().max(*_ISSUED_IDS).first()))
 
     def _count(self, table: Table, action: str, rows: int) -> None:

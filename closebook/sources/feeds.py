@@ -186,3 +186,9 @@ def manifest(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
         feed.route(listing).withColumn("archive_stem", F.when(F.lit(feed.is_archived), paths.stem("path")))
         for feed in feeds
     )
+
+
+def inventory(landing: Landing, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Every landed file with the ``feed`` that takes it; null for a stray file, which no job would notice."""
+    owner = F.coalesce(*[F.when(feed.owns(F.col("path")), feed.name) for feed in feeds])
+    return landing.list_files().select("path", owner.alias("feed"), "size_bytes", "modified_at")

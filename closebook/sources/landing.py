@@ -72,7 +72,8 @@ class LandingFolder:
             .load(f"{escape_glob(self.root)}/{{{escape_glob(folder)}}}")
         )
         root_path = self.root.partition("://")[2].partition("/")[2]
-        paths = arrivals.selectExpr(f"substr(regexp_replace(path, '^[^:]+:(//[^/]*)?/', ''), {len(root_path) + 2}) AS path")
+        without_scheme = "regexp_replace(path, '^[^:]+:(//[^/]*)?/', '')"
+        paths = arrivals.selectExpr(f"substr({without_scheme}, {len(root_path) + 2}) AS path")
         # Spark's own file times are coarser than those of list_files, and a file must look the same to both.
         return paths.mapInArrow(partial(tasks.look_up_files, root=self.root), tasks.LISTING_COLUMNS).drop("is_folder")
 

@@ -74,7 +74,9 @@ def track_corrections(warehouse: Warehouse, staged: DataFrame, every: str | None
 
     def write(change: Change, batch: DataFrame) -> None:
         rows = loadable(screen_eod(batch, change.read(DATA_FILES), change.read(EXCHANGES))).drop("symbol")
-        versions = rows.selectExpr("*", "ticker AS symbol", "1L AS versions", "close AS first_close", "row_id AS first_row_id")
+        versions = rows.selectExpr(
+            "*", "ticker AS symbol", "1L AS versions", "close AS first_close", "row_id AS first_row_id"
+        )
         _fold(change, CURRENT_BARS, pool(versions), _STAGED_BAR_KEY, pool, ("trade_date", "symbol"))
 
     return start_stream(warehouse, "stream_eod_corrections", staged, write, every)
@@ -85,11 +87,11 @@ def build_candles(warehouse: Warehouse, staged: DataFrame, every: str | None = N
 
     A resent period may lower a high, so ``coin_periods`` keeps the periods and touched candles are made anew.
     """
-    micros = "timestampdiff(MICROSECOND, start_ts, end_ts)"
+    minutes_rounded_up = f"(timestampdiff(MICROSECOND, start_ts, end_ts) - 1) DIV {_MICROS_PER_MINUTE} + 1"
     periods = (
         staged.dropna(subset=list(PRICES))
         .where("end_ts > start_ts")
-        .selectExpr("start_ts", f"({micros} - 1) DIV {_MICROS_PER_MINUTE} + 1 AS period_minutes", "row_id", *PRICES, "volume")
+        .selectExpr("start_ts", f"{minutes_rounded_up} AS period_minutes", "row_id", *PRICES, "volume")
         .withColumn("trade_date", F.col("start_ts").cast("date"))
     )
     key = ("trade_date", *_PERIOD_KEY)
@@ -160,8 +162,14 @@ def monitor_loads(
     window over a source then sees slots and earlier runs only, however many bars the source has.
     """
     pause = f"INTERVAL {pause_minutes} MINUTES"
-    pooling = {"started_at": "min", "ended_at": "max", "bar_count": "sum", "late_bars": "sum", "first_date": "min", "last_date": "max"}
-    totals = [F.expr(f"{function}({name}) AS {name}") for name, function in pooling.items()]
+    totals = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("bar_count").alias("bar_count"),
+        F.sum("late_bars").alias("late_bars"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    ]
     by_start = Window.partitionBy("source_id").orderBy("started_at", "ended_at")
 
     def pool(spells: DataFrame) -> DataFrame:

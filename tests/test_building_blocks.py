@@ -10,6 +10,7 @@ from closebook.operators.near_names import similar_names
 from closebook.operators.numbering import number_in_groups, number_rows
 from closebook.operators.prefilter import near_ids, near_keys
 from closebook.operators.reconcile import company_groups
+from closebook.operators.skew import lookup
 from closebook.schema import BARS, DATA_FILES, SOURCES, SYMBOLS
 from tests.support.compare import values
 from tests.support.rows import bar, day, symbol
@@ -31,6 +32,14 @@ def test_numbers_restart_in_each_group(spark, many_partitions):
     assert values(number_in_groups(rows, "n", ["part"], ["id"]), "id", "n", "group_size") == expected
 
 
+def test_a_lookup_spreads_hot_and_null_keys_over_all_tasks(spark, many_partitions):
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    totals = rows.where("key < 8000").groupBy("key").count()
+    found = lookup(rows, totals, "key", spread_by="id", how="left")
+    assert values(found) == values(rows.join(totals, "key", "left"))
+    assert max(size for _, size in values(found.groupBy(F.spark_partition_id()).count())) < 9000 / 4
+
+
 def test_the_bitmap_keeps_every_match_and_little_else(spark):
     rows = spark.range(1_500_000).selectExpr("id", "nullif(id % 3, 0) AS source")
     kept = near_keys(rows, rows.where("id % 10 = 0"), ["source", "id"], 150_000)

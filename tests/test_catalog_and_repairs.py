@@ -1,15 +1,13 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from closebook import Snapshot, Warehouse
 from closebook.audit import Audit
-from closebook.operators import quality
 from closebook.plans import catalog, maintenance
 from closebook.queries.catalog import register_files
 from closebook.queries.quality import check_row_constraints
-from closebook.schema import AUDIT, BARS, DATA_FILES, DECLARED_TABLES, SOURCES, STAGE_EOD, SYMBOLS
+from closebook.schema import AUDIT, BARS, DATA_FILES, DECLARED_TABLES, SOURCES, SYMBOLS
 from tests.support.compare import contents, values
 from tests.support.rows import NOON, bar, data_file, day, landed, staged, symbol
 
@@ -115,7 +113,5 @@ def test_row_constraints(spark, snapshot_of):
         symbols=[symbol(3, "A" * 256, name="é" * 255, description="d" * 9999)],
         stage_eod=[staged(4, "AAA", day(0), 1)],
     )
-    findings = [("data_files", 1, "file_name", "bad_name"), ("symbols", 3, "symbol", "too_long")]
-    assert values(check_row_constraints(spark, snapshot.folder)) == findings
-    without_close = snapshot.read(STAGE_EOD).withColumn("close", F.lit(None))
-    assert values(quality.constraint_violations(without_close, STAGE_EOD)) == [("stage_eod", 4, "close", "missing")]
+    findings = [("data_files", "file_name", "bad_name", 1, 1), ("symbols", "symbol", "too_long", 1, 3)]
+    assert values(check_row_constraints(spark, snapshot.folder).where("failing_rows > 0")) == findings

@@ -85,6 +85,13 @@ def test_locking_a_file_protects_its_bars_until_it_is_unlocked(warehouse_of, sna
         assert values(warehouse.read(BARS), "close") == [(close,)]
 
 
+def test_a_batch_with_a_missing_required_value_is_refused(warehouse_of):
+    warehouse = warehouse_of(**DAILY_CASES)
+    undated = warehouse.read(STAGE_EOD).withColumn("trade_date", F.expr("if(row_id = 5, NULL, trade_date)"))
+    with pytest.raises(ValueError, match="Row 5 does not fit stage_eod: trade_date missing"):
+        loads.run_load(warehouse, loads.LOAD_EOD_DAILY, undated)
+
+
 @pytest.mark.parametrize(("load", "bars"), [(loads.LOAD_TICKER_FILES, 2), (loads.REFRESH_TICKER_FILES, 0)])
 def test_histories_retag_funds_and_list_tickers_by_their_last_row(warehouse_of, load, bars):
     names = {1: ("K\\ETFs\\spy.us.txt", 10), 2: ("/K/etfs 2/unstaged.txt", 10), 3: ("/ETFs/x.txt", 13), 4: ("/K/y.txt", 10)}
