@@ -57,7 +57,8 @@ def screen_ticker_histories(stage: DataFrame, files: DataFrame) -> DataFrame:
         "file_id", "ticker", "exchange_id", paths.in_fund_folder("file_name").alias("is_fund")
     )
     rows = _with_file_facts(stage, facts, blank_ticker=is_blank("ticker"))
-    return rows.withColumn("source_id", F.expr(f"if(is_fund, {FUND_SOURCE}, source_id)")).drop("is_fund")
+    source = F.expr(f"if(is_fund AND reason IS NULL, {FUND_SOURCE}, source_id)")
+    return rows.withColumn("source_id", source).drop("is_fund")
 
 
 def retagged_fund_files(files: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.audit import Audit
 from closebook.filesystem import Location
-from closebook.schema import DATA_TABLES, Table
+from closebook.schema import DECLARED_TABLES, Table
 from closebook.scratch import scratch_scope
 from closebook.sources.change import Change
 from closebook.sources.snapshot import Snapshot
@@ -62,7 +62,7 @@ class Warehouse(Tables):
         """Start a warehouse on a snapshot's files, which are neither copied nor ever changed."""
         warehouse = cls.start(snapshot.spark, root)
         with warehouse.change("adopt") as change:
-            for table in filter(snapshot.has, DATA_TABLES) if tables is None else tables:
+            for table in filter(snapshot.has, DECLARED_TABLES.values()) if tables is None else tables:
                 change.link(table, snapshot.path(table))
         return warehouse
 

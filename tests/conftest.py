@@ -57,6 +57,12 @@ def awkward_dir(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("awkward") / "with space [1] 50%", **awkward_tables(seed=7))
 
 
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def folder(request):
+    """Each of the two snapshots in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def snapshot_of(spark, tmp_path_factory):
     """Make a snapshot from lists of rows, given by table name. Other tables are empty."""

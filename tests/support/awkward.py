@@ -82,7 +82,10 @@ class _Maker(random.Random):
         codes = {0: ("Unknown", 0), 1: ("NASDAQ", 1), 2: ("NYSE", None), 3: ("CFE", 99), 4: ("LSE", 1), 5: ("lse", 2)}
         return {
             "sources": [{"source_id": key, "parent_id": up, "name": f"Feed {key % 5}"} for key, up in parents.items()],
-            "exchanges": [exchange(7, " nasdaq"), *(exchange(key, code, file_id=file) for key, (code, file) in codes.items())],
+            "exchanges": [
+                exchange(7, " nasdaq"),
+                *(exchange(key, code, file_id=file) for key, (code, file) in codes.items()),
+            ],
             "data_files": [
                 data_file(key, name, source_id=self.choice([3, 10, 10, None]), is_locked=key in LOCKED_FILES)
                 for key, name in enumerate(FILE_NAMES)
@@ -112,16 +115,21 @@ class _Maker(random.Random):
 
     def batches(self):
         def batch(size, likely_files, make):
-            return [make() | self.lineage(*likely_files) | {"row_id": row_id} for row_id in self.sample(range(9999), size)]
+            return [
+                make() | self.lineage(*likely_files) | {"row_id": row_id} for row_id in self.sample(range(9999), size)
+            ]
 
         def quote():
             ticker = self.choice(TICKERS + NEW_TICKERS)
-            return staged(None, ticker, self.recent_day(), self.choice([1, 1, 2, 40]), open_int=self.choice([None, None, 5]))
+            return staged(
+                None, ticker, self.recent_day(), self.choice([1, 1, 2, 40]), open_int=self.choice([None, None, 5])
+            )
 
         def period():
             start = datetime.combine(self.recent_day(), datetime.min.time()) + timedelta(hours=self.choice([0, 1, 23]))
             end = start + timedelta(seconds=self.choice([3600, 3600, 3599, 60.5, 0, -60]))
-            return quote() | {"start_ts": start, "end_ts": end, self.choice(["end_ts", "low", "volume", *"xxxxx"]): None}
+            nulls = dict.fromkeys(self.sample(["end_ts", "low", "volume"], self.choice([0, 0, 1])))
+            return quote() | {"start_ts": start, "end_ts": end} | nulls
 
         def venue():
             code = self.choice(["NASDAQ", "nyse ", "CFE", "LSE", " Sgx", "SGX", "WCE", " ", None])
@@ -157,7 +165,8 @@ class _Maker(random.Random):
     def xml(self, tag, attributes):
         def element():
             chosen = {name: self.choice(pool) for name, pool in attributes.items()}
-            return f"<{tag} {' '.join(f'{name}={quoteattr(text)}' for name, text in chosen.items() if text is not None)}/>"
+            written = [f"{name}={quoteattr(text)}" for name, text in chosen.items() if text is not None]
+            return f"<{tag} {' '.join(written)}/>"
 
         return f'\ufeff<?xml version="1.0" encoding="UTF-8"?>\n<{tag}S>{"".join(element() for _ in range(25))}</{tag}S>'
 
@@ -173,7 +182,9 @@ class _Maker(random.Random):
             return self.text(lambda: [self.recent_day(), *numbers(6)])
 
         def coin():
-            return self.text(lambda: [day(0), f"{self.recent_day()}{self.choice(['', ' 13:05:00', ' 24:00:00'])}", *numbers(6)])
+            return self.text(
+                lambda: [day(0), f"{self.recent_day()}{self.choice(['', ' 13:05:00', ' 24:00:00'])}", *numbers(6)]
+            )
 
         def manual():
             return self.text(lambda: [self.choice(TICKERS + NEW_TICKERS), self.choice(NAMES)], "\t")
@@ -206,7 +217,9 @@ class _Maker(random.Random):
             "daily files/a/_NYSE.csv": eod(7),
             "daily files/a/NYSE_1.csv.partial": eod(7),
             "Daily Files 2/NYSE_1.csv": eod(7),
-            "archives/NASDAQ_2024.v2.ZIP": zipped({"z/NASDAQ_2.CSV": eod(7), "z/": "", "NASDAQ_1.csv": eod(7), "a.txt": ""}),
+            "archives/NASDAQ_2024.v2.ZIP": zipped(
+                {"z/NASDAQ_2.CSV": eod(7), "z/": "", "NASDAQ_1.csv": eod(7), "a.txt": ""}
+            ),
             "archives/NYSE_2024.zip": zipped({"NASDAQ_3.csv": eod(7), "NYSE_1.csv": eod(7), "NYSE_2.csv": ""}),
             "archives/EUREX_2024.zip": zipped({"CFE_1.csv": eod(8)}),
             "archives/AMEX_2024.zip": sound,

@@ -58,7 +58,9 @@ EXCHANGE_ATTRIBUTES = {
 def _valid(texts, fields, required=()):
     """A list of the one record, or an empty list if it is invalid."""
     try:
-        record = {name: parse(text) if text else None for (name, parse), text in zip(fields.items(), texts, strict=True)}
+        record = {
+            name: parse(text) if text else None for (name, parse), text in zip(fields.items(), texts, strict=True)
+        }
     except ValueError:
         return []
     return [] if any(record[name] is None for name in required) else [record]
@@ -98,7 +100,9 @@ def _history(name, content):
 
 
 def _crypto(name, content):
-    return _text_records(content, {"start_ts": MOMENT, "end_ts": MOMENT, **dict.fromkeys((*QUOTE, "market_cap"), NUMBER)})
+    return _text_records(
+        content, {"start_ts": MOMENT, "end_ts": MOMENT, **dict.fromkeys((*QUOTE, "market_cap"), NUMBER)}
+    )
 
 
 def _manual(name, content):
@@ -171,7 +175,11 @@ class Model:
         for stage in stages:
             rows = sorted(read_rows(self.folder, f"stage_{stage}"), key=lambda row: row["row_id"])
             if stage != "crypto":
-                rows = [row | _pick(self.files[row["file_id"]], ["file_name"]) for row in rows if row["file_id"] in self.files]
+                rows = [
+                    row | _pick(self.files[row["file_id"]], ["file_name"])
+                    for row in rows
+                    if row["file_id"] in self.files
+                ]
             getattr(self, f"_load_{stage}")(rows)
         return self
 
@@ -200,7 +208,9 @@ class Model:
             new |= _pick(row, ["is_intraday", "last_trade", "advances", "declines", *LINEAGE])
             matches = [stored for stored in self.exchanges if norm(stored["code"]) == code]
             if not matches:
-                self.exchanges.append(new | {"exchange_id": object(), "code": row["code"].strip(" "), "action": "inserted"})
+                self.exchanges.append(
+                    new | {"exchange_id": object(), "code": row["code"].strip(" "), "action": "inserted"}
+                )
             elif not any(map(self._lock, matches)):
                 for stored in matches:
                     stored.update(new, action="updated")
@@ -248,10 +258,14 @@ class Model:
             listings[norm(listing["symbol"]), listing["exchange_id"] if by_exchange else 0].append(listing)
         for bar in self.bars:
             stored[bar["source_id"], bar["symbol_id"], bar["trade_date"]].append(bar)
-        winners = {(ticker, place, row["source_id"], row["trade_date"]): row for ticker, place, row in entries if ticker}
+        winners = {
+            (ticker, place, row["source_id"], row["trade_date"]): row for ticker, place, row in entries if ticker
+        }
         for (ticker, place, source_id, trade_date), row in winners.items():
             if not listings[ticker, place]:
-                listings[ticker, place].append(self._add_symbol(ticker, place, row, "BitCoin" if "end_ts" in row else None))
+                listings[ticker, place].append(
+                    self._add_symbol(ticker, place, row, "BitCoin" if "end_ts" in row else None)
+                )
             new = _pick(row, [*measures, *LINEAGE, "trade_date"])
             for listing in listings[ticker, place]:
                 targets = stored[source_id, listing["symbol_id"], trade_date]

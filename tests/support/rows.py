@@ -30,7 +30,13 @@ def bar(bar_id, symbol_id, trade_date, close, **others):
 def series(symbol_id, closes, **columns):
     """One bar a day from day 0 on. Each of ``columns`` lists a value per bar."""
     return [
-        bar(symbol_id * 10_000 + index, symbol_id, day(index), close, **{name: each[index] for name, each in columns.items()})
+        bar(
+            symbol_id * 10_000 + index,
+            symbol_id,
+            day(index),
+            close,
+            **{name: each[index] for name, each in columns.items()},
+        )
         for index, close in enumerate(closes)
     ]
 

@@ -98,7 +98,13 @@ def edit_distance(a, b):
 def test_similar_names_equal_a_comparison_of_all_pairs(spark, crowded_above):
     chance = random.Random(5)
     names = {"SEVEN C", "SEVEN D"}
-    for original in ["ABABABAB", "AAAAAAAAAA", "É電機😀 MINING", "XY AIRWAYS INCOME FUND", "ALPHA BETA GAMMA DELTA HOLDINGS INC"]:
+    for original in [
+        "ABABABAB",
+        "AAAAAAAAAA",
+        "É電機😀 MINING",
+        "XY AIRWAYS INCOME FUND",
+        "ALPHA BETA GAMMA DELTA HOLDINGS INC",
+    ]:
         for _ in range(60):
             letters = list(original)
             for _ in range(chance.randrange(3)):
@@ -107,6 +113,8 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark, crowded_above):
             names.add("".join(letters))
     near = (pair for pair in combinations(sorted(names), 2) if min(map(len, pair)) >= max(8, max(map(len, pair)) - 2))
     expected = [(*pair, distance) for pair in near if (distance := edit_distance(*pair)) <= 2]
-    found = similar_names(spark.createDataFrame([(name,) for name in names], "name string"), crowded_above=crowded_above)
+    found = similar_names(
+        spark.createDataFrame([(name,) for name in names], "name string"), crowded_above=crowded_above
+    )
     assert len(expected) > 500
     assert values(found, "name_a", "name_b", "distance") == expected

@@ -33,7 +33,14 @@ def test_a_new_warehouse_has_every_table_and_a_sound_stamped_catalog(spark, tmp_
 
 def test_sources_get_asked_or_next_ids_and_parents_by_name(spark, warehouse_of):
     warehouse = warehouse_of(sources=[{"source_id": 4, "name": "Vendor"}, {"source_id": 2, "name": " VENDOR"}])
-    requests = [(1, None, "A", "vendor"), (2, 50, "B", "nobody"), (3, 50, "C", None), (4, 4, "D", None), (5, None, None, None), (6, None, "A", None)]
+    requests = [
+        (1, None, "A", "vendor"),
+        (2, 50, "B", "nobody"),
+        (3, 50, "C", None),
+        (4, 4, "D", None),
+        (5, None, None, None),
+        (6, None, "A", None),
+    ]
     columns = "request_id long, source_id long, name string, parent_name string"
     outcome = catalog.add_sources(warehouse, spark.createDataFrame(requests, columns), RUN)
     assert values(outcome.where("status = 'refused'"), "request_id", "source_id") == [(3, None), (4, None), (5, None)]
@@ -47,7 +54,9 @@ def test_sources_get_asked_or_next_ids_and_parents_by_name(spark, warehouse_of):
 
 
 def test_a_known_path_is_registered_anew_and_stored_rows_stay(spark, warehouse_of):
-    warehouse = warehouse_of(sources=[{"source_id": 3, "name": "Daily"}], data_files=[data_file(7, "a/b.csv", is_locked=True)])
+    warehouse = warehouse_of(
+        sources=[{"source_id": 3, "name": "Daily"}], data_files=[data_file(7, "a/b.csv", is_locked=True)]
+    )
     catalog.register_files(warehouse, spark.createDataFrame([("a/b.csv", 3)], "path string, source_id long"), RUN)
     expected = [(7, None, "a/b.csv", False, True, "loader", NOON), (8, 3, "a/b.csv", False, False, RUN.user, RUN.at)]
     assert values(warehouse.read(DATA_FILES)) == expected
@@ -100,10 +109,14 @@ def test_the_backfill_changes_only_sources_and_only_once(awkward):
 
 
 def test_repeated_ids_and_orphans_are_stored_and_fail_the_soundness_check(warehouse_of):
-    warehouse = warehouse_of(symbols=[symbol(1, "A", None), symbol(1, "B", None)], bars=[bar(1, 2, day(0), 1, source_id=None, file_id=None)])
+    warehouse = warehouse_of(
+        symbols=[symbol(1, "A", None), symbol(1, "B", None)], bars=[bar(1, 2, day(0), 1, source_id=None, file_id=None)]
+    )
     maintenance.check_keys(warehouse)
     assert values(warehouse.read("id_violations")) == [("symbols", 1, 2)]
-    with pytest.raises(maintenance.IntegrityError, match="bars has unknown symbol_id; symbols has null or repeated ids"):
+    with pytest.raises(
+        maintenance.IntegrityError, match="bars has unknown symbol_id; symbols has null or repeated ids"
+    ):
         maintenance.assert_sound(warehouse)
 
 

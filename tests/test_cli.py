@@ -32,7 +32,9 @@ def test_from_vendor_files_to_a_report(run, tmp_path):
     assert jobs["ingest_daily"]["bars"] == {"inserted": 2, "updated": 0}
 
     run("lock", warehouse, "file_name LIKE '%NYSE_1%'")
-    deliver(landing, landed("daily files/NYSE_2.csv", "Header\nAAA,02-Jul-2024,4,4,4,4,9\nAAA,03-Jul-2024,6,6,6,6,9", 1))
+    deliver(
+        landing, landed("daily files/NYSE_2.csv", "Header\nAAA,02-Jul-2024,4,4,4,4,9\nAAA,03-Jul-2024,6,6,6,6,9", 1)
+    )
     run("stage", warehouse, landing, "--feed", "daily")
     run("nightly", warehouse)
     run("compact", warehouse, "bars", "--year", 2024)

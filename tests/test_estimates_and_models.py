@@ -20,11 +20,6 @@ from tests.support.rows import day, series, symbol
 LISTED_BARS = "bars JOIN symbols USING (symbol_id) WHERE exchange_id IS NOT NULL"
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def sample(spark, sample_dir, tmp_path):
     return Warehouse.adopt(Snapshot(spark, sample_dir), str(tmp_path), [BARS, SYMBOLS])
@@ -35,7 +30,14 @@ def test_active_symbols_are_near_the_true_counts(spark, folder):
         f"""SELECT exchange_id, date_trunc('month', trade_date)::DATE AS month, count(*), count(DISTINCT symbol_id)
             FROM {LISTED_BARS} GROUP BY ROLLUP (exchange_id, month) ORDER BY 1, 2"""
     )
-    found = values(analytics.approx_active_symbols(spark, folder), "exchange_id", "month_start", "bar_count", "active_symbols", "level")
+    found = values(
+        analytics.approx_active_symbols(spark, folder),
+        "exchange_id",
+        "month_start",
+        "bar_count",
+        "active_symbols",
+        "level",
+    )
     for (*key, estimate, level), (*true_key, distinct) in zip(found, exact.fetchall(), strict=True):
         assert key == true_key and abs(estimate - distinct) <= max(2, 0.05 * distinct)
         assert level == ("month", "exchange", "all")[key.count(None)]
@@ -52,7 +54,8 @@ def test_quantiles_are_stored_values_near_their_rank(spark, folder):
         f"""SELECT exchange_id, year(trade_date), measure, list(value ORDER BY value)
             FROM (FROM {LISTED_BARS}) UNPIVOT (value FOR measure IN (close, volume)) GROUP BY ALL ORDER BY 1, 2, 3"""
     )
-    for row, (*key, ordered) in zip(values(analytics.approx_price_volume_quantiles(spark, folder)), lists.fetchall(), strict=True):
+    found = values(analytics.approx_price_volume_quantiles(spark, folder))
+    for row, (*key, ordered) in zip(found, lists.fetchall(), strict=True):
         assert list(row[:4]) == [*key, len(ordered)] and list(row[4:]) == sorted(row[4:])
         for quantile, value in zip((0.1, 0.5, 0.9, 0.99), row[4:]):
             places = range(bisect_left(ordered, value) + 1, bisect_right(ordered, value) + 1)
@@ -72,14 +75,22 @@ def test_peers_against_a_comparison_of_all_pairs(snapshot_of, block_size, slack,
     sectors = chance.normal(0, 0.02, (12, 61))[chance.integers(12, size=400)]
     closes = (50 * np.cumprod(1 + sectors + chance.normal(0, 0.02, (400, 61)), axis=1)).round(2)
     closes[300:] = closes[300]
-    paths = {**dict(enumerate(closes)), 400: [7] * 61, 401: closes[0][:60], 402: closes[0], 403: closes[1], 404: closes[2]}
+    paths = {
+        **dict(enumerate(closes)),
+        400: [7] * 61,
+        401: closes[0][:60],
+        402: closes[0],
+        403: closes[1],
+        404: closes[2],
+    }
     exchanges = {402: 2, 403: 2, 404: 3}
     snapshot = snapshot_of(
         symbols=[symbol(key, "T", exchanges.get(key, 1)) for key in paths],
         bars=[row for key, path in paths.items() for row in series(key, path)],
     )
+    pairs = peers.correlated_peers(snapshot.read(BARS), snapshot.read(SYMBOLS), block_size=block_size)
     found = defaultdict(list)
-    for key, *peer in values(peers.correlated_peers(snapshot.read(BARS), snapshot.read(SYMBOLS), block_size=block_size)):
+    for key, *peer in values(pairs):
         found[key].append(peer)
 
     assert sorted(found) == [*range(400), 402, 403] and [peer[:3] for peer in found[402]] == [[1, 2, 403]]
@@ -106,12 +117,14 @@ def test_proposed_types_beat_the_commonest_label(sample):
 def test_every_symbol_with_a_bar_gets_a_type(spark, folder):
     proposed = analytics.classify_symbol_types(spark, folder)
     assert proposed.where("(predicted_type BETWEEN 0 AND 3 AND confidence BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
-    statement = "SELECT symbol_id, CASE WHEN type_id BETWEEN 0 AND 3 THEN type_id END AS known_type FROM symbols SEMI JOIN bars USING (symbol_id)"
+    statement = """SELECT symbol_id, CASE WHEN type_id BETWEEN 0 AND 3 THEN type_id END AS known_type
+        FROM symbols SEMI JOIN bars USING (symbol_id)"""
     assert_matches_sql(proposed.select("symbol_id", "known_type"), statement, folder)
 
 
 def test_a_prediction_ignores_the_symbols_own_label(sample):
-    chosen = f"symbol_id = {sample.read(BARS).join(sample.read(SYMBOLS), 'symbol_id').agg(F.max('symbol_id')).first()[0]}"
+    [(last_traded,)] = values(sample.read(BARS).join(sample.read(SYMBOLS), "symbol_id"), "max(symbol_id)")
+    chosen = f"symbol_id = {last_traded}"
     outcomes = set()
     for label in (0, 3, "NULL"):
         relabelled = sample.read(SYMBOLS).withColumn("type_id", F.expr(f"if({chosen}, {label}, type_id)"))
@@ -169,7 +182,9 @@ def test_a_forecast_sees_nothing_of_its_own_day_or_later(snapshot_of):
     for factor in (1, 1000):
         changed = np.concatenate([volumes[:120], volumes[120:] * factor])
         forecasts = volume.forecast_volume(snapshot_of(bars=series(1, [1] * 150, volume=changed)).read(BARS))
-        outcomes.append(values(forecasts.where(F.col("trade_date") <= day(120)), "trade_date", "round(predicted_volume, 6)"))
+        outcomes.append(
+            values(forecasts.where(F.col("trade_date") <= day(120)), "trade_date", "round(predicted_volume, 6)")
+        )
     assert len(outcomes[0]) == 31 and outcomes[0] == outcomes[1]
 
 
@@ -179,7 +194,7 @@ def test_with_nothing_to_learn_the_recent_mean_is_forecast(snapshot_of, days):
     assert set(values(forecasts, "round(predicted_volume, 6)")) == {(100,)}
 
 
-def test_planted_errors_are_ranked_but_a_split_and_a_crash_are_not(snapshot_of):
+def test_planted_errors_are_ranked_but_not_a_split_a_crash_or_one_tick(snapshot_of):
     chance = np.random.default_rng(3)
     closes = 50 * np.cumprod(1 + chance.normal(0, 0.01, (20, 120)), axis=1)
     volumes = chance.lognormal(10, 0.3, (20, 120)).round()
@@ -189,8 +204,13 @@ def test_planted_errors_are_ranked_but_a_split_and_a_crash_are_not(snapshot_of):
     volumes[2, 70] *= 100
     highs = closes * chance.uniform(1.005, 1.02, closes.shape)
     highs[3, 90] *= 10
-    rows = [row for key in range(20) for row in series(key, closes[key].round(4), high=highs[key].round(4), volume=volumes[key])]
-    snapshot = snapshot_of(symbols=[symbol(key, "T") for key in range(20)], bars=rows)
+    rows = [
+        row
+        for key in range(20)
+        for row in series(key, closes[key].round(4), high=highs[key].round(4), volume=volumes[key])
+    ]
+    one_tick_blip = series(20, ["0.00000005"] * 50 + ["0.00000006"] + ["0.00000005"] * 50)
+    snapshot = snapshot_of(symbols=[symbol(key, "T") for key in range(21)], bars=rows + one_tick_blip)
     ranked = anomalies.rank_anomalies(snapshot.read(BARS), snapshot.read(SYMBOLS))
     assert values(ranked, "place", "symbol_id", "trade_date", "reason") == [
         (1, 1, day(50), "price_spike"),

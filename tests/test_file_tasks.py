@@ -29,7 +29,9 @@ def test_line_numbers_do_not_depend_on_the_block_size(text, block_bytes):
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
 def test_damage_anywhere_in_an_archive_never_fails_the_task_or_garbles_a_line(tmp_path, method):
     sound = zipped({"a.csv": "header\n1,2\n3,4", "b.csv": "header\n5,6"}, method)
-    flipped = [sound[:at] + bytes([sound[at] ^ bits]) + sound[at + 1 :] for at in range(len(sound)) for bits in (1, 255)]
+    flipped = [
+        sound[:at] + bytes([sound[at] ^ bits]) + sound[at + 1 :] for at in range(len(sound)) for bits in (1, 255)
+    ]
     variants = flipped + [sound[:at] for at in range(len(sound))]
     for number, content in enumerate(variants):
         (tmp_path / f"{number}.zip").write_bytes(content)

@@ -28,11 +28,13 @@ def evaluate(spark, *columns):
 )
 def test_path_parts(spark, path, parts):
     pieces = (paths.directory, paths.short_name, paths.stem, paths.first_token, paths.name_prefix, paths.parent_folder)
-    assert evaluate(spark, *[piece(F.lit(path)) for piece in (*pieces, paths.is_valid_path, paths.in_fund_folder)]) == parts
+    tests = (paths.is_valid_path, paths.in_fund_folder)
+    assert evaluate(spark, *[part(F.lit(path)) for part in (*pieces, *tests)]) == parts
 
 
 def test_only_spaces_are_trimmed(spark):
-    assert evaluate(spark, normalized(F.lit(" é\t ")), is_blank(F.lit("\t")), is_blank(F.lit(None))) == ("É\t", False, True)
+    results = normalized(F.lit(" é\t ")), is_blank(F.lit("\t")), is_blank(F.lit(None))
+    assert evaluate(spark, *results) == ("É\t", False, True)
 
 
 def test_lookbacks_from_the_end_of_august(spark):
@@ -60,7 +62,9 @@ def test_an_unknown_unit_is_refused():
 
 def test_decimal_arithmetic_equals_that_of_fractions(spark):
     chance = random.Random(1)
-    amounts = [Decimal(f"{chance.choice('+-')}{chance.randrange(10 ** chance.randrange(1, 31))}e-8") for _ in range(4000)]
+    amounts = [
+        Decimal(f"{chance.choice('+-')}{chance.randrange(10 ** chance.randrange(1, 31))}e-8") for _ in range(4000)
+    ]
     pairs = [*zip(amounts[::2], amounts[1::2]), (Decimal("1e-8"), Decimal(300000)), (Decimal(0), Decimal(1))]
     rows = spark.createDataFrame(pairs, "start decimal(38,8), end decimal(38,8)").select(
         "start",
@@ -78,5 +82,6 @@ def test_decimal_arithmetic_equals_that_of_fractions(spark):
 
 def test_amounts_too_large_for_exact_arithmetic_are_approximated(spark):
     start, end = (F.lit(text).cast("decimal(38,8)") for text in ("4e29", "6e29"))
-    results = decimals.growth(start, end), decimals.difference(end, start), decimals.exactly(lambda a, b: a * 2 > b, start, end)
+    less_than_doubled = decimals.exactly(lambda first, last: first * 2 > last, start, end)
+    results = decimals.growth(start, end), decimals.difference(end, start), less_than_doubled
     assert evaluate(spark, *results) == (Decimal("0.5"), Decimal("2e29"), True)

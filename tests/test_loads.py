@@ -72,8 +72,15 @@ def test_the_daily_load_case_by_case(warehouse_of):
 
 
 def test_the_preview_names_each_case(spark, snapshot_of):
-    actions = [action for _, action in values(preview_eod_actions(spark, snapshot_of(**DAILY_CASES).folder), "row_id", "action")]
-    assert actions == "updated locked unchanged updated updated inserted locked superseded inserted".split() + ["unmapped"] * 3
+    preview = preview_eod_actions(spark, snapshot_of(**DAILY_CASES).folder)
+    assert dict(preview.groupBy("action").agg(F.sort_array(F.collect_list("row_id"))).collect()) == {
+        "updated": [1, 4, 5],
+        "locked": [2, 7],
+        "unchanged": [3],
+        "inserted": [6, 9],
+        "superseded": [8],
+        "unmapped": [10, 11, 12],
+    }
 
 
 def test_locking_a_file_protects_its_bars_until_it_is_unlocked(warehouse_of, snapshot_of):
@@ -94,7 +101,12 @@ def test_a_batch_with_a_missing_required_value_is_refused(warehouse_of):
 
 @pytest.mark.parametrize(("load", "bars"), [(loads.LOAD_TICKER_FILES, 2), (loads.REFRESH_TICKER_FILES, 0)])
 def test_histories_retag_funds_and_list_tickers_by_their_last_row(warehouse_of, load, bars):
-    names = {1: ("K\\ETFs\\spy.us.txt", 10), 2: ("/K/etfs 2/unstaged.txt", 10), 3: ("/ETFs/x.txt", 13), 4: ("/K/y.txt", 10)}
+    names = {
+        1: ("K\\ETFs\\spy.us.txt", 10),
+        2: ("/K/etfs 2/unstaged.txt", 10),
+        3: ("/ETFs/x.txt", 13),
+        4: ("/K/y.txt", 10),
+    }
     warehouse = warehouse_of(
         data_files=[data_file(key, name, source_id=source) for key, (name, source) in names.items()],
         stage_ticker=[staged(1, None, day(2), 1, source_id=10), staged(2, None, day(1), 1, changed_by="last")],
@@ -108,9 +120,12 @@ def test_histories_retag_funds_and_list_tickers_by_their_last_row(warehouse_of,
 
 def test_the_coin_is_listed_once_and_its_bar_ids_follow_their_dates(warehouse_of):
     ends = {1: None, 2: NOON + timedelta(2), 3: NOON, 4: NOON - timedelta(hours=1), 5: NOON + timedelta(1)}
-    warehouse = warehouse_of(stage_crypto=[staged(key, None, None, key, end_ts=end, file_id=key) for key, end in ends.items()])
+    warehouse = warehouse_of(
+        stage_crypto=[staged(key, None, None, key, end_ts=end, file_id=key) for key, end in ends.items()]
+    )
     loads.run_load(warehouse, loads.LOAD_CRYPTO)
-    assert values(warehouse.read(SYMBOLS), "symbol", "name", "exchange_id", "type_id", "file_id") == [("BTC", "BitCoin", 0, 4, 1)]
+    listed = values(warehouse.read(SYMBOLS), "symbol", "name", "exchange_id", "type_id", "file_id")
+    assert listed == [("BTC", "BitCoin", 0, 4, 1)]
     assert values(warehouse.read(BARS), "bar_id", "close", "open_int") == [(1, 3, None), (2, 5, None), (3, 2, None)]
 
 
@@ -119,7 +134,9 @@ def test_renamed_symbols_keep_their_user_and_new_ones_get_the_runs(warehouse_of)
         exchanges=CATALOG["exchanges"],
         data_files=[data_file(1, "/lists/NASDAQ/symbols.xml", is_locked=True)],
         symbols=[symbol(1, "AAA", file_id=1, changed_by="owner")],
-        stage_symbols=[{"row_id": key, "file_id": 1, "code": code, "name": "Named"} for key, code in enumerate(["AAA", "b"])],
+        stage_symbols=[
+            {"row_id": key, "file_id": 1, "code": code, "name": "Named"} for key, code in enumerate(["AAA", "b"])
+        ],
     )
     loads.run_load(warehouse, loads.LOAD_DAILY_SYMBOLS, audit=Audit("operator", datetime(2030, 1, 1)))
     expected = [("AAA", "Named", "owner", NOON), ("B", "Named", "operator", NOON)]
@@ -150,7 +167,8 @@ def test_a_stopped_nightly_run_resumes_at_the_first_unfinished_load(spark, awkwa
         routines.nightly_refresh(stopped)
 
     resumed = Warehouse.open(spark, stopped.root)
-    assert [version.job for version in routines.nightly_refresh(resumed)] == [load.name for load in loads.NIGHTLY_LOADS[3:]]
+    jobs = [version.job for version in routines.nightly_refresh(resumed)]
+    assert jobs == [load.name for load in loads.NIGHTLY_LOADS[3:]]
     assert contents(resumed) == contents(straight)
     assert [version.counts for version in resumed.history()] == [version.counts for version in straight.history()]
     assert routines.nightly_refresh(resumed) == []

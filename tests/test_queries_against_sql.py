@@ -7,10 +7,5 @@ from tests.support.compare import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(all_queries()[name](spark, awkward_dir), sql.statement(name), awkward_dir)
-
-
-@pytest.mark.parametrize("name", sql.names())
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(all_queries()[name](spark, sample_dir), sql.statement(name), sample_dir)
+def test_query(spark, folder, name):
+    assert_matches_sql(all_queries()[name](spark, folder), sql.statement(name), folder)

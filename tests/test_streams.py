@@ -33,7 +33,9 @@ def warehouse(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize("name", BOARDS)
-def test_a_board_is_right_after_shuffled_batches_and_a_stop(spark, awkward_dir, warehouse, tmp_path, stopped_at_commit, name):
+def test_a_board_is_right_after_shuffled_batches_and_a_stop(
+    spark, awkward_dir, warehouse, tmp_path, stopped_at_commit, name
+):
     start, streamed, stored = BOARDS[name]
     rows = pq.read_table(Path(awkward_dir) / f"{streamed.name}.parquet")
     order = random.Random(4).sample(range(len(rows)), len(rows))
@@ -59,7 +61,9 @@ def test_a_replayed_batch_is_not_applied_again(spark, warehouse):
     applied = []
     for batch_id in (0, 1, 1, 2):
         reopened = Warehouse.open(spark, warehouse.root)
-        apply_once(reopened, "job", lambda change, batch: applied.append(batch.count()), spark.range(batch_id), batch_id)
+        apply_once(
+            reopened, "job", lambda change, batch: applied.append(batch.count()), spark.range(batch_id), batch_id
+        )
     assert applied == [0, 1, 2]
 
 
@@ -67,7 +71,10 @@ def test_files_that_land_newest_first_give_the_batch_result(spark, awkward_dir,
     (root := tmp_path / "landing [a] 1%").mkdir()
     folder = LandingFolder(spark, str(root))
     files = [file for file in read_rows(awkward_dir, "landing_files") if file["path"].startswith("daily files/")]
-    newest_nasdaq = max((file for file in files if "NASDAQ" in file["path"].upper()), key=lambda file: (file["modified_at"], file["path"]))
+    newest_nasdaq = max(
+        (file for file in files if "NASDAQ" in file["path"].upper()),
+        key=lambda file: (file["modified_at"], file["path"]),
+    )
 
     ingest_new_files(warehouse, folder).awaitTermination()
     deliver(root, newest_nasdaq)
