@@ -22,7 +22,8 @@ from closebook.sources.feeds import FEEDS
 from closebook.sources.landing import LandingFolder
 from closebook.sources.snapshot import Snapshot
 from closebook.sources.warehouse import Warehouse
-from closebook.streaming.ingest import catch_up, ingest_new_files
+from closebook.streaming.boards import BOARDS
+from closebook.streaming.ingest import catch_up
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _LOADS = {load.name: load for load in loads.LOADS}
@@ -98,10 +99,12 @@ def _stage(warehouse: Warehouse, args: Namespace) -> None:
 def _watch(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest a feed's files as a stream: those that arrived since the last run or, with --every, for good."""
     landing = LandingFolder(warehouse.spark, args.landing)
-    if args.every:
-        ingest_new_files(warehouse, landing, _FEEDS[args.feed], args.files_per_batch, args.every).awaitTermination()
-    else:
-        catch_up(warehouse, landing, _FEEDS[args.feed], args.files_per_batch)
+    catch_up(warehouse, landing, _FEEDS[args.feed], args.files_per_batch, args.every)
+
+
+def _follow(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep a live table current from the Parquet files that arrive in <inbox>/<table>.parquet/."""
+    BOARDS[args.board].follow(warehouse, Snapshot(warehouse.spark, args.inbox), args.files_per_batch, args.every)
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
@@ -205,10 +208,12 @@ def _parser() -> argparse.ArgumentParser:
     add("condition", help="for example: file_name LIKE '%%_2021%%'")
     add("--unlock", action="store_true")
 
-    add = command(_watch, "warehouse", "landing")
-    add("--feed", choices=_FEEDS, default="daily")
-    add("--files-per-batch", type=int)
-    add("--every", help="for example: 1 minute")
+    watch, follow = command(_watch, "warehouse", "landing"), command(_follow, "warehouse", "inbox")
+    watch("--feed", choices=_FEEDS, default="daily")
+    follow("board", choices=BOARDS)
+    for add in (watch, follow):
+        add("--files-per-batch", type=int)
+        add("--every", help="for example: 1 minute")
 
     add = command(_load, "warehouse")
     add("name", choices=_LOADS)

@@ -51,7 +51,7 @@ def similar_names(symbols: DataFrame, min_length: int = 8, crowded_above: int =
 def _halved(blanks: DataFrame) -> DataFrame:
     choices = ", ".join(f"named_struct('i', {i}, 'j', {j})" for i, j in _HALVES)
     # Rows multiply from here on, so Spark must not merge these partitions for being small.
-    spread = blanks.repartition(shuffle_partitions(blanks.sparkSession), "name")
+    spread = blanks.repartition(shuffle_partitions(blanks.sparkSession), "name", "shortfall")
     return spread.selectExpr("name", "symbols", "shortfall", f"inline(array({choices}))").distinct()
 
 

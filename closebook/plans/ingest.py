@@ -77,7 +77,7 @@ def _take_delivery(change: Change, landing: Landing, feed: Feed, listing: DataFr
     file_ids = files.select("path", "member_no", "file_id")
     _log_deliveries(change, pending, opened.join(file_ids, ["path", "member_no"], "left"))
     rejects = records.where("reason IS NOT NULL").withColumn("line_no", F.expr("nullif(line_no, 0)"))
-    change.append(QUARANTINE, change.audit.stamp(rejects))
+    change.log(QUARANTINE, change.audit.stamp(rejects))
 
     # File ids follow the order of arrival. A block of row ids per file extends that order to the records
     # without sorting them.
@@ -108,7 +108,7 @@ def _register(change: Change, feed: Feed, opened: DataFrame) -> DataFrame:
 def _log_deliveries(change: Change, pending: DataFrame, opened: DataFrame) -> None:
     read = opened.withColumn("status", F.expr("if(reason IS NULL, 'read', 'unreadable')"))
     skipped = pending.where(F.col("layout") == SKIPPED).withColumn("status", F.lit(SKIPPED))
-    change.append(DELIVERIES, change.audit.stamp(read.unionByName(skipped, allowMissingColumns=True)))
+    change.log(DELIVERIES, change.audit.stamp(read.unionByName(skipped, allowMissingColumns=True)))
 
 
 def validate_files(landing: Landing, error_folder: str, feeds: Sequence[Feed] = TEXT_FEEDS) -> DataFrame:

@@ -71,7 +71,7 @@ class Load:
         """Merge the batch, and report each row that loads nothing once in ``unloaded_rows``."""
         screened = self.screen(change, batch)
         unreported = unmatched(self.refused(screened), change.read(UNLOADED_ROWS), UNLOADED_ROWS.columns)
-        change.append(UNLOADED_ROWS, unreported)
+        change.log(UNLOADED_ROWS, unreported)
         self.merge(change, batch, screened)
 
     def refused(self, screened: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from closebook.operators.prefilter import near_keys
 from closebook.operators.symbol_merge import backfilled_sources
 from closebook.schema import BAR_KEY, BARS, DATA_FILES, DATA_TABLES, STAGE_MANUAL, STORED_TABLES, SYMBOLS, Table
 from closebook.scratch import materialize
-from closebook.sources.versions import Version
+from closebook.sources.versions import DELETED, Version
 from closebook.sources.warehouse import Warehouse
 
 REMOVED_BARS = "removed_bars"
@@ -29,6 +29,8 @@ def store_bars(warehouse: Warehouse, bars: DataFrame, year: int | None = None, a
 
 def compact(warehouse: Warehouse, table: Table, year: int | None = None, audit: Audit | None = None) -> Version:
     """Rewrite a table, or one year of it, to merge the small files that loads add and restore its clustering."""
+    if year is not None and not table.order_in_year:
+        raise ValueError(f"{table.name} is not stored by year.")
     with warehouse.change(f"compact_{table.name}", audit) as change:
         change.compact(table, year)
     return warehouse.version
@@ -52,9 +54,12 @@ def deduplicate_bars(warehouse: Warehouse, audit: Audit | None = None) -> DataFr
     with warehouse.change("deduplicate_bars", audit) as change:
         bars = change.read(BARS)
         groups = change.publish("repeated_bars", repairs.repeated_bar_groups(bars, change.read(DATA_FILES)))
-        surplus = repairs.surplus_bars(near_keys(bars, groups, BAR_KEY, groups.count()), groups)
-        change.append(Table(REMOVED_BARS, surplus.schema), surplus)
-        change.delete(BARS, materialize(surplus.select("bar_id")))
+        group_count, surplus_count = groups.selectExpr("count(*)", "coalesce(sum(copies - 1), 0)").first()
+        copies = repairs.bars_in_groups(near_keys(bars, groups, BAR_KEY, group_count), groups)
+        change.append(Table(REMOVED_BARS, copies.schema), copies.where("bar_id != keeper_id"))
+        # Putting each keeper in its group's place joins on one row per group, however many copies there are.
+        change.upsert(BARS, materialize(copies.where("bar_id = keeper_id")), BAR_KEY)
+        change.count(BARS, DELETED, surplus_count)
     return groups
 
 

@@ -1,26 +1,20 @@
 """The streaming jobs, run over a snapshot until they have caught up."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from closebook.queries.trial import ingested_bars, trial_landing, trial_warehouse
-from closebook.schema import BARS, DATA_FILES, EXCHANGES, LANDING_FILES, STAGE_CRYPTO, STAGE_EOD, SYMBOLS, Table
+from closebook.schema import BARS, DATA_FILES, EXCHANGES, LANDING_FILES, SYMBOLS, Table
 from closebook.sources.feeds import DAILY_FILES
 from closebook.sources.landing import LandingFolder, PackedLanding
 from closebook.sources.snapshot import Snapshot
-from closebook.sources.warehouse import Warehouse
 from closebook.streaming import boards
 from closebook.streaming.ingest import catch_up, ingest_arrivals
 
-Board = Callable[[Warehouse, DataFrame], StreamingQuery]
-
 
-def _caught_up(spark: SparkSession, data_dir: str, board: Board, streamed: Table, *fixed: Table) -> Warehouse:
+def _caught_up(spark: SparkSession, data_dir: str, board: str, *fixed: Table) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, *fixed)
-    board(warehouse, Snapshot(spark, data_dir).stream(streamed)).awaitTermination()
-    return warehouse
+    boards.BOARDS[board].follow(warehouse, Snapshot(spark, data_dir))
+    return warehouse.read(board)
 
 
 def stream_ingest_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,27 +31,26 @@ def stream_ingest_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_eod_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every staged bar, with a count of its versions."""
-    warehouse = _caught_up(spark, data_dir, boards.track_corrections, STAGE_EOD, DATA_FILES, EXCHANGES)
-    return warehouse.read(boards.CURRENT_BARS).drop("first_row_id")
+    return _caught_up(spark, data_dir, boards.CURRENT_BARS, DATA_FILES, EXCHANGES).drop("first_row_id")
 
 
 def stream_crypto_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coin's daily candles, per period length."""
-    return _caught_up(spark, data_dir, boards.build_candles, STAGE_CRYPTO).read(boards.COIN_CANDLES)
+    return _caught_up(spark, data_dir, boards.COIN_CANDLES)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's last close and its change on the one before."""
-    quotes = _caught_up(spark, data_dir, boards.track_quotes, BARS).read(boards.LATEST_QUOTES)
+    quotes = _caught_up(spark, data_dir, boards.LATEST_QUOTES)
     previous = ("previous.trade_date AS previous_date", "previous.close AS previous_close")
     return quotes.selectExpr("symbol_id", "trade_date", "bar_id", "close", "volume", *previous, "close_change")
 
 
 def stream_company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company summary, kept up to date as bars arrive."""
-    return _caught_up(spark, data_dir, boards.track_companies, BARS, SYMBOLS).read(boards.COMPANY_SUMMARY)
+    return _caught_up(spark, data_dir, boards.COMPANY_SUMMARY, SYMBOLS)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's load runs, with their numbers of late bars."""
-    return _caught_up(spark, data_dir, boards.monitor_loads, BARS).read(boards.LOAD_RUNS)
+    return _caught_up(spark, data_dir, boards.LOAD_RUNS)

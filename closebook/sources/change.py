@@ -20,6 +20,7 @@ from closebook.operators.relational import join_matching_nulls, on_days, union_a
 from closebook.schema import DATA_TABLES, DECLARED_TABLES, Table
 from closebook.sources.versions import (
     ACTION_FOLDER,
+    DELETED,
     INSERTED,
     KEPT,
     UPDATED,
@@ -77,8 +78,7 @@ class Change(Tables):
 
         The tables are scanned for it once; after that it is carried from version to version.
         """
-        if not self.version.last_ids:
-            self.version.last_ids = self._highest_ids(DATA_TABLES)
+        self._remember_ids()
         return self.version.last_ids[column]
 
     def reserve_ids(self, column: str, count: int) -> int:
@@ -87,15 +87,24 @@ class Change(Tables):
         self.version.last_ids[column] = before + count
         return before
 
+    def count(self, table: Table, action: str, rows: int) -> None:
+        """Add to the numbers of changed rows that the version records."""
+        counts = self.version.counts.setdefault(table.name, {})
+        counts[action] = counts.get(action, 0) + rows
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are. Any new ids in them must come from ``reserve_ids``."""
         self._write(table, {INSERTED: rows})
 
+    def log(self, table: Table, rows: DataFrame) -> None:
+        """Append rows that are spread thinly over many tasks, without leaving a tiny file for each."""
+        self.append(table, rows.select(*table.columns).hint("rebalance"))
+
     def insert(self, table: Table, rows: DataFrame, id_order: Sequence[Column | str]) -> DataFrame:
         """Add rows under the table's next ids, given out in ``id_order``, and return them with those ids."""
         numbered, count = number_rows(rows, table.id_column, id_order, after=self.last_id(table.id_column))
         self.reserve_ids(table.id_column, count)
-        self._count(table, INSERTED, count)
+        self.count(table, INSERTED, count)
         if count:
             self.append(table, numbered)
         return numbered
@@ -106,12 +115,15 @@ class Change(Tables):
         While they fit, they only go to the table's patch. Otherwise the files that hold them are rewritten.
         """
         count = rows.count()
-        self._count(table, UPDATED, count)
+        self.count(table, UPDATED, count)
         if not count:
             return
         patch_size = self.read(table.patch).count() if self.files(table.patch) else 0
-        target = table.patch if patch_size + count <= table.patch_limit else table
-        self._rewrite(target, rows.select(table.id_column), {UPDATED: rows}, days)
+        ids = rows.select(table.id_column)
+        if patch_size + count <= table.patch_limit:
+            self._rewrite(table.patch, ids, {UPDATED: rows.hint("rebalance")}, days)
+        else:
+            self._rewrite(table, ids, {UPDATED: rows}, days)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], days: Collection[date] | None = None) -> None:
         """Add ``rows``, in place of all stored rows that share a ``key`` with one of them."""
@@ -120,12 +132,14 @@ class Change(Tables):
     def delete(self, table: Table, rows: DataFrame) -> None:
         """Leave the rows with these ids out of the table."""
         count = rows.count()
-        self._count(table, "deleted", count)
+        self.count(table, DELETED, count)
         if count:
             self._rewrite(table, rows.select(table.id_column), {})
 
     def replace(self, table: Table, rows: DataFrame, year: int | None = None) -> None:
         """Make ``rows`` the table's whole content or, leaving other years' files alone, that of one ``year``."""
+        if self.files(table):
+            self._remember_ids()
         parts = {INSERTED: rows}
         if year is not None:
             in_year = F.col("trade_date").between(date(year, 1, 1), date(year, 12, 31))
@@ -155,6 +169,8 @@ class Change(Tables):
         self, table: Table, keys: DataFrame, parts: Mapping[str, DataFrame], days: Collection[date] | None = None
     ) -> None:
         """Write ``parts`` in place of the rows with one of ``keys``, touching only the files that hold those."""
+        if table in DATA_TABLES:
+            self._remember_ids()
         kept = []
         if patch_files := self.files(table.patch):
             patch = self._scan(table, patch_files)
@@ -219,13 +235,13 @@ class Change(Tables):
     def _file_entry(self, uri: str) -> str:
         return decode_uri(uri).removeprefix(f"{self.root}/")
 
+    def _remember_ids(self) -> None:
+        if not self.version.last_ids:
+            self.version.last_ids = self._highest_ids(DATA_TABLES)
+
     def _highest_ids(self, tables: Iterable[Table]) -> dict[str, int]:
         ids = [self.spark.range(1, numPartitions=1).selectExpr(*[f"0L AS {name}" for name in _ISSUED_IDS])]
         for table in filter(self.files, tables):
             columns = [name if name in table.columns else f"0L AS {name}" for name in _ISSUED_IDS]
             ids.append(self.read(table).selectExpr(*columns))
         return dict(zip(_ISSUED_IDS, union_all(ids).groupBy().max(*_ISSUED_IDS).first()))
-
-    def _count(self, table: Table, action: str, rows: int) -> None:
-        counts = self.version.counts.setdefault(table.name, {})
-        counts[action] = counts.get(action, 0) + rows

@@ -105,11 +105,13 @@ class PackedLanding:
         return packed.mapInArrow(partial(tasks.decode_files, decoder=decoder), _block_schema(files))
 
     def unpack(self, root: str, folders: Sequence[str] = ()) -> LandingFolder:
-        """Restore the files with their times. Only a mounted file system lets a file's time be set."""
+        """Restore the files in a new folder. Only a mounted file system lets a file's time be set."""
         spark = self.files.sparkSession
         location = Location(spark, root)
         if not location.is_mounted:
             raise ValueError(f"{root} is not on a mounted file system.")
+        if location.exists():
+            raise FileExistsError(f"{root} already exists.")
         location.make_folder()
         write = partial(tasks.write_files, folder=str(location).removeprefix("file://"))
         self.files.where(_below(folders)).mapInArrow(write, "path string").write.format("noop").mode("append").save()

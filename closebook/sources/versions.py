@@ -13,7 +13,7 @@ from closebook.filesystem import read_parquet
 from closebook.operators.relational import on_days, union_all
 from closebook.schema import DECLARED_TABLES, Table
 
-INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+INSERTED, UPDATED, KEPT, DELETED = "inserted", "updated", "kept", "deleted"
 ACTION_FOLDER, YEAR_FOLDER = "row_action", "trade_year"
 
 

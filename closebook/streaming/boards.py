@@ -6,6 +6,7 @@ summarized, pooled with the stored rows of the same keys, and written back over
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from closebook.operators.companies import company_summary, pool_summaries
 from closebook.operators.relational import join_matching_nulls, last_per_key, rows_per_day
 from closebook.operators.screening import loadable, screen_eod
 from closebook.operators.series import daily_series, usable_bars
-from closebook.schema import DATA_FILES, EXCHANGES, MEASURES, PRICES, SYMBOLS, Table
+from closebook.schema import BARS, DATA_FILES, EXCHANGES, MEASURES, PRICES, STAGE_CRYPTO, STAGE_EOD, SYMBOLS, Table
 from closebook.scratch import materialize
 from closebook.sources.change import Change
+from closebook.sources.snapshot import Snapshot
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import start_stream
 
@@ -29,7 +31,6 @@ LATEST_QUOTES = "latest_quotes"
 COMPANY_SUMMARY = "company_summary"
 LOAD_RUNS = "load_runs"
 
-_MICROS_PER_MINUTE = 60_000_000
 _STAGED_BAR_KEY = ("source_id", "exchange_id", "symbol", "trade_date")
 _PERIOD_KEY = ("start_ts", "period_minutes")
 _CANDLE_KEY = ("candle_date", "period_minutes")
@@ -87,7 +88,7 @@ def build_candles(warehouse: Warehouse, staged: DataFrame, every: str | None = N
 
     A resent period may lower a high, so ``coin_periods`` keeps the periods and touched candles are made anew.
     """
-    minutes_rounded_up = f"(timestampdiff(MICROSECOND, start_ts, end_ts) - 1) DIV {_MICROS_PER_MINUTE} + 1"
+    minutes_rounded_up = "(end_ts - start_ts - INTERVAL 1 MICROSECOND) DIV INTERVAL 1 MINUTE + 1"
     periods = (
         staged.dropna(subset=list(PRICES))
         .where("end_ts > start_ts")
@@ -187,7 +188,7 @@ def monitor_loads(
 
     single_bars = bars.selectExpr(
         "source_id",
-        f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', changed_at) DIV {pause_minutes} AS slot",
+        f"(changed_at - TIMESTAMP_NTZ '0001-01-01') DIV {pause} AS slot",
         "changed_at AS started_at",
         "changed_at AS ended_at",
         "1L AS bar_count",
@@ -196,3 +197,29 @@ def monitor_loads(
         "trade_date AS last_date",
     )
     return start_stream(warehouse, "stream_load_monitor", single_bars, write, every)
+
+
+class Board(NamedTuple):
+    """A live table, the table whose rows it is fed with, and the function that starts its stream."""
+
+    name: str
+    fed_with: Table
+    start: Callable[[Warehouse, DataFrame, str | None], StreamingQuery]
+
+    def follow(
+        self, warehouse: Warehouse, inbox: Snapshot, files_per_batch: int | None = None, every: str | None = None
+    ) -> None:
+        """Apply the files that have arrived in ``inbox`` or, given ``every``, go on doing so."""
+        self.start(warehouse, inbox.stream(self.fed_with, files_per_batch), every).awaitTermination()
+
+
+BOARDS = {
+    board.name: board
+    for board in (
+        Board(CURRENT_BARS, STAGE_EOD, track_corrections),
+        Board(COIN_CANDLES, STAGE_CRYPTO, build_candles),
+        Board(LATEST_QUOTES, BARS, track_quotes),
+        Board(COMPANY_SUMMARY, BARS, track_companies),
+        Board(LOAD_RUNS, BARS, monitor_loads),
+    )
+}

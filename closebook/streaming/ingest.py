@@ -25,18 +25,23 @@ def ingest_new_files(
 
     The bars do not depend on the order of arrival, since an older file never overwrites a newer one's bars.
     """
-    with _tuned_for_small_files(warehouse.spark):
-        return ingest_arrivals(warehouse, landing, feed, landing.watch(feed.folder, files_per_batch), every)
+    return ingest_arrivals(warehouse, landing, feed, landing.watch(feed.folder, files_per_batch), every)
 
 
 def catch_up(
-    warehouse: Warehouse, landing: LandingFolder, feed: Feed = DAILY_FILES, files_per_batch: int | None = None
+    warehouse: Warehouse,
+    landing: LandingFolder,
+    feed: Feed = DAILY_FILES,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> None:
     """Stream in the files that arrived since the last run, then sweep up any that Spark's file source passed over.
 
     It reports no empty file, none rewritten in place, and nothing below a name starting with a dot or underscore.
+    Given ``every``, the stream goes on until it is stopped.
     """
-    ingest_new_files(warehouse, landing, feed, files_per_batch).awaitTermination()
+    with _tuned_for_small_files(warehouse.spark):
+        ingest_new_files(warehouse, landing, feed, files_per_batch, every).awaitTermination()
     ingest_feed(warehouse, landing, feed)
 
 
@@ -53,7 +58,7 @@ def ingest_arrivals(
 
 @contextmanager
 def _tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
-    """By default Spark spends a task on looking up each file of a batch. A stream copies its settings as it starts."""
+    """By default Spark spends a task on looking up each file of a batch, and packs only 32 files into a task."""
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         "spark.sql.files.openCostInBytes": OPEN_COST,

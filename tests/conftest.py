@@ -8,6 +8,7 @@ from closebook import Snapshot, Warehouse, build_session
 from closebook.filesystem import Location
 from closebook.schema import DECLARED_TABLES
 from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_scalable
 from tests.support.rows import write_snapshot
 
 
@@ -57,10 +58,13 @@ def awkward_dir(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("awkward") / "with space [1] 50%", **awkward_tables(seed=7))
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
-def folder(request):
-    """Each of the two snapshots in turn."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def scalable_plans(spark, monkeypatch):
+    """Fail the test if anything it writes or collects pairs all rows, or gathers them in one task."""
+    frame_type = type(spark.range(0))
+    write, collect = frame_type.write.fget, frame_type.collect
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: write(assert_scalable(frame))))
+    monkeypatch.setattr(frame_type, "collect", lambda frame: collect(assert_scalable(frame)))
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -61,3 +62,12 @@ def plan_of(frame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+def assert_scalable(frame):
+    """No nested loop, no row-at-a-time Python, and nothing but partial totals sent to a single task."""
+    plan = plan_of(frame)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    for node in re.findall(r"\((\d+)\) Exchange\n.*\nArguments: SinglePartition", plan):
+        assert re.search(rf"\({int(node) - 1}\) \w*Aggregate", plan), plan
+    return frame

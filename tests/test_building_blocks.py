@@ -95,7 +95,7 @@ def edit_distance(a, b):
 
 
 @pytest.mark.parametrize("crowded_above", [0, 2, 64])
-def test_similar_names_equal_a_comparison_of_all_pairs(spark, crowded_above):
+def test_similar_names_equal_a_comparison_of_all_pairs(spark, scalable_plans, crowded_above):
     chance = random.Random(5)
     names = {"SEVEN C", "SEVEN D"}
     for original in [

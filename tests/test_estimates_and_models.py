@@ -17,9 +17,15 @@ from closebook.schema import BARS, SYMBOLS
 from tests.support.compare import assert_matches_sql, connect, values
 from tests.support.rows import day, series, symbol
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
 LISTED_BARS = "bars JOIN symbols USING (symbol_id) WHERE exchange_id IS NOT NULL"
 
 
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def sample(spark, sample_dir, tmp_path):
     return Warehouse.adopt(Snapshot(spark, sample_dir), str(tmp_path), [BARS, SYMBOLS])

@@ -27,18 +27,10 @@ def empty_dir(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"), sources=sources, exchanges=[exchange(1, "NASDAQ")])
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", all_queries())
-def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, empty_dir, monkeypatch, name):
-    plans, frame_type = [], type(spark.range(0))
-    writer_of = frame_type.write.fget
-    monkeypatch.setattr(frame_type, "write", property(lambda frame: plans.append(plan_of(frame)) or writer_of(frame)))
-
-    result = all_queries()[name](spark, empty_dir)
-    for plan in [*plans, plan_of(result)]:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-        for node in re.findall(r"\((\d+)\) Exchange\n.*\nArguments: SinglePartition", plan):
-            assert re.search(rf"\({int(node) - 1}\) \w*Aggregate", plan), "only partial totals may meet in one task"
-    assert len(result.collect()) == ROWS_FROM_NOTHING.get(name, 0)
+def test_on_empty_tables(spark, empty_dir, scalable_plans, name):
+    assert len(all_queries()[name](spark, empty_dir).collect()) == ROWS_FROM_NOTHING.get(name, 0)
 
 
 def test_top_movers_reads_prices_for_two_days_only(spark, sample_dir):

@@ -2,10 +2,25 @@
 
 import pytest
 
-from closebook.queries import all_queries, sql
+from closebook.queries import all_queries, landing, loads, sql, streams
 from tests.support.compare import assert_matches_sql
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+QUERIES = all_queries()
+WRITING_MODULES = {module.__name__ for module in (landing, loads, streams)}
+
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query(spark, folder, name):
-    assert_matches_sql(all_queries()[name](spark, folder), sql.statement(name), folder)
+def test_on_awkward_rows(spark, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql.statement(name), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        pytest.param(name, marks=[pytest.mark.slow] if QUERIES[name].__module__ in WRITING_MODULES else [])
+        for name in sql.names()
+    ],
+)
+def test_on_sample_tables(spark, sample_dir, name):
+    assert_matches_sql(QUERIES[name](spark, sample_dir), sql.statement(name), sample_dir)

@@ -1,6 +1,7 @@
 """Streams give the batch result for rows in any order, across a stop and a replayed batch."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,20 +10,20 @@ import pytest
 from closebook import Snapshot, Warehouse
 from closebook.queries import sql
 from closebook.queries.trial import ingested_bars
-from closebook.schema import BARS, DATA_FILES, STAGE_CRYPTO, STAGE_EOD
+from closebook.schema import DATA_FILES
 from closebook.sources.landing import LandingFolder
 from closebook.streaming import boards
 from closebook.streaming.ingest import catch_up, ingest_new_files
 from closebook.streaming.runner import apply_once
 from tests.support.compare import assert_matches_sql, connect, values
-from tests.support.rows import deliver, exchange, read_rows
-
-BOARDS = {
-    "stream_eod_corrections": (boards.track_corrections, STAGE_EOD, boards.CURRENT_BARS),
-    "stream_crypto_candles": (boards.build_candles, STAGE_CRYPTO, boards.COIN_CANDLES),
-    "stream_latest_quotes": (boards.track_quotes, BARS, boards.LATEST_QUOTES),
-    "stream_company_summary": (boards.track_companies, BARS, boards.COMPANY_SUMMARY),
-    "stream_load_monitor": (boards.monitor_loads, BARS, boards.LOAD_RUNS),
+from tests.support.rows import deliver, exchange, read_rows, staged
+
+BOARD_OF_QUERY = {
+    "stream_eod_corrections": boards.CURRENT_BARS,
+    "stream_crypto_candles": boards.COIN_CANDLES,
+    "stream_latest_quotes": boards.LATEST_QUOTES,
+    "stream_company_summary": boards.COMPANY_SUMMARY,
+    "stream_load_monitor": boards.LOAD_RUNS,
 }
 NESTED = {"previous_date": "previous.trade_date", "previous_close": "previous.close"}
 
@@ -32,11 +33,12 @@ def warehouse(spark, awkward_dir, tmp_path):
     return Warehouse.adopt(Snapshot(spark, awkward_dir), str(tmp_path / "warehouse"))
 
 
-@pytest.mark.parametrize("name", BOARDS)
+@pytest.mark.parametrize("name", BOARD_OF_QUERY)
 def test_a_board_is_right_after_shuffled_batches_and_a_stop(
     spark, awkward_dir, warehouse, tmp_path, stopped_at_commit, name
 ):
-    start, streamed, stored = BOARDS[name]
+    board = boards.BOARDS[BOARD_OF_QUERY[name]]
+    streamed = board.fed_with
     rows = pq.read_table(Path(awkward_dir) / f"{streamed.name}.parquet")
     order = random.Random(4).sample(range(len(rows)), len(rows))
     inbox = Snapshot(spark, str(tmp_path))
@@ -45,7 +47,7 @@ def test_a_board_is_right_after_shuffled_batches_and_a_stop(
     def arrive_and_run(*parts):
         for part in parts:
             pq.write_table(rows.take(order[part::4]), Path(inbox.path(streamed)) / f"{part}.parquet")
-        start(warehouse, inbox.stream(streamed, files_per_batch=1)).awaitTermination()
+        board.follow(warehouse, inbox, files_per_batch=1)
 
     with stopped_at_commit(after=1):
         arrive_and_run(0, 1)
@@ -53,8 +55,16 @@ def test_a_board_is_right_after_shuffled_batches_and_a_stop(
 
     assert [version.bookmarks[name] for version in warehouse.history(after=1)] == [0, 1, 2, 3]
     columns = connect(awkward_dir).sql(sql.statement(name)).columns
-    board = warehouse.read(stored).selectExpr(*[f"{NESTED.get(column, column)} AS {column}" for column in columns])
-    assert_matches_sql(board, sql.statement(name), awkward_dir)
+    stored = warehouse.read(board.name).select(*[NESTED.get(column, column) for column in columns]).toDF(*columns)
+    assert_matches_sql(stored, sql.statement(name), awkward_dir)
+
+
+def test_period_lengths_ignore_the_sessions_change_to_summer_time(warehouse_of, snapshot_of):
+    skipped_by_the_clocks = datetime(2018, 11, 4, 0, 30)
+    period = staged(1, None, None, 1, start_ts=skipped_by_the_clocks, end_ts=datetime(2018, 11, 4, 2))
+    warehouse = warehouse_of()
+    boards.BOARDS[boards.COIN_CANDLES].follow(warehouse, snapshot_of(stage_crypto=[period]))
+    assert values(warehouse.read(boards.COIN_CANDLES), "period_minutes") == [(90,)]
 
 
 def test_a_replayed_batch_is_not_applied_again(spark, warehouse):
