@@ -70,7 +70,7 @@ def _add_source(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Add a source to the catalog."""
     request = warehouse.spark.createDataFrame(
         [(1, args.id, args.name, args.parent, args.description, args.url)],
-        "request_id bigint, source_id bigint, name string, parent_name string, description string, url string",
+        "request_id bigint, source_id bigint, name string, parent string, description string, url string",
     )
     return catalog.add_sources(warehouse, request).select("source_id", "parent_id", "name", "status")
 
@@ -200,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_add_source, "warehouse", "name")
     add("--id", type=int)
-    add("--parent", help="the name of the parent source")
+    add("--parent", help="the parent source's name or id")
     add("--description")
     add("--url")
 

@@ -25,15 +25,18 @@ def decide_file_requests(requests: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def resolve_parents(requests: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add ``parent_id``: the lowest source named ``parent_name``, or null if there is none."""
-    parents = sources.groupBy(normalized("name").alias("_parent")).agg(F.min("source_id").alias("parent_id"))
-    return requests.withColumn("_parent", normalized("parent_name")).join(parents, "_parent", "left").drop("_parent")
+    """Add ``parent_id``: the lowest source whose name or, failing that, id is ``parent``; null if there is none."""
+    by_name = sources.select(normalized("name").alias("_parent"), F.lit(1).alias("choice"), "source_id")
+    by_id = sources.selectExpr("string(source_id)", "2", "source_id")
+    first_choice = F.min_by("source_id", F.struct("choice", "source_id"))
+    parents = by_name.union(by_id).groupBy("_parent").agg(first_choice.alias("parent_id"))
+    return requests.withColumn("_parent", normalized("parent")).join(parents, "_parent", "left").drop("_parent")
 
 
 def decide_source_requests(requests: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each request its ``parent_id``, its final ``source_id`` and a ``status``, added or refused.
 
-    A request has a unique ``request_id``, a ``name``, a ``parent_name`` and the ``source_id`` it asks for, if
+    A request has a unique ``request_id``, a ``name``, a ``parent`` and the ``source_id`` it asks for, if
     any. It is refused if it has no name, or if that id is stored or went to an earlier request. Requests for
     no id count up, in request order, from the highest id stored or granted.
     """

@@ -3,7 +3,8 @@
 To route other exchanges, pass a changed copy: ``dataclasses.replace(DAILY_FILES, routes={...})``.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from closebook import schema
 from closebook.functions import paths
-from closebook.operators.relational import union_all
 from closebook.schema import PRICES, Table
 from closebook.sources import records, tasks
 from closebook.sources.landing import Landing
@@ -53,19 +53,23 @@ class Feed:
     def owns(self, path: Column) -> Column:
         return path.rlike(rf"^\Q{self.folder}\E/(?is:{self.pattern})\z")
 
-    def route(self, listing: DataFrame) -> DataFrame:
-        """The feed's files in ``listing``, each with the layout of the longest start that fits its name."""
+    def layout_of(self, path: Column) -> Column:
+        """The layout of the longest start that fits the file's name, or ``SKIPPED``."""
         starts = {start.upper(): layout for layout, names in self.routes.items() for start in names}
-        pattern = "|".join(rf"\Q{start}\E" for start in sorted(starts, key=len, reverse=True))
-        start = F.regexp_extract(F.upper(paths.short_name("path")), f"^({pattern})", 1)
+        pattern = "|".join(map(re.escape, sorted(starts, key=len, reverse=True)))
+        start = F.regexp_extract(F.upper(paths.short_name(path)), f"^({pattern})", 1)
         layouts = F.map_from_arrays(F.lit(list(starts)), F.lit(list(starts.values()))).cast("map<string,string>")
-        layout = F.coalesce(F.try_element_at(layouts, start), F.lit(SKIPPED))
-        return listing.where(self.owns(F.col("path"))).withColumns({"feed": F.lit(self.name), "layout": layout})
+        return F.coalesce(F.try_element_at(layouts, start), F.lit(SKIPPED))
+
+    def route(self, listing: DataFrame) -> DataFrame:
+        """The feed's files in ``listing``, with ``feed`` and ``layout``."""
+        path = F.col("path")
+        return listing.where(self.owns(path)).withColumns({"feed": F.lit(self.name), "layout": self.layout_of(path)})
 
     def read(self, landing: Landing, routed: DataFrame) -> DataFrame:
         """The routed files' records, valid or not, and a row at ``line_no`` 0 for each file and member opened."""
         blocks = landing.decode(routed.where(F.col("layout") != SKIPPED), self.decoder)
-        values = F.split("line", self.delimiter) if self.delimiter else F.from_json("line", "array<string>")
+        values = F.split("line", re.escape(self.delimiter)) if self.delimiter else F.from_json("line", "array<string>")
         return records.parse_lines(records.split_lines(blocks), values, self.layouts)
 
 
@@ -179,16 +183,21 @@ def source_of(path: Column) -> Column:
     return source.cast("bigint")
 
 
+def _by_owner(feeds: Sequence[Feed], value: Callable[[Feed], Column | str | None]) -> Column:
+    return F.coalesce(*[F.when(feed.owns(F.col("path")), value(feed)) for feed in feeds])
+
+
 def manifest(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
     """The feeds' files with their ``feed`` and ``layout``, and an archive's ``archive_stem``."""
-    listing = landing.list_files([feed.folder for feed in feeds])
-    return union_all(
-        feed.route(listing).withColumn("archive_stem", F.when(F.lit(feed.is_archived), paths.stem("path")))
-        for feed in feeds
-    )
+    routing = {
+        "feed": _by_owner(feeds, lambda feed: feed.name),
+        "layout": _by_owner(feeds, lambda feed: feed.layout_of(F.col("path"))),
+        "archive_stem": _by_owner(feeds, lambda feed: paths.stem("path") if feed.is_archived else None).cast("string"),
+    }
+    return landing.list_files([feed.folder for feed in feeds]).withColumns(routing).where("feed IS NOT NULL")
 
 
 def inventory(landing: Landing, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every landed file with the ``feed`` that takes it; null for a stray file, which no job would notice."""
-    owner = F.coalesce(*[F.when(feed.owns(F.col("path")), feed.name) for feed in feeds])
+    owner = _by_owner(feeds, lambda feed: feed.name)
     return landing.list_files().select("path", owner.alias("feed"), "size_bytes", "modified_at")

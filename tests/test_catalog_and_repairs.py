@@ -31,7 +31,7 @@ def test_a_new_warehouse_has_every_table_and_a_sound_stamped_catalog(spark, tmp_
         catalog.create_warehouse(spark, str(tmp_path))
 
 
-def test_sources_get_asked_or_next_ids_and_parents_by_name(spark, warehouse_of):
+def test_sources_get_asked_or_next_ids_and_parents_by_name_or_id(spark, warehouse_of):
     warehouse = warehouse_of(sources=[{"source_id": 4, "name": "Vendor"}, {"source_id": 2, "name": " VENDOR"}])
     requests = [
         (1, None, "A", "vendor"),
@@ -39,9 +39,9 @@ def test_sources_get_asked_or_next_ids_and_parents_by_name(spark, warehouse_of):
         (3, 50, "C", None),
         (4, 4, "D", None),
         (5, None, None, None),
-        (6, None, "A", None),
+        (6, None, "A", "4"),
     ]
-    columns = "request_id long, source_id long, name string, parent_name string"
+    columns = "request_id long, source_id long, name string, parent string"
     outcome = catalog.add_sources(warehouse, spark.createDataFrame(requests, columns), RUN)
     assert values(outcome.where("status = 'refused'"), "request_id", "source_id") == [(3, None), (4, None), (5, None)]
     assert values(warehouse.read(SOURCES), "source_id", "parent_id", "name", "changed_at") == [
@@ -49,7 +49,7 @@ def test_sources_get_asked_or_next_ids_and_parents_by_name(spark, warehouse_of):
         (4, None, "Vendor", NOON),
         (50, None, "B", RUN.at),
         (51, 2, "A", RUN.at),
-        (52, None, "A", RUN.at),
+        (52, 4, "A", RUN.at),
     ]
 
 
