@@ -104,12 +104,12 @@ def missing_days(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     open_days = materialize(_exchange_masks(masks))
     by_span = Window.partitionBy("symbol_id").orderBy("span")
     spans = (
-        masks.withColumns({"is_first": F.lag("span").over(by_span).isNull(), "next": F.lead("span").over(by_span)})
+        masks.withColumns({"first": F.first("span").over(by_span), "next": F.lead("span").over(by_span)})
         .selectExpr("*", "explode(sequence(span, coalesce(next - 1, span))) AS each")
-        .selectExpr("symbol_id", "exchange_id", "each AS span", "if(each = span, mask, 0) AS own", "is_first", "next")
+        .selectExpr("symbol_id", "exchange_id", "each AS span", "if(each = span, mask, 0) AS own", "first", "next")
     )
     missed = spans.join(open_days, ["exchange_id", "span"]).withColumn("mask", F.expr("mask & ~own")).where("mask != 0")
-    bar_before = "NOT is_first OR shiftleft(own, 63 - bit) != 0"
+    bar_before = "span > first OR shiftleft(own, 63 - bit) != 0"
     bar_after = "next IS NOT NULL OR shiftrightunsigned(own, bit) != 0"
     day_no = F.row_number().over(Window.partitionBy("exchange_id").orderBy("trade_date"))
     calendar = _unfold(open_days).select("exchange_id", "trade_date", day_no.alias("day_no"))
