@@ -5,6 +5,7 @@ been dealt with, so that a rerun opens only files that are new or were rewritten
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from closebook.scratch import materialize, scratch_scope
 from closebook.sources.change import Change
 from closebook.sources.feeds import SKIPPED, TEXT_FEEDS, Feed
 from closebook.sources.landing import Landing
-from closebook.sources.versions import Version
+from closebook.sources.versions import Tables, Version
 from closebook.sources.warehouse import Warehouse
 
 _LOAD_OF_STAGE = {
@@ -40,49 +41,64 @@ _DELIVERY = ["feed", "path", "modified_at", "size_bytes", "layout"]
 _ARRIVAL_ORDER = ("modified_at", "path", "member", "member_no")
 
 
+class Delivery(NamedTuple):
+    """A feed's new ``files``, and their ``records`` as ``Feed.read`` gives them."""
+
+    feed: Feed
+    files: DataFrame
+    records: DataFrame
+
+
 def stage_feed(warehouse: Warehouse, landing: Landing, feed: Feed, audit: Audit | None = None) -> Version:
     """Register and validate the feed's new files, and append their records to its staging table."""
     with warehouse.change(f"stage_{feed.name}", audit) as change:
-        if batch := _take_delivery(change, landing, feed, landing.list_files([feed.folder])):
-            change.append(feed.stage, batch.rows)
+        if delivery := read_delivery(change, landing, feed, landing.list_files([feed.folder])):
+            change.append(feed.stage, _accept(change, delivery).rows)
     return warehouse.version
 
 
 def ingest_feed(warehouse: Warehouse, landing: Landing, feed: Feed, audit: Audit | None = None) -> Version:
     """Register, validate and merge the feed's new files, as one all-or-nothing change."""
     with warehouse.change(f"ingest_{feed.name}", audit) as change:
-        ingest_listed(change, landing, feed, landing.list_files([feed.folder]))
+        if delivery := read_delivery(change, landing, feed, landing.list_files([feed.folder])):
+            load_delivery(change, delivery)
     return warehouse.version
 
 
-def ingest_listed(change: Change, landing: Landing, feed: Feed, listing: DataFrame) -> None:
-    """Ingest those files in ``listing`` that belong to the feed and are new, as part of ``change``."""
-    if batch := _take_delivery(change, landing, feed, listing):
-        _LOAD_OF_STAGE[feed.stage.name].apply(change, batch)
+def read_delivery(tables: Tables, landing: Landing, feed: Feed, listing: DataFrame) -> Delivery | None:
+    """Read and validate the feed's files in ``listing`` that have not been dealt with, if there are any."""
+    dealt_with = tables.read(DELIVERIES).where((F.col("feed") == feed.name) & F.isnull("member"))
+    files = materialize(feed.route(listing).join(dealt_with, _DELIVERY, "left_anti"))
+    if files.isEmpty():
+        return None
+    rejected_line = F.expr("if(reason IS NULL OR line_no = 0, NULL, line)")
+    return Delivery(feed, files, materialize(feed.read(landing, files).withColumn("line", rejected_line)))
 
 
-def _take_delivery(change: Change, landing: Landing, feed: Feed, listing: DataFrame) -> Batch | None:
-    """Read, register and log the new files, quarantine what is invalid, and return the rest as staged rows."""
+def load_delivery(change: Change, delivery: Delivery) -> None:
+    """Register a delivery's files and merge its valid records, as part of ``change``."""
+    _LOAD_OF_STAGE[delivery.feed.stage.name].apply(change, _accept(change, delivery))
+
+
+def _accept(change: Change, delivery: Delivery) -> Batch:
+    """Register and log the files, quarantine what is invalid, and return the rest as staged rows."""
+    feed, pending, records = delivery
     is_first_delivery = not change.files(DELIVERIES)
-    dealt_with = change.read(DELIVERIES).where((F.col("feed") == feed.name) & F.isnull("member"))
-    pending = materialize(feed.route(listing).join(dealt_with, _DELIVERY, "left_anti"))
-    if pending.isEmpty():
-        return None
-    records = feed.read(landing, pending)
-    records = materialize(records.withColumn("line", F.expr("if(reason IS NULL OR line_no = 0, NULL, line)")))
-    opened = records.where("line_no = 0").select(*_DELIVERY, "member_no", "member", "reason")
+    rejects = records.where("reason IS NOT NULL").withColumn("line_no", F.expr("nullif(line_no, 0)"))
+    change.log(QUARANTINE, change.audit.stamp(rejects))
+    longest_file = change.background.start(records.agg(F.max("line_no")).first)
 
+    opened = records.where("line_no = 0").select(*_DELIVERY, "member_no", "member", "reason")
     first_file_id = change.last_id("file_id") + 1
     files = _register(change, feed, opened)
+    file_count = change.last_id("file_id") + 1 - first_file_id
     file_ids = files.select("path", "member_no", "file_id")
     _log_deliveries(change, pending, opened.join(file_ids, ["path", "member_no"], "left"))
-    rejects = records.where("reason IS NOT NULL").withColumn("line_no", F.expr("nullif(line_no, 0)"))
-    change.log(QUARANTINE, change.audit.stamp(rejects))
 
     # File ids follow the order of arrival. A block of row ids per file extends that order to the records
     # without sorting them.
-    block = records.agg(F.max("line_no")).first()[0] or 0
-    before = change.reserve_ids("row_id", (change.last_id("file_id") + 1 - first_file_id) * block)
+    block = longest_file.result()[0] or 0
+    before = change.reserve_ids("row_id", file_count * block)
     valid = records.where("reason IS NULL AND line_no > 0").join(file_ids, ["path", "member_no"])
     rows = valid.selectExpr(
         "*",
@@ -93,7 +109,7 @@ def _take_delivery(change: Change, landing: Landing, feed: Feed, listing: DataFr
         rows=change.audit.stamp(rows).selectExpr(*feed.stage.columns),
         # Landed paths are relative. The loads must see their top folder as a folder like any other.
         files=files.selectExpr("file_id", "concat('/', file_name) AS file_name"),
-        deliveries=None if is_first_delivery else change.read(DELIVERIES).where(F.col("feed") == feed.name),
+        follows_feed=None if is_first_delivery else feed.name,
     )
 
 

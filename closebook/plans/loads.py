@@ -23,6 +23,7 @@ from closebook.schema import (
     BAR_KEY,
     BARS,
     DATA_FILES,
+    DELIVERIES,
     EXCHANGES,
     STAGE_CRYPTO,
     STAGE_EOD,
@@ -47,12 +48,12 @@ _BAR_ID_ORDER = ("trade_date", "symbol_id", "source_id")
 class Batch:
     """Staged rows and the registered files they may refer to.
 
-    With ``deliveries``, a bar is never overwritten from a file that is older than its own.
+    If they follow earlier deliveries of a feed, no bar is overwritten from a file that is older than its own.
     """
 
     rows: DataFrame
     files: DataFrame
-    deliveries: DataFrame | None = None
+    follows_feed: str | None = None
 
 
 Screen = Callable[[Tables, Batch], DataFrame]
@@ -107,14 +108,15 @@ def _by_exchanges(screen: Callable[..., DataFrame]) -> Screen:
 def _merge_prices(change: Change, batch: Batch, screened: DataFrame, rules: PriceRules) -> None:
     symbols = change.read(SYMBOLS)
     unseen = bar_merge.new_symbols(symbols, screened, rules)
-    added = change.start(lambda: change.insert(SYMBOLS, unseen, _SYMBOL_ID_ORDER))
+    added = change.background.start(change.insert, SYMBOLS, unseen, _SYMBOL_ID_ORDER)
 
     incoming = materialize(bar_merge.incoming_bars(symbols, screened, rules))
     days = rows_per_day(incoming)
     stored = near_keys(change.read_days(BARS, days), incoming, BAR_KEY, sum(days.values()))
     matched = bar_merge.match_bars(stored, incoming, change.read(DATA_FILES), rules)
-    if batch.deliveries is not None:
-        matched = bar_merge.spare_later_deliveries(matched, batch.deliveries)
+    if batch.follows_feed:
+        deliveries = change.read(DELIVERIES).where(F.col("feed") == batch.follows_feed)
+        matched = bar_merge.spare_later_deliveries(matched, deliveries)
     matched = materialize(matched)
 
     inserts = bar_merge.new_bars(incoming, matched, added.result(), rules)
@@ -129,7 +131,7 @@ def _merge_histories(change: Change, batch: Batch, screened: DataFrame, rules: P
 
 
 def _write_merge(change: Change, table: Table, merge: Merge, id_order: tuple[str, ...]) -> None:
-    updates = change.start(lambda: materialize(merge.updates.selectExpr(*table.columns)))
+    updates = change.background.start(materialize, merge.updates.selectExpr(*table.columns))
     change.insert(table, merge.inserts, id_order)
     change.update(table, updates.result())
 

@@ -3,17 +3,15 @@
 import copy
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from concurrent.futures import Executor, Future
-from contextvars import copy_context
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from concurrent.futures import Future
 from datetime import date
-from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.audit import Audit
+from closebook.background import Background
 from closebook.filesystem import decode_uri, read_parquet
 from closebook.operators.numbering import number_rows
 from closebook.operators.relational import join_matching_nulls, on_days, union_all
@@ -36,24 +34,20 @@ _ISSUED_IDS = ("file_id", "exchange_id", "symbol_id", "bar_id", "row_id")
 class Change(Tables):
     """The next version in the making.
 
-    Writes run as Spark jobs in the background, so that the small ones don't hold up the cluster. Reading a
-    table waits for this change's earlier writes to it, and sees them.
+    Writes run in the background. Reading a table waits for this change's earlier writes to it, and sees them.
+    Other steps may run in the ``background`` too, as long as no two of them write the same table.
     """
 
-    def __init__(self, base: Tables, job: str, audit: Audit, threads: Executor):
+    def __init__(self, base: Tables, job: str, audit: Audit, background: Background):
         version = copy.deepcopy(base.version)
         version.number += 1
         version.job, version.user, version.at, version.counts = job, audit.user, audit.at.isoformat(), {}
         super().__init__(base.spark, base.root, version)
         self.audit = audit
-        self._threads = threads
+        self.background = background
         self._lock = threading.Lock()
         self._writing: dict[str, list[Future[list[str]]]] = {}
 
-    def start[T](self, work: Callable[[], T]) -> Future[T]:
-        """Run a step in the background, under the caller's job group. No two steps may write the same table."""
-        return self._threads.submit(copy_context().run, inheritable_thread_target(self.spark)(work))
-
     def finish(self) -> Version:
         """Wait for all writes, raising the error of any that failed."""
         for name in list(self._writing):
@@ -204,8 +198,8 @@ class Change(Tables):
         self.declare(table)
         columns = [f"CAST(`{each.name}` AS {each.dataType.simpleString()}) AS `{each.name}`" for each in table.schema]
         for action, rows in parts.items():
-            save = partial(self._save, table, rows.selectExpr(*columns), action, recluster)
-            self._writing.setdefault(table.name, []).append(self.start(save))
+            write = self.background.start(self._save, table, rows.selectExpr(*columns), action, recluster)
+            self._writing.setdefault(table.name, []).append(write)
 
     def _save(self, table: Table, rows: DataFrame, action: str, recluster: bool) -> list[str]:
         """Both kinds of table are written partitioned, so that no rows make no files."""

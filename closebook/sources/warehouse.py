@@ -12,13 +12,13 @@ never disturbed by a load. There must be one writer at a time.
 
 import json
 from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.audit import Audit
+from closebook.background import Background
 from closebook.filesystem import Location
 from closebook.schema import DECLARED_TABLES, Table
 from closebook.scratch import scratch_scope
@@ -26,8 +26,6 @@ from closebook.sources.change import Change
 from closebook.sources.snapshot import Snapshot
 from closebook.sources.versions import Tables, Version
 
-_JOBS_AT_ONCE = 6
-
 
 class ConcurrentChangeError(RuntimeError):
     """Another writer committed first. Nothing of this change is visible, and it can be run again."""
@@ -92,8 +90,8 @@ class Warehouse(Tables):
     def change(self, job: str, audit: Audit | None = None) -> Iterator[Change]:
         """Commit the block's writes if it ends without error. Its intermediate tables end with it."""
         self.refresh()
-        with scratch_scope(self.spark), ThreadPoolExecutor(_JOBS_AT_ONCE) as threads:
-            change = Change(self, job, audit or Audit.now(self.spark), threads)
+        with scratch_scope(self.spark), Background(self.spark) as background:
+            change = Change(self, job, audit or Audit.now(self.spark), background)
             yield change
             version = change.finish()
         if not self._version_file(version.number).create_text(json.dumps(asdict(version))):

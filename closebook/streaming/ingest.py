@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.plans.ingest import ingest_feed, ingest_listed
+from closebook.plans.ingest import ingest_feed, load_delivery, read_delivery
 from closebook.sources.change import Change
 from closebook.sources.feeds import DAILY_FILES, Feed
 from closebook.sources.landing import OPEN_COST, Landing, LandingFolder
@@ -51,7 +51,8 @@ def ingest_arrivals(
     """Ingest the files named by any stream of ``path``, ``modified_at`` and ``size_bytes``."""
 
     def write(change: Change, listing: DataFrame) -> None:
-        ingest_listed(change, landing, feed, listing)
+        if delivery := read_delivery(change, landing, feed, listing):
+            load_delivery(change, delivery)
 
     return start_stream(warehouse, f"stream_ingest_{feed.name}", arrivals, write, every)
 
