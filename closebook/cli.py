@@ -10,6 +10,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ _PUBLICATIONS = {
     "volume-forecasts": reports.publish_volume_forecasts,
 }
 _MAX_PRINTED_ROWS = 100_000
-_REFUSALS = (ValueError, LookupError, FileNotFoundError, FileExistsError, maintenance.IntegrityError)
+_REFUSALS = (ValueError, LookupError, FileNotFoundError, FileExistsError, AnalysisException, maintenance.IntegrityError)
 
 
 def _create(spark: SparkSession, args: Namespace) -> None:

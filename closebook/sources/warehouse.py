@@ -59,8 +59,10 @@ class Warehouse(Tables):
     def adopt(cls, snapshot: Snapshot, root: str, tables: Iterable[Table] | None = None) -> "Warehouse":
         """Start a warehouse on a snapshot's files, which are neither copied nor ever changed."""
         warehouse = cls.start(snapshot.spark, root)
+        if tables is None and not (tables := list(filter(snapshot.has, DECLARED_TABLES.values()))):
+            raise FileNotFoundError(f"There are no tables in {snapshot.folder}.")
         with warehouse.change("adopt") as change:
-            for table in filter(snapshot.has, DECLARED_TABLES.values()) if tables is None else tables:
+            for table in tables:
                 change.link(table, snapshot.path(table))
         return warehouse
 
@@ -75,16 +77,17 @@ class Warehouse(Tables):
             found = self._version_file(latest + step).exists()
             latest, step = (latest + step, step * 2) if found else (latest, step // 2)
         if latest != self.version.number:
-            self.version = self.as_of(latest).version
+            self.version = self._read_version(latest)
 
     def as_of(self, number: int) -> Tables:
         """The tables as an earlier version left them."""
-        version = Version(**json.loads(self._version_file(number).read_text())) if number else Version()
-        return Tables(self.spark, self.root, version)
+        if not 0 <= number <= self.version.number:
+            raise LookupError(f"The warehouse at {self.root} has no version {number}.")
+        return Tables(self.spark, self.root, self._read_version(number) if number else Version())
 
     def history(self, after: int = 0) -> Iterator[Version]:
         """The versions above ``after``, oldest first."""
-        return (self.as_of(number).version for number in range(after + 1, self.version.number + 1))
+        return map(self._read_version, range(after + 1, self.version.number + 1))
 
     @contextmanager
     def change(self, job: str, audit: Audit | None = None) -> Iterator[Change]:
@@ -107,5 +110,8 @@ class Warehouse(Tables):
         """The table with ``action``: whether the latest change inserted, updated or kept each row."""
         return self.read_changes(table, self.as_of(self.version.number - 1))
 
+    def _read_version(self, number: int) -> Version:
+        return Version(**json.loads(self._version_file(number).read_text()))
+
     def _version_file(self, number: int) -> Location:
         return self._location / f"versions/{number:010d}.json"

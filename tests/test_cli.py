@@ -56,3 +56,5 @@ def test_mistakes_end_with_one_line_and_a_failing_status(run, tmp_path):
     run("create", tmp_path)
     assert "No exchange has" in run("top-movers", tmp_path, "MOON", 5, "day", 1, status=1)[0]
     assert "no table" in run("export", tmp_path, "nothing", status=1)[0]
+    assert "no version 9" in run("export", tmp_path, "bars", "--version", 9, status=1)[0]
+    assert "no tables" in run("create", tmp_path / "new", "--snapshot", tmp_path / "mistyped", status=1)[0]
