@@ -14,6 +14,8 @@ _ROWS_PER_PARTITION = 1 << 33
 
 
 class Numbered(NamedTuple):
+    """Numbered rows, and how many they are."""
+
     rows: DataFrame
     size: int
 

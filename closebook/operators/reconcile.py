@@ -74,6 +74,7 @@ def unknown_exchange_matches(
 
 
 def symbols_without_source(symbols: DataFrame) -> DataFrame:
+    """The symbols whose source is null. One that points nowhere is a matter for the foreign key check."""
     return symbols.where("source_id IS NULL").drop("source_id")
 
 

@@ -19,6 +19,7 @@ COIN_NAME = "BitCoin"
 
 
 def loadable(screened: DataFrame) -> DataFrame:
+    """The screened rows that nothing speaks against."""
     return screened.where("reason IS NULL").drop("reason")
 
 

@@ -17,6 +17,7 @@ RETURN_LIMIT = 0.25
 
 
 def usable_bars(bars: DataFrame) -> DataFrame:
+    """The bars that can be part of a series."""
     return bars.where("symbol_id IS NOT NULL AND close > 0")
 
 
@@ -26,6 +27,7 @@ def bar_preference() -> list[Column]:
 
 
 def by_date() -> WindowSpec:
+    """A symbol's series in date order. Not for raw bars, of which one symbol may have any number."""
     return Window.partitionBy("symbol_id").orderBy("trade_date")
 
 

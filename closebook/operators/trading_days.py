@@ -21,16 +21,19 @@ def on_real_exchange(symbols: DataFrame, *columns: str) -> DataFrame:
     return symbols.where(f"exchange_id > {UNKNOWN_EXCHANGE}").select("symbol_id", "exchange_id", *columns)
 
 
-def _day_masks(bars: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Each symbol's days with a bar, as one bit per day in spans of 64 days.
+def day_masks(bars: DataFrame) -> DataFrame:
+    """Each symbol's days with a bar, as one bit of a ``mask`` per ``span`` of 64 days.
 
-    Folding days into bits before the join drops repeats, flattens a hot symbol and leaves a fortieth as many
+    Folding days into bits before a join drops repeats, flattens a hot symbol and leaves a fortieth as many
     rows to shuffle.
     """
-    masks = bars.groupBy("symbol_id", F.expr("shiftright(unix_date(trade_date), 6) AS span")).agg(
+    return bars.groupBy("symbol_id", F.expr("shiftright(unix_date(trade_date), 6) AS span")).agg(
         F.expr("bit_or(shiftleft(1L, unix_date(trade_date) & 63)) AS mask")
     )
-    return masks.join(on_any_exchange(symbols), "symbol_id")
+
+
+def _listed_masks(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    return day_masks(bars).join(on_any_exchange(symbols), "symbol_id")
 
 
 def _exchange_masks(masks: DataFrame) -> DataFrame:
@@ -45,14 +48,14 @@ def _unfold(masks: DataFrame) -> DataFrame:
 
 def trading_days(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """One row per ``exchange_id`` and ``trade_date``."""
-    return _unfold(_exchange_masks(_day_masks(bars, symbols))).select("exchange_id", "trade_date")
+    return _unfold(_exchange_masks(_listed_masks(bars, symbols))).select("exchange_id", "trade_date")
 
 
 def trading_calendar(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """The trading days, each with its number of symbols, the trading day before it and whether it is the last."""
     by_date = Window.partitionBy("exchange_id").orderBy("trade_date")
     return (
-        _unfold(_day_masks(bars, symbols))
+        _unfold(_listed_masks(bars, symbols))
         .groupBy("exchange_id", "trade_date")
         .agg(F.count("*").alias("symbol_count"))
         .withColumns(
@@ -100,7 +103,7 @@ def missing_days(bars: DataFrame, symbols: DataFrame) -> DataFrame:
 
     A symbol's days are taken from its exchange's while both are still bits, so only missed days become rows.
     """
-    masks = materialize(_day_masks(bars, on_real_exchange(symbols)))
+    masks = materialize(_listed_masks(bars, on_real_exchange(symbols)))
     open_days = materialize(_exchange_masks(masks))
     by_span = Window.partitionBy("symbol_id").orderBy("span")
     spans = (

@@ -83,4 +83,5 @@ def with_listing(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
 
 
 def ingested_bars(warehouse: Warehouse) -> DataFrame:
+    """Every bar after the trial's ingests, with its listing and what became of it."""
     return with_listing(warehouse, after_ingest(warehouse, BARS)).select(*BAR_COLUMNS, "path", "action")

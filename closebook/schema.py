@@ -65,6 +65,7 @@ class Table:
 
     @property
     def patch(self) -> "Table":
+        """The side table for this one's updated rows."""
         return replace(self, name=f"{self.name}.patch", patch_limit=0)
 
     @property

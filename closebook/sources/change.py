@@ -59,6 +59,7 @@ class Change(Tables):
         return super().files(table, years)
 
     def declare(self, table: Table) -> None:
+        """Record the table's columns, so that it exists even without rows."""
         self.version.schemas[table.name] = table.schema.jsonValue()
         self.version.files.setdefault(table.name, [])
 

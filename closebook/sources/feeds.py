@@ -51,6 +51,7 @@ class Feed:
         return self.decoder is tasks.decode_zip
 
     def owns(self, path: Column) -> Column:
+        """True for the landed paths that belong to this feed."""
         return path.rlike(rf"^\Q{self.folder}\E/(?is:{self.pattern})\z")
 
     def layout_of(self, path: Column) -> Column:

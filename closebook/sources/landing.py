@@ -22,6 +22,8 @@ _SPREAD_LEVELS = 2
 
 
 class Landing(Protocol):
+    """What the ingest jobs need of a delivery. Paths are relative to its root and use ``/``."""
+
     def list_files(self, folders: Sequence[str] = ()) -> DataFrame:
         """``path``, ``modified_at`` and ``size_bytes`` of all files, or of those below the given top folders."""
 

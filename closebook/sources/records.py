@@ -51,6 +51,8 @@ _FAULTS = ("field_count", "missing", "bad_date", "bad_number", "bad_flag", "too_
 
 @dataclass(frozen=True)
 class Field:
+    """One value of a record, named for its staged column."""
+
     name: str
     form: Form
     required: bool = False

@@ -10,6 +10,8 @@ from closebook.schema import Table
 
 @dataclass(frozen=True)
 class Snapshot:
+    """Reads the tables in ``folder`` under their declared schemas."""
+
     spark: SparkSession
     folder: str
 

@@ -32,6 +32,7 @@ class Version:
     bookmarks: dict[str, int] = field(default_factory=dict)
 
     def summary(self) -> dict:
+        """The commit without the state, for a person to read."""
         return {"version": self.number, "job": self.job, "user": self.user, "at": self.at, "counts": self.counts}
 
 
