@@ -16,6 +16,7 @@ from tests.support.rows import write_snapshot
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time, far from UTC, shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -58,13 +59,15 @@ def awkward_dir(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("awkward") / "with space [1] 50%", **awkward_tables(seed=7))
 
 
-@pytest.fixture
-def scalable_plans(spark, monkeypatch):
-    """Fail the test if anything it writes or collects pairs all rows, or gathers them in one task."""
+@pytest.fixture(scope="module")
+def scalable_plans(spark):
+    """Fail whatever is written or collected by a plan that pairs all rows, or gathers them in one task."""
     frame_type = type(spark.range(0))
     write, collect = frame_type.write.fget, frame_type.collect
-    monkeypatch.setattr(frame_type, "write", property(lambda frame: write(assert_scalable(frame))))
-    monkeypatch.setattr(frame_type, "collect", lambda frame: collect(assert_scalable(frame)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(lambda frame: write(assert_scalable(frame))))
+        patch.setattr(frame_type, "collect", lambda frame: collect(assert_scalable(frame)))
+        yield
 
 
 @pytest.fixture

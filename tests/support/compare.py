@@ -1,9 +1,7 @@
 """Comparing results."""
 
-import io
 import math
 import re
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,9 +57,8 @@ def contents(warehouse) -> dict[str, list[tuple]]:
 
 
 def plan_of(frame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """What ``explain`` would print. Capturing the printout would mix the plans of concurrent jobs."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def assert_scalable(frame):

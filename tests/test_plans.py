@@ -6,7 +6,7 @@ import pytest
 
 from closebook.queries import all_queries, reports
 from closebook.schema import HAND_ENTRY_SOURCE
-from tests.support.compare import plan_of
+from tests.support.compare import assert_scalable, plan_of
 from tests.support.rows import exchange, write_snapshot
 
 # The snapshot holds one source and one exchange, and nothing else.
@@ -33,6 +33,13 @@ def test_on_empty_tables(spark, empty_dir, scalable_plans, name):
     assert len(all_queries()[name](spark, empty_dir).collect()) == ROWS_FROM_NOTHING.get(name, 0)
 
 
+def test_the_plan_check_catches_cross_joins_and_global_windows(spark):
+    rows = spark.range(9)
+    for frame in (rows.crossJoin(rows), rows.selectExpr("row_number() OVER (ORDER BY id)")):
+        with pytest.raises(AssertionError):
+            assert_scalable(frame)
+
+
 def test_top_movers_reads_prices_for_two_days_only(spark, sample_dir):
     plan = plan_of(reports.top_movers(spark, sample_dir))
     assert re.search(r"PushedFilters: .*In\(trade_date, \[[\d-]+,[\d-]+\]\)", plan)

@@ -2,25 +2,28 @@
 
 import pytest
 
-from closebook.queries import all_queries, landing, loads, sql, streams
+from closebook.background import Background
+from closebook.queries import all_queries, sql
 from tests.support.compare import assert_matches_sql
 
-pytestmark = pytest.mark.usefixtures("scalable_plans")
-QUERIES = all_queries()
-WRITING_MODULES = {module.__name__ for module in (landing, loads, streams)}
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, scalable_plans):
+    """Start all selected comparisons at once, since a query on small tables leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(all_queries()[name](spark, folder), sql.statement(name), folder)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with Background(spark) as background:
+        yield {
+            (name, snapshot): background.start(compare, name, request.getfixturevalue(snapshot))
+            for name, snapshot in ((case["name"], case["snapshot"]) for case in cases)
+        }
+        background.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql.statement(name), awkward_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        pytest.param(name, marks=[pytest.mark.slow] if QUERIES[name].__module__ in WRITING_MODULES else [])
-        for name in sql.names()
-    ],
-)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql.statement(name), sample_dir)
+@pytest.mark.parametrize("snapshot", ["awkward_dir", "sample_dir"])
+def test_query(comparisons, name, snapshot):
+    comparisons[name, snapshot].result()
