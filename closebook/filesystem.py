@@ -61,6 +61,14 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._to_path(self._text))
 
+    def names(self) -> list[str]:
+        """What lies directly in this folder."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._to_path(self._text)))
+
+    def rename(self, target: "Location") -> None:
+        if target.exists() or not self._fs.rename(self._to_path(self._text), self._to_path(str(target))):
+            raise OSError(f"Can't rename {self} to {target}.")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._to_path(self._text))
         try:
