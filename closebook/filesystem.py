@@ -61,6 +61,9 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._to_path(self._text))
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._to_path(self._text)).getLen()
+
     def names(self) -> list[str]:
         """What lies directly in this folder."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._to_path(self._text)))

@@ -4,33 +4,59 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 common case of joining rows to totals by the same key, so hot keys are salted here instead.
 """
 
+import re
+from collections import Counter
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MAX_HOT_KEYS = 1000
+from closebook.filesystem import Location, decode_uri
+
+_MAX_SALTS = 2000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows`` to a ``table`` with one row, or few, per ``key``.
+
+    A table whose files are within the broadcast threshold is simply joined. Otherwise one pass over the key finds
+    the hot values, null included. Their rows are dealt out by the column ``spread_by``, over more salts the more
+    they are, and only their table rows are copied.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    salts = None if _fits_a_broadcast(table) else _salts_by_key(rows, key)
+    if not salts:
+        return rows.join(table, key, how)
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
 
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    spark = table.sparkSession
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    limit = int(number) << 10 * " kmgtp".index(unit)
+    sizes = (Location(spark, decode_uri(file)).size() for file in table.inputFiles())
+    return all(total <= limit for total in accumulate(sizes, initial=0))
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """An inner, left or semi join of ``rows`` to a ``table`` with one row per ``key``.
 
-    A table within the broadcast threshold is simply joined. Otherwise one pass over the key column finds the
-    keys with more than a partition's share of the rows. Their rows, and those without a key, are dealt out by
-    the column ``spread_by``, and only their table rows are copied.
+def _salts_by_key(rows: DataFrame, key: list[str]) -> str | None:
+    """SQL for the number of salts that a key gets, or None if no key is hot.
+
+    Among evenly spaced quantiles of the keys' hashes, a key turns up in proportion to its share of the rows.
     """
-    if _will_be_broadcast(table):
-        return rows.join(table, key, how)
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    [hot_keys] = rows.where(F.isnotnull(key)).freqItems([key], 1 / min(salts, _MAX_HOT_KEYS)).first()
-    is_hot = F.col(key).isin(hot_keys) | F.isnull(key)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    hashed, count = f"hash({', '.join(f'string({name})' for name in key)})", min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    levels = ", ".join(f"{(index + 0.5) / count}D" for index in range(count))
+    [quantiles] = rows.selectExpr(f"percentile_approx({hashed}, array({levels}), {4 * count})").first()
+    hot = {value: times for value, times in Counter(quantiles).items() if times > 1}
+    if not hot:
+        return None
+    pairs = ", ".join(f"int({value}), {times}" for value, times in hot.items())
+    return f"if({hashed} IN ({', '.join(map(str, hot))}), map({pairs})[{hashed}], 1)"
