@@ -95,7 +95,7 @@ def _identified(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.selectExpr("bigint(vec_id)", "struct(label, CAST(embedding AS array<double>) AS embedding) AS value")
     rows = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max("value").alias("value")).union(rows.where("vec_id IS NULL"))
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    can_link = f"label IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)"
+    can_link = f"vec_id IS NOT NULL AND label IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)"
     content = f"if({can_link}, md5(to_json(struct(label, embedding))), NULL) AS content"
     return rows.select("vec_id", "value.*").selectExpr("*", content)
 

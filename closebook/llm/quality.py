@@ -49,8 +49,8 @@ class OrdinalModel:
             expected = pa.array(-np.diff(at_least) @ self.grades)
             tail = at_least[:, np.searchsorted(self.grades, min_grade)]
         else:
-            expected, tail = pa.nulls(len(texts), pa.float64()), np.where(wordless, 0.0, 1.0)
-        columns = [pa.array(scores, mask=wordless), expected, pa.array(tail)]
+            expected, tail = pa.nulls(len(texts), pa.float64()), 1.0
+        columns = [pa.array(scores, mask=wordless), expected, pa.array(np.where(wordless, 0.0, tail))]
         return pa.StructArray.from_arrays(columns, ["score", "expected_grade", "tail_probability"])
 
 
@@ -103,7 +103,7 @@ def score_quality(docs: DataFrame, model: OrdinalModel, min_grade: float, min_pr
     """One row per row of ``docs``: ``doc_id``, ``score``, ``expected_grade``, ``tail_probability`` and ``keep``.
 
     The tail probability is that of ``min_grade`` or better, and a document is kept from ``min_probability`` up.
-    Texts of any length are scored whole. A null or blank text has a null score and the lowest grade for certain.
+    Texts of any length are scored whole. A null or blank text has a null score, the lowest grade and probability 0.
     Null and repeated ids are passed on, other columns are ignored, and no rows give no rows.
     """
     assessed = docs.select("doc_id", _assessment(docs.sparkSession, model, min_grade).alias("assessment"))
