@@ -103,7 +103,7 @@ class _Model:
 
 
 def _layout(count: int) -> tuple[int, int]:
-    """Lanes and steps. More lanes are faster, but each costs about ten bytes."""
+    """Lanes and steps. More lanes are faster, but each costs about six bytes."""
     steps = max(min(count, 128), math.isqrt(count) // 3, 1)
     return -(-count // steps), steps
 
@@ -116,9 +116,18 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     by_step = np.pad(np.int32(ids), (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
     model = _Model(vocabulary, lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, np.iinfo(np.uint64).max)
-    words = np.zeros((steps + 2) * lanes, "<u4")
+    words = np.zeros((steps + 1) * lanes, "<u4")
     cursor = np.arange(lanes)
 
+    def raise_low(rise: np.ndarray) -> None:
+        """An overflow is carried into the words that have already left."""
+        low[:] += rise
+        carries = cursor[np.flatnonzero(low < rise)]
+        while len(carries):
+            carries -= lanes
+            words[carries] += 1
+            carries = carries[words[carries] == 0]
+
     def shift_out(which: np.ndarray) -> None:
         places, lows = cursor[which], low[which]
         words[places] = lows >> _WORD_BITS
@@ -129,18 +138,14 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
         model.predict()
         start, width = model.accept(column)
         unit = span >> _TOTAL_BITS
-        rise, span = unit * start, unit * width
-        low += rise
-        carries = cursor[np.flatnonzero(low < rise)]
-        while len(carries):
-            carries -= lanes
-            words[carries] += 1
-            carries = carries[words[carries] == 0]
+        raise_low(unit * start)
+        span = unit * width
         shift_out(np.flatnonzero(span < _WORD))
-    for _ in range(2):
-        shift_out(np.arange(lanes))
+    # The last interval holds a multiple of 2^32, so one more word and an implied zero word settle each lane.
+    raise_low(_WORD - np.uint64(1))
+    shift_out(np.arange(lanes))
     lengths = cursor // max(lanes, 1)
-    by_lane = words.reshape(steps + 2, lanes)[: lengths.max(initial=0)].T
+    by_lane = words.reshape(steps + 1, lanes)[: lengths.max(initial=0)].T
     return lengths.astype("<u4").tobytes() + by_lane[np.arange(by_lane.shape[1]) < lengths[:, None]].tobytes()
 
 
@@ -148,7 +153,8 @@ def decode(code: bytes, count: int, vocabulary: int) -> np.ndarray:
     """The ``count`` ids that ``encode`` was given."""
     lanes, steps = _layout(count)
     lengths, words = np.split(np.frombuffer(code, "<u4"), [lanes])
-    cursor = np.cumsum(lengths, dtype=np.int64) - lengths + 2
+    ends = np.cumsum(lengths, dtype=np.int64)
+    words, cursor = np.insert(words, ends, 0), ends - lengths + np.arange(lanes) + 2
     value = words[cursor - 2].astype(np.uint64) << _WORD_BITS | words[cursor - 1]
     span = np.full(lanes, np.iinfo(np.uint64).max)
     model, by_step = _Model(vocabulary, lanes), np.empty((steps, lanes), np.int32)
