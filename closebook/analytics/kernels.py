@@ -45,14 +45,20 @@ def _unit_vectors(returns: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def direction_codes(batches: Iterable[pd.DataFrame], orderings: int) -> Iterator[pd.DataFrame]:
+def orderings_for(blocks: np.ndarray) -> np.ndarray:
+    """Two close series share one of b blocks with a chance of about b to the power -0.4. One block needs one try."""
+    return np.ceil(5 * blocks**0.4).astype(int) - 4
+
+
+def direction_codes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per symbol and ordering, on which side of some random planes its returns lie. Like series sort together."""
     for rows in filter(len, batches):
-        vectors = _unit_vectors(rows["returns"])
-        for ordering in range(orderings):
+        vectors, orderings = _unit_vectors(rows["returns"]), orderings_for(rows["blocks"].to_numpy())
+        for ordering in range(orderings.max()):
             planes = np.random.default_rng(ordering).standard_normal((vectors.shape[1], _SIGN_BITS))
-            codes = (vectors @ planes > 0) @ (1 << np.arange(_SIGN_BITS))
-            yield rows[["exchange_id", "symbol_id"]].assign(ordering=ordering, code=codes)
+            takes_part = ordering < orderings
+            codes = (vectors[takes_part] @ planes > 0) @ (1 << np.arange(_SIGN_BITS))
+            yield rows.loc[takes_part, ["exchange_id", "symbol_id"]].assign(ordering=ordering, code=codes)
 
 
 def best_correlations(block: pd.DataFrame, count: int) -> pd.DataFrame:

@@ -1,8 +1,8 @@
 """Each symbol's most correlated peers on its exchange, without comparing all pairs.
 
-Symbols are compared within blocks of bounded size, and only each one's best few leave a block. An exchange
-that fits one block is solved exactly. A larger one is sorted several times by random hyperplane codes
-(Charikar, 2002), which brings like series together, and each ordering is cut into blocks.
+An exchange's symbols are sorted by random hyperplane codes (Charikar, 2002), which brings like series together,
+and the ordering is cut into blocks of bounded size. Symbols are compared within blocks, and only each one's best
+few leave a block. The more blocks an exchange has, the more orderings it gets, so the quality holds as it grows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,12 +12,13 @@ from closebook.analytics import kernels
 from closebook.operators.numbering import number_in_groups
 from closebook.operators.relational import on_days, rows_per_day
 from closebook.operators.series import daily_series, limited_return, usable_bars
+from closebook.operators.skew import lookup
 from closebook.operators.trading_days import on_real_exchange, trading_days
 from closebook.scratch import materialize
 
 
 def correlated_peers(
-    bars: DataFrame, symbols: DataFrame, count: int = 5, returns: int = 60, block_size: int = 1024, orderings: int = 12
+    bars: DataFrame, symbols: DataFrame, count: int = 5, returns: int = 60, block_size: int = 1024
 ) -> DataFrame:
     """``count`` peers for each symbol that moved, and traded on every day, over its exchange's last ``returns``."""
     if block_size < 2 * (count + 1):
@@ -25,7 +26,7 @@ def correlated_peers(
     vectors = materialize(recent_returns(bars, symbols, returns))
     best_first = Window.partitionBy("symbol_id").orderBy(F.desc("correlation"), "peer_id")
     return (
-        _blocks(vectors, block_size, orderings)
+        _blocks(vectors, block_size)
         .groupBy("exchange_id", "ordering", "block")
         .applyInPandas(
             lambda block: kernels.best_correlations(block, count),
@@ -57,17 +58,12 @@ def recent_returns(bars: DataFrame, symbols: DataFrame, count: int) -> DataFrame
     )
 
 
-def _blocks(vectors: DataFrame, block_size: int, orderings: int) -> DataFrame:
-    large = materialize(vectors.groupBy("exchange_id").count().where(F.col("count") > block_size))
-    whole = vectors.join(large, "exchange_id", "left_anti").selectExpr("*", "0 AS ordering", "0L AS block")
-    if large.isEmpty():
-        return whole
-    codes = vectors.join(large, "exchange_id", "left_semi").mapInPandas(
-        lambda batches: kernels.direction_codes(batches, orderings),
-        "exchange_id bigint, symbol_id bigint, ordering int, code bigint",
-    )
+def _blocks(vectors: DataFrame, block_size: int) -> DataFrame:
+    sizes = materialize(vectors.groupBy("exchange_id").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    sized = lookup(vectors, sizes, "exchange_id", spread_by="symbol_id")
+    codes = sized.mapInPandas(kernels.direction_codes, "exchange_id long, symbol_id long, ordering int, code long")
     # Cutting by rank keeps blocks even, also where thousands of series are copies of one another.
     cut = number_in_groups(codes, "rank", ["exchange_id", "ordering"], ["code", "symbol_id"]).selectExpr(
         "symbol_id", "ordering", f"(rank - 1) * ceil(group_size / {block_size}) DIV group_size AS block"
     )
-    return whole.unionByName(vectors.join(cut, "symbol_id"))
+    return vectors.join(cut, "symbol_id")

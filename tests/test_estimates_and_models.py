@@ -5,11 +5,12 @@ from collections import defaultdict
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from closebook import Snapshot, Warehouse
-from closebook.analytics import peers, sketches
+from closebook.analytics import kernels, peers, sketches
 from closebook.models import anomalies, segments, symbol_types, volume
 from closebook.plans import reports
 from closebook.queries import analytics, sql
@@ -111,6 +112,20 @@ def test_peers_against_a_comparison_of_all_pairs(snapshot_of, block_size, slack,
     assert np.mean(near_best) >= share
 
 
+def test_small_peer_groups_still_meet_among_thousands_of_blocks():
+    chance, blocks, block_size = np.random.default_rng(1), 2000, 32
+    returns = np.repeat(chance.normal(size=(blocks * block_size // 8, 60)), 8, axis=0)
+    returns += 0.65 * chance.normal(size=returns.shape)
+    rows = pd.DataFrame(
+        {"exchange_id": 1, "symbol_id": range(len(returns)), "returns": list(returns), "blocks": blocks}
+    )
+    met = np.zeros((len(returns) // 8, 8, 8), bool)
+    for ordering in kernels.direction_codes([rows]):
+        block = (ordering["code"].to_numpy().argsort().argsort() // block_size).reshape(-1, 8)
+        met |= block[:, :, None] == block[:, None, :]
+    assert np.minimum(met.sum(axis=2) - 1, 5).mean() >= 0.95 * 5
+
+
 def test_proposed_types_beat_the_commonest_label(sample):
     symbols = sample.files(SYMBOLS)
     proposed = reports.publish_proposed_types(sample)
