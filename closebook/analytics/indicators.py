@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.analytics import kernels
-from closebook.functions.decimals import difference, exactly, fraction_digits, ratio
+from closebook.functions.decimals import difference, fraction_digits, ratio, sign_of_sum
 from closebook.operators.series import SERIES_KEY, by_date, daily_series
 
 TRADING_DAYS_PER_YEAR = 252
@@ -51,7 +51,7 @@ def average_crossovers(bars: DataFrame, short: int = 20, long: int = 50) -> Data
     spans = {"short_sum": short, "long_sum": long}
     earlier = totals.withColumns({name: F.lag("total", span, 0).over(by_date()) for name, span in spans.items()})
     sums = earlier.withColumns({name: difference("total", name) for name in spans})
-    side = exactly(lambda recent, overall: F.signum(recent * long - overall * short), "short_sum", "long_sum")
+    side = sign_of_sum((long, "short_sum"), (-short, "long_sum"))
     return (
         sums.withColumn("side", side)
         .withColumn("side_before", F.lag("side").over(by_date()))
@@ -133,7 +133,7 @@ def volume_spikes(bars: DataFrame, rows: int = 20, factor: int = 5) -> DataFrame
     before = F.collect_list("volume").over(by_date().rowsBetween(-rows, -1))
     # Taking the middles through a generator keeps Spark from sorting the array again for each use in the filter.
     middles = f"struct(before[{(rows - 1) // 2}] AS low_middle, before[{rows // 2}] AS high_middle)"
-    is_spike = exactly(lambda own, low, high: own * 2 > (low + high) * factor, "volume", "low_middle", "high_middle")
+    is_spike = sign_of_sum((2, "volume"), (-factor, "low_middle"), (-factor, "high_middle")) > 0
     return (
         daily_series(bars, "volume")
         .where("volume > 0")
@@ -151,17 +151,16 @@ def split_adjusted_closes(bars: DataFrame, tolerance_percent: int = 5) -> DataFr
     """Closes restated in today's shares. A split is an open near a set fraction, or multiple, of the last close."""
     ratios = [Fraction(factor) ** power for power in (1, -1) for factor in SPLIT_FACTORS]
 
-    def nearest_ratio(before: Column, after: Column) -> Column:
-        cases = []
-        for split in ratios:
-            low, high = (after * (split.numerator * (100 + sign * tolerance_percent)) for sign in (-1, 1))
-            cases.append(F.when((before * (split.denominator * 100)).between(low, high), float(split)))
-        return F.when(before.isNotNull() & after.isNotNull(), F.coalesce(*cases, F.lit(1.0)))
+    def fits(split: Fraction) -> Column:
+        before = (split.denominator * 100, "previous_close")
+        low, high = ((-split.numerator * (100 + sign * tolerance_percent), "open") for sign in (-1, 1))
+        return (sign_of_sum(before, low) >= 0) & (sign_of_sum(before, high) <= 0)
 
     # Nearly every day opens close to the last close, and is spared the exact tests.
     least_jump = min(SPLIT_FACTORS) * (99 - tolerance_percent) / 100
     jumped = F.abs(F.log(ratio("previous_close", "open"))) >= math.log(least_jump)
-    detected = F.when(jumped, exactly(nearest_ratio, "previous_close", "open")).otherwise(1.0)
+    nearest_ratio = F.coalesce(*(F.when(fits(split), float(split)) for split in ratios), F.lit(1.0))
+    detected = F.when(jumped, nearest_ratio).otherwise(1.0)
     later = Window.partitionBy("symbol_id").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         daily_series(bars, "open")

@@ -8,6 +8,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
@@ -15,26 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.filesystem import read_parquet
-from closebook.plans import catalog, ingest, loads, maintenance, reports, routines
+from closebook.plans import admission, calendar, catalog, ingest, loads, maintenance, reports, routines
 from closebook.queries import all_queries
-from closebook.schema import DECLARED_TABLES
+from closebook.schema import DECLARED_TABLES, STAGING_TABLES
 from closebook.session import build_session
 from closebook.sources.feeds import FEEDS
 from closebook.sources.landing import LandingFolder
 from closebook.sources.snapshot import Snapshot
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.boards import BOARDS
-from closebook.streaming.ingest import catch_up
+from closebook.streaming.ingest import catch_up, keep_watching
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _LOADS = {load.name: load for load in loads.LOADS}
+_STAGES = {stage.name: stage for stage in STAGING_TABLES}
 _REPAIRS = {
+    "all": maintenance.repair_warehouse,
     "symbol-sources": maintenance.backfill_symbol_source,
     "repeated-bars": maintenance.deduplicate_bars,
     "unknown-symbols": maintenance.merge_unknown_symbols,
 }
 _PUBLICATIONS = {
-    "calendar": reports.publish_calendar,
+    "calendar": calendar.publish_calendar,
     "series": reports.publish_series,
     "name-history": reports.publish_name_history,
     "proposed-types": reports.publish_proposed_types,
@@ -53,8 +56,9 @@ def _create(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Build a warehouse from the vendors' files alone, or finish one that was stopped."""
-    routines.rebuild_warehouse(spark, LandingFolder(spark, args.landing), args.location)
+    """Build a warehouse from the vendors' files alone, finish one that was stopped, or bring one up to date."""
+    landing = LandingFolder(spark, args.landing)
+    routines.rebuild_warehouse(spark, landing, args.location, refuse_long_paths=args.refuse_long_paths)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -81,6 +85,22 @@ def _lock(warehouse: Warehouse, args: Namespace) -> None:
     catalog.set_file_locks(warehouse, F.expr(args.condition), locked=not args.unlock)
 
 
+def _close_books(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Lock the files whose bars all precede a cutoff, and list those that this run locked."""
+    return catalog.lock_history(warehouse, args.cutoff).where("action = 'locked'")
+
+
+def _restatements(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Store and list the bars that differ between the files that two deliveries share."""
+    return ingest.find_restatements(warehouse, *(LandingFolder(warehouse.spark, root) for root in (args.old, args.new)))
+
+
+def _admit(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage the sound rows of some Parquet files, and quarantine the others with the reason."""
+    stage = _STAGES[args.stage]
+    admission.admit_batch(warehouse, stage, read_parquet(warehouse.spark, stage.schema, args.batch))
+
+
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Register, validate and merge the new files of one feed, or of all."""
     landing = LandingFolder(warehouse.spark, args.landing)
@@ -99,8 +119,10 @@ def _stage(warehouse: Warehouse, args: Namespace) -> None:
 
 def _watch(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest a feed's files as a stream: those that arrived since the last run or, with --every, for good."""
-    landing = LandingFolder(warehouse.spark, args.landing)
-    catch_up(warehouse, landing, _FEEDS[args.feed], args.files_per_batch, args.every)
+    landing, feed = LandingFolder(warehouse.spark, args.landing), _FEEDS[args.feed]
+    catch_up(warehouse, landing, feed, args.files_per_batch)
+    if args.every:
+        keep_watching(warehouse, landing, feed, args.every).awaitTermination()
 
 
 def _follow(warehouse: Warehouse, args: Namespace) -> None:
@@ -121,13 +143,19 @@ def _nightly(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _repair(warehouse: Warehouse, args: Namespace) -> None:
-    """Fill in missing symbol sources, remove repeated bars, or fold unknown symbols into real listings."""
+    """Fill in missing symbol sources, fold unknown symbols into real listings, remove repeated bars, or do all."""
     _REPAIRS[args.what](warehouse)
 
 
-def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Rewrite a table, or one year of the bars, into few and well-sorted files."""
-    maintenance.compact(warehouse, DECLARED_TABLES[args.table], args.year)
+def _compact(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Rewrite a table, or some years of the bars, into few and well-sorted files."""
+    return maintenance.compact(warehouse, DECLARED_TABLES[args.table], args.year)
+
+
+def _superseded(warehouse: Warehouse, args: Namespace) -> None:
+    """List the storage files that the latest version doesn't use, and that can be removed while no job runs."""
+    for path in maintenance.superseded_files(warehouse):
+        print(path)
 
 
 def _check(warehouse: Warehouse, args: Namespace) -> None:
@@ -186,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     command(_create, "location")("--snapshot", help="a folder of <table>.parquet to start from")
-    command(_rebuild, "location", "landing")
+    command(_rebuild, "location", "landing")("--refuse-long-paths", action="store_true", help="over 255 characters")
     command(_validate, "landing", "errors")
     command(_query, "snapshot")("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     command(_ingest, "warehouse", "landing")("--feed", choices=_FEEDS)
@@ -198,6 +226,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_price_history, "warehouse", "company")
     command(_export, "warehouse", "table")("--version", type=int)
     command(_history, "warehouse")
+    command(_superseded, "warehouse")
+    command(_close_books, "warehouse")("cutoff", type=date.fromisoformat)
+    command(_restatements, "warehouse", "old", "new")
+
+    add = command(_admit, "warehouse")
+    add("stage", choices=_STAGES)
+    add("batch", nargs="+", metavar="PATH")
 
     add = command(_add_source, "warehouse", "name")
     add("--id", type=int)
@@ -222,7 +257,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_compact, "warehouse")
     add("table", choices=DECLARED_TABLES)
-    add("--year", type=int)
+    add("--year", type=int, nargs="+")
 
     add = command(_top_movers, "warehouse")
     add("exchange", help="code or id")

@@ -1,68 +1,90 @@
-"""Exact arithmetic on ``decimal(38,8)`` amounts.
+"""Exact arithmetic on ``decimal(38,8)`` amounts, over the type's whole range.
 
 At full precision Spark makes room for a carry by rounding decimal places away, so that a move from
-0.00000003 to 0.00000005 would come out as no move at all. The helpers here count in *units* of 0.00000001
-instead: whole numbers have no places to lose. Amounts of 10^24 and more have no count of units; they are
-handled approximately rather than failing the job.
+0.00000003 to 0.00000005 would come out as no move at all. The helpers here work on whole numbers instead,
+which have no places to lose: *units* of 0.00000001, or an amount's whole part and its fraction apart.
+They never negate an amount, as Spark rounds that to 34 digits. Amounts are given as column names or SQL.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNITS_PER_ONE = 10**8
-_WHOLE = "decimal(38,0)"
+_MILLION = 10**6
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _whole_part(amount: str) -> str:
+    return f"if({amount} < 0, ceil({amount}), floor({amount}))"
 
 
-def units(amount: Column | str) -> Column:
-    """The amount as a whole number of units, with six digits to spare for sums and multiples."""
-    return F.try_multiply(amount, F.lit(_UNITS_PER_ONE)).cast(_WHOLE)
+def _fraction_units(amount: str) -> str:
+    return f"bigint({amount} % 1 * {_UNITS_PER_ONE})"
 
 
-def exactly(test: Callable[..., Column], *amounts: Column | str) -> Column:
-    """Apply ``test``, a comparison between whole multiples of the amounts, without rounding."""
-    approximate = [_column(amount).cast("double") for amount in amounts]
-    return F.coalesce(test(*map(units, amounts)), test(*approximate))
+def _units(amount: str) -> str:
+    return f"({_whole_part(amount)} * {_UNITS_PER_ONE} + {_fraction_units(amount)})"
 
 
-def difference(amount: Column | str, less: Column | str) -> Column:
-    """``amount - less`` with all eight decimal places."""
-    narrow = _column(amount).try_cast("decimal(37,8)") - _column(less).try_cast("decimal(37,8)")
-    return F.coalesce(narrow, F.try_subtract(amount, less).try_cast("decimal(38,8)"))
+def _sign_of_sum(*terms: tuple[int | str, str]) -> str:
+    rough = [f"double({amount}) * ({factor})" for factor, amount in terms]
+    total, magnitude = " + ".join(rough), " + ".join(f"abs({term})" for term in rough)
+    wholes = " + ".join(f"{_whole_part(amount)} * ({factor})" for factor, amount in terms)
+    fractions = " + ".join(f"{_fraction_units(amount)} * ({factor})" for factor, amount in terms)
+    # Beyond a billion the whole parts outweigh any fractions, so the rest fits a long.
+    exact = f"bigint(greatest(least({wholes}, {10**9}), {-(10**9)})) * {_UNITS_PER_ONE} + {fractions}"
+    return f"if(abs({total}) > 1e-12 * ({magnitude}), signum({total}), signum({exact}))"
 
 
-def ratio(amount: Column | str, base: Column | str) -> Column:
-    """``amount / base`` as a double. Dividing whole numbers gives equal ratios the same double."""
-    top, bottom = (F.rint(_column(value).cast("double") * _UNITS_PER_ONE) for value in (amount, base))
-    return F.try_divide(top, bottom)
+def sign_of_sum(*terms: tuple[int, str]) -> Column:
+    """The exact sign, -1, 0 or 1, of a sum of amounts, each times a whole factor of up to ten million.
 
+    Doubles settle it where they are far from zero, and decimal arithmetic is spent only on the rest.
+    """
+    return F.expr(_sign_of_sum(*terms))
 
-def _divide_whole(dividend: Column, divisor: Column) -> tuple[Column, Column]:
-    """Quotient, truncated toward zero, and remainder. Spark's ``div`` would overflow at 19 digits."""
-    remainder = F.try_mod(dividend, divisor)
-    return F.try_divide(dividend - remainder, divisor), remainder
 
+def difference(amount: str, less: str) -> Column:
+    """``amount - less`` with all eight decimal places; null if that doesn't fit the type."""
+    narrow = f"try_cast({amount} AS decimal(37,8)) - try_cast({less} AS decimal(37,8))"
+    units = f"{_units(amount)}, {_units(less)}"
+    return F.expr(f"coalesce({narrow}, try_cast(string(try_subtract({units})) || 'E-8' AS decimal(38,8)))")
 
-def growth(start: Column | str, end: Column | str) -> Column:
-    """``(end - start) / start`` truncated toward zero to six places; null if ``start`` is zero."""
-    whole, rest = _divide_whole(units(end) - units(start), units(start))
-    millionths, _ = _divide_whole(rest * 10**6, units(start))
-    rounded = F.try_divide(F.try_subtract(end, start), start)
-    return F.coalesce(*(value.try_cast("decimal(38,6)") for value in (whole + millionths / 10**6, rounded)))
+
+def ratio(amount: Column | str, base: Column | str) -> Column:
+    """``amount / base`` as a double. Dividing whole numbers gives equal ratios the same double."""
+    columns = (F.expr(value) if isinstance(value, str) else value for value in (amount, base))
+    return F.try_divide(*(F.rint(column.cast("double") * _UNITS_PER_ONE) for column in columns))
 
 
-def fraction_digits(part: Column | str, whole: Column | str) -> Column:
-    """The first 48 decimal places of ``part / whole``, by long division, as a value to sort by.
+def growth(start: str, end: str) -> Column:
+    """``(end - start) / start`` truncated toward zero to six places; null if ``start`` is zero.
+
+    The whole part of ``end / start`` comes from dividing units. Its millionths are guessed with doubles, and an
+    exact comparison tells whether the guess is just above, at or just below the truth.
+    """
+    whole = f"abs(try_divide({_units(end)} - {_units('rest')}, {_units(start)}))"
+    below = f"({whole} + (guess - int(side < 0)) * 0.000001)"
+    truncated = f"if(({start} < 0) != ({end} < 0), -1 - below, below - 1 + int(below < 1 AND side != 0) * 0.000001)"
+    steps = {
+        "rest": f"try_mod({end}, {start})",
+        "guess": f"int(rint(abs(try_divide(double(rest), double({start}))) * {_MILLION}))",
+        "side": _sign_of_sum((f"{_MILLION} * int(signum(rest))", "rest"), (f"-guess * int(signum({start}))", start)),
+        "below": below,
+    }
+    # SQL has no local names. A one-element transform binds each step, so that it is computed once.
+    for name, value in reversed(steps.items()):
+        truncated = f"transform(array({value}), {name} -> {truncated})[0]"
+    return F.expr(truncated).try_cast("decimal(38,6)")
+
+
+def fraction_digits(part: str, whole: str) -> Column:
+    """The first 48 decimal places of ``part / whole``, both positive, by long division, as a value to sort by.
 
     That tells apart any two different fractions of amounts below 10^16, where doubles would tie.
     """
-    divisor, remainder, groups = units(whole), units(part), []
+    divisor, remainder, groups = F.expr(_units(whole)), F.expr(_units(part)), []
     for _ in range(4):
-        digits, remainder = _divide_whole(F.try_multiply(remainder, F.lit(10**12)), divisor)
-        groups.append(digits)
+        dividend = F.try_multiply(remainder, F.lit(10**12))
+        remainder = F.try_mod(dividend, divisor)
+        groups.append(F.try_divide(dividend - remainder, divisor))
     return F.array(*groups)

@@ -1,18 +1,20 @@
 """Merging screened price rows into bars. All price feeds share these steps and differ only in their rules."""
 
+from collections import defaultdict
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.lineage import with_lock_state
 from closebook.operators.merging import overwrite, pair_up, unmatched
-from closebook.operators.prefilter import near_keys
-from closebook.operators.relational import last_per_key, on_days, rows_per_day
+from closebook.operators.relational import SourceDays, last_per_key, on_source_days
 from closebook.operators.screening import COIN_NAME, loadable
+from closebook.operators.skew import lookup
 from closebook.operators.symbol_merge import BY_LISTING, BY_TICKER, unseen_symbols, with_ticker
 from closebook.schema import AUDIT, BAR_KEY, MEASURES, PRICES
-from closebook.scratch import materialize
+from closebook.scratch import materialize, materialize_observing
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,7 @@ class PriceRules:
     """How one feed's rows become bars.
 
     listing_key: what a row is matched to symbols by. By ticker alone, it reaches every listing of the ticker.
-    precedence: of rows for the same source, listing and day, the last in this order wins.
+    by_period_end: of rows for the same source, listing and day, the latest ``end_ts`` wins before all else.
     measures: what the feed supplies; other measures of a stored bar stay.
     skip_unchanged: leave a bar alone if neither a measure nor its file would change.
     add_bars: whether days that are not stored yet are added.
@@ -30,7 +32,7 @@ class PriceRules:
     """
 
     listing_key: tuple[str, ...] = BY_TICKER
-    precedence: tuple[str, ...] = ("row_id",)
+    by_period_end: bool = False
     measures: tuple[str, ...] = MEASURES
     skip_unchanged: bool = False
     add_bars: bool = True
@@ -38,6 +40,11 @@ class PriceRules:
     symbol_from_any_row: bool = False
     symbol_name: str | None = None
 
+    @property
+    def precedence(self) -> list[str]:
+        """Of rows for one bar, the last in this order wins. See ``with_sending`` for ``sent``."""
+        return ["end_ts"] * self.by_period_end + ["sent", "row_id"]
+
     @property
     def written(self) -> list[str]:
         """The columns that a winning row gives to a bar."""
@@ -48,7 +55,7 @@ EOD_RULES = PriceRules(listing_key=BY_LISTING, skip_unchanged=True)
 EOD_BY_TICKER_RULES = PriceRules()
 HISTORY_RULES = PriceRules(symbol_from_last_row=True)
 HISTORY_REFRESH_RULES = PriceRules(symbol_from_last_row=True, add_bars=False)
-COIN_RULES = PriceRules(precedence=("end_ts", "row_id"), measures=(*PRICES, "volume"), symbol_name=COIN_NAME)
+COIN_RULES = PriceRules(by_period_end=True, measures=(*PRICES, "volume"), symbol_name=COIN_NAME)
 STAGED_COIN_RULES = replace(COIN_RULES, symbol_from_any_row=True)
 
 # A staged row may reach several bars. It is reported under the first of these that happens to any of them.
@@ -61,11 +68,26 @@ def new_symbols(symbols: DataFrame, screened: DataFrame, rules: PriceRules) -> D
     return unseen_symbols(symbols, rows, rules.listing_key, rules.symbol_from_last_row, rules.symbol_name)
 
 
-def incoming_bars(symbols: DataFrame, screened: DataFrame, rules: PriceRules) -> DataFrame:
-    """The winning row per source, listing and day, once per matching symbol or else with a null ``symbol_id``."""
+def with_sending(rows: DataFrame, deliveries: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``sent``, the time and path under which the vendor wrote the row's file; null if no feed brought it."""
+    sendings = deliveries.where("file_id IS NOT NULL").selectExpr("file_id", "struct(modified_at, path) AS sent")
+    return lookup(rows, sendings, "file_id", spread_by, "left")
+
+
+def incoming_bars(symbols: DataFrame, screened: DataFrame, rules: PriceRules) -> tuple[DataFrame, SourceDays]:
+    """The winning row per source, listing and day, once per matching symbol or else with a null ``symbol_id``.
+
+    Beside them come their sources and days, which are all that has to be read of the stored bars.
+    """
     key = ["source_id", *rules.listing_key, "trade_date"]
-    rows = loadable(screened).selectExpr(*key, *rules.precedence, *rules.written)
-    return _with_symbol_id(last_per_key(rows, key, rules.precedence), symbols, rules)
+    order = [name for name in rules.precedence if name in screened.columns]
+    winners = last_per_key(loadable(screened).selectExpr(*key, *order, *rules.written), key, order)
+    listed = _with_symbol_id(winners, symbols, rules)
+    incoming, found = materialize_observing(listed, pairs="collect_set(struct(source_id, trade_date))")
+    days = defaultdict(set)
+    for pair in found["pairs"]:
+        days[pair["source_id"]].add(date.fromisoformat(pair["trade_date"]))
+    return incoming, days
 
 
 def _with_symbol_id(rows: DataFrame, symbols: DataFrame, rules: PriceRules) -> DataFrame:
@@ -75,30 +97,23 @@ def _with_symbol_id(rows: DataFrame, symbols: DataFrame, rules: PriceRules) -> D
 def match_bars(bars: DataFrame, incoming: DataFrame, files: DataFrame, rules: PriceRules) -> DataFrame:
     """The stored bars that an incoming one is about, as it would leave them, with its ``row_id``.
 
-    ``action`` says whether the bar is indeed ``updated``, or is ``locked`` or ``unchanged``. The join is an
-    inner one so that Spark may broadcast a small batch, leaving the stored bars unshuffled, and may split a
-    key under which very many bars are stored.
+    ``action`` says whether the bar is indeed ``updated``, or is ``locked`` or ``unchanged``. If both sides have
+    ``sent``, a bar whose own record comes later than the incoming one is unchanged, whichever arrived first.
+    The join is an inner one so that Spark may broadcast a small batch, leaving the stored bars unshuffled.
     """
-    paired = with_lock_state(pair_up(bars, incoming.where("symbol_id IS NOT NULL"), BAR_KEY), files)
+    paired = pair_up(bars, incoming.where("symbol_id IS NOT NULL"), BAR_KEY)
+    paired = with_lock_state(paired, files, "bar_id", hot_in=bars)
     same = " AND ".join(f"{name} <=> new.{name}" for name in ("file_id", *rules.measures))
+    own, other = ("struct(" + ", ".join(side + name for name in rules.precedence[:-1]) + ")" for side in ("", "new."))
+    is_later = f"sent IS NOT NULL AND new.sent IS NOT NULL AND {own} > {other}" if "sent" in bars.columns else "false"
     action = f"""CASE WHEN file_locked IS NOT FALSE THEN 'locked'
                       WHEN {same if rules.skip_unchanged else "false"} THEN 'unchanged'
+                      WHEN {is_later} THEN 'unchanged'
                       ELSE 'updated' END AS action"""
-    decided = paired.selectExpr(*bars.columns, "new", "new.row_id", "file_id AS stored_file_id", action)
+    decided = paired.selectExpr(*bars.columns, "new", "new.row_id", action)
     return overwrite(decided, rules.written)
 
 
-def spare_later_deliveries(matched: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Leave a bar unchanged if the vendor wrote its file after the incoming one, whichever arrived first."""
-    sent = deliveries.selectExpr("file_id", "struct(modified_at, path) AS sent")
-    return (
-        matched.join(sent, "file_id", "left")
-        .join(sent.toDF("stored_file_id", "stored_sent"), "stored_file_id", "left")
-        .withColumn("action", F.expr("if(action = 'updated' AND stored_sent > sent, 'unchanged', action)"))
-        .drop("sent", "stored_sent")
-    )
-
-
 def new_bars(incoming: DataFrame, matched: DataFrame, added_symbols: DataFrame, rules: PriceRules) -> DataFrame:
     """The incoming bars that match no stored one, those of just added symbols among them."""
     of_stored = unmatched(incoming.where("symbol_id IS NOT NULL"), matched, BAR_KEY)
@@ -112,9 +127,8 @@ def preview_actions(
     screened: DataFrame, symbols: DataFrame, bars: DataFrame, files: DataFrame, rules: PriceRules
 ) -> DataFrame:
     """What a load would do with each staged row, worked out by the load's own steps."""
-    incoming = materialize(incoming_bars(symbols, screened, rules))
-    days = rows_per_day(incoming)
-    stored = near_keys(on_days(bars, days), incoming, BAR_KEY, sum(days.values()))
+    incoming, days = incoming_bars(symbols, screened, rules)
+    stored = on_source_days(bars, days)
     matched = materialize(match_bars(stored, incoming, files, rules).select(*BAR_KEY, "row_id", "action"))
     added = unmatched(incoming, matched, BAR_KEY).selectExpr("row_id", "'inserted' AS action")
     winners = (

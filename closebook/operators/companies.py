@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.text import company_key, normalized
-from closebook.operators.prefilter import near_ids
+from closebook.operators.relational import near_ids
+from closebook.operators.skew import lookup
 
 
 def bar_count(bars: DataFrame) -> DataFrame:
@@ -40,11 +41,11 @@ def price_history(
     """Every bar of the listings named ``company``, with its exchange and source, in date order."""
     listings = symbols.where(normalized("name") == normalized(F.lit(company)))
     measures = ("open", "close", "high", "low", "volume")
+    codes = exchanges.selectExpr("exchange_id", "code AS exchange_code")
+    listed = listings.select("symbol_id", "exchange_id", "name").join(codes, "exchange_id")
+    own = lookup(near_ids(bars, listings.select("symbol_id")), listed, "symbol_id", spread_by="bar_id")
     return (
-        near_ids(bars, listings.select("symbol_id"))
-        .join(listings.select("symbol_id", "exchange_id", "name"), "symbol_id")
-        .join(exchanges.selectExpr("exchange_id", "code AS exchange_code"), "exchange_id")
-        .join(sources.selectExpr("source_id", "name AS source_name"), "source_id")
+        lookup(own, sources.selectExpr("source_id", "name AS source_name"), "source_id", spread_by="bar_id")
         .select("bar_id", "exchange_code", "source_name", "name", "trade_date", *measures)
         .orderBy("trade_date", "bar_id")
     )

@@ -22,7 +22,7 @@ def merge_exchanges(exchanges: DataFrame, rows: DataFrame, files: DataFrame) ->
         .withColumnRenamed("name", "description")
         .withColumns({name: F.trim(name) for name in ("code", *_TEXTS)})
     )
-    unlocked = unmatched(latest, with_lock_state(stored, files).where("file_locked"), _KEY)
+    unlocked = unmatched(latest, with_lock_state(stored, files, "exchange_id").where("file_locked"), _KEY)
     return Merge(
         inserts=unmatched(latest, stored, _KEY).withColumn("wiki_url", F.lit(None).cast("string")),
         updates=overwrite(pair_up(stored, unlocked, _KEY), [*_TEXTS, *_FIGURES, *LINEAGE]),

@@ -10,6 +10,7 @@ from closebook.functions.text import normalized
 from closebook.operators.graphs import ancestors
 from closebook.operators.numbering import number_in_groups
 from closebook.operators.relational import union_all
+from closebook.operators.skew import lookup
 
 
 def path_parts(files: DataFrame) -> DataFrame:
@@ -33,9 +34,19 @@ def file_exchanges(files: DataFrame, exchanges: DataFrame, code_in: Callable[[st
     return named.join(codes, "exchange_code", "left")
 
 
-def with_lock_state(rows: DataFrame, files: DataFrame) -> DataFrame:
+def with_lock_state(rows: DataFrame, files: DataFrame, spread_by: str, hot_in: DataFrame | None = None) -> DataFrame:
     """Add ``file_locked``: whether the row's current file is locked, or null if it has no registered file."""
-    return rows.join(files.selectExpr("file_id", "is_locked AS file_locked"), "file_id", "left")
+    return lookup(rows, files.selectExpr("file_id", "is_locked AS file_locked"), "file_id", spread_by, "left", hot_in)
+
+
+def rows_per_file(bars: DataFrame, symbols: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Per ``file_id``: the span of its bars, and how many ``bars``, ``symbols`` and ``exchanges`` carry it."""
+    undated = {"symbols": symbols, "exchanges": exchanges}
+    rows = [bars.selectExpr("file_id", "trade_date", "'bars' AS kind")]
+    rows += [table.selectExpr("file_id", "NULL AS trade_date", f"'{kind}' AS kind") for kind, table in undated.items()]
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("bars", *undated)]
+    span = F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")
+    return union_all(rows).groupBy("file_id").agg(*span, *counts)
 
 
 def lock_coverage(bars: DataFrame, symbols: DataFrame, exchanges: DataFrame, files: DataFrame) -> DataFrame:
@@ -46,7 +57,7 @@ def lock_coverage(bars: DataFrame, symbols: DataFrame, exchanges: DataFrame, fil
     )
     per_file = lineage.groupBy(*lineage.columns).agg(F.count("*").alias("n"))
     return (
-        with_lock_state(per_file, files)
+        per_file.join(files.selectExpr("file_id", "is_locked AS file_locked"), "file_id", "left")
         .groupBy("table_name", "source_id")
         .agg(
             F.expr("sum(n) AS total_rows"),

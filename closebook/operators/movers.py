@@ -4,6 +4,7 @@ The two days are found first, from symbol ids and dates alone. Prices are then r
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,12 +14,14 @@ from closebook.functions.dates import Lookback
 from closebook.functions.decimals import difference, growth
 from closebook.functions.text import normalized
 from closebook.operators.relational import lowest, on_days, rows_per_day
+from closebook.operators.skew import lookup
 from closebook.operators.trading_days import latest_days, lookback_windows, month_end_days, trading_days
 from closebook.schema import PRICES
 from closebook.scratch import materialize
 
 _QUOTED = (*PRICES, "volume")
 _SIDES = {"historic": "historic_date", "current": "most_recent_date"}
+_FIRST_MARGIN_DAYS = 14
 
 
 def resolve_exchange(exchanges: DataFrame, code_or_id: str | int) -> int:
@@ -42,20 +45,26 @@ def top_movers(
     interval: int,
     min_price: Decimal | int = 0,
     calendar: DataFrame | None = None,
+    span: tuple[date, date] | None = None,
 ) -> DataFrame:
     """One exchange's ``count`` best tickers over the look-back that ends on its last trading day, best first.
 
     A ticker needs a bar on both days, and one of its eight prices must reach ``min_price``. ``percent_growth``
-    is a fraction: 0.5 means +50%. An up-to-date trading ``calendar`` saves the scan that finds the days.
+    is a fraction: 0.5 means +50%. An up-to-date trading ``calendar`` saves the search for the days. Failing that,
+    a ``span`` of dates that all bars lie in tells the search where to start.
     """
     _check_count(count)
     lookback = Lookback(unit, interval)
     on_exchange = F.col("exchange_id") == resolve_exchange(exchanges, exchange)
     listed = symbols.where(on_exchange)
-    days = trading_days(bars, listed) if calendar is None else calendar.where(on_exchange)
-    window = _windows(days, latest_days(days), {"": lookback}).select(*_SIDES.values()).first()
-    dates = {name: F.lit(window[name] if window else None).cast("date") for name in _SIDES.values()}
-    quotes = endpoint_quotes(on_days(bars, window or ()), listed).withColumns(dates)
+    if calendar is None:
+        span = span or bars.agg(F.min("trade_date"), F.max("trade_date")).first()
+        window = _search_window(bars, listed, lookback, span)
+    else:
+        window = _last_window(calendar.where(on_exchange), lookback)
+    dates = {name: F.lit(day).cast("date") for name, day in zip(_SIDES.values(), window)}
+    is_usable = window[0] is not None and window[0] < window[1]
+    quotes = endpoint_quotes(on_days(bars, window if is_usable else ()), listed).withColumns(dates)
     best = _moves(quotes, ["exchange_id"], min_price).orderBy(*_best_first()).limit(count)
     return _placed(best, ["exchange_id"]).drop("exchange_id").orderBy("place")
 
@@ -83,7 +92,33 @@ def endpoint_quotes(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Bars with their listing's exchange, normalized ticker and name. The ticker stands in for a missing name."""
     ticker = normalized("symbol")
     named = symbols.select("symbol_id", "exchange_id", ticker.alias("symbol"), F.coalesce("name", ticker).alias("name"))
-    return bars.select("bar_id", "source_id", "symbol_id", "trade_date", *_QUOTED).join(named, "symbol_id")
+    return lookup(bars.select("bar_id", "source_id", "symbol_id", "trade_date", *_QUOTED), named, "symbol_id", "bar_id")
+
+
+def bar_preference() -> Column:
+    """Of a ticker's bars of one day, the one for which this is greatest counts."""
+    return F.struct(lowest("source_id"), lowest("symbol_id"), "bar_id")
+
+
+def _last_window(dated: DataFrame, lookback: Lookback) -> tuple[date | None, date | None]:
+    """The last ``trade_date`` that the look-back reaches, and the last of all. The calendar bounds the set of days."""
+    days = dated.agg(F.collect_set("trade_date").alias("days"), F.max("trade_date").alias("end"))
+    return tuple(days.select(F.array_max(F.filter("days", lambda day: day <= lookback.before("end"))), "end").first())
+
+
+def _search_window(bars: DataFrame, listed: DataFrame, lookback: Lookback, span: Sequence[date | None]) -> tuple:
+    """``_last_window`` from the newest bars and those a look-back before them, widening both until it is certain."""
+    (oldest, newest), margin = span, _FIRST_MARGIN_DAYS
+    while newest:
+        margin = min(margin, (newest - oldest).days)
+        recent, day = newest - timedelta(margin), F.col("trade_date")
+        earlier = day.between(F.date_sub(lookback.before(F.lit(recent)), margin), lookback.before(F.lit(newest)))
+        near = bars.where((day >= recent) | earlier)
+        start, end = _last_window(lookup(near, listed.select("symbol_id"), "symbol_id", "bar_id", "semi"), lookback)
+        if recent == oldest or start and end >= recent:
+            return start, end
+        margin *= 8
+    return None, None
 
 
 def _check_count(count: int) -> None:
@@ -105,13 +140,14 @@ def _rank_windows(
     """Spark applies the limit on ``place`` within each task as well, before a large exchange is shuffled."""
     endpoints = materialize(windows.withColumn("trade_date", F.explode(F.array(*_SIDES.values()))))
     quotes = endpoint_quotes(on_days(bars, rows_per_day(endpoints)), symbols)
-    moves = _moves(quotes.join(endpoints, ["exchange_id", "trade_date"]), ["exchange_id", "lookback"], min_price)
+    framed = lookup(quotes, endpoints, ["exchange_id", "trade_date"], spread_by="bar_id")
+    moves = _moves(framed, ["exchange_id", "lookback"], min_price)
     return _placed(moves, ["exchange_id", "lookback", "most_recent_date"]).where(F.col("place") <= count)
 
 
 def _moves(quotes: DataFrame, window: Sequence[str], min_price: Decimal | int) -> DataFrame:
     """Pick each ticker's bar on either date, and pair them, in a single aggregation."""
-    preference = F.struct(lowest("source_id"), lowest("symbol_id"), "bar_id")
+    preference = bar_preference()
     picks = [
         F.max_by(F.struct("name", *_QUOTED), F.when(F.col("trade_date") == F.col(day), preference)).alias(side)
         for side, day in _SIDES.items()

@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.decimals import exactly
+from closebook.functions.decimals import sign_of_sum
 from closebook.functions.paths import is_valid_path
 from closebook.functions.text import normalized
 from closebook.operators.relational import union_all
+from closebook.operators.skew import lookup
 from closebook.schema import (
     BAR_KEY,
     BARS,
@@ -21,6 +22,7 @@ from closebook.schema import (
     UNKNOWN_TYPE,
     Table,
 )
+from closebook.scratch import materialize
 
 Reader = Callable[[Table], DataFrame]
 
@@ -33,7 +35,6 @@ _FOREIGN_KEYS = {
     "symbol_id": "symbol_id",
     "type_id": "type_id",
 }
-_UNLIMITED_TEXTS = ("description", "url", "wiki_url")
 _BAR_RULES = {
     "missing_price": "open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL",
     "nonpositive_price": "least(open, high, low, close) <= 0",
@@ -112,15 +113,34 @@ def _constraints(table: Table) -> list[tuple[str, str, Column]]:
     for field in table.schema:
         if field.name == "file_name":
             constraints.append((field.name, "bad_name", ~is_valid_path(field.name)))
-        elif field.dataType == TEXT and field.name not in _UNLIMITED_TEXTS:
+        elif field.dataType == TEXT and field.name not in table.long_texts:
             constraints.append((field.name, "too_long", F.expr(f"length({field.name}) > {MAX_TEXT_LENGTH}")))
     return constraints
 
 
-def with_faults(rows: DataFrame, table: Table) -> DataFrame:
-    """Add ``faults``, such as ``close missing``: the constraints of ``table`` that a row breaks, if any."""
-    faults = [F.when(broken, f"{column} {fault}") for column, fault, broken in _constraints(table)]
-    return rows.withColumn("faults", F.array_compact(F.array(*faults)))
+def with_refusals(
+    rows: DataFrame, stage: Table, sources: DataFrame, files: DataFrame, used_ids: DataFrame | None = None
+) -> DataFrame:
+    """The columns of ``stage`` and the first ``reason`` not to stage a row, or null if there is none.
+
+    The reasons are ``unknown_source``, ``unknown_file``, ``too_long``, ``missing`` and ``repeated_id``, the last
+    for all rows that share a ``row_id`` with another or with ``used_ids``. A null reference is no reason.
+    """
+    rows = rows.select(*stage.columns)
+    ids = rows.select("row_id") if used_ids is None else rows.select("row_id").union(used_ids)
+    repeated = materialize(ids.groupBy("row_id").count().where("count > 1"))
+    marks = {"source_id": sources, "file_id": files, "row_id": repeated}
+    marked = rows.withColumn("_spread", F.xxhash64(*stage.columns))
+    for key, table in marks.items():
+        marked = lookup(marked, table.selectExpr(key, f"true AS _has_{key}"), key, "_spread", "left", hot_in=rows)
+    constraints = sorted(_constraints(stage), key=lambda constraint: constraint[1] == "missing")
+    reasons = [
+        F.expr("if(source_id IS NOT NULL AND _has_source_id IS NULL, 'unknown_source', NULL)"),
+        F.expr("if(file_id IS NOT NULL AND _has_file_id IS NULL, 'unknown_file', NULL)"),
+        *(F.when(broken, fault) for _, fault, broken in constraints),
+        F.expr("if(_has_row_id, 'repeated_id', NULL)"),
+    ]
+    return marked.select(*stage.columns, F.coalesce(*reasons).alias("reason"))
 
 
 def constraint_report(rows: DataFrame, table: Table) -> DataFrame:
@@ -146,12 +166,9 @@ def plausible_bars(bars: DataFrame) -> DataFrame:
 def implausible_bars(bars: DataFrame, files: DataFrame) -> DataFrame:
     """One row per bar and rule that it breaks, with the name of the file it came from."""
     broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in _BAR_RULES.items())
-    return (
-        bars.where(_BREAKS_A_RULE)
-        .selectExpr("bar_id", f"explode(array_compact(array({broken}))) AS rule", "symbol_id", "trade_date", "file_id")
-        .join(files.select("file_id", "file_name"), "file_id", "left")
-        .drop("file_id")
-    )
+    findings = bars.where(_BREAKS_A_RULE).selectExpr("*", f"explode(array_compact(array({broken}))) AS rule")
+    named = lookup(findings, files.select("file_id", "file_name"), "file_id", "bar_id", "left")
+    return named.select("bar_id", "rule", "symbol_id", "trade_date", "file_name")
 
 
 def source_discrepancies(bars: DataFrame, percent: int = 1) -> DataFrame:
@@ -162,11 +179,13 @@ def source_discrepancies(bars: DataFrame, percent: int = 1) -> DataFrame:
     closes = bars.dropna(subset=[*BAR_KEY, "close"]).groupBy(*BAR_KEY).agg(F.max_by("close", "bar_id").alias("close"))
     day = ["symbol_id", "trade_date"]
     first, second = (closes.selectExpr(*day, f"source_id AS source_{side}", f"close AS close_{side}") for side in "ab")
-    apart = exactly(lambda a, b: F.abs(a - b) * 100 > F.greatest(F.abs(a), F.abs(b)) * percent, "close_a", "close_b")
-    gap = "abs(double(close_a) - double(close_b)) / double(greatest(abs(close_a), abs(close_b))) AS relative_gap"
+    higher, lower = "greatest(close_a, close_b)", "least(close_a, close_b)"
+    margins = ((100 - percent, higher), (-100, lower)), ((100, higher), (percent - 100, lower))
+    apart = F.least(*(sign_of_sum(*terms) for terms in margins)) > 0
+    gap = "abs(double(close_a) - double(close_b)) / greatest(abs(double(close_a)), abs(double(close_b)))"
     return (
         first.join(second, day)
         .where("source_a < source_b")
         .where(apart)
-        .selectExpr(*day, "source_a", "source_b", "close_a", "close_b", gap)
+        .selectExpr(*day, "source_a", "source_b", "close_a", "close_b", f"{gap} AS relative_gap")
     )

@@ -1,12 +1,17 @@
 """Small relational building blocks."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Per source_id, null included, some of its trade dates.
+SourceDays = Mapping[int | None, Collection[date]]
+
+_MAX_LITERALS = 1000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name."""
@@ -65,7 +70,31 @@ def rows_per_day(rows: DataFrame) -> dict[date, int]:
     return dict(rows.groupBy("trade_date").count().collect())
 
 
+def is_one_of_days(days: Collection[date]) -> str:
+    """SQL that tests ``trade_date`` against literals, which reach the Parquet scan."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return f"trade_date IN ({listed})" if listed else "false"
+
+
 def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    """Keep the given trade dates, by a literal filter that reaches the Parquet scan."""
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return rows.where(f"trade_date IN ({listed})" if listed else "false")
+    """Keep the given trade dates."""
+    return rows.where(is_one_of_days(days))
+
+
+def on_source_days(rows: DataFrame, wanted: SourceDays) -> DataFrame:
+    """Keep each wanted source on its own trade dates."""
+    tests = [
+        f"(source_id {'IS NULL' if source_id is None else f'= {source_id}L'} AND {is_one_of_days(days)})"
+        for source_id, days in wanted.items()
+    ]
+    return rows.where(" OR ".join(tests) or "false")
+
+
+def near_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Filter on the one column of ``ids`` by literals, if they are few, so that the scan skips files.
+
+    With more ids all rows pass, so a join must follow in any case.
+    """
+    [column] = ids.columns
+    values = [value for (value,) in ids.take(_MAX_LITERALS + 1)]
+    return rows.where(F.col(column).isin(values)) if len(values) <= _MAX_LITERALS else rows

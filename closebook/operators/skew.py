@@ -22,16 +22,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to a ``table`` with one row, or few, per ``key``.
 
     A table whose files are within the broadcast threshold is simply joined. Otherwise one pass over the key finds
     the hot values, null included. Their rows are dealt out by the column ``spread_by``, over more salts the more
-    they are, and only their table rows are copied.
+    they are, and only their table rows are copied. Where ``rows`` are costly to compute, that pass can be made
+    over the table that their keys come from, ``hot_in``.
     """
     key = [key] if isinstance(key, str) else list(key)
-    salts = None if _fits_a_broadcast(table) else _salts_by_key(rows, key)
+    salts = None if _fits_a_broadcast(table) else _salts_by_key(hot_in or rows, key)
     if not salts:
         return rows.join(table, key, how)
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
@@ -41,7 +47,8 @@ def lookup(
 
 def _fits_a_broadcast(table: DataFrame) -> bool:
     spark = table.sparkSession
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", threshold.lower()).groups()
     limit = int(number) << 10 * " kmgtp".index(unit)
     sizes = (Location(spark, decode_uri(file)).size() for file in table.inputFiles())
     return all(total <= limit for total in accumulate(sizes, initial=0))
@@ -52,7 +59,8 @@ def _salts_by_key(rows: DataFrame, key: list[str]) -> str | None:
 
     Among evenly spaced quantiles of the keys' hashes, a key turns up in proportion to its share of the rows.
     """
-    hashed, count = f"hash({', '.join(f'string({name})' for name in key)})", min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    hashed = f"hash({', '.join(f'string({name})' for name in key)})"
+    count = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     levels = ", ".join(f"{(index + 0.5) / count}D" for index in range(count))
     [quantiles] = rows.selectExpr(f"percentile_approx({hashed}, array({levels}), {4 * count})").first()
     hot = {value: times for value, times in Counter(quantiles).items() if times > 1}

@@ -66,7 +66,7 @@ def merge_manual_lists(symbols: DataFrame, rows: DataFrame, files: DataFrame) ->
     described = rows.select("row_id", *BY_LISTING, F.trim("description").alias("description"), *LINEAGE)
     latest = last_per_key(described, BY_TICKER, ["row_id"])
     differing = pair_up(stored, latest, BY_TICKER).where("description != new.description")
-    unlocked = with_lock_state(differing, files).where("file_locked IS NOT TRUE")
+    unlocked = with_lock_state(differing, files, "symbol_id", hot_in=symbols).where("file_locked IS NOT TRUE")
     return Merge(
         inserts=_as_symbols(unmatched(latest, stored, BY_TICKER), F.col("description")),
         updates=overwrite(unlocked, ["description", "exchange_id", *LINEAGE]),

@@ -51,20 +51,22 @@ def trading_days(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     return _unfold(_exchange_masks(_listed_masks(bars, symbols))).select("exchange_id", "trade_date")
 
 
+def symbols_per_day(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The trading days, each with its ``symbol_count``."""
+    days = _unfold(_listed_masks(bars, symbols)).groupBy("exchange_id", "trade_date")
+    return days.agg(F.count("*").alias("symbol_count"))
+
+
+def with_neighbouring_days(days: DataFrame) -> DataFrame:
+    """Add each trading day's ``previous_date``, and whether it ``is_latest``."""
+    by_date = Window.partitionBy("exchange_id").orderBy("trade_date")
+    before, after = F.lag("trade_date").over(by_date), F.lead("trade_date").over(by_date)
+    return days.withColumns({"previous_date": before, "is_latest": after.isNull()})
+
+
 def trading_calendar(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """The trading days, each with its number of symbols, the trading day before it and whether it is the last."""
-    by_date = Window.partitionBy("exchange_id").orderBy("trade_date")
-    return (
-        _unfold(_listed_masks(bars, symbols))
-        .groupBy("exchange_id", "trade_date")
-        .agg(F.count("*").alias("symbol_count"))
-        .withColumns(
-            {
-                "previous_date": F.lag("trade_date").over(by_date),
-                "is_latest": F.lead("trade_date").over(by_date).isNull(),
-            }
-        )
-    )
+    return with_neighbouring_days(symbols_per_day(bars, symbols))
 
 
 def latest_days(days: DataFrame) -> DataFrame:

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from closebook.audit import Audit
 from closebook.filesystem import read_parquet
 from closebook.functions import paths
+from closebook.operators import restatements
 from closebook.operators.catalog import as_new_files
 from closebook.operators.relational import union_all
+from closebook.operators.skew import lookup
 from closebook.plans import loads
 from closebook.plans.loads import Batch
-from closebook.schema import DATA_FILES, DELIVERIES, QUARANTINE
-from closebook.scratch import materialize, scratch_scope
+from closebook.schema import DATA_FILES, DELIVERIES, MAX_TEXT_LENGTH, QUARANTINE
+from closebook.scratch import materialize, materialize_observing, scratch_scope
 from closebook.sources.change import Change
-from closebook.sources.feeds import SKIPPED, TEXT_FEEDS, Feed
+from closebook.sources.feeds import PRICE_FEEDS, REFUSED, TEXT_FEEDS, UNREAD, Feed
 from closebook.sources.landing import Landing
 from closebook.sources.versions import Tables, Version
 from closebook.sources.warehouse import Warehouse
@@ -37,16 +39,17 @@ _LOAD_OF_STAGE = {
     )
 }
 # The layout is part of a delivery's identity, so a skipped file is taken up once a routing rule covers it.
-_DELIVERY = ["feed", "path", "modified_at", "size_bytes", "layout"]
+_DELIVERY = ["feed", "path", "modified_at", "layout"]
 _ARRIVAL_ORDER = ("modified_at", "path", "member", "member_no")
 
 
 class Delivery(NamedTuple):
-    """A feed's new ``files``, and their ``records`` as ``Feed.read`` gives them."""
+    """A feed's new ``files``, their ``records`` as ``Feed.read`` gives them, and the highest line number."""
 
     feed: Feed
     files: DataFrame
     records: DataFrame
+    longest_file: int
 
 
 def stage_feed(warehouse: Warehouse, landing: Landing, feed: Feed, audit: Audit | None = None) -> Version:
@@ -68,11 +71,17 @@ def ingest_feed(warehouse: Warehouse, landing: Landing, feed: Feed, audit: Audit
 def read_delivery(tables: Tables, landing: Landing, feed: Feed, listing: DataFrame) -> Delivery | None:
     """Read and validate the feed's files in ``listing`` that have not been dealt with, if there are any."""
     dealt_with = tables.read(DELIVERIES).where((F.col("feed") == feed.name) & F.isnull("member"))
-    files = materialize(feed.route(listing).join(dealt_with, _DELIVERY, "left_anti"))
-    if files.isEmpty():
+    pending = feed.route(listing).join(dealt_with, _DELIVERY, "left_anti")
+    files, listed = materialize_observing(pending, files="count(*)", to_read=f"count_if(layout NOT IN {UNREAD})")
+    if not listed["files"]:
         return None
-    rejected_line = F.expr("if(reason IS NULL OR line_no = 0, NULL, line)")
-    return Delivery(feed, files, materialize(feed.read(landing, files).withColumn("line", rejected_line)))
+    records = feed.read(landing, files).withColumn("line", F.expr("if(reason IS NULL OR line_no = 0, NULL, line)"))
+    records, read = materialize_observing(
+        records, files="count_if(line_no = 0 AND member_no = 0)", lines="max(line_no)"
+    )
+    if read["files"] != listed["to_read"]:
+        raise FileNotFoundError(f"Files of the {feed.name} feed went missing while they were read.")
+    return Delivery(feed, files, records, read["lines"] or 0)
 
 
 def load_delivery(change: Change, delivery: Delivery) -> None:
@@ -82,13 +91,15 @@ def load_delivery(change: Change, delivery: Delivery) -> None:
 
 def _accept(change: Change, delivery: Delivery) -> Batch:
     """Register and log the files, quarantine what is invalid, and return the rest as staged rows."""
-    feed, pending, records = delivery
-    is_first_delivery = not change.files(DELIVERIES)
-    rejects = records.where("reason IS NOT NULL").withColumn("line_no", F.expr("nullif(line_no, 0)"))
+    feed, pending, records, block = delivery
+    is_first_delivery = not change.segments(DELIVERIES)
+    rejects = feed.readable(records.where("reason IS NOT NULL"), records)
+    refused = pending.where(F.col("layout") == REFUSED).withColumn("reason", F.lit("long_path"))
+    rejects = rejects.withColumn("line_no", F.expr("nullif(line_no, 0)")).unionByName(refused, allowMissingColumns=True)
     change.log(QUARANTINE, change.audit.stamp(rejects))
-    longest_file = change.background.start(records.agg(F.max("line_no")).first)
 
-    opened = records.where("line_no = 0").select(*_DELIVERY, "member_no", "member", "reason")
+    opened = feed.readable(records.where("line_no = 0"), records)
+    opened = opened.select(*pending.columns, "member_no", "member", "reason")
     first_file_id = change.last_id("file_id") + 1
     files = _register(change, feed, opened)
     file_count = change.last_id("file_id") + 1 - first_file_id
@@ -97,9 +108,8 @@ def _accept(change: Change, delivery: Delivery) -> Batch:
 
     # File ids follow the order of arrival. A block of row ids per file extends that order to the records
     # without sorting them.
-    block = longest_file.result()[0] or 0
     before = change.reserve_ids("row_id", file_count * block)
-    valid = records.where("reason IS NULL AND line_no > 0").join(file_ids, ["path", "member_no"])
+    valid = lookup(records.where("reason IS NULL AND line_no > 0"), file_ids, ["path", "member_no"], "line_no")
     rows = valid.selectExpr(
         "*",
         f"{before}L + (file_id - {first_file_id}L) * {block}L + line_no AS row_id",
@@ -109,7 +119,7 @@ def _accept(change: Change, delivery: Delivery) -> Batch:
         rows=change.audit.stamp(rows).selectExpr(*feed.stage.columns),
         # Landed paths are relative. The loads must see their top folder as a folder like any other.
         files=files.selectExpr("file_id", "concat('/', file_name) AS file_name"),
-        follows_feed=None if is_first_delivery else feed.name,
+        first_delivery=is_first_delivery,
     )
 
 
@@ -122,9 +132,10 @@ def _register(change: Change, feed: Feed, opened: DataFrame) -> DataFrame:
 
 
 def _log_deliveries(change: Change, pending: DataFrame, opened: DataFrame) -> None:
-    read = opened.withColumn("status", F.expr("if(reason IS NULL, 'read', 'unreadable')"))
-    skipped = pending.where(F.col("layout") == SKIPPED).withColumn("status", F.lit(SKIPPED))
-    change.log(DELIVERIES, change.audit.stamp(read.unionByName(skipped, allowMissingColumns=True)))
+    status = f"CASE WHEN reason IS NOT NULL THEN 'unreadable' WHEN length(path) > {MAX_TEXT_LENGTH} THEN 'long_path'"
+    read = opened.withColumn("status", F.expr(f"{status} ELSE 'read' END"))
+    unread = pending.where(F.col("layout").isin(*UNREAD)).withColumn("status", F.col("layout"))
+    change.log(DELIVERIES, change.audit.stamp(read.unionByName(unread, allowMissingColumns=True)))
 
 
 def validate_files(landing: Landing, error_folder: str, feeds: Sequence[Feed] = TEXT_FEEDS) -> DataFrame:
@@ -141,3 +152,23 @@ def validate_files(landing: Landing, error_folder: str, feeds: Sequence[Feed] =
         )
         rejects.write.partitionBy("feed").parquet(error_folder)
     return read_parquet(listing.sparkSession, rejects.schema, [error_folder])
+
+
+def find_restatements(
+    warehouse: Warehouse, old: Landing, new: Landing, feeds: Sequence[Feed] = PRICE_FEEDS
+) -> DataFrame:
+    """Compare the price files that two deliveries both have. Stores and returns ``vendor_restatements``."""
+
+    def quotes(landing: Landing, listing: DataFrame, feed: Feed) -> DataFrame:
+        records = materialize(feed.read(landing, feed.route(listing)).drop("line"))
+        valid = feed.readable(records.where("reason IS NULL AND line_no > 0"), records)
+        return restatements.quoted_bars(valid, feed.stage)
+
+    with warehouse.change("find_restatements") as change:
+        listings = [materialize(landing.list_files([feed.folder for feed in feeds])) for landing in (old, new)]
+        readings = [
+            [change.background.start(quotes, landing, own.join(other, "path", "semi"), feed) for feed in feeds]
+            for landing, own, other in zip((old, new), listings, reversed(listings))
+        ]
+        versions = (union_all(reading.result() for reading in side) for side in readings)
+        return change.publish("vendor_restatements", restatements.restatements(*versions))

@@ -1,11 +1,12 @@
 """Loads: merging a staged batch into the warehouse.
 
-A load reads only the stored bars of its batch's days and hands on only the rows that change. Loading a batch
-a second time leaves every table as it was.
+A load reads only the stored bars of its batch's sources and days, and rewrites only the files that hold a
+corrected one. Loading a batch a second time leaves every table as it was.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,16 +16,17 @@ from closebook.audit import Audit
 from closebook.operators import bar_merge, exchange_merge, screening, symbol_merge
 from closebook.operators.bar_merge import PriceRules
 from closebook.operators.merging import Merge, unmatched
-from closebook.operators.prefilter import near_keys
-from closebook.operators.quality import with_faults
-from closebook.operators.relational import rows_per_day
+from closebook.operators.relational import SourceDays, union_all
 from closebook.operators.screening import loadable
+from closebook.operators.skew import lookup
+from closebook.plans.admission import guard
+from closebook.plans.calendar import keeping_calendar
 from closebook.schema import (
-    BAR_KEY,
     BARS,
     DATA_FILES,
     DELIVERIES,
     EXCHANGES,
+    PERIOD_ENDS,
     STAGE_CRYPTO,
     STAGE_EOD,
     STAGE_EXCHANGES,
@@ -35,7 +37,7 @@ from closebook.schema import (
     UNLOADED_ROWS,
     Table,
 )
-from closebook.scratch import materialize
+from closebook.scratch import materialize, materialize_observing
 from closebook.sources.change import Change
 from closebook.sources.versions import Tables, Version
 from closebook.sources.warehouse import Warehouse
@@ -48,15 +50,17 @@ _BAR_ID_ORDER = ("trade_date", "symbol_id", "source_id")
 class Batch:
     """Staged rows and the registered files they may refer to.
 
-    If they follow earlier deliveries of a feed, no bar is overwritten from a file that is older than its own.
+    If they are the ``first_delivery`` of all, their ids follow the order in which the vendor wrote them, and no
+    stored bar can be later. Otherwise ``deliveries`` is asked for that order.
     """
 
     rows: DataFrame
     files: DataFrame
-    follows_feed: str | None = None
+    first_delivery: bool = False
 
 
-Screen = Callable[[Tables, Batch], DataFrame]
+# From a batch and the exchanges to its screened rows.
+Screen = Callable[[Batch, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -70,9 +74,12 @@ class Load:
 
     def apply(self, change: Change, batch: Batch) -> None:
         """Merge the batch, and report each row that loads nothing once in ``unloaded_rows``."""
-        screened = self.screen(change, batch)
-        unreported = unmatched(self.refused(screened), change.read(UNLOADED_ROWS), UNLOADED_ROWS.columns)
-        change.log(UNLOADED_ROWS, unreported)
+        # On adopted tables the highest ids have to be searched for once, which can go on beside the screening.
+        change.background.start(change.last_id, "row_id")
+        screened, found = materialize_observing(self.screen(batch, change.read(EXCHANGES)), refused="count(reason)")
+        if found["refused"]:
+            unreported = unmatched(self.refused(screened), change.read(UNLOADED_ROWS), UNLOADED_ROWS.columns)
+            change.log(UNLOADED_ROWS, unreported)
         self.merge(change, batch, screened)
 
     def refused(self, screened: DataFrame) -> DataFrame:
@@ -83,50 +90,74 @@ class Load:
 def run_load(warehouse: Warehouse, load: Load, rows: DataFrame | None = None, audit: Audit | None = None) -> Version:
     """Merge staged ``rows``, by default the load's whole staging table, as one all-or-nothing change.
 
-    Rows from elsewhere are refused as a whole if any of them would not fit the staging table.
+    Rows from a caller pass the same ``guard`` as when they are staged: the unsound ones are quarantined.
     """
-    if rows is not None and (misfit := with_faults(rows, load.stage).where("size(faults) > 0").first()):
-        raise ValueError(f"Row {misfit.row_id} does not fit {load.stage.name}: {', '.join(misfit.faults)}.")
     with warehouse.change(load.name, audit) as change:
-        staged = change.read(load.stage) if rows is None else rows.select(*load.stage.columns)
+        staged = change.read(load.stage) if rows is None else guard(change, load.stage, rows)
         load.apply(change, Batch(staged, change.read(DATA_FILES)))
     return warehouse.version
 
 
+def unloadable_rows(tables: Tables) -> DataFrame:
+    """The staged rows that a nightly run would not load. That run adds the staged exchanges before all else."""
+    files, exchanges = tables.read(DATA_FILES), tables.read(EXCHANGES).select("exchange_id", "code")
+    announced = loadable(screening.screen_exchange_lists(tables.read(STAGE_EXCHANGES), files))
+    exchanges = exchanges.union(announced.select("row_id", "code"))
+    screened = ((load, load.screen(Batch(tables.read(load.stage), files), exchanges)) for load in NIGHTLY_LOADS)
+    return union_all(load.refused(rows) for load, rows in screened)
+
+
+def stored_bars(tables: Tables, days: SourceDays, rules: PriceRules, with_records: bool) -> DataFrame:
+    """The bars that a batch may touch and, if wanted, the place of each one's record in the feed's order."""
+    bars = tables.read_source_days(BARS, days)
+    if with_records and rules.by_period_end:
+        ends = tables.read_days(PERIOD_ENDS, set().union(*days.values()))
+        ends = ends.groupBy("file_id", "trade_date").agg(F.max("end_ts").alias("end_ts"))
+        bars = lookup(bars, ends, ["file_id", "trade_date"], "bar_id", "left")
+    return bar_merge.with_sending(bars, tables.read(DELIVERIES), "bar_id") if with_records else bars
+
+
 def _by_rows(screen: Callable[[DataFrame], DataFrame]) -> Screen:
-    return lambda tables, batch: screen(batch.rows)
+    return lambda batch, exchanges: screen(batch.rows)
 
 
 def _by_files(screen: Callable[[DataFrame, DataFrame], DataFrame]) -> Screen:
-    return lambda tables, batch: screen(batch.rows, batch.files)
+    return lambda batch, exchanges: screen(batch.rows, batch.files)
 
 
 def _by_exchanges(screen: Callable[..., DataFrame]) -> Screen:
-    return lambda tables, batch: screen(batch.rows, batch.files, tables.read(EXCHANGES))
+    return lambda batch, exchanges: screen(batch.rows, batch.files, exchanges)
 
 
 def _merge_prices(change: Change, batch: Batch, screened: DataFrame, rules: PriceRules) -> None:
+    by_sending = not batch.first_delivery and bool(change.segments(DELIVERIES))
+    rows = bar_merge.with_sending(screened, change.read(DELIVERIES), "row_id") if by_sending else screened
     symbols = change.read(SYMBOLS)
-    unseen = bar_merge.new_symbols(symbols, screened, rules)
-    added = change.background.start(change.insert, SYMBOLS, unseen, _SYMBOL_ID_ORDER)
+    with keeping_calendar(change) as affected_days:
+        unseen = bar_merge.new_symbols(symbols, screened, rules)
+        added = change.background.start(change.insert, SYMBOLS, unseen, _SYMBOL_ID_ORDER)
+        incoming, days = bar_merge.incoming_bars(symbols, rows, rules)
+        affected_days.update(*days.values())
+
+        stored = stored_bars(change, days, rules, by_sending)
+        matched = materialize(bar_merge.match_bars(stored, incoming, change.read(DATA_FILES), rules))
+        change.update(BARS, matched.where("action = 'updated'"))
+        inserts = bar_merge.new_bars(incoming, matched, added.result(), rules)
+        if rules.by_period_end:
+            _log_period_ends(change, incoming, affected_days)
+        if rules.add_bars:
+            change.insert(BARS, inserts, _BAR_ID_ORDER)
 
-    incoming = materialize(bar_merge.incoming_bars(symbols, screened, rules))
-    days = rows_per_day(incoming)
-    stored = near_keys(change.read_days(BARS, days), incoming, BAR_KEY, sum(days.values()))
-    matched = bar_merge.match_bars(stored, incoming, change.read(DATA_FILES), rules)
-    if batch.follows_feed:
-        deliveries = change.read(DELIVERIES).where(F.col("feed") == batch.follows_feed)
-        matched = bar_merge.spare_later_deliveries(matched, deliveries)
-    matched = materialize(matched)
 
-    inserts = bar_merge.new_bars(incoming, matched, added.result(), rules)
-    change.update(BARS, matched.where("action = 'updated'"), days)
-    if rules.add_bars:
-        change.insert(BARS, inserts, _BAR_ID_ORDER)
+def _log_period_ends(change: Change, incoming: DataFrame, days: set[date]) -> None:
+    """A bar doesn't tell which period it is. Later deliveries must know, to leave it if theirs ended earlier."""
+    if change.segments(DELIVERIES):
+        ends = incoming.select(*PERIOD_ENDS.columns).where("file_id IS NOT NULL")
+        change.append(PERIOD_ENDS, ends.subtract(change.read_days(PERIOD_ENDS, days)))
 
 
 def _merge_histories(change: Change, batch: Batch, screened: DataFrame, rules: PriceRules) -> None:
-    change.update(DATA_FILES, screening.retagged_fund_files(change.read(DATA_FILES)))
+    change.update(DATA_FILES, screening.retagged_fund_files(change.read(DATA_FILES, located=True)))
     _merge_prices(change, batch, screened, rules)
 
 
@@ -143,12 +174,17 @@ def _merge_exchanges(change: Change, batch: Batch, screened: DataFrame) -> None:
 
 def _merge_symbol_lists(change: Change, batch: Batch, screened: DataFrame) -> None:
     merge = symbol_merge.merge_symbol_lists(change.read(SYMBOLS), loadable(screened), change.audit.user)
-    _write_merge(change, SYMBOLS, merge, _SYMBOL_ID_ORDER)
+    with keeping_calendar(change):
+        _write_merge(change, SYMBOLS, merge, _SYMBOL_ID_ORDER)
 
 
 def _merge_manual_lists(change: Change, batch: Batch, screened: DataFrame) -> None:
     merge = symbol_merge.merge_manual_lists(change.read(SYMBOLS), loadable(screened), change.read(DATA_FILES))
-    _write_merge(change, SYMBOLS, merge, _SYMBOL_ID_ORDER)
+    with keeping_calendar(change):
+        change.insert(SYMBOLS, merge.inserts, _SYMBOL_ID_ORDER)
+    # An update may move a symbol, with all its days, to another exchange.
+    with keeping_calendar(change, all_days=True):
+        change.update(SYMBOLS, materialize(merge.updates.select(*SYMBOLS.columns)))
 
 
 LOAD_EXCHANGES = Load("load_exchanges", STAGE_EXCHANGES, _by_files(screening.screen_exchange_lists), _merge_exchanges)

@@ -1,23 +1,30 @@
 """Jobs that check, repair and tidy the stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.audit import Audit
+from closebook.filesystem import Location, decode_uri, escape_glob
 from closebook.operators import quality, repairs
-from closebook.operators.prefilter import near_keys
+from closebook.operators.skew import lookup
 from closebook.operators.symbol_merge import backfilled_sources
-from closebook.schema import BAR_KEY, BARS, DATA_FILES, DATA_TABLES, STAGE_MANUAL, STORED_TABLES, SYMBOLS, Table
+from closebook.plans.calendar import keeping_calendar
+from closebook.schema import BARS, DATA_FILES, DATA_TABLES, STAGE_MANUAL, STORED_TABLES, SYMBOLS, Table
 from closebook.scratch import materialize
-from closebook.sources.versions import DELETED, Version
+from closebook.sources.change import Change
+from closebook.sources.versions import STORED_IN, Tables, Version
 from closebook.sources.warehouse import Warehouse
 
-REMOVED_BARS = "removed_bars"
+REMOVED_BARS, REPEATED_BARS, SYMBOL_MERGES = "removed_bars", "repeated_bars", "symbol_merges"
+COMPACTION = "last_compaction"
+
+_REPAIRS_DONE, _REPAIRED_FROM = "repairs_done", "repaired_from_version"
 
 
 class IntegrityError(RuntimeError):
-    """A stored id is null or repeated, or points nowhere."""
+    """A stored id is null or repeated, or points nowhere, or rows were altered that should not have been."""
 
 
 def store_bars(warehouse: Warehouse, bars: DataFrame, year: int | None = None, audit: Audit | None = None) -> Version:
@@ -27,13 +34,46 @@ def store_bars(warehouse: Warehouse, bars: DataFrame, year: int | None = None, a
     return warehouse.version
 
 
-def compact(warehouse: Warehouse, table: Table, year: int | None = None, audit: Audit | None = None) -> Version:
-    """Rewrite a table, or one year of it, to merge the small files that loads add and restore its clustering."""
-    if year is not None and not table.order_in_year:
+def compact(
+    warehouse: Warehouse, table: Table, years: Collection[int] | None = None, audit: Audit | None = None
+) -> DataFrame:
+    """Rewrite a table, or some years of it, to merge the small files that loads add and restore its clustering.
+
+    Nothing is committed unless each year's rows have the same number and the same sum of hashes as before.
+    Returns, and stores as ``last_compaction``, each year's rows and files before and after.
+    """
+    if years is not None and not table.order_in_year:
         raise ValueError(f"{table.name} is not stored by year.")
-    with warehouse.change(f"compact_{table.name}", audit) as change:
-        change.compact(table, year)
-    return warehouse.version
+    with warehouse.change(f"compact_{table.name}", audit) as change, keeping_calendar(change):
+        before = _control_totals(change, table, years, "before")
+        change.compact(table, years)
+        totals = before.join(_control_totals(change, table, years, "after"), "trade_year", "full")
+        report = change.publish(COMPACTION, totals)
+        if altered := report.where("NOT (rows_before, hashes_before) <=> (rows_after, hashes_after)").first():
+            raise IntegrityError(f"Compacting {table.name} would have altered its rows: {altered.asDict()}.")
+    return report.drop("hashes_before", "hashes_after").orderBy("trade_year")
+
+
+def _control_totals(tables: Tables, table: Table, years: Collection[int] | None, when: str) -> DataFrame:
+    """Per year, or under year 0 for an undated table. A hash skips nulls, so their places are hashed too."""
+    year = F.year("trade_date") if table.order_in_year else F.lit(0)
+    hashed = F.xxhash64(*table.columns, *map(F.isnull, table.columns)).cast("decimal(28,0)")
+    files = tables.read(table, years, located=True).groupBy(year.alias("trade_year"), STORED_IN)
+    per_file = files.agg(F.count("*").alias("rows"), F.sum(hashed).alias("hashes"), F.lit(1).alias("files"))
+    totals = (F.sum(name).alias(f"{name}_{when}") for name in ("rows", "files", "hashes"))
+    return per_file.groupBy("trade_year").agg(*totals)
+
+
+def superseded_files(warehouse: Warehouse) -> Iterator[str]:
+    """The warehouse's own Parquet files that its latest version doesn't use, table by table.
+
+    While no job is running they can be removed without changing any table; earlier versions go with them.
+    """
+    warehouse.refresh()
+    for name in sorted(warehouse.version.schemas):
+        if (folder := Location(warehouse.spark, f"{warehouse.root}/data/{name}")).exists():
+            written = warehouse.spark.read.load(escape_glob(str(folder)), "binaryFile", recursiveFileLookup=True)
+            yield from sorted(set(map(decode_uri, written.inputFiles())) - set(warehouse.files(name)))
 
 
 def backfill_symbol_source(
@@ -41,8 +81,7 @@ def backfill_symbol_source(
 ) -> Version:
     """Give symbols without a source that of their ticker's last row in the given, or staged, manual lists."""
     with warehouse.change("backfill_symbol_source", audit) as change:
-        lists = change.read(STAGE_MANUAL) if manual_rows is None else manual_rows
-        change.update(SYMBOLS, materialize(backfilled_sources(change.read(SYMBOLS), lists)))
+        _backfill_symbol_source(change, manual_rows)
     return warehouse.version
 
 
@@ -52,15 +91,8 @@ def deduplicate_bars(warehouse: Warehouse, audit: Audit | None = None) -> DataFr
     Returns the groups that were repaired, which are also stored as ``repeated_bars``.
     """
     with warehouse.change("deduplicate_bars", audit) as change:
-        bars = change.read(BARS)
-        groups = change.publish("repeated_bars", repairs.repeated_bar_groups(bars, change.read(DATA_FILES)))
-        group_count, surplus_count = groups.selectExpr("count(*)", "coalesce(sum(copies - 1), 0)").first()
-        copies = repairs.bars_in_groups(near_keys(bars, groups, BAR_KEY, group_count), groups)
-        change.append(Table(REMOVED_BARS, copies.schema), copies.where("bar_id != keeper_id"))
-        # Putting each keeper in its group's place joins on one row per group, however many copies there are.
-        change.upsert(BARS, materialize(copies.where("bar_id = keeper_id")), BAR_KEY)
-        change.count(BARS, DELETED, surplus_count)
-    return groups
+        _deduplicate_bars(change)
+    return warehouse.read(REPEATED_BARS)
 
 
 def merge_unknown_symbols(warehouse: Warehouse, audit: Audit | None = None) -> DataFrame:
@@ -69,13 +101,55 @@ def merge_unknown_symbols(warehouse: Warehouse, audit: Audit | None = None) -> D
     Returns the decision on each such symbol, which is also stored as ``symbol_merges``.
     """
     with warehouse.change("merge_unknown_symbols", audit) as change:
-        bars = change.read(BARS)
-        decisions = change.publish("symbol_merges", repairs.unknown_symbol_targets(change.read(SYMBOLS), bars))
-        merged = decisions.where("target_id IS NOT NULL").select("symbol_id", "target_id")
-        moved = bars.join(merged, "symbol_id").drop("symbol_id").withColumnRenamed("target_id", "symbol_id")
-        change.update(BARS, materialize(moved))
+        _merge_unknown_symbols(change)
+    return warehouse.read(SYMBOL_MERGES)
+
+
+def repair_warehouse(warehouse: Warehouse, audit: Audit | None = None) -> Version:
+    """Fill missing sources, fold unknown symbols, remove repeated bars, and verify the outcome.
+
+    Each repair commits how far the run has come, so a stopped run resumes at the first unfinished one.
+    """
+    warehouse.refresh()
+    repairs_in_order = (_backfill_symbol_source, _merge_unknown_symbols, _deduplicate_bars)
+    while (done := warehouse.version.bookmarks.get(_REPAIRS_DONE, 0)) < len(repairs_in_order):
+        with warehouse.change(repairs_in_order[done].__name__.strip("_"), audit) as change:
+            repairs_in_order[done](change)
+            change.version.bookmarks.setdefault(_REPAIRED_FROM, warehouse.version.number)
+            change.version.bookmarks[_REPAIRS_DONE] = done + 1
+    with warehouse.change("verify_repairs", audit) as change:
+        del change.version.bookmarks[_REPAIRS_DONE]
+        earlier = warehouse.as_of(change.version.bookmarks.pop(_REPAIRED_FROM))
+        gone = earlier.read(SYMBOLS).join(change.read(SYMBOLS), "symbol_id", "anti")
+        if not change.read(BARS).select("symbol_id").distinct().join(gone, "symbol_id", "semi").isEmpty():
+            raise IntegrityError("Bars point to a symbol that was merged away.")
+        if not quality.id_violations(change.read, (SYMBOLS, BARS)).isEmpty():
+            raise IntegrityError("Symbols or bars have null or repeated ids.")
+    return warehouse.version
+
+
+def _backfill_symbol_source(change: Change, manual_rows: DataFrame | None = None) -> None:
+    lists = change.read(STAGE_MANUAL) if manual_rows is None else manual_rows
+    with keeping_calendar(change):
+        change.update(SYMBOLS, materialize(backfilled_sources(change.read(SYMBOLS, located=True), lists)))
+
+
+def _deduplicate_bars(change: Change) -> None:
+    bars = change.read(BARS, located=True)
+    groups = change.publish(REPEATED_BARS, repairs.repeated_bar_groups(bars, change.read(DATA_FILES)))
+    surplus = materialize(repairs.surplus_bars(bars, groups))
+    change.append(Table(REMOVED_BARS, surplus.drop(STORED_IN).schema), surplus)
+    with keeping_calendar(change):
+        change.delete(BARS, surplus)
+
+
+def _merge_unknown_symbols(change: Change) -> None:
+    decisions = change.publish(SYMBOL_MERGES, repairs.unknown_symbol_targets(change.read(SYMBOLS), change.read(BARS)))
+    merged = decisions.where("target_id IS NOT NULL").select("symbol_id", "target_id")
+    moved = lookup(change.read(BARS, located=True), merged, "symbol_id", spread_by="bar_id")
+    with keeping_calendar(change, all_days=True):
+        change.update(BARS, materialize(moved.drop("symbol_id").withColumnRenamed("target_id", "symbol_id")))
         change.delete(SYMBOLS, merged)
-    return decisions
 
 
 def check_keys(warehouse: Warehouse) -> DataFrame:
@@ -97,9 +171,14 @@ def check_bars(warehouse: Warehouse) -> DataFrame:
         return change.publish("implausible_bars", quality.implausible_bars(change.read(BARS), change.read(DATA_FILES)))
 
 
-def assert_sound(warehouse: Warehouse, tables: Sequence[Table] = STORED_TABLES) -> None:
-    """Raise ``IntegrityError`` unless the tables' ids are unique and all that their rows point to exists."""
+def integrity_faults(warehouse: Warehouse, tables: Sequence[Table] = STORED_TABLES) -> list[str]:
+    """A sentence for each table with ids that aren't unique, and for each of its columns that points nowhere."""
     repeats = quality.id_violations(warehouse.read, tables).selectExpr("table_name", "'null or repeated ids'")
     orphans = quality.orphans(warehouse.read, tables).selectExpr("table_name", "'unknown ' || column_name")
-    if faults := sorted(repeats.union(orphans).distinct().collect()):
-        raise IntegrityError("; ".join(f"{table} has {fault}" for table, fault in faults))
+    return [f"{table} has {fault}" for table, fault in sorted(repeats.union(orphans).distinct().collect())]
+
+
+def assert_sound(warehouse: Warehouse, tables: Sequence[Table] = STORED_TABLES) -> None:
+    """Raise ``IntegrityError`` if the tables have ``integrity_faults``."""
+    if faults := integrity_faults(warehouse, tables):
+        raise IntegrityError("; ".join(faults))

@@ -6,19 +6,19 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from closebook.models import symbol_types, volume
-from closebook.operators import companies, movers, reconcile, series, trading_days
+from closebook.operators import companies, movers, reconcile, series
+from closebook.plans.calendar import current_calendar
 from closebook.schema import BARS, DATA_FILES, EXCHANGES, SOURCES, STAGE_SYMBOLS, SYMBOLS
 from closebook.sources.warehouse import Warehouse
 
-CALENDAR = "trading_calendar"
-
 
 def top_movers(
     warehouse: Warehouse, exchange: str | int, count: int, unit: str, interval: int, min_price: Decimal | int = 0
 ) -> DataFrame:
     """The top-movers report. It takes its days from the published calendar while that is up to date."""
     tables = [warehouse.read(table) for table in (BARS, SYMBOLS, EXCHANGES)]
-    return movers.top_movers(*tables, exchange, count, unit, interval, min_price, current_calendar(warehouse))
+    known = {"calendar": current_calendar(warehouse), "span": warehouse.date_span(BARS)}
+    return movers.top_movers(*tables, exchange, count, unit, interval, min_price, **known)
 
 
 def price_history(warehouse: Warehouse, company: str) -> DataFrame:
@@ -26,22 +26,6 @@ def price_history(warehouse: Warehouse, company: str) -> DataFrame:
     return companies.price_history(*[warehouse.read(table) for table in (BARS, SYMBOLS, SOURCES, EXCHANGES)], company)
 
 
-def publish_calendar(warehouse: Warehouse) -> DataFrame:
-    """Store the exchanges' trading days as ``trading_calendar``."""
-    with warehouse.change("publish_calendar") as change:
-        change.version.bookmarks[CALENDAR] = change.version.number
-        return change.publish(CALENDAR, trading_days.trading_calendar(change.read(BARS), change.read(SYMBOLS)))
-
-
-def current_calendar(warehouse: Warehouse) -> DataFrame | None:
-    """The published calendar, unless bars or symbols have changed since."""
-    if CALENDAR not in warehouse.version.bookmarks:
-        return None
-    published = warehouse.as_of(warehouse.version.bookmarks[CALENDAR])
-    unchanged = all(warehouse.same_rows(table, published) for table in (BARS, SYMBOLS))
-    return warehouse.read(CALENDAR) if unchanged else None
-
-
 def publish_series(warehouse: Warehouse) -> DataFrame:
     """Store one bar per symbol and day as ``consolidated_bars``, in date order, for ``read_between``."""
     with warehouse.change("publish_series") as change:

@@ -1,5 +1,7 @@
 """The catalog, the storage of bars, and the lineage of rows."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +80,11 @@ def lock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.lock_coverage(*read_tables(spark, data_dir, BARS, SYMBOLS, EXCHANGES, DATA_FILES))
 
 
+def lock_history_files(spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 1, 1)) -> DataFrame:
+    """Every file once those whose bars all precede the cutoff are locked, with what its lock protects."""
+    return catalog.lock_history(trial_warehouse(spark, data_dir, DATA_FILES, BARS, SYMBOLS, EXCHANGES), cutoff)
+
+
 def file_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each registered file still owns, how late it came and which load of its path it was."""
     return lineage.file_audit(*read_tables(spark, data_dir, DATA_FILES, SOURCES, BARS, SYMBOLS))

@@ -5,13 +5,26 @@ from pyspark.sql import functions as F
 
 from closebook.functions import paths
 from closebook.functions.text import normalized
+from closebook.operators.skew import lookup
 from closebook.plans import ingest, routines
 from closebook.queries import trial
 from closebook.queries.trial import read_tables, trial_landing, trial_warehouse
-from closebook.schema import BARS, DATA_FILES, DELIVERIES, EXCHANGES, LINEAGE, MEASURES, SOURCES, SYMBOLS, Table
+from closebook.schema import (
+    BARS,
+    DATA_FILES,
+    DELIVERIES,
+    EXCHANGES,
+    LATER_FILES,
+    LINEAGE,
+    MEASURES,
+    SOURCES,
+    SYMBOLS,
+    Table,
+)
 from closebook.scratch import scratch_path
 from closebook.sources import feeds
 from closebook.sources.feeds import Feed
+from closebook.sources.versions import INSERTED, KEPT, UPDATED
 from closebook.sources.warehouse import Warehouse
 
 
@@ -20,8 +33,9 @@ def _staged(spark: SparkSession, data_dir: str, feed: Feed, *from_file: Column |
     warehouse = trial_warehouse(spark, data_dir, DATA_FILES)
     ingest.stage_feed(warehouse, trial_landing(spark, data_dir, feed), feed)
     files = warehouse.read(DELIVERIES).select("file_id", "path").join(warehouse.read(DATA_FILES), "file_id")
-    rows = files.select("file_id", "path", *from_file).join(warehouse.read(feed.stage), "file_id")
-    return rows.drop("row_id", *LINEAGE)
+    files, staged = files.select("file_id", "path", *from_file), warehouse.read(feed.stage)
+    rows = lookup(staged, files, "file_id", spread_by="row_id")
+    return rows.select(*files.columns[1:], *staged.drop("row_id", *LINEAGE).columns)
 
 
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed, *tables: Table) -> Warehouse:
@@ -129,6 +143,31 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = trial_landing(spark, data_dir, *feeds.FEEDS)
     [sources] = read_tables(spark, data_dir, SOURCES)
     warehouse = routines.rebuild_warehouse(spark, landing, scratch_path(spark, "warehouse"), sources)
+    return _built_bars(warehouse)
+
+
+def ingest_later_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of a built warehouse after a second delivery to its folder, with what that did to each."""
+    landing, root = trial_landing(spark, data_dir, *feeds.FEEDS), scratch_path(spark, "warehouse")
+    [sources] = read_tables(spark, data_dir, SOURCES)
+    built = routines.rebuild_warehouse(spark, landing, root, sources, refuse_long_paths=True).version.last_ids
+    trial.land(landing, data_dir, LATER_FILES, *feeds.FEEDS)
+    warehouse = routines.rebuild_warehouse(spark, landing, root, sources, refuse_long_paths=True)
+    is_new = {name: F.col(name) > built.get(name, 0) for name in ("bar_id", "file_id")}
+    action = F.when(is_new["bar_id"], INSERTED).when(is_new["file_id"], UPDATED).otherwise(KEPT)
+    return _built_bars(warehouse, "modified_at", action.alias("action"))
+
+
+def _built_bars(warehouse: Warehouse, *more: Column | str) -> DataFrame:
     codes = warehouse.read(EXCHANGES).select("exchange_id", normalized("code").alias("exchange_code"))
-    bars = trial.with_listing(warehouse, trial.after_ingest(warehouse, BARS)).join(codes, "exchange_id", "left")
-    return bars.select("source_id", "exchange_code", "symbol", "trade_date", "name", *MEASURES, "path")
+    listings = warehouse.read(SYMBOLS).select("symbol_id", "exchange_id", "symbol", "name")
+    listings = listings.join(codes, "exchange_id", "left")
+    bars = lookup(trial.after_ingest(warehouse, BARS), listings, "symbol_id", "bar_id", "left", warehouse.read(BARS))
+    return bars.select("source_id", "exchange_code", "symbol", "trade_date", "name", *MEASURES, "path", *more)
+
+
+def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that the vendor added, changed or withdrew in the files that it delivered a second time."""
+    old = trial_landing(spark, data_dir, *feeds.PRICE_FEEDS)
+    new = trial_landing(spark, data_dir, *feeds.PRICE_FEEDS, delivery=LATER_FILES)
+    return ingest.find_restatements(trial_warehouse(spark, data_dir), old, new)

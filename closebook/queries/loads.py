@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from closebook.operators import bar_merge, screening
 from closebook.operators.numbering import number_rows
 from closebook.operators.relational import union_all
-from closebook.plans import loads, maintenance, routines
-from closebook.plans.loads import Batch, Load
+from closebook.plans import admission, loads, maintenance, routines
+from closebook.plans.loads import Load
 from closebook.queries import trial
 from closebook.queries.trial import read_tables, trial_warehouse
 from closebook.schema import (
@@ -17,6 +17,7 @@ from closebook.schema import (
     EXCHANGES,
     LINEAGE,
     MEASURES,
+    SOURCES,
     STAGE_EOD,
     STAGE_MANUAL,
     STAGE_TICKER,
@@ -112,12 +113,31 @@ def preview_eod_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unloadable_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all six staging tables that would load nothing into the tables as they stand, with the reason."""
-    tables = trial_warehouse(spark, data_dir, *STAGING_TABLES, DATA_FILES, EXCHANGES)
-    files = tables.read(DATA_FILES)
-    return union_all(
-        load.refused(load.screen(tables, Batch(tables.read(load.stage), files))) for load in loads.NIGHTLY_LOADS
-    )
+    """The rows of all six staging tables that a nightly run would not load, with the reason."""
+    return loads.unloadable_rows(trial_warehouse(spark, data_dir, *STAGING_TABLES, DATA_FILES, EXCHANGES))
+
+
+def admit_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of the six staged tables, offered as a caller's batch, and whether it was admitted or why not."""
+    warehouse, outcomes = trial_warehouse(spark, data_dir, SOURCES, DATA_FILES), []
+    for stage, batch in zip(STAGING_TABLES, read_tables(spark, data_dir, *STAGING_TABLES)):
+        admission.admit_batch(warehouse, stage, batch)
+        for table, status in ((stage, "'admitted'"), (stage.refused, "reason")):
+            columns = f"'{stage.name}' AS table_name", "row_id", "source_id", "file_id", f"{status} AS status"
+            outcomes.append(warehouse.read(table).selectExpr(*columns))
+    return union_all(outcomes)
+
+
+def compact_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All bars after the three price loads, read back once their files are folded into clustered years."""
+    price_loads = (loads.LOAD_EOD_DAILY, loads.LOAD_TICKER_FILES, loads.LOAD_CRYPTO)
+    stages = [load.stage for load in price_loads]
+    warehouse = trial_warehouse(spark, data_dir, *stages, DATA_FILES, EXCHANGES, SYMBOLS, BARS)
+    for load in price_loads:
+        loads.run_load(warehouse, load)
+    maintenance.compact(warehouse, BARS)
+    bars = trial.with_listing(warehouse, trial.with_old_id(warehouse, BARS, warehouse.read(BARS)))
+    return bars.select(*trial.BAR_COLUMNS, "file_id", "is_altered", "is_locked", *AUDIT)
 
 
 def discover_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from closebook.operators import quality, trading_days
 from closebook.operators.relational import union_all
+from closebook.operators.skew import lookup
 from closebook.plans import maintenance
 from closebook.queries.trial import read_tables, trial_warehouse
-from closebook.schema import BARS, DATA_FILES, EXCHANGES, MEASURES, SOURCES, STAGING_TABLES, SYMBOLS
+from closebook.schema import BARS, DATA_FILES, EXCHANGES, MEASURES, SOURCES, STAGE_MANUAL, STAGING_TABLES, SYMBOLS
 
 _CHECKED_TABLES = (SOURCES, DATA_FILES, EXCHANGES, SYMBOLS, BARS, *STAGING_TABLES)
 
@@ -58,3 +59,17 @@ def deduplicate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(copies, "bar_id", "left")
         .withColumn("copies", F.coalesce("copies", F.lit(1)))
     )
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars left after all three repairs, each with its former symbol and the copies that it stands for."""
+    warehouse = trial_warehouse(spark, data_dir, STAGE_MANUAL, DATA_FILES, SYMBOLS, BARS)
+    former = warehouse.read(BARS).selectExpr("bar_id", "symbol_id AS old_symbol_id")
+    maintenance.repair_warehouse(warehouse)
+    copies = warehouse.read(maintenance.REPEATED_BARS).selectExpr("keeper_id AS bar_id", "copies")
+    listings = warehouse.read(SYMBOLS).selectExpr("symbol_id", "exchange_id", "source_id AS symbol_source_id")
+    bars = lookup(warehouse.read(BARS), listings, "symbol_id", spread_by="bar_id", how="left")
+    return bars.join(former, "bar_id").join(copies, "bar_id", "left").selectExpr(
+        *("bar_id", "source_id", "old_symbol_id", "symbol_id", "exchange_id", "symbol_source_id", "file_id"),
+        *("trade_date", *MEASURES, "coalesce(copies, 1) AS copies"),
+    )

@@ -5,9 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.analytics.backtest import backtest_lists
 from closebook.functions.dates import Lookback
 from closebook.operators import companies, movers, trading_days
-from closebook.plans import reports, routines
+from closebook.plans import calendar, routines
 from closebook.queries.trial import read_tables, trial_warehouse
 from closebook.schema import BARS, DATA_FILES, EXCHANGES, SOURCES, STAGE_EOD, SYMBOLS
 
@@ -71,6 +72,11 @@ def top_movers_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return movers.movers_history(*tables, Lookback(UNIT, INTERVAL), COUNT, MIN_PRICE).select("exchange_id", *_BRIEF)
 
 
+def backtest_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's standing report did over the next month, beside its whole exchange."""
+    return backtest_lists(*read_tables(spark, data_dir, BARS, SYMBOLS), top_movers_history(spark, data_dir))
+
+
 def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's date span, extreme prices and total volume."""
     return companies.company_summary(*read_tables(spark, data_dir, BARS, SYMBOLS)).drop("bar_count")
@@ -88,7 +94,7 @@ def bar_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exchange's trading days."""
-    return reports.publish_calendar(trial_warehouse(spark, data_dir, BARS, SYMBOLS))
+    return calendar.publish_calendar(trial_warehouse(spark, data_dir, BARS, SYMBOLS))
 
 
 def lookback_windows(

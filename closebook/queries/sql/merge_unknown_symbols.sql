@@ -1,22 +1,4 @@
-WITH {{series}},
-{{listings}},
-pairs AS (
-    SELECT u.symbol_id, k.symbol_id AS target_id
-    FROM listings u JOIN listings k USING (ticker) WHERE u.exchange_id = 0 AND k.exchange_id > 0
-),
-compared AS (
-    SELECT p.symbol_id, p.target_id, count(*) AS shared_days,
-           count(*) FILTER (abs(u.close - k.close) * 10 <= k.close) AS agreeing_days
-    FROM pairs p
-    JOIN series u ON u.symbol_id = p.symbol_id
-    JOIN series k ON k.symbol_id = p.target_id AND k.trade_date = u.trade_date
-    GROUP BY 1, 2
-),
-chosen AS (
-    SELECT * FROM compared
-    WHERE agreeing_days >= 20 AND agreeing_days * 10 >= shared_days * 9
-    QUALIFY row_number() OVER (PARTITION BY symbol_id ORDER BY agreeing_days DESC, target_id) = 1
-)
+WITH {{merge_targets}}
 SELECT s.symbol_id, (SELECT count(*) FROM pairs p WHERE p.symbol_id = s.symbol_id) AS candidates,
        c.target_id, c.shared_days, c.agreeing_days,
        (SELECT count(*) FROM bars b WHERE b.symbol_id = c.symbol_id) AS bars_moved

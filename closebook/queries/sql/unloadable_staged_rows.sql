@@ -1,5 +1,8 @@
 WITH {{file_parts}},
-{{exchange_codes}},
+codes AS (
+    SELECT upper(trim(code, ' ')) AS code FROM exchanges
+    UNION SELECT upper(trim(code, ' ')) FROM stage_exchanges JOIN data_files USING (file_id) WHERE trim(code, ' ') != ''
+),
 staged AS (
     SELECT 'load_exchanges' AS load, row_id, source_id, file_id, code AS label FROM stage_exchanges
     UNION ALL SELECT 'load_daily_symbols', row_id, source_id, file_id, code FROM stage_symbols
@@ -13,11 +16,11 @@ SELECT load, row_id, s.source_id, s.file_id, CASE
            WHEN f.file_id IS NULL THEN 'unregistered_file'
            WHEN coalesce(trim(label, ' '), '') = '' THEN if(load = 'load_exchanges', 'blank_code', 'blank_ticker')
            WHEN load = 'load_daily_symbols' AND parent_folder IS NULL THEN 'no_exchange_folder'
-           WHEN load IN ('load_eod_daily', 'load_manual_symbols') AND e.exchange_id IS NULL THEN 'unknown_exchange'
+           WHEN load IN ('load_eod_daily', 'load_manual_symbols') AND e.code IS NULL THEN 'unknown_exchange'
        END AS reason
 FROM staged s
 LEFT JOIN file_parts f ON f.file_id = s.file_id
-LEFT JOIN exchange_codes e ON e.code = upper(trim(if(load = 'load_eod_daily', prefix, stem), ' '))
+LEFT JOIN codes e ON e.code = upper(trim(if(load = 'load_eod_daily', prefix, stem), ' '))
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'load_crypto', row_id, source_id, file_id, 'no_end_time' FROM stage_crypto WHERE end_ts IS NULL

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.queries.trial import ingested_bars, trial_landing, trial_warehouse
-from closebook.schema import BARS, DATA_FILES, EXCHANGES, LANDING_FILES, SYMBOLS, Table
-from closebook.sources.feeds import DAILY_FILES
-from closebook.sources.landing import LandingFolder, PackedLanding
+from closebook.operators.skew import lookup
+from closebook.queries import trial
+from closebook.queries.trial import trial_landing, trial_warehouse
+from closebook.schema import BARS, DATA_FILES, EXCHANGES, LATER_FILES, PERIOD_ENDS, SYMBOLS, Table
+from closebook.sources.feeds import CRYPTO_FILES, DAILY_FILES
 from closebook.sources.snapshot import Snapshot
 from closebook.streaming import boards
-from closebook.streaming.ingest import catch_up, ingest_arrivals
+from closebook.streaming.ingest import catch_up
 
 
 def _caught_up(spark: SparkSession, data_dir: str, board: str, *fixed: Table) -> DataFrame:
@@ -20,13 +21,21 @@ def _caught_up(spark: SparkSession, data_dir: str, board: str, *fixed: Table) ->
 def stream_ingest_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars after the daily exchange files are ingested as they land."""
     warehouse = trial_warehouse(spark, data_dir, DATA_FILES, EXCHANGES, SYMBOLS, BARS)
-    landing = trial_landing(spark, data_dir, DAILY_FILES)
-    if isinstance(landing, LandingFolder):
-        catch_up(warehouse, landing)
-    else:
-        arrivals = PackedLanding(Snapshot(spark, data_dir).stream(LANDING_FILES)).list_files()
-        ingest_arrivals(warehouse, landing, DAILY_FILES, arrivals).awaitTermination()
-    return ingested_bars(warehouse)
+    catch_up(warehouse, trial_landing(spark, data_dir, DAILY_FILES), DAILY_FILES)
+    return trial.ingested_bars(warehouse)
+
+
+def stream_ingest_crypto_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All bars after the coin's files of both deliveries are ingested as they land, with the winning periods' ends."""
+    warehouse = trial_warehouse(spark, data_dir, DATA_FILES, SYMBOLS, BARS)
+    landing = trial_landing(spark, data_dir, CRYPTO_FILES)
+    catch_up(warehouse, landing, CRYPTO_FILES)
+    trial.land(landing, data_dir, LATER_FILES, CRYPTO_FILES)
+    catch_up(warehouse, landing, CRYPTO_FILES)
+    ends = warehouse.read(PERIOD_ENDS).withColumnRenamed("end_ts", "period_end")
+    bars = trial.with_listing(warehouse, trial.after_ingest(warehouse, BARS))
+    ended = lookup(bars, ends, ["file_id", "trade_date"], "bar_id", "left", hot_in=warehouse.read(BARS))
+    return ended.select(*trial.BAR_COLUMNS, "period_end", "path", "action")
 
 
 def stream_eod_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.filesystem import Location
 from closebook.operators.skew import lookup
 from closebook.schema import BARS, DATA_FILES, DELIVERIES, LANDING_FILES, MEASURES, SYMBOLS, Table
 from closebook.scratch import scratch_path
 from closebook.sources.feeds import Feed
-from closebook.sources.landing import Landing, PackedLanding
+from closebook.sources.landing import PackedLanding, RestoredFolder
 from closebook.sources.snapshot import Snapshot
 from closebook.sources.versions import INSERTED, KEPT, UPDATED
 from closebook.sources.warehouse import Warehouse
@@ -39,19 +38,21 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Wareh
     return Warehouse.adopt(Snapshot(spark, data_dir), scratch_path(spark, "warehouse"), tables)
 
 
-def trial_landing(spark: SparkSession, data_dir: str, *feeds: Feed) -> Landing:
-    """The snapshot's packed files restored to a folder or, where file times can't be set, read in place."""
-    packed = PackedLanding(Snapshot(spark, data_dir).read(LANDING_FILES))
-    root = scratch_path(spark, "landing")
-    return packed.unpack(root, [feed.folder for feed in feeds]) if Location(spark, root).is_mounted else packed
+def trial_landing(spark: SparkSession, data_dir: str, *feeds: Feed, delivery: Table = LANDING_FILES) -> RestoredFolder:
+    """A new landing folder with the files of one of the snapshot's deliveries: all, or those of some ``feeds``."""
+    landing = RestoredFolder(spark, scratch_path(spark, "landing"))
+    land(landing, data_dir, delivery, *feeds)
+    return landing
+
+
+def land(landing: RestoredFolder, data_dir: str, delivery: Table, *feeds: Feed) -> None:
+    landing.land(PackedLanding(Snapshot(landing.spark, data_dir).read(delivery)), [feed.folder for feed in feeds])
 
 
 def _issued_by_trial(warehouse: Warehouse, table: Table) -> Column:
     """True where the table's id column holds one of the ids that the trial gave out, which are the last ones."""
-    inserted = sum(version.counts.get(table.name, {}).get(INSERTED, 0) for version in warehouse.history())
-    if not inserted:
-        return F.lit(False)
-    return F.col(table.id_column) > warehouse.version.last_ids[table.id_column] - inserted
+    adopted = warehouse.version.adopted_ids
+    return F.col(table.id_column) > adopted[table.id_column] if adopted else F.lit(False)
 
 
 def with_old_id(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -66,10 +67,10 @@ def after_load(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def after_ingest(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The table after any number of ingests, with old ids, ``action`` and the landed ``path`` of changed rows."""
+    """The table after any number of ingests, with old ids, ``action`` and the ``path`` and time of new files."""
     rows = with_old_id(warehouse, table, warehouse.read(table))
     from_new_file = _issued_by_trial(warehouse, DATA_FILES)
-    delivered = warehouse.read(DELIVERIES).where("file_id IS NOT NULL").select("file_id", "path")
+    delivered = warehouse.read(DELIVERIES).where("file_id IS NOT NULL").select("file_id", "path", "modified_at")
     changed = lookup(rows.where(from_new_file), delivered, "file_id", spread_by=table.id_column)
     kept = rows.where(~from_new_file | F.isnull("file_id")).withColumn("action", F.lit(KEPT))
     action = F.when(F.isnull(f"old_{table.id_column}"), INSERTED).otherwise(UPDATED)

@@ -1,6 +1,6 @@
 """The warehouse's declared tables and the ids that every load relies on."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql.types import (
     BinaryType,
@@ -54,19 +54,18 @@ class Table:
     """A table's name, columns and file layout.
 
     With an ``order_in_year``, each year of ``trade_date`` lies in files of its own, sorted in that order.
-    Up to ``patch_limit`` updated rows are kept in a side table that overrides them, so that a few scattered
-    corrections don't cost a rewrite of many large files.
+    Texts have at most ``MAX_TEXT_LENGTH`` characters, but for the ``long_texts``.
     """
 
     name: str
     schema: StructType
     order_in_year: tuple[str, ...] = ()
-    patch_limit: int = 0
+    long_texts: tuple[str, ...] = ()
 
     @property
-    def patch(self) -> "Table":
-        """The side table for this one's updated rows."""
-        return replace(self, name=f"{self.name}.patch", patch_limit=0)
+    def refused(self) -> "Table":
+        """The side table for rows that were offered to this one and refused, whole and with the reason."""
+        return Table(f"refused_{self.name}", StructType([*self.schema.toNullable(), StructField("reason", TEXT)]))
 
     @property
     def columns(self) -> list[str]:
@@ -111,6 +110,7 @@ SOURCES = Table(
         archive_dir=TEXT,
         url=TEXT,
     ),
+    long_texts=("description", "url"),
 )
 DATA_FILES = Table(
     "data_files",
@@ -124,7 +124,9 @@ DATA_FILES = Table(
     ),
 )
 SYMBOL_TYPES = Table(
-    "symbol_types", _stored(required=("type_id", "name"), type_id=ID, name=TEXT, description=TEXT)
+    "symbol_types",
+    _stored(required=("type_id", "name"), type_id=ID, name=TEXT, description=TEXT),
+    long_texts=("description",),
 )
 EXCHANGES = Table(
     "exchanges",
@@ -145,6 +147,7 @@ EXCHANGES = Table(
         declines=IntegerType(),
         wiki_url=TEXT,
     ),
+    long_texts=("description", "wiki_url"),
 )
 SYMBOLS = Table(
     "symbols",
@@ -159,6 +162,7 @@ SYMBOLS = Table(
         name=TEXT,
         description=TEXT,
     ),
+    long_texts=("description",),
 )
 BARS = Table(
     "bars",
@@ -175,7 +179,6 @@ BARS = Table(
     ),
     # The trailing id lets a symbol, file and day with very many bars span several files.
     order_in_year=("symbol_id", "file_id", "trade_date", "bar_id"),
-    patch_limit=1_000_000,
 )
 
 STAGE_EOD = Table("stage_eod", _staged(required=_FULL_BAR, symbol=TEXT, trade_date=DATE, **_MEASURE_TYPES))
@@ -217,6 +220,12 @@ DELIVERIES = Table(
         status=TEXT,
     ),
 )
+# For each of the coin's files, the end of the period that it gave to a day's bar.
+PERIOD_ENDS = Table(
+    "period_ends",
+    _columns(required=("file_id", "trade_date", "end_ts"), file_id=ID, trade_date=DATE, end_ts=TIME),
+    order_in_year=("trade_date", "file_id"),
+)
 # Invalid records, and unreadable files (which have no line).
 QUARANTINE = Table(
     "quarantine",
@@ -240,8 +249,11 @@ LANDING_FILES = Table(
     "landing_files",
     _columns(required=("path", "modified_at", "content"), path=TEXT, modified_at=TIME, content=BinaryType()),
 )
+# What reaches the same folder afterwards.
+LATER_FILES = Table("later_files", LANDING_FILES.schema)
 
 STORED_TABLES = (SOURCES, DATA_FILES, SYMBOL_TYPES, EXCHANGES, SYMBOLS, BARS)
 STAGING_TABLES = (STAGE_EOD, STAGE_TICKER, STAGE_CRYPTO, STAGE_EXCHANGES, STAGE_SYMBOLS, STAGE_MANUAL)
 DATA_TABLES = (*STORED_TABLES, *STAGING_TABLES)
-DECLARED_TABLES = {table.name: table for table in (*DATA_TABLES, DELIVERIES, QUARANTINE, UNLOADED_ROWS)}
+_LOGS = (DELIVERIES, PERIOD_ENDS, QUARANTINE, UNLOADED_ROWS, *(stage.refused for stage in STAGING_TABLES))
+DECLARED_TABLES = {table.name: table for table in (*DATA_TABLES, *_LOGS)}

@@ -1,13 +1,15 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
+import json
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.filesystem import Location, read_parquet
 
@@ -40,6 +42,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return read_parquet(rows.sparkSession, rows.schema, [path])
 
 
+def observe(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Callable[[], dict]]:
+    """Have SQL ``aggregates`` computed on the way. Once the rows are written, the function gives their JSON values."""
+    observation = Observation()
+    named = F.struct(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    observed = rows.observe(observation, F.to_json(named, {"ignoreNullFields": "false"}).alias("found"))
+    return observed, lambda: json.loads(observation.get["found"])
+
+
+def materialize_observing(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``materialize``, with the values of some small ``aggregates`` that would otherwise take a job each."""
+    observed, found = observe(rows, **aggregates)
+    return materialize(observed), found()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the block's intermediate tables in one new folder, and remove that folder afterwards."""

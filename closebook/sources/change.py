@@ -1,10 +1,13 @@
 """Writes to several tables that are committed together."""
 
 import copy
+import posixpath
 import threading
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,18 +17,20 @@ from closebook.audit import Audit
 from closebook.background import Background
 from closebook.filesystem import decode_uri, read_parquet
 from closebook.operators.numbering import number_rows
-from closebook.operators.relational import join_matching_nulls, on_days, union_all
+from closebook.operators.relational import join_matching_nulls, union_all
 from closebook.schema import DATA_TABLES, DECLARED_TABLES, Table
+from closebook.scratch import observe
 from closebook.sources.versions import (
     ACTION_FOLDER,
     DELETED,
     INSERTED,
     KEPT,
+    STORED_IN,
     UPDATED,
     YEAR_FOLDER,
+    Segment,
     Tables,
     Version,
-    folder_value,
 )
 
 _ISSUED_IDS = ("file_id", "exchange_id", "symbol_id", "bar_id", "row_id")
@@ -34,6 +39,8 @@ _ISSUED_IDS = ("file_id", "exchange_id", "symbol_id", "bar_id", "row_id")
 class Change(Tables):
     """The next version in the making.
 
+    Stored rows change in one way only: the files that hold them are written anew, and all others stay.
+
     Writes run in the background. Reading a table waits for this change's earlier writes to it, and sees them.
     Other steps may run in the ``background`` too, as long as no two of them write the same table.
     """
@@ -45,8 +52,8 @@ class Change(Tables):
         super().__init__(base.spark, base.root, version)
         self.audit = audit
         self.background = background
-        self._lock = threading.Lock()
-        self._writing: dict[str, list[Future[list[str]]]] = {}
+        self._lock, self._ids_lock = threading.Lock(), threading.Lock()
+        self._writing: dict[str, list[Future[list[Segment]]]] = {}
 
     def finish(self) -> Version:
         """Wait for all writes, raising the error of any that failed."""
@@ -54,19 +61,20 @@ class Change(Tables):
             self._wait_for(name)
         return self.version
 
-    def files(self, table: Table, years: Collection[int] | None = None) -> list[str]:
+    def segments(self, table: Table, years: Collection[int] | None = None) -> list[Segment]:
         self._wait_for(table.name)
-        return super().files(table, years)
+        return super().segments(table, years)
 
     def declare(self, table: Table) -> None:
         """Record the table's columns, so that it exists even without rows."""
         self.version.schemas[table.name] = table.schema.jsonValue()
-        self.version.files.setdefault(table.name, [])
+        self.version.segments.setdefault(table.name, [])
 
     def link(self, table: Table, path: str) -> None:
-        """Add the Parquet files at ``path`` to a table, where they lie."""
+        """Add the Parquet file or folder at a fully qualified ``path`` to a table, where it lies."""
         self.declare(table)
-        self.version.files[table.name] += self._files_at(table, path)
+        if size := len(self._uris(table, path)):
+            self.version.segments[table.name].append(Segment(path, size))
 
     def last_id(self, column: str) -> int:
         """The highest id ever used or pointed to, so that a new row never inherits orphaned ones.
@@ -104,41 +112,30 @@ class Change(Tables):
             self.append(table, numbered)
         return numbered
 
-    def update(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """Put ``rows`` in place of those with the same ids. ``days`` are the trade dates they may fall on.
+    def update(self, table: Table, rows: DataFrame) -> None:
+        """Put ``rows`` in place of those with the same ids. If they still have ``STORED_IN``, that saves a search."""
+        if files := self._locate(table, rows, UPDATED):
+            self._rewrite(table, files, rows.select(table.id_column), {UPDATED: rows})
 
-        While they fit, they only go to the table's patch. Otherwise the files that hold them are rewritten.
-        """
-        count = rows.count()
-        self.count(table, UPDATED, count)
-        if not count:
-            return
-        patch_size = self.read(table.patch).count() if self.files(table.patch) else 0
-        ids = rows.select(table.id_column)
-        if patch_size + count <= table.patch_limit:
-            self._rewrite(table.patch, ids, {UPDATED: rows.hint("rebalance")}, days)
-        else:
-            self._rewrite(table, ids, {UPDATED: rows}, days)
+    def delete(self, table: Table, rows: DataFrame) -> None:
+        """Leave the rows with these ids out of the table. If they still have ``STORED_IN``, that saves a search."""
+        if files := self._locate(table, rows, DELETED):
+            self._rewrite(table, files, rows.select(table.id_column), {})
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], days: Collection[date] | None = None) -> None:
-        """Add ``rows``, in place of all stored rows that share a ``key`` with one of them."""
-        self._rewrite(table, rows.select(*key), {UPDATED: rows}, days)
-
-    def delete(self, table: Table, rows: DataFrame) -> None:
-        """Leave the rows with these ids out of the table."""
-        count = rows.count()
-        self.count(table, DELETED, count)
-        if count:
-            self._rewrite(table, rows.select(table.id_column), {})
+        """Add ``rows``, in place of all stored rows that share a ``key`` with one of them and fall on ``days``."""
+        stored = self.read(table, located=True) if days is None else self.read_days(table, days, located=True)
+        keys = rows.select(*key)
+        self._rewrite(table, _rows_per_file(join_matching_nulls(stored, keys, key, "semi")), keys, {UPDATED: rows})
 
     def replace(self, table: Table, rows: DataFrame, year: int | None = None) -> None:
         """Make ``rows`` the table's whole content or, leaving other years' files alone, that of one ``year``."""
-        if self.files(table):
+        if self.segments(table):
             self._remember_ids()
         parts = {INSERTED: rows}
         if year is not None:
             in_year = F.col("trade_date").between(date(year, 1, 1), date(year, 12, 31))
-            mixed = self._scan(table, [file for file in self.files(table) if not folder_value(file, YEAR_FOLDER)])
+            mixed = self._scan(table, [segment for segment in self.segments(table) if not segment.action])
             parts = {INSERTED: rows.where(in_year), KEPT: mixed.where(~in_year)}
         self._write_afresh(table, parts, None if year is None else [year])
         if table in DATA_TABLES and (known := self.version.last_ids):
@@ -150,45 +147,48 @@ class Change(Tables):
         if name in DECLARED_TABLES:
             raise ValueError(f"{name} is one of the warehouse's own tables.")
         table = Table(name, rows.schema, tuple(order_in_year))
-        self._unlist(table, self.files(table))
+        self._unlist(table, self.segments(table))
         self.append(table, rows)
         return self.read(name)
 
-    def compact(self, table: Table, year: int | None = None) -> None:
-        """Write the same rows afresh, with the patch folded in: all of them, or the files that may hold ``year``."""
-        years = None if year is None else [year]
-        rows = self._patched(table, lambda part: self._scan(part, self.files(part, years)))
+    def compact(self, table: Table, years: Collection[int] | None = None) -> None:
+        """Write the same rows afresh: all of them, or the segments that may hold one of ``years``."""
+        rows = self._scan(table, self.segments(table, years))
         self._write_afresh(table, {KEPT: rows if table.order_in_year else rows.hint("rebalance")}, years)
 
-    def _rewrite(
-        self, table: Table, keys: DataFrame, parts: Mapping[str, DataFrame], days: Collection[date] | None = None
-    ) -> None:
-        """Write ``parts`` in place of the rows with one of ``keys``, touching only the files that hold those."""
+    def _locate(self, table: Table, rows: DataFrame, action: str) -> Collection[str]:
+        """Count the stored rows that have the ids of ``rows`` under ``action``, and return their files."""
+        if STORED_IN not in rows.columns:
+            rows = self.read(table, located=True).join(rows.select(table.id_column), table.id_column, "semi")
+        files = _rows_per_file(rows)
+        self.count(table, action, sum(files.values()))
+        return files
+
+    def _rewrite(self, table: Table, files: Collection[str], keys: DataFrame, parts: Mapping[str, DataFrame]) -> None:
+        """Write ``parts``, and those rows of ``files`` that have none of the ``keys``, in place of the files."""
         if table in DATA_TABLES:
             self._remember_ids()
-        kept = []
-        if patch_files := self.files(table.patch):
-            patch = self._scan(table, patch_files)
-            self._unlist(table.patch, patch_files)
-            kept.append(join_matching_nulls(patch, keys, keys.columns, "left_anti"))
-            keys, days = keys.union(patch.select(*keys.columns)), None
-        if touched := self._files_holding(table, keys, days):
-            self._unlist(table, touched)
-            kept.append(join_matching_nulls(self._scan(table, touched), keys, keys.columns, "left_anti"))
-        self._write(table, {**parts, KEPT: union_all(kept)} if kept else parts)
-
-    def _files_holding(self, table: Table, keys: DataFrame, days: Collection[date] | None) -> list[str]:
-        files = self.files(table, None if days is None else {day.year for day in days})
-        if not files:
-            return []
-        stored = self._scan(table, files) if days is None else on_days(self._scan(table, files), days)
-        located = stored.select(*keys.columns, "_metadata.file_path")
-        found = join_matching_nulls(located, keys, keys.columns, "left_semi")
-        return [self._file_entry(uri) for (uri,) in found.select("file_path").distinct().collect()]
+        if files:
+            self._drop_files(table, files)
+            stored = read_parquet(self.spark, table.schema, sorted(map(decode_uri, files)))
+            parts = {**parts, KEPT: join_matching_nulls(stored, keys, keys.columns, "anti")}
+        self._write(table, parts)
+
+    def _drop_files(self, table: Table, files: Collection[str]) -> None:
+        segments = {self._absolute(segment.path): segment for segment in self.segments(table)}
+        dropped = defaultdict(list)
+        for uri in sorted(files):
+            path = decode_uri(uri)
+            while path and path not in segments:
+                path = path.rpartition("/")[0]
+            if not path or segments[path].name_of(uri) in segments[path].dropped:
+                raise ValueError(f"{uri} is no longer part of {table.name}. Read the rows again.")
+            dropped[path].append(segments[path].name_of(uri))
+        thinned = (replace(segment, dropped=segment.dropped + dropped[path]) for path, segment in segments.items())
+        self.version.segments[table.name] = [segment for segment in thinned if len(segment.dropped) < segment.size]
 
     def _write_afresh(self, table: Table, parts: Mapping[str, DataFrame], years: Collection[int] | None) -> None:
-        for part in (table, table.patch):
-            self._unlist(part, self.files(part, years))
+        self._unlist(table, self.segments(table, years))
         self._write(table, parts, recluster=True)
 
     def _write(self, table: Table, parts: Mapping[str, DataFrame], recluster: bool = False) -> None:
@@ -202,41 +202,62 @@ class Change(Tables):
             write = self.background.start(self._save, table, rows.selectExpr(*columns), action, recluster)
             self._writing.setdefault(table.name, []).append(write)
 
-    def _save(self, table: Table, rows: DataFrame, action: str, recluster: bool) -> list[str]:
+    def _save(self, table: Table, rows: DataFrame, action: str, recluster: bool) -> list[Segment]:
         """Both kinds of table are written partitioned, so that no rows make no files."""
-        path = f"{self.root}/data/{table.name}/{uuid.uuid4().hex}"
-        if table.order_in_year:
-            order = [YEAR_FOLDER, *table.order_in_year]
-            rows = rows.withColumn(YEAR_FOLDER, F.year("trade_date"))
-            rows = (rows.repartitionByRange(*order) if recluster else rows).sortWithinPartitions(*order)
-            # Given a constant partition column as well, Spark would replace this sort by its own.
-            rows.write.partitionBy(YEAR_FOLDER).parquet(f"{path}/{ACTION_FOLDER}={action}")
-        else:
-            rows.withColumn(ACTION_FOLDER, F.lit(action)).write.partitionBy(ACTION_FOLDER).parquet(path)
-        return self._files_at(table, path)
+        path = f"data/{table.name}/{uuid.uuid4().hex}"
+        if not table.order_in_year:
+            rows.withColumn(ACTION_FOLDER, F.lit(action)).write.partitionBy(ACTION_FOLDER).parquet(self._absolute(path))
+            return self._segments_at(table, path, action)
+
+        order = [YEAR_FOLDER, *table.order_in_year]
+        rows = rows.withColumn(YEAR_FOLDER, F.year("trade_date"))
+        source = "source_id" if "source_id" in table.columns else "NULL"
+        rows, bounds = observe(
+            rows.repartitionByRange(*order) if recluster else rows,
+            first="min(trade_date)",
+            last="max(trade_date)",
+            sources=f"collect_set(array({YEAR_FOLDER}, {source}))",
+        )
+        # Given a constant partition column as well, Spark would replace this sort by its own.
+        writer = rows.sortWithinPartitions(*order).write.partitionBy(YEAR_FOLDER)
+        writer.parquet(self._absolute(f"{path}/{ACTION_FOLDER}={action}"))
+        return [_bounded(segment, **bounds()) for segment in self._segments_at(table, path, action)]
+
+    def _segments_at(self, table: Table, path: str, action: str) -> list[Segment]:
+        folders = Counter(posixpath.dirname(uri[uri.rindex(path) :]) for uri in self._uris(table, path))
+        return [Segment(folder, size, action) for folder, size in folders.items()]
 
     def _wait_for(self, name: str) -> None:
+        for write in list(self._writing.get(name, [])):
+            write.result()
         with self._lock:
             for write in self._writing.pop(name, []):
-                self.version.files[name] += write.result()
+                self.version.segments[name] += write.result()
 
-    def _unlist(self, table: Table, files: Collection[str]) -> None:
-        if gone := set(files):
-            self.version.files[table.name] = [file for file in self.files(table) if file not in gone]
-
-    def _files_at(self, table: Table, path: str) -> list[str]:
-        return sorted(map(self._file_entry, read_parquet(self.spark, table.schema, [path]).inputFiles()))
-
-    def _file_entry(self, uri: str) -> str:
-        return decode_uri(uri).removeprefix(f"{self.root}/")
+    def _unlist(self, table: Table, segments: Collection[Segment]) -> None:
+        gone = {segment.path for segment in segments}
+        self.version.segments[table.name] = [segment for segment in self.segments(table) if segment.path not in gone]
 
     def _remember_ids(self) -> None:
-        if not self.version.last_ids:
-            self.version.last_ids = self._highest_ids(DATA_TABLES)
+        with self._ids_lock:
+            if not self.version.last_ids:
+                self.version.adopted_ids = self._highest_ids(DATA_TABLES)
+                self.version.last_ids = dict(self.version.adopted_ids)
 
     def _highest_ids(self, tables: Iterable[Table]) -> dict[str, int]:
         ids = [self.spark.range(1, numPartitions=1).selectExpr(*[f"0L AS {name}" for name in _ISSUED_IDS])]
-        for table in filter(self.files, tables):
+        for table in filter(self.segments, tables):
             columns = [name if name in table.columns else f"0L AS {name}" for name in _ISSUED_IDS]
             ids.append(self.read(table).selectExpr(*columns))
         return dict(zip(_ISSUED_IDS, union_all(ids).groupBy().max(*_ISSUED_IDS).first()))
+
+
+def _rows_per_file(located: DataFrame) -> dict[str, int]:
+    return dict(located.groupBy(STORED_IN).count().collect())
+
+
+def _bounded(segment: Segment, first: str, last: str, sources: list[list[int | None]]) -> Segment:
+    """Give one year's segment its part of a whole write's dates, and of its pairs of year and source."""
+    year = int(segment.path.rpartition("=")[2])
+    own = [source_id for source_year, source_id in sources if source_year == year]
+    return replace(segment, first=max(first, f"{year:04}-01-01"), last=min(last, f"{year:04}-12-31"), sources=own)

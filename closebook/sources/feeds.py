@@ -6,19 +6,21 @@ To route other exchanges, pass a changed copy: ``dataclasses.replace(DAILY_FILES
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook import schema
 from closebook.functions import paths
-from closebook.schema import PRICES, Table
+from closebook.schema import MAX_TEXT_LENGTH, PRICES, Table
 from closebook.sources import records, tasks
+from closebook.sources.formats import Format, Text, Xml, ZippedText
 from closebook.sources.landing import Landing
 from closebook.sources.records import PLAIN_DECIMAL, SHORT_TEXT, Field, Layout
 
-STANDARD, NO_OPEN_INT, OPEN_INT, SKIPPED = "standard", "no_open_int", "open_int", "skipped"
+STANDARD, NO_OPEN_INT, OPEN_INT = "standard", "no_open_int", "open_int"
+# What stands for the layout of a file that isn't read: no route covers its name, or its path is too long.
+SKIPPED, REFUSED = UNREAD = "skipped", "refused"
 
 # How the names of each layout's files start. The vendor sends EUREX in a different layout by day than by year,
 # and has no known layout for AMEX archives.
@@ -33,7 +35,8 @@ class Feed:
     """One kind of vendor file.
 
     ``pattern`` must match, in any case, the whole path below ``folder``. ``routes`` gives for each layout
-    the starts of the file names that have it. Lines without a ``delimiter`` are JSON arrays.
+    the starts of the file names that have it. A path too long for the file table is reported and, if the feed
+    ``refuses_long_paths``, not read.
     """
 
     name: str
@@ -43,12 +46,12 @@ class Feed:
     stage: Table
     layouts: Mapping[str, Layout]
     routes: Mapping[str, Sequence[str]] = field(default_factory=lambda: {STANDARD: ("",)})
-    decoder: tasks.Decoder = tasks.decode_text
-    delimiter: str | None = ","
+    format: Format = Text()
+    refuses_long_paths: bool = False
 
     @property
     def is_archived(self) -> bool:
-        return self.decoder is tasks.decode_zip
+        return isinstance(self.format, ZippedText)
 
     def owns(self, path: Column) -> Column:
         """True for the landed paths that belong to this feed."""
@@ -65,13 +68,21 @@ class Feed:
     def route(self, listing: DataFrame) -> DataFrame:
         """The feed's files in ``listing``, with ``feed`` and ``layout``."""
         path = F.col("path")
-        return listing.where(self.owns(path)).withColumns({"feed": F.lit(self.name), "layout": self.layout_of(path)})
+        is_refused = F.lit(self.refuses_long_paths) & (F.length(path) > MAX_TEXT_LENGTH)
+        layout = F.when(is_refused, REFUSED).otherwise(self.layout_of(path))
+        return listing.where(self.owns(path)).withColumns({"feed": F.lit(self.name), "layout": layout})
 
     def read(self, landing: Landing, routed: DataFrame) -> DataFrame:
         """The routed files' records, valid or not, and a row at ``line_no`` 0 for each file and member opened."""
-        blocks = landing.decode(routed.where(F.col("layout") != SKIPPED), self.decoder)
-        values = F.split("line", re.escape(self.delimiter)) if self.delimiter else F.from_json("line", "array<string>")
-        return records.parse_lines(records.split_lines(blocks), values, self.layouts)
+        lines = self.format.lines(landing, routed.where(~F.col("layout").isin(*UNREAD)))
+        return records.parse_lines(lines, self.format.values(), self.layouts)
+
+    def readable(self, rows: DataFrame, stored_records: DataFrame) -> DataFrame:
+        """Those of the records in ``rows`` that count. Of an archive that proved damaged, only the verdict does."""
+        if not self.is_archived:
+            return rows
+        damaged = stored_records.where(F.col("reason") == tasks.UNREADABLE_ARCHIVE).selectExpr("path AS damaged")
+        return rows.join(damaged, F.expr("path = damaged AND member_no > 0"), "anti")
 
 
 def _xml_feed(name: str, file_name: str, source_id: int, stage: Table, tag: str, **attributes: Field) -> Feed:
@@ -82,8 +93,7 @@ def _xml_feed(name: str, file_name: str, source_id: int, stage: Table, tag: str,
         source_id=source_id,
         stage=stage,
         layouts={STANDARD: tuple(attributes.values())},
-        decoder=partial(tasks.decode_xml, tag=tag, attributes=tuple(attributes)),
-        delimiter=None,
+        format=Xml(tag, tuple(attributes)),
     )
 
 
@@ -109,7 +119,7 @@ ARCHIVES = Feed(
     stage=schema.STAGE_EOD,
     layouts=_EXCHANGE_BAR_LAYOUTS,
     routes=ARCHIVE_ROUTES,
-    decoder=tasks.decode_zip,
+    format=ZippedText(),
 )
 TICKER_FILES = Feed(
     name="history",
@@ -140,7 +150,7 @@ MANUAL_LISTS = Feed(
     source_id=schema.MANUAL_LIST_SOURCE,
     stage=schema.STAGE_MANUAL,
     layouts={STANDARD: (Field("symbol", SHORT_TEXT, required=True), Field("description", SHORT_TEXT, required=True))},
-    delimiter="\t",
+    format=Text("\t"),
 )
 EXCHANGE_LISTS = _xml_feed(
     "exchanges",
@@ -172,6 +182,7 @@ SYMBOL_LISTS = _xml_feed(
 # In dependency order: bars need their listings, and listings their exchanges. A ticker that a per-ticker
 # history brought in first would be left on the unknown exchange.
 FEEDS = (EXCHANGE_LISTS, SYMBOL_LISTS, MANUAL_LISTS, ARCHIVES, DAILY_FILES, TICKER_FILES, CRYPTO_FILES)
+PRICE_FEEDS = (ARCHIVES, DAILY_FILES, TICKER_FILES, CRYPTO_FILES)
 TEXT_FEEDS = (DAILY_FILES, CRYPTO_FILES, TICKER_FILES, MANUAL_LISTS)
 
 

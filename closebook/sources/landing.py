@@ -5,20 +5,23 @@ from collections.abc import Sequence
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from closebook.filesystem import Location, escape_glob
-from closebook.operators.relational import any_of
+from closebook.filesystem import Location, escape_glob, read_parquet
+from closebook.operators.relational import any_of, union_all
+from closebook.schema import LANDING_FILES
+from closebook.scratch import materialize
 from closebook.sources import tasks
 from closebook.sources.snapshot import file_stream_options
 
-_BYTES_PER_TASK = 64 << 20
+_BYTES_PER_TASK = 32 << 20
 # What opening one more file costs, counted in bytes read.
 OPEN_COST = 64 << 10
 # Folder levels that are spread over tasks before each task walks the rest of its subtrees alone.
 _SPREAD_LEVELS = 2
+# Paths that Spark's file sources hide, or that Hadoop and the JVM's locale may be unable to spell.
+_CLOSED_TO_SPARK = r"(^|/)[._]|\._COPYING_|:|[^ -~]"
 
 
 class Landing(Protocol):
@@ -27,12 +30,11 @@ class Landing(Protocol):
     def list_files(self, folders: Sequence[str] = ()) -> DataFrame:
         """``path``, ``modified_at`` and ``size_bytes`` of all files, or of those below the given top folders."""
 
-    def decode(self, files: DataFrame, decoder: tasks.Decoder) -> DataFrame:
-        """Open the listed ``files`` and return their rows beside blocks of their lines."""
+    def open(self, files: DataFrame, by_line: bool = False) -> DataFrame:
+        """The rows of a listing beside their files' ``content``, which starts at ``first_line``.
 
-
-def _block_schema(files: DataFrame) -> StructType:
-    return StructType([*files.schema, *StructType.fromDDL(tasks.BLOCK_COLUMNS)])
+        That is the whole file, from line 1. If ``by_line``, a large file may come as several runs of whole lines.
+        """
 
 
 def _below(folders: Sequence[str]) -> Column:
@@ -62,7 +64,7 @@ class LandingFolder:
                 entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
             step = partial(tasks.list_folders, root=self.root, recursive=level == _SPREAD_LEVELS)
             entries = entries.mapInArrow(step, tasks.LISTING_COLUMNS)
-        return entries.where("NOT is_folder").drop("is_folder")
+        return self._as_listing(entries)
 
     def watch(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The listing of one top folder as a stream of arrivals. It opens no file."""
@@ -73,22 +75,67 @@ class LandingFolder:
             # As a pattern, the folder may be missing until its first file lands.
             .load(f"{escape_glob(self.root)}/{{{escape_glob(folder)}}}")
         )
-        root_path = self.root.partition("://")[2].partition("/")[2]
-        without_scheme = "regexp_replace(path, '^[^:]+:(//[^/]*)?/', '')"
-        paths = arrivals.selectExpr(f"substr({without_scheme}, {len(root_path) + 2}) AS path")
+        paths = arrivals.selectExpr(f"{self._relative('path')} AS path")
         # Spark's own file times are coarser than those of list_files, and a file must look the same to both.
-        return paths.mapInArrow(partial(tasks.look_up_files, root=self.root), tasks.LISTING_COLUMNS).drop("is_folder")
+        return self._as_listing(paths.mapInArrow(partial(tasks.look_up_files, root=self.root), tasks.LISTING_COLUMNS))
+
+    def open(self, files: DataFrame, by_line: bool = False) -> DataFrame:
+        """Spark's file sources read the listed files, and no others. Only names that they hide are fetched apart."""
+        way = f"""CASE WHEN size_bytes = 0 THEN 'empty' WHEN path RLIKE r'{_CLOSED_TO_SPARK}' THEN 'fetched'
+                       WHEN {by_line} AND size_bytes > {_BYTES_PER_TASK} THEN 'text' ELSE 'binaryFile' END"""
+        groups = files.groupBy(F.expr(way)).agg(
+            F.collect_set(F.regexp_extract("path", "^(.*)/", 1)),
+            F.collect_list(F.xxhash64("path")),
+            F.sum(F.col("size_bytes") + OPEN_COST),
+        )
+        contents = [files.where("false").selectExpr("path", "X'' AS content", "1L AS first_line")]
+        for name, folders, hashes, bulk in groups.collect():
+            own = files.where(F.expr(way) == name).select("path")
+            if name == "text":
+                contents.append(_numbered_lines(self._scan(name, folders, hashes, "binary(value) AS content")))
+                continue
+            if name == "binaryFile":
+                parts = max(math.ceil(bulk / _BYTES_PER_TASK), self.spark.sparkContext.defaultParallelism)
+                whole = self._scan(name, folders, hashes, "content").coalesce(parts)
+            elif name == "fetched":
+                whole = own.mapInArrow(partial(tasks.fetch_files, root=self.root), "path string, content binary")
+            else:
+                whole = own.selectExpr("path", "X'' AS content")
+            contents.append(whole.selectExpr("path", "content", "1L AS first_line"))
+        return union_all(contents).join(files, "path")
+
+    def _scan(self, source: str, folders: list[str], hashes: list[int], content: str) -> DataFrame:
+        """Spark applies a filter on a file's path while it lists the folders, so other files stay unopened."""
+        roots = [escape_glob(f"{self.root}/{folder}") for folder in _outermost(folders)]
+        path = self._relative("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        rows = self.spark.read.load(roots, source, recursiveFileLookup=True, lineSep="\n")
+        wanted = rows.where(f"xxhash64({path}) IN ({', '.join(f'{value}L' for value in hashes)})")
+        return wanted.selectExpr(f"{path} AS path", content, "_metadata.file_block_start")
+
+    def _relative(self, location: str) -> str:
+        root_path = self.root.partition("://")[2].partition("/")[2]
+        return f"substr(regexp_replace({location}, '^[^:]+:(//[^/]*)?/', ''), {len(root_path) + 1 + bool(root_path)})"
+
+    def _as_listing(self, entries: DataFrame) -> DataFrame:
+        return entries.where("NOT is_folder").drop("is_folder")
 
-    def decode(self, files: DataFrame, decoder: tasks.Decoder) -> DataFrame:
-        """Files are dealt out by their bulk. If one is larger than a task's share, so are its blocks."""
-        count, total, largest = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).first()
-        by_bulk = math.ceil(((total or 0) + count * OPEN_COST) / _BYTES_PER_TASK)
-        parts = max(by_bulk, self.spark.sparkContext.defaultParallelism)
-        read = partial(tasks.decode_files, decoder=decoder, root=self.root)
-        blocks = files.repartition(parts, "path").mapInArrow(read, _block_schema(files))
-        if (largest or 0) > _BYTES_PER_TASK:
-            return blocks.repartition(parts, "path", "member_no", "first_line")
-        return blocks
+
+def _outermost(folders: Sequence[str]) -> list[str]:
+    """The folders that lie in none of the others."""
+    kept: list[str] = []
+    for folder in sorted(folder and f"{folder}/" for folder in folders):
+        if not kept or not folder.startswith(kept[-1]):
+            kept.append(folder)
+    return kept
+
+
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of files that several tasks read a block of each, from the blocks' sizes."""
+    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    before = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("file_block_start")) - F.count("*")
+    blocks = placed.groupBy("path", "file_block_start").agg((before + 1 - F.min("place")).alias("shift"))
+    numbered = placed.join(materialize(blocks), ["path", "file_block_start"])
+    return numbered.selectExpr("path", "content", "place + shift AS first_line")
 
 
 class PackedLanding:
@@ -102,19 +149,32 @@ class PackedLanding:
             "path", "modified_at", "bigint(length(content)) AS size_bytes"
         )
 
-    def decode(self, files: DataFrame, decoder: tasks.Decoder) -> DataFrame:
-        packed = files.join(self.files.select("path", "content"), "path").select(*files.columns, "content")
-        return packed.mapInArrow(partial(tasks.decode_files, decoder=decoder), _block_schema(files))
+    def open(self, files: DataFrame, by_line: bool = False) -> DataFrame:
+        return self.files.selectExpr("path", "content", "1L AS first_line").join(files, "path")
+
 
-    def unpack(self, root: str, folders: Sequence[str] = ()) -> LandingFolder:
-        """Restore the files in a new folder. Only a mounted file system lets a file's time be set."""
-        spark = self.files.sparkSession
+class RestoredFolder(LandingFolder):
+    """A new folder into which packed deliveries are restored, on any file system that the executors share.
+
+    Few stores let a file's time be set, so a listing takes ``modified_at`` from the deliveries, by path.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
         location = Location(spark, root)
-        if not location.is_mounted:
-            raise ValueError(f"{root} is not on a mounted file system.")
         if location.exists():
             raise FileExistsError(f"{root} already exists.")
         location.make_folder()
-        write = partial(tasks.write_files, folder=str(location).removeprefix("file://"))
-        self.files.where(_below(folders)).mapInArrow(write, "path string").write.format("noop").mode("append").save()
-        return LandingFolder(spark, root)
+        super().__init__(spark, root)
+        self._times = read_parquet(spark, LANDING_FILES.schema, []).select("path", "modified_at")
+
+    def land(self, delivery: PackedLanding, folders: Sequence[str] = ()) -> None:
+        """Restore a delivery, or its part below some top folders. Its files replace earlier ones of the same path."""
+        files = delivery.files.where(_below(folders))
+        written = files.mapInArrow(partial(tasks.write_files, root=self.root), "path string")
+        written.write.format("noop").mode("append").save()
+        times = files.select("path", "modified_at")
+        self._times = times.union(self._times.join(times, "path", "anti"))
+
+    def _as_listing(self, entries: DataFrame) -> DataFrame:
+        listing = super()._as_listing(entries)
+        return listing.drop("modified_at").join(self._times, "path").select(*listing.columns)

@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from closebook.schema import MAX_TEXT_LENGTH
 
@@ -61,13 +60,6 @@ class Field:
 Layout = tuple[Field, ...]
 
 
-def split_lines(blocks: DataFrame) -> DataFrame:
-    """One row per non-empty ``line`` with its ``line_no``, and one at line 0 per opened file."""
-    others = [name for name in blocks.columns if name not in ("first_line", "text")]
-    lines = blocks.select(*others, "first_line", F.posexplode(F.split("text", "\r?\n")).alias("offset", "line"))
-    return lines.selectExpr(*others, "first_line + offset AS line_no", "line").where("line != '' OR line_no = 0")
-
-
 def parse_lines(lines: DataFrame, values: Column, layouts: Mapping[str, Layout]) -> DataFrame:
     """Add a typed column per field, and ``reason``: why the record or file is rejected, or null.
 
@@ -98,6 +90,6 @@ def parse_lines(lines: DataFrame, values: Column, layouts: Mapping[str, Layout])
         .selectExpr(
             *[name for name in lines.columns if name != "problem"],
             *[field.name for field in fields],
-            f"CASE WHEN line_no = 0 THEN problem {verdicts} END AS reason",
+            f"CASE WHEN line_no = 0 THEN problem {verdicts} ELSE problem END AS reason",
         )
     )

@@ -1,24 +1,19 @@
-"""File access inside Spark tasks: listing folders, and turning files into blocks of numbered lines.
+"""The file work that Spark has no counterpart for, done inside its tasks.
 
-Spark's own file sources skip empty files and names that start with a dot or an underscore, number no lines,
-open no ZIP archives, and can't be told by a table which files to open. These functions do only those things.
-Splitting, typing and validating records is left to Spark SQL.
+Spark opens no ZIP archives, and its file sources pass over empty files and names that start with a dot or an
+underscore. So archives are inflated here, and folders are listed here. Text and XML are decoded by Spark SQL.
 """
 
 import io
-import json
 import lzma
-import os
 import posixpath
 import struct
 import sys
-import uuid
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO, NamedTuple
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 from urllib.parse import quote
-from xml.parsers import expat
 
 import pyarrow as pa
 from pyarrow import compute as pc
@@ -30,12 +25,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 4 << 20
 LISTING_COLUMNS = "path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
-BLOCK_COLUMNS = "member_no int, member string, first_line bigint, text string, problem string"
+BLOCK_COLUMNS = "member_no int, member string, first_line bigint, content binary, problem string"
+UNREADABLE_ARCHIVE = "unreadable_archive"
 
 _LISTING = pa.schema(
     {"path": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
 )
-_BLOCK_TYPES = (pa.int32(), pa.string(), pa.int64(), pa.string(), pa.string())
+_BLOCK_TYPES = (pa.int32(), pa.string(), pa.int64(), pa.binary(), pa.string())
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _DAMAGED_ARCHIVE = (
     zipfile.BadZipFile,
@@ -43,6 +39,7 @@ _DAMAGED_ARCHIVE = (
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
@@ -50,105 +47,49 @@ _DAMAGED_ARCHIVE = (
 
 
 class Block(NamedTuple):
-    """Whole lines of a file or archive member. A block at line 0 has none; it says the file was opened."""
+    """Whole lines of an archive member. A block at line 0 has none; it says that the member or archive was opened."""
 
     member_no: int = 0
     member: str | None = None
     first_line: int = 0
-    text: str = ""
+    content: bytes = b""
     problem: str | None = None
 
 
-Decoder = Callable[[BinaryIO], Iterator[Block]]
+def decode_zip(content: bytes) -> Iterator[Block]:
+    """The lines of an archive's ``.csv`` members, a block at a time, and last a verdict on the whole archive.
 
-
-def decode_text(stream: BinaryIO, member_no: int = 0, member: str | None = None) -> Iterator[Block]:
-    """The lines below the header, a block at a time, so that a file of any size fits in memory."""
-    yield Block(member_no, member)
-    stream.readline()
-    line_no = 2
-    while data := stream.read(BLOCK_BYTES) + stream.readline():
-        yield Block(member_no, member, line_no, data.decode(errors="replace"))
-        line_no += data.count(b"\n")
-
-
-def decode_zip(stream: BinaryIO) -> Iterator[Block]:
-    """The lines of an archive's ``.csv`` members, or none at all if any member is damaged."""
+    Each member is inflated once. Damage may only show at the end, so the caller has to heed the verdict.
+    """
     try:
-        archive = zipfile.ZipFile(stream)
-        for member in archive.infolist():
-            _read_to_end(archive, member)
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for member_no, member in enumerate(archive.infolist(), 1):
+            is_wanted, line_no = member.filename.lower().endswith(".csv"), 1
+            with archive.open(member) as stream:
+                if is_wanted:
+                    yield Block(member_no, member.filename)
+                while data := stream.read(BLOCK_BYTES):
+                    if is_wanted:
+                        data += stream.readline()
+                        yield Block(member_no, member.filename, line_no, data)
+                        line_no += data.count(b"\n")
     except _DAMAGED_ARCHIVE:
-        yield Block(problem="unreadable_archive")
-        return
-    yield Block()
-    for member_no, member in enumerate(archive.infolist(), 1):
-        if member.filename.lower().endswith(".csv"):
-            with archive.open(member) as content:
-                yield from decode_text(content, member_no, member.filename)
-
-
-def _read_to_end(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
-    """Have a member's checksum verified. A failure of the storage itself stays an OSError and is retried."""
-    if not 0 <= member.header_offset < archive.start_dir:
-        raise zipfile.BadZipFile(f"{member.filename} lies outside the archive")
-    try:
-        with archive.open(member) as content:
-            while content.read(BLOCK_BYTES):
-                pass
-    except OSError as error:
-        if member.compress_type == zipfile.ZIP_BZIP2 and str(error) == "Invalid data stream":
-            raise zipfile.BadZipFile(f"{member.filename} is damaged") from error
-        raise
+        yield Block(problem=UNREADABLE_ARCHIVE)
+    else:
+        yield Block()
 
 
-def decode_xml(stream: BinaryIO, tag: str, attributes: tuple[str, ...]) -> Iterator[Block]:
-    """One line per ``tag`` element, a JSON array of its attributes, or none if the file is not well-formed."""
-    try:
-        expat.ParserCreate().ParseFile(stream)
-    except (expat.ExpatError, LookupError, ValueError):
-        yield Block(problem="malformed_xml")
-        return
-    yield Block()
-    stream.seek(0)
-    lines: list[str] = []
-
-    def keep(name: str, values: dict[str, str]) -> None:
-        if name == tag:
-            lines.append(json.dumps([values.get(attribute) for attribute in attributes], ensure_ascii=False))
-
-    parser = expat.ParserCreate()
-    parser.StartElementHandler = keep
-    position, at_end = 1, False
-    while not at_end:
-        data = stream.read(BLOCK_BYTES)
-        at_end = not data
-        parser.Parse(data, at_end)
-        yield Block(first_line=position, text="\n".join(lines))
-        position += len(lines)
-        lines.clear()
-
-
-def decode_files(
-    batches: Iterable[pa.RecordBatch], decoder: Decoder, root: str | None = None
-) -> Iterator[pa.RecordBatch]:
-    """Each file's row, repeated beside its blocks. Bytes come from below ``root``, or else from ``content``."""
-    filesystem, base = _connect(root) if root else (None, None)
+def decode_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each archive's row, less its ``content``, repeated beside its blocks."""
     for batch in batches:
-        files = batch if root else batch.drop_columns("content")
-        pending, pending_bytes = [], 0
-        for index, path in enumerate(batch["path"].to_pylist()):
-            if root:
-                stream = io.BufferedReader(filesystem.open_input_file(f"{base}/{path}"), 1 << 18)
-            else:
-                stream = io.BytesIO(batch["content"][index].as_py())
-            with stream:
-                for block in decoder(stream):
-                    pending.append((index, *block))
-                    pending_bytes += len(block.text)
-                    if pending_bytes >= BLOCK_BYTES:
-                        yield _beside_files(files, pending)
-                        pending, pending_bytes = [], 0
+        files, pending, pending_bytes = batch.drop_columns("content"), [], 0
+        for index, content in enumerate(batch["content"]):
+            for block in decode_zip(content.as_py()):
+                pending.append((index, *block))
+                pending_bytes += len(block.content)
+                if pending_bytes >= BLOCK_BYTES:
+                    yield _beside_files(files, pending)
+                    pending, pending_bytes = [], 0
         if pending:
             yield _beside_files(files, pending)
 
@@ -160,13 +101,16 @@ def _beside_files(files: pa.RecordBatch, indexed_blocks: list[tuple]) -> pa.Reco
 
 
 def list_folders(batches: Iterable[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each folder in a listing by what it holds. Times are in UTC."""
+    """Replace each folder in a listing by what it holds, one folder at a time. Times are in UTC."""
     filesystem, base = _connect(root)
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"])).cast(_LISTING)
-        for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-            selector = arrow_fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
-            yield _listing(filesystem.get_file_info(selector), base)
+        folders = batch.filter(batch["is_folder"])["path"].to_pylist()
+        while folders:
+            selector = arrow_fs.FileSelector(f"{base}/{folders.pop()}", allow_not_found=True)
+            yield (entries := _listing(filesystem.get_file_info(selector), base))
+            if recursive:
+                folders += entries.filter(entries["is_folder"])["path"].to_pylist()
 
 
 def look_up_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
@@ -187,20 +131,27 @@ def _listing(entries: list[arrow_fs.FileInfo], base: str) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=_LISTING)
 
 
-def write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write packed files below a mounted ``folder``. Each appears whole, so a repeated task does no harm."""
+def fetch_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """``path`` and ``content`` of files whose names Spark's own sources won't open."""
+    filesystem, base = _connect(root)
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with filesystem.open_input_file(f"{base}/{path}") as file:
+            yield pa.record_batch({"path": [path], "content": [file.read()]})
+
+
+def write_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Write packed files below ``root``. A repeated task writes the same bytes again."""
+    filesystem, base = _connect(root)
+    if filesystem.get_file_info(base).type != arrow_fs.FileType.Directory:
+        raise FileNotFoundError(f"This executor doesn't see {root}. It must be on a file system that all share.")
     for batch in batches:
-        times = batch["modified_at"].cast(pa.int64()).to_pylist()
-        for path, micros, content in zip(batch["path"].to_pylist(), times, batch["content"]):
-            target = posixpath.normpath(f"{folder}/{path}")
-            if not target.startswith(f"{folder}/"):
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            target = posixpath.normpath(f"{base}/{path}")
+            if not target.startswith(f"{base}/"):
                 raise ValueError(f"The path {path!r} leads out of the landing folder.")
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            draft = f"{os.path.dirname(target)}/.{uuid.uuid4().hex}.draft"
-            with open(draft, "wb") as file:
+            filesystem.create_dir(posixpath.dirname(target))
+            with filesystem.open_output_stream(target, compression=None) as file:
                 file.write(content.as_py())
-            os.utime(draft, ns=(micros * 1000, micros * 1000))
-            os.replace(draft, target)
         yield batch.select(["path"])
 
 

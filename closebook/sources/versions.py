@@ -1,7 +1,6 @@
 """Reading one version of a warehouse. See ``closebook.sources.warehouse`` for the layout on disk."""
 
-import re
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -9,13 +8,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.filesystem import read_parquet
-from closebook.operators.relational import on_days, union_all
+from closebook.filesystem import decode_uri, read_parquet
+from closebook.operators.relational import SourceDays, on_days, on_source_days, union_all
 from closebook.schema import DECLARED_TABLES, Table
 
 INSERTED, UPDATED, KEPT, DELETED = "inserted", "updated", "kept", "deleted"
 ACTION_FOLDER, YEAR_FOLDER = "row_action", "trade_year"
 
+# The column that names the Parquet file in which a row is stored.
+STORED_IN = "stored_in"
+
+
+@dataclass(frozen=True)
+class Segment:
+    """A folder of ``size`` Parquet files that one write made or, if it has no ``action``, that was adopted.
+
+    Its trade dates lie from ``first`` to ``last``, and its rows have one of ``sources``, unless that is None.
+    The ``dropped`` files were rewritten elsewhere and no longer count.
+    """
+
+    path: str
+    size: int
+    action: str | None = None
+    first: str = str(date.min)
+    last: str = str(date.max)
+    sources: list[int | None] | None = None
+    dropped: list[str] = field(default_factory=list)
+
+    def overlaps(self, first: date, last: date) -> bool:
+        return self.first <= str(last) and str(first) <= self.last
+
+    def has_year(self, year: int) -> bool:
+        return self.overlaps(date(year, 1, 1), date(year, 12, 31))
+
+    def has_any(self, days: Collection[date]) -> bool:
+        return any(self.overlaps(day, day) for day in days)
+
+    def has_source(self, source_id: int | None) -> bool:
+        return self.sources is None or source_id in self.sources
+
+    def name_of(self, uri: str) -> str:
+        """What ``dropped`` calls a file. Spark's own file names are unique, so the warehouse can be moved."""
+        return "/".join(uri.split("/")[-2:]) if self.action else uri
+
 
 @dataclass
 class Version:
@@ -27,75 +62,84 @@ class Version:
     at: str = ""
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
-    files: dict[str, list[str]] = field(default_factory=dict)
+    segments: dict[str, list[Segment]] = field(default_factory=dict)
+    adopted_ids: dict[str, int] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     bookmarks: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def from_dict(cls, fields: dict) -> "Version":
+        segments = {name: [Segment(**each) for each in listed] for name, listed in fields["segments"].items()}
+        return cls(**fields | {"segments": segments})
+
     def summary(self) -> dict:
         """The commit without the state, for a person to read."""
         return {"version": self.number, "job": self.job, "user": self.user, "at": self.at, "counts": self.counts}
 
 
-def folder_value(file: str, column: str) -> str | None:
-    """The value of a ``column=value`` folder above a file; None for a file that was adopted from elsewhere."""
-    found = re.match(rf"data/.*/{column}=([^/]+)/", file)
-    return found and found[1]
-
-
-def _may_hold(file: str, years: Collection[int]) -> bool:
-    year = folder_value(file, YEAR_FOLDER)
-    return year is None or int(year) in years
-
-
 class Tables:
-    """Read access to the tables of one version. A table is given by its declaration or its name."""
+    """Read access to the tables of one version. A table is given by its declaration or its name.
+
+    Reads that name dates or sources leave out the segments that can't hold them, and push a filter to the rest.
+    """
 
     def __init__(self, spark: SparkSession, root: str, version: Version):
         self.spark = spark
         self.root = root
         self.version = version
 
-    def files(self, table: Table, years: Collection[int] | None = None) -> list[str]:
-        """The table's files, or just those that may hold one of ``years``."""
-        files = self.version.files.get(table.name, [])
-        return [file for file in files if years is None or _may_hold(file, years)]
-
-    def read(self, table: Table | str, years: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, or those of some ``years`` of ``trade_date``. Other years' files stay unopened."""
-        rows = self._patched(self._describe(table), lambda part: self._scan(part, self.files(part, years)))
+    def segments(self, table: Table, years: Collection[int] | None = None) -> list[Segment]:
+        """The table's segments, or just those that may hold one of ``years``."""
+        segments = self.version.segments.get(table.name, [])
+        return [segment for segment in segments if years is None or any(map(segment.has_year, years))]
+
+    def files(self, table: Table | str, years: Collection[int] | None = None) -> list[str]:
+        """The paths of the segments' files, for inspection. Unlike a read, this gathers them all in a list."""
+        table = self._describe(table)
+        listed = ((segment, self._uris(table, segment.path)) for segment in self.segments(table, years))
+        return [decode_uri(uri) for segment, uris in listed for uri in uris if not _is_dropped(segment, uri)]
+
+    def date_span(self, table: Table) -> tuple[date, date] | None:
+        """Two dates that all rows lie between, if that is known without reading any."""
+        segments = self.segments(table)
+        if not segments or not all(segment.action for segment in segments):
+            return None
+        first, last = min(segment.first for segment in segments), max(segment.last for segment in segments)
+        return date.fromisoformat(first), date.fromisoformat(last)
+
+    def read(self, table: Table | str, years: Collection[int] | None = None, located: bool = False) -> DataFrame:
+        """The table's rows, or those of some ``years`` of ``trade_date``. If ``located``, with ``STORED_IN``."""
+        table = self._describe(table)
+        rows = self._scan(table, self.segments(table, years), located)
         return rows if years is None else rows.where(F.year("trade_date").isin(*years))
 
     def read_between(self, table: Table | str, first: date, last: date) -> DataFrame:
         """The rows with a ``trade_date`` from ``first`` to ``last``."""
-        rows = self.read(table, range(first.year, last.year + 1))
+        table = self._describe(table)
+        rows = self._scan(table, [segment for segment in self.segments(table) if segment.overlaps(first, last)])
         return rows.where(f"trade_date BETWEEN DATE '{first}' AND DATE '{last}'")
 
-    def read_days(self, table: Table | str, days: Collection[date]) -> DataFrame:
+    def read_days(self, table: Table | str, days: Collection[date], located: bool = False) -> DataFrame:
         """The rows with one of the given ``trade_date`` values."""
-        return on_days(self.read(table, {day.year for day in days}), days)
+        table = self._describe(table)
+        segments = [segment for segment in self.segments(table) if segment.has_any(days)]
+        return on_days(self._scan(table, segments, located), days)
+
+    def read_source_days(self, table: Table, wanted: SourceDays) -> DataFrame:
+        """The rows of each wanted source on its own days, with ``STORED_IN``."""
+        segments = [
+            segment
+            for segment in self.segments(table)
+            if any(segment.has_source(source_id) and segment.has_any(days) for source_id, days in wanted.items())
+        ]
+        return on_source_days(self._scan(table, segments, located=True), wanted)
 
     def read_changes(self, table: Table, previous: "Tables") -> DataFrame:
-        """The table with ``action``: what this version did to each row of the one before. Its files tell."""
-
-        def labelled(part: Table) -> DataFrame:
-            earlier, files = set(previous.files(part)), {KEPT: []}
-            for file in self.files(part):
-                files.setdefault(KEPT if file in earlier else folder_value(file, ACTION_FOLDER), []).append(file)
-            return union_all(self._scan(part, files[action]).withColumn("action", F.lit(action)) for action in files)
-
-        return self._patched(table, labelled)
-
-    def same_rows(self, table: Table, other: "Tables") -> bool:
-        """True if nothing was written to the table between the two versions."""
-        return all(self.files(part) == other.files(part) for part in (table, table.patch))
-
-    def _patched(self, table: Table, scan: Callable[[Table], DataFrame]) -> DataFrame:
-        """Lay the table's patch over it. A patch never exceeds ``patch_limit`` rows, so its ids can be broadcast."""
-        if not self.files(table.patch):
-            return scan(table)
-        patch = scan(table.patch)
-        overridden = F.broadcast(patch.select(table.id_column))
-        return scan(table).join(overridden, table.id_column, "left_anti").unionByName(patch)
+        """The table with ``action``: what this version did to each row of the one before. Its segments tell."""
+        earlier, by_action = {segment.path for segment in previous.segments(table)}, {KEPT: []}
+        for segment in self.segments(table):
+            by_action.setdefault(KEPT if segment.path in earlier else segment.action, []).append(segment)
+        return union_all(self._scan(table, by_action[each]).withColumn("action", F.lit(each)) for each in by_action)
 
     def _describe(self, table: Table | str) -> Table:
         if isinstance(table, Table):
@@ -106,6 +150,20 @@ class Tables:
             raise LookupError(f"The warehouse at {self.root} has no table {table!r}.")
         return Table(table, StructType.fromJson(self.version.schemas[table]))
 
-    def _scan(self, table: Table, files: Iterable[str]) -> DataFrame:
-        paths = [file if "://" in file else f"{self.root}/{file}" for file in files]
-        return read_parquet(self.spark, table.schema, paths)
+    def _absolute(self, path: str) -> str:
+        return path if "://" in path else f"{self.root}/{path}"
+
+    def _uris(self, table: Table, path: str) -> list[str]:
+        return sorted(read_parquet(self.spark, table.schema, [self._absolute(path)]).inputFiles())
+
+    def _scan(self, table: Table, segments: Sequence[Segment], located: bool = False) -> DataFrame:
+        """Spark applies a filter on a file's path while it lists the folders, so dropped files stay unopened."""
+        rows = read_parquet(self.spark, table.schema, [self._absolute(segment.path) for segment in segments])
+        file = F.col("_metadata.file_path") if segments else F.lit("")
+        if dropped := [name for segment in segments for name in segment.dropped]:
+            rows = rows.where(~file.isin(dropped) & ~F.substring_index(file, "/", -2).isin(dropped))
+        return rows.withColumn(STORED_IN, file) if located else rows
+
+
+def _is_dropped(segment: Segment, uri: str) -> bool:
+    return decode_uri(segment.name_of(uri)) in map(decode_uri, segment.dropped)

@@ -1,13 +1,14 @@
 """Parquet tables that change together or not at all.
 
 Spark writes every change into new folders. The change becomes visible when one small JSON file, which lists
-the Parquet files of every table, is renamed into place::
+the folders of every table, is renamed into place::
 
     <root>/versions/0000000007.json
     <root>/data/<table>/<write>/row_action=<inserted|updated|kept>/[trade_year=<year>/]part-*.parquet
 
-No file is ever overwritten or removed, so a stopped run leaves the last version as it was, and a reader is
-never disturbed by a load. There must be one writer at a time.
+A version names single files only where they were corrected, so its size follows the changes since the last
+compaction and not the size of the tables. No file is ever overwritten or removed, so a stopped run leaves the
+last version as it was, and a reader is never disturbed by a load. There must be one writer at a time.
 """
 
 import json
@@ -63,7 +64,7 @@ class Warehouse(Tables):
             raise FileNotFoundError(f"There are no tables in {snapshot.folder}.")
         with warehouse.change("adopt") as change:
             for table in tables:
-                change.link(table, snapshot.path(table))
+                change.link(table, str(Location(snapshot.spark, snapshot.path(table))))
         return warehouse
 
     @property
@@ -111,7 +112,7 @@ class Warehouse(Tables):
         return self.read_changes(table, self.as_of(self.version.number - 1))
 
     def _read_version(self, number: int) -> Version:
-        return Version(**json.loads(self._version_file(number).read_text()))
+        return Version.from_dict(json.loads(self._version_file(number).read_text()))
 
     def _version_file(self, number: int) -> Location:
         return self._location / f"versions/{number:010d}.json"

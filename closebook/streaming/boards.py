@@ -48,7 +48,7 @@ def _fold(
     """Pool a batch's ``summary`` with the stored rows that share a ``key`` with it. Returns the summary."""
     summary = materialize(summary)
     table = Table(name, summary.schema, order_in_year)
-    if not change.files(table):
+    if not change.segments(table):
         change.append(table, summary)
         return summary
     days = rows_per_day(summary) if order_in_year else None

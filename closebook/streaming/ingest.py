@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.plans.ingest import ingest_feed, load_delivery, read_delivery
+from closebook.plans.routines import ingest_all
+from closebook.scratch import scratch_path
 from closebook.sources.change import Change
 from closebook.sources.feeds import DAILY_FILES, Feed
 from closebook.sources.landing import OPEN_COST, Landing, LandingFolder
@@ -15,46 +17,50 @@ from closebook.streaming.runner import start_stream
 
 
 def ingest_new_files(
-    warehouse: Warehouse,
-    landing: LandingFolder,
-    feed: Feed = DAILY_FILES,
-    files_per_batch: int | None = None,
-    every: str | None = None,
+    warehouse: Warehouse, landing: LandingFolder, feed: Feed = DAILY_FILES, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Watch the feed's folder and ingest each batch of arrivals as one all-or-nothing change.
+    """Ingest the paths that are new in the feed's folder, each batch as one all-or-nothing change, and stop.
 
-    The bars do not depend on the order of arrival, since an older file never overwrites a newer one's bars.
+    The bars do not depend on the order of arrival, since an earlier record never overwrites a later one's bar.
     """
-    return ingest_arrivals(warehouse, landing, feed, landing.watch(feed.folder, files_per_batch), every)
+    return ingest_arrivals(warehouse, landing, feed, landing.watch(feed.folder, files_per_batch))
 
 
 def catch_up(
-    warehouse: Warehouse,
-    landing: LandingFolder,
-    feed: Feed = DAILY_FILES,
-    files_per_batch: int | None = None,
-    every: str | None = None,
+    warehouse: Warehouse, landing: LandingFolder, feed: Feed = DAILY_FILES, files_per_batch: int | None = None
 ) -> None:
     """Stream in the files that arrived since the last run, then sweep up any that Spark's file source passed over.
 
     It reports no empty file, none rewritten in place, and nothing below a name starting with a dot or underscore.
-    Given ``every``, the stream goes on until it is stopped.
     """
     with _tuned_for_small_files(warehouse.spark):
-        ingest_new_files(warehouse, landing, feed, files_per_batch, every).awaitTermination()
+        ingest_new_files(warehouse, landing, feed, files_per_batch).awaitTermination()
     ingest_feed(warehouse, landing, feed)
 
 
-def ingest_arrivals(
-    warehouse: Warehouse, landing: Landing, feed: Feed, arrivals: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def keep_watching(warehouse: Warehouse, landing: Landing, feed: Feed, every: str) -> StreamingQuery:
+    """Ingest the feed's new and rewritten files ``every`` so often ("1 minute"), until the query is stopped.
+
+    Only a clock drives this stream. Each tick compares the folder with ``deliveries``, so it misses none of the
+    files that Spark's file source passes over, keeps no list of paths in memory, and can be replayed freely.
+    """
+    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return (
+        ticks.writeStream.foreachBatch(lambda tick, number: ingest_all(warehouse, landing, feeds=[feed]))
+        .option("checkpointLocation", scratch_path(warehouse.spark, "clock"))
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
+def ingest_arrivals(warehouse: Warehouse, landing: Landing, feed: Feed, arrivals: DataFrame) -> StreamingQuery:
     """Ingest the files named by any stream of ``path``, ``modified_at`` and ``size_bytes``."""
 
     def write(change: Change, listing: DataFrame) -> None:
         if delivery := read_delivery(change, landing, feed, listing):
             load_delivery(change, delivery)
 
-    return start_stream(warehouse, f"stream_ingest_{feed.name}", arrivals, write, every)
+    return start_stream(warehouse, f"stream_ingest_{feed.name}", arrivals, write)
 
 
 @contextmanager

@@ -47,7 +47,8 @@ SYMBOL_COUNT = 24
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     maker = _Maker(seed)
-    return {**maker.catalog(), "bars": maker.bars(), **maker.batches(), "landing_files": maker.delivery()}
+    tables = {**maker.catalog(), "bars": maker.bars(), **maker.batches(), "landing_files": maker.delivery()}
+    return tables | {"later_files": maker.later_delivery(tables["landing_files"])}
 
 
 class _Maker(random.Random):
@@ -250,3 +251,18 @@ class _Maker(random.Random):
             "stray.csv": eod(7),
         }
         return [landed(path, content, minute=self.choice([0, 0, 1, -90_000])) for path, content in files.items()]
+
+    def later_delivery(self, first):
+        """Known paths unchanged, touched, rewritten or emptied, and new ones that are late, early or too long."""
+        files = []
+        for old, new, other in zip(first, self.delivery(), self.delivery()):
+            folder, _, name = old["path"].rpartition("/")
+            rewritten, touched, emptied = (
+                landed(old["path"], each, 9) for each in (new["content"], old["content"], "")
+            )
+            files.append(self.choice([old, touched, emptied, rewritten, rewritten, rewritten]))
+            path = f"{folder}/{name[:4]} 2{name[4:]}" if folder == "archives" else f"{folder}/later/{name}".lstrip("/")
+            files.append(landed(path, other["content"], self.choice([-99_000, 0, 9])))
+            if name in ("NASDAQ_1.csv", "coin_1.csv"):
+                files.append(landed(f"{folder}/{'deep/' * 50}{name}", new["content"], 20))
+        return files

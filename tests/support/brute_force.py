@@ -131,15 +131,21 @@ FEEDS = {
 }
 
 
-def read_feed(folder, feed):
-    """A feed's valid records in their order of arrival."""
+def new_files(folder):
+    """The files of the later delivery that the first doesn't have with the same time."""
+    known = {(file["path"], file["modified_at"]) for file in read_rows(folder, "landing_files")}
+    return [file for file in read_rows(folder, "later_files") if (file["path"], file["modified_at"]) not in known]
+
+
+def read_feed(folder, feed, files=None):
+    """A feed's valid records in their order of arrival, from the given files or the first delivery."""
     pattern, source_id, read, _ = FEEDS[feed]
-    rows = []
-    for file in sorted(read_rows(folder, "landing_files"), key=lambda file: (file["modified_at"], file["path"])):
+    rows, files = [], read_rows(folder, "landing_files") if files is None else files
+    for file in sorted(files, key=lambda file: (file["modified_at"], file["path"])):
         if re.fullmatch(pattern, path := file["path"]):
             *_, parent, name = path.split("/")
             origin = {"path": path, "folder": parent, "file_name": f"/{path}", "file_id": path, "source_id": source_id}
-            rows += [origin | record for record in read(name, file["content"])]
+            rows += [origin | _pick(file, ["modified_at"]) | record for record in read(name, file["content"])]
     return rows
 
 
@@ -164,9 +170,9 @@ class Model:
         if empty:
             self.exchanges.append({"exchange_id": 0, "code": "Unknown"})
 
-    def ingest(self, *feeds):
+    def ingest(self, *feeds, files=None):
         for feed in feeds:
-            rows = read_feed(self.folder, feed)
+            rows = read_feed(self.folder, feed, files)
             self.files |= {row["file_id"]: {"is_locked": False} for row in rows}
             getattr(self, f"_load_{FEEDS[feed][3]}")(rows)
         return self
@@ -266,12 +272,14 @@ class Model:
                 listings[ticker, place].append(
                     self._add_symbol(ticker, place, row, "BitCoin" if "end_ts" in row else None)
                 )
-            new = _pick(row, [*measures, *LINEAGE, "trade_date"])
+            new = _pick(row, [*measures, *LINEAGE, "trade_date", "modified_at"]) | {"period_end": row.get("end_ts")}
+            new["turn"] = new["modified_at"] and (new["period_end"], new["modified_at"], new["path"])
             for listing in listings[ticker, place]:
                 targets = stored[source_id, listing["symbol_id"], trade_date]
                 if not targets:
                     self.bars.append(new | {"symbol_id": listing["symbol_id"], "action": "inserted"})
                 for bar in targets:
                     differs = any(bar[column] != new[column] for column in (*measures, "file_id"))
-                    if self._lock(bar) is False and (differs or not by_exchange):
+                    is_earlier = bar.get("turn") and new["turn"] and new["turn"] < bar["turn"]
+                    if self._lock(bar) is False and (differs or new["turn"] or not by_exchange) and not is_earlier:
                         bar.update(new, action="updated")

@@ -7,13 +7,13 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
-from closebook.schema import DATA_TABLES, LANDING_FILES
+from closebook.schema import DATA_TABLES, LANDING_FILES, LATER_FILES
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a snapshot's tables under their names."""
     connection = duckdb.connect()
-    for table in (*DATA_TABLES, LANDING_FILES):
+    for table in (*DATA_TABLES, LANDING_FILES, LATER_FILES):
         if (path := Path(folder) / f"{table.name}.parquet").exists():
             connection.from_arrow(pq.read_table(path)).create(table.name)
     return connection
@@ -53,7 +53,7 @@ def assert_matches_sql(frame, statement: str, folder: str) -> None:
 
 def contents(warehouse) -> dict[str, list[tuple]]:
     """Every table of a warehouse, to tell whether something changed."""
-    return {name: values(warehouse.read(name)) for name in warehouse.version.schemas if not name.endswith(".patch")}
+    return {name: values(warehouse.read(name)) for name in warehouse.version.schemas}
 
 
 def plan_of(frame) -> str:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from closebook.schema import AMOUNT, DATA_TABLES, LANDING_FILES, PRICES
+from closebook.schema import AMOUNT, DATA_TABLES, LANDING_FILES, LATER_FILES, PRICES
 
 NOON = datetime(2024, 7, 2, 12)
 _DEFAULTS = {"changed_by": "loader", "changed_at": NOON, "is_altered": False, "is_locked": False}
@@ -72,7 +72,7 @@ def zipped(members, method=zipfile.ZIP_DEFLATED) -> bytes:
 
 def write_snapshot(folder: Path, **tables) -> str:
     folder.mkdir(exist_ok=True)
-    for table in (*DATA_TABLES, LANDING_FILES):
+    for table in (*DATA_TABLES, LANDING_FILES, LATER_FILES):
         amounts = [field.name for field in table.schema if field.dataType == AMOUNT]
         rows = [
             _DEFAULTS | row | {name: Decimal(str(row[name])) for name in amounts if row.get(name) is not None}

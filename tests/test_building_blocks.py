@@ -8,8 +8,8 @@ from closebook.operators.graphs import connected_components
 from closebook.operators.lineage import source_rollup
 from closebook.operators.near_names import similar_names
 from closebook.operators.numbering import number_in_groups, number_rows
-from closebook.operators.prefilter import near_ids, near_keys
 from closebook.operators.reconcile import company_groups
+from closebook.operators.relational import near_ids
 from closebook.operators.skew import lookup
 from closebook.schema import BARS, DATA_FILES, SOURCES, SYMBOLS
 from tests.support.compare import values
@@ -40,14 +40,6 @@ def test_a_lookup_spreads_hot_and_null_keys_over_all_tasks(spark, many_partition
     assert max(size for _, size in values(found.groupBy(F.spark_partition_id()).count())) < 9000 / 4
 
 
-def test_the_bitmap_keeps_every_match_and_little_else(spark):
-    rows = spark.range(1_500_000).selectExpr("id", "nullif(id % 3, 0) AS source")
-    kept = near_keys(rows, rows.where("id % 10 = 0"), ["source", "id"], 150_000)
-    matches, others = kept.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 != 0)").first()
-    assert matches == 150_000
-    assert others < 15_000
-
-
 @pytest.mark.parametrize(("ids", "kept"), [(0, 0), (3, 3), (1001, 2000)])
 def test_the_literal_filter_steps_aside_for_many_ids(spark, ids, kept):
     assert near_ids(spark.range(2000), spark.range(ids)).count() == kept

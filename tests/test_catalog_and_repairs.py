@@ -125,6 +125,11 @@ def test_row_constraints(spark, snapshot_of):
         data_files=[data_file(1, "plain.csv"), data_file(2, "in/fine.csv")],
         symbols=[symbol(3, "A" * 256, name="é" * 255, description="d" * 9999)],
         stage_eod=[staged(4, "AAA", day(0), 1)],
+        stage_manual=[{"row_id": 5, "symbol": "AAA", "description": "d" * 300}],
     )
-    findings = [("data_files", "file_name", "bad_name", 1, 1), ("symbols", "symbol", "too_long", 1, 3)]
+    findings = [
+        ("data_files", "file_name", "bad_name", 1, 1),
+        ("stage_manual", "description", "too_long", 1, 5),
+        ("symbols", "symbol", "too_long", 1, 3),
+    ]
     assert values(check_row_constraints(spark, snapshot.folder).where("failing_rows > 0")) == findings

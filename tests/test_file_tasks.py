@@ -1,20 +1,41 @@
-"""The decoders that tasks run. The damaged archives and XML here are made up for the tests."""
+"""Decoding vendor files. The damaged archives and XML here are made up for the tests."""
 
-import io
 import zipfile
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from closebook.schema import LANDING_FILES
 from closebook.sources import tasks
-from tests.support.rows import zipped
+from closebook.sources.formats import Xml
+from closebook.sources.landing import PackedLanding
+from tests.support.compare import values
+from tests.support.rows import landed, zipped
 
-
-def numbered_lines(blocks):
-    lines = ((block, *line) for block in blocks for line in enumerate(block.text.split("\n"), block.first_line))
-    return [(block.member, number, text) for block, number, text in lines if text]
+MALFORMED_XML = [
+    "",
+    "<S><E/>",
+    "<S><E/></S>junk",
+    "junk<S><E/></S>",
+    "<S><E/></S><S/>",
+    "<S><E/></S><S></S>",
+    "<S><E></S>",
+    "<S><E/></T>",
+    '<S><E A="a & b"/></S>',
+    '<S><E A="&nope;"/><E/></S>',
+    '<S><E A="1" A="2"/></S>',
+    "<S><E A=1/></S>",
+    b'<S><E A="\xc9"/></S>',
+    '<?xml version="1.0" encoding="nope"?><S/>',
+]
+SOUND_XML = {
+    "<S/>": [],
+    '<S><E A="é &amp; b&#10;"/><Else A="x"/><E/><E A=""></E></S>': ["é & b\n", None, ""],
+    '\ufeff<?xml version="1.0" encoding="utf-8"?>\n<!DOCTYPE S><S v="1">\n<!-- <E A="x"/> --></S>\n': [],
+    """<S><G><E\nB='"/>' A=' 007 '/></G><![CDATA[<E A="x"/>]]><E A="NULL">text</E></S >""": [" 007 ", "NULL"],
+    "<S>" + '<E A="1"/>' * 20_000 + "</S>": ["1"] * 20_000,
+}
 
 
 @settings(deadline=None, database=None)
@@ -22,36 +43,27 @@ def numbered_lines(blocks):
 def test_line_numbers_do_not_depend_on_the_block_size(text, block_bytes):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tasks, "BLOCK_BYTES", block_bytes)
-        found = numbered_lines(tasks.decode_text(io.BytesIO(text.encode())))
-    assert found == [(None, number, line) for number, line in enumerate(text.split("\n"), 1) if line and number > 1]
+        blocks = list(tasks.decode_zip(zipped({"a.csv": text})))
+    found = [line for block in blocks for line in enumerate(block.content.decode().split("\n"), block.first_line)]
+    assert [line for line in found if line[1]] == [line for line in enumerate(text.split("\n"), 1) if line[1]]
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
-def test_damage_anywhere_in_an_archive_never_fails_the_task_or_garbles_a_line(tmp_path, method):
+def test_damage_anywhere_in_an_archive_never_fails_the_task_or_passes_a_garbled_line(method):
     sound = zipped({"a.csv": "header\n1,2\n3,4", "b.csv": "header\n5,6"}, method)
-    flipped = [
-        sound[:at] + bytes([sound[at] ^ bits]) + sound[at + 1 :] for at in range(len(sound)) for bits in (1, 255)
-    ]
-    variants = flipped + [sound[:at] for at in range(len(sound))]
-    for number, content in enumerate(variants):
-        (tmp_path / f"{number}.zip").write_bytes(content)
-    listing = pa.record_batch({"path": [f"{number}.zip" for number in range(len(variants))]})
-    blocks = pa.Table.from_batches(tasks.decode_files([listing], tasks.decode_zip, f"file://{tmp_path}")).to_pylist()
-
-    unreadable = {block["path"] for block in blocks if block["problem"]}
-    assert len({block["path"] for block in blocks}) == len(variants)
-    assert unreadable >= {f"{number}.zip" for number in range(len(flipped), len(variants))}
-    assert not any(block["text"] for block in blocks if block["path"] in unreadable)
-    assert {block["text"] for block in blocks} == {"", "1,2\n3,4", "5,6"}
-
-
-def test_xml_elements_are_numbered_across_blocks(monkeypatch):
-    monkeypatch.setattr(tasks, "BLOCK_BYTES", 7)
-    document = '<S><E A="é &amp; b&#10;"/><Other A="x"/><E/><E A=""></E></S>'
-    found = numbered_lines(tasks.decode_xml(io.BytesIO(document.encode()), "E", ("A",)))
-    assert found == [(None, 1, '["é & b\\n"]'), (None, 2, "[null]"), (None, 3, '[""]')]
-
-
-@pytest.mark.parametrize("document", ["", "<S><E/>", "<S><E/></S>junk", '<?xml version="1.0" encoding="nope"?><S/>'])
-def test_malformed_xml_gives_no_elements(document):
-    assert list(tasks.decode_xml(io.BytesIO(document.encode()), "E", ())) == [tasks.Block(problem="malformed_xml")]
+    for at in range(len(sound)):
+        assert list(tasks.decode_zip(sound[:at]))[-1].problem == tasks.UNREADABLE_ARCHIVE
+        for bits in (1, 255):
+            *blocks, verdict = tasks.decode_zip(sound[:at] + bytes([sound[at] ^ bits]) + sound[at + 1 :])
+            assert verdict.problem or {block.content for block in blocks} <= {b"", b"header\n1,2\n3,4", b"header\n5,6"}
+
+
+def test_xml_gives_numbered_elements_or_none_if_it_is_malformed(snapshot_of):
+    files = [landed(f"{number:02}", document) for number, document in enumerate([*MALFORMED_XML, *SOUND_XML])]
+    packed, xml = PackedLanding(snapshot_of(landing_files=files).read(LANDING_FILES)), Xml("E", ("A",))
+    lines = xml.lines(packed, packed.list_files()).withColumn("values", xml.values())
+    found = values(lines, "int(path)", "line_no", "problem", "if(line_no > 0, nullif(values[0], ''), NULL)")
+    expected = [(number, 0, "malformed_xml", None) for number in range(len(MALFORMED_XML))]
+    for number, texts in enumerate(SOUND_XML.values(), len(MALFORMED_XML)):
+        expected += [(number, line_no, None, text or None) for line_no, text in enumerate([None, *texts])]
+    assert found == expected

@@ -60,28 +60,23 @@ def test_an_unknown_unit_is_refused():
         Lookback("fortnight", 1)
 
 
-def test_decimal_arithmetic_equals_that_of_fractions(spark):
+def test_decimal_arithmetic_equals_that_of_fractions_over_the_whole_type(spark):
     chance = random.Random(1)
-    amounts = [
-        Decimal(f"{chance.choice('+-')}{chance.randrange(10 ** chance.randrange(1, 31))}e-8") for _ in range(4000)
-    ]
-    pairs = [*zip(amounts[::2], amounts[1::2]), (Decimal("1e-8"), Decimal(300000)), (Decimal(0), Decimal(1))]
-    rows = spark.createDataFrame(pairs, "start decimal(38,8), end decimal(38,8)").select(
+    units = [chance.choice([1, -1]) * chance.randrange(10 ** chance.randrange(1, 39)) for _ in range(4000)]
+    pairs = [*zip(units[::2], units[1::2]), (1, 3 * 10**13), (0, 1), (3 * 10**32, 5 * 10**32), (1 - 10**38, 10**38 - 1)]
+    for unit in (each // 10 for each in units[:300]):
+        pairs += [(unit * a, unit * b + off) for a, b in [(7, 3), (8, 9), (8, 1), (1, 1), (1, 0)] for off in (-1, 0, 1)]
+    amounts = [(Decimal(f"{start}e-8"), Decimal(f"{end}e-8")) for start, end in pairs]
+    rows = spark.createDataFrame(amounts, "start decimal(38,8), stop decimal(38,8)").select(
         "start",
-        "end",
-        decimals.growth("start", "end"),
-        decimals.difference("end", "start"),
-        decimals.exactly(lambda start, end: start * 3 > end * 7, "start", "end"),
+        "stop",
+        decimals.growth("start", "stop"),
+        decimals.difference("stop", "start"),
+        decimals.sign_of_sum((3, "start"), (-7, "stop")),
     )
-    for start, end, growth, difference, is_above in rows.collect():
-        start, end = Fraction(start), Fraction(end)
-        assert difference == end - start
-        assert is_above == (start * 3 > end * 7)
-        assert growth == (Fraction(int((end - start) / start * 10**6), 10**6) if start else None)
-
-
-def test_amounts_too_large_for_exact_arithmetic_are_approximated(spark):
-    start, end = (F.lit(text).cast("decimal(38,8)") for text in ("4e29", "6e29"))
-    less_than_doubled = decimals.exactly(lambda first, last: first * 2 > last, start, end)
-    results = decimals.growth(start, end), decimals.difference(end, start), less_than_doubled
-    assert evaluate(spark, *results) == (Decimal("0.5"), Decimal("2e29"), True)
+    for start, stop, growth, difference, sign in rows.collect():
+        start, stop = Fraction(start), Fraction(stop)
+        assert difference == (stop - start if abs(stop - start) < 10**30 else None)
+        assert sign == (start * 3 > stop * 7) - (start * 3 < stop * 7)
+        fits = start and abs(stop / start) < 10**32
+        assert growth == (Fraction(int((stop - start) / start * 10**6), 10**6) if fits else None), (start, stop)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from closebook import Snapshot, Warehouse
 from closebook.audit import Audit
-from closebook.plans import catalog, loads, routines
+from closebook.plans import admission, catalog, loads, routines
 from closebook.queries.loads import preview_eod_actions
-from closebook.schema import BARS, DATA_FILES, STAGE_EOD, SYMBOLS, UNLOADED_ROWS
+from closebook.schema import BARS, DATA_FILES, STAGE_EOD, STAGE_MANUAL, SYMBOLS, UNLOADED_ROWS
 from tests.support.compare import contents, values
 from tests.support.rows import NOON, bar, data_file, day, exchange, staged, symbol
 
 CATALOG = {
+    "sources": [{"source_id": 3, "name": "Daily Files"}],
     "exchanges": [exchange(0, "Unknown"), exchange(1, "NASDAQ"), exchange(2, "NYSE")],
     "data_files": [
         data_file(1, "/in/NASDAQ_1.csv"),
@@ -92,11 +93,45 @@ def test_locking_a_file_protects_its_bars_until_it_is_unlocked(warehouse_of, sna
         assert values(warehouse.read(BARS), "close") == [(close,)]
 
 
-def test_a_batch_with_a_missing_required_value_is_refused(warehouse_of):
+def test_a_callers_unsound_rows_are_quarantined_whole_and_the_rest_loads(warehouse_of, snapshot_of):
+    faults = [{}, {"source_id": None}, {"source_id": 33, "file_id": 77}, {"file_id": 77}, {"symbol": "A" * 256}, {}]
+    rows = [staged(key, "AAA", day(key), 1, **fault) for key, fault in enumerate(faults)] + [
+        staged(6, "AAA", day(6), 1)
+    ] * 2
+    batch = snapshot_of(stage_eod=rows).read(STAGE_EOD).withColumn("close", F.expr("if(row_id = 5, NULL, close)"))
+    warehouse = warehouse_of(**CATALOG)
+    loads.run_load(warehouse, loads.LOAD_EOD_DAILY, batch)
+    assert values(warehouse.read(BARS), "trade_date") == [(day(0),), (day(1),)]
+    refused = warehouse.read(STAGE_EOD.refused)
+    reasons = ["unknown_source", "unknown_file", "too_long", "missing", "repeated_id", "repeated_id"]
+    assert values(refused) == [(*row, reason) for row, reason in zip(values(batch)[2:], reasons)]
+
+
+def test_a_batch_is_admitted_once_and_a_long_description_never(warehouse_of, snapshot_of):
+    rows = [{"row_id": size, "symbol": "AAA", "description": "é" * size} for size in (255, 256)]
+    warehouse, batch = warehouse_of(**CATALOG), snapshot_of(stage_manual=rows).read(STAGE_MANUAL)
+    for _ in range(2):
+        admission.admit_batch(warehouse, STAGE_MANUAL, batch)
+    assert values(warehouse.read(STAGE_MANUAL)) == values(batch)[:1]
+    refused = values(warehouse.read(STAGE_MANUAL.refused), "row_id", "reason")
+    assert refused == [(255, "repeated_id"), (256, "too_long"), (256, "too_long")]
+    assert warehouse.version.last_ids["row_id"] == 255
+
+
+def test_bars_of_an_exchange_that_is_still_staged_are_not_called_unloadable(warehouse_of):
+    warehouse = warehouse_of(**DAILY_CASES, stage_exchanges=[{"row_id": 1, "file_id": 1, "code": " xyz"}])
+    assert values(loads.unloadable_rows(warehouse), "row_id") == [(11,), (12,)]
+
+
+def test_closing_the_books_protects_old_files_and_a_second_run_changes_nothing(warehouse_of):
     warehouse = warehouse_of(**DAILY_CASES)
-    undated = warehouse.read(STAGE_EOD).withColumn("trade_date", F.expr("if(row_id = 5, NULL, trade_date)"))
-    with pytest.raises(ValueError, match="Row 5 does not fit stage_eod: trade_date missing"):
-        loads.run_load(warehouse, loads.LOAD_EOD_DAILY, undated)
+    assert values(catalog.lock_history(warehouse, day(6)).where("action = 'locked'")) == []
+    locked = catalog.lock_history(warehouse, day(7)).where("action = 'locked'")
+    assert values(locked, "file_id", "protected_bars") == [(1, 5)]
+    segments = warehouse.version.segments
+    assert catalog.lock_history(warehouse, day(7)).where("action = 'locked'").isEmpty()
+    assert warehouse.version.segments == segments
+    assert loads.run_load(warehouse, loads.LOAD_EOD_DAILY).counts["bars"]["updated"] == 0
 
 
 @pytest.mark.parametrize(("load", "bars"), [(loads.LOAD_TICKER_FILES, 2), (loads.REFRESH_TICKER_FILES, 0)])

@@ -12,7 +12,7 @@ from tests.support.rows import exchange, write_snapshot
 # The snapshot holds one source and one exchange, and nothing else.
 ROWS_FROM_NOTHING = {
     "bar_count": 1,
-    "check_row_constraints": 90,
+    "check_row_constraints": 91,
     "create_warehouse": 8,
     "ingest_exchange_lists": 1,
     "load_exchanges": 1,

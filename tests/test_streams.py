@@ -1,6 +1,7 @@
 """Streams give the batch result for rows in any order, across a stop and a replayed batch."""
 
 import random
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -10,13 +11,14 @@ import pytest
 from closebook import Snapshot, Warehouse
 from closebook.queries import sql
 from closebook.queries.trial import ingested_bars
-from closebook.schema import DATA_FILES
-from closebook.sources.landing import LandingFolder
+from closebook.schema import BARS, DATA_FILES, LANDING_FILES
+from closebook.sources.feeds import DAILY_FILES
+from closebook.sources.landing import LandingFolder, PackedLanding
 from closebook.streaming import boards
-from closebook.streaming.ingest import catch_up, ingest_new_files
+from closebook.streaming.ingest import catch_up, ingest_arrivals, ingest_new_files, keep_watching
 from closebook.streaming.runner import apply_once
 from tests.support.compare import assert_matches_sql, connect, values
-from tests.support.rows import deliver, exchange, read_rows, staged
+from tests.support.rows import deliver, exchange, landed, read_rows, staged
 
 BOARD_OF_QUERY = {
     "stream_eod_corrections": boards.CURRENT_BARS,
@@ -106,3 +108,27 @@ def test_the_sweep_knows_a_streamed_file_by_its_exact_time(spark, warehouse_of,
     (tmp_path / "daily files" / "NYSE_1.csv").write_text("Header\nAAA,15-Jul-2024,1,1,1,1,1\n")
     catch_up(warehouse, LandingFolder(spark, str(tmp_path)))
     assert [bool(version.counts) for version in warehouse.history(after=1)] == [True, False]
+
+
+def test_a_packed_delivery_can_be_streamed_in_place(warehouse_of, snapshot_of):
+    warehouse = warehouse_of(exchanges=[exchange(1, "NYSE")])
+    inbox = snapshot_of(landing_files=[landed("daily files/NYSE_1.csv", "Header\nAAA,15-Jul-2024,1,1,1,7,1")])
+    arrivals = PackedLanding(inbox.stream(LANDING_FILES)).list_files()
+    ingest_arrivals(warehouse, PackedLanding(inbox.read(LANDING_FILES)), DAILY_FILES, arrivals).awaitTermination()
+    assert values(warehouse.read(BARS), "close") == [(7,)]
+
+
+def test_a_running_watch_takes_up_a_file_that_is_rewritten_in_place(spark, warehouse_of, tmp_path):
+    warehouse = warehouse_of(exchanges=[exchange(1, "NYSE")])
+    (folder := tmp_path / "landing" / "daily files" / "_held").mkdir(parents=True)
+    watch = keep_watching(warehouse, LandingFolder(spark, str(tmp_path / "landing")), DAILY_FILES, "1 second")
+    try:
+        for close in (1, 2):
+            deliver(tmp_path, landed("draft", f"Header\nAAA,15-Jul-2024,1,1,1,{close},1", minute=close))
+            (tmp_path / "draft").replace(folder / "NYSE_1.csv")
+            deadline = time.monotonic() + 120
+            while warehouse.version.number <= close and not watch.awaitTermination(0.2):
+                assert time.monotonic() < deadline
+            assert values(warehouse.read(BARS), "close") == [(close,)]
+    finally:
+        watch.stop()

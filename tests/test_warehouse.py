@@ -1,17 +1,18 @@
 import random
 import shutil
-from dataclasses import replace
 from datetime import date
 from itertools import pairwise
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from closebook import Warehouse
+from closebook.filesystem import decode_uri
 from closebook.plans import maintenance
 from closebook.schema import BARS, SYMBOLS
 from closebook.scratch import materialize
+from closebook.sources.change import Change
+from closebook.sources.versions import STORED_IN
 from closebook.sources.warehouse import ConcurrentChangeError
 from tests.support.compare import contents, values
 from tests.support.rows import bar, symbol
@@ -69,7 +70,7 @@ def test_stored_bars_are_whole_and_clustered_within_years(many_partitions, store
     for year in YEARS:
         ranges = []
         for file in stored.files(BARS, [year]):
-            rows = pq.ParquetFile(Path(stored.root.removeprefix("file://")) / file).read().to_pylist()
+            rows = pq.ParquetFile(file.removeprefix("file://")).read().to_pylist()
             keys = [tuple(row[name] for name in BARS.order_in_year) for row in rows]
             assert list(rows[0]) == BARS.columns and keys == sorted(keys)
             assert {row["trade_date"].year for row in rows} == {year}
@@ -95,26 +96,47 @@ def test_replacing_a_year_keeps_the_other_years_of_an_adopted_file(warehouse_of)
     assert values(warehouse.read(BARS), "bar_id") == [(index,) for index in range(1, 91) if index % 3]
 
 
-def test_few_corrections_are_patched_and_many_rewrite_only_their_files(stored):
-    table, files = replace(BARS, patch_limit=2), stored.files(BARS)
-    with stored.change("few") as change:
-        change.update(table, with_close(change, "bar_id IN (1, 4)", -1))
-    assert stored.files(BARS) == files and stored.files(BARS.patch)
+def test_a_correction_rewrites_only_the_file_that_holds_it(many_partitions, stored):
+    files = set(stored.files(BARS))
+    [(holder,)] = values(stored.read(BARS, located=True).where("bar_id = 4"), STORED_IN)
+    with stored.change("correct") as change:
+        change.update(BARS, with_close(change, "bar_id = 4", -1))
+    assert files - set(stored.files(BARS)) == {decode_uri(holder)}
+    assert values(stored.read_with_actions(BARS).where("action != 'kept'"), "bar_id", "close") == [(4, -1)]
+    assert values(stored.read(BARS), "bar_id") == [(index,) for index in range(1, 91)]
 
-    with stored.change("too many") as change:
-        change.update(table, with_close(change, "bar_id IN (2, 4)", -2))
-    assert set(stored.files(BARS)) & set(files) == set(stored.files(BARS, [2021]))
-    assert not stored.files(BARS.patch)
-    changed = stored.read_with_actions(BARS).where("close < 0")
-    assert values(changed, "bar_id", "close", "action") == [(1, -1, "kept"), (2, -2, "updated"), (4, -2, "updated")]
-    assert stored.read(BARS).count() == 90
 
+def test_the_tables_need_none_of_the_superseded_files(spark, many_partitions, stored, tmp_path):
+    with stored.change("correct") as change:
+        change.update(BARS, with_close(change, "bar_id = 4", -1))
+    superseded = {path.removeprefix("file://") for path in maintenance.superseded_files(stored)}
 
-def test_any_sequence_of_writes_leaves_what_a_dict_would_hold(warehouse_of):
-    warehouse, table = warehouse_of(bars=THREE_YEARS), replace(BARS, patch_limit=12)
+    def is_superseded(folder, names):
+        return [name for name in names if f"{folder}/{name}" in superseded]
+
+    copy = shutil.copytree(stored.root.removeprefix("file://"), tmp_path / "copy", ignore=is_superseded)
+    assert len(superseded) == 1 and contents(Warehouse.open(spark, copy)) == contents(stored)
+
+
+def test_a_compaction_reports_its_files_and_commits_nothing_if_a_row_would_change(stored, monkeypatch):
+    with stored.change("correct") as change:
+        change.update(BARS, with_close(change, "bar_id = 4", -1))
+    assert values(maintenance.compact(stored, BARS, [2022])) == [(2022, 30, 2, 30, 1)]
+
+    number = stored.version.number
+    monkeypatch.setattr(
+        Change, "compact", lambda change, *_: change.update(BARS, with_close(change, "bar_id = 4", "NULL"))
+    )
+    with pytest.raises(maintenance.IntegrityError):
+        maintenance.compact(stored, BARS)
+    assert stored.version.number == number
+
+
+def test_any_sequence_of_writes_leaves_what_a_dict_would_hold(warehouse_of, many_partitions):
+    warehouse, table = warehouse_of(bars=THREE_YEARS), BARS
     expected = {row["bar_id"]: row["close"] for row in THREE_YEARS}
     chance = random.Random(2)
-    steps = "update update compact update replace update update update update delete update compact update".split()
+    steps = "update upsert compact update replace update upsert update update delete update compact update".split()
     for number, step in enumerate(steps):
         ids, year = tuple(chance.sample(sorted(expected)[:15], 4)), chance.choice(YEARS)
         with warehouse.change(step) as change:
@@ -122,6 +144,9 @@ def test_any_sequence_of_writes_leaves_what_a_dict_would_hold(warehouse_of):
             if step == "update":
                 change.update(table, rows)
                 expected |= dict.fromkeys(ids, -number)
+            elif step == "upsert":
+                change.upsert(table, rows, ["bar_id"])
+                expected |= dict.fromkeys(ids, -number)
             elif step == "delete":
                 change.delete(table, rows)
                 expected = {key: close for key, close in expected.items() if key not in ids}
@@ -130,7 +155,7 @@ def test_any_sequence_of_writes_leaves_what_a_dict_would_hold(warehouse_of):
                 expected = {key: close for key, close in expected.items() if YEARS[key % 3] != year}
                 expected |= {key: -number for key in ids if YEARS[key % 3] == year}
             else:
-                change.compact(table, year)
+                change.compact(table, [year])
         assert values(warehouse.read(BARS), "bar_id", "close") == sorted(expected.items()), step
 
 
