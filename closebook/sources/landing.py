@@ -88,21 +88,22 @@ class LandingFolder:
             F.collect_list(F.xxhash64("path")),
             F.sum(F.col("size_bytes") + OPEN_COST),
         )
-        contents = [files.where("false").selectExpr("path", "X'' AS content", "1L AS first_line")]
+        opened = [files.where("false").selectExpr("*", "X'' AS content", "1L AS first_line")]
         for name, folders, hashes, bulk in groups.collect():
-            own = files.where(F.expr(way) == name).select("path")
+            own = files.where(F.expr(way) == name)
             if name == "text":
-                contents.append(_numbered_lines(self._scan(name, folders, hashes, "binary(value) AS content")))
+                opened.append(_numbered_lines(self._scan(name, folders, hashes, "binary(value) AS content"), own))
                 continue
             if name == "binaryFile":
                 parts = max(math.ceil(bulk / _BYTES_PER_TASK), self.spark.sparkContext.defaultParallelism)
-                whole = self._scan(name, folders, hashes, "content").coalesce(parts)
+                whole = self._scan(name, folders, hashes, "content").coalesce(parts).join(own, "path")
             elif name == "fetched":
-                whole = own.mapInArrow(partial(tasks.fetch_files, root=self.root), "path string, content binary")
+                fetch = partial(tasks.fetch_files, root=self.root)
+                whole = own.select("path").mapInArrow(fetch, "path string, content binary").join(own, "path")
             else:
-                whole = own.selectExpr("path", "X'' AS content")
-            contents.append(whole.selectExpr("path", "content", "1L AS first_line"))
-        return union_all(contents).join(files, "path")
+                whole = own.selectExpr("*", "X'' AS content")
+            opened.append(whole.selectExpr(*files.columns, "content", "1L AS first_line"))
+        return union_all(opened)
 
     def _scan(self, source: str, folders: list[str], hashes: list[int], content: str) -> DataFrame:
         """Spark applies a filter on a file's path while it lists the folders, so other files stay unopened."""
@@ -129,13 +130,13 @@ def _outermost(folders: Sequence[str]) -> list[str]:
     return kept
 
 
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines of files that several tasks read a block of each, from the blocks' sizes."""
+def _numbered_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Number the lines of files that several tasks read a block of each. They stay spread by block."""
     placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
     before = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("file_block_start")) - F.count("*")
     blocks = placed.groupBy("path", "file_block_start").agg((before + 1 - F.min("place")).alias("shift"))
-    numbered = placed.join(materialize(blocks), ["path", "file_block_start"])
-    return numbered.selectExpr("path", "content", "place + shift AS first_line")
+    numbered = placed.join(materialize(blocks.join(files, "path")), ["path", "file_block_start"])
+    return numbered.selectExpr(*files.columns, "content", "place + shift AS first_line")
 
 
 class PackedLanding:
