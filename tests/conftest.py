@@ -1,4 +1,5 @@
 import os
+import threading
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,6 +12,8 @@ from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_scalable
 from tests.support.rows import write_snapshot
 
+SECONDS_BETWEEN_LOSSES = 1.5
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -107,3 +110,19 @@ def stopped_at_commit(monkeypatch):
             yield
 
     return stop
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def keep_losing():
+        while not finished.wait(SECONDS_BETWEEN_LOSSES):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=keep_losing)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()

@@ -1,30 +1,10 @@
 """Jobs give the same result when shuffle output vanishes under them, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from closebook.queries import all_queries, sql
 from tests.support.compare import assert_matches_sql
 
-SECONDS_BETWEEN_LOSSES = 1.5
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def keep_losing():
-        while not finished.wait(SECONDS_BETWEEN_LOSSES):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=keep_losing)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.slow
 @pytest.mark.parametrize(
