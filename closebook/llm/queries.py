@@ -34,9 +34,9 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.continuation_items(read_table(spark, data_dir, "benchmark"))
 
 
-def store_tokens(docs: DataFrame) -> DataFrame:
+def store_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Write documents as token files, and return each one's place, length and checksum as decoded from them."""
-    folder = scratch_path(docs.sparkSession, "tokens")
+    folder = folder or scratch_path(docs.sparkSession, "tokens")
     token_files.write_token_files(docs, folder, tokenizer_file(VOCABULARY), END_ID)
     return token_files.read_token_files(docs.sparkSession, folder, with_ids=False)
 
@@ -50,7 +50,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as deduplicated archives, and return each one's record as read back and resolved."""
     folder = scratch_path(spark, "archives")
     warc.write_archives(warc.captures_of(read_table(spark, data_dir, "pages")), folder)
-    return warc.read_index(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    index = warc.read_index(spark, folder)
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 ARCHIVED_PAGES_SQL = """
@@ -58,12 +59,10 @@ WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
     FROM pages
 ), hashed AS (
-    SELECT *, unhex(sha1(payload))::BIT::VARCHAR AS bits FROM payloads
+    SELECT *, unhex(sha1(payload))::BIT::VARCHAR AS bits, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567' AS digits FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
-    array_to_string(
-        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, 5 * digit + 1, 5))::INT + 1] FOR digit IN range(32)], ''
-    ) AS payload_digest,
+    array_to_string([digits[('0b' || substr(bits, 5 * n + 1, 5))::INT + 1] FOR n IN range(32)], '') AS payload_digest,
     if(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
 FROM hashed
 """

@@ -2,13 +2,18 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's Parquet tables. All but
 the last return rows of ``docs`` with all their columns. Each stage's operator states what becomes of odd rows.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/tokens
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook import build_session
 from closebook.llm import decontamination, mixing, quality, queries, simhash
-from closebook.scratch import materialize
+from closebook.scratch import materialize, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.repeat_documents(mixing.mix_sources(docs, weights, size, weight, max_epochs=queries.MAX_EPOCHS))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write every row, repeats included, to token files. Returns each one's place, length and checksum in them."""
-    return queries.store_tokens(docs)
+    return queries.store_tokens(docs, folder)
 
 
 STAGES = [
@@ -47,9 +52,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next.
+
+    The token files go to a new ``token_folder`` or, without one, to the shared folder too.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *selections, (_, output) = STAGES
+    for _, stage in selections:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return output(spark, docs, sf_dir, token_folder)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="a new folder for the token files")
+    args = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        documents, tokens = run(spark, args.corpus, args.tokens).agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"Wrote {tokens or 0:,} tokens of {documents:,} documents to {args.tokens}.")
+
+
+if __name__ == "__main__":
+    main()
