@@ -26,6 +26,7 @@ from closebook.scratch import materialize
 
 _SECTION_WORDS = 64
 _K1, _B = 1.2, 0.75
+_WORDED_ITEMS = "item long, item_id long, question array<long>, answer array<long>"
 _LEAKS = pa.list_(
     pa.struct(
         {
@@ -98,7 +99,9 @@ class ItemIndex:
                 best[row][item] = dict(zip(_LEAKS.value_type.names, (self._ids[item], score, *overlaps)))
         return [list(leaks.values()) for leaks in best]
 
-    def retrieve(self, words: np.ndarray, counts: np.ndarray, min_score: float) -> Iterator[tuple[int, int, int, float]]:
+    def retrieve(
+        self, words: np.ndarray, counts: np.ndarray, min_score: float
+    ) -> Iterator[tuple[int, int, int, float]]:
         """Query with every passage. Gives the text, the passage's first word, the item and the score of each hit."""
         passage_counts = np.maximum(-(-counts // _SECTION_WORDS) - 1, 1)
         first_passages, rows = offsets_of(passage_counts), owners(passage_counts)
@@ -119,11 +122,13 @@ def continuation_items(passages: DataFrame) -> DataFrame:
     """Read test items that are one ``text`` as continuation tasks: the first half asks, and the rest answers."""
     words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
     half = F.ceil(F.size(words) / 2).cast("int")
-    question, answer = F.slice(words, 1, half), F.slice(words, half + 1, half)
-    return passages.select("item_id", F.array_join(question, " ").alias("question"), F.array_join(answer, " ").alias("answer"))
+    question, answer = (F.array_join(F.slice(words, start, half), " ") for start in (1, half + 1))
+    return passages.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_words: int = 1_000_000) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_words: int = 1_000_000
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``contaminated`` and its ``leaks`` in order of ``item_id``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A leak has the item's id, BM25 ``score``,
@@ -169,7 +174,7 @@ def index_shards(items: DataFrame, shard_words: int) -> Iterator[tuple[pa.Table,
     """The arguments of one ``ItemIndex`` per ``shard_words`` words. The BM25 statistics are those of all items."""
     distinct = items.selectExpr("bigint(item_id)", "string(question) AS text", "string(answer)").distinct()
     hashed = distinct.withColumn("item", F.xxhash64(F.to_json(F.struct("*"))))
-    worded = materialize(hashed.mapInArrow(_item_words, "item long, item_id long, question array<long>, answer array<long>"))
+    worded = materialize(hashed.mapInArrow(_item_words, _WORDED_ITEMS))
     sections = _sections(worded)
     count, words = sections.agg(F.count("*"), F.sum("length")).first()
     if not count:
@@ -178,7 +183,8 @@ def index_shards(items: DataFrame, shard_words: int) -> Iterator[tuple[pa.Table,
     for number in range(shards):
         in_shard = F.pmod("item", F.lit(shards)) == number
         # Sections of one length have similar impacts, so numbering them by length keeps block maxima tight.
-        own = postings.where(in_shard).toArrow().sort_by([(name, "ascending") for name in ("length", "section", "term")])
+        own = postings.where(in_shard).toArrow()
+        own = own.sort_by([(name, "ascending") for name in ("length", "section", "term")])
         yield own, worded.where(in_shard).where("size(question) + size(answer) > 0").toArrow()
 
 
@@ -205,6 +211,7 @@ def _bm25_postings(sections: DataFrame, count: int, mean_length: float) -> DataF
     rarity = frequencies.groupBy("term").agg(F.log1p((count - F.count("*") + 0.5) / (F.count("*") + 0.5)).alias("idf"))
     saturation = F.col("uses") + _K1 * (1 - _B + _B * F.col("length") / mean_length)
     weight = F.col("idf") * F.col("uses") * (_K1 + 1) / saturation
-    whole = Window.partitionBy("item", "section").orderBy("term").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = Window.partitionBy("item", "section").orderBy("term")
+    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     impact = (weight / F.sum(weight).over(whole)).alias("impact")
     return lookup(frequencies, rarity, "term", "section").select(*terms.columns, impact)

@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closebook.llm.linking import Forest, in_tiles, residents_and_visitors
@@ -80,7 +80,9 @@ def embedding_groups(
 
     components = connected_components(found.selectExpr("point AS a", "root AS b")).withColumnRenamed("node", "point")
     groups = points.join(links, "point", "left").join(components, "point", "left")
-    groups = groups.selectExpr("content", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(component, point) AS component")
+    groups = groups.selectExpr(
+        "content", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(component, point) AS component"
+    )
     return lookup(rows.select("vec_id", "content"), materialize(groups), "content", "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -92,8 +94,11 @@ def embedding_groups(
 
 def _identified(embeddings: DataFrame) -> DataFrame:
     """One row per id. Those that can link have a ``content`` digest, which equal vectors of one label share."""
-    rows = embeddings.selectExpr("bigint(vec_id)", "struct(label, CAST(embedding AS array<double>) AS embedding) AS value")
-    rows = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max("value").alias("value")).union(rows.where("vec_id IS NULL"))
+    rows = embeddings.selectExpr(
+        "bigint(vec_id)", "struct(label, CAST(embedding AS array<double>) AS embedding) AS value"
+    )
+    named = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max("value").alias("value"))
+    rows = named.union(rows.where("vec_id IS NULL"))
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     can_link = f"vec_id IS NOT NULL AND label IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)"
     content = f"if({can_link}, md5(to_json(struct(label, embedding))), NULL) AS content"
@@ -109,8 +114,11 @@ def _distinct_points(rows: DataFrame, audit_every: int) -> DataFrame:
         F.first(F.xxhash64("label", F.size("embedding"))).alias("space"),
         F.first("embedding").alias("vector"),
     )
-    for scale in ("greatest(array_max(vector), -array_min(vector))", "sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"):
-        merged = merged.withColumn("vector", F.expr(f"zip_with(vector, array_repeat({scale}, size(vector)), (x, s) -> x / s)"))
+    largest = "greatest(array_max(vector), -array_min(vector))"
+    norm = "sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"
+    for scale in (largest, norm):
+        divided = f"zip_with(vector, array_repeat({scale}, size(vector)), (x, scale) -> x / scale)"
+        merged = merged.withColumn("vector", F.expr(divided))
     return merged
 
 
@@ -126,7 +134,9 @@ def build_graph(points: DataFrame, index: GraphIndex) -> DataFrame:
     members = overlapping_shards(points, index.shard_size, index.overlap)
     lists = _spread(members, "shard").applyInArrow(build, "point long, shard long, neighbours array<long>")
     united = lists.groupBy("point").agg(
-        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"), F.collect_list("shard").alias("shards")
+        F.array_distinct(
+            F.flatten(F.collect_list("neighbours"))
+        ).alias("neighbours"), F.collect_list("shard").alias("shards")
     )
     return materialize(members.join(united, "point"))
 
@@ -150,23 +160,33 @@ def search_graph(graph: DataFrame, points: DataFrame, min_cosine: float, index:
         visited = visited.union(queries.select("shard", "point"))
 
 
-def _spread(rows: DataFrame, key: str):
+def _spread(rows: DataFrame, key: str) -> GroupedData:
     """Group by ``key`` over all partitions. These groups are small but slow, so merging partitions would idle cores."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), key).groupBy(key)
 
 
-def _search_shard(members: pa.Table, queries: pa.Table, min_cosine: float, beam: int) -> pa.Table:
-    ids, vectors, query_vectors = members["point"].to_numpy(), matrix_of(members), matrix_of(queries)
-    neighbours, degrees = from_lists(members["neighbours"])
+def _shard_graph(members: pa.Table) -> Graph:
+    """The united adjacency lists of a shard's members, which are sorted by point, as far as they stay within it."""
+    ids, (neighbours, degrees) = members["point"].to_numpy(), from_lists(members["neighbours"])
     is_here = np.isin(neighbours, ids)
-    graph = Graph(vectors, owners(degrees)[is_here], np.searchsorted(ids, neighbours[is_here]))
-    memberships, shard_counts = from_lists(members["shards"])
-    shards, shard_numbers = np.unique(memberships, return_inverse=True)
-    is_member = np.zeros((len(ids), len(shards)), np.float32)
-    is_member[owners(shard_counts), shard_numbers] = 1
-
-    everyone = pa.concat_tables([members, queries])
-    points, copies, is_home = everyone["point"].to_numpy(), everyone["copies"].to_numpy(), members["is_home"].to_numpy()
+    return Graph(matrix_of(members), owners(degrees)[is_here], np.searchsorted(ids, neighbours[is_here]))
+
+
+def _memberships(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All shards that any of the members is in, and a 0-1 matrix of which one is in which."""
+    listed, counts = from_lists(members["shards"])
+    shards, columns = np.unique(listed, return_inverse=True)
+    is_member = np.zeros((len(members), len(shards)), np.float32)
+    is_member[owners(counts), columns] = 1
+    return shards, is_member
+
+
+def _search_shard(members: pa.Table, queries: pa.Table, min_cosine: float, beam: int) -> pa.Table:
+    """Search and verify. Gives the links that this shard owns, and the shards in which each query goes ``onward``."""
+    graph, (shards, is_member) = _shard_graph(members), _memberships(members)
+    ids, is_home = members["point"].to_numpy(), members["is_home"].to_numpy()
+    vectors, query_vectors, everyone = matrix_of(members), matrix_of(queries), pa.concat_tables([members, queries])
+    points, copies = everyone["point"].to_numpy(), everyone["copies"].to_numpy()
     forest = Forest(points)
     links, leads_to = np.zeros(len(forest.nodes), np.int64), np.zeros((len(forest.nodes), len(shards)), bool)
     for block in query_blocks(len(queries)):

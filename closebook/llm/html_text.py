@@ -33,7 +33,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def rendered(pages: pa.Array) -> pa.Array:
-        return pa.array((render(page.as_py()) if page.is_valid else None for page in pages), pa.string(), size=len(pages))
+        return pa.array([render(page.as_py()) if page.is_valid else None for page in pages], pa.string())
 
     return pages.select("page_id", rendered("html").alias("text")).withColumn("n_chars", F.length("text"))
 
@@ -78,7 +78,8 @@ class _Flow:
         elif block.tag in ("li", "dd", "blockquote"):
             marker = _INDENT if block.tag != "li" else self._numbering.next(block) if self._numbering else "- "
             lines = _lines_of(block.children, self.preformatted, self._in_list or block.tag == "li")
-            self._emit([marker + line for line in lines[:1]] + [line and " " * len(marker) + line for line in lines[1:]])
+            hanging = " " * len(marker)
+            self._emit([line and (hanging if index else marker) + line for index, line in enumerate(lines)])
         else:
             outer = self._numbering, self.preformatted
             if block.tag in LISTS:
@@ -175,7 +176,8 @@ def _grid(table: Element) -> Iterator[list[_Cell]]:
             span, height = min(max(_integer(cell, "colspan", 1), 1), _MAX_SPAN), _integer(cell, "rowspan", 1)
             if height != 1:
                 taken_until |= dict.fromkeys(range(column, column + span), number + (height or len(rows)))
-            cells.append(_Cell(column, span, _lines_of(cell.children), cell.attributes.get("align", "").lower() == "right"))
+            is_right_aligned = cell.attributes.get("align", "").lower() == "right"
+            cells.append(_Cell(column, span, _lines_of(cell.children), is_right_aligned))
             column += span
         yield cells
 
@@ -190,15 +192,21 @@ def _table_lines(table: Element) -> list[str]:
         widths[cell.column + cell.span - 1] += max(needed - sum(widths[cell.column : cell.column + cell.span]), 0)
     starts = list(accumulate(widths, initial=0))
 
-    lines = _lines_of([child for child in table.children if isinstance(child, str) or child.tag not in (*ROW_GROUPS, "tr")])
+    framed = set(_elements(table, (*ROW_GROUPS, "tr")))
+    lines = _lines_of([child for child in table.children if child not in framed])
     for row in rows:
-        for texts in zip_longest(*(cell.lines for cell in row)):
-            parts, position = [], 0
-            for cell, text in zip(row, texts):
-                if text:
-                    right = starts[cell.column + cell.span] - _COLUMN_GAP - _width(text)
-                    start = max(right if cell.is_right_aligned else 0, starts[cell.column], position and position + _COLUMN_GAP)
-                    parts += [" " * (start - position), text]
-                    position = start + _width(text)
-            lines.append("".join(parts))
+        lines += [_aligned(row, texts, starts) for texts in zip_longest(*(cell.lines for cell in row))]
     return lines
+
+
+def _aligned(row: list[_Cell], texts: tuple[str | None, ...], starts: list[int]) -> str:
+    """One line of a row, from that line of each of its cells."""
+    parts, position = [], 0
+    for cell, text in zip(row, texts):
+        if text:
+            start = max(starts[cell.column], position and position + _COLUMN_GAP)
+            if cell.is_right_aligned:
+                start = max(start, starts[cell.column + cell.span] - _COLUMN_GAP - _width(text))
+            parts += [" " * (start - position), text]
+            position = start + _width(text)
+    return "".join(parts)

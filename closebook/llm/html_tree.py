@@ -22,7 +22,9 @@ _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = ROW_GROUPS | CELLS | {"caption", "tr"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
-_UNRENDERED = frozenset("audio canvas datalist iframe noembed noframes noscript rp script style template title video".split())
+_UNRENDERED = frozenset(
+    "audio canvas datalist iframe noembed noframes noscript rp script style template title video".split()
+)
 _SCOPE = ("button", "caption", "object", "table", "td", "template", "th")
 
 # What a start tag closes, and the open elements that shield it from that.
@@ -40,8 +42,10 @@ _IMPLIED_ENDS = {
 _MAX_DEPTH = 100
 
 _MARKUP = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?""",
-    re.DOTALL,
+    r"""< (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+ (?:"[^"]*+"|'[^']*+')?+ )*+) >?  # a tag
+      | <!-- (?: -?> | .*? (?:--!?>|\Z) )  # a comment
+      | <[!?/] [^>]*+ >?  # a declaration, or debris""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
@@ -65,7 +69,7 @@ class Element:
 
 def build_tree(html: str) -> Element:
     """The root of a page's visible content."""
-    tokens = list(_tokens(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")))
+    tokens = list(_tokens(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")))
     sheets = [text for (kind, tag, _), (_, _, text) in zip(tokens, tokens[1:]) if tag == "style" and kind == "start"]
     builder = _TreeBuilder({selector for sheet in sheets for selector in _hidden_selectors(sheet)})
     for kind, tag, content in tokens:
@@ -80,7 +84,7 @@ def build_tree(html: str) -> Element:
 
 def _decoded(text: str) -> str:
     """Resolve character references. Python refuses numbers of thousands of digits, which name no character."""
-    return unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
+    return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text)) if "&" in text else text
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:

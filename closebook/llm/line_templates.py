@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.ragged import from_lists, offsets_of, owners, ranges, sums, text_chunks, to_lists
@@ -117,8 +117,11 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, tree: TemplateTree
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     lines = materialize(texts.mapInArrow(partial(tree.descend, with_tokens=False), _LINES))
     parsed = lookup(lines, _learn_templates(texts, lines, min_documents, tree), "form", "doc_id", "left")
-    parsed = materialize(parsed.selectExpr("doc_id", "text_hash", "line", "coalesce(template, form) AS template", "variables"))
-    reach = parsed.groupBy("template").agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_doc_id"))
+    parsed = parsed.selectExpr("doc_id", "text_hash", "line", "coalesce(template, form) AS template", "variables")
+    parsed = materialize(parsed)
+    reach = parsed.groupBy("template").agg(
+        F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_doc_id")
+    )
     return lookup(parsed, materialize(reach.where(F.col("documents") >= min_documents)), "template", "doc_id")
 
 
@@ -143,14 +146,6 @@ def drop_recurring_lines(
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     joined = docs.select(key.alias("key"), "text").join(materialize(dropped), "key", "left")
     split = joined.selectExpr("key.doc_id", r"split(text, '\n') AS lines", "coalesce(dropped, array()) AS dropped")
-
-    def template(entry):
-        def shown(word, position):
-            is_variable = word.rlike(f"[{_VALUE_MARKS}]") | F.array_contains(entry.variables, position)
-            return F.when(is_variable, "<*>").otherwise(word)
-
-        return F.array_join(F.transform(F.regexp_extract_all(F.get("lines", entry.line), F.lit(WORD_PATTERN), 0), shown), " ")
-
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped.line), line -> get(lines, line))"
     return split.select(
         "doc_id",
@@ -158,10 +153,21 @@ def drop_recurring_lines(
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
         F.size("dropped").alias("n_dropped"),
         F.col("dropped.line").alias("dropped_lines"),
-        F.array_distinct(F.transform("dropped", template)).alias("templates"),
+        F.array_distinct(F.transform("dropped", _written_template)).alias("templates"),
     )
 
 
+def _written_template(dropped: Column) -> Column:
+    """One of a document's ``lines`` with ``<*>`` for its masked and its learned variables."""
+
+    def shown(word: Column, position: Column) -> Column:
+        is_variable = word.rlike(f"[{_VALUE_MARKS}]") | F.array_contains(dropped.variables, position)
+        return F.when(is_variable, "<*>").otherwise(word)
+
+    words = F.regexp_extract_all(F.get("lines", dropped.line), F.lit(WORD_PATTERN), 0)
+    return F.array_join(F.transform(words, shown), " ")
+
+
 def _learn_templates(texts: DataFrame, lines: DataFrame, min_lines: int, tree: TemplateTree) -> DataFrame:
     """The ``template`` and the ``variables`` of each ``form`` that has any.
 
@@ -175,13 +181,11 @@ def _learn_templates(texts: DataFrame, lines: DataFrame, min_lines: int, tree: T
 
     parsed = texts.mapInArrow(partial(tree.descend, with_tokens=True), f"{_LINES}, tokens array<int>")
     parsed = lookup(parsed, crowded, "leaf", "doc_id", "left")
-    whole = parsed.where("is_crowded IS NULL").selectExpr(
-        f"pmod(leaf, {groups}) AS group", "leaf", "form", "tokens", "1L AS lines", "false AS is_crowded"
-    )
-    distinct = parsed.where("is_crowded").groupBy("leaf", "form", "tokens").count()
-    spread = materialize(
-        distinct.selectExpr(f"pmod(form, {groups}) AS group", "leaf", "form", "tokens", "count AS lines", "true AS is_crowded")
-    )
+    form = "leaf", "form", "tokens"
+    whole = parsed.where("is_crowded IS NULL")
+    whole = whole.selectExpr(f"pmod(leaf, {groups}) AS group", *form, "1L AS lines", "false AS is_crowded")
+    spread = parsed.where("is_crowded").groupBy(*form).agg(F.count("*").alias("lines"))
+    spread = materialize(spread.selectExpr(f"pmod(form, {groups}) AS group", *form, "lines", "true AS is_crowded"))
     slots = spread.selectExpr("group AS needed_by", "leaf", "lines", "posexplode(tokens) AS (position, token)")
     total = F.sum(F.sum("lines")).over(Window.partitionBy("leaf", "position", "token"))
     totals = slots.groupBy("needed_by", "leaf", "position", "token").agg(total.alias("lines"))

@@ -7,7 +7,7 @@ sizes fits. Everything here is built-in Spark SQL.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.llm.words import WORD_PATTERN
@@ -137,8 +137,9 @@ def _cut_offs(draws: DataFrame, targets: DataFrame) -> DataFrame:
     inside = lookup(ranged, last, "source_key", "key").where("range = last_range")
     keys = inside.groupBy("source_key", "last_range", "room", "key").agg(F.sum("size").alias("size"))
     summed = keys.withColumn("before", _sum_before(Window.partitionBy("source_key").orderBy("key")))
-    return summed.groupBy("source_key", "last_range").agg(F.expr("max(if(before + size / 2 < room, key, NULL)) AS last_key"))
+    last_key = F.expr("max(if(before + size / 2 < room, key, NULL)) AS last_key")
+    return summed.groupBy("source_key", "last_range").agg(last_key)
 
 
-def _sum_before(window) -> Column:
+def _sum_before(window: WindowSpec) -> Column:
     return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")

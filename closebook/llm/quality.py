@@ -59,7 +59,7 @@ def grades_from_flags(labels: DataFrame) -> DataFrame:
 
     The grade is null where a missing flag leaves it open.
     """
-    grade = "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 AND toxic = 1 THEN 1 WHEN quality = 1 AND toxic = 0 THEN 2 END"
+    grade = "CASE quality WHEN 0 THEN 0 WHEN 1 THEN 2 - toxic END"
     return labels.selectExpr("doc_id", f"{grade} AS grade")
 
 

@@ -86,7 +86,8 @@ class _Model:
         """Return the start and the width of each id's interval under the prediction, and learn from the ids."""
         one, two, index = self._by_last.guess, self._by_pair.guess, ids.astype(np.int64)
         start = self._cumulative.take(index) * self._scale + (one < ids) * self._mass_one + (two < ids) * self._mass_two
-        parts = self._frequencies.take(index) * self._scale, (one == ids) * self._mass_one, (two == ids) * self._mass_two
+        by_frequency = self._frequencies.take(index) * self._scale
+        parts = by_frequency, (one == ids) * self._mass_one, (two == ids) * self._mass_two
         width = parts[0] + parts[1] + parts[2]
 
         self._by_last.learn(ids)

@@ -75,7 +75,7 @@ class SegmentGrids:
         return np.bitwise_count(fingerprints[:, None] >> self._shifts() & np.uint64((1 << self.segment_bits) - 1))
 
     def unary_counts(self, fingerprints: np.ndarray) -> np.ndarray:
-        """The counts in unary, packed in one word, so that two words differ in as many bits as their points in steps."""
+        """The counts in unary, packed in a word. Two words differ in as many bits as their points do in steps."""
         ones = (np.uint64(1) << self.counts(fingerprints)) - np.uint64(1)
         return np.bitwise_or.reduce(ones << self._shifts(), axis=1)
 
@@ -104,7 +104,8 @@ class SegmentGrids:
                 for move in moves[number]:
                     moved = homes[:, move != 0] + move[move != 0]
                     inside = ((moved >= 0) & (moved <= self.segment_bits)).all(axis=1)
-                    placed.append(pa.record_batch({"cell": cells + move @ radix, "fingerprint": fingerprints}).filter(inside))
+                    visits = pa.record_batch({"cell": cells + move @ radix, "fingerprint": fingerprints})
+                    placed.append(visits.filter(inside))
             yield pa.concat_batches(placed)
 
     def link(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,6 +186,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, grids: SegmentGrid
     """
     groups = simhash_groups(docs, shingle_words, grids)
     winners = groups.where("doc_id <=> component_id").select(F.struct("doc_id", "text_hash").alias("key"))
-    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.struct("*").alias("row"))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     repeat_number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return keyed.withColumn("repeat", repeat_number).where("repeat = 1").join(winners, "key", "semi").select("row.*")

@@ -113,7 +113,8 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
             }
             yield pa.record_batch(columns | {"ids": to_lists(block.ids, lengths)} if with_ids else columns)
 
-    return blocks.mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids)
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return blocks.mapInArrow(unpack, f"{schema}, ids array<int>" if with_ids else schema)
 
 
 def _crc32(ids: np.ndarray) -> int:

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from closebook.llm import ragged
-from closebook.llm.ragged import offsets_of, ranges, sums, text_chunks, to_lists
+from closebook.llm.ragged import from_lists, offsets_of, ranges, sums, text_chunks, to_lists
 from closebook.llm.tokenizing import CHUNK_BYTES, share_encoder, split_pieces
 
 _LEAF_PIECES = 16
+_BATCH_CHARACTERS = 1 << 20
 _PIECE_END = regex.compile(r"\S(?=[\t-\r ])")
 _TREES = pa.schema(
     {
@@ -143,13 +143,14 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer_path: str) -> Data
         for doc_id, tree in _edited_trees(_rows(batches), tokenizer):
             done.append({"doc_id": doc_id, "n_tokens": tree.n_tokens, **vars(tree)})
             size += len(tree.text) + len(tree.char_sums)
-            if size > ragged.CHUNK_BYTES:
+            if size > _BATCH_CHARACTERS:
                 yield pa.RecordBatch.from_pylist(done, _EDITED)
                 done, size = [], 0
         yield pa.RecordBatch.from_pylist(done, _EDITED)
 
-    usable = edits.dropna(subset=["doc_id", "start"]).selectExpr(
-        "bigint(doc_id)", "sequence", "bigint(start)", "bigint(length)", "string(replacement) AS text", "true AS is_edit"
+    usable = edits.dropna(subset=["doc_id", "start"]).withColumn("is_edit", F.lit(True))
+    usable = usable.selectExpr(
+        "bigint(doc_id)", "sequence", "bigint(start)", "bigint(length)", "string(replacement) AS text", "is_edit"
     )
     stored = trees.selectExpr("doc_id", "text", "char_sums", "token_sums", "false AS is_edit")
     together = stored.unionByName(usable, allowMissingColumns=True).repartition("doc_id")
@@ -164,7 +165,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _integer_lists(column: pa.Array) -> Iterator[list[int]]:
-    values, lengths = ragged.from_lists(column)
+    values, lengths = from_lists(column)
     return (part.tolist() for part in np.split(values, offsets_of(lengths)[1:-1]))
 
 

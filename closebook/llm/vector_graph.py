@@ -75,7 +75,9 @@ def build_neighbours(vectors: np.ndarray, degree: int, beam: int, alpha: float)
     return neighbours
 
 
-def robust_prune(vectors: np.ndarray, rows: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    vectors: np.ndarray, rows: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Keep each row's nearest candidate, drop those that it is ``alpha`` times closer to than the row, and repeat."""
     points, each = vectors[candidates], np.arange(len(rows))
     squared = np.maximum(2 - 2 * (points @ vectors[rows, :, None])[:, :, 0], 0)

@@ -33,7 +33,9 @@ def overlapping_shards(points: DataFrame, shard_size: int, overlap: int) -> Data
     """
     if shard_size < 16 * overlap:
         raise ValueError("A shard must hold at least 16 times the overlap.")
-    members = points.selectExpr("point", "vector", "copies", "space AS shard", "true AS is_home", "bigint(NULL) AS parent_size")
+    members = points.selectExpr(
+        "point", "vector", "copies", "space AS shard", "true AS is_home", "bigint(NULL) AS parent_size"
+    )
     finished, limit = [], 0
     while True:
         sizes = members.groupBy("shard").agg(F.count("*").alias("size"))

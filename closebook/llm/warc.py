@@ -73,7 +73,8 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 0)
     """
     rows = captures.selectExpr("page_id", "url", "date", "http_head", "coalesce(payload, X'') AS payload")
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
-    headers = materialize(rows.where(F.length("payload") >= min_revisit_bytes).select("digest", "page_id", "url", "date"))
+    eligible = rows.where(F.length("payload") >= min_revisit_bytes)
+    headers = materialize(eligible.select("digest", "page_id", "url", "date"))
     first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url", "date"))).alias("original")
     originals = materialize(headers.groupBy("digest").agg(first, F.count("*").alias("uses")).where("uses > 1"))
     later = lookup(headers, originals, "digest", "page_id").where("page_id != original.page_id")
@@ -91,7 +92,9 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     A task holds one archive, of at most 2 GB, at a time. A cut-off or altered record fails the job. The digest of
     a response is computed, not trusted. A record from another writer gets a ``page_id`` hashed from its record id.
     """
-    files = spark.read.load(escape_glob(folder), "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    files = spark.read.load(
+        escape_glob(folder), "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
+    )
     return files.select("path", "content").mapInArrow(partial(_unpack, payloads), from_arrow_schema(_RECORDS))
 
 

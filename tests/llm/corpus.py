@@ -5,7 +5,8 @@ import random
 DOCUMENTS = "doc_id long, text string, source string"
 
 _SYLLABLES = "ba be bo da di du fe fo ka ki la lu ma mi no pa pe ra ri so ta tu ve zé ñu".split()
-_WORDS = sorted({"".join(random.Random(number).choices(_SYLLABLES, k=1 + number % 3)) for number in range(3000)}, key=lambda word: (len(word), word))
+_WORDS = sorted({"".join(random.Random(number).choices(_SYLLABLES, k=1 + number % 3)) for number in range(3000)})
+_WORDS.sort(key=len)
 _FREQUENCIES = [1 / (rank + 3) for rank in range(len(_WORDS))]
 
 
@@ -27,7 +28,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         (-3, " \t\r\n"),
         (-4, prose(-4, 60_000)),
         (-5, "x" * 20_000),
-        (-6, "Ünï\x0bCÖDÉ 電機 😀 \x00 İ"),
+        (-6, "Ünï\x0bCÖDÉ\u00a0電機 😀 \x00 İ"),
         (-7, prose(10_007, 80)),
         (-7, prose(10_007, 80)),
         (-8, prose(10_008, 80)),

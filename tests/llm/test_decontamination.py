@@ -38,7 +38,9 @@ def test_impacts_are_bm25_weights_as_shares_of_their_item(spark):
     expected = []
     for words in map(str.split, texts):
         rarity = {word: math.log(4 / (sum(word in text for text in texts) + 0.5)) for word in words}
-        weights = [rarity[word] * uses / (uses + 0.3 + 0.9 * len(words) / (10 / 3)) for word, uses in Counter(words).items()]
+        weights = [
+            rarity[word] * uses / (uses + 0.3 + 0.9 * len(words) / (10 / 3)) for word, uses in Counter(words).items()
+        ]
         expected += [weight / sum(weights) for weight in weights]
     assert sorted(postings["impact"].to_pylist()) == pytest.approx(sorted(expected))
 
@@ -61,7 +63,10 @@ def test_leaks_of_every_kind_at_every_offset(spark, shard_words):
     items += [(key, prose(key, 20), prose(-key - 500, 10)) for key in range(10, 40)]
     retouched = question.split()
     retouched[10::12] = ["changed"] * 3
-    texts = {offset: f"{prose(2000 + offset, offset)} {question} {answer} {prose(3000 + offset, offset % 5)}" for offset in range(200)}
+    texts = {
+        offset: f"{prose(2000 + offset, offset)} {question} {answer} {prose(3000 + offset, offset % 5)}"
+        for offset in range(200)
+    }
     texts[200] = f"Q: «{question.upper().replace(' ', ',\n')}»—{answer}"
     texts[201] = " ".join([*retouched, "Answer:", answer])
     texts[202] = f"{prose(4000, 30_000)} {question}"

@@ -36,7 +36,8 @@ VISIBILITY = {
     "<div style='color:red; DISPLAY: none'>a<div>b</div>c</div>d<input type=hidden value=e>": "d",
     "<p style=visibility:hidden>a<b style='visibility: visible'>b</b>c": "b",
     "<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>": "a\nc",
-    "<style>.x, p#y {display:none} @media print {.z {display:none}}</style><i class='w x'>a</i><p id=y>b<p class=z>c": "c",
+    "<style>.x, p#y {display:none}</style><i class='w x'>a</i><p id=y>b<p>c": "c",
+    "<style>@media print {.z {display:none}}</style><p class=z>a": "a",
     "<svg><title>a</title><path/><text>b</text></svg><span aria-hidden=true>c</span><noscript>d</noscript>": "bc",
 }
 LISTS = {
@@ -45,10 +46,11 @@ LISTS = {
     "<ol reversed type=A><li>a<li>b</ol>": "B. a\nA. b",
 }
 TABLES = {
-    "<table><caption>T<tr><th>Name<th>N<tr><td>a<td align=right>1<tr><td><td>100</table>x": "T\nName  N\na       1\n      100\n\nx",
+    "<table><tr><th>Name<th>N<tr><td>a<td align=right>1<tr><td><td>100": "Name  N\na       1\n      100",
+    "<table><caption>T<tr><td>a</table>x": "T\na\n\nx",
     "<table><td colspan=2>wide one<td>c<tr><td>a<td>b<td>d</table>": "wide one  c\na  b      d",
     "<table><tr><td rowspan=2>a<td>b<br>c<tr><td>d</table>": "a  b\n   c\n   d",
-    "<table><tr><td>電機<td>a<tr><td>é<td>b</table>": "電機  a\né     b",
+    "<table><tr><td>電機<td>a<tr><td>e\u0301<td>b</table>": "電機  a\ne\u0301     b",
     "<table>stray<tfoot><td>f<tbody><td><table><td>a<td>b</table><td>c</table>": "stray\na  b  c\nf",
 }
 
@@ -68,7 +70,9 @@ def test_no_tag_soup_loses_or_repeats_a_word(tags):
     assert sorted(map(int, re.findall(r"w(\d+)", text))) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><tr><td>", "<table>", "<p><table><td><blockquote>"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<b>", "<ul><li>", "<table><tr><td>", "<table>", "<p><table><td><blockquote>"]
+)
 def test_nesting_of_any_depth(opening):
     assert render(f"{opening}w " * 3000 + "<i hidden>x").count("w") == 3000
     assert render(opening * 3000 + "<i hidden>x") == ""

@@ -22,7 +22,9 @@ def plain_cleaning(texts, min_documents=5):
     def form_of(line):
         return tuple(None if re.search(rb"[\d@/=]", word) else word for word in line.encode().split())
 
-    forms = Counter(form for text in texts.values() for line in text.split("\n") if sum(map(bool, form := form_of(line))) >= 4)
+    forms = Counter(
+        form for text in texts.values() for line in text.split("\n") if sum(map(bool, form := form_of(line))) >= 4
+    )
     slots = Counter()
     for form, lines in forms.items():
         slots.update({(len(form), form[:2], *slot): lines for slot in enumerate(form)})
@@ -37,7 +39,9 @@ def plain_cleaning(texts, min_documents=5):
     for template, supports in learned.items():
         if 2 * sum(forms[form] for form in supports) >= max(supports.values()):
             templates |= dict.fromkeys(supports, template)
-    reach = Counter(each for text in texts.values() for each in {templates.get(form_of(line)) for line in text.split("\n")} if each)
+    reach = Counter(
+        each for text in texts.values() for each in {templates.get(form_of(line)) for line in text.split("\n")} if each
+    )
     return {
         key: "\n".join(line for line in text.split("\n") if reach[templates.get(form_of(line))] < min_documents)
         for key, text in texts.items()
@@ -56,7 +60,8 @@ def test_templates_go_and_prose_stays_whether_leaves_are_spread_or_not(spark, ma
     for key in range(150):
         name, topic = "".join(chance.sample("abcdefghijk", 6)), chance.choice(["Food", "Sport", "Travel", "Art"])
         bodies[key] = f"Posted by {prose(key, 7)}\n\n{prose(500 + key, 30)}\nYes."
-        texts[key] = f"Posted by {name} under {topic} on {key}.5. at noon\n{bodies[key]}\n  Write to {name}@mail.example for help\r"
+        byline = f"Posted by {name} under {topic} on {key}.5. at noon"
+        texts[key] = f"{byline}\n{bodies[key]}\n  Write to {name}@mail.example for help\r"
     cleaned = drop_recurring_lines(documents(spark, texts), tree=TemplateTree(task_tokens=task_tokens))
     templates = ["Posted by <*> under <*> on <*> at noon", "Write to <*> for help"]
     assert values(cleaned) == [(key, body, 6, 2, [0, 5], templates) for key, body in bodies.items()]

@@ -22,7 +22,9 @@ def plain_targets(sizes, weights, epochs=3):
         free = {source: weight for source, weight in weights.items() if source not in capped}
         rest = sum(sizes.values()) - sum(capped.values())
         targets = {source: rest * weight / sum(free.values()) for source, weight in free.items()}
-        if not (over := {source: epochs * sizes[source] for source in free if targets[source] > epochs * sizes[source]}):
+        if not (
+            over := {source: epochs * sizes[source] for source in free if targets[source] > epochs * sizes[source]}
+        ):
             return targets | capped
         capped |= over
 
@@ -31,7 +33,8 @@ def plain_mix(rows, weights):
     """Sort each source by its exponential keys, and take documents while their middle fits."""
 
     def key(row):
-        return -math.log(((xxhash.xxh64_intdigest(bytes(4), xxhash.xxh64_intdigest(row[0].to_bytes(8, "little"), 42)) >> 12) + 0.5) / 2**52) / row[3]
+        hashed = xxhash.xxh64_intdigest(bytes(4), xxhash.xxh64_intdigest(row[0].to_bytes(8, "little"), 42))
+        return -math.log(((hashed >> 12) + 0.5) / 2**52) / row[3]
 
     sizes, before, copies = Counter(), Counter(), {}
     for _, source, size, _ in rows:
@@ -63,13 +66,16 @@ def test_the_mix_equals_sorting_each_source_whole(spark, many_partitions):
 
 def test_better_documents_are_drawn_more_often_and_seeds_differ(spark):
     rows = [(key, "a", 1, 4.0 if key % 2 else 1.0) for key in range(8000)]
-    draws = [{key for (key,) in values(mixed(spark, rows, [("a", 1.0)], budget=400, seed=seed).where("copies = 1"), "document.doc_id")} for seed in (1, 2)]
+    mixes = (mixed(spark, rows, [("a", 1.0)], budget=400, seed=seed) for seed in (1, 2))
+    draws = [{key for (key,) in values(mix.where("copies = 1"), "document.doc_id")} for mix in mixes]
     assert all(len(drawn) == 400 and 0.73 < sum(key % 2 for key in drawn) / 400 < 0.86 for drawn in draws)
     assert len(draws[0] & draws[1]) < 80
 
 
 def test_the_sample_corpus_meets_its_targets_without_python(spark, sample_dir):
-    words = {row["doc_id"]: (row["source"], len(row["text"].encode().split())) for row in read_rows(sample_dir, "documents")}
+    words = {
+        row["doc_id"]: (row["source"], len(row["text"].encode().split())) for row in read_rows(sample_dir, "documents")
+    }
     sizes = Counter()
     for source, size in words.values():
         sizes[source] += size
@@ -86,17 +92,21 @@ def test_the_sample_corpus_meets_its_targets_without_python(spark, sample_dir):
 
 
 def test_weights_go_round_in_code_point_order_with_null_last(spark):
-    docs = spark.createDataFrame([(name,) for name in ("b", None, "😀", "B", "", "￮", "b")], "source string")
-    expected = [("", 1), ("B", 2), ("b", 3), ("￮", 1), ("😀", 2), (None, 3)]
+    docs = spark.createDataFrame([(name,) for name in ("b", None, "😀", "B", "", "\uffee", "b")], "source string")
+    expected = [("", 1), ("B", 2), ("b", 3), ("\uffee", 1), ("😀", 2), (None, 3)]
     assert values(mixing.cyclic_weights(docs, (1, 2, 3))) == expected
 
 
 def test_odd_sizes_qualities_and_weights(spark):
-    rows = [(1, "a", 10, None), (2, "a", 10, math.nan), (3, "a", 10, 0.0), (4, "a", 10, -1.0), (None, "a", 10, math.inf)]
+    rows = [
+        (1, "a", 10, None), (2, "a", 10, math.nan), (3, "a", 10, 0.0), (4, "a", 10, -1.0), (None, "a", 10, math.inf)
+    ]
     rows += [(5, "empty", None, 1.0), (6, "empty", -3, 1.0), (7, "unweighed", 5, 1.0), (8, "negative", 5, 1.0)]
     weights = [("a", 1.0), ("a", None), ("empty", 9.0), ("negative", -1.0), ("absent", 9.0)]
     taken = values(mixed(spark, rows, weights, budget=30), "document.doc_id", "target", "taken")
-    assert taken == [(1, 30, 10), (2, 30, 10), (3, 30, 0), (4, 30, 0), *((key, 0, 0) for key in range(5, 9)), (None, 30, 10)]
+    assert taken == [
+        (1, 30, 10), (2, 30, 10), (3, 30, 0), (4, 30, 0), *((key, 0, 0) for key in range(5, 9)), (None, 30, 10)
+    ]
 
 
 def test_odd_documents_are_repeated_with_all_their_columns(spark):

@@ -28,7 +28,11 @@ def write_corpus(spark, folder, rows):
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     rows = [(key, prose(key, 300), "small" if key < 10 else "large") for key in CLEAN]
     rows += [(key, " | ".join(prose(key, 100).upper().split()), "large") for key in JUNK]
-    rows += [(200, prose(1, 300), "large"), (201, prose(2, 300) + " ba", "large"), (202, f"{prose(202, 200)} {ITEM}", "large")]
+    rows += [
+        (200, prose(1, 300), "large"),
+        (201, prose(2, 300) + " ba", "large"),
+        (202, f"{prose(202, 200)} {ITEM}", "large"),
+    ]
     rows += [(key, text, None) for key, text in odd_texts() if key not in (-4, -5, -6)]
     folder = write_corpus(spark, tmp_path, rows)
     docs = given = spark.read.parquet(f"{folder}/documents.parquet")

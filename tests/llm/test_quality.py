@@ -77,5 +77,7 @@ def test_without_two_grades_to_learn_from(spark, ratings, expected):
 
 
 def test_no_more_than_the_bound_is_fitted_on(spark):
-    docs, ratings = documents(spark, dict.fromkeys(range(50), "word")), spark.range(50).selectExpr("id AS doc_id", "id AS grade")
+    docs, ratings = documents(spark, dict.fromkeys(range(50), "word")), spark.range(50).selectExpr(
+        "id AS doc_id", "id AS grade"
+    )
     assert len(quality.fit_quality_model(docs, ratings, max_rows=7, buckets=64).grades) == 7

@@ -21,7 +21,9 @@ def plain_fingerprint(text):
 
 
 def close_pairs(fingerprints: dict, radius: int):
-    return [(a, b) for (a, x), (b, y) in combinations(fingerprints.items(), 2) if ((x ^ y) % 2**64).bit_count() <= radius]
+    return [
+        (a, b) for (a, x), (b, y) in combinations(fingerprints.items(), 2) if ((x ^ y) % 2**64).bit_count() <= radius
+    ]
 
 
 def test_the_sample_corpus_against_a_comparison_of_all_pairs(spark, sample_dir):
@@ -48,25 +50,37 @@ def test_the_range_join_loses_no_link(spark, configure, grids):
     chance, found = random.Random(1), {0, -1, 1 - 2**63}
     for copies, bits in [(1, range(64))] * 500 + [(150, range(12)), (150, range(0, 64, 5))]:
         original = chance.randrange(2**64)
-        flips = (sum(1 << bit for bit in chance.sample(bits, grids.radius + chance.choice([-1, 0, 0, 1]))) for _ in range(copies))
+        flips = (
+            sum(1 << bit for bit in chance.sample(bits, grids.radius + chance.choice([-1, 0, 0, 1])))
+            for _ in range(copies)
+        )
         found |= {(original ^ flipped) - 2**63 for flipped in (0, *flips)}
     edges = values(link_fingerprints(spark.createDataFrame([(each,) for each in found], "fingerprint long"), grids))
-    assert smallest_linked(found, edges) == smallest_linked(found, close_pairs({each: each for each in found}, grids.radius))
+    assert smallest_linked(found, edges) == smallest_linked(
+        found, close_pairs({each: each for each in found}, grids.radius)
+    )
 
 
 @pytest.mark.parametrize("segment_bits", [2, 8, 32])
 def test_unary_counts_give_the_manhattan_distance_which_is_a_lower_bound(segment_bits):
-    grids, (left, right) = SegmentGrids(4, segment_bits), np.random.default_rng(1).integers(2**64, size=(2, 999), dtype=np.uint64)
+    grids, (left, right) = SegmentGrids(4, segment_bits), np.random.default_rng(1).integers(
+        2**64, size=(2, 999), dtype=np.uint64
+    )
     manhattan = np.abs(grids.counts(left).astype(int) - grids.counts(right)).sum(axis=1)
     assert np.array_equal(np.bitwise_count(grids.unary_counts(left) ^ grids.unary_counts(right)), manhattan)
     assert np.all(manhattan <= np.bitwise_count(left ^ right))
 
 
 def test_odd_rows_and_a_third_of_the_rows_in_one_group(spark, many_partitions):
-    copies = [(key, prose(1, 500).upper().replace("É", "é").replace("Ñ", "ñ") if key % 2 else prose(1, 500)) for key in range(5, 11)]
+    copies = [
+        (key, prose(1, 500).upper().replace("É", "é").replace("Ñ", "ñ") if key % 2 else prose(1, 500))
+        for key in range(5, 11)
+    ]
     docs = with_clashing_columns(documents(spark, odd_texts() + copies), "fingerprint", "component_id", "row", "repeat")
     groups = values(simhash_groups(docs), "doc_id", "fingerprint", "component_id")
-    assert {(key, value % 2**64) for key, value, _ in groups} == {(key, plain_fingerprint(text)) for key, text in odd_texts() + copies}
+    assert {(key, value % 2**64) for key, value, _ in groups} == {
+        (key, plain_fingerprint(text)) for key, text in odd_texts() + copies
+    }
     assert [component for *_, component in groups] == [-8, -8, -7, -7, -6, -5, -4, -3, -3, -3, *[5] * 6, None]
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns

@@ -16,7 +16,9 @@ from tests.support.compare import values
 from tests.support.rows import read_rows
 
 VOCABULARY = tokenizer_file(queries.VOCABULARY)
-FRAGMENTS = [*"ab'sE1.!  \n\t\r\x0b\x1c\x85\xa0 　̣́̈́éİΣ電😀\0가", "<|endoftext|>", "'ll"]
+FRAGMENTS = [
+    *"ab'sE1.!  \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301\u0323\u0344éİΣ電😀\0\u1100\u1161", "<|endoftext|>", "'ll"
+]
 
 
 @pytest.fixture(scope="module", params=[queries.VOCABULARY, "byte_bpe_50k.json"])
@@ -26,7 +28,9 @@ def tokenizer_and_encoder(request):
 
 
 @settings(deadline=None, database=None, max_examples=300, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(texts=st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
+@given(
+    texts=st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1)
+)
 def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_and_encoder, monkeypatch, texts):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 3000)
     tokenizer, encoder = tokenizer_and_encoder

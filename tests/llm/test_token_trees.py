@@ -10,7 +10,9 @@ from tests.support.compare import values
 
 VOCABULARY = tokenizer_file("byte_bpe_50k.json")
 EDITS = "doc_id long, sequence int, start int, length int, replacement string"
-INSERTS = ["", " ", "  ", "\n", "\n\n ", "'s", "'", "9", "é", "́", "😀", "\xa0", "\x1c", "!", prose(1, 3), prose(2, 90)]
+INSERTS = [
+    "", " ", "  ", "\n", "\n\n ", "'s", "'", "9", "é", "\u0301", "😀", "\xa0", "\x1c", "!", prose(1, 3), prose(2, 90)
+]
 
 
 def count(tokenizer, text):
@@ -26,7 +28,9 @@ def test_the_count_is_right_after_each_of_many_edits(spark, vocabulary):
         tree, text = TokenTree(row.text, row.char_sums, row.token_sums), texts[row.doc_id]
         for _ in range(150):
             assert (tree.text, tree.char_sums[1], tree.n_tokens) == (text, len(text), count(tokenizer, text))
-            start, length, insert = chance.randint(0, len(text)), chance.choice([0, 0, 1, 2, 9, 200]), chance.choice(INSERTS)
+            start, length, insert = chance.randint(0, len(text)), chance.choice(
+                [0, 0, 1, 2, 9, 200]
+            ), chance.choice(INSERTS)
             tree.edit(start, length, insert, plain)
             text = text[:start] + insert + text[start + length :]
         sums = tree.token_sums
@@ -44,14 +48,18 @@ def test_odd_documents_and_edits_in_two_stored_steps(spark, tmp_path, configure)
     apply_edits(trees, edits, VOCABULARY).write.parquet(str(tmp_path / "trees"))
 
     stored = spark.read.parquet(str(tmp_path / "trees"))
-    assert sorted(row.tokens_before for row in stored.collect()) == sorted(count(tokenizer, text or "") for _, text in texts)
+    assert sorted(row.tokens_before for row in stored.collect()) == sorted(
+        count(tokenizer, text or "") for _, text in texts
+    )
     assert 0 < stored.where("doc_id = -4").first().reencoded_chars < 300
     assert stored.where("n_edits = 0 AND reencoded_chars > 0").isEmpty()
 
     second = spark.createDataFrame([(1, 1, 0, 2, ""), (-8, 1, 0, 9999, "gone")], EDITS)
     rows = values(apply_edits(stored, second, VOCABULARY), "doc_id", "text", "n_tokens")
     assert len(rows) == len(texts) and all(tokens == count(tokenizer, text) for _, text, tokens in rows)
-    assert [text for key, text, _ in rows if key in (-8, -1, 1, 2)] == ["gone", "gone", "new", "onetwo three!!", "a " * 300]
+    assert [text for key, text, _ in rows if key in (-8, -1, 1, 2)] == [
+        "gone", "gone", "new", "onetwo three!!", "a " * 300
+    ]
 
 
 def test_no_documents_or_no_edits(spark):

@@ -36,8 +36,12 @@ def members(archive):
 
 
 def foreign(kind, number, block, digest=""):
-    header = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:x:{number}>\r\nWARC-Date: 2020-01-0{number}T00:00:00Z\r\n"
-    return f"{header}WARC-Target-URI: http://b.example/{number}\r\n{digest}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    header = (
+        f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:x:{number}>\r\n"
+        f"WARC-Date: 2020-01-0{number}T00:00:00Z\r\nWARC-Target-URI: http://b.example/{number}\r\n"
+        f"{digest}Content-Length: {len(block)}\r\n\r\n"
+    )
+    return header.encode() + block + b"\r\n\r\n"
 
 
 def test_the_query_equals_its_sql(spark, tmp_path, many_partitions):
@@ -50,7 +54,9 @@ def test_the_query_equals_its_sql(spark, tmp_path, many_partitions):
 
 
 def test_archives_follow_the_format(spark, tmp_path):
-    warc.write_archives(warc.captures_of(spark.createDataFrame(ROWS, PAGES)), str(tmp_path / "out"), min_revisit_bytes=1)
+    warc.write_archives(
+        warc.captures_of(spark.createDataFrame(ROWS, PAGES)), str(tmp_path / "out"), min_revisit_bytes=1
+    )
     records = {}
     for archive in (tmp_path / "out").glob("*.warc.gz"):
         for place, member in enumerate(members(archive)):
@@ -84,7 +90,9 @@ def test_another_writers_archives_are_resolved_and_deduplicated(spark, tmp_path)
     head, payload = b"HTTP/1.1 200 OK\nServer: x\n\n", b"\xff\x00binary"
     digest = f"WARC-Payload-Digest: SHA-1:{hashlib.sha1(payload).hexdigest()}\r\n"
     (source := tmp_path / "in").mkdir()
-    (source / "b.warc.gz").write_bytes(gzip.compress(foreign("revisit", 3, head, digest) + foreign("request", 4, b"GET /")))
+    (source / "b.warc.gz").write_bytes(
+        gzip.compress(foreign("revisit", 3, head, digest) + foreign("request", 4, b"GET /"))
+    )
     with pytest.raises(ValueError, match="urn:x:3"):
         warc.read_captures(spark, str(source))
 
@@ -92,12 +100,16 @@ def test_another_writers_archives_are_resolved_and_deduplicated(spark, tmp_path)
     warc.write_archives(warc.read_captures(spark, str(source)), str(tmp_path / "out"))
     index = warc.read_index(spark, str(tmp_path / "out"))
     assert values(index, "record_type", "payload_bytes") == [("response", 8), ("revisit", 8), ("revisit", 8)]
-    assert values(index, "url", "date") == [(f"http://b.example/{key}", f"2020-01-0{key}T00:00:00Z") for key in (1, 2, 3)]
+    assert values(index, "url", "date") == [
+        (f"http://b.example/{key}", f"2020-01-0{key}T00:00:00Z") for key in (1, 2, 3)
+    ]
     assert index.where("record_id LIKE '<urn:x%'").isEmpty()
 
 
 @pytest.mark.parametrize(
-    "content", [foreign("response", 1, b"payload")[:-6], foreign("response", 1, b"x", f"WARC-Block-Digest: sha1:{'A' * 32}\r\n")]
+    "content", [
+        foreign("response", 1, b"payload")[:-6], foreign("response", 1, b"x", f"WARC-Block-Digest: sha1:{'A' * 32}\r\n")
+    ]
 )
 def test_a_damaged_record_fails_the_job(spark, tmp_path, content):
     (tmp_path / "a.warc").write_bytes(content)
