@@ -14,7 +14,7 @@ from closebook.llm.tokenizing import tokenizer_file
 from closebook.scratch import materialize, scratch_path
 
 CLEAN_GRADE = 2
-SHINGLE_WORDS, SIMHASH_GRIDS = 4, simhash.SegmentGrids(radius=4)
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 MIN_COSINE = 0.93
 WEIGHT_CYCLE, MAX_EPOCHS = (1, 2, 3), 3
 VOCABULARY, END_ID = "word_bpe_49k.json", 2
@@ -96,7 +96,7 @@ GROUP BY vec_id
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near copies."""
-    groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, SIMHASH_GRIDS)
+    groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 

@@ -4,15 +4,17 @@ Counting the set bits in each segment makes a fingerprint a point of a small lat
 point by one step, so the Manhattan distance of two points never exceeds the Hamming distance of their
 fingerprints: a range join on the points loses no pair, and an exact comparison then removes the false ones.
 
-One grid over all axes would give each cell too many neighbours to visit. The axes are therefore divided among a
-few grids, and the radius with them: two points that are at most four steps apart can't be two steps apart in a
-first grid, two in a second and one in a third.
+One grid over all axes would give each cell too many neighbours to visit. The axes are therefore divided into
+groups, and each grid spans some of them. Two points within four steps can't be two steps apart in each of three
+groups, so in one of three such grids they lie in the same or in adjacent cells. A larger corpus gets more and
+finer grids, which keeps its cells small. Every layout finds the same pairs.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.linking import Forest, in_tiles
-from closebook.llm.ragged import offsets_of, ranges, runs, slices, sums
+from closebook.llm.ragged import ranges, runs, slices, sums
 from closebook.operators.graphs import connected_components
 from closebook.operators.skew import lookup, shuffle_partitions
-from closebook.scratch import materialize
+from closebook.scratch import materialize, materialize_observing
 
 _SEED = 42
 _PAIRS_AT_ONCE = 1 << 18
+# What shuffling a row costs, counted in comparisons.
+_ROW_COST = 300
 
 
 def simhash(text: bytes | None, shingle_words: int) -> int:
@@ -54,21 +58,39 @@ def fingerprint_of(text: Column, shingle_words: int) -> Column:
 
 @dataclass(frozen=True)
 class SegmentGrids:
-    """How the range join is laid out. No field but ``radius`` changes which fingerprints are linked.
+    """A layout of the range join: the axes in ``groups``, and a grid for each choice of ``spanned`` of them.
 
-    A point visits the cells up to ``reach`` steps from its own. A longer reach means fewer and finer grids:
-    more copies of each point, and fewer chance encounters. For radius 4, reach 1 makes about 24 copies and
-    compares one random pair in 1,000; reach 2 makes about 200 and compares one in 30,000.
+    No field but ``radius`` changes which fingerprints are linked.
     """
 
     radius: int
+    groups: int
+    spanned: int = 1
     segment_bits: int = 2
-    reach: int = 1
     tile_side: int = 4096
 
     def __post_init__(self):
-        if self.segment_bits not in (2, 4, 8, 16, 32) or self.radius < 0 or self.reach < 0:
-            raise ValueError("Segments have 2, 4, 8, 16 or 32 bits, and neither radius nor reach is negative.")
+        if self.segment_bits not in (2, 4, 8, 16, 32) or self.radius < 0 or not 0 < self.spanned <= self.groups:
+            raise ValueError("Segments have 2 to 32 bits, the radius isn't negative, and a grid spans some groups.")
+
+    @classmethod
+    def for_corpus(cls, radius: int, points: int) -> "SegmentGrids":
+        """The cheapest layout. At radius 4 that is 3 grids for a few million points, and 70 for a billion."""
+        finer = (cls(radius, radius + spanned, spanned) for spanned in range(3, 13))
+        return min([cls(radius, radius // 2 + 1), *finer], key=lambda grids: grids.cost(points))
+
+    @property
+    def reach(self) -> int:
+        """How far apart two linked points can be in the grid that suits them best. An even spread is the worst."""
+        each, extra = divmod(self.radius, self.groups)
+        return each * self.spanned + max(extra - (self.groups - self.spanned), 0)
+
+    def cost(self, points: int) -> float:
+        """The expected work per point, for its rows and for the random points that they meet."""
+        axes = 64 / self.segment_bits * self.spanned / self.groups
+        same_count = math.comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+        visits = math.comb(round(axes) + self.reach, self.reach)
+        return math.comb(self.groups, self.spanned) * (_ROW_COST + visits * (_ROW_COST + points * same_count**axes))
 
     def counts(self, fingerprints: np.ndarray) -> np.ndarray:
         """The embedding: one row per fingerprint, and one bit count per segment."""
@@ -82,31 +104,27 @@ class SegmentGrids:
     def _shifts(self) -> np.ndarray:
         return np.arange(0, 64, self.segment_bits, dtype=np.uint64)
 
-    def grids(self) -> list[tuple[slice, int]]:
-        """Each grid's axes and reach. The reaches, each plus one, add up to more than the radius."""
-        whole, rest = divmod(self.radius + 1, self.reach + 1)
-        reaches = [self.reach] * whole + [rest - 1] * bool(rest)
-        shares = offsets_of(np.array(reaches) + 2)
-        bounds = shares * (64 // self.segment_bits) // shares[-1]
-        return [(slice(bounds[index], bounds[index + 1]), reach) for index, reach in enumerate(reaches)]
+    def grids(self) -> list[np.ndarray]:
+        """The axes of each grid."""
+        groups = np.array_split(np.arange(64 // self.segment_bits), self.groups)
+        return [np.concatenate(chosen) for chosen in combinations(groups, self.spanned)]
 
     def place(self, batches: Iterable[pa.RecordBatch], visiting: bool) -> Iterator[pa.RecordBatch]:
         """Each fingerprint beside its cell of each grid and, when ``visiting``, beside the cells next door."""
         grids = self.grids()
-        moves = [_forward_moves(axes.stop - axes.start, reach * visiting) for axes, reach in grids]
+        moves = {size: _forward_moves(size, self.reach * visiting) for size in set(map(len, grids))}
         for batch in batches:
             fingerprints = batch["fingerprint"].to_numpy()
-            points, placed = self.counts(fingerprints.view(np.uint64)).astype(np.int8), []
-            for number, (axes, _) in enumerate(grids):
-                homes = points[:, axes]
-                radix = len(grids) * (self.segment_bits + 1) ** np.arange(homes.shape[1])
-                cells = homes @ radix + number
-                for move in moves[number]:
+            points = self.counts(fingerprints.view(np.uint64)).astype(np.int8)
+            for number, axes in enumerate(grids):
+                homes, radix = points[:, axes], len(grids) * (self.segment_bits + 1) ** np.arange(len(axes))
+                cells, placed = homes @ radix + number, []
+                for move in moves[len(axes)]:
                     moved = homes[:, move != 0] + move[move != 0]
                     inside = ((moved >= 0) & (moved <= self.segment_bits)).all(axis=1)
                     visits = pa.record_batch({"cell": cells + move @ radix, "fingerprint": fingerprints})
                     placed.append(visits.filter(inside))
-            yield pa.concat_batches(placed)
+                yield pa.concat_batches(placed)
 
     def link(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From rows sorted by tile, residents first: a spanning forest of the verified pairs."""
@@ -158,10 +176,10 @@ def link_fingerprints(fingerprints: DataFrame, grids: SegmentGrids) -> DataFrame
     return ordered.mapInArrow(grids.link, "a long, b long")
 
 
-def simhash_groups(docs: DataFrame, shingle_words: int = 4, grids: SegmentGrids = SegmentGrids(4)) -> DataFrame:
+def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``.
 
-    Documents are linked if their fingerprints differ in at most ``grids.radius`` bits, and the component is the
+    Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and the component is the
     smallest id that links lead to. Equal fingerprints are merged before the search, so copies cost one row each.
 
     Texts of any length are hashed whole. Null and blank texts have fingerprint zero and link like any other.
@@ -170,7 +188,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, grids: SegmentGrids
     """
     fingerprint = fingerprint_of(F.col("text"), shingle_words).alias("fingerprint")
     hashed = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint))
-    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct, size = materialize_observing(distinct, points="count(*)")
+    grids = SegmentGrids.for_corpus(max_distance, size["points"])
     components = connected_components(link_fingerprints(distinct, grids)).withColumnRenamed("node", "fingerprint")
     members = distinct.join(components, "fingerprint", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
@@ -179,12 +199,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, grids: SegmentGrids
     return lookup(hashed, named, "fingerprint", "doc_id").select(*hashed.columns, "component_id")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = 4, grids: SegmentGrids = SegmentGrids(4)) -> DataFrame:
+def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Of each of the ``simhash_groups``, the row with the smallest id, with all its columns.
 
     A repeated row stays once. Different texts that tie for the smallest id, or all lack one, stay once each.
     """
-    groups = simhash_groups(docs, shingle_words, grids)
+    groups = simhash_groups(docs, shingle_words, max_distance)
     winners = groups.where("doc_id <=> component_id").select(F.struct("doc_id", "text_hash").alias("key"))
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))

@@ -23,7 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group. A repeated row stays once."""
-    return simhash.drop_near_copies(docs, queries.SHINGLE_WORDS, queries.SIMHASH_GRIDS)
+    return simhash.drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
 import pytest
@@ -37,11 +37,11 @@ def test_the_sample_corpus_against_a_comparison_of_all_pairs(spark, sample_dir):
 @pytest.mark.parametrize(
     "grids",
     [
-        SegmentGrids(4),
-        SegmentGrids(4, tile_side=8),
-        SegmentGrids(4, reach=2),
-        SegmentGrids(3, segment_bits=8),
-        SegmentGrids(6, segment_bits=4, reach=0),
+        SegmentGrids.for_corpus(4, points=1000),
+        SegmentGrids.for_corpus(4, points=10**9),
+        SegmentGrids(4, groups=3, tile_side=8),
+        SegmentGrids(4, groups=2, segment_bits=8),
+        SegmentGrids(6, groups=5, spanned=2, segment_bits=4),
     ],
     ids=str,
 )
@@ -61,11 +61,25 @@ def test_the_range_join_loses_no_link(spark, configure, grids):
     )
 
 
+def test_however_the_steps_are_spread_some_grid_has_no_more_than_its_reach():
+    for radius, groups in product(range(7), range(1, 8)):
+        spreads = [
+            sorted(map(steps.count, range(groups))) for steps in combinations_with_replacement(range(groups), radius)
+        ]
+        for spanned in range(1, groups + 1):
+            assert SegmentGrids(radius, groups, spanned).reach == max(sum(spread[:spanned]) for spread in spreads)
+
+
+def test_the_work_per_document_grows_far_slower_than_the_corpus():
+    layouts = {points: SegmentGrids.for_corpus(4, points) for points in (10**6, 10**7, 10**9, 10**11)}
+    assert [len(grids.grids()) for grids in layouts.values()] == [3, 35, 70, 210]
+    assert layouts[10**11].cost(10**11) < 20 * layouts[10**7].cost(10**7)
+
+
 @pytest.mark.parametrize("segment_bits", [2, 8, 32])
 def test_unary_counts_give_the_manhattan_distance_which_is_a_lower_bound(segment_bits):
-    grids, (left, right) = SegmentGrids(4, segment_bits), np.random.default_rng(1).integers(
-        2**64, size=(2, 999), dtype=np.uint64
-    )
+    grids = SegmentGrids(4, groups=1, segment_bits=segment_bits)
+    left, right = np.random.default_rng(1).integers(2**64, size=(2, 999), dtype=np.uint64)
     manhattan = np.abs(grids.counts(left).astype(int) - grids.counts(right)).sum(axis=1)
     assert np.array_equal(np.bitwise_count(grids.unary_counts(left) ^ grids.unary_counts(right)), manhattan)
     assert np.all(manhattan <= np.bitwise_count(left ^ right))
