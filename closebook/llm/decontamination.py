@@ -45,7 +45,8 @@ class LeakRules:
 
     An overlap is the share of a part's words that lie in a run of ``run_words`` shared with the text around the
     passage; a shorter part must be there whole. Question and answer together leak from ``min_overlap`` each. One
-    of them leaks alone from ``min_lone_overlap``, if it has ``min_lone_words``.
+    of them leaks alone from ``min_lone_overlap``, if it has ``min_lone_words``. An item of fewer than
+    ``min_item_words`` turns up by chance, and never leaks.
     """
 
     min_score: float = 0.5
@@ -53,6 +54,7 @@ class LeakRules:
     min_overlap: float = 0.6
     min_lone_overlap: float = 0.9
     min_lone_words: int = 8
+    min_item_words: int = 5
 
     def overlap(self, part: list[int], text: list[int]) -> float | None:
         """None for a part without words."""
@@ -66,7 +68,8 @@ class LeakRules:
     def is_leak(self, parts: list[list[int]], overlaps: list[float | None]) -> bool:
         judged = [(len(part), overlap) for part, overlap in zip(parts, overlaps) if part]
         alone = any(words >= self.min_lone_words and overlap >= self.min_lone_overlap for words, overlap in judged)
-        return alone or all(overlap >= self.min_overlap for _, overlap in judged)
+        together = all(overlap >= self.min_overlap for _, overlap in judged)
+        return alone or together and sum(map(len, parts)) >= self.min_item_words
 
 
 class ItemIndex:

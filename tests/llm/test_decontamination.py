@@ -84,6 +84,7 @@ def test_leaks_of_every_kind_at_every_offset(spark, shard_words):
 def test_odd_rows(spark):
     leaked = prose(10_007, 80)
     items = [(1, leaked, None), (1, leaked, None), (None, "", prose(10_009, 80)), (2, None, None), (3, "?", " ")]
+    items.append((4, prose(-4, 2), None))
     docs = with_clashing_columns(documents(spark, odd_texts()), "leaks", "document", "contaminated")
     items = with_clashing_columns(spark.createDataFrame(items, ITEMS), "text", "item")
     found = find_leaks(docs, items)
