@@ -5,6 +5,7 @@ next piece, so a text's ids are those of its pieces, and the tokenizer has to se
 """
 
 import os
+import string
 from collections.abc import Callable
 from itertools import chain
 from operator import itemgetter
@@ -17,16 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from closebook.llm.ragged import offsets_of, ranges, slices, sums, to_lists
-from closebook.llm.words import SPACE_BYTES, has_bytes, text_bytes
+from closebook.llm.ragged import offsets_of, slices, to_lists
+from closebook.llm.words import SPACE_BYTES, byte_set, has_bytes, text_bytes
 
 # Large chunks pay here: each one is looked up in the whole cache.
 CHUNK_BYTES = 8 << 20
 
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 64 << 20
 _CHARACTERS_PER_CALL = 2000
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
-_PROBE = "It's 12 34,  isn't it?\n\n  Yes!\r\n\t«Déjà vu»   end. \n"
+_LETTER_BYTES, _STOP_BYTES = byte_set(string.ascii_letters.encode()), byte_set(b".,:;!?")
+_PROBE = "It's 12 34,  isn't it?\n\n  Yes!\r\n\t«Déjà vu» \u00a0 end. \n"
 
 
 class Pieces(NamedTuple):
@@ -36,12 +38,17 @@ class Pieces(NamedTuple):
     counts: np.ndarray
 
 
-def split_pieces(texts: pa.Array) -> Pieces:
-    """Cut before each ASCII white space that follows something other than white space. Null has no pieces."""
+def split_pieces(texts: pa.Array, at_stops: bool = False) -> Pieces:
+    """Cut before each ASCII white space that follows something other than white space. Null has no pieces.
+
+    Cutting also ``at_stops``, between a letter and a punctuation mark, leaves fewer distinct pieces.
+    """
     data, offsets = text_bytes(texts)
     is_space, codes = has_bytes(data, SPACE_BYTES), np.frombuffer(data, np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    if at_stops:
+        is_cut[1:-1] |= has_bytes(data, _LETTER_BYTES)[:-1] & has_bytes(data, _STOP_BYTES)[1:]
     wide = np.flatnonzero(is_cut[1:] & (codes >= 0x80))
     is_cut[wide[np.isin(codes[wide - 1].astype(int) << 8 | codes[wide], _WIDE_SPACE_ENDINGS)] + 1] = False
     is_cut[offsets] = True
@@ -62,10 +69,10 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        pieces = split_pieces(texts)
+        pieces = split_pieces(texts, at_stops=True)
         entries = self._entries(pieces.strings)
-        lengths = self._lengths[entries]
-        return self._ids[ranges(offsets_of(self._lengths)[entries], lengths)], sums(lengths, pieces.counts)
+        found = to_lists(self._ids, self._lengths).take(entries)
+        return found.values.to_numpy(), np.diff(found.offsets.to_numpy()[offsets_of(pieces.counts)])
 
     def count(self, pieces: pa.Array) -> np.ndarray:
         """The number of ids of each piece."""
@@ -122,8 +129,8 @@ def share_encoder(spark: SparkSession, path: str) -> Callable[[], PieceEncoder]:
     """
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = PieceEncoder(definition).tokenizer
-    apart = [tokenizer.encode(piece).ids for piece in split_pieces(pa.array([_PROBE])).strings.to_pylist()]
-    if list(chain.from_iterable(apart)) != tokenizer.encode(_PROBE).ids:
+    pieces = split_pieces(pa.array([_PROBE]), at_stops=True).strings.to_pylist()
+    if [each for piece in pieces for each in tokenizer.encode(piece).ids] != tokenizer.encode(_PROBE).ids:
         raise ValueError(f"The tokens of {path} reach across white space.")
     shared = spark.sparkContext.broadcast({"definition": definition})
 
