@@ -19,7 +19,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.linking import Forest, in_tiles
@@ -205,8 +205,13 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     A repeated row stays once. Different texts that tie for the smallest id, or all lack one, stay once each.
     """
     groups = simhash_groups(docs, shingle_words, max_distance)
-    winners = groups.where("doc_id <=> component_id").select(F.struct("doc_id", "text_hash").alias("key"))
+    verdicts = groups.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
+        F.expr("bool_and(doc_id <=> component_id) AS stays"), F.count("*").alias("rows")
+    )
+    exceptions, found = materialize_observing(verdicts.where("NOT stays OR rows > 1"), repeated="count_if(stays)")
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    repeat_number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return keyed.withColumn("repeat", repeat_number).where("repeat = 1").join(winners, "key", "semi").select("row.*")
+    kept = keyed.join(exceptions, "key", "anti")
+    if found["repeated"]:
+        kept = kept.union(keyed.join(exceptions.where("stays"), "key", "semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
