@@ -142,6 +142,11 @@ def _nightly(warehouse: Warehouse, args: Namespace) -> None:
     routines.nightly_refresh(warehouse)
 
 
+def _clear(warehouse: Warehouse, args: Namespace) -> None:
+    """Take the rows that a nightly run has dealt with out of a staging table."""
+    routines.clear_loaded_rows(warehouse, _STAGES[args.stage])
+
+
 def _repair(warehouse: Warehouse, args: Namespace) -> None:
     """Fill in missing symbol sources, fold unknown symbols into real listings, remove repeated bars, or do all."""
     _REPAIRS[args.what](warehouse)
@@ -220,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_ingest, "warehouse", "landing")("--feed", choices=_FEEDS)
     command(_stage, "warehouse", "landing")("--feed", choices=_FEEDS)
     command(_nightly, "warehouse")
+    command(_clear, "warehouse")("stage", choices=_STAGES)
     command(_repair, "warehouse")("what", choices=_REPAIRS)
     command(_check, "warehouse")
     command(_publish, "warehouse")("what", choices=_PUBLICATIONS)
