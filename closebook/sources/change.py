@@ -165,13 +165,18 @@ class Change(Tables):
         return files
 
     def _rewrite(self, table: Table, files: Collection[str], keys: DataFrame, parts: Mapping[str, DataFrame]) -> None:
-        """Write ``parts``, and those rows of ``files`` that have none of the ``keys``, in place of the files."""
+        """Write ``parts``, and those rows of ``files`` that have none of the ``keys``, in place of the files.
+
+        The warehouse's own files are copied without a shuffle. Adopted ones are in no order, and get clustered.
+        """
         if table in DATA_TABLES:
             self._remember_ids()
         if files:
             self._drop_files(table, files)
-            stored = read_parquet(self.spark, table.schema, sorted(map(decode_uri, files)))
-            parts = {**parts, KEPT: join_matching_nulls(stored, keys, keys.columns, "anti")}
+            paths = sorted(map(decode_uri, files))
+            kept = join_matching_nulls(read_parquet(self.spark, table.schema, paths), keys, keys.columns, "anti")
+            is_adopted = any(not path.startswith(self._absolute("data/")) for path in paths)
+            self._write(table, {KEPT: kept}, recluster=is_adopted)
         self._write(table, parts)
 
     def _drop_files(self, table: Table, files: Collection[str]) -> None:

@@ -69,6 +69,8 @@ class Version:
 
     @classmethod
     def from_dict(cls, fields: dict) -> "Version":
+        if "segments" not in fields:
+            raise ValueError("This warehouse was written by closebook 0.1. Export its tables with that version.")
         segments = {name: [Segment(**each) for each in listed] for name, listed in fields["segments"].items()}
         return cls(**fields | {"segments": segments})
 
