@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs gain nothing from the optimizing compiler, which would compete with them.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time, far from UTC, shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
