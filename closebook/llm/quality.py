@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm.ragged import from_lists, offsets_of, owners, text_chunks, text_slices, to_lists
+from closebook.llm.ragged import from_lists, offsets_of, owners, sums, text_chunks, text_slices, to_lists
 from closebook.llm.words import Words, find_terms, find_words, hash_pairs, scramble
 
 _ASSESSMENT = "score double, expected_grade double, tail_probability double"
+_STEM_SIZES = 4, 5, 6
+_RARE_SHARE = 0.002
 
 
 class Features(NamedTuple):
@@ -127,13 +129,19 @@ def _assessment(spark: SparkSession, model: OrdinalModel, min_grade: float) -> C
 
 
 def text_features(texts: pa.Array, buckets: int) -> Features:
-    """Hashed terms and word shapes. A value is the root of the feature's share, so that length doesn't matter."""
+    """Hashed terms, their stems and word shapes. Stems let the rare forms of one word share what is learned.
+
+    A value is the root of the feature's share, but in proportion to the share for rare features. A long text has
+    so many of those that their roots would add up to a score of their own.
+    """
     terms, words = find_terms(texts), find_words(texts)
-    hashes = np.concatenate([terms.hashes(), _shapes(words)]) % np.uint64(buckets)
-    rows = np.concatenate([owners(terms.counts), owners(words.counts)])
+    kinds = terms, *terms.stems(_STEM_SIZES)
+    hashes = np.concatenate([*(kind.hashes() for kind in kinds), _shapes(words)]) % np.uint64(buckets)
+    rows = np.concatenate([owners(kind.counts) for kind in (*kinds, words)])
     cells, counts = np.unique(rows * buckets + hashes.view(np.int64), return_counts=True)
     rows, columns = np.divmod(cells, buckets)
-    values = np.sqrt(counts / (terms.counts + words.counts)[rows], dtype=np.float32)
+    shares = np.float32(counts / (terms.counts + words.counts)[rows])
+    values = shares / np.sqrt(np.maximum(shares, _RARE_SHARE))
     return Features(columns, values, np.bincount(rows, minlength=len(texts)))
 
 
@@ -161,7 +169,7 @@ def _shared_features(table: pa.Table, min_texts: int = 3) -> tuple[np.ndarray, F
     (buckets, lengths), (values, _) = from_lists(table["buckets"]), from_lists(table["values"])
     is_used = np.bincount(buckets) >= min_texts
     kept = is_used[buckets]
-    lengths = np.bincount(owners(lengths)[kept], minlength=len(lengths))
+    lengths = sums(kept, lengths)
     return np.flatnonzero(is_used), Features((np.cumsum(is_used) - 1)[buckets[kept]], values[kept], lengths)
 
 

@@ -1,6 +1,7 @@
 """Finding and hashing the words of many texts at once, on their UTF-8 bytes."""
 
 import string
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -74,6 +75,15 @@ class Words(NamedTuple):
         hashes[long] = hash_pairs(hashes[long], hash_lists(eights[places] & _LOW_BYTES[left], more))
         return hashes
 
+    def stems(self, sizes: Iterable[int]) -> Iterator["Words"]:
+        """For each size, the words that have at least as many characters, cut off after those."""
+        characters = np.flatnonzero(np.frombuffer(self.data, np.uint8) & 0xC0 != 0x80)
+        firsts = np.searchsorted(characters, self.starts)
+        for size in sizes:
+            ends = characters.take(firsts + size, mode="clip")
+            fits = ends <= self.ends
+            yield Words(self.data, self.starts[fits], ends[fits], sums(fits, self.counts))
+
 
 def find_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, as they are written."""

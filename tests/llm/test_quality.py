@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 
 from closebook.llm import quality, queries
+from closebook.llm.words import find_terms
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 from tests.support.compare import values
 
@@ -48,7 +49,25 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     fitted = quality.fit_quality_model(docs, grades.where("doc_id % 4 != 0"))
     scored = quality.score_quality(docs, fitted, queries.CLEAN_GRADE).join(grades.where("doc_id % 4 = 0"), "doc_id")
     kept = dict(values(scored.selectExpr("grade", "int(keep) AS keep").groupBy("grade").avg("keep")))
-    assert kept[2] >= 0.95 and kept[1] < 0.8 and kept[0] <= 0.1
+    assert kept[2] >= 0.95 and kept[1] < 0.4 and kept[0] <= 0.1
+
+
+def test_stems_are_counted_in_characters():
+    [stems] = find_terms(pa.array(["Größenwahn ist groß", None, "", "a Привет abc", "last"])).stems([4])
+    written = [stems.data[start:end].decode() for start, end in zip(stems.starts, stems.ends)]
+    assert written == ["größ", "groß", "прив", "last"] and stems.counts.tolist() == [2, 0, 0, 1, 1]
+
+
+def test_unseen_forms_of_a_telling_word_are_recognized(spark):
+    def text(key):
+        """Odd keys get three forms of a made-up insult, which no other text has."""
+        return prose(key, 120) + "".join(f" grümble{key}{ending}" for ending in "abc" * (key % 2))
+
+    docs = documents(spark, {key: text(key) for key in range(200)})
+    ratings = spark.createDataFrame([(key, 1 - key % 2) for key in range(200)], RATINGS)
+    fitted = quality.fit_quality_model(docs, ratings, buckets=1 << 16)
+    tails = fitted.assess(pa.array(map(text, range(1000, 1100))), 1).field("tail_probability").to_numpy()
+    assert np.all(tails[0::2] > 0.5) and np.all(tails[1::2] < 0.5)
 
 
 def test_odd_rows(spark, model):
