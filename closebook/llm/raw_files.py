@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from closebook.filesystem import Location
 
 
-def write_raw_files(records: DataFrame, folder: str, terminator: str, suffix: str) -> None:
-    """Write the binary column ``record`` to a new folder: one file per partition, ``terminator`` after each record.
+def write_raw_files(records: DataFrame, folder: str, terminator: str, suffix: str, records_per_file: int = 0) -> None:
+    """Write the binary column ``record`` to a new folder, with ``terminator`` after each record.
 
-    The text sink copies bytes unchanged. Going through it, the files reach any store that Spark can write to,
-    and its commit protocol discards whatever failed or repeated tasks wrote.
+    Each partition is one file or, given ``records_per_file``, starts a new one after that many records. The text
+    sink copies bytes unchanged. Going through it, the files reach any store that Spark can write to, and its
+    commit protocol discards whatever failed or repeated tasks wrote.
     """
-    records.select(F.col("record").cast("string")).write.text(folder, compression="none", lineSep=terminator)
+    writer = records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression="none", lineSep=terminator)
     target = Location(records.sparkSession, folder)
     for name in target.names():
         if name.endswith(".txt"):

@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain, count
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -32,6 +33,8 @@ from closebook.scratch import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_ROWS, _BATCH_BYTES = 256, 4 << 20
+# The file sink counts rows and not bytes, so it is handed the records in bundles of even size.
+_BUNDLES_PER_ARCHIVE = 32
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -61,15 +64,17 @@ def captures_of(pages: DataFrame) -> DataFrame:
     )
 
 
-def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 0) -> None:
+def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 0, archive_bytes: int = 1 << 27) -> None:
     """Write one record per capture to ``.warc.gz`` files in a new folder, with fresh ids, digests and lengths.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the smallest ``page_id`` is the response and
     the others revisit it. Each record is a gzip member of its own, so that an index can point straight at it.
+    However large a partition is, its archives stay within ``archive_bytes`` unless single records exceed a
+    thirty-second of that. Each opens with a ``warcinfo`` record.
 
     A null payload is empty, a null date is now, a null head is a bare 200, and a null URL leaves out the target.
     Rows that tie for the smallest id, and rows without an id, are all responses. Other columns are ignored, and
-    no rows give a folder without records.
+    no rows give a folder without captures.
     """
     rows = captures.selectExpr("page_id", "url", "date", "http_head", "coalesce(payload, X'') AS payload")
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
@@ -82,8 +87,8 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 0)
 
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     planned = rows.join(revisits, ["page_id", "digest"], "left")
-    members = planned.mapInArrow(partial(_pack, uuid.uuid4(), now), "record binary")
-    write_raw_files(members, folder, terminator="\0", suffix=".warc.gz")
+    pack = partial(_pack, uuid.uuid4(), now, archive_bytes // _BUNDLES_PER_ARCHIVE)
+    write_raw_files(planned.mapInArrow(pack, "record binary"), folder, "\0", ".warc.gz", _BUNDLES_PER_ARCHIVE)
 
 
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -152,44 +157,61 @@ def _member(fields: dict[str, object], block: bytes) -> bytes:
     return (member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1]
 
 
-def _pack(run: uuid.UUID, now: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def record_id(*name: object) -> str:
-        return f"<{uuid.uuid5(run, repr(name)).urn}>"
-
-    def capture(row: dict) -> bytes:
-        original, head = row["original"], row["http_head"] or b"HTTP/1.1 200 OK\r\n\r\n"
-        fields = {
-            "WARC-Type": "revisit" if original else "response",
-            "WARC-Record-ID": record_id(row["page_id"], row["url"], row["digest"]),
-            "WARC-Warcinfo-ID": info["WARC-Record-ID"],
-            "WARC-Date": row["date"] or now,
-            "WARC-Target-URI": _uri(row["url"]),
-            "WARC-Page-ID": "" if row["page_id"] is None else row["page_id"],
-            "WARC-Payload-Digest": f"sha1:{_base32(row['digest'])}",
-            "Content-Type": "application/http; msgtype=response",
-        }
-        if not original:
-            return _member(fields, head + row["payload"])
-        pointer = {
-            "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": record_id(original["page_id"], original["url"], row["digest"]),
-            "WARC-Refers-To-Target-URI": _uri(original["url"]),
-            "WARC-Refers-To-Date": original["date"] or now,
-            "WARC-Truncated": "length",
-        }
-        return _member(fields | pointer, head)
-
-    info = {
+def _record_id(run: uuid.UUID, *name: object) -> str:
+    return f"<{uuid.uuid5(run, repr(name)).urn}>"
+
+
+def _warcinfo(info_id: str, now: str) -> bytes:
+    fields = {
         "WARC-Type": "warcinfo",
-        "WARC-Record-ID": record_id(TaskContext.get().partitionId()),
+        "WARC-Record-ID": info_id,
         "WARC-Date": now,
         "Content-Type": "application/warc-fields",
     }
-    opening = [_member(info, b"software: closebook\r\nformat: WARC File Format 1.1\r\n")]
-    for batch in batches:
-        for start in range(0, len(batch), _BATCH_ROWS):
-            yield pa.record_batch({"record": [*opening, *map(capture, batch.slice(start, _BATCH_ROWS).to_pylist())]})
-            opening = []
+    return _member(fields, b"software: closebook\r\nformat: WARC File Format 1.1\r\n")
+
+
+def _capture(run: uuid.UUID, now: str, info_id: str, row: dict) -> bytes:
+    """A response or, if the row has an ``original``, a revisit of that."""
+    original, head = row["original"], row["http_head"] or b"HTTP/1.1 200 OK\r\n\r\n"
+    fields = {
+        "WARC-Type": "revisit" if original else "response",
+        "WARC-Record-ID": _record_id(run, row["page_id"], row["url"], row["digest"]),
+        "WARC-Warcinfo-ID": info_id,
+        "WARC-Date": row["date"] or now,
+        "WARC-Target-URI": _uri(row["url"]),
+        "WARC-Page-ID": "" if row["page_id"] is None else row["page_id"],
+        "WARC-Payload-Digest": f"sha1:{_base32(row['digest'])}",
+        "Content-Type": "application/http; msgtype=response",
+    }
+    if not original:
+        return _member(fields, head + row["payload"])
+    pointer = {
+        "WARC-Profile": _REVISIT_PROFILE,
+        "WARC-Refers-To": _record_id(run, original["page_id"], original["url"], row["digest"]),
+        "WARC-Refers-To-Target-URI": _uri(original["url"]),
+        "WARC-Refers-To-Date": original["date"] or now,
+        "WARC-Truncated": "length",
+    }
+    return _member(fields | pointer, head)
+
+
+def _pack(run: uuid.UUID, now: str, bundle_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's records in bundles. The first bundle of each archive starts with its ``warcinfo``."""
+    info_ids = (_record_id(run, TaskContext.get().partitionId(), archive) for archive in count())
+    parts = (batch.slice(start, _BATCH_ROWS) for batch in batches for start in range(0, len(batch), _BATCH_ROWS))
+    bundle, bundles = bytearray(_warcinfo(info_id := next(info_ids), now)), 0
+    for row in chain.from_iterable(part.to_pylist() for part in parts):
+        member = _capture(run, now, info_id, row)
+        if len(bundle) + len(member) + 2 <= bundle_bytes:
+            bundle += b"\0" + member
+            continue
+        yield pa.record_batch({"record": [bytes(bundle)]})
+        bundle, bundles = bytearray(member), bundles + 1
+        if bundles % _BUNDLES_PER_ARCHIVE == 0:
+            info_id = next(info_ids)
+            bundle = bytearray(_warcinfo(info_id, now) + b"\0" + _capture(run, now, info_id, row))
+    yield pa.record_batch({"record": [bytes(bundle)]})
 
 
 def _split_records(archive: str, content: pa.Buffer) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -120,3 +120,17 @@ def test_a_damaged_record_fails_the_job(spark, tmp_path, content):
 def test_no_pages(spark, tmp_path):
     warc.write_archives(warc.captures_of(spark.createDataFrame([], PAGES)), str(tmp_path / "out"))
     assert warc.read_index(spark, str(tmp_path / "out")).collect() == []
+
+
+def test_a_large_partition_is_divided_into_archives_of_bounded_size(spark, tmp_path):
+    columns = "id AS page_id", "'http://a.example/' AS url", "md5(string(id % 400)) AS html"
+    captures = warc.captures_of(spark.range(600, numPartitions=1).selectExpr(*columns))
+    warc.write_archives(captures, str(tmp_path / "out"), archive_bytes=64_000)
+    archives = list((tmp_path / "out").glob("*.warc.gz"))
+    assert len(archives) > 3 and max(archive.stat().st_size for archive in archives) <= 64_000
+    for archive in archives:
+        info, *records = members(archive)
+        [info_id] = re.findall(rb"warcinfo\r\nWARC-Record-ID: (\S+)", info)
+        assert all(b"WARC-Warcinfo-ID: " + info_id in record for record in records)
+    restored = warc.read_captures(spark, str(tmp_path / "out"))
+    assert values(restored, "page_id", "payload") == values(captures, "page_id", "payload")
