@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from closebook.llm.linking import Forest, in_tiles, residents_and_visitors
 from closebook.llm.ragged import from_lists, owners, to_lists
 from closebook.llm.vector_graph import Graph, build_neighbours, query_blocks
-from closebook.llm.vector_shards import matrix_of, overlapping_shards
+from closebook.llm.vector_shards import overlapping_shards, unit_vectors
 from closebook.operators.graphs import connected_components
 from closebook.operators.skew import lookup, shuffle_partitions
 from closebook.scratch import materialize
 
 # The search works in single precision, and hands on whatever comes this close to the threshold.
 _SEARCH_MARGIN = 1e-4
+_FOUND = "point long, links long, root long, onward array<long>"
 
 
 @dataclass(frozen=True)
@@ -94,9 +95,9 @@ def embedding_groups(
 
 def _identified(embeddings: DataFrame) -> DataFrame:
     """One row per id. Those that can link have a ``content`` digest, which equal vectors of one label share."""
-    rows = embeddings.selectExpr(
-        "bigint(vec_id)", "struct(label, CAST(embedding AS array<double>) AS embedding) AS value"
-    )
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = "embedding" if is_single else "CAST(embedding AS array<double>)"
+    rows = embeddings.selectExpr("bigint(vec_id)", f"struct(label, {embedding} AS embedding) AS value")
     named = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max("value").alias("value"))
     rows = named.union(rows.where("vec_id IS NULL"))
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -106,20 +107,14 @@ def _identified(embeddings: DataFrame) -> DataFrame:
 
 
 def _distinct_points(rows: DataFrame, audit_every: int) -> DataFrame:
-    """Equal vectors as one unit vector, named by the smallest id. Scaling first keeps the norm from overflowing."""
-    merged = rows.where("content IS NOT NULL").groupBy("content").agg(
+    """Equal vectors as one point, named by the smallest id."""
+    return rows.where("content IS NOT NULL").groupBy("content").agg(
         F.min("vec_id").alias("point"),
         F.count("*").alias("copies"),
         F.bool_or(F.col("vec_id") % audit_every == 0).alias("is_audited"),
         F.first(F.xxhash64("label", F.size("embedding"))).alias("space"),
         F.first("embedding").alias("vector"),
     )
-    largest = "greatest(array_max(vector), -array_min(vector))"
-    norm = "sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"
-    for scale in (largest, norm):
-        divided = f"zip_with(vector, array_repeat({scale}, size(vector)), (x, scale) -> x / scale)"
-        merged = merged.withColumn("vector", F.expr(divided))
-    return merged
 
 
 def build_graph(points: DataFrame, index: GraphIndex) -> DataFrame:
@@ -127,37 +122,38 @@ def build_graph(points: DataFrame, index: GraphIndex) -> DataFrame:
 
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("point")
-        rows = build_neighbours(matrix_of(members), index.degree, index.beam, index.alpha)
+        rows = build_neighbours(unit_vectors(members), index.degree, index.beam, index.alpha)
         neighbours = to_lists(members["point"].to_numpy()[rows[rows >= 0]], (rows >= 0).sum(axis=1))
         return members.select(["point", "shard"]).append_column("neighbours", neighbours)
 
     members = overlapping_shards(points, index.shard_size, index.overlap)
     lists = _spread(members, "shard").applyInArrow(build, "point long, shard long, neighbours array<long>")
-    united = lists.groupBy("point").agg(
-        F.array_distinct(
-            F.flatten(F.collect_list("neighbours"))
-        ).alias("neighbours"), F.collect_list("shard").alias("shards")
-    )
+    neighbours = F.array_distinct(F.flatten(F.collect_list("neighbours")))
+    united = lists.groupBy("point").agg(neighbours.alias("neighbours"), F.collect_list("shard").alias("shards"))
     return materialize(members.join(united, "point"))
 
 
 def search_graph(graph: DataFrame, points: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
     """Rows of ``point``, a part of its ``links`` to other points' copies, and a ``root`` that it is connected to."""
 
-    def search(tile: pa.Table) -> pa.Table:
+    def search_members(shard: pa.Table) -> pa.Table:
+        members = shard.sort_by("point")
+        return _search_shard(members, members, min_cosine, index.beam)
+
+    def search_visitors(tile: pa.Table) -> pa.Table:
         return _search_shard(*residents_and_visitors(tile, "point"), min_cosine, index.beam)
 
-    queries = graph.select("shard", "point", "vector", "copies")
-    searched, visited, passes = graph, queries.select("shard", "point"), []
+    passes = [materialize(_spread(graph, "shard").applyInArrow(search_members, _FOUND))]
+    visited = graph.select("shard", "point")
     while True:
-        tiles = _spread(in_tiles(searched, queries, "shard", "point", index.shard_size), "tile")
-        passes.append(materialize(tiles.applyInArrow(search, "point long, links long, root long, onward array<long>")))
-        wanted = passes[-1].select(F.explode("onward").alias("shard"), "point").subtract(visited)
-        queries = materialize(wanted.join(points, "point").select(*queries.columns))
-        if queries.isEmpty():
+        wanted = materialize(passes[-1].select(F.explode("onward").alias("shard"), "point").subtract(visited))
+        if wanted.isEmpty():
             return reduce(DataFrame.union, passes).drop("onward")
-        searched = graph.join(queries.select("shard").distinct(), "shard", "semi")
-        visited = visited.union(queries.select("shard", "point"))
+        visitors = wanted.join(points.select("point", "vector", "copies"), "point")
+        searched = graph.join(wanted.select("shard").distinct(), "shard", "semi")
+        tiles = _spread(in_tiles(searched, visitors, "shard", "point", index.shard_size), "tile")
+        passes.append(materialize(tiles.applyInArrow(search_visitors, _FOUND)))
+        visited = visited.union(wanted)
 
 
 def _spread(rows: DataFrame, key: str) -> GroupedData:
@@ -169,7 +165,7 @@ def _shard_graph(members: pa.Table) -> Graph:
     """The united adjacency lists of a shard's members, which are sorted by point, as far as they stay within it."""
     ids, (neighbours, degrees) = members["point"].to_numpy(), from_lists(members["neighbours"])
     is_here = np.isin(neighbours, ids)
-    return Graph(matrix_of(members), owners(degrees)[is_here], np.searchsorted(ids, neighbours[is_here]))
+    return Graph(unit_vectors(members), owners(degrees)[is_here], np.searchsorted(ids, neighbours[is_here]))
 
 
 def _memberships(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +181,8 @@ def _search_shard(members: pa.Table, queries: pa.Table, min_cosine: float, beam:
     """Search and verify. Gives the links that this shard owns, and the shards in which each query goes ``onward``."""
     graph, (shards, is_member) = _shard_graph(members), _memberships(members)
     ids, is_home = members["point"].to_numpy(), members["is_home"].to_numpy()
-    vectors, query_vectors, everyone = matrix_of(members), matrix_of(queries), pa.concat_tables([members, queries])
+    vectors, query_vectors = unit_vectors(members), unit_vectors(queries)
+    everyone = pa.concat_tables([members, queries])
     points, copies = everyone["point"].to_numpy(), everyone["copies"].to_numpy()
     forest = Forest(points)
     links, leads_to = np.zeros(len(forest.nodes), np.int64), np.zeros((len(forest.nodes), len(shards)), bool)
@@ -214,7 +211,8 @@ def exact_links(queries: DataFrame, points: DataFrame, min_cosine: float, block_
         counts = np.zeros(len(askers), np.int64)
         if len(others) and len(askers):
             is_other = askers["point"].to_numpy()[:, None] != others["point"].to_numpy()
-            counts = (is_other & (matrix_of(askers) @ matrix_of(others).T >= min_cosine)) @ others["copies"].to_numpy()
+            is_close = unit_vectors(askers) @ unit_vectors(others).T >= min_cosine
+            counts = (is_other & is_close) @ others["copies"].to_numpy()
         return pa.table({"point": askers["point"], "true_links": counts})
 
     columns = "space", "point", "vector", "copies"

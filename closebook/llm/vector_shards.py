@@ -19,13 +19,19 @@ _SAMPLE_ROWS = 8192
 _MAX_CENTRES = 128
 
 
-def matrix_of(rows: pa.Table) -> np.ndarray:
-    """The ``vector`` column of a non-empty table."""
-    return from_lists(rows["vector"])[0].reshape(len(rows), -1)
+def unit_vectors(rows: pa.Table) -> np.ndarray:
+    """The ``vector`` column of a non-empty table, in double precision and of length 1.
+
+    Vectors are stored and shuffled as they were given, which for single precision is half the bytes. Scaling them
+    by their largest component first keeps the norm from overflowing.
+    """
+    vectors = from_lists(rows["vector"])[0].reshape(len(rows), -1).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def overlapping_shards(points: DataFrame, shard_size: int, overlap: int) -> DataFrame:
-    """From ``point``, ``space``, ``copies`` and a unit ``vector``: one row per point and ``shard`` that holds it.
+    """From ``point``, ``space``, ``copies`` and a ``vector``: one row per point and ``shard`` that holds it.
 
     A shard stays within one space. Each space is split, and then each part that is still too large, however many
     levels that takes. At each level a point's ``is_home`` row goes to the nearest centre and leaves a copy with
@@ -51,7 +57,7 @@ def overlapping_shards(points: DataFrame, shard_size: int, overlap: int) -> Data
 def _split(members: DataFrame, shard_size: int, overlap: int) -> DataFrame:
     def fit(sample: pa.Table) -> pa.Table:
         count = np.clip(3 * overlap * sample["size"][0].as_py() // (2 * shard_size) + 1, 2 * overlap, _MAX_CENTRES)
-        centres = spherical_centres(matrix_of(sample.sort_by("point")), count)
+        centres = spherical_centres(unit_vectors(sample.sort_by("point")), count)
         vectors = to_lists(centres.ravel(), np.full(len(centres), centres.shape[1]))
         return pa.table({"shard": sample["shard"][: len(centres)], "point": np.arange(len(centres)), "vector": vectors})
 
@@ -60,9 +66,10 @@ def _split(members: DataFrame, shard_size: int, overlap: int) -> DataFrame:
 
     sample = members.where(F.pmod(F.xxhash64("point", "shard"), "size") < _SAMPLE_ROWS)
     centres = sample.groupBy("shard").applyInArrow(fit, "shard long, point long, vector array<double>")
-    tiles = in_tiles(centres, members, "shard", "point", _SAMPLE_ROWS)
+    given = members.schema["vector"].dataType.simpleString()
+    tiles = in_tiles(centres.withColumn("vector", F.col("vector").cast(given)), members, "shard", "point", _SAMPLE_ROWS)
     return tiles.groupBy("tile").applyInArrow(
-        assign, "point long, vector array<double>, copies long, shard long, is_home boolean, parent_size long"
+        assign, f"point long, vector {given}, copies long, shard long, is_home boolean, parent_size long"
     )
 
 
@@ -73,7 +80,7 @@ def _assign(centres: pa.Table, members: pa.Table, overlap: int) -> pa.Table:
         # The last split hardly told these vectors apart. They are all but equal, so any division will do.
         closeness = hash_pairs(members["point"].to_numpy()[:, None], children).astype(float)
     else:
-        closeness = matrix_of(members) @ matrix_of(centres).T
+        closeness = unit_vectors(members) @ unit_vectors(centres).T
     nearest, is_home = np.argsort(-closeness, axis=1, kind="stable")[:, :overlap], members["is_home"].to_numpy()
     row, rank = np.nonzero(is_home[:, None] | (np.arange(nearest.shape[1]) == 0))
     placed = {
