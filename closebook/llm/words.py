@@ -81,7 +81,7 @@ class Words(NamedTuple):
         firsts = np.searchsorted(characters, self.starts)
         for size in sizes:
             ends = characters.take(firsts + size, mode="clip")
-            fits = ends <= self.ends
+            fits = (firsts + size < len(characters)) & (ends <= self.ends)
             yield Words(self.data, self.starts[fits], ends[fits], sums(fits, self.counts))
 
 
