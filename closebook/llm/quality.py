@@ -11,15 +11,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm.ragged import from_lists, offsets_of, owners, sums, text_chunks, text_slices, to_lists
+from closebook.llm.ragged import from_lists, offsets_of, owners, slices, sums, text_chunks, text_slices, to_lists
 from closebook.llm.words import Words, find_terms, find_words, hash_pairs, scramble
 
 _ASSESSMENT = "score double, expected_grade double, tail_probability double"
 _STEM_SIZES = 4, 5, 6
 _RARE_SHARE = 0.002
+# The fit goes through its sample in blocks of about this many features, which bounds its temporary arrays.
+_FEATURES_AT_ONCE = 1 << 19
 
 
 class Features(NamedTuple):
@@ -31,9 +34,14 @@ class Features(NamedTuple):
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         scores, filled = np.zeros(len(self.lengths)), self.lengths > 0
-        scores[filled] = np.add.reduceat(weights[self.buckets] * self.values, offsets_of(self.lengths)[:-1][filled])
+        products = weights.take(self.buckets) * self.values
+        scores[filled] = np.add.reduceat(products, offsets_of(self.lengths)[:-1][filled])
         return scores
 
+    def bucket_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
+        """The transpose of ``dot``: each bucket's values, weighted by their rows."""
+        return np.bincount(self.buckets, np.repeat(row_weights, self.lengths) * self.values, width)
+
 
 @dataclass(frozen=True)
 class OrdinalModel:
@@ -92,12 +100,13 @@ def fit_quality_model(
             yield rows.append_column("values", to_lists(found.values, found.lengths)).filter(found.lengths > 0)
 
     schema = f"{texts.drop('text').schema.toDDL()}, buckets array<int>, values array<float>"
-    table = texts.mapInArrow(featurize, schema).toArrow().sort_by("doc_id")
-    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
+    table = texts.mapInArrow(featurize, schema).toArrow()
+    order = np.argsort(table["doc_id"].to_numpy())
+    grades, levels = np.unique(table["grade"].to_numpy()[order], return_inverse=True)
     weights, thresholds = np.zeros(buckets, np.float32), np.empty(0)
     if len(grades) > 1:
-        used, features = _shared_features(table)
-        weights[used], thresholds = _maximize_likelihood(features, len(used), levels, sparsity, steps)
+        used, blocks = _shared_features(table, order, buckets)
+        weights[used], thresholds = _maximize_likelihood(blocks, len(used), levels, sparsity, steps)
     return OrdinalModel(weights, grades, thresholds)
 
 
@@ -164,13 +173,22 @@ def _shapes(words: Words) -> np.ndarray:
     return scramble(kinds[data[words.starts]] << 16 | kinds[data[words.ends - 1]] << 8 | (uses > 1)[phrase])
 
 
-def _shared_features(table: pa.Table, min_texts: int = 3) -> tuple[np.ndarray, Features]:
-    """The buckets that enough texts use to learn from, and the rows renumbered to them."""
-    (buckets, lengths), (values, _) = from_lists(table["buckets"]), from_lists(table["values"])
-    is_used = np.bincount(buckets) >= min_texts
-    kept = is_used[buckets]
-    lengths = sums(kept, lengths)
-    return np.flatnonzero(is_used), Features((np.cumsum(is_used) - 1)[buckets[kept]], values[kept], lengths)
+def _shared_features(
+    table: pa.Table, order: np.ndarray, width: int, min_texts: int = 3
+) -> tuple[np.ndarray, list[Features]]:
+    """The buckets that enough texts use to learn from, and the rows renumbered to them, in blocks and in ``order``."""
+    texts = np.zeros(width, np.int32)
+    for chunk in table["buckets"].chunks:
+        np.add.at(texts, from_lists(chunk)[0], np.int32(1))
+    is_used = texts >= min_texts
+    numbers, blocks = np.cumsum(is_used, dtype=np.int32) - 1, []
+    for part in slices(pc.list_value_length(table["buckets"]).to_numpy()[order], _FEATURES_AT_ONCE):
+        # Slices share the table's memory, where ``take`` would first copy all of it.
+        rows = pa.concat_tables(table.slice(row, 1) for row in order[part])
+        (buckets, lengths), (values, _) = from_lists(rows["buckets"]), from_lists(rows["values"])
+        kept = is_used[buckets]
+        blocks.append(Features(numbers[buckets[kept]], values[kept], sums(kept, lengths)))
+    return np.flatnonzero(is_used), blocks
 
 
 def _reach_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -180,7 +198,7 @@ def _reach_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarr
 
 
 def _maximize_likelihood(
-    features: Features, width: int, levels: np.ndarray, sparsity: float, steps: int
+    blocks: list[Features], width: int, levels: np.ndarray, sparsity: float, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Adam with a proximal L1 step. The thresholds are a first value and the logarithms of the gaps after it."""
     rows, penalty = np.arange(len(levels)), sparsity / np.sqrt(len(levels))
@@ -190,19 +208,21 @@ def _maximize_likelihood(
     weights, gaps = parameters[:width], parameters[width:]
     pace = np.concatenate([np.full(width, 2.0), np.full(len(gaps), 0.1)])
     momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
+    block_ends = np.cumsum([len(block.lengths) for block in blocks])
 
     def thresholds() -> np.ndarray:
         return np.cumsum([gaps[0], *np.exp(gaps[1:])])
 
     for step in range(1, steps + 1):
-        reach = _reach_probabilities(features.dot(np.float32(weights)), thresholds())
+        rounded = np.float32(weights)
+        reach = _reach_probabilities(np.concatenate([block.dot(rounded) for block in blocks]), thresholds())
         upper, lower = reach[rows, levels], reach[rows, levels + 1]
         likelihood = np.maximum(upper - lower, 1e-12)
         slopes = np.zeros_like(reach)
         slopes[rows, levels] = upper * (1 - upper) / likelihood
         slopes[rows, levels + 1] = -lower * (1 - lower) / likelihood
-        by_score = np.repeat(np.float32(-slopes.sum(axis=1)), features.lengths)
-        by_weight = np.bincount(features.buckets, by_score * features.values, width)
+        by_score = np.split(np.float32(-slopes.sum(axis=1)), block_ends[:-1])
+        by_weight = sum(block.bucket_sums(own, width) for block, own in zip(blocks, by_score))
         by_gap = np.cumsum(slopes.sum(axis=0)[-2:0:-1])[::-1] * [1, *np.exp(gaps[1:])]
         gradient = np.concatenate([by_weight, by_gap]) / len(levels)
 

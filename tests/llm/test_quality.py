@@ -38,11 +38,35 @@ def test_the_fit_recovers_a_known_cumulative_link_model():
     chance, weights, thresholds = np.random.default_rng(1), [2, -1, 0], [-1, 0.5, 2]
     inputs = chance.normal(size=(20_000, 3))
     levels = np.searchsorted(thresholds, inputs @ weights + chance.logistic(size=len(inputs)))
-    features = quality.Features(np.tile([0, 1, 2], len(inputs)), inputs.ravel(), np.full(len(inputs), 3))
-    fitted = quality._maximize_likelihood(features, 3, levels, sparsity=0, steps=150)
+    parts = np.split(inputs, [1, 7000])
+    blocks = [quality.Features(np.tile([0, 1, 2], len(part)), part.ravel(), np.full(len(part), 3)) for part in parts]
+    fitted = quality._maximize_likelihood(blocks, 3, levels, sparsity=0, steps=150)
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.08)
 
 
+def test_the_model_depends_on_neither_blocks_nor_partitions(spark, configure, monkeypatch):
+    grades = {key: 1 + key % 5 for key in range(60)}
+    docs = documents(spark, [(key, spoiled(key, grade)) for key, grade in grades.items()])
+    ratings = spark.createDataFrame(list(grades.items()), RATINGS)
+
+    def parameters():
+        fitted = quality.fit_quality_model(docs, ratings, buckets=1 << 12)
+        return np.concatenate([fitted.weights, fitted.thresholds])
+
+    whole = parameters()
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert np.count_nonzero(whole) > 50 and np.array_equal(parameters(), whole)
+    monkeypatch.setattr(quality, "_FEATURES_AT_ONCE", 500)
+    assert parameters() == pytest.approx(whole, abs=1e-4)
+
+
+def test_a_text_has_the_same_features_anywhere_in_a_batch():
+    texts = ["it ends in it", "a b c a b c", None, "Größe", "", "last"]
+    together = quality.text_features(pa.array(texts), 1 << 16)
+    alone = [quality.text_features(pa.array([text], pa.string()), 1 << 16) for text in texts]
+    assert all(map(np.array_equal, together, map(np.concatenate, zip(*alone))))
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
     grades = quality.grades_from_flags(queries.read_table(spark, sample_dir, "labels"))
