@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found in a robust-pruned graph that is built on overlapping shards.
 
 Each shard gets its own graph, and a vector's adjacency lists from all its shards are united. Every vector is then
-searched for from the medoid of each of its shards. A search that finds a vector in range goes on in that vector's
+searched for from the medoids of each of its shards. A search that finds a vector in range goes on in that vector's
 other shards, so a large group is covered however it was divided. Hits are verified in double precision, and the
 recall is measured against brute force.
 

@@ -7,6 +7,7 @@ import numpy as np
 from closebook.llm.ragged import offsets_of, ranges, runs
 
 _QUERIES_AT_ONCE = 128
+_ROWS_PER_MEDOID = 64
 
 
 def query_blocks(count: int) -> Iterator[np.ndarray]:
@@ -15,7 +16,7 @@ def query_blocks(count: int) -> Iterator[np.ndarray]:
 
 
 class Graph:
-    """Edges between the rows of ``vectors``. A search follows them both ways, so no row is out of reach."""
+    """Edges between the rows of ``vectors``. A search follows them both ways."""
 
     def __init__(self, vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray):
         self._vectors, size = vectors.astype(np.float32, copy=False), len(vectors)
@@ -23,56 +24,77 @@ class Graph:
         sources, self._targets = np.divmod(edges[runs(edges)[0]], size)
         self._degrees = np.bincount(sources, minlength=size)
         self._starts = offsets_of(self._degrees)
-        self.medoid = int(np.argmax(self._vectors @ self._vectors.mean(axis=0)))
+        # A single medoid would lie in the largest group of near copies, which a walk may never leave.
+        centres = spherical_centres(self._vectors, size // _ROWS_PER_MEDOID + 1, steps=2)
+        self._medoids = np.unique((centres @ self._vectors.T).argmax(axis=1))
 
     def search(self, queries: np.ndarray, beam: int, min_cosine: float = np.inf) -> np.ndarray:
-        """Walk greedily from the medoid. Returns each query's cosine with the rows it met, and -inf elsewhere.
+        """Walk greedily from the medoids. Returns each query's cosine with the rows it met, and -inf elsewhere.
 
         A row is expanded while it is among the ``beam`` best. The beam also grows to hold every row from
         ``min_cosine`` up, so the search ends only when the whole range has been explored.
         """
         queries, size = queries.astype(np.float32, copy=False), len(self._vectors)
         cosines = np.full((len(queries), size), -np.inf, np.float32)
-        is_new, flat = np.zeros(cosines.size, bool), cosines.reshape(-1)
+        flat = cosines.reshape(-1)
         best = np.full((len(queries), beam), -np.inf, np.float32)
-        met = np.arange(len(queries)) * size + self.medoid
+        met = (np.arange(len(queries))[:, None] * size + self._medoids).ravel()
         while len(met):
             query, row = np.divmod(met, size)
-            counts = np.bincount(query, minlength=len(queries))
-            slot, padded = ranges(0, counts), np.zeros((len(queries), counts.max()), np.int64)
-            padded[query, slot] = row
-            flat[met] = (self._vectors.take(padded, axis=0) @ queries[:, :, None])[query, slot, 0]
-            newcomers = np.full(padded.shape, -np.inf, np.float32)
-            newcomers[query, slot] = flat[met]
-            best = np.sort(np.hstack([best, newcomers]), axis=1)[:, -beam:]
-
-            query, row = np.divmod(met[flat[met] >= np.minimum(best[:, 0], min_cosine)[query]], size)
+            flat[met] = found = self._cosines(queries, query, row)
+            is_better = found > best[:, 0][query]
+            best = _merge_best(best, query[is_better], found[is_better])
+
+            query, row = np.divmod(met[found >= np.minimum(best[:, 0], min_cosine)[query]], size)
             degrees = self._degrees[row]
             reached = np.repeat(query * size, degrees) + self._targets[ranges(self._starts[row], degrees)]
-            is_new[reached[flat[reached] == -np.inf]] = True
-            met = np.flatnonzero(is_new)
-            is_new[met] = False
+            is_reached = np.zeros(cosines.size, bool)
+            is_reached[reached] = True
+            met = np.flatnonzero(is_reached & (flat == -np.inf))
         return cosines
 
+    def _cosines(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The cosine of each ``query`` with its ``row``. Walks cross, so a row is fetched once for all of them."""
+        is_met = np.zeros(len(self._vectors), bool)
+        is_met[row] = True
+        products = queries @ self._vectors[is_met].T
+        return products.take(query * products.shape[1] + (np.cumsum(is_met) - 1)[row])
+
+
+def _merge_best(best: np.ndarray, query: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """Each query's highest cosines in ascending order, after adding more. ``query`` is sorted."""
+    counts = np.bincount(query, minlength=len(best))
+    newcomers = np.full((len(best), counts.max()), -np.inf, np.float32)
+    newcomers[query, ranges(0, counts)] = cosines
+    return np.sort(np.hstack([best, newcomers]), axis=1)[:, -best.shape[1] :]
+
 
 def build_neighbours(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
     """Up to ``degree`` out-neighbours per row, padded with -1.
 
-    Starts from a ring with random chords. Each row is then searched for, and takes its neighbours from the rows
-    met on the way: once with strict pruning, and once with the slack ``alpha`` that lets longer edges stay.
+    Rows are inserted in random order, in batches no larger than the graph so far (Manohar et al., 2024). Each is
+    searched for, and takes its neighbours from the rows met on the way. As every row links to an earlier one, the
+    graph is connected, even where groups of near copies are large enough to fill each other's lists.
     """
-    vectors, size = vectors.astype(np.float32), len(vectors)
-    neighbours = np.random.default_rng(0).integers(size, size=(size, degree))
-    neighbours[:, 0] = np.roll(np.arange(size), 1)
-    for slack in (1.0, alpha):
-        for rows in query_blocks(size):
-            graph = Graph(vectors, np.nonzero(neighbours >= 0)[0], neighbours[neighbours >= 0])
-            cosines = graph.search(vectors[rows], beam)
-            cosines[np.arange(len(rows)), rows] = -np.inf
-            nearest = np.argsort(-cosines, axis=1)[:, : 2 * degree]
-            candidates = np.where(np.take_along_axis(cosines, nearest, axis=1) > -np.inf, nearest, -1)
-            neighbours[rows] = robust_prune(vectors, rows, np.hstack([candidates, neighbours[rows]]), degree, slack)
-    return neighbours
+    order = np.random.default_rng(0).permutation(len(vectors))
+    vectors, neighbours, size = vectors[order].astype(np.float32), np.full((len(order), degree), -1), 1
+    while size < len(vectors):
+        rows = np.arange(size, min(2 * size, size + _QUERIES_AT_ONCE, len(vectors)))
+        graph = Graph(vectors[:size], np.nonzero(neighbours >= 0)[0], neighbours[neighbours >= 0])
+        candidates = _nearest_met(graph.search(vectors[rows], beam), 2 * degree)
+        neighbours[rows] = robust_prune(vectors, rows, candidates, degree, alpha)
+        size += len(rows)
+    return np.where(neighbours >= 0, order[neighbours], -1)[np.argsort(order)]
+
+
+def _nearest_met(cosines: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` closest rows that each search met, closest first and padded with -1."""
+    floors = np.sort(cosines, axis=1)[:, -count:][:, :1]
+    query, row = np.divmod(np.flatnonzero((cosines >= floors) & (cosines > -np.inf)), cosines.shape[1])
+    row, place = row[np.lexsort((-cosines[query, row], query))], ranges(0, np.bincount(query))
+    nearest, fits = np.full((len(cosines), count), -1), place < count
+    nearest[query[fits], place[fits]] = row[fits]
+    return nearest
 
 
 def robust_prune(
