@@ -5,6 +5,9 @@ masked, and a line descends by its token count and its leading tokens to a *leaf
 Within a leaf, the tokens that a form shares with many others stay and the rest become ``<*>``. That step counts
 tokens by position instead of taking lines one by one, so the templates depend on neither order nor partitioning,
 and a crowded leaf can be spread over many tasks without changing them.
+
+Every line that isn't blank is counted. One that has nothing but values is counted as written, since masking would
+make all addresses, all rows of figures and all unspaced sentences with a digit look alike.
 """
 
 from collections.abc import Iterable, Iterator
@@ -35,8 +38,8 @@ class TemplateTree:
     """How lines are parsed.
 
     ``leading_tokens`` is the depth of the tree below the token count. A template keeps at least the share
-    ``similarity`` of its tokens, and at least ``min_fixed_tokens``; shorter lines recur by chance and are left
-    alone. ``task_tokens`` bounds what a task holds and never changes a result.
+    ``similarity`` of its tokens, and at least ``min_fixed_tokens``; a line with fewer learns no variables, so its
+    form is its template. ``task_tokens`` bounds what a task holds and never changes a result.
     """
 
     leading_tokens: int = 2
@@ -45,25 +48,32 @@ class TemplateTree:
     task_tokens: int = 1_000_000
 
     def descend(self, batches: Iterable[pa.RecordBatch], with_tokens: bool) -> Iterator[pa.RecordBatch]:
-        """Mask each line of each text and find its leaf."""
+        """Mask each line of each text and find its leaf. ``with_tokens`` gives only those that templates learn from."""
         for chunk in text_chunks(batches):
             lines = pc.split_pattern(chunk["text"].fill_null(""), "\n")
             line_counts, words = pc.list_value_length(lines).to_numpy(), find_words(lines.flatten())
-            tokens = words.hashes().astype(np.int32) | 1
+            hashes = words.hashes()
+            tokens = hashes.astype(np.int32) | 1
             marks = np.flatnonzero(has_bytes(words.data, _VALUE_BYTES))
             tokens[np.searchsorted(words.ends, marks, "right")] = _WILDCARD
             depths = np.minimum(words.counts, self.leading_tokens)
             paths = hash_lists(tokens[ranges(offsets_of(words.counts)[:-1], depths)], depths)
+            fixed = sums(tokens != _WILDCARD, words.counts)
+            is_short, forms = fixed < max(self.min_fixed_tokens, 1), hash_lists(tokens, words.counts)
+            short = ranges(offsets_of(words.counts)[:-1][is_short], words.counts[is_short])
+            is_masked = (tokens[short] == _WILDCARD) & np.repeat(fixed[is_short] > 0, words.counts[is_short])
+            # A corpus has too many lines of one word to tell them apart by 32-bit tokens.
+            forms[is_short] = hash_lists(np.where(is_masked, _WILDCARD, hashes[short]), words.counts[is_short])
             columns = {
                 "doc_id": chunk["doc_id"].take(owners(line_counts)),
                 "text_hash": chunk["text_hash"].take(owners(line_counts)),
                 "line": np.int32(ranges(0, line_counts)),
                 "leaf": hash_pairs(words.counts, paths).view(np.int64),
-                "form": hash_lists(tokens, words.counts).view(np.int64),
+                "form": forms.view(np.int64),
                 "length": np.int32(words.counts),
             }
             parsed = pa.record_batch(columns | {"tokens": to_lists(tokens, words.counts)} if with_tokens else columns)
-            yield parsed.filter(sums(tokens != _WILDCARD, words.counts) >= max(self.min_fixed_tokens, 1))
+            yield parsed.filter(~is_short if with_tokens else words.counts > 0)
 
     def generalize(self, min_lines: int, forms: pa.Table, totals: pa.Table) -> pa.Table:
         """The template of each form that has variable fields. ``totals`` has the token counts of crowded leaves.
@@ -160,12 +170,15 @@ def drop_recurring_lines(
 def _written_template(dropped: Column) -> Column:
     """One of a document's ``lines`` with ``<*>`` for its masked and its learned variables."""
 
+    def is_value(word: Column) -> Column:
+        return word.rlike(f"[{_VALUE_MARKS}]")
+
     def shown(word: Column, position: Column) -> Column:
-        is_variable = word.rlike(f"[{_VALUE_MARKS}]") | F.array_contains(dropped.variables, position)
+        is_variable = is_value(word) | F.array_contains(dropped.variables, position)
         return F.when(is_variable, "<*>").otherwise(word)
 
     words = F.regexp_extract_all(F.get("lines", dropped.line), F.lit(WORD_PATTERN), 0)
-    return F.array_join(F.transform(words, shown), " ")
+    return F.array_join(F.when(F.forall(words, is_value), words).otherwise(F.transform(words, shown)), " ")
 
 
 def _learn_templates(texts: DataFrame, lines: DataFrame, min_lines: int, tree: TemplateTree) -> DataFrame:

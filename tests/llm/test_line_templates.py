@@ -22,6 +22,9 @@ def plain_cleaning(texts, min_documents=5):
     def form_of(line):
         return tuple(None if re.search(rb"[\d@/=]", word) else word for word in line.encode().split())
 
+    def template_of(line):
+        return templates.get(form, form) if any(form := form_of(line)) else tuple(line.encode().split())
+
     forms = Counter(
         form for text in texts.values() for line in text.split("\n") if sum(map(bool, form := form_of(line))) >= 4
     )
@@ -39,11 +42,9 @@ def plain_cleaning(texts, min_documents=5):
     for template, supports in learned.items():
         if 2 * sum(forms[form] for form in supports) >= max(supports.values()):
             templates |= dict.fromkeys(supports, template)
-    reach = Counter(
-        each for text in texts.values() for each in {templates.get(form_of(line)) for line in text.split("\n")} if each
-    )
+    reach = Counter(each for text in texts.values() for each in set(map(template_of, text.split("\n"))) if each)
     return {
-        key: "\n".join(line for line in text.split("\n") if reach[templates.get(form_of(line))] < min_documents)
+        key: "\n".join(line for line in text.split("\n") if reach[template_of(line)] < min_documents)
         for key, text in texts.items()
     }
 
@@ -59,12 +60,32 @@ def test_templates_go_and_prose_stays_whether_leaves_are_spread_or_not(spark, ma
     chance, texts, bodies = random.Random(1), {}, {}
     for key in range(150):
         name, topic = "".join(chance.sample("abcdefghijk", 6)), chance.choice(["Food", "Sport", "Travel", "Art"])
-        bodies[key] = f"Posted by {prose(key, 7)}\n\n{prose(500 + key, 30)}\nYes."
+        bodies[key] = f"Posted by {prose(key, 7)}\n\n{prose(500 + key, 30)}"
         byline = f"Posted by {name} under {topic} on {key}.5. at noon"
-        texts[key] = f"{byline}\n{bodies[key]}\n  Write to {name}@mail.example for help\r"
+        texts[key] = f"{byline}\n{bodies[key]}\nYes.\n  Write to {name}@mail.example for help\r"
     cleaned = drop_recurring_lines(documents(spark, texts), tree=TemplateTree(task_tokens=task_tokens))
-    templates = ["Posted by <*> under <*> on <*> at noon", "Write to <*> for help"]
-    assert values(cleaned) == [(key, body, 6, 2, [0, 5], templates) for key, body in bodies.items()]
+    templates = ["Posted by <*> under <*> on <*> at noon", "Yes.", "Write to <*> for help"]
+    assert values(cleaned) == [(key, body, 6, 3, [0, 4, 5], templates) for key, body in bodies.items()]
+
+
+def test_short_lines_go_from_the_same_number_of_documents_as_long_ones(spark):
+    names = ["Ada", "Bo", "Cy", "Di", "Ed"]
+    bodies = {key: f"Thanks to {name}\n\n \t" + "\nQuite so." * (key < 4) for key, name in enumerate(names)}
+    texts = {
+        key: f"Page {key + 1} of 10\nAll rights reserved.\nCopyright {2020 + key} Acme Inc.\nMenu\n{body}"
+        for key, body in bodies.items()
+    }
+    templates = ["Page <*> of <*>", "All rights reserved.", "Copyright <*> Acme Inc.", "Menu"]
+    cleaned = drop_recurring_lines(documents(spark, texts))
+    assert values(cleaned, "doc_id", "text", "templates") == [(key, body, templates) for key, body in bodies.items()]
+
+
+def test_lines_of_nothing_but_values_go_if_they_recur_as_written(spark):
+    bodies = {key: f"{key} 1.5 {7 * key} 20\n{word}は2台あります。" for key, word in enumerate("車机船琴鏡")}
+    texts = {key: f"{body}\nhttps://site.example/terms\n1 2 3 4 5" for key, body in bodies.items()}
+    templates = ["https://site.example/terms", "1 2 3 4 5"]
+    cleaned = drop_recurring_lines(documents(spark, texts))
+    assert values(cleaned, "doc_id", "text", "templates") == [(key, body, templates) for key, body in bodies.items()]
 
 
 def test_documents_are_counted_rather_than_lines_and_the_first_can_keep_its_own(spark):
