@@ -3,6 +3,7 @@
 The test items are indexed and every passage of every document is a query. Long items are indexed in sections of
 at most 64 words, and passages are 128 words long and start every 64, so a copied section lies whole in one of
 them. A section's BM25 impacts are scaled to add up to 1, which lets one threshold serve short and long items.
+A question or answer that can leak alone also has sections of its own, so a copy scores 1 whatever the other weighs.
 Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing.
 
 The corpus is only scanned. The index goes to it, in shards of bounded size.
@@ -87,18 +88,22 @@ class ItemIndex:
         self._parts = [(words, offsets_of(lengths)) for words, lengths in parts]
 
     def leaks(self, texts: pa.Array, rules: LeakRules) -> list[list[dict]]:
-        """For each text, the items that leak into it, each with its best passage."""
+        """For each text, the items that leak into it, each with its best passage: by score, then by overlap."""
         found = find_terms(texts)
         words, bounds = found.hashes().view(np.int64), offsets_of(found.counts)
         best: list[dict[int, dict]] = [{} for _ in range(len(texts))]
+        ranks: dict[tuple[int, int], tuple[float, float]] = {}
         for row, start, item, score in self.retrieve(words, found.counts, rules.min_score):
-            if item in best[row] and score <= best[row][item]["score"]:
+            rounded, to_beat = round(score, 9), ranks.get((row, item), (0, 0))
+            if (rounded, 0) <= to_beat:
                 continue
             parts = [all_words[offsets[item] : offsets[item + 1]].tolist() for all_words, offsets in self._parts]
             margin, text = sum(map(len, parts)), words[bounds[row] : bounds[row + 1]]
             around = text[max(start - margin, 0) : start + 2 * _SECTION_WORDS + margin].tolist()
             overlaps = [rules.overlap(part, around) for part in parts]
-            if rules.is_leak(parts, overlaps):
+            missing = sum(1 - overlap for overlap in overlaps if overlap is not None)
+            if rules.is_leak(parts, overlaps) and (rounded, -missing) > to_beat:
+                ranks[row, item] = rounded, -missing
                 best[row][item] = dict(zip(_LEAKS.value_type.names, (self._ids[item], score, *overlaps)))
         return [list(leaks.values()) for leaks in best]
 
@@ -135,7 +140,8 @@ def find_leaks(
     """One row per row of ``docs``: ``doc_id``, ``contaminated`` and its ``leaks`` in order of ``item_id``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A leak has the item's id, BM25 ``score``,
-    ``question_overlap`` and ``answer_overlap``. Each ``shard_words`` words of items take one pass over the corpus.
+    ``question_overlap`` and ``answer_overlap``. Each ``shard_words`` words of items take one pass over the corpus;
+    those of a part that is also indexed alone count twice.
 
     Texts of any length are searched whole, and null or empty ones are clean. An item with only one part is judged
     by that, and one with neither never leaks. Repeated items count once. Null and repeated ids are passed on, other
@@ -154,7 +160,7 @@ def drop_contaminated(
 
 def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, shard_words: int) -> DataFrame:
     marked = docs.select(F.struct("*").alias("document"), F.array().cast(from_arrow_type(_LEAKS)).alias("leaks"))
-    for number, shard in enumerate(index_shards(items, shard_words)):
+    for number, shard in enumerate(index_shards(items, shard_words, rules)):
         # A written table between two shards keeps them from being in a task's memory together.
         marked = materialize(marked) if number else marked
         marked = marked.withColumn("leaks", F.concat("leaks", _search(docs, shard, rules)))
@@ -173,16 +179,19 @@ def _search(docs: DataFrame, shard: tuple[pa.Table, pa.Table], rules: LeakRules)
     return leaks("document.text")
 
 
-def index_shards(items: DataFrame, shard_words: int) -> Iterator[tuple[pa.Table, pa.Table]]:
+def index_shards(
+    items: DataFrame, shard_words: int, rules: LeakRules = LeakRules()
+) -> Iterator[tuple[pa.Table, pa.Table]]:
     """The arguments of one ``ItemIndex`` per ``shard_words`` words. The BM25 statistics are those of all items."""
     distinct = items.selectExpr("bigint(item_id)", "string(question) AS text", "string(answer)").distinct()
     hashed = distinct.withColumn("item", F.xxhash64(F.to_json(F.struct("*"))))
     worded = materialize(hashed.mapInArrow(_item_words, _WORDED_ITEMS))
-    sections = _sections(worded)
-    count, words = sections.agg(F.count("*"), F.sum("length")).first()
+    sections = _sections(worded, rules.min_lone_words)
+    joint_length = F.when(F.col("is_joint"), F.col("length"))
+    count, words, indexed = sections.agg(F.count(joint_length), F.sum(joint_length), F.sum("length")).first()
     if not count:
         return
-    postings, shards = _bm25_postings(sections, count, words / count), -(-words // shard_words)
+    postings, shards = _bm25_postings(sections, count, words / count), -(-indexed // shard_words)
     for number in range(shards):
         in_shard = F.pmod("item", F.lit(shards)) == number
         # Sections of one length have similar impacts, so numbering them by length keeps block maxima tight.
@@ -198,23 +207,29 @@ def _item_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"item": chunk["item"], "item_id": chunk["item_id"], **words})
 
 
-def _sections(items: DataFrame) -> DataFrame:
-    """Cut each item into as few sections as possible, of even length."""
-    whole = items.selectExpr("item", "concat(question, answer) AS words").where("size(words) > 0")
+def _sections(items: DataFrame, min_lone_words: int) -> DataFrame:
+    """Cut each item, and each part of it that can leak alone, into as few sections as possible, of even length."""
+    can_leak_alone = f"size(own) >= {min_lone_words} AND size(own) < size(question) + size(answer)"
+    spans = f"concat(array(concat(question, answer)), filter(array(question, answer), own -> {can_leak_alone}))"
+    whole = items.selectExpr("item", f"posexplode({spans}) AS (span, words)").where("size(words) > 0")
     counted = whole.withColumn("parts", F.ceil(F.size("words") / _SECTION_WORDS))
     start, stop = "part * size(words) div parts", "(part + 1) * size(words) div parts"
     cut = f"transform(sequence(0, parts - 1), part -> slice(words, {start} + 1, {stop} - {start}))"
-    sections = counted.selectExpr("item", f"posexplode({cut}) AS (part, words)")
-    return sections.selectExpr("item", "xxhash64(item, part) AS section", "words", "size(words) AS length")
+    sections = counted.selectExpr("item", "span", f"posexplode({cut}) AS (part, words)")
+    return sections.selectExpr(
+        "item", "xxhash64(item, span, part) AS section", "span = 0 AS is_joint", "words", "size(words) AS length"
+    )
 
 
 def _bm25_postings(sections: DataFrame, count: int, mean_length: float) -> DataFrame:
-    terms = sections.select("item", "section", "length", F.explode("words").alias("term"))
+    """Rarity comes from the joint sections of question and answer, which hold each word of an item once."""
+    terms = sections.select("item", "section", "is_joint", "length", F.explode("words").alias("term"))
     frequencies = materialize(terms.groupBy(*terms.columns).agg(F.count("*").alias("uses")))
-    rarity = frequencies.groupBy("term").agg(F.log1p((count - F.count("*") + 0.5) / (F.count("*") + 0.5)).alias("idf"))
+    holders = F.count_if("is_joint")
+    rarity = frequencies.groupBy("term").agg(F.log1p((count - holders + 0.5) / (holders + 0.5)).alias("idf"))
     saturation = F.col("uses") + _K1 * (1 - _B + _B * F.col("length") / mean_length)
     weight = F.col("idf") * F.col("uses") * (_K1 + 1) / saturation
     whole = Window.partitionBy("item", "section").orderBy("term")
     whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     impact = (weight / F.sum(weight).over(whole)).alias("impact")
-    return lookup(frequencies, rarity, "term", "section").select(*terms.columns, impact)
+    return lookup(frequencies, rarity, "term", "section").select("item", "section", "length", "term", impact)

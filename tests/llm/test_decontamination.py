@@ -81,6 +81,25 @@ def test_leaks_of_every_kind_at_every_offset(spark, shard_words):
     assert (leaks[201][0].question_overlap, leaks[202][0].answer_overlap) == (37 / 40, 0)
 
 
+def test_the_lighter_part_leaks_alone_at_every_offset(spark):
+    question, answer, long, too_short = prose(901, 8), prose(902, 12), prose(903, 70), prose(904, 7)
+    items = [(1, question, prose(905, 50)), (2, prose(906, 300), answer), (3, long, prose(907, 400))]
+    items.append((4, too_short, prose(908, 50)))
+    copies = [(part, offset) for part in (question, answer, long, too_short) for offset in range(130)]
+    texts = {key: f"{prose(2000 + key, at)} {part} {prose(3000 + key, 90)}" for key, (part, at) in enumerate(copies)}
+    found = find_leaks(documents(spark, texts), spark.createDataFrame(items, ITEMS))
+    leaks = [leaks for _, leaks in values(found, "doc_id", "leaks")]
+    assert [[leak.item_id for leak in own] for own in leaks] == [[1]] * 130 + [[2]] * 130 + [[3]] * 130 + [[]] * 130
+    assert all(own[0].score == pytest.approx(1) for own in leaks[:390])
+
+
+def test_a_whole_copy_is_reported_rather_than_a_lone_part_elsewhere(spark):
+    question, answer, between = prose(901, 10), prose(902, 40), prose(903, 600)
+    texts = {1: f"{question} {between} {question} {answer}", 2: f"{question} {answer} {between} {answer}"}
+    found = find_leaks(documents(spark, texts), spark.createDataFrame([(1, question, answer)], ITEMS))
+    assert [tuple(leak) for _, [leak] in values(found, "doc_id", "leaks")] == [pytest.approx((1, 1, 1, 1))] * 2
+
+
 def test_odd_rows(spark):
     leaked = prose(10_007, 80)
     items = [(1, leaked, None), (1, leaked, None), (None, "", prose(10_009, 80)), (2, None, None), (3, "?", " ")]
