@@ -57,8 +57,9 @@ def embedding_groups(
 
     Two ``embedding`` values of equal ``label`` and length link from ``min_cosine`` up. The component is the
     smallest id that links lead to, and that vector is kept. The vectors whose id is divisible by ``audit_every``
-    are also compared with all others. While less than ``min_recall`` of their links were found, the search is
-    repeated with a wider index; after the last attempt that gives a warning. With no link to find, recall is 1.
+    are also compared with all others. While less than ``min_recall`` of their links were found, in total or on
+    average per vector, the search is repeated with a wider index; after the last attempt that gives a warning.
+    ``recall`` is the share in total. With no link to find, it is 1.
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite component, link with nothing.
     So does a row without an id, whose component is null. Rows that share an id count once, as the greatest of them.
@@ -72,12 +73,13 @@ def embedding_groups(
     for _ in range(attempts):
         found = search_graph(build_graph(points, index), points, min_cosine, index)
         links = materialize(found.groupBy("point").agg(F.sum("links").alias("links")))
-        recall = _recall(links, truth)
-        if recall >= min_recall:
+        recall, per_vector = _recalls(links, truth)
+        if min(recall, per_vector) >= min_recall:
             break
         index = index.widened()
     else:
-        warnings.warn(f"Only {recall:.1%} of the audited links were found.", stacklevel=2)
+        shares = f"{recall:.1%} in total, and {per_vector:.1%} on average per vector"
+        warnings.warn(f"Too few of the audited links were found: {shares}.", stacklevel=2)
 
     components = connected_components(found.selectExpr("point AS a", "root AS b")).withColumnRenamed("node", "point")
     groups = points.join(links, "point", "left").join(components, "point", "left")
@@ -221,7 +223,12 @@ def exact_links(queries: DataFrame, points: DataFrame, min_cosine: float, block_
     return parts.groupBy("point").agg(F.sum("true_links").alias("true_links"))
 
 
-def _recall(links: DataFrame, truth: DataFrame) -> float:
-    """Every found link is verified, so the ratio of the counts is the share of true links found."""
-    found, true = truth.join(links, "point", "left").agg(F.sum("links"), F.sum("true_links")).first()
-    return (found or 0) / true if true else 1.0
+def _recalls(links: DataFrame, truth: DataFrame) -> tuple[float, float]:
+    """The share of true links found, in total and on average per linked point.
+
+    Every found link is verified, so these are ratios of counts. A group's links grow with the square of its size,
+    so the total alone would let one large group hide the loss of lone pairs.
+    """
+    audited = truth.where("true_links > 0").join(links, "point", "left").fillna(0, "links")
+    found, true, mean = audited.agg(F.sum("links"), F.sum("true_links"), F.avg(F.expr("links / true_links"))).first()
+    return (found / true, mean) if true else (1.0, 1.0)
