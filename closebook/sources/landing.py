@@ -20,6 +20,8 @@ _BYTES_PER_TASK = 32 << 20
 OPEN_COST = 64 << 10
 # Folder levels that are spread over tasks before each task walks the rest of its subtrees alone.
 _SPREAD_LEVELS = 2
+# Spark's file sources hold their whole listing on one machine, so tasks fetch any longer list of files themselves.
+_MAX_SCANNED_FILES = 10_000
 # Paths that Spark's file sources hide, or that Hadoop and the JVM's locale may be unable to spell.
 _CLOSED_TO_SPARK = r"(^|/)[._]|\._COPYING_|:|[^ -~]"
 
@@ -80,33 +82,31 @@ class LandingFolder:
         return self._as_listing(paths.mapInArrow(partial(tasks.look_up_files, root=self.root), tasks.LISTING_COLUMNS))
 
     def open(self, files: DataFrame, by_line: bool = False) -> DataFrame:
-        """Spark's file sources read the listed files, and no others. Only names that they hide are fetched apart."""
+        """Only the listed files are read: by Spark's file sources, or by tasks if they are many or hidden to those."""
         way = f"""CASE WHEN size_bytes = 0 THEN 'empty' WHEN path RLIKE r'{_CLOSED_TO_SPARK}' THEN 'fetched'
                        WHEN {by_line} AND size_bytes > {_BYTES_PER_TASK} THEN 'text' ELSE 'binaryFile' END"""
-        groups = files.groupBy(F.expr(way)).agg(
-            F.collect_set(F.regexp_extract("path", "^(.*)/", 1)),
-            F.collect_list(F.xxhash64("path")),
-            F.sum(F.col("size_bytes") + OPEN_COST),
-        )
+        groups = files.groupBy(F.expr(way)).agg(F.count("*"), F.sum(F.col("size_bytes") + OPEN_COST))
         opened = [files.where("false").selectExpr("*", "X'' AS content", "1L AS first_line")]
-        for name, folders, hashes, bulk in groups.collect():
+        for name, count, bulk in groups.collect():
             own = files.where(F.expr(way) == name)
-            if name == "text":
-                opened.append(_numbered_lines(self._scan(name, folders, hashes, "binary(value) AS content"), own))
-                continue
-            if name == "binaryFile":
-                parts = max(math.ceil(bulk / _BYTES_PER_TASK), self.spark.sparkContext.defaultParallelism)
-                whole = self._scan(name, folders, hashes, "content").coalesce(parts).join(own, "path")
-            elif name == "fetched":
-                fetch = partial(tasks.fetch_files, root=self.root)
-                whole = own.select("path").mapInArrow(fetch, "path string, content binary").join(own, "path")
+            parts = max(math.ceil(bulk / _BYTES_PER_TASK), self.spark.sparkContext.defaultParallelism)
+            if name == "empty":
+                read = own.selectExpr("*", "X'' AS content", "1L AS first_line")
+            elif name == "fetched" or count > _MAX_SCANNED_FILES:
+                fetch = partial(tasks.fetch_files, root=self.root, by_line=name == "text")
+                paths = own.select("path").repartition(min(parts, count), "path")
+                read = paths.mapInArrow(fetch, "path string, content binary, first_line bigint").join(own, "path")
+            elif name == "text":
+                read = _numbered_lines(self._scan(name, own, "binary(value) AS content"), own)
             else:
-                whole = own.selectExpr("*", "X'' AS content")
-            opened.append(whole.selectExpr(*files.columns, "content", "1L AS first_line"))
+                whole = self._scan(name, own, "content").coalesce(parts).join(own, "path")
+                read = whole.selectExpr("*", "1L AS first_line")
+            opened.append(read.select(*files.columns, "content", "first_line"))
         return union_all(opened)
 
-    def _scan(self, source: str, folders: list[str], hashes: list[int], content: str) -> DataFrame:
+    def _scan(self, source: str, files: DataFrame, content: str) -> DataFrame:
         """Spark applies a filter on a file's path while it lists the folders, so other files stay unopened."""
+        folders, hashes = zip(*files.select(F.regexp_extract("path", "^(.*)/", 1), F.xxhash64("path")).collect())
         roots = [escape_glob(f"{self.root}/{folder}") for folder in _outermost(folders)]
         path = self._relative("url_decode(replace(_metadata.file_path, '+', '%2B'))")
         rows = self.spark.read.load(roots, source, recursiveFileLookup=True, lineSep="\n")

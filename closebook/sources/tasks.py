@@ -131,12 +131,20 @@ def _listing(entries: list[arrow_fs.FileInfo], base: str) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=_LISTING)
 
 
-def fetch_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """``path`` and ``content`` of files whose names Spark's own sources won't open."""
+def fetch_files(batches: Iterable[pa.RecordBatch], root: str, by_line: bool = False) -> Iterator[pa.RecordBatch]:
+    """``path``, ``content`` and ``first_line`` of files: whole or, if ``by_line``, in blocks of whole lines."""
     filesystem, base = _connect(root)
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with filesystem.open_input_file(f"{base}/{path}") as file:
-            yield pa.record_batch({"path": [path], "content": [file.read()]})
+            for first_line, content in _line_blocks(io.BufferedReader(file)) if by_line else [(1, file.read())]:
+                yield pa.record_batch({"path": [path], "content": [content], "first_line": [first_line]})
+
+
+def _line_blocks(stream: io.BufferedReader) -> Iterator[tuple[int, bytes]]:
+    line_no = 1
+    while data := stream.read(BLOCK_BYTES) + stream.readline():
+        yield line_no, data
+        line_no += data.count(b"\n")
 
 
 def write_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
