@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, as functions of ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, each as
-``<table>.parquet``. It is never changed: archives and token files go to the shared scratch folder.
+``<table>.parquet``. It is never changed: archives, shards and token files go to the shared scratch folder.
+Jobs whose input a caller prepares, such as edits or curated embeddings, take it as a DataFrame instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,11 @@ from pyspark.sql import functions as F
 from closebook.filesystem import escape_glob
 from closebook.llm import decontamination, html_text, line_templates, mixing, quality, simhash, token_files, warc
 from closebook.llm.embedding_dedup import embedding_groups
+from closebook.llm.hard_negatives import mine_hard_negatives
+from closebook.llm.sharding import write_shards
+from closebook.llm.token_trees import apply_edits, build_token_trees
 from closebook.llm.tokenizing import tokenizer_file
+from closebook.llm.whitening import fit_whitening
 from closebook.scratch import materialize, scratch_path
 
 CLEAN_GRADE = 2
@@ -18,6 +23,10 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 MIN_COSINE = 0.93
 WEIGHT_CYCLE, MAX_EPOCHS = (1, 2, 3), 3
 VOCABULARY, END_ID = "word_bpe_49k.json", 2
+COUNTING_VOCABULARY = "byte_bpe_50k.json"
+ANCHOR_EVERY = 50
+SHARDS = 16
+WHITENED_COMPONENTS = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -128,3 +137,60 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose template recurs in the corpus."""
     return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents"))
+
+
+def edited_token_counts(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each whole document's tokens as given and after its edits, with the characters that were encoded again."""
+    vocabulary = tokenizer_file(COUNTING_VOCABULARY)
+    edited = apply_edits(build_token_trees(docs, vocabulary), edits, vocabulary)
+    return edited.selectExpr(
+        "doc_id", "tokens_before AS n_tokens", "n_tokens AS n_tokens_edited", "n_edits", "reencoded_chars"
+    )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth id as an anchor, its five closest positives with three hard negatives each."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as shuffled shards, and return each one's place, size and checksum as read back.
+
+    The shards are balanced by ``rows``. Adding a shard deals all rows anew, so there is no ``grown_shard`` to tell.
+    """
+    shards = write_shards(read_table(spark, data_dir, "documents"), scratch_path(spark, "shards"), SHARDS)
+    text = "binary(coalesce(document.text, ''))"
+    return shards.selectExpr(
+        "document.doc_id",
+        f"length({text}) + 1L AS size",
+        f"crc32({text}) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def whitened_components(embeddings: DataFrame) -> DataFrame:
+    """Each integer ``embedding`` along the leading whitened components, a row for each, with the fit's diagnostics.
+
+    ``deviation`` is the squared distance from the mean times ``n`` squared, exactly; null if a long can't hold it.
+    """
+    vector = F.col("embedding")
+    model = fit_whitening(embeddings, vector, WHITENED_COMPONENTS)
+    n = F.lit(model.count).cast("long")
+    sums = F.lit(list(map(str, model.sums))).try_cast("array<long>")
+    gaps = F.zip_with(vector, sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = embeddings.select("vec_id", deviation.alias("deviation"), model.whiten(vector).alias("whitened"))
+    # The outer form keeps Spark from inferring a filter that would whiten every vector a second time.
+    coordinates = rows.select("vec_id", "deviation", F.posexplode_outer("whitened")).where("pos IS NOT NULL")
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
