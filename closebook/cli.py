@@ -25,7 +25,7 @@ from closebook.sources.landing import LandingFolder
 from closebook.sources.snapshot import Snapshot
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.boards import BOARDS
-from closebook.streaming.ingest import catch_up, keep_watching
+from closebook.streaming.ingest import catch_up, ingest_new_files
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _LOADS = {load.name: load for load in loads.LOADS}
@@ -120,9 +120,10 @@ def _stage(warehouse: Warehouse, args: Namespace) -> None:
 def _watch(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest a feed's files as a stream: those that arrived since the last run or, with --every, for good."""
     landing, feed = LandingFolder(warehouse.spark, args.landing), _FEEDS[args.feed]
-    catch_up(warehouse, landing, feed, args.files_per_batch)
     if args.every:
-        keep_watching(warehouse, landing, feed, args.every).awaitTermination()
+        ingest_new_files(warehouse, landing, feed, args.every).awaitTermination()
+    else:
+        catch_up(warehouse, landing, feed)
 
 
 def _follow(warehouse: Warehouse, args: Namespace) -> None:
@@ -253,8 +254,8 @@ def _parser() -> argparse.ArgumentParser:
     watch, follow = command(_watch, "warehouse", "landing"), command(_follow, "warehouse", "inbox")
     watch("--feed", choices=_FEEDS, default="daily")
     follow("board", choices=BOARDS)
+    follow("--files-per-batch", type=int)
     for add in (watch, follow):
-        add("--files-per-batch", type=int)
         add("--every", help="for example: 1 minute")
 
     add = command(_load, "warehouse")

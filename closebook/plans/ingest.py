@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.audit import Audit
+from closebook.background import Background
 from closebook.filesystem import read_parquet
 from closebook.functions import paths
 from closebook.operators import restatements
@@ -27,7 +28,7 @@ from closebook.sources.landing import Landing
 from closebook.sources.versions import Tables, Version
 from closebook.sources.warehouse import Warehouse
 
-_LOAD_OF_STAGE = {
+LOAD_OF_STAGE = {
     load.stage.name: load
     for load in (
         loads.LOAD_EXCHANGES,
@@ -72,34 +73,33 @@ def read_delivery(tables: Tables, landing: Landing, feed: Feed, listing: DataFra
     """Read and validate the feed's files in ``listing`` that have not been dealt with, if there are any."""
     dealt_with = tables.read(DELIVERIES).where((F.col("feed") == feed.name) & F.isnull("member"))
     pending = feed.route(listing).join(dealt_with, _DELIVERY, "left_anti")
-    files, listed = materialize_observing(pending, files="count(*)", to_read=f"count_if(layout NOT IN {UNREAD})")
+    files, listed = materialize_observing(pending, files="count(*)")
     if not listed["files"]:
         return None
-    records = feed.read(landing, files).withColumn("line", F.expr("if(reason IS NULL OR line_no = 0, NULL, line)"))
-    records, read = materialize_observing(
-        records, files="count_if(line_no = 0 AND member_no = 0)", lines="max(line_no)"
-    )
-    if read["files"] != listed["to_read"]:
-        raise FileNotFoundError(f"Files of the {feed.name} feed went missing while they were read.")
-    return Delivery(feed, files, records, read["lines"] or 0)
+    records = feed.read(landing, files)
+    return Delivery(feed, files, records, records.agg(F.max("line_no")).first()[0] or 0)
 
 
 def load_delivery(change: Change, delivery: Delivery) -> None:
     """Register a delivery's files and merge its valid records, as part of ``change``."""
-    _LOAD_OF_STAGE[delivery.feed.stage.name].apply(change, _accept(change, delivery))
+    LOAD_OF_STAGE[delivery.feed.stage.name].apply(change, _accept(change, delivery))
+
+
+def valid_records(records: DataFrame) -> DataFrame:
+    """Those rows of ``Feed.read`` that are records, and sound."""
+    return records.where("reason IS NULL AND line_no > 0")
 
 
 def _accept(change: Change, delivery: Delivery) -> Batch:
     """Register and log the files, quarantine what is invalid, and return the rest as staged rows."""
     feed, pending, records, block = delivery
     is_first_delivery = not change.segments(DELIVERIES)
-    rejects = feed.readable(records.where("reason IS NOT NULL"), records)
+    rejects = records.where("reason IS NOT NULL")
     refused = pending.where(F.col("layout") == REFUSED).withColumn("reason", F.lit("long_path"))
     rejects = rejects.withColumn("line_no", F.expr("nullif(line_no, 0)")).unionByName(refused, allowMissingColumns=True)
     change.log(QUARANTINE, change.audit.stamp(rejects))
 
-    opened = feed.readable(records.where("line_no = 0"), records)
-    opened = opened.select(*pending.columns, "member_no", "member", "reason")
+    opened = records.where("line_no = 0").select(*pending.columns, "member_no", "member", "reason")
     first_file_id = change.last_id("file_id") + 1
     files = _register(change, feed, opened)
     file_count = change.last_id("file_id") + 1 - first_file_id
@@ -109,7 +109,7 @@ def _accept(change: Change, delivery: Delivery) -> Batch:
     # File ids follow the order of arrival. A block of row ids per file extends that order to the records
     # without sorting them.
     before = change.reserve_ids("row_id", file_count * block)
-    valid = lookup(records.where("reason IS NULL AND line_no > 0"), file_ids, ["path", "member_no"], "line_no")
+    valid = lookup(valid_records(records), file_ids, ["path", "member_no"], "line_no")
     rows = valid.selectExpr(
         "*",
         f"{before}L + (file_id - {first_file_id}L) * {block}L + line_no AS row_id",
@@ -141,15 +141,11 @@ def _log_deliveries(change: Change, pending: DataFrame, opened: DataFrame) -> No
 def validate_files(landing: Landing, error_folder: str, feeds: Sequence[Feed] = TEXT_FEEDS) -> DataFrame:
     """Check a delivery without loading it. Writes the rejects to a new ``error_folder``, apart by feed."""
     listing = landing.list_files([feed.folder for feed in feeds])
-    with scratch_scope(listing.sparkSession):
+    with scratch_scope(listing.sparkSession), Background(listing.sparkSession) as background:
         listing = materialize(listing)
-        # Spark would push a filter on the reason below the parsing, and so parse each line once per test in it.
-        rejects = union_all(
-            feed.read(landing, feed.route(listing)).selectExpr(
-                "path", "line_no", "explode(array_compact(array(reason))) AS reason", "line", "feed"
-            )
-            for feed in feeds
-        )
+        readings = [background.start(feed.read, landing, feed.route(listing)) for feed in feeds]
+        records = (reading.result().select("path", "line_no", "reason", "line", "feed") for reading in readings)
+        rejects = union_all(records).where("reason IS NOT NULL")
         rejects.write.partitionBy("feed").parquet(error_folder)
     return read_parquet(listing.sparkSession, rejects.schema, [error_folder])
 
@@ -160,9 +156,7 @@ def find_restatements(
     """Compare the price files that two deliveries both have. Stores and returns ``vendor_restatements``."""
 
     def quotes(landing: Landing, listing: DataFrame, feed: Feed) -> DataFrame:
-        records = materialize(feed.read(landing, feed.route(listing)).drop("line"))
-        valid = feed.readable(records.where("reason IS NULL AND line_no > 0"), records)
-        return restatements.quoted_bars(valid, feed.stage)
+        return restatements.quoted_bars(valid_records(feed.read(landing, feed.route(listing))), feed.stage)
 
     with warehouse.change("find_restatements") as change:
         listings = [materialize(landing.list_files([feed.folder for feed in feeds])) for landing in (old, new)]

@@ -17,7 +17,9 @@ shaped_files AS (
 ),
 numbered_lines AS (
     SELECT * EXCLUDE (content, lines), generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
-    FROM (SELECT *, regexp_split_to_array(decode(content), '\r?\n') AS lines FROM shaped_files WHERE shape IS NOT NULL)
+    FROM (
+        SELECT *, regexp_split_to_array(decode(content), '\r?\n|\r$') AS lines FROM shaped_files WHERE shape IS NOT NULL
+    )
 ),
 split_lines AS (
     SELECT *, [nullif(v, '') FOR v IN string_split(line, CASE shape WHEN 'TT' THEN chr(9) ELSE ',' END)] AS f

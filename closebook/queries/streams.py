@@ -1,5 +1,7 @@
 """The streaming jobs, run over a snapshot until they have caught up."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators.skew import lookup
@@ -28,10 +30,11 @@ def stream_ingest_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_crypto_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars after the coin's files of both deliveries are ingested as they land, with the winning periods' ends."""
     warehouse = trial_warehouse(spark, data_dir, DATA_FILES, SYMBOLS, BARS)
-    landing = trial_landing(spark, data_dir, CRYPTO_FILES)
-    catch_up(warehouse, landing, CRYPTO_FILES)
-    trial.land(landing, data_dir, LATER_FILES, CRYPTO_FILES)
-    catch_up(warehouse, landing, CRYPTO_FILES)
+    feed = replace(CRYPTO_FILES, refuses_long_paths=True)
+    landing = trial_landing(spark, data_dir, feed)
+    catch_up(warehouse, landing, feed)
+    trial.land(landing, data_dir, LATER_FILES, feed)
+    catch_up(warehouse, landing, feed)
     ends = warehouse.read(PERIOD_ENDS).withColumnRenamed("end_ts", "period_end")
     bars = trial.with_listing(warehouse, trial.after_ingest(warehouse, BARS))
     ended = lookup(bars, ends, ["file_id", "trade_date"], "bar_id", "left", hot_in=warehouse.read(BARS))

@@ -215,6 +215,7 @@ DELIVERIES = Table(
         modified_at=TIME,
         size_bytes=LongType(),
         layout=TEXT,
+        member_no=IntegerType(),
         member=TEXT,
         file_id=ID,
         status=TEXT,

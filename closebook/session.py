@@ -1,9 +1,13 @@
 """The Spark session used by the command line. The library itself works with any session."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_overriding = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing and ``spark.checkpoint.dir`` are left to the cluster's own settings."""
@@ -17,3 +21,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a tuning setting for a block. Threads take turns, so that the user's value is always put back."""
+    with _overriding:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)

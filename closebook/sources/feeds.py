@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook import schema
+from closebook.filesystem import read_parquet
 from closebook.functions import paths
 from closebook.schema import MAX_TEXT_LENGTH, PRICES, Table
-from closebook.sources import records, tasks
+from closebook.scratch import scratch_path, scratch_scope
+from closebook.sources import records
 from closebook.sources.formats import Format, Text, Xml, ZippedText
 from closebook.sources.landing import Landing
 from closebook.sources.records import PLAIN_DECIMAL, SHORT_TEXT, Field, Layout
+from closebook.sources.waves import Wave, cut_into_waves
 
 STANDARD, NO_OPEN_INT, OPEN_INT = "standard", "no_open_int", "open_int"
 # What stands for the layout of a file that isn't read: no route covers its name, or its path is too long.
@@ -73,16 +76,18 @@ class Feed:
         return listing.where(self.owns(path)).withColumns({"feed": F.lit(self.name), "layout": layout})
 
     def read(self, landing: Landing, routed: DataFrame) -> DataFrame:
-        """The routed files' records, valid or not, and a row at ``line_no`` 0 for each file and member opened."""
-        lines = self.format.lines(landing, routed.where(~F.col("layout").isin(*UNREAD)))
-        return records.parse_lines(lines, self.format.values(), self.layouts)
-
-    def readable(self, rows: DataFrame, stored_records: DataFrame) -> DataFrame:
-        """Those of the records in ``rows`` that count. Of an archive that proved damaged, only the verdict does."""
-        if not self.is_archived:
-            return rows
-        damaged = stored_records.where(F.col("reason") == tasks.UNREADABLE_ARCHIVE).selectExpr("path AS damaged")
-        return rows.join(damaged, F.expr("path = damaged AND member_no > 0"), "anti")
+        """The routed files' records, valid or not, and a row at ``line_no`` 0 for each file and member opened.
+
+        They are read now, wave by wave, into one scratch table. Only a rejected record keeps its ``line``.
+        """
+        spark = routed.sparkSession
+        folder = scratch_path(spark, "records")
+        for listing in cut_into_waves(routed.where(~F.col("layout").isin(*UNREAD))):
+            with scratch_scope(spark):
+                parsed = records.parse_lines(self.format.lines(Wave(landing, listing)), self.layouts)
+                parsed = parsed.withColumn("line", F.expr("if(reason IS NULL OR line_no = 0, NULL, line)"))
+                parsed.write.parquet(folder, mode="append")
+        return read_parquet(spark, parsed.schema, [folder])
 
 
 def _xml_feed(name: str, file_name: str, source_id: int, stage: Table, tag: str, **attributes: Field) -> Feed:

@@ -1,111 +1,108 @@
-"""How each kind of vendor file becomes numbered lines, and a line its values.
+"""How each kind of vendor file becomes numbered records.
 
-``lines`` returns a listing's rows beside ``member_no``, ``member``, ``line_no``, ``line`` and ``problem``. Each file
-and archive member also gets a row at line 0, whose problem says why it is unreadable, if it is.
+``lines`` returns a wave's listing beside ``member_no``, ``member``, ``line_no``, ``line``, its ``values`` and
+``problem``. Each file and archive member also gets a row at line 0, whose problem says why it is unreadable, if it
+is. An unreadable file has no other row.
 """
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from closebook.scratch import materialize_observing
 from closebook.sources import tasks
-from closebook.sources.landing import Landing
+from closebook.sources.waves import Wave
 
-# The parts of XML that hold no element. The declaration of any other encoding stays, and makes the file malformed.
-_NOT_MARKUP = "|".join(
-    [
-        r"(?s)^\x{FEFF}",
-        r"<!--.*?-->",
-        r"<\?(?!xml\s[^>]*encoding\s*+=\s*+.(?!(?i:utf-8|us-ascii))).*?\?>",
-        r"<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>",
-        r"<!\[CDATA\[.*?\]\]>",
-    ]
-)
-_ATTRIBUTES = r"""(?:\s(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+)?"""
-_VERBATIM = {"ignoreSurroundingSpaces": "false"}
+UNREADABLE_ARCHIVE, MALFORMED_XML = "unreadable_archive", "malformed_xml"
+# The members that start within one such stretch of an archive go to one task.
+ARCHIVE_STRETCH = 1 << 20
 
-
-def _listed(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in tasks.Block._fields]
+_NO_MEMBER = ("0 AS member_no", "string(NULL) AS member")
 
 
 @dataclass(frozen=True)
 class Text:
-    """UTF-8 lines of delimited values without quoting, below one header line."""
+    """UTF-8 lines of delimited values without quoting, below one header line. A line ends with LF or CRLF."""
 
     delimiter: str = ","
 
-    def values(self) -> Column:
-        return F.split("line", re.escape(self.delimiter))
+    def lines(self, wave: Wave) -> DataFrame:
+        lines = wave.scan("text", "value string", lineSep="\n").selectExpr("*", *_NO_MEMBER)
+        return _with_files(wave, self._records(lines))
 
-    def lines(self, landing: Landing, files: DataFrame) -> DataFrame:
-        opened = landing.open(files, by_line=True)
-        blocks = opened.selectExpr("*", "0 AS member_no", "string(NULL) AS member", "string(NULL) AS problem")
-        # The header's row, which even an empty file has, stands for the file.
-        return _checked(_split(blocks).withColumn("line_no", F.expr("if(line_no = 1, 0, line_no)")))
+    def _records(self, lines: DataFrame) -> DataFrame:
+        """From each line's bytes up to the LF, in ``value``, to its text and values."""
+        text = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+        checked = lines.where("line_no != 1").selectExpr(
+            "*", "make_valid_utf8(value) AS line", "if(is_valid_utf8(value), NULL, 'bad_encoding') AS problem"
+        )
+        records = checked.where(r"value NOT IN ('', '\r') OR line_no = 0").withColumn("line", F.expr(text))
+        return records.drop("value").withColumn("values", F.split("line", re.escape(self.delimiter)))
 
 
 @dataclass(frozen=True)
 class ZippedText(Text):
-    """The same, in the ``.csv`` members of ZIP archives. Lines of an archive that proves damaged are among them."""
-
-    def lines(self, landing: Landing, files: DataFrame) -> DataFrame:
-        schema = StructType([*files.schema, *StructType.fromDDL(tasks.BLOCK_COLUMNS)])
-        blocks = landing.open(files).select(*files.columns, "content").mapInArrow(tasks.decode_archives, schema)
-        return _checked(_split(blocks).where("line_no != 1"))
-
+    """The same, in the ``.csv`` members of ZIP archives. Damage to any member makes the whole archive unreadable."""
 
-def _split(blocks: DataFrame) -> DataFrame:
-    """Splitting would replace bytes that aren't UTF-8, so a block that has any goes through Latin-1 and back."""
-    latin = r"transform(split(decode(content, 'ISO-8859-1'), '\r?\n'), line -> string(encode(line, 'ISO-8859-1')))"
-    plain = r"split(string(content), '\r?\n')"
-    lines = f"posexplode(if(is_valid_utf8(string(content)), {plain}, {latin})) AS (offset, line)"
-    kept = *_listed(blocks), "member_no", "member", "problem"
-    return blocks.selectExpr(*kept, "first_line", lines).selectExpr(*kept, "first_line + offset AS line_no", "line")
+    def lines(self, wave: Wave) -> DataFrame:
+        blocks, found = materialize_observing(inflated(wave), damaged="collect_set(if(is_damaged, file_no, NULL))")
+        # Splitting would replace bytes that aren't UTF-8, so a block that has any goes through Latin-1 and back.
+        latin = r"transform(split(decode(content, 'ISO-8859-1'), '\n'), line -> string(encode(line, 'ISO-8859-1')))"
+        split = rf"posexplode(if(is_valid_utf8(string(content)), split(string(content), '\n'), {latin}))"
+        lines = blocks.where(f"NOT {_is_one_of(found['damaged'])}").selectExpr("*", f"{split} AS (offset, value)")
+        lines = lines.selectExpr("file_no", "member_no", "member", "first_line + offset AS line_no", "value")
+        return _with_files(wave, self._records(lines), found["damaged"], UNREADABLE_ARCHIVE)
 
 
-def _checked(lines: DataFrame) -> DataFrame:
-    problem = F.expr("if(line_no = 0 OR is_valid_utf8(line), problem, 'bad_encoding')")
-    return lines.where("line != '' OR line_no = 0").withColumns({"problem": problem, "line": F.make_valid_utf8("line")})
+def inflated(archives: Wave) -> DataFrame:
+    """The members' lines in blocks. A table of members is spread over the tasks, which fetch only their own."""
+    members = archives.locations().mapInArrow(tasks.list_members, tasks.MEMBER_COLUMNS)
+    spread = members.repartition(archives.tasks, "file_no", F.expr(f"starts_at div {ARCHIVE_STRETCH}"))
+    return spread.sortWithinPartitions("file_no", "member_no").mapInArrow(tasks.inflate_members, tasks.BLOCK_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Xml:
-    """UTF-8 XML in which each ``tag`` element is a record. Its start tag is the line, numbered among its like."""
+    """UTF-8 XML in which each ``tag`` element is a record, numbered among its like. Its line shows the attributes.
+
+    Spark's source reads element by element, and forgives much. So a streaming parser first gives a verdict on each
+    file, and one whose elements Spark doesn't find all, as when they are nested, counts as malformed too.
+    """
 
     tag: str
     attributes: tuple[str, ...]
 
-    def values(self) -> Column:
-        schema = ", ".join(f"_{name} string" for name in self.attributes)
-        element = F.from_xml(F.regexp_replace("line", r"/?>\z", "/>"), schema, _VERBATIM)
-        return F.transform(F.array(element), lambda found: F.array(*(found[f"_{name}"] for name in self.attributes)))[0]
-
-    def lines(self, landing: Landing, files: DataFrame) -> DataFrame:
-        markup = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), _NOT_MARKUP, "")
-        documents = landing.open(files).select(*files.columns, markup.alias("markup"))
-        tags = F.regexp_extract_all("markup", F.lit(f"<{self.tag}{_ATTRIBUTES}/?>"), 0)
-        # The first entry stands for the file, and is null if that is malformed.
-        entries = F.when(_is_well_formed(F.col("markup")), F.array_prepend(tags, "")).otherwise(F.array(F.lit(None)))
-        return documents.select(*files.columns, F.posexplode(entries)).selectExpr(
-            *files.columns,
-            "0 AS member_no",
-            "string(NULL) AS member",
-            "if(col IS NULL, 'malformed_xml', NULL) AS problem",
-            "bigint(pos) AS line_no",
-            "col AS line",
+    def lines(self, wave: Wave) -> DataFrame:
+        verdicts = wave.locations().mapInArrow(partial(tasks.count_elements, tag=self.tag), tasks.ELEMENT_COLUMNS)
+        expected = dict(verdicts.collect())
+        names = [f"_{name}" for name in self.attributes]
+        elements = wave.scan(
+            "xml",
+            ", ".join(f"{name} string" for name in names),
+            without={file_no for file_no, count in expected.items() if not count},
+            rowTag=self.tag,
+            ignoreSurroundingSpaces="false",
+            mode="DROPMALFORMED",
         )
+        found = dict(elements.groupBy("file_no").count().collect())
+        malformed = [file_no for file_no, count in expected.items() if count != found.get(file_no, 0)]
+        line = F.to_xml(F.struct(*names), {"rowTag": self.tag})
+        records = elements.where(f"NOT {_is_one_of(malformed)}").withColumns({"line": line, "values": F.array(*names)})
+        return _with_files(wave, records.drop(*names).selectExpr("*", *_NO_MEMBER), malformed, MALFORMED_XML)
+
+
+def _is_one_of(file_nos: Collection[int]) -> str:
+    return f"file_no IN ({', '.join(map(str, file_nos))})" if file_nos else "false"
 
 
-def _is_well_formed(markup: Column) -> Column:
-    """Spark's parser forgives what follows the root element, so it is made to find a mark at the very end."""
-    root = rf"(?s)\A\s*+<([^\s/>]++)({_ATTRIBUTES})(?:/>|>(.*)</\1\s*>)\s*\z"
-    marked = F.regexp_replace(markup, root, '<whole-file$2>$3<end-of-file seen="true"/></whole-file>')
-    parsed = F.from_xml(marked, "`end-of-file` struct<_seen: boolean>, _corrupt_record string")
-    return F.to_json(parsed) == '{"end-of-file":{"_seen":true}}'
+def _with_files(wave: Wave, records: DataFrame, unreadable: Collection[int] = (), problem: str = "") -> DataFrame:
+    verdict = f"if({_is_one_of(unreadable)}, '{problem}', NULL) AS problem"
+    files = wave.files.selectExpr(*wave.columns, *_NO_MEMBER, "0L AS line_no", verdict)
+    return wave.with_listing(records).unionByName(files, allowMissingColumns=True)
 
 
 Format = Text | Xml

@@ -1,27 +1,21 @@
 """The place where vendors deliver files: a folder tree, or the same tree packed into a table."""
 
-import math
 from collections.abc import Sequence
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.filesystem import Location, escape_glob, read_parquet
-from closebook.operators.relational import any_of, union_all
+from closebook.filesystem import Location, read_parquet
+from closebook.operators.relational import any_of
 from closebook.schema import LANDING_FILES
-from closebook.scratch import materialize
+from closebook.scratch import scratch_path
 from closebook.sources import tasks
-from closebook.sources.snapshot import file_stream_options
+from closebook.sources.arrivals import LandedFiles
 
-_BYTES_PER_TASK = 32 << 20
-# What opening one more file costs, counted in bytes read.
-OPEN_COST = 64 << 10
 # Folder levels that are spread over tasks before each task walks the rest of its subtrees alone.
 _SPREAD_LEVELS = 2
-# Spark's file sources hold their whole listing on one machine, so tasks fetch any longer list of files themselves.
-_MAX_SCANNED_FILES = 10_000
 # Paths that Spark's file sources hide, or that Hadoop and the JVM's locale may be unable to spell.
 _CLOSED_TO_SPARK = r"(^|/)[._]|\._COPYING_|:|[^ -~]"
 
@@ -32,17 +26,22 @@ class Landing(Protocol):
     def list_files(self, folders: Sequence[str] = ()) -> DataFrame:
         """``path``, ``modified_at`` and ``size_bytes`` of all files, or of those below the given top folders."""
 
-    def open(self, files: DataFrame, by_line: bool = False) -> DataFrame:
-        """The rows of a listing beside their files' ``content``, which starts at ``first_line``.
-
-        That is the whole file, from line 1. If ``by_line``, a large file may come as several runs of whole lines.
-        """
+    def locate(self, files: DataFrame) -> DataFrame:
+        """The rows of a listing, each with a ``location`` at which Spark's file sources can open the file."""
 
 
 def _below(folders: Sequence[str]) -> Column:
     return any_of(F.col("path").startswith(f"{folder}/") for folder in folders) if folders else F.lit(True)
 
 
+def _stand_ins(files: DataFrame) -> DataFrame:
+    """Have tasks copy each ``original`` to the scratch folder, so that one reader serves all files."""
+    folder = Location(files.sparkSession, scratch_path(files.sparkSession, "stand-ins"))
+    folder.make_folder()
+    schema = files.drop("original").schema.add("location", "string")
+    return files.mapInArrow(partial(tasks.write_stand_ins, folder=str(folder)), schema)
+
+
 class LandingFolder:
     """A folder tree that every executor can reach. It is only ever read."""
 
@@ -56,7 +55,7 @@ class LandingFolder:
     def list_files(self, folders: Sequence[str] = ()) -> DataFrame:
         """Tasks walk the tree, so no single machine holds the whole listing."""
         entries = self.spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(sorted(set(folders)) or [""])).alias("path"),
+            F.explode(F.lit(_outermost(folders) or [""])).alias("path"),
             F.lit(None).cast("timestamp_ntz").alias("modified_at"),
             F.lit(None).cast("bigint").alias("size_bytes"),
             F.lit(True).alias("is_folder"),
@@ -68,54 +67,17 @@ class LandingFolder:
             entries = entries.mapInArrow(step, tasks.LISTING_COLUMNS)
         return self._as_listing(entries)
 
-    def watch(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """The listing of one top folder as a stream of arrivals. It opens no file."""
-        arrivals = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .options(recursiveFileLookup="true", **file_stream_options(files_per_batch))
-            # As a pattern, the folder may be missing until its first file lands.
-            .load(f"{escape_glob(self.root)}/{{{escape_glob(folder)}}}")
-        )
-        paths = arrivals.selectExpr(f"{self._relative('path')} AS path")
-        # Spark's own file times are coarser than those of list_files, and a file must look the same to both.
-        return self._as_listing(paths.mapInArrow(partial(tasks.look_up_files, root=self.root), tasks.LISTING_COLUMNS))
-
-    def open(self, files: DataFrame, by_line: bool = False) -> DataFrame:
-        """Only the listed files are read: by Spark's file sources, or by tasks if they are many or hidden to those."""
-        way = f"""CASE WHEN size_bytes = 0 THEN 'empty' WHEN path RLIKE r'{_CLOSED_TO_SPARK}' THEN 'fetched'
-                       WHEN {by_line} AND size_bytes > {_BYTES_PER_TASK} THEN 'text' ELSE 'binaryFile' END"""
-        groups = files.groupBy(F.expr(way)).agg(F.count("*"), F.sum(F.col("size_bytes") + OPEN_COST))
-        opened = [files.where("false").selectExpr("*", "X'' AS content", "1L AS first_line")]
-        for name, count, bulk in groups.collect():
-            own = files.where(F.expr(way) == name)
-            parts = max(math.ceil(bulk / _BYTES_PER_TASK), self.spark.sparkContext.defaultParallelism)
-            if name == "empty":
-                read = own.selectExpr("*", "X'' AS content", "1L AS first_line")
-            elif name == "fetched" or count > _MAX_SCANNED_FILES:
-                fetch = partial(tasks.fetch_files, root=self.root, by_line=name == "text")
-                paths = own.select("path").repartition(min(parts, count), "path")
-                read = paths.mapInArrow(fetch, "path string, content binary, first_line bigint").join(own, "path")
-            elif name == "text":
-                read = _numbered_lines(self._scan(name, own, "binary(value) AS content"), own)
-            else:
-                whole = self._scan(name, own, "content").coalesce(parts).join(own, "path")
-                read = whole.selectExpr("*", "1L AS first_line")
-            opened.append(read.select(*files.columns, "content", "first_line"))
-        return union_all(opened)
-
-    def _scan(self, source: str, files: DataFrame, content: str) -> DataFrame:
-        """Spark applies a filter on a file's path while it lists the folders, so other files stay unopened."""
-        folders, hashes = zip(*files.select(F.regexp_extract("path", "^(.*)/", 1), F.xxhash64("path")).collect())
-        roots = [escape_glob(f"{self.root}/{folder}") for folder in _outermost(folders)]
-        path = self._relative("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-        rows = self.spark.read.load(roots, source, recursiveFileLookup=True, lineSep="\n")
-        wanted = rows.where(f"xxhash64({path}) IN ({', '.join(f'{value}L' for value in hashes)})")
-        return wanted.selectExpr(f"{path} AS path", content, "_metadata.file_block_start")
-
-    def _relative(self, location: str) -> str:
-        root_path = self.root.partition("://")[2].partition("/")[2]
-        return f"substr(regexp_replace({location}, '^[^:]+:(//[^/]*)?/', ''), {len(root_path) + 1 + bool(root_path)})"
+    def watch(self, folder: str) -> DataFrame:
+        """The listing of one top folder as a stream, in which a known file may come again. It opens no file."""
+        self.spark.dataSource.register(LandedFiles)
+        return self._as_listing(self.spark.readStream.load(format=LandedFiles.name(), root=self.root, folder=folder))
+
+    def locate(self, files: DataFrame) -> DataFrame:
+        """Files are read where they lie, but for the few whose paths Spark can't open."""
+        location, is_closed = F.concat(F.lit(f"{self.root}/"), "path"), F.col("path").rlike(_CLOSED_TO_SPARK)
+        closed = files.where(is_closed).repartition(max(self.spark.sparkContext.defaultParallelism, 2), "path")
+        in_place = files.where(~is_closed).withColumn("location", location)
+        return in_place.union(_stand_ins(closed.withColumn("original", location)))
 
     def _as_listing(self, entries: DataFrame) -> DataFrame:
         return entries.where("NOT is_folder").drop("is_folder")
@@ -123,20 +85,7 @@ class LandingFolder:
 
 def _outermost(folders: Sequence[str]) -> list[str]:
     """The folders that lie in none of the others."""
-    kept: list[str] = []
-    for folder in sorted(folder and f"{folder}/" for folder in folders):
-        if not kept or not folder.startswith(kept[-1]):
-            kept.append(folder)
-    return kept
-
-
-def _numbered_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Number the lines of files that several tasks read a block of each. They stay spread by block."""
-    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
-    before = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("file_block_start")) - F.count("*")
-    blocks = placed.groupBy("path", "file_block_start").agg((before + 1 - F.min("place")).alias("shift"))
-    numbered = placed.join(materialize(blocks.join(files, "path")), ["path", "file_block_start"])
-    return numbered.selectExpr(*files.columns, "content", "place + shift AS first_line")
+    return sorted({folder for folder in folders if not folder.startswith(tuple(f"{other}/" for other in folders))})
 
 
 class PackedLanding:
@@ -150,8 +99,9 @@ class PackedLanding:
             "path", "modified_at", "bigint(length(content)) AS size_bytes"
         )
 
-    def open(self, files: DataFrame, by_line: bool = False) -> DataFrame:
-        return self.files.selectExpr("path", "content", "1L AS first_line").join(files, "path")
+    def locate(self, files: DataFrame) -> DataFrame:
+        contents = self.files.selectExpr("path", "content AS original")
+        return _stand_ins(contents.join(files, "path").select(*files.columns, "original"))
 
 
 class RestoredFolder(LandingFolder):

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from closebook.schema import MAX_TEXT_LENGTH
 
@@ -60,10 +60,10 @@ class Field:
 Layout = tuple[Field, ...]
 
 
-def parse_lines(lines: DataFrame, values: Column, layouts: Mapping[str, Layout]) -> DataFrame:
+def parse_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     """Add a typed column per field, and ``reason``: why the record or file is rejected, or null.
 
-    ``values`` splits a line into an array of texts, which are read by the layout named in ``layout``.
+    Each line's ``values``, an array of texts, are read by the layout named in ``layout``.
     """
     fields = list(dict.fromkeys(field for layout in layouts.values() for field in layout))
 
@@ -73,7 +73,7 @@ def parse_lines(lines: DataFrame, values: Column, layouts: Mapping[str, Layout])
 
     def text_of(field: Field) -> str:
         index = by_layout(lambda layout: layout.index(field) if field in layout else None)
-        return f"nullif(get(_values, {index}), '') AS _{field.name}"
+        return f"nullif(get(values, {index}), '') AS _{field.name}"
 
     faults = {fault: [] for fault in _FAULTS}
     faults["field_count"].append("NOT _complete")
@@ -84,11 +84,10 @@ def parse_lines(lines: DataFrame, values: Column, layouts: Mapping[str, Layout])
     verdicts = " ".join(f"WHEN {' OR '.join(tests)} THEN '{fault}'" for fault, tests in faults.items() if tests)
 
     return (
-        lines.withColumn("_values", values)
-        .selectExpr(*lines.columns, f"size(_values) = {by_layout(len)} AS _complete", *map(text_of, fields))
+        lines.selectExpr("*", f"size(values) = {by_layout(len)} AS _complete", *map(text_of, fields))
         .selectExpr("*", *[f"{field.form.parse('_' + field.name)} AS {field.name}" for field in fields])
         .selectExpr(
-            *[name for name in lines.columns if name != "problem"],
+            *[name for name in lines.columns if name not in ("problem", "values")],
             *[field.name for field in fields],
             f"CASE WHEN line_no = 0 THEN problem {verdicts} ELSE problem END AS reason",
         )

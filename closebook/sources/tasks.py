@@ -1,19 +1,24 @@
 """The file work that Spark has no counterpart for, done inside its tasks.
 
-Spark opens no ZIP archives, and its file sources pass over empty files and names that start with a dot or an
-underscore. So archives are inflated here, and folders are listed here. Text and XML are decoded by Spark SQL.
+Spark's file sources pass over empty files and names that start with a dot or an underscore, open no ZIP archives,
+and don't say whether an XML file is whole. So folders are listed here, such files copied under plain names,
+archive members inflated and XML checked. No function holds a whole file, and none decodes a record.
 """
 
 import io
 import lzma
 import posixpath
+import shutil
 import struct
 import sys
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
-from urllib.parse import quote
+from contextlib import contextmanager
+from itertools import batched, groupby
+from typing import BinaryIO, NamedTuple
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyarrow import compute as pc
@@ -23,16 +28,20 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 4 << 20
+# Small enough that a batch of some thousand blocks, as Spark reads them back, is no burden.
+BLOCK_BYTES = 16 << 10
 LISTING_COLUMNS = "path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
-BLOCK_COLUMNS = "member_no int, member string, first_line bigint, content binary, problem string"
-UNREADABLE_ARCHIVE = "unreadable_archive"
+MEMBER_COLUMNS = "file_no int, location string, member_no int, starts_at bigint"
+BLOCK_COLUMNS = "file_no int, member_no int, member string, first_line bigint, content binary, is_damaged boolean"
+ELEMENT_COLUMNS = "file_no int, elements bigint"
 
 _LISTING = pa.schema(
     {"path": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
 )
-_BLOCK_TYPES = (pa.int32(), pa.string(), pa.int64(), pa.binary(), pa.string())
+_ARROW_TYPES = {"int": "int32", "bigint": "int64", "boolean": "bool"}
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ROWS_PER_BATCH = 256
+_READ_AHEAD = 256 << 10
 _DAMAGED_ARCHIVE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -44,27 +53,118 @@ _DAMAGED_ARCHIVE = (
     RuntimeError,
     ValueError,
 )
+_stores: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
+
+
+class StorageError(Exception):
+    """The store failed to deliver bytes. That fails the task, whereas bad bytes only condemn their archive."""
 
 
 class Block(NamedTuple):
-    """Whole lines of an archive member. A block at line 0 has none; it says that the member or archive was opened."""
+    """Whole lines of an archive member. A block at line 0 has none; it says that the member was opened."""
 
     member_no: int = 0
     member: str | None = None
     first_line: int = 0
     content: bytes = b""
-    problem: str | None = None
+    is_damaged: bool = False
+
+
+def list_folders(batches: Iterable[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder in a listing by what it holds."""
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"])).cast(_LISTING)
+        yield from walk(root, batch.filter(batch["is_folder"])["path"].to_pylist(), recursive)
+
+
+def walk(root: str, folders: Iterable[str], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """The entries of some folders below ``root``, one folder at a time. Times are in UTC."""
+    (filesystem, base), waiting = _connect(root), list(folders)
+    while waiting:
+        found = filesystem.get_file_info(arrow_fs.FileSelector(f"{base}/{waiting.pop()}", allow_not_found=True))
+        found = [entry for entry in found if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)]
+        columns = [
+            [entry.path[len(base) + 1 :] for entry in found],
+            [(entry.mtime_ns or 0) // 1000 for entry in found],
+            [entry.size for entry in found],
+            [not entry.is_file for entry in found],
+        ]
+        yield (entries := pa.record_batch(columns, schema=_LISTING))
+        if recursive:
+            waiting += entries.filter(entries["is_folder"])["path"].to_pylist()
+
+
+def write_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Write packed files below ``root``. A repeated task writes the same bytes again."""
+    filesystem, base = _connect_to_folder(root)
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            target = posixpath.normpath(f"{base}/{path}")
+            if not target.startswith(f"{base}/"):
+                raise ValueError(f"The path {path!r} leads out of the landing folder.")
+            filesystem.create_dir(posixpath.dirname(target))
+            with filesystem.open_output_stream(target, compression=None) as file:
+                file.write(content.as_py())
+        yield batch.select(["path"])
+
+
+def write_stand_ins(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Copy each ``original``, a location or the bytes themselves, to a plainly named ``location`` in ``folder``."""
+    filesystem, base = _connect_to_folder(folder)
+
+    def copy(original: str | bytes) -> str:
+        name = uuid.uuid4().hex
+        with _open(original) if isinstance(original, str) else io.BytesIO(original) as source:
+            with filesystem.open_output_stream(f"{base}/{name}", compression=None) as target:
+                shutil.copyfileobj(source, target)
+        return f"{folder}/{name}"
+
+    for batch in batches:
+        locations = pa.array([copy(original.as_py()) for original in batch["original"]], pa.string())
+        yield batch.drop_columns("original").append_column("location", locations)
+
+
+def list_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each member of each archive. Only the directory at the archive's end is fetched."""
+
+    def members() -> Iterator[tuple]:
+        for file_no, location in _rows(batches):
+            with _open(location) as file:
+                yield from ((file_no, location, *member) for member in directory_of(file))
+
+    return _batches(members(), MEMBER_COLUMNS)
 
 
-def decode_zip(content: bytes) -> Iterator[Block]:
-    """The lines of an archive's ``.csv`` members, a block at a time, and last a verdict on the whole archive.
+def directory_of(file: BinaryIO) -> list[tuple[int, int]]:
+    """Each member's number, from 1, and where it starts. An unreadable directory has just a member 0."""
+    try:
+        members = zipfile.ZipFile(file).infolist()
+    except _DAMAGED_ARCHIVE:
+        return [(0, 0)]
+    return [(number, member.header_offset % sys.maxsize) for number, member in enumerate(members, 1)]
+
+
+def inflate_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of the listed members, of which those of one archive must come together."""
+
+    def blocks() -> Iterator[tuple]:
+        for (file_no, location), members in groupby(_rows(batches), key=lambda row: row[:2]):
+            with _open(location) as file:
+                yield from ((file_no, *block) for block in inflate(file, [row[2] for row in members]))
+
+    return _batches(blocks(), BLOCK_COLUMNS)
+
+
+def inflate(file: BinaryIO, member_nos: Iterable[int]) -> Iterator[Block]:
+    """The lines of those of the members that end in ``.csv``. The others are only checked.
 
-    Each member is inflated once. Damage may only show at the end, so the caller has to heed the verdict.
+    Damage may show only at a member's end, so the caller has to look for a damaged block before using any.
     """
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for member_no, member in enumerate(archive.infolist(), 1):
-            is_wanted, line_no = member.filename.lower().endswith(".csv"), 1
+        archive = zipfile.ZipFile(file)
+        for member_no in member_nos:
+            member, line_no = archive.infolist()[member_no - 1], 1
+            is_wanted = member.filename.lower().endswith(".csv")
             with archive.open(member) as stream:
                 if is_wanted:
                     yield Block(member_no, member.filename)
@@ -74,96 +174,96 @@ def decode_zip(content: bytes) -> Iterator[Block]:
                         yield Block(member_no, member.filename, line_no, data)
                         line_no += data.count(b"\n")
     except _DAMAGED_ARCHIVE:
-        yield Block(problem=UNREADABLE_ARCHIVE)
-    else:
-        yield Block()
+        yield Block(is_damaged=True)
 
 
-def decode_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each archive's row, less its ``content``, repeated beside its blocks."""
-    for batch in batches:
-        files, pending, pending_bytes = batch.drop_columns("content"), [], 0
-        for index, content in enumerate(batch["content"]):
-            for block in decode_zip(content.as_py()):
-                pending.append((index, *block))
-                pending_bytes += len(block.content)
-                if pending_bytes >= BLOCK_BYTES:
-                    yield _beside_files(files, pending)
-                    pending, pending_bytes = [], 0
-        if pending:
-            yield _beside_files(files, pending)
+def count_elements(batches: Iterable[pa.RecordBatch], tag: str) -> Iterator[pa.RecordBatch]:
+    """Each file's number of ``tag`` elements; null unless it is well-formed UTF-8 XML that declares no entities."""
 
+    def count(location: str) -> int | None:
+        found, parser = [0], expat.ParserCreate("utf-8")
 
-def _beside_files(files: pa.RecordBatch, indexed_blocks: list[tuple]) -> pa.RecordBatch:
-    indices, *columns = zip(*indexed_blocks)
-    blocks = [pa.array(values, kind) for values, kind in zip(columns, _BLOCK_TYPES)]
-    return pa.record_batch([*files.take(list(indices)).columns, *blocks], [*files.schema.names, *Block._fields])
+        def on_element(name: str, attributes: dict) -> None:
+            found[0] += name == tag
 
+        def on_declaration(version: str, encoding: str | None, standalone: int) -> None:
+            if encoding and encoding.lower() not in ("utf-8", "us-ascii"):
+                raise ValueError(encoding)
 
-def list_folders(batches: Iterable[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each folder in a listing by what it holds, one folder at a time. Times are in UTC."""
-    filesystem, base = _connect(root)
-    for batch in batches:
-        yield batch.filter(pc.invert(batch["is_folder"])).cast(_LISTING)
-        folders = batch.filter(batch["is_folder"])["path"].to_pylist()
-        while folders:
-            selector = arrow_fs.FileSelector(f"{base}/{folders.pop()}", allow_not_found=True)
-            yield (entries := _listing(filesystem.get_file_info(selector), base))
-            if recursive:
-                folders += entries.filter(entries["is_folder"])["path"].to_pylist()
+        def on_entity(name: str, *definition) -> None:
+            raise ValueError(name)
 
+        parser.StartElementHandler, parser.XmlDeclHandler = on_element, on_declaration
+        parser.EntityDeclHandler = on_entity
+        with _open(location) as file:
+            try:
+                parser.ParseFile(file)
+            except (expat.ExpatError, ValueError):
+                return None
+        return found[0]
 
-def look_up_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """The listing of just the given paths."""
-    filesystem, base = _connect(root)
-    for batch in batches:
-        yield _listing(filesystem.get_file_info([f"{base}/{path}" for path in batch["path"].to_pylist()]), base)
+    return _batches(((file_no, count(location)) for file_no, location in _rows(batches)), ELEMENT_COLUMNS)
 
 
-def _listing(entries: list[arrow_fs.FileInfo], base: str) -> pa.RecordBatch:
-    entries = [entry for entry in entries if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)]
-    columns = [
-        [entry.path[len(base) + 1 :] for entry in entries],
-        [(entry.mtime_ns or 0) // 1000 for entry in entries],
-        [entry.size for entry in entries],
-        [not entry.is_file for entry in entries],
-    ]
-    return pa.record_batch(columns, schema=_LISTING)
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
 
-def fetch_files(batches: Iterable[pa.RecordBatch], root: str, by_line: bool = False) -> Iterator[pa.RecordBatch]:
-    """``path``, ``content`` and ``first_line`` of files: whole or, if ``by_line``, in blocks of whole lines."""
-    filesystem, base = _connect(root)
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with filesystem.open_input_file(f"{base}/{path}") as file:
-            for first_line, content in _line_blocks(io.BufferedReader(file)) if by_line else [(1, file.read())]:
-                yield pa.record_batch({"path": [path], "content": [content], "first_line": [first_line]})
+def _batches(rows: Iterable[tuple], columns: str) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({name: _ARROW_TYPES.get(kind, kind) for name, kind in map(str.split, columns.split(","))})
+    return (pa.record_batch(list(map(list, zip(*some))), schema=schema) for some in batched(rows, _ROWS_PER_BATCH))
 
 
-def _line_blocks(stream: io.BufferedReader) -> Iterator[tuple[int, bytes]]:
-    line_no = 1
-    while data := stream.read(BLOCK_BYTES) + stream.readline():
-        yield line_no, data
-        line_no += data.count(b"\n")
+class _RangedFile(io.RawIOBase):
+    """A stored file, of which only the ranges that are asked for are fetched."""
 
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
 
-def write_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Write packed files below ``root``. A repeated task writes the same bytes again."""
-    filesystem, base = _connect(root)
-    if filesystem.get_file_info(base).type != arrow_fs.FileType.Directory:
-        raise FileNotFoundError(f"This executor doesn't see {root}. It must be on a file system that all share.")
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            target = posixpath.normpath(f"{base}/{path}")
-            if not target.startswith(f"{base}/"):
-                raise ValueError(f"The path {path!r} leads out of the landing folder.")
-            filesystem.create_dir(posixpath.dirname(target))
-            with filesystem.open_output_stream(target, compression=None) as file:
-                file.write(content.as_py())
-        yield batch.select(["path"])
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("There is nothing before the start of a file.")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as failure:
+            raise StorageError(str(failure)) from failure
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+@contextmanager
+def _open(location: str) -> Iterator[BinaryIO]:
+    filesystem, path = _connect(location)
+    with filesystem.open_input_file(path) as file:
+        yield io.BufferedReader(_RangedFile(file), _READ_AHEAD)
+
+
+def _connect_to_folder(location: str) -> tuple[arrow_fs.FileSystem, str]:
+    filesystem, path = _connect(location)
+    if filesystem.get_file_info(path).type != arrow_fs.FileType.Directory:
+        raise FileNotFoundError(f"This executor doesn't see {location}. It must be on a file system that all share.")
+    return filesystem, path
 
 
 def _connect(location: str) -> tuple[arrow_fs.FileSystem, str]:
+    """A location's store, which a task connects to once, and its path there."""
     scheme, _, rest = location.partition("://")
     host, slash, path = rest.partition("/")
-    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(slash + path)}")
+    store = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
+    if store not in _stores:
+        _stores[store] = arrow_fs.FileSystem.from_uri(store)
+    filesystem, top = _stores[store]
+    return filesystem, top.rstrip("/") + slash + path

@@ -1,80 +1,43 @@
 """Ingesting vendor files as they land."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.plans.ingest import ingest_feed, load_delivery, read_delivery
-from closebook.plans.routines import ingest_all
-from closebook.scratch import scratch_path
+from closebook.plans.ingest import load_delivery, read_delivery
 from closebook.sources.change import Change
 from closebook.sources.feeds import DAILY_FILES, Feed
-from closebook.sources.landing import OPEN_COST, Landing, LandingFolder
+from closebook.sources.landing import Landing, LandingFolder
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import start_stream
 
 
 def ingest_new_files(
-    warehouse: Warehouse, landing: LandingFolder, feed: Feed = DAILY_FILES, files_per_batch: int | None = None
+    warehouse: Warehouse, landing: LandingFolder, feed: Feed = DAILY_FILES, every: str | None = None
 ) -> StreamingQuery:
-    """Ingest the paths that are new in the feed's folder, each batch as one all-or-nothing change, and stop.
+    """Ingest the feed's new and rewritten files: one batch of them or, given ``every`` ("1 minute"), until stopped.
 
-    The bars do not depend on the order of arrival, since an earlier record never overwrites a later one's bar.
+    Each batch is one all-or-nothing change. The bars do not depend on the order of arrival, since an earlier
+    record never overwrites a later one's bar.
     """
-    return ingest_arrivals(warehouse, landing, feed, landing.watch(feed.folder, files_per_batch))
-
+    return ingest_arrivals(warehouse, landing, feed, landing.watch(feed.folder), every)
 
-def catch_up(
-    warehouse: Warehouse, landing: LandingFolder, feed: Feed = DAILY_FILES, files_per_batch: int | None = None
-) -> None:
-    """Stream in the files that arrived since the last run, then sweep up any that Spark's file source passed over.
-
-    It reports no empty file, none rewritten in place, and nothing below a name starting with a dot or underscore.
-    """
-    with _tuned_for_small_files(warehouse.spark):
-        ingest_new_files(warehouse, landing, feed, files_per_batch).awaitTermination()
-    ingest_feed(warehouse, landing, feed)
 
-
-def keep_watching(warehouse: Warehouse, landing: Landing, feed: Feed, every: str) -> StreamingQuery:
-    """Ingest the feed's new and rewritten files ``every`` so often ("1 minute"), until the query is stopped.
-
-    Only a clock drives this stream. Each tick compares the folder with ``deliveries``, so it misses none of the
-    files that Spark's file source passes over, keeps no list of paths in memory, and can be replayed freely.
-    """
-    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-    return (
-        ticks.writeStream.foreachBatch(lambda tick, number: ingest_all(warehouse, landing, feeds=[feed]))
-        .option("checkpointLocation", scratch_path(warehouse.spark, "clock"))
-        .trigger(processingTime=every)
-        .start()
-    )
+def catch_up(warehouse: Warehouse, landing: LandingFolder, feed: Feed = DAILY_FILES) -> None:
+    """Finish the batch that a stop interrupted, if any, and go on until the folder holds nothing new."""
+    stream = ingest_new_files(warehouse, landing, feed, every="0 seconds")
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
 
 
-def ingest_arrivals(warehouse: Warehouse, landing: Landing, feed: Feed, arrivals: DataFrame) -> StreamingQuery:
-    """Ingest the files named by any stream of ``path``, ``modified_at`` and ``size_bytes``."""
+def ingest_arrivals(
+    warehouse: Warehouse, landing: Landing, feed: Feed, arrivals: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Ingest the files named by any stream of ``path``, ``modified_at`` and ``size_bytes``, each only once."""
 
     def write(change: Change, listing: DataFrame) -> None:
         if delivery := read_delivery(change, landing, feed, listing):
             load_delivery(change, delivery)
 
-    return start_stream(warehouse, f"stream_ingest_{feed.name}", arrivals, write)
-
-
-@contextmanager
-def _tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
-    """By default Spark spends a task on looking up each file of a batch, and packs only 32 files into a task."""
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": OPEN_COST,
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    return start_stream(warehouse, f"stream_ingest_{feed.name}", arrivals, write, every)

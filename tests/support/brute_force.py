@@ -67,7 +67,7 @@ def _valid(texts, fields, required=()):
 
 
 def _text_records(content, fields, required=(), delimiter=","):
-    lines = re.split("\r?\n", content.decode())[1:]
+    lines = re.split(r"\r?\n|\r\Z", content.decode())[1:]
     return [record for line in lines if line for record in _valid(line.split(delimiter), fields, required)]
 
 

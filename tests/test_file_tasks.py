@@ -1,5 +1,8 @@
-"""Decoding vendor files. The damaged archives and XML here are made up for the tests."""
+"""Reading vendor files. The damaged text, archives and XML here are made up for the tests."""
 
+import io
+import random
+import re
 import zipfile
 
 import pytest
@@ -7,11 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from closebook.schema import LANDING_FILES
-from closebook.sources import tasks
+from closebook.scratch import materialize
+from closebook.sources import feeds, formats, tasks, waves
 from closebook.sources.formats import Xml
-from closebook.sources.landing import PackedLanding
-from tests.support.compare import values
-from tests.support.rows import landed, zipped
+from closebook.sources.landing import LandingFolder, PackedLanding
+from closebook.sources.waves import Wave
+from tests.support.compare import plan_of, values
+from tests.support.rows import deliver, landed, zipped
 
 MALFORMED_XML = [
     "",
@@ -28,6 +33,8 @@ MALFORMED_XML = [
     "<S><E A=1/></S>",
     b'<S><E A="\xc9"/></S>',
     '<?xml version="1.0" encoding="nope"?><S/>',
+    '<!DOCTYPE S [<!ENTITY x "y">]><S><E A="&x;"/></S>',
+    '<S><E A="1"><E A="2"/></E></S>',
 ]
 SOUND_XML = {
     "<S/>": [],
@@ -36,6 +43,90 @@ SOUND_XML = {
     """<S><G><E\nB='"/>' A=' 007 '/></G><![CDATA[<E A="x"/>]]><E A="NULL">text</E></S >""": [" 007 ", "NULL"],
     "<S>" + '<E A="1"/>' * 20_000 + "</S>": ["1"] * 20_000,
 }
+# Each line's bytes, and the symbol, close, reason and kept line that it gives.
+LINES = {
+    b"AAA,15-Jul-2024,1,1,1,7,100": ("AAA", 7, None, None),
+    "É\ufffd\rB,15-Jul-2024,1,1,1,8,100".encode(): ("É\ufffd\rB", 8, None, None),
+    b"": None,
+    b"C\xc9,15-Jul-2024,1,1,1,9,100": ("C\ufffd", 9, "bad_encoding", "C\ufffd,15-Jul-2024,1,1,1,9,100"),
+    b"D,15-Jul-2024,1,1,1,6,1\xe2": ("D", 6, "bad_number", "D,15-Jul-2024,1,1,1,6,1\ufffd"),
+    b"E,15-Jul-2024,1,1,1,5,100": ("E", 5, None, None),
+}
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return LandingFolder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: plans.append(plan_of(frame)) or write(frame)))
+    return plans
+
+
+def read(feed, landing, listing=None):
+    return feed.read(landing, feed.route(materialize(listing or landing.list_files())))
+
+
+def blocks_of(content):
+    numbers = [number for number, _ in tasks.directory_of(io.BytesIO(content))]
+    return [block for number in numbers for block in tasks.inflate(io.BytesIO(content), [number])]
+
+
+@pytest.mark.parametrize("way", ["whole files", "blocks and waves", "packed", "archives"])
+def test_the_same_bytes_give_the_same_rows_every_way(inbox, snapshot_of, tmp_path, monkeypatch, configure, way):
+    lines = [b"Header", *LINES] + [*LINES] * 99
+    contents = {
+        "NYSE_lf": b"\n".join(lines) + b"\n",
+        "NYSE_crlf": b"\r\n".join(lines) + b"\r\n",
+        "NYSE_é:mark": b"\xef\xbb\xbf" + b"\r\n".join(lines),
+        "NYSE_[cut] 1+1%": b"\xef\xbb\xbf" + b"\r\n".join(lines) + b"\r",
+    }
+    empty = {"NYSE_empty": b"", "NYSE_mark": b"\xef\xbb\xbf", "NYSE_header": b"Header\r\n"}
+    feed = feeds.ARCHIVES if way == "archives" else feeds.DAILY_FILES
+    path_of = ("archives/{}.zip" if feed.is_archived else "daily files/{}.csv").format
+    files = [
+        landed(path_of(name), zipped({"a.csv": content}) if feed.is_archived else content)
+        for name, content in (contents | empty).items()
+    ]
+    deliver(tmp_path, *files)
+    if way == "blocks and waves":
+        monkeypatch.setattr(waves, "FILES_PER_WAVE", 3)
+        configure({"spark.sql.files.maxPartitionBytes": "997"})
+    records = read(feed, PackedLanding(snapshot_of(landing_files=files).read(LANDING_FILES)) if way == "packed" else inbox)
+
+    found = values(records.where("line_no > 0"), "path", "line_no", "symbol", "close", "reason", "line")
+    numbered = [(number, *LINES[line]) for number, line in enumerate(lines, 1) if LINES.get(line)]
+    assert found == [(path, *row) for path in sorted(map(path_of, contents)) for row in numbered]
+    assert set(values(records.where("line_no > 0 AND reason IS NULL"), "volume")) == {(100,)}
+    opened = values(records.where("line_no = 0 AND member_no = 0"), "path", "reason")
+    assert opened == sorted((file["path"], None) for file in files)
+
+
+def test_a_large_file_is_parsed_by_several_tasks_with_its_line_numbers_intact(inbox, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    deliver(tmp_path, landed("manual/_NYSE.txt", "".join(f"AAA\t{number}\r\n" for number in range(1, 9000))))
+    records = read(feeds.MANUAL_LISTS, inbox).where("line_no > 0")
+    rows = values(records, "line_no", "description", "reason", "_metadata.file_name")
+    assert [row[:3] for row in rows] == [(number, str(number), None) for number in range(2, 9000)]
+    assert len({row[3] for row in rows}) > 1
+
+
+def test_text_and_xml_are_decoded_by_spark_unshuffled_and_only_the_listed_files(inbox, tmp_path, written_plans):
+    line = "Header\nAAA,15-Jul-2024,1,1,1,1,100"
+    deliver(tmp_path, *(landed(f"daily files/a+b %20/NYSE_{key}.csv", line) for key in (1, 2)))
+    deliver(tmp_path, landed("lists/exchanges.xml", '<EXCHANGES><EXCHANGE Code="NYSE"/></EXCHANGES>'))
+    # A wrong checksum beside a file makes Hadoop fail whoever opens it.
+    deliver(tmp_path, landed("daily files/a+b %20/.NYSE_2.csv.crc", b"crc\0\0\0\2\0\0\0\0\0"))
+    for feed, name in ((feeds.DAILY_FILES, "NYSE_1.csv"), (feeds.EXCHANGE_LISTS, "exchanges.xml")):
+        records = read(feed, inbox, inbox.list_files().where("NOT contains(path, 'NYSE_2')"))
+        assert values(records, "line_no > 0", "reason") == [(False, None), (True, None)]
+        scan, parse = written_plans[-2:]
+        assert re.search(rf"InMemoryFileIndex \[[^,]*/{name}\]", scan) and "Arrow" not in scan + parse
+        assert not re.search(r"\) Exchange\nInput .*(value|_Code)#", scan + parse)
 
 
 @settings(deadline=None, database=None)
@@ -43,7 +134,7 @@ SOUND_XML = {
 def test_line_numbers_do_not_depend_on_the_block_size(text, block_bytes):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tasks, "BLOCK_BYTES", block_bytes)
-        blocks = list(tasks.decode_zip(zipped({"a.csv": text})))
+        blocks = blocks_of(zipped({"a.csv": text}))
     found = [line for block in blocks for line in enumerate(block.content.decode().split("\n"), block.first_line)]
     assert [line for line in found if line[1]] == [line for line in enumerate(text.split("\n"), 1) if line[1]]
 
@@ -52,16 +143,52 @@ def test_line_numbers_do_not_depend_on_the_block_size(text, block_bytes):
 def test_damage_anywhere_in_an_archive_never_fails_the_task_or_passes_a_garbled_line(method):
     sound = zipped({"a.csv": "header\n1,2\n3,4", "b.csv": "header\n5,6"}, method)
     for at in range(len(sound)):
-        assert list(tasks.decode_zip(sound[:at]))[-1].problem == tasks.UNREADABLE_ARCHIVE
+        assert blocks_of(sound[:at]) == [tasks.Block(is_damaged=True)]
         for bits in (1, 255):
-            *blocks, verdict = tasks.decode_zip(sound[:at] + bytes([sound[at] ^ bits]) + sound[at + 1 :])
-            assert verdict.problem or {block.content for block in blocks} <= {b"", b"header\n1,2\n3,4", b"header\n5,6"}
+            blocks = blocks_of(sound[:at] + bytes([sound[at] ^ bits]) + sound[at + 1 :])
+            is_sound = {block.content for block in blocks} <= {b"", b"header\n1,2\n3,4", b"header\n5,6"}
+            assert is_sound or any(block.is_damaged for block in blocks)
+
+
+def test_one_archive_is_inflated_by_many_tasks_and_one_damaged_member_voids_it(inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr(formats, "ARCHIVE_STRETCH", 100)
+    sound = zipped({f"{key}.csv": f"Header\nT{key},15-Jul-2024,1,1,1,1,1" for key in range(40)}, zipfile.ZIP_STORED)
+    deliver(tmp_path, landed("archives/NYSE_a.zip", sound))
+    assert len(set(values(formats.inflated(Wave(inbox, inbox.list_files())), "spark_partition_id()"))) > 1
+
+    deliver(tmp_path, landed("archives/NYSE_b.zip", sound.replace(b"T17,", b"X17,")))
+    records = read(feeds.ARCHIVES, inbox)
+    assert values(records.where("line_no > 0"), "member_no", "symbol") == [(key + 1, f"T{key}") for key in range(40)]
+    assert values(records.where("path LIKE '%b.zip'"), "member_no", "line_no", "reason") == [(0, 0, "unreadable_archive")]
+
+
+def test_a_member_is_fetched_without_the_rest_and_a_failing_store_is_not_taken_for_damage():
+    content = zipped({f"{key}.csv": random.Random(key).randbytes(50_000) for key in range(40)})
+
+    class Store:
+        fetched, is_down = 0, False
+
+        def size(self):
+            return len(content)
+
+        def read_at(self, count, start):
+            if self.is_down:
+                raise OSError("connection reset")
+            self.fetched += count
+            return content[start : start + count]
+
+    store = Store()
+    blocks = tasks.inflate(io.BufferedReader(tasks._RangedFile(store)), [8])
+    assert b"".join(block.content for block in blocks) == random.Random(7).randbytes(50_000)
+    assert store.fetched < len(content) / 20
+    store.is_down = True
+    with pytest.raises(tasks.StorageError):
+        tasks.directory_of(io.BufferedReader(tasks._RangedFile(store)))
 
 
-def test_xml_gives_numbered_elements_or_none_if_it_is_malformed(snapshot_of):
-    files = [landed(f"{number:02}", document) for number, document in enumerate([*MALFORMED_XML, *SOUND_XML])]
-    packed, xml = PackedLanding(snapshot_of(landing_files=files).read(LANDING_FILES)), Xml("E", ("A",))
-    lines = xml.lines(packed, packed.list_files()).withColumn("values", xml.values())
+def test_xml_gives_numbered_elements_or_none_if_it_is_malformed(inbox, tmp_path):
+    deliver(tmp_path, *(landed(f"{number:02}", text) for number, text in enumerate([*MALFORMED_XML, *SOUND_XML])))
+    lines = Xml("E", ("A",)).lines(Wave(inbox, inbox.list_files()))
     found = values(lines, "int(path)", "line_no", "problem", "if(line_no > 0, nullif(values[0], ''), NULL)")
     expected = [(number, 0, "malformed_xml", None) for number in range(len(MALFORMED_XML))]
     for number, texts in enumerate(SOUND_XML.values(), len(MALFORMED_XML)):

@@ -1,5 +1,6 @@
 """Streams give the batch result for rows in any order, across a stop and a replayed batch."""
 
+import json
 import random
 import time
 from datetime import datetime
@@ -9,13 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from closebook import Snapshot, Warehouse
+from closebook.plans.ingest import ingest_feed
 from closebook.queries import sql
 from closebook.queries.trial import ingested_bars
 from closebook.schema import BARS, DATA_FILES, LANDING_FILES
+from closebook.sources.arrivals import Arrivals
 from closebook.sources.feeds import DAILY_FILES
 from closebook.sources.landing import LandingFolder, PackedLanding
 from closebook.streaming import boards
-from closebook.streaming.ingest import catch_up, ingest_arrivals, ingest_new_files, keep_watching
+from closebook.streaming.ingest import catch_up, ingest_arrivals, ingest_new_files
 from closebook.streaming.runner import apply_once
 from tests.support.compare import assert_matches_sql, connect, values
 from tests.support.rows import deliver, exchange, landed, read_rows, staged
@@ -95,21 +98,42 @@ def test_files_that_land_newest_first_give_the_batch_result(spark, awkward_dir,
     deliver(root, *[file for file in files if file is not newest_nasdaq])
     catch_up(warehouse, folder)
 
-    assert warehouse.version.bookmarks["stream_ingest_daily"] == 1
+    batches = [(version.bookmarks["stream_ingest_daily"], bool(version.counts)) for version in warehouse.history(1)]
+    assert batches == [(0, False), (1, True), (2, True)]
     registered = values(warehouse.read(DATA_FILES).where("file_name LIKE 'daily files/%'"), "file_name")
     assert len(registered) == len(set(registered))
     statement = f"SELECT * EXCLUDE (bar_id) FROM ({sql.statement('ingest_daily_files')})"
     assert_matches_sql(ingested_bars(warehouse).drop("bar_id"), statement, awkward_dir)
 
 
-def test_the_sweep_knows_a_streamed_file_by_its_exact_time(spark, warehouse_of, tmp_path):
-    warehouse = warehouse_of(exchanges=[exchange(1, "NYSE")])
+def test_a_batch_ingest_knows_a_streamed_file_by_its_exact_time(spark, warehouse_of, tmp_path):
+    warehouse, folder = warehouse_of(exchanges=[exchange(1, "NYSE")]), LandingFolder(spark, str(tmp_path))
     (tmp_path / "daily files").mkdir()
     (tmp_path / "daily files" / "NYSE_1.csv").write_text("Header\nAAA,15-Jul-2024,1,1,1,1,1\n")
-    catch_up(warehouse, LandingFolder(spark, str(tmp_path)))
+    catch_up(warehouse, folder)
+    ingest_feed(warehouse, folder, DAILY_FILES)
     assert [bool(version.counts) for version in warehouse.history(after=1)] == [True, False]
 
 
+def test_the_stream_sends_what_is_new_delayed_rewritten_empty_or_hidden_and_remembers_no_path(tmp_path):
+    source = Arrivals(f"file://{tmp_path}", "in")
+    offsets = [source.initialOffset()]
+
+    def sent_after(*files):
+        deliver(tmp_path, *files)
+        offsets.append(json.loads(json.dumps(source.latestOffset())))
+        batches = (batch for partition in source.partitions(*offsets[-2:]) for batch in source.read(partition))
+        return sorted(path for batch in batches for path in batch["path"].to_pylist())
+
+    many = [f"in/a/b/c/{number:04}" for number in range(1000)]
+    assert sent_after() == []
+    assert sent_after(*(landed(path, "x", 5) for path in [*many, "in/old", "other/file"])) == [*many, "in/old"]
+    assert sent_after() == [] and offsets[-1] == offsets[-2] and len(json.dumps(offsets[-1])) < 200
+    assert sent_after(landed("in/a/b/_new", "", 6), landed("in/.x/y", "x")) == ["in/.x/y", "in/a/b/_new"]
+    assert sent_after(landed("in/delayed", "x", 1)) == ["in/delayed", "in/old"]
+    assert sent_after(landed("in/delayed", "y", 2)) == ["in/delayed", "in/old"]
+
+
 def test_a_packed_delivery_can_be_streamed_in_place(warehouse_of, snapshot_of):
     warehouse = warehouse_of(exchanges=[exchange(1, "NYSE")])
     inbox = snapshot_of(landing_files=[landed("daily files/NYSE_1.csv", "Header\nAAA,15-Jul-2024,1,1,1,7,1")])
@@ -121,7 +145,7 @@ def test_a_packed_delivery_can_be_streamed_in_place(warehouse_of, snapshot_of):
 def test_a_running_watch_takes_up_a_file_that_is_rewritten_in_place(spark, warehouse_of, tmp_path):
     warehouse = warehouse_of(exchanges=[exchange(1, "NYSE")])
     (folder := tmp_path / "landing" / "daily files" / "_held").mkdir(parents=True)
-    watch = keep_watching(warehouse, LandingFolder(spark, str(tmp_path / "landing")), DAILY_FILES, "1 second")
+    watch = ingest_new_files(warehouse, LandingFolder(spark, str(tmp_path / "landing")), DAILY_FILES, "1 second")
     try:
         for close in (1, 2):
             deliver(tmp_path, landed("draft", f"Header\nAAA,15-Jul-2024,1,1,1,{close},1", minute=close))
