@@ -1,6 +1,6 @@
 """Reports on companies. A company is all the listings that share a name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.text import company_key, normalized
@@ -13,8 +13,13 @@ def bar_count(bars: DataFrame) -> DataFrame:
     return bars.agg(F.count("*").alias("bar_count")).withColumn("formatted", F.format_number("bar_count", 0))
 
 
-def pool_summaries(summaries: DataFrame, key: str) -> DataFrame:
-    """Combine summaries of price histories into one per ``key``."""
+def single_summaries(bars: DataFrame) -> DataFrame:
+    """Each bar as the summary of a history that is one bar long."""
+    return bars.selectExpr("*", "1L AS bar_count", "trade_date AS first_date", "trade_date AS last_date")
+
+
+def pool_summaries(summaries: DataFrame, key: str | list[str], *totals: Column) -> DataFrame:
+    """Combine summaries of price histories into one per ``key``, beside any further ``totals``."""
     return summaries.groupBy(key).agg(
         F.sum("bar_count").alias("bar_count"),
         F.min("first_date").alias("first_date"),
@@ -22,6 +27,7 @@ def pool_summaries(summaries: DataFrame, key: str) -> DataFrame:
         F.min("low").alias("low"),
         F.max("high").alias("high"),
         F.sum("volume").alias("volume"),
+        *totals,
     )
 
 
@@ -30,16 +36,24 @@ def company_summary(bars: DataFrame, symbols: DataFrame) -> DataFrame:
 
     Bars are summed up per symbol first, so the join sees one row per symbol.
     """
-    single_bars = bars.selectExpr("*", "1L AS bar_count", "trade_date AS first_date", "trade_date AS last_date")
+    return pool_by_company(single_summaries(bars), symbols)
+
+
+def pool_by_company(summaries: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Combine summaries that have a ``symbol_id`` into one per company."""
     companies = symbols.select("symbol_id", company_key().alias("company"))
-    return pool_summaries(pool_summaries(single_bars, "symbol_id").join(companies, "symbol_id"), "company")
+    return pool_summaries(pool_summaries(summaries, "symbol_id").join(companies, "symbol_id"), "company")
+
+
+def listings_of(symbols: DataFrame, company: str) -> DataFrame:
+    return symbols.where(normalized("name") == normalized(F.lit(company)))
 
 
 def price_history(
     bars: DataFrame, symbols: DataFrame, sources: DataFrame, exchanges: DataFrame, company: str
 ) -> DataFrame:
     """Every bar of the listings named ``company``, with its exchange and source, in date order."""
-    listings = symbols.where(normalized("name") == normalized(F.lit(company)))
+    listings = listings_of(symbols, company)
     measures = ("open", "close", "high", "low", "volume")
     codes = exchanges.selectExpr("exchange_id", "code AS exchange_code")
     listed = listings.select("symbol_id", "exchange_id", "name").join(codes, "exchange_id")

@@ -15,6 +15,7 @@ from closebook.schema import (
     BARS,
     DATA_FILES,
     EXCHANGES,
+    MAX_FOLDER_LENGTH,
     MAX_TEXT_LENGTH,
     SOURCES,
     SYMBOLS,
@@ -114,7 +115,8 @@ def _constraints(table: Table) -> list[tuple[str, str, Column]]:
         if field.name == "file_name":
             constraints.append((field.name, "bad_name", ~is_valid_path(field.name)))
         elif field.dataType == TEXT and field.name not in table.long_texts:
-            constraints.append((field.name, "too_long", F.expr(f"length({field.name}) > {MAX_TEXT_LENGTH}")))
+            limit = MAX_FOLDER_LENGTH if field.name in table.folders else MAX_TEXT_LENGTH
+            constraints.append((field.name, "too_long", F.expr(f"length({field.name}) > {limit}")))
     return constraints
 
 

@@ -1,15 +1,15 @@
 """The stored trading calendar. Once it is published, loads and repairs keep it current in their own commits."""
 
-import hashlib
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from closebook.operators import trading_days
-from closebook.operators.relational import is_one_of_days
+from closebook.operators import deltas, trading_days
+from closebook.operators.skew import lookup
+from closebook.plans.editions import current_edition, mark_current
 from closebook.schema import BARS, SYMBOLS
+from closebook.scratch import materialize, materialize_observing
 from closebook.sources.change import Change
 from closebook.sources.versions import Tables
 from closebook.sources.warehouse import Warehouse
@@ -18,41 +18,33 @@ CALENDAR = "trading_calendar"
 
 
 def publish_calendar(warehouse: Warehouse) -> DataFrame:
-    """Store the exchanges' trading days as ``trading_calendar``."""
+    """Count the exchanges' trading days from all bars, and store them as ``trading_calendar``."""
     with warehouse.change("publish_calendar") as change:
-        _recount(change, None)
-    return warehouse.read(CALENDAR)
+        mark_current(change, CALENDAR)
+        return change.publish(CALENDAR, trading_days.trading_calendar(change.read(BARS), change.read(SYMBOLS)))
 
 
 def current_calendar(tables: Tables) -> DataFrame | None:
-    """The published calendar, unless a job that doesn't keep it has changed bars or symbols since."""
-    stamp = tables.version.bookmarks.get(CALENDAR)
-    return tables.read(CALENDAR) if stamp is not None and stamp == _stamp(tables) else None
+    """The published calendar, if there is one and it is up to date."""
+    return current_edition(tables, CALENDAR)
 
 
-@contextmanager
-def keeping_calendar(change: Change, all_days: bool = False) -> Iterator[set[date]]:
-    """Carry a current calendar across the block's writes.
+def adjust_calendar(change: Change, bar_changes: DataFrame, symbol_changes: DataFrame) -> None:
+    """Apply signed changes to the calendar.
 
-    Unless ``all_days`` may be affected, only those that the block adds to the yielded set are counted anew.
+    Bars are read only for symbols that moved, and for days on which a symbol gained or lost one. Corrected prices
+    and new names or descriptions read none.
     """
-    was_current, affected = current_calendar(change) is not None, set()
-    yield affected
-    if was_current and current_calendar(change) is None:
-        _recount(change, None if all_days else affected)
-
-
-def _recount(change: Change, days: Collection[date] | None) -> None:
-    if days is None:
-        change.publish(CALENDAR, trading_days.trading_calendar(change.read(BARS), change.read(SYMBOLS)))
-    elif days:
-        fresh = trading_days.symbols_per_day(change.read_days(BARS, days), change.read(SYMBOLS))
-        others = change.read(CALENDAR).where(f"NOT ({is_one_of_days(days)})").select(*fresh.columns)
-        change.publish(CALENDAR, trading_days.with_neighbouring_days(others.union(fresh)))
-    change.version.bookmarks[CALENDAR] = _stamp(change)
-
-
-def _stamp(tables: Tables) -> int:
-    """A number that changes with every write to bars or symbols."""
-    stored = [(segment.path, segment.dropped) for table in (BARS, SYMBOLS) for segment in tables.segments(table)]
-    return int.from_bytes(hashlib.sha256(repr(stored).encode()).digest()[:8])
+    ranges = f"collect_set({BARS.ranges.number})"
+    moved, of_moved = materialize_observing(deltas.moves(symbol_changes, F.col("exchange_id")), ranges=ranges)
+    net, of_net = materialize_observing(deltas.net_bars_per_day(bar_changes), ranges=ranges, days="collect_set(trade_date)")
+    if not of_moved["ranges"] and not of_net["ranges"]:
+        return
+    listings = change.read(SYMBOLS).selectExpr("symbol_id", "exchange_id AS was", "exchange_id AS now")
+    stayed = materialize(listings.join(net.select("symbol_id").subtract(moved.select("symbol_id")), "symbol_id"))
+    days = change.read_days(BARS, list(map(date.fromisoformat, of_net["days"])), ranges=of_net["ranges"])
+    histories = change.read(BARS, ranges=of_moved["ranges"])
+    bars = lookup(days, stayed, "symbol_id", "bar_id", "semi").union(
+        lookup(histories, moved, "symbol_id", "bar_id", "semi")
+    )
+    change.publish(CALENDAR, deltas.adjusted_calendar(change.read(CALENDAR), bars, net, stayed.union(moved)))

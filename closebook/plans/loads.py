@@ -1,12 +1,11 @@
 """Loads: merging a staged batch into the warehouse.
 
-A load reads only the stored bars of its batch's sources and days, and rewrites only the files that hold a
+A load reads only the stored bars of its batch's sources and days, and rewrites only the partitions that hold a
 corrected one. Loading a batch a second time leaves every table as it was.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from closebook.operators.relational import SourceDays, union_all
 from closebook.operators.screening import loadable
 from closebook.operators.skew import lookup
 from closebook.plans.admission import guard
-from closebook.plans.calendar import keeping_calendar
+from closebook.plans.upkeep import keeping_current
 from closebook.schema import (
     BARS,
     DATA_FILES,
@@ -80,7 +79,8 @@ class Load:
         if found["refused"]:
             unreported = unmatched(self.refused(screened), change.read(UNLOADED_ROWS), UNLOADED_ROWS.columns)
             change.log(UNLOADED_ROWS, unreported)
-        self.merge(change, batch, screened)
+        with keeping_current(change):
+            self.merge(change, batch, screened)
 
     def refused(self, screened: DataFrame) -> DataFrame:
         """The screened rows that load nothing, in the shape of ``unloaded_rows``."""
@@ -133,27 +133,25 @@ def _merge_prices(change: Change, batch: Batch, screened: DataFrame, rules: Pric
     by_sending = not batch.first_delivery and bool(change.segments(DELIVERIES))
     rows = bar_merge.with_sending(screened, change.read(DELIVERIES), "row_id") if by_sending else screened
     symbols = change.read(SYMBOLS)
-    with keeping_calendar(change) as affected_days:
-        unseen = bar_merge.new_symbols(symbols, screened, rules)
-        added = change.background.start(change.insert, SYMBOLS, unseen, _SYMBOL_ID_ORDER)
-        incoming, days = bar_merge.incoming_bars(symbols, rows, rules)
-        affected_days.update(*days.values())
-
-        stored = stored_bars(change, days, rules, by_sending)
-        matched = materialize(bar_merge.match_bars(stored, incoming, change.read(DATA_FILES), rules))
-        change.update(BARS, matched.where("action = 'updated'"))
-        inserts = bar_merge.new_bars(incoming, matched, added.result(), rules)
-        if rules.by_period_end:
-            _log_period_ends(change, incoming, affected_days)
-        if rules.add_bars:
-            change.insert(BARS, inserts, _BAR_ID_ORDER)
-
-
-def _log_period_ends(change: Change, incoming: DataFrame, days: set[date]) -> None:
+    unseen = bar_merge.new_symbols(symbols, screened, rules)
+    added = change.background.start(change.insert, SYMBOLS, unseen, _SYMBOL_ID_ORDER)
+    incoming, days = bar_merge.incoming_bars(symbols, rows, rules)
+
+    stored = stored_bars(change, days, rules, by_sending)
+    matched = materialize(bar_merge.match_bars(stored, incoming, change.read(DATA_FILES), rules))
+    change.update(BARS, matched.where("action = 'updated'"))
+    inserts = bar_merge.new_bars(incoming, matched, added.result(), rules)
+    if rules.by_period_end:
+        log_period_ends(change, incoming, days)
+    if rules.add_bars:
+        change.insert(BARS, inserts, _BAR_ID_ORDER)
+
+
+def log_period_ends(change: Change, incoming: DataFrame, days: SourceDays) -> None:
     """A bar doesn't tell which period it is. Later deliveries must know, to leave it if theirs ended earlier."""
     if change.segments(DELIVERIES):
         ends = incoming.select(*PERIOD_ENDS.columns).where("file_id IS NOT NULL")
-        change.append(PERIOD_ENDS, ends.subtract(change.read_days(PERIOD_ENDS, days)))
+        change.append(PERIOD_ENDS, ends.subtract(change.read_days(PERIOD_ENDS, set().union(*days.values()))))
 
 
 def _merge_histories(change: Change, batch: Batch, screened: DataFrame, rules: PriceRules) -> None:
@@ -174,17 +172,12 @@ def _merge_exchanges(change: Change, batch: Batch, screened: DataFrame) -> None:
 
 def _merge_symbol_lists(change: Change, batch: Batch, screened: DataFrame) -> None:
     merge = symbol_merge.merge_symbol_lists(change.read(SYMBOLS), loadable(screened), change.audit.user)
-    with keeping_calendar(change):
-        _write_merge(change, SYMBOLS, merge, _SYMBOL_ID_ORDER)
+    _write_merge(change, SYMBOLS, merge, _SYMBOL_ID_ORDER)
 
 
 def _merge_manual_lists(change: Change, batch: Batch, screened: DataFrame) -> None:
     merge = symbol_merge.merge_manual_lists(change.read(SYMBOLS), loadable(screened), change.read(DATA_FILES))
-    with keeping_calendar(change):
-        change.insert(SYMBOLS, merge.inserts, _SYMBOL_ID_ORDER)
-    # An update may move a symbol, with all its days, to another exchange.
-    with keeping_calendar(change, all_days=True):
-        change.update(SYMBOLS, materialize(merge.updates.select(*SYMBOLS.columns)))
+    _write_merge(change, SYMBOLS, merge, _SYMBOL_ID_ORDER)
 
 
 LOAD_EXCHANGES = Load("load_exchanges", STAGE_EXCHANGES, _by_files(screening.screen_exchange_lists), _merge_exchanges)
@@ -231,13 +224,7 @@ LOAD_CRYPTO_FILES = Load(
     partial(_merge_prices, rules=bar_merge.COIN_RULES),
 )
 
+PRICE_LOADS = (LOAD_EOD_DAILY, LOAD_TICKER_FILES, LOAD_CRYPTO)
 # One load per staging table, in dependency order.
-NIGHTLY_LOADS = (
-    LOAD_EXCHANGES,
-    LOAD_DAILY_SYMBOLS,
-    LOAD_MANUAL_SYMBOLS,
-    LOAD_EOD_DAILY,
-    LOAD_TICKER_FILES,
-    LOAD_CRYPTO,
-)
+NIGHTLY_LOADS = (LOAD_EXCHANGES, LOAD_DAILY_SYMBOLS, LOAD_MANUAL_SYMBOLS, *PRICE_LOADS)
 LOADS = (*NIGHTLY_LOADS, LOAD_EOD_BY_TICKER, REFRESH_TICKER_FILES)

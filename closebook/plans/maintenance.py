@@ -10,7 +10,7 @@ from closebook.filesystem import Location, decode_uri, escape_glob
 from closebook.operators import quality, repairs
 from closebook.operators.skew import lookup
 from closebook.operators.symbol_merge import backfilled_sources
-from closebook.plans.calendar import keeping_calendar
+from closebook.plans.upkeep import keeping_current
 from closebook.schema import BARS, DATA_FILES, DATA_TABLES, STAGE_MANUAL, STORED_TABLES, SYMBOLS, Table
 from closebook.scratch import materialize
 from closebook.sources.change import Change
@@ -44,7 +44,7 @@ def compact(
     """
     if years is not None and not table.order_in_year:
         raise ValueError(f"{table.name} is not stored by year.")
-    with warehouse.change(f"compact_{table.name}", audit) as change, keeping_calendar(change):
+    with warehouse.change(f"compact_{table.name}", audit) as change, keeping_current(change):
         before = _control_totals(change, table, years, "before")
         change.compact(table, years)
         totals = before.join(_control_totals(change, table, years, "after"), "trade_year", "full")
@@ -130,7 +130,7 @@ def repair_warehouse(warehouse: Warehouse, audit: Audit | None = None) -> Versio
 
 def _backfill_symbol_source(change: Change, manual_rows: DataFrame | None = None) -> None:
     lists = change.read(STAGE_MANUAL) if manual_rows is None else manual_rows
-    with keeping_calendar(change):
+    with keeping_current(change):
         change.update(SYMBOLS, materialize(backfilled_sources(change.read(SYMBOLS, located=True), lists)))
 
 
@@ -139,7 +139,7 @@ def _deduplicate_bars(change: Change) -> None:
     groups = change.publish(REPEATED_BARS, repairs.repeated_bar_groups(bars, change.read(DATA_FILES)))
     surplus = materialize(repairs.surplus_bars(bars, groups))
     change.append(Table(REMOVED_BARS, surplus.drop(STORED_IN).schema), surplus)
-    with keeping_calendar(change):
+    with keeping_current(change):
         change.delete(BARS, surplus)
 
 
@@ -147,7 +147,7 @@ def _merge_unknown_symbols(change: Change) -> None:
     decisions = change.publish(SYMBOL_MERGES, repairs.unknown_symbol_targets(change.read(SYMBOLS), change.read(BARS)))
     merged = decisions.where("target_id IS NOT NULL").select("symbol_id", "target_id")
     moved = lookup(change.read(BARS, located=True), merged, "symbol_id", spread_by="bar_id")
-    with keeping_calendar(change, all_days=True):
+    with keeping_current(change):
         change.update(BARS, materialize(moved.drop("symbol_id").withColumnRenamed("target_id", "symbol_id")))
         change.delete(SYMBOLS, merged)
 

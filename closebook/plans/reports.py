@@ -22,8 +22,10 @@ def top_movers(
 
 
 def price_history(warehouse: Warehouse, company: str) -> DataFrame:
-    """Every bar of one company, in date order."""
-    return companies.price_history(*[warehouse.read(table) for table in (BARS, SYMBOLS, SOURCES, EXCHANGES)], company)
+    """Every bar of one company, in date order. Only the partitions of its listings' id ranges are opened."""
+    symbols, sources, exchanges = map(warehouse.read, (SYMBOLS, SOURCES, EXCHANGES))
+    bars = warehouse.read(BARS, ranges=BARS.ranges.of(companies.listings_of(symbols, company)))
+    return companies.price_history(bars, symbols, sources, exchanges, company)
 
 
 def publish_series(warehouse: Warehouse) -> DataFrame:

@@ -130,10 +130,9 @@ def admit_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars after the three price loads, read back once their files are folded into clustered years."""
-    price_loads = (loads.LOAD_EOD_DAILY, loads.LOAD_TICKER_FILES, loads.LOAD_CRYPTO)
-    stages = [load.stage for load in price_loads]
+    stages = [load.stage for load in loads.PRICE_LOADS]
     warehouse = trial_warehouse(spark, data_dir, *stages, DATA_FILES, EXCHANGES, SYMBOLS, BARS)
-    for load in price_loads:
+    for load in loads.PRICE_LOADS:
         loads.run_load(warehouse, load)
     maintenance.compact(warehouse, BARS)
     bars = trial.with_listing(warehouse, trial.with_old_id(warehouse, BARS, warehouse.read(BARS)))

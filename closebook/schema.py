@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -24,7 +25,7 @@ DATE = DateType()
 TIME = TimestampNTZType()
 AMOUNT = DecimalType(38, 8)
 
-MAX_TEXT_LENGTH = 255
+MAX_TEXT_LENGTH, MAX_FOLDER_LENGTH = 255, 260
 
 PRICES = ("open", "high", "low", "close")
 MEASURES = (*PRICES, "volume", "open_int")
@@ -49,18 +50,38 @@ UNKNOWN_EXCHANGE = 0
 UNKNOWN_TYPE = 4
 
 
+@dataclass(frozen=True)
+class IdRanges:
+    """Fixed ranges of ``2 ** bits`` values of an id. A row's range depends on nothing else, so it never moves."""
+
+    column: str
+    bits: int
+
+    @property
+    def number(self) -> str:
+        """SQL for a row's range. Null ids share the first."""
+        return f"shiftright(coalesce({self.column}, 0L), {self.bits})"
+
+    def of(self, rows: DataFrame) -> set[int]:
+        """The ranges that some rows fall in."""
+        return {number for (number,) in rows.selectExpr(self.number).distinct().collect()}
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, columns and file layout.
 
-    With an ``order_in_year``, each year of ``trade_date`` lies in files of its own, sorted in that order.
-    Texts have at most ``MAX_TEXT_LENGTH`` characters, but for the ``long_texts``.
+    With an ``order_in_year``, each year of ``trade_date`` lies in files of its own, sorted in that order. With
+    ``ranges``, so does each range of an id. Texts have at most ``MAX_TEXT_LENGTH`` characters, but for the
+    ``long_texts`` and the ``folders``.
     """
 
     name: str
     schema: StructType
     order_in_year: tuple[str, ...] = ()
+    ranges: IdRanges | None = None
     long_texts: tuple[str, ...] = ()
+    folders: tuple[str, ...] = ()
 
     @property
     def refused(self) -> "Table":
@@ -111,6 +132,7 @@ SOURCES = Table(
         url=TEXT,
     ),
     long_texts=("description", "url"),
+    folders=("data_dir", "error_dir", "archive_dir"),
 )
 DATA_FILES = Table(
     "data_files",
@@ -122,6 +144,7 @@ DATA_FILES = Table(
         is_altered=FLAG,
         is_locked=FLAG,
     ),
+    ranges=IdRanges("file_id", 21),
 )
 SYMBOL_TYPES = Table(
     "symbol_types",
@@ -162,6 +185,7 @@ SYMBOLS = Table(
         name=TEXT,
         description=TEXT,
     ),
+    ranges=IdRanges("symbol_id", 20),
     long_texts=("description",),
 )
 BARS = Table(
@@ -179,6 +203,8 @@ BARS = Table(
     ),
     # The trailing id lets a symbol, file and day with very many bars span several files.
     order_in_year=("symbol_id", "file_id", "trade_date", "bar_id"),
+    # A year of these many symbols is a few million bars, however large the table grows.
+    ranges=IdRanges("symbol_id", 12),
 )
 
 STAGE_EOD = Table("stage_eod", _staged(required=_FULL_BAR, symbol=TEXT, trade_date=DATE, **_MEASURE_TYPES))
@@ -245,6 +271,40 @@ UNLOADED_ROWS = Table(
     "unloaded_rows",
     _columns(required=("load", "row_id", "reason"), load=TEXT, row_id=ID, source_id=ID, file_id=ID, reason=TEXT),
 )
+
+
+def _beside(name: str, table: Table, **types: DataType) -> Table:
+    return Table(name, StructType([*_columns(tuple(types), **types), *table.schema]))
+
+
+# What each commit did to bars and symbols: rows as they were, with sign -1, and as they became, with sign 1.
+# A commit's steps are numbered in their order.
+_CHANGE = {"version": LongType(), "step": IntegerType(), "job": TEXT, "action": TEXT, "sign": IntegerType()}
+BAR_CHANGES = _beside("bar_changes", BARS, **_CHANGE)
+SYMBOL_CHANGES = _beside("symbol_changes", SYMBOLS, **_CHANGE)
+CHANGE_LOGS = {BARS.name: BAR_CHANGES, SYMBOLS.name: SYMBOL_CHANGES}
+# Bars as they were before a withdrawal, or the back-out of a file, removed them or gave them other values.
+WITHDRAWN_BARS = _beside("withdrawn_bars", BARS, version=LongType(), outcome=TEXT)
+BACKED_OUT_BARS = _beside("backed_out_bars", BARS, version=LongType(), outcome=TEXT)
+RECALLED_FILES = Table("recalled_files", _stored(required=("file_id",), file_id=ID))
+HAND_CORRECTIONS = Table(
+    "hand_corrections",
+    _stored(
+        required=("bar_id", "file_id"),
+        bar_id=ID,
+        file_id=ID,
+        old_file_id=ID,
+        **{f"{side}_{name}": AMOUNT for side in ("old", "new") for name in MEASURES},
+    ),
+)
+# The published company summary, and the totals that it is pooled from.
+_TOTALS = {"bar_count": LongType(), "first_date": DATE, "last_date": DATE, "low": AMOUNT, "high": AMOUNT, "volume": AMOUNT}
+COMPANY_TOTALS = Table("company_totals", _columns(("company",), company=TEXT, **_TOTALS))
+YEARLY_TOTALS = Table(
+    "yearly_totals",
+    _columns(("symbol_id", "year"), symbol_id=ID, year=IntegerType(), **_TOTALS, volumes=LongType()),
+    ranges=IdRanges("symbol_id", 18),
+)
 # A landing folder packed into a table, one row per file.
 LANDING_FILES = Table(
     "landing_files",
@@ -257,4 +317,5 @@ STORED_TABLES = (SOURCES, DATA_FILES, SYMBOL_TYPES, EXCHANGES, SYMBOLS, BARS)
 STAGING_TABLES = (STAGE_EOD, STAGE_TICKER, STAGE_CRYPTO, STAGE_EXCHANGES, STAGE_SYMBOLS, STAGE_MANUAL)
 DATA_TABLES = (*STORED_TABLES, *STAGING_TABLES)
 _LOGS = (DELIVERIES, PERIOD_ENDS, QUARANTINE, UNLOADED_ROWS, *(stage.refused for stage in STAGING_TABLES))
-DECLARED_TABLES = {table.name: table for table in (*DATA_TABLES, *_LOGS)}
+_HISTORY = (BAR_CHANGES, SYMBOL_CHANGES, WITHDRAWN_BARS, BACKED_OUT_BARS, RECALLED_FILES, HAND_CORRECTIONS)
+DECLARED_TABLES = {table.name: table for table in (*DATA_TABLES, *_LOGS, *_HISTORY, COMPANY_TOTALS, YEARLY_TOTALS)}

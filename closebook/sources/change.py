@@ -1,11 +1,11 @@
 """Writes to several tables that are committed together."""
 
 import copy
-import posixpath
+import itertools
 import threading
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import replace
 from datetime import date
@@ -18,13 +18,14 @@ from closebook.background import Background
 from closebook.filesystem import decode_uri, read_parquet
 from closebook.operators.numbering import number_rows
 from closebook.operators.relational import join_matching_nulls, union_all
-from closebook.schema import DATA_TABLES, DECLARED_TABLES, Table
+from closebook.schema import CHANGE_LOGS, DATA_TABLES, DECLARED_TABLES, Table
 from closebook.scratch import observe
 from closebook.sources.versions import (
     ACTION_FOLDER,
     DELETED,
     INSERTED,
     KEPT,
+    RANGE_FOLDER,
     STORED_IN,
     UPDATED,
     YEAR_FOLDER,
@@ -34,12 +35,18 @@ from closebook.sources.versions import (
 )
 
 _ISSUED_IDS = ("file_id", "exchange_id", "symbol_id", "bar_id", "row_id")
+# Up to this many changed ids are broadcast, which lets their partitions be copied without a shuffle.
+_MAX_BROADCAST_IDS = 1_000_000
+
+# How the rows of a partitioned table are dealt to the tasks that write them.
+Arrangement = Callable[[Table, DataFrame], DataFrame]
 
 
 class Change(Tables):
     """The next version in the making.
 
-    Stored rows change in one way only: the files that hold them are written anew, and all others stay.
+    Stored rows change in one way only: the partitions that hold them are written anew, whole, and all others stay.
+    If the warehouse records its changes, inserts and changes by id also log the bars and symbols that they touch.
 
     Writes run in the background. Reading a table waits for this change's earlier writes to it, and sees them.
     Other steps may run in the ``background`` too, as long as no two of them write the same table.
@@ -54,6 +61,7 @@ class Change(Tables):
         self.background = background
         self._lock, self._ids_lock = threading.Lock(), threading.Lock()
         self._writing: dict[str, list[Future[list[Segment]]]] = {}
+        self._steps = itertools.count(1)
 
     def finish(self) -> Version:
         """Wait for all writes, raising the error of any that failed."""
@@ -73,8 +81,8 @@ class Change(Tables):
     def link(self, table: Table, path: str) -> None:
         """Add the Parquet file or folder at a fully qualified ``path`` to a table, where it lies."""
         self.declare(table)
-        if size := len(self._uris(table, path)):
-            self.version.segments[table.name].append(Segment(path, size))
+        if read_parquet(self.spark, table.schema, [path]).inputFiles():
+            self.version.segments[table.name].append(Segment(path))
 
     def last_id(self, column: str) -> int:
         """The highest id ever used or pointed to, so that a new row never inherits orphaned ones.
@@ -97,7 +105,7 @@ class Change(Tables):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are. Any new ids in them must come from ``reserve_ids``."""
-        self._write(table, {INSERTED: rows})
+        self._write(table, {INSERTED: rows}, _by_partition)
 
     def log(self, table: Table, rows: DataFrame) -> None:
         """Append rows that are spread thinly over many tasks, without leaving a tiny file for each."""
@@ -110,23 +118,31 @@ class Change(Tables):
         self.count(table, INSERTED, count)
         if count:
             self.append(table, numbered)
+            self._record(table, [(INSERTED, 1, numbered)])
         return numbered
 
     def update(self, table: Table, rows: DataFrame) -> None:
         """Put ``rows`` in place of those with the same ids. If they still have ``STORED_IN``, that saves a search."""
-        if files := self._locate(table, rows, UPDATED):
-            self._rewrite(table, files, rows.select(table.id_column), {UPDATED: rows})
+        self._change_by_id(table, {UPDATED: rows})
 
     def delete(self, table: Table, rows: DataFrame) -> None:
         """Leave the rows with these ids out of the table. If they still have ``STORED_IN``, that saves a search."""
-        if files := self._locate(table, rows, DELETED):
-            self._rewrite(table, files, rows.select(table.id_column), {})
+        self._change_by_id(table, {DELETED: rows})
+
+    def amend(self, table: Table, rows: DataFrame, removed: DataFrame) -> None:
+        """``update`` some rows and ``delete`` others, writing their partitions once."""
+        self._change_by_id(table, {UPDATED: rows, DELETED: removed})
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], days: Collection[date] | None = None) -> None:
         """Add ``rows``, in place of all stored rows that share a ``key`` with one of them and fall on ``days``."""
+        self.supersede(table, rows.select(*key), rows, days)
+
+    def supersede(self, table: Table, keys: DataFrame, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Add ``rows``, and take out all stored rows that have one of the ``keys`` and fall on ``days``."""
         stored = self.read(table, located=True) if days is None else self.read_days(table, days, located=True)
-        keys = rows.select(*key)
-        self._rewrite(table, _rows_per_file(join_matching_nulls(stored, keys, key, "semi")), keys, {UPDATED: rows})
+        taken = self._take_out(table, _rows_per_folder(join_matching_nulls(stored, keys, keys.columns, "semi")))
+        kept = join_matching_nulls(self._scan(table, taken), keys, keys.columns, "anti")
+        self._write(table, {KEPT: kept, UPDATED: rows} if taken else {UPDATED: rows}, _by_partition)
 
     def replace(self, table: Table, rows: DataFrame, year: int | None = None) -> None:
         """Make ``rows`` the table's whole content or, leaving other years' files alone, that of one ``year``."""
@@ -154,83 +170,95 @@ class Change(Tables):
     def compact(self, table: Table, years: Collection[int] | None = None) -> None:
         """Write the same rows afresh: all of them, or the segments that may hold one of ``years``."""
         rows = self._scan(table, self.segments(table, years))
-        self._write_afresh(table, {KEPT: rows if table.order_in_year else rows.hint("rebalance")}, years)
-
-    def _locate(self, table: Table, rows: DataFrame, action: str) -> Collection[str]:
-        """Count the stored rows that have the ids of ``rows`` under ``action``, and return their files."""
+        self._write_afresh(table, {KEPT: rows if _folders(table) else rows.hint("rebalance")}, years)
+
+    def _change_by_id(self, table: Table, parts: Mapping[str, DataFrame]) -> None:
+        folders = sum((self._locate(table, rows, action) for action, rows in parts.items()), Counter())
+        if not folders:
+            return
+        taken, are_few = self._take_out(table, folders), folders.total() <= _MAX_BROADCAST_IDS
+
+        def stored(how: str, *frames: DataFrame) -> DataFrame:
+            ids = union_all(rows.select(table.id_column) for rows in frames)
+            return self._scan(table, taken).join(F.broadcast(ids) if are_few else ids, table.id_column, how)
+
+        # Adopted files are in no order, and neither are rows that were shuffled to meet the ids.
+        keeps_order = are_few and all(segment.action for segment in taken)
+        self._write(table, {KEPT: stored("anti", *parts.values())}, _as_read if keeps_order else _clustered)
+        images = [(action, -1, stored("semi", rows)) for action, rows in parts.items()]
+        if UPDATED in parts:
+            self._write(table, {UPDATED: parts[UPDATED]}, _by_partition)
+            images.append((UPDATED, 1, parts[UPDATED]))
+        self._record(table, images)
+
+    def _locate(self, table: Table, rows: DataFrame, action: str) -> Counter[str]:
+        """Count the stored rows that have the ids of ``rows`` under ``action``, and by their folders."""
         if STORED_IN not in rows.columns:
             rows = self.read(table, located=True).join(rows.select(table.id_column), table.id_column, "semi")
-        files = _rows_per_file(rows)
-        self.count(table, action, sum(files.values()))
-        return files
-
-    def _rewrite(self, table: Table, files: Collection[str], keys: DataFrame, parts: Mapping[str, DataFrame]) -> None:
-        """Write ``parts``, and those rows of ``files`` that have none of the ``keys``, in place of the files.
+        folders = _rows_per_folder(rows)
+        self.count(table, action, folders.total())
+        return folders
+
+    def _record(self, table: Table, images: Iterable[tuple[str, int, DataFrame]]) -> None:
+        """Log one step's rows, each lot with its action and sign."""
+        if not self.version.records_changes or table.name not in CHANGE_LOGS:
+            return
+        step = f"{self.version.number} AS version", f"{next(self._steps)} AS step"
+        signed = union_all(
+            _as_stored(table, rows).selectExpr("*", *step, f"'{action}' AS action", f"{sign} AS sign")
+            for action, sign, rows in images
+        )
+        self.log(CHANGE_LOGS[table.name], signed.withColumn("job", F.lit(self.version.job)))
 
-        The warehouse's own files are copied without a shuffle. Adopted ones are in no order, and get clustered.
-        """
+    def _take_out(self, table: Table, folders: Collection[str]) -> list[Segment]:
+        """Unlist the partitions that lie in some folders, and return them. Adopted data count as one partition."""
         if table in DATA_TABLES:
             self._remember_ids()
-        if files:
-            self._drop_files(table, files)
-            paths = sorted(map(decode_uri, files))
-            kept = join_matching_nulls(read_parquet(self.spark, table.schema, paths), keys, keys.columns, "anti")
-            is_adopted = any(not path.startswith(self._absolute("data/")) for path in paths)
-            self._write(table, {KEPT: kept}, recluster=is_adopted)
-        self._write(table, parts)
-
-    def _drop_files(self, table: Table, files: Collection[str]) -> None:
         segments = {self._absolute(segment.path): segment for segment in self.segments(table)}
-        dropped = defaultdict(list)
-        for uri in sorted(files):
-            path = decode_uri(uri)
-            while path and path not in segments:
-                path = path.rpartition("/")[0]
-            if not path or segments[path].name_of(uri) in segments[path].dropped:
-                raise ValueError(f"{uri} is no longer part of {table.name}. Read the rows again.")
-            dropped[path].append(segments[path].name_of(uri))
-        thinned = (replace(segment, dropped=segment.dropped + dropped[path]) for path, segment in segments.items())
-        self.version.segments[table.name] = [segment for segment in thinned if len(segment.dropped) < segment.size]
+        taken = defaultdict(set)
+        for folder in map(decode_uri, folders):
+            path, _, number = folder.partition(f"/{RANGE_FOLDER}=")
+            if not folder.startswith(self._absolute("data/")) and not all(each.action for each in segments.values()):
+                taken |= {adopted: set() for adopted, segment in segments.items() if not segment.action}
+            elif path in segments and (not number or segments[path].has_range(int(number))):
+                taken[path].update([int(number)] if number else [])
+            else:
+                raise ValueError(f"{folder} is no longer part of {table.name}. Read the rows again.")
+        self.version.segments[table.name] = [
+            segment.within(segment.ranges - taken[path]) if path in taken else segment
+            for path, segment in segments.items()
+            if path not in taken or segment.ranges - taken[path]
+        ]
+        return [segments[path].within(ranges) for path, ranges in taken.items()]
 
     def _write_afresh(self, table: Table, parts: Mapping[str, DataFrame], years: Collection[int] | None) -> None:
         self._unlist(table, self.segments(table, years))
-        self._write(table, parts, recluster=True)
-
-    def _write(self, table: Table, parts: Mapping[str, DataFrame], recluster: bool = False) -> None:
-        """Write rows apart by action, so that correcting fresh rows later rewrites no old ones.
+        self._write(table, parts, _clustered)
 
-        A dated table's files are always sorted. Only ``recluster`` also shuffles, to give each file a range of its own.
-        """
+    def _write(self, table: Table, parts: Mapping[str, DataFrame], arrange: Arrangement) -> None:
+        """Write rows apart by action, so that correcting fresh rows later rewrites no old ones."""
         self.declare(table)
-        columns = [f"CAST(`{each.name}` AS {each.dataType.simpleString()}) AS `{each.name}`" for each in table.schema]
         for action, rows in parts.items():
-            write = self.background.start(self._save, table, rows.selectExpr(*columns), action, recluster)
+            write = self.background.start(self._save, table, _as_stored(table, rows), action, arrange)
             self._writing.setdefault(table.name, []).append(write)
 
-    def _save(self, table: Table, rows: DataFrame, action: str, recluster: bool) -> list[Segment]:
-        """Both kinds of table are written partitioned, so that no rows make no files."""
-        path = f"data/{table.name}/{uuid.uuid4().hex}"
-        if not table.order_in_year:
-            rows.withColumn(ACTION_FOLDER, F.lit(action)).write.partitionBy(ACTION_FOLDER).parquet(self._absolute(path))
-            return self._segments_at(table, path, action)
-
-        order = [YEAR_FOLDER, *table.order_in_year]
-        rows = rows.withColumn(YEAR_FOLDER, F.year("trade_date"))
-        source = "source_id" if "source_id" in table.columns else "NULL"
-        rows, bounds = observe(
-            rows.repartitionByRange(*order) if recluster else rows,
-            first="min(trade_date)",
-            last="max(trade_date)",
-            sources=f"collect_set(array({YEAR_FOLDER}, {source}))",
-        )
+    def _save(self, table: Table, rows: DataFrame, action: str, arrange: Arrangement) -> list[Segment]:
+        """Every table is written partitioned, so that no rows make no files. The write reports what it made."""
+        write, folders = f"data/{table.name}/{uuid.uuid4().hex}", _folders(table)
+        path = f"{write}/{ACTION_FOLDER}={action}"
+        if not folders:
+            rows, found = observe(rows.withColumn(ACTION_FOLDER, F.lit(action)), written="count(*)")
+            rows.write.partitionBy(ACTION_FOLDER).parquet(self._absolute(write))
+            return [Segment(path, action)] if found()["written"] else []
+
+        rows = arrange(table, rows.withColumns(folders))
+        facts = (YEAR_FOLDER, RANGE_FOLDER, "source_id", "trade_date")
+        year, number, source, day = (name if name in rows.columns else "int(NULL)" for name in facts)
+        parts = f"collect_set(array({year}, {number}, {source}))"
+        rows, found = observe(rows, parts=parts, first=f"min({day})", last=f"max({day})")
         # Given a constant partition column as well, Spark would replace this sort by its own.
-        writer = rows.sortWithinPartitions(*order).write.partitionBy(YEAR_FOLDER)
-        writer.parquet(self._absolute(f"{path}/{ACTION_FOLDER}={action}"))
-        return [_bounded(segment, **bounds()) for segment in self._segments_at(table, path, action)]
-
-    def _segments_at(self, table: Table, path: str, action: str) -> list[Segment]:
-        folders = Counter(posixpath.dirname(uri[uri.rindex(path) :]) for uri in self._uris(table, path))
-        return [Segment(folder, size, action) for folder, size in folders.items()]
+        rows.sortWithinPartitions(*_order(table)).write.partitionBy(*folders).parquet(self._absolute(path))
+        return _segments(Segment(path, action), **found())
 
     def _wait_for(self, name: str) -> None:
         for write in list(self._writing.get(name, [])):
@@ -257,12 +285,46 @@ class Change(Tables):
         return dict(zip(_ISSUED_IDS, union_all(ids).groupBy().max(*_ISSUED_IDS).first()))
 
 
-def _rows_per_file(located: DataFrame) -> dict[str, int]:
-    return dict(located.groupBy(STORED_IN).count().collect())
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"CAST(`{it.name}` AS {it.dataType.simpleString()}) AS `{it.name}`" for it in table.schema))
+
 
+def _folders(table: Table) -> dict[str, Column]:
+    by_year = {YEAR_FOLDER: F.year("trade_date")} if table.order_in_year else {}
+    return by_year | ({RANGE_FOLDER: F.expr(table.ranges.number)} if table.ranges else {})
 
-def _bounded(segment: Segment, first: str, last: str, sources: list[list[int | None]]) -> Segment:
-    """Give one year's segment its part of a whole write's dates, and of its pairs of year and source."""
-    year = int(segment.path.rpartition("=")[2])
-    own = [source_id for source_year, source_id in sources if source_year == year]
-    return replace(segment, first=max(first, f"{year:04}-01-01"), last=min(last, f"{year:04}-12-31"), sources=own)
+
+def _order(table: Table) -> list[str]:
+    return [*_folders(table), *(table.order_in_year or [table.ranges.column])]
+
+
+def _as_read(table: Table, rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _by_partition(table: Table, rows: DataFrame) -> DataFrame:
+    """Spare each task from writing a small file for every range. A crowded range is still split."""
+    return rows.hint("rebalance", *_folders(table)) if table.ranges else rows
+
+
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Give each file a stretch of the table's order to itself."""
+    return rows.repartitionByRange(*_order(table))
+
+
+def _rows_per_folder(located: DataFrame) -> Counter[str]:
+    folder = f"left({STORED_IN}, length({STORED_IN}) - length(substring_index({STORED_IN}, '/', -1)) - 1)"
+    return Counter(dict(located.groupBy(F.expr(folder)).count().collect()))
+
+
+def _segments(write: Segment, parts: list[list[int | None]], first: str | None, last: str | None) -> list[Segment]:
+    """A write's segment or, if dated, one for each year, from its triples of year, range and source."""
+    segments = []
+    for year in sorted({year for year, _, _ in parts}):
+        _, numbers, sources = map(set, zip(*(part for part in parts if part[0] == year)))
+        segment = write if None in numbers else write.with_ranges(numbers)
+        if year is not None:
+            days = {"first": max(first, f"{year:04}-01-01"), "last": min(last, f"{year:04}-12-31")}
+            segment = replace(segment, path=f"{write.path}/{YEAR_FOLDER}={year}", sources=list(sources), **days)
+        segments.append(segment)
+    return segments

@@ -1,8 +1,10 @@
 """Reading one version of a warehouse. See ``closebook.sources.warehouse`` for the layout on disk."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from bisect import bisect_right
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from closebook.operators.relational import SourceDays, on_days, on_source_days,
 from closebook.schema import DECLARED_TABLES, Table
 
 INSERTED, UPDATED, KEPT, DELETED = "inserted", "updated", "kept", "deleted"
-ACTION_FOLDER, YEAR_FOLDER = "row_action", "trade_year"
+ACTION_FOLDER, YEAR_FOLDER, RANGE_FOLDER = "row_action", "trade_year", "id_range"
 
 # The column that names the Parquet file in which a row is stored.
 STORED_IN = "stored_in"
@@ -21,19 +23,37 @@ STORED_IN = "stored_in"
 
 @dataclass(frozen=True)
 class Segment:
-    """A folder of ``size`` Parquet files that one write made or, if it has no ``action``, that was adopted.
+    """A folder of Parquet files that one write made or, if it has no ``action``, that was adopted.
 
     Its trade dates lie from ``first`` to ``last``, and its rows have one of ``sources``, unless that is None.
-    The ``dropped`` files were rewritten elsewhere and no longer count.
+    A partition is the whole folder or, if the table has id ranges, the subfolder of one range. ``runs`` then gives
+    the ranges that still count, as pairs of a first and a last.
     """
 
     path: str
-    size: int
     action: str | None = None
     first: str = str(date.min)
     last: str = str(date.max)
     sources: list[int | None] | None = None
-    dropped: list[str] = field(default_factory=list)
+    runs: list[list[int]] | None = None
+
+    @property
+    def ranges(self) -> set[int]:
+        return {number for first, last in self.runs or () for number in range(first, last + 1)}
+
+    @property
+    def partitions(self) -> list[str]:
+        if self.runs is None:
+            return [self.path]
+        return [f"{self.path}/{RANGE_FOLDER}={number}" for number in sorted(self.ranges)]
+
+    def with_ranges(self, numbers: Iterable[int]) -> "Segment":
+        runs = (list(run) for _, run in groupby(enumerate(sorted(numbers)), key=lambda pair: pair[1] - pair[0]))
+        return replace(self, runs=[[run[0][1], run[-1][1]] for run in runs])
+
+    def within(self, ranges: Collection[int] | None) -> "Segment":
+        """The part that may hold rows of some ``ranges``."""
+        return self if ranges is None or self.runs is None else self.with_ranges(self.ranges.intersection(ranges))
 
     def overlaps(self, first: date, last: date) -> bool:
         return self.first <= str(last) and str(first) <= self.last
@@ -44,13 +64,13 @@ class Segment:
     def has_any(self, days: Collection[date]) -> bool:
         return any(self.overlaps(day, day) for day in days)
 
+    def has_range(self, number: int) -> bool:
+        run = bisect_right(self.runs, number, key=lambda run: run[0])
+        return run > 0 and number <= self.runs[run - 1][1]
+
     def has_source(self, source_id: int | None) -> bool:
         return self.sources is None or source_id in self.sources
 
-    def name_of(self, uri: str) -> str:
-        """What ``dropped`` calls a file. Spark's own file names are unique, so the warehouse can be moved."""
-        return "/".join(uri.split("/")[-2:]) if self.action else uri
-
 
 @dataclass
 class Version:
@@ -66,11 +86,12 @@ class Version:
     adopted_ids: dict[str, int] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     bookmarks: dict[str, int] = field(default_factory=dict)
+    records_changes: bool = False
 
     @classmethod
     def from_dict(cls, fields: dict) -> "Version":
-        if "segments" not in fields:
-            raise ValueError("This warehouse was written by closebook 0.1. Export its tables with that version.")
+        if "records_changes" not in fields:
+            raise ValueError("This warehouse predates closebook 0.3. Export its tables with the version that wrote it.")
         segments = {name: [Segment(**each) for each in listed] for name, listed in fields["segments"].items()}
         return cls(**fields | {"segments": segments})
 
@@ -83,6 +104,7 @@ class Tables:
     """Read access to the tables of one version. A table is given by its declaration or its name.
 
     Reads that name dates or sources leave out the segments that can't hold them, and push a filter to the rest.
+    Reads that name id ``ranges`` leave out the other partitions; they may still return rows of other ranges.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: Version):
@@ -98,8 +120,7 @@ class Tables:
     def files(self, table: Table | str, years: Collection[int] | None = None) -> list[str]:
         """The paths of the segments' files, for inspection. Unlike a read, this gathers them all in a list."""
         table = self._describe(table)
-        listed = ((segment, self._uris(table, segment.path)) for segment in self.segments(table, years))
-        return [decode_uri(uri) for segment, uris in listed for uri in uris if not _is_dropped(segment, uri)]
+        return sorted(map(decode_uri, self._scan(table, self.segments(table, years)).inputFiles()))
 
     def date_span(self, table: Table) -> tuple[date, date] | None:
         """Two dates that all rows lie between, if that is known without reading any."""
@@ -109,10 +130,16 @@ class Tables:
         first, last = min(segment.first for segment in segments), max(segment.last for segment in segments)
         return date.fromisoformat(first), date.fromisoformat(last)
 
-    def read(self, table: Table | str, years: Collection[int] | None = None, located: bool = False) -> DataFrame:
+    def read(
+        self,
+        table: Table | str,
+        years: Collection[int] | None = None,
+        located: bool = False,
+        ranges: Collection[int] | None = None,
+    ) -> DataFrame:
         """The table's rows, or those of some ``years`` of ``trade_date``. If ``located``, with ``STORED_IN``."""
         table = self._describe(table)
-        rows = self._scan(table, self.segments(table, years), located)
+        rows = self._scan(table, [segment.within(ranges) for segment in self.segments(table, years)], located)
         return rows if years is None else rows.where(F.year("trade_date").isin(*years))
 
     def read_between(self, table: Table | str, first: date, last: date) -> DataFrame:
@@ -121,10 +148,12 @@ class Tables:
         rows = self._scan(table, [segment for segment in self.segments(table) if segment.overlaps(first, last)])
         return rows.where(f"trade_date BETWEEN DATE '{first}' AND DATE '{last}'")
 
-    def read_days(self, table: Table | str, days: Collection[date], located: bool = False) -> DataFrame:
+    def read_days(
+        self, table: Table | str, days: Collection[date], located: bool = False, ranges: Collection[int] | None = None
+    ) -> DataFrame:
         """The rows with one of the given ``trade_date`` values."""
         table = self._describe(table)
-        segments = [segment for segment in self.segments(table) if segment.has_any(days)]
+        segments = [segment.within(ranges) for segment in self.segments(table) if segment.has_any(days)]
         return on_days(self._scan(table, segments, located), days)
 
     def read_source_days(self, table: Table, wanted: SourceDays) -> DataFrame:
@@ -143,6 +172,11 @@ class Tables:
             by_action.setdefault(KEPT if segment.path in earlier else segment.action, []).append(segment)
         return union_all(self._scan(table, by_action[each]).withColumn("action", F.lit(each)) for each in by_action)
 
+    def read_added(self, table: Table, earlier: Collection[Segment]) -> DataFrame:
+        """The rows that were appended to a log since it had the ``earlier`` segments."""
+        known = {segment.path for segment in earlier}
+        return self._scan(table, [segment for segment in self.segments(table) if segment.path not in known])
+
     def _describe(self, table: Table | str) -> Table:
         if isinstance(table, Table):
             return table
@@ -155,17 +189,7 @@ class Tables:
     def _absolute(self, path: str) -> str:
         return path if "://" in path else f"{self.root}/{path}"
 
-    def _uris(self, table: Table, path: str) -> list[str]:
-        return sorted(read_parquet(self.spark, table.schema, [self._absolute(path)]).inputFiles())
-
     def _scan(self, table: Table, segments: Sequence[Segment], located: bool = False) -> DataFrame:
-        """Spark applies a filter on a file's path while it lists the folders, so dropped files stay unopened."""
-        rows = read_parquet(self.spark, table.schema, [self._absolute(segment.path) for segment in segments])
-        file = F.col("_metadata.file_path") if segments else F.lit("")
-        if dropped := [name for segment in segments for name in segment.dropped]:
-            rows = rows.where(~file.isin(dropped) & ~F.substring_index(file, "/", -2).isin(dropped))
-        return rows.withColumn(STORED_IN, file) if located else rows
-
-
-def _is_dropped(segment: Segment, uri: str) -> bool:
-    return decode_uri(segment.name_of(uri)) in map(decode_uri, segment.dropped)
+        paths = [self._absolute(path) for segment in segments for path in segment.partitions]
+        rows = read_parquet(self.spark, table.schema, paths)
+        return rows.withColumn(STORED_IN, F.col("_metadata.file_path") if paths else F.lit("")) if located else rows

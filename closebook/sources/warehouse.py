@@ -4,9 +4,9 @@ Spark writes every change into new folders. The change becomes visible when one
 the folders of every table, is renamed into place::
 
     <root>/versions/0000000007.json
-    <root>/data/<table>/<write>/row_action=<inserted|updated|kept>/[trade_year=<year>/]part-*.parquet
+    <root>/data/<table>/<write>/row_action=<inserted|updated|kept>/[trade_year=<y>/][id_range=<n>/]part-*.parquet
 
-A version names single files only where they were corrected, so its size follows the changes since the last
+A version names no file, and of the id ranges only unbroken runs, so its size follows the changes since the last
 compaction and not the size of the tables. No file is ever overwritten or removed, so a stopped run leaves the
 last version as it was, and a reader is never disturbed by a load. There must be one writer at a time.
 """
@@ -107,6 +107,11 @@ class Warehouse(Tables):
         with self.change(f"publish_{name}") as change:
             return change.publish(name, rows)
 
+    def record_changes(self) -> None:
+        """From now on, have each commit log the bars and symbols that it changes, before and after."""
+        with self.change("record_changes") as change:
+            change.version.records_changes = True
+
     def read_with_actions(self, table: Table) -> DataFrame:
         """The table with ``action``: whether the latest change inserted, updated or kept each row."""
         return self.read_changes(table, self.as_of(self.version.number - 1))

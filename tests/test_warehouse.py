@@ -1,4 +1,5 @@
 import random
+import re
 import shutil
 from datetime import date
 from itertools import pairwise
@@ -7,15 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from closebook import Warehouse
-from closebook.filesystem import decode_uri
-from closebook.plans import maintenance
+from closebook.plans import maintenance, reports
 from closebook.schema import BARS, SYMBOLS
 from closebook.scratch import materialize
 from closebook.sources.change import Change
-from closebook.sources.versions import STORED_IN
 from closebook.sources.warehouse import ConcurrentChangeError
 from tests.support.compare import contents, values
-from tests.support.rows import bar, symbol
+from tests.support.rows import bar, exchange, symbol
 
 YEARS = (2021, 2022, 2023)
 THREE_YEARS = [bar(index, index % 7, date(YEARS[index % 3], 1 + index % 11, 1), index) for index in range(1, 91)]
@@ -96,17 +95,47 @@ def test_replacing_a_year_keeps_the_other_years_of_an_adopted_file(warehouse_of)
     assert values(warehouse.read(BARS), "bar_id") == [(index,) for index in range(1, 91) if index % 3]
 
 
-def test_a_correction_rewrites_only_the_file_that_holds_it(many_partitions, stored):
-    files = set(stored.files(BARS))
-    [(holder,)] = values(stored.read(BARS, located=True).where("bar_id = 4"), STORED_IN)
-    with stored.change("correct") as change:
+def partitions_of(files):
+    return {tuple(map(int, re.search(r"trade_year=(\d+)/id_range=(-?\d+)", file).groups())) for file in files}
+
+
+@pytest.fixture
+def ranged(warehouse_of):
+    """Seven symbols, each in an id range of its own."""
+    ids = [(index - 1) << BARS.ranges.bits for index in range(7)]
+    warehouse = warehouse_of(
+        sources=[{"source_id": 3, "name": "Daily Files"}],
+        exchanges=[exchange(1, "NYSE")],
+        symbols=[symbol(key, "AAA", name=f"Company {index}") for index, key in enumerate(ids)],
+        bars=[row | {"symbol_id": ids[row["symbol_id"]]} for row in THREE_YEARS],
+    )
+    maintenance.store_bars(warehouse, warehouse.read(BARS))
+    return warehouse
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_a_correction_rewrites_only_its_partition(many_partitions, ranged, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("closebook.sources.change._MAX_BROADCAST_IDS", broadcast_ids)
+    files, outdated = set(ranged.files(BARS)), ranged.read(BARS, located=True).where("bar_id = 25")
+    with ranged.change("correct") as change:
         change.update(BARS, with_close(change, "bar_id = 4", -1))
-    assert files - set(stored.files(BARS)) == {decode_uri(holder)}
-    assert values(stored.read_with_actions(BARS).where("action != 'kept'"), "bar_id", "close") == [(4, -1)]
-    assert values(stored.read(BARS), "bar_id") == [(index,) for index in range(1, 91)]
+    assert partitions_of(files ^ set(ranged.files(BARS))) == {(2022, 3)}
+    assert values(ranged.read_with_actions(BARS).where("action != 'kept'"), "bar_id", "close") == [(4, -1)]
+    assert values(ranged.read(BARS), "bar_id") == [(index,) for index in range(1, 91)]
+    assert sorted(segment.runs for segment in ranged.segments(BARS, [2022])) == [[[-1, 2], [4, 5]], [[3, 3]], [[3, 3]]]
+
+    with pytest.raises(ValueError, match="Read the rows again"), ranged.change("late") as change:
+        change.delete(BARS, outdated)
+
+
+def test_a_price_history_opens_only_its_symbols_partitions(ranged):
+    history = reports.price_history(ranged, "company 5")
+    assert partitions_of(file for file in history.inputFiles() if "/bars/" in file) == {(year, 4) for year in YEARS}
+    assert values(history, "bar_id") == [(index,) for index in range(5, 91, 7)]
 
 
 def test_the_tables_need_none_of_the_superseded_files(spark, many_partitions, stored, tmp_path):
+    partition = {path.removeprefix("file://") for path in stored.files(BARS, [2022])}
     with stored.change("correct") as change:
         change.update(BARS, with_close(change, "bar_id = 4", -1))
     superseded = {path.removeprefix("file://") for path in maintenance.superseded_files(stored)}
@@ -115,7 +144,7 @@ def test_the_tables_need_none_of_the_superseded_files(spark, many_partitions, st
         return [name for name in names if f"{folder}/{name}" in superseded]
 
     copy = shutil.copytree(stored.root.removeprefix("file://"), tmp_path / "copy", ignore=is_superseded)
-    assert len(superseded) == 1 and contents(Warehouse.open(spark, copy)) == contents(stored)
+    assert superseded == partition and contents(Warehouse.open(spark, copy)) == contents(stored)
 
 
 def test_a_compaction_reports_its_files_and_commits_nothing_if_a_row_would_change(stored, monkeypatch):
