@@ -54,7 +54,7 @@ def as_of_join(targets: DataFrame, rows: DataFrame, key: Sequence[str], target_d
     """Each target beside its key's latest row on or before ``target_day``, or nulls if there is none.
 
     Both sides are sorted together instead of being paired. ``rows`` must have at most one row per key and
-    day, which is also what bounds the work for one key.
+    day, which is also what bounds the work for one key. For any other rows there is ``as_of.spread_as_of_join``.
     """
     found = other_columns(rows, key).alias("_found")
     timeline = rows.select(*key, F.col(row_day).alias("_day"), found).unionByName(

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.analytics.backtest import backtest_lists
 from closebook.functions.dates import Lookback
-from closebook.operators import companies, movers, trading_days
+from closebook.operators import as_of, companies, movers, trading_days
 from closebook.plans import calendar, routines
 from closebook.queries.trial import read_tables, trial_warehouse
-from closebook.schema import BARS, DATA_FILES, EXCHANGES, SOURCES, STAGE_EOD, SYMBOLS
+from closebook.schema import BARS, DATA_FILES, EXCHANGES, SOURCES, STAGE_CRYPTO, STAGE_EOD, SYMBOLS
 
 # The standing report: the 37 best NASDAQ tickers over six months, leaving out those priced below 2.
 EXCHANGE, COUNT, UNIT, INTERVAL, MIN_PRICE = "NASDAQ", 37, "M", 6, 2
 
+INTRADAY_LOOKBACKS = {"hour": "1 hour", "day": "24 hours", "six_months": "6 months"}
 BOARD_LOOKBACKS = {
     "1 day": Lookback("day", 1),
     "1 week": Lookback("week", 1),
@@ -108,3 +109,10 @@ def lookback_windows(
     return windows.join(exchanges, "exchange_id").select(
         "exchange_id", "unit", "amount", "code", "end_date", "target_date", "start_date"
     )
+
+
+def coin_intraday_growth(
+    spark: SparkSession, data_dir: str, lookbacks: Mapping[str, str] = INTRADAY_LOOKBACKS
+) -> DataFrame:
+    """The coin's growth at the end of each staged period, against the last price known each look-back earlier."""
+    return as_of.intraday_growth(*read_tables(spark, data_dir, STAGE_CRYPTO), lookbacks)
