@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators import near_names, reconcile
+from closebook.operators import near_names, price_matches, reconcile
 from closebook.plans import maintenance, reports
 from closebook.queries.trial import read_tables, trial_warehouse
 from closebook.schema import BARS, DATA_FILES, EXCHANGES, SOURCES, STAGE_MANUAL, STAGE_SYMBOLS, STAGE_TICKER, SYMBOLS
@@ -23,6 +23,11 @@ def unknown_exchange_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unknown_exchange_matches(*read_tables(spark, data_dir, SYMBOLS, EXCHANGES, SOURCES, DATA_FILES))
 
 
+def match_symbols_by_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol on the unknown exchange beside the real listings that have its closes, whatever their ticker."""
+    return price_matches.matching_histories(*read_tables(spark, data_dir, SYMBOLS, BARS))
+
+
 def symbols_without_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols whose lineage lacks a source."""
     return reconcile.symbols_without_source(*read_tables(spark, data_dir, SYMBOLS))
