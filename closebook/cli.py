@@ -15,8 +15,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.filesystem import read_parquet
-from closebook.plans import admission, calendar, catalog, ingest, loads, maintenance, reports, routines
+from closebook.filesystem import escape_glob, read_parquet
+from closebook.plans import (
+    admission,
+    amendments,
+    calendar,
+    catalog,
+    catalog_feeds,
+    ingest,
+    loads,
+    maintenance,
+    reports,
+    routines,
+    summary,
+    withdrawals,
+)
 from closebook.queries import all_queries
 from closebook.schema import DECLARED_TABLES, STAGING_TABLES
 from closebook.session import build_session
@@ -38,6 +51,7 @@ _REPAIRS = {
 }
 _PUBLICATIONS = {
     "calendar": calendar.publish_calendar,
+    "summary": summary.publish_summary,
     "series": reports.publish_series,
     "name-history": reports.publish_name_history,
     "proposed-types": reports.publish_proposed_types,
@@ -73,9 +87,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _add_source(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Add a source to the catalog."""
+    texts = ("name", "parent", "description", "url", "stage_table", "data_dir", "error_dir")
     request = warehouse.spark.createDataFrame(
-        [(1, args.id, args.name, args.parent, args.description, args.url)],
-        "request_id bigint, source_id bigint, name string, parent string, description string, url string",
+        [(1, args.id, *(getattr(args, name) for name in texts))],
+        f"request_id bigint, source_id bigint, {', '.join(f'{name} string' for name in texts)}",
     )
     return catalog.add_sources(warehouse, request).select("source_id", "parent_id", "name", "status")
 
@@ -95,6 +110,29 @@ def _restatements(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return ingest.find_restatements(warehouse, *(LandingFolder(warehouse.spark, root) for root in (args.old, args.new)))
 
 
+def _withdrawals(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Replace or remove the bars that a later delivery withdrew, and list those that had to be held."""
+    first, later = (LandingFolder(warehouse.spark, root) for root in (args.old, args.new))
+    return withdrawals.settle_withdrawals(warehouse, first, later)
+
+
+def _correct(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Correct bars by hand from a Parquet table of bar_id and the six measures, and list the refused requests."""
+    requests = warehouse.spark.read.parquet(escape_glob(args.requests))
+    return amendments.correct_bars(warehouse, requests, args.user).where("status = 'refused'")
+
+
+def _record_changes(warehouse: Warehouse, args: Namespace) -> None:
+    """Have every later commit log the bars and symbols that it changes, so that files can be backed out."""
+    warehouse.record_changes()
+
+
+def _back_out(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Undo what some files did to the bars, and list whether each was recalled or refused."""
+    files = warehouse.spark.createDataFrame([(file_id,) for file_id in args.file_id], "file_id bigint")
+    return amendments.back_out_files(warehouse, files)
+
+
 def _admit(warehouse: Warehouse, args: Namespace) -> None:
     """Stage the sound rows of some Parquet files, and quarantine the others with the reason."""
     stage = _STAGES[args.stage]
@@ -110,6 +148,12 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
         routines.ingest_all(warehouse, landing)
 
 
+def _ingest_catalog(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Ingest the new files of every source that the catalog gives a folder, and count what nothing loaded."""
+    findings = catalog_feeds.ingest_catalog(warehouse, LandingFolder(warehouse.spark, args.landing))
+    return findings.groupBy("finding", "source_id").count()
+
+
 def _stage(warehouse: Warehouse, args: Namespace) -> None:
     """Register and validate new files, and leave their records in the staging tables."""
     landing = LandingFolder(warehouse.spark, args.landing)
@@ -212,8 +256,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *positional: str) -> Callable[..., argparse.Action]:
-        summary = inspect.getdoc(run)
-        sub = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=summary, description=summary)
+        purpose = inspect.getdoc(run)
+        sub = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=purpose, description=purpose)
         sub.set_defaults(run=run)
         for name in positional:
             sub.add_argument(name)
@@ -236,6 +280,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_superseded, "warehouse")
     command(_close_books, "warehouse")("cutoff", type=date.fromisoformat)
     command(_restatements, "warehouse", "old", "new")
+    command(_withdrawals, "warehouse", "old", "new")
+    command(_ingest_catalog, "warehouse", "landing")
+    command(_correct, "warehouse", "requests", "user")
+    command(_record_changes, "warehouse")
+    command(_back_out, "warehouse")("file_id", type=int, nargs="+")
 
     add = command(_admit, "warehouse")
     add("stage", choices=_STAGES)
@@ -246,6 +295,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--parent", help="the parent source's name or id")
     add("--description")
     add("--url")
+    add("--stage-table", choices=_STAGES, help="what kind of files it delivers")
+    add("--data-dir", help="where they land, below the landing folder")
+    add("--error-dir", help="where their rejects go")
 
     add = command(_lock, "warehouse")
     add("condition", help="for example: file_name LIKE '%%_2021%%'")

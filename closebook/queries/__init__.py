@@ -9,14 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.queries import analytics, catalog, landing, loads, quality, reports, streams, symbols
+from closebook.queries import analytics, catalog, landing, loads, quality, reports, streams, symbols, upkeep
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of this package's modules, by name."""
     return {
         name: function
-        for module in (landing, loads, catalog, quality, symbols, reports, analytics, streams)
+        for module in (landing, loads, upkeep, catalog, quality, symbols, reports, analytics, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

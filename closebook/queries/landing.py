@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions import paths
-from closebook.functions.text import normalized
 from closebook.operators.skew import lookup
 from closebook.plans import ingest, routines
 from closebook.queries import trial
@@ -16,7 +15,6 @@ from closebook.schema import (
     EXCHANGES,
     LATER_FILES,
     LINEAGE,
-    MEASURES,
     SOURCES,
     SYMBOLS,
     Table,
@@ -143,7 +141,7 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = trial_landing(spark, data_dir, *feeds.FEEDS)
     [sources] = read_tables(spark, data_dir, SOURCES)
     warehouse = routines.rebuild_warehouse(spark, landing, scratch_path(spark, "warehouse"), sources)
-    return _built_bars(warehouse)
+    return trial.delivered_bars(warehouse, warehouse.read(BARS))
 
 
 def ingest_later_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,15 +153,7 @@ def ingest_later_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = routines.rebuild_warehouse(spark, landing, root, sources, refuse_long_paths=True)
     is_new = {name: F.col(name) > built.get(name, 0) for name in ("bar_id", "file_id")}
     action = F.when(is_new["bar_id"], INSERTED).when(is_new["file_id"], UPDATED).otherwise(KEPT)
-    return _built_bars(warehouse, "modified_at", action.alias("action"))
-
-
-def _built_bars(warehouse: Warehouse, *more: Column | str) -> DataFrame:
-    codes = warehouse.read(EXCHANGES).select("exchange_id", normalized("code").alias("exchange_code"))
-    listings = warehouse.read(SYMBOLS).select("symbol_id", "exchange_id", "symbol", "name")
-    listings = listings.join(codes, "exchange_id", "left")
-    bars = lookup(trial.after_ingest(warehouse, BARS), listings, "symbol_id", "bar_id", "left", warehouse.read(BARS))
-    return bars.select("source_id", "exchange_code", "symbol", "trade_date", "name", *MEASURES, "path", *more)
+    return trial.delivered_bars(warehouse, warehouse.read(BARS), "modified_at", action.alias("action"))
 
 
 def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.text import normalized
 from closebook.operators.skew import lookup
-from closebook.schema import BARS, DATA_FILES, DELIVERIES, LANDING_FILES, MEASURES, SYMBOLS, Table
+from closebook.schema import BARS, DATA_FILES, DELIVERIES, EXCHANGES, LANDING_FILES, MEASURES, SYMBOLS, Table
 from closebook.scratch import scratch_path
 from closebook.sources.feeds import Feed
 from closebook.sources.landing import PackedLanding, RestoredFolder
@@ -86,3 +87,14 @@ def with_listing(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
 def ingested_bars(warehouse: Warehouse) -> DataFrame:
     """Every bar after the trial's ingests, with its listing and what became of it."""
     return with_listing(warehouse, after_ingest(warehouse, BARS)).select(*BAR_COLUMNS, "path", "action")
+
+
+def delivered_bars(warehouse: Warehouse, bars: DataFrame, *more: Column | str) -> DataFrame:
+    """Bars that all came from landed files, by exchange code and ticker instead of ids, with their file's path."""
+    stored = warehouse.read(BARS)
+    files = warehouse.read(DELIVERIES).where("file_id IS NOT NULL").select("file_id", "path", "modified_at")
+    codes = warehouse.read(EXCHANGES).select("exchange_id", normalized("code").alias("exchange_code"))
+    listings = warehouse.read(SYMBOLS).select("symbol_id", "exchange_id", "symbol", "name")
+    bars = lookup(bars, files, "file_id", "bar_id", hot_in=stored)
+    bars = lookup(bars, listings.join(codes, "exchange_id", "left"), "symbol_id", "bar_id", "left", stored)
+    return bars.select("source_id", "exchange_code", "symbol", "trade_date", "name", *MEASURES, "path", *more)

@@ -1,6 +1,7 @@
 """The readers and loads, one row at a time in plain Python."""
 
 import io
+import math
 import re
 import zipfile
 import zlib
@@ -195,7 +196,34 @@ class Model:
         bars = [bar | listings.get(bar["symbol_id"], {}) for bar in self.bars]
         return [bar | {"exchange_code": codes.get(bar.get("exchange_id"))} for bar in bars]
 
-    def _lock(self, row):
+    def deduplicate(self):
+        ordered = sorted(self.bars, key=lambda bar: (bool(self.lock_of(bar)), bar.get("bar_id", math.inf)))
+        keyed = {(bar["source_id"], bar["symbol_id"], bar["trade_date"]): bar for bar in ordered}
+        self.bars = [bar for bar in keyed.values() if bar["symbol_id"] is not None]
+        self.bars += [bar for bar in ordered if bar["symbol_id"] is None]
+        return self
+
+    def merge_unknown_symbols(self):
+        def preference(bar):
+            return bar["source_id"] is not None, -(bar["source_id"] or 0), bar.get("bar_id", math.inf)
+
+        closes, listings, targets = defaultdict(dict), defaultdict(list), {}
+        for bar in sorted((bar for bar in self.bars if (bar["close"] or 0) > 0), key=preference):
+            closes[bar["symbol_id"]][bar["trade_date"]] = bar["close"]
+        for row in sorted(self.symbols, key=lambda row: row.get("old_symbol_id", math.inf)):
+            if row["exchange_id"] not in (0, None):
+                listings[norm(row["symbol"])].append(row["symbol_id"])
+        for row in (row for row in self.symbols if row["exchange_id"] == 0):
+            own, best = closes[row["symbol_id"]], 19
+            for listing in listings[norm(row["symbol"])]:
+                days = [10 * abs(own[day] - close) <= close for day, close in closes[listing].items() if day in own]
+                if sum(days) > best and 10 * sum(days) >= 9 * len(days):
+                    targets[row["symbol_id"]], best = listing, sum(days)
+        for bar in self.bars:
+            bar["symbol_id"] = targets.get(bar["symbol_id"], bar["symbol_id"])
+        return self
+
+    def lock_of(self, row):
         """True if the row's file is locked, False if it is unlocked, None if it isn't registered."""
         return self.files.get(row.get("file_id"), {}).get("is_locked")
 
@@ -217,7 +245,7 @@ class Model:
                 self.exchanges.append(
                     new | {"exchange_id": object(), "code": row["code"].strip(" "), "action": "inserted"}
                 )
-            elif not any(map(self._lock, matches)):
+            elif not any(map(self.lock_of, matches)):
                 for stored in matches:
                     stored.update(new, action="updated")
 
@@ -240,7 +268,7 @@ class Model:
             if not matches:
                 self._add_symbol(ticker, row["exchange_id"], row, text)
             for stored in matches:
-                if stored.get("description") not in (None, text) and not self._lock(stored):
+                if stored.get("description") not in (None, text) and not self.lock_of(stored):
                     stored.update(_pick(row, ["exchange_id", *LINEAGE]), description=text, action="updated")
 
     def _load_eod(self, rows):
@@ -281,5 +309,5 @@ class Model:
                 for bar in targets:
                     differs = any(bar[column] != new[column] for column in (*measures, "file_id"))
                     is_earlier = bar.get("turn") and new["turn"] and new["turn"] < bar["turn"]
-                    if self._lock(bar) is False and (differs or new["turn"] or not by_exchange) and not is_earlier:
+                    if self.lock_of(bar) is False and (differs or new["turn"] or not by_exchange) and not is_earlier:
                         bar.update(new, action="updated")
