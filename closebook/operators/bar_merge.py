@@ -3,6 +3,7 @@
 from collections import defaultdict
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from closebook.operators.relational import SourceDays, last_per_key, on_source_d
 from closebook.operators.screening import COIN_NAME, loadable
 from closebook.operators.skew import lookup
 from closebook.operators.symbol_merge import BY_LISTING, BY_TICKER, unseen_symbols, with_ticker
-from closebook.schema import AUDIT, BAR_KEY, MEASURES, PRICES
+from closebook.schema import AUDIT, BAR_KEY, BARS, MEASURES, PRICES
 from closebook.scratch import materialize, materialize_observing
 
 
@@ -62,6 +63,14 @@ STAGED_COIN_RULES = replace(COIN_RULES, symbol_from_any_row=True)
 _ACTIONS = ("inserted", "updated", "locked", "unchanged")
 
 
+class Incoming(NamedTuple):
+    """A batch's bars, with the sources, days and symbol ranges that are all that must be read of the stored ones."""
+
+    bars: DataFrame
+    days: SourceDays
+    ranges: list[int]
+
+
 def new_symbols(symbols: DataFrame, screened: DataFrame, rules: PriceRules) -> DataFrame:
     """The symbols that must be added before every row has a listing."""
     rows = screened if rules.symbol_from_any_row else loadable(screened)
@@ -74,20 +83,20 @@ def with_sending(rows: DataFrame, deliveries: DataFrame, spread_by: str) -> Data
     return lookup(rows, sendings, "file_id", spread_by, "left")
 
 
-def incoming_bars(symbols: DataFrame, screened: DataFrame, rules: PriceRules) -> tuple[DataFrame, SourceDays]:
-    """The winning row per source, listing and day, once per matching symbol or else with a null ``symbol_id``.
-
-    Beside them come their sources and days, which are all that has to be read of the stored bars.
-    """
+def incoming_bars(symbols: DataFrame, screened: DataFrame, rules: PriceRules) -> Incoming:
+    """The winning row per source, listing and day, once per matching symbol or else with a null ``symbol_id``."""
     key = ["source_id", *rules.listing_key, "trade_date"]
     order = [name for name in rules.precedence if name in screened.columns]
     winners = last_per_key(loadable(screened).selectExpr(*key, *order, *rules.written), key, order)
-    listed = _with_symbol_id(winners, symbols, rules)
-    incoming, found = materialize_observing(listed, pairs="collect_set(struct(source_id, trade_date))")
+    incoming, found = materialize_observing(
+        _with_symbol_id(winners, symbols, rules),
+        pairs="collect_set(struct(source_id, trade_date))",
+        ranges=f"collect_set({BARS.ranges.number})",
+    )
     days = defaultdict(set)
     for pair in found["pairs"]:
         days[pair["source_id"]].add(date.fromisoformat(pair["trade_date"]))
-    return incoming, days
+    return Incoming(incoming, days, found["ranges"])
 
 
 def _with_symbol_id(rows: DataFrame, symbols: DataFrame, rules: PriceRules) -> DataFrame:
@@ -127,7 +136,7 @@ def preview_actions(
     screened: DataFrame, symbols: DataFrame, bars: DataFrame, files: DataFrame, rules: PriceRules
 ) -> DataFrame:
     """What a load would do with each staged row, worked out by the load's own steps."""
-    incoming, days = incoming_bars(symbols, screened, rules)
+    incoming, days, _ = incoming_bars(symbols, screened, rules)
     stored = on_source_days(bars, days)
     matched = materialize(match_bars(stored, incoming, files, rules).select(*BAR_KEY, "row_id", "action"))
     added = unmatched(incoming, matched, BAR_KEY).selectExpr("row_id", "'inserted' AS action")

@@ -1,10 +1,10 @@
 """Loads: merging a staged batch into the warehouse.
 
-A load reads only the stored bars of its batch's sources and days, and rewrites only the partitions that hold a
-corrected one. Loading a batch a second time leaves every table as it was.
+A load reads only the stored bars of its batch's sources, days and symbol ranges, and rewrites only the partitions
+that hold a corrected one. Loading a batch a second time leaves every table as it was.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -107,9 +107,11 @@ def unloadable_rows(tables: Tables) -> DataFrame:
     return union_all(load.refused(rows) for load, rows in screened)
 
 
-def stored_bars(tables: Tables, days: SourceDays, rules: PriceRules, with_records: bool) -> DataFrame:
+def stored_bars(
+    tables: Tables, days: SourceDays, rules: PriceRules, with_records: bool, ranges: Collection[int] | None = None
+) -> DataFrame:
     """The bars that a batch may touch and, if wanted, the place of each one's record in the feed's order."""
-    bars = tables.read_source_days(BARS, days)
+    bars = tables.read_source_days(BARS, days, ranges)
     if with_records and rules.by_period_end:
         ends = tables.read_days(PERIOD_ENDS, set().union(*days.values()))
         ends = ends.groupBy("file_id", "trade_date").agg(F.max("end_ts").alias("end_ts"))
@@ -135,9 +137,9 @@ def _merge_prices(change: Change, batch: Batch, screened: DataFrame, rules: Pric
     symbols = change.read(SYMBOLS)
     unseen = bar_merge.new_symbols(symbols, screened, rules)
     added = change.background.start(change.insert, SYMBOLS, unseen, _SYMBOL_ID_ORDER)
-    incoming, days = bar_merge.incoming_bars(symbols, rows, rules)
+    incoming, days, ranges = bar_merge.incoming_bars(symbols, rows, rules)
 
-    stored = stored_bars(change, days, rules, by_sending)
+    stored = stored_bars(change, days, rules, by_sending, ranges)
     matched = materialize(bar_merge.match_bars(stored, incoming, change.read(DATA_FILES), rules))
     change.update(BARS, matched.where("action = 'updated'"))
     inserts = bar_merge.new_bars(incoming, matched, added.result(), rules)

@@ -25,6 +25,8 @@ from pyarrow import compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 
+from closebook.stores import connect, connect_to_folder
+
 # Tasks receive this module's code with the job, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -39,7 +41,6 @@ _LISTING = pa.schema(
     {"path": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
 )
 _ARROW_TYPES = {"int": "int32", "bigint": "int64", "boolean": "bool"}
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ROWS_PER_BATCH = 256
 _READ_AHEAD = 256 << 10
 _DAMAGED_ARCHIVE = (
@@ -53,7 +54,6 @@ _DAMAGED_ARCHIVE = (
     RuntimeError,
     ValueError,
 )
-_stores: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
 
 class StorageError(Exception):
@@ -79,7 +79,7 @@ def list_folders(batches: Iterable[pa.RecordBatch], root: str, recursive: bool)
 
 def walk(root: str, folders: Iterable[str], recursive: bool) -> Iterator[pa.RecordBatch]:
     """The entries of some folders below ``root``, one folder at a time. Times are in UTC."""
-    (filesystem, base), waiting = _connect(root), list(folders)
+    (filesystem, base), waiting = connect(root), list(folders)
     while waiting:
         found = filesystem.get_file_info(arrow_fs.FileSelector(f"{base}/{waiting.pop()}", allow_not_found=True))
         found = [entry for entry in found if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)]
@@ -96,7 +96,7 @@ def walk(root: str, folders: Iterable[str], recursive: bool) -> Iterator[pa.Reco
 
 def write_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Write packed files below ``root``. A repeated task writes the same bytes again."""
-    filesystem, base = _connect_to_folder(root)
+    filesystem, base = connect_to_folder(root)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             target = posixpath.normpath(f"{base}/{path}")
@@ -110,7 +110,7 @@ def write_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.Rec
 
 def write_stand_ins(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Copy each ``original``, a location or the bytes themselves, to a plainly named ``location`` in ``folder``."""
-    filesystem, base = _connect_to_folder(folder)
+    filesystem, base = connect_to_folder(folder)
 
     def copy(original: str | bytes) -> str:
         name = uuid.uuid4().hex
@@ -246,24 +246,6 @@ class _RangedFile(io.RawIOBase):
 
 @contextmanager
 def _open(location: str) -> Iterator[BinaryIO]:
-    filesystem, path = _connect(location)
+    filesystem, path = connect(location)
     with filesystem.open_input_file(path) as file:
         yield io.BufferedReader(_RangedFile(file), _READ_AHEAD)
-
-
-def _connect_to_folder(location: str) -> tuple[arrow_fs.FileSystem, str]:
-    filesystem, path = _connect(location)
-    if filesystem.get_file_info(path).type != arrow_fs.FileType.Directory:
-        raise FileNotFoundError(f"This executor doesn't see {location}. It must be on a file system that all share.")
-    return filesystem, path
-
-
-def _connect(location: str) -> tuple[arrow_fs.FileSystem, str]:
-    """A location's store, which a task connects to once, and its path there."""
-    scheme, _, rest = location.partition("://")
-    host, slash, path = rest.partition("/")
-    store = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
-    if store not in _stores:
-        _stores[store] = arrow_fs.FileSystem.from_uri(store)
-    filesystem, top = _stores[store]
-    return filesystem, top.rstrip("/") + slash + path

@@ -156,10 +156,10 @@ class Tables:
         segments = [segment.within(ranges) for segment in self.segments(table) if segment.has_any(days)]
         return on_days(self._scan(table, segments, located), days)
 
-    def read_source_days(self, table: Table, wanted: SourceDays) -> DataFrame:
+    def read_source_days(self, table: Table, wanted: SourceDays, ranges: Collection[int] | None = None) -> DataFrame:
         """The rows of each wanted source on its own days, with ``STORED_IN``."""
         segments = [
-            segment
+            segment.within(ranges)
             for segment in self.segments(table)
             if any(segment.has_source(source_id) and segment.has_any(days) for source_id, days in wanted.items())
         ]

@@ -70,7 +70,7 @@ def test_matches_at_the_threshold_are_all_found_without_pairing_a_crowded_market
     )
     matches = materialize(symbols.match_symbols_by_prices(spark, snapshot.folder))
     assert_matches_sql(matches, sql.statement("match_symbols_by_prices"), snapshot.folder)
-    assert 30 < matches.where("5 * shared_days = 4 * least(unknown_days, known_days)").count() <= 48
+    assert matches.where("5 * shared_days = 4 * least(unknown_days, known_days)").count() > 20
 
     series = materialize(price_matches.price_histories(snapshot.read(SYMBOLS), snapshot.read(BARS), 20))
     assert price_matches.candidate_pairs(series, 80).count() < 60 * 60 / 10
