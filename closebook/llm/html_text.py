@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from itertools import accumulate, zip_longest
 from typing import NamedTuple
 
@@ -17,13 +17,24 @@ _LINES = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
 _PREFORMATTED = ("listing", "pre", "textarea", "xmp")
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _INDENT, _COLUMN_GAP = "  ", 2
-
-# A longer cell pushes its own row aside instead of padding all the others. It is never cut.
-_MAX_COLUMN_WIDTH = 80
+# The HTML standard's limit for colspan.
 _MAX_SPAN = 1000
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+class Layout(NamedTuple):
+    """How much blank space the text may be given. No setting ever drops, cuts or joins words.
+
+    A cell wider than ``column_width`` pushes its own row aside instead of padding all others. Lists and quotes that
+    start beyond column ``indent`` keep their lines and markers but move no further right. A table that holds more
+    than ``nested_tables`` levels of tables is a page's frame, whose cells follow one another.
+    """
+
+    column_width: int = 80
+    indent: int = 240
+    nested_tables: int = 12
+
+
+def extract_text(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, the visible ``text`` of its ``html``, and ``n_chars``.
 
     Pages of any length and nesting are rendered whole, and broken markup is mended rather than refused. Null HTML
@@ -33,32 +44,52 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def rendered(pages: pa.Array) -> pa.Array:
-        return pa.array([render(page.as_py()) if page.is_valid else None for page in pages], pa.string())
+        return pa.array([render(page.as_py(), layout) if page.is_valid else None for page in pages], pa.string())
 
     return pages.select("page_id", rendered("html").alias("text")).withColumn("n_chars", F.length("text"))
 
 
-def render(html: str) -> str:
+def render(html: str, layout: Layout = Layout()) -> str:
     """The visible text of one page."""
-    return "\n".join(_lines_of(build_tree(html).children))
+    flow = _Flow(layout)
+    waiting = [flow.add_boxed(build_tree(html).children, "")]
+    while waiting:
+        if (inner := next(waiting[-1], None)) is None:
+            waiting.pop()
+        else:
+            waiting.append(inner)
+    return "\n".join(flow.lines)
+
+
+# Work that yields the work nested in it, to be finished first. Pages nest deeper than Python's calls may.
+Steps = Generator[Generator, None, None]
 
 
 class _Flow:
     """Lines being filled from left to right. Adjoining breaks between blocks merge into the largest."""
 
-    def __init__(self, preformatted: bool, in_list: bool):
-        self.preformatted, self._in_list = preformatted, in_list
-        self._lines: list[str] = []
-        self._line: list[str] = []
-        self._wants_blank_line = False
+    def __init__(self, layout: Layout):
+        self.lines: list[str] = []
+        self._layout, self._line = layout, []
+        self._preformatted = self._in_list = self._wants_blank_line = False
         self._numbering: _Numbering | None = None
-
-    def finish(self) -> list[str]:
+        # What every line of the current box starts with and, until it has one, what its first line does.
+        self._indent, self._opening = "", None
+
+    def add_boxed(self, children: list, marker: str) -> Steps:
+        """Content that hangs from a marker, and has no blank lines of its own before or after it."""
+        indent, opening = self._indent, self._opening
+        self._opening = (indent if opening is None else opening[: len(indent)]) + marker
+        self._indent += " " * len(marker) * (len(indent) < self._layout.indent)
+        yield self._add(children)
         self._break()
-        filled = [index for index, line in enumerate(self._lines) if line]
-        return self._lines[filled[0] : filled[-1] + 1] if filled else []
+        if self._opening is None:
+            while not self.lines[-1]:
+                self.lines.pop()
+            opening, self._wants_blank_line = None, False
+        self._indent, self._opening = indent, opening
 
-    def add(self, children: list) -> None:
+    def _add(self, children: list) -> Steps:
         for child in children:
             if isinstance(child, str):
                 self._write(child)
@@ -67,32 +98,45 @@ class _Flow:
             elif child.tag in _LINES:
                 spaced = child.tag in _SPACED and not (self._in_list and child.tag in LISTS)
                 self._break(spaced)
-                self._add_block(child)
+                yield self._add_block(child)
                 self._break(spaced)
             else:
-                self.add(child.children)
+                yield self._add(child.children)
 
-    def _add_block(self, block: Element) -> None:
-        if block.tag == "table":
-            self._emit(_table_lines(block))
+    def _add_block(self, block: Element) -> Steps:
+        outer = self._numbering, self._preformatted, self._in_list
+        if block.tag == "table" and block.nested_tables <= self._layout.nested_tables:
+            yield self._add_table(block)
         elif block.tag in ("li", "dd", "blockquote"):
             marker = _INDENT if block.tag != "li" else self._numbering.next(block) if self._numbering else "- "
-            lines = _lines_of(block.children, self.preformatted, self._in_list or block.tag == "li")
-            hanging = " " * len(marker)
-            self._emit([line and (hanging if index else marker) + line for index, line in enumerate(lines)])
+            self._numbering, self._in_list = None, self._in_list or block.tag == "li"
+            yield self.add_boxed(block.children, marker)
         else:
-            outer = self._numbering, self.preformatted
             if block.tag in LISTS:
                 self._numbering = _Numbering(block) if block.tag == "ol" else None
             if block.tag in _PREFORMATTED:
-                self.preformatted = True
+                self._preformatted = True
                 if block.children and isinstance(block.children[0], str):
                     block.children[0] = block.children[0].removeprefix("\n")
-            self.add(block.children)
-            self._numbering, self.preformatted = outer
+            yield self._add(block.children)
+        self._numbering, self._preformatted, self._in_list = outer
+
+    def _add_table(self, table: Element) -> Steps:
+        """What strayed into the table and its caption, then its rows. Each cell is a flow of its own."""
+        framed, heading = set(_elements(table, (*ROW_GROUPS, "tr"))), _Flow(self._layout)
+        yield heading.add_boxed([child for child in table.children if child not in framed], "")
+        rows = []
+        for row in _grid(table):
+            rows.append([])
+            for column, span, cell in row:
+                yield (flow := _Flow(self._layout)).add_boxed(cell.children, "")
+                if flow.lines:
+                    is_right_aligned = cell.attributes.get("align", "").lower() == "right"
+                    rows[-1].append(_Cell(column, span, flow.lines, is_right_aligned))
+        self._emit(heading.lines + _table_lines(rows, self._layout.column_width))
 
     def _write(self, text: str) -> None:
-        if self.preformatted:
+        if self._preformatted:
             *ended, text = text.split("\n")
             for line in ended:
                 self._line.append(line)
@@ -110,18 +154,14 @@ class _Flow:
     def _break(self, spaced: bool = False) -> None:
         if self._line:
             self._end_line()
-        self._wants_blank_line |= spaced
+        self._wants_blank_line |= spaced and self._opening is None
 
     def _emit(self, lines: list[str]) -> None:
-        if lines:
-            self._lines += [""] * bool(self._wants_blank_line and self._lines and self._lines[-1] and lines[0]) + lines
-            self._wants_blank_line = False
-
-
-def _lines_of(children: list, preformatted: bool = False, in_list: bool = False) -> list[str]:
-    flow = _Flow(preformatted, in_list)
-    flow.add(children)
-    return flow.finish()
+        for line in lines:
+            if line or self._opening is None:
+                self.lines += [""] * bool(self._wants_blank_line and self.lines and self.lines[-1] and line)
+                self.lines.append(line and (self._indent if self._opening is None else self._opening) + line)
+                self._opening, self._wants_blank_line = None, False
 
 
 def _integer(element: Element, name: str, default: int) -> int:
@@ -163,8 +203,8 @@ def _width(text: str) -> int:
     return sum(0 if unicodedata.combining(char) else 1 + (unicodedata.east_asian_width(char) in "WF") for char in text)
 
 
-def _grid(table: Element) -> Iterator[list[_Cell]]:
-    """Each row's cells, head first and foot last. A cell takes the first column that none from above reaches."""
+def _grid(table: Element) -> Iterator[list[tuple[int, int, Element]]]:
+    """Each row's cells, head first and foot last, with the first column that none from above reaches and a span."""
     groups = sorted(_elements(table, (*ROW_GROUPS, "tr")), key=lambda group: {"thead": 0, "tfoot": 2}.get(group.tag, 1))
     rows = [row for group in groups for row in ([group] if group.tag == "tr" else _elements(group, ("tr",)))]
     taken_until: dict[int, int] = {}
@@ -176,27 +216,20 @@ def _grid(table: Element) -> Iterator[list[_Cell]]:
             span, height = min(max(_integer(cell, "colspan", 1), 1), _MAX_SPAN), _integer(cell, "rowspan", 1)
             if height != 1:
                 taken_until |= dict.fromkeys(range(column, column + span), number + (height or len(rows)))
-            is_right_aligned = cell.attributes.get("align", "").lower() == "right"
-            cells.append(_Cell(column, span, _lines_of(cell.children), is_right_aligned))
+            cells.append((column, span, cell))
             column += span
         yield cells
 
 
-def _table_lines(table: Element) -> list[str]:
-    """What strayed into the table and its caption, then its rows with each column starting at one position."""
-    rows = [[cell for cell in row if cell.lines] for row in _grid(table)]
+def _table_lines(rows: list[list[_Cell]], column_width: int) -> list[str]:
+    """The rows' lines, with each column starting at one position."""
     cells = sorted((cell for row in rows for cell in row), key=lambda cell: cell.span)
     widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
     for cell in cells:
-        needed = min(max(map(_width, cell.lines)), _MAX_COLUMN_WIDTH) + _COLUMN_GAP
+        needed = min(max(map(_width, cell.lines)), column_width) + _COLUMN_GAP
         widths[cell.column + cell.span - 1] += max(needed - sum(widths[cell.column : cell.column + cell.span]), 0)
     starts = list(accumulate(widths, initial=0))
-
-    framed = set(_elements(table, (*ROW_GROUPS, "tr")))
-    lines = _lines_of([child for child in table.children if child not in framed])
-    for row in rows:
-        lines += [_aligned(row, texts, starts) for texts in zip_longest(*(cell.lines for cell in row))]
-    return lines
+    return [_aligned(row, texts, starts) for row in rows for texts in zip_longest(*(cell.lines for cell in row))]
 
 
 def _aligned(row: list[_Cell], texts: tuple[str | None, ...], starts: list[int]) -> str:

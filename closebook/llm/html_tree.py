@@ -1,13 +1,16 @@
 """Building the tree of what a page shows, from HTML as it is found on the web.
 
 End tags that the HTML standard implies are supplied, stray ones are ignored, and invisible elements never enter
-the tree. The work is linear in the page's length, whatever is left unclosed.
+the tree. The work is linear in the page's length, however deep it nests and whatever is left unclosed.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import pairwise
+
+from closebook.llm.html_style import HIDING, Context, Styles
 
 # Element classes of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -38,9 +41,6 @@ _IMPLIED_ENDS = {
     "rt": (("rp", "rt"), ("ruby",)),
 }
 
-# Like browsers, put anything deeper beside its parent. No text is lost, and rendering can't overflow the stack.
-_MAX_DEPTH = 100
-
 _MARKUP = re.compile(
     r"""< (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+ (?:"[^"]*+"|'[^']*+')?+ )*+) >?  # a tag
       | <!-- (?: -?> | .*? (?:--!?>|\Z) )  # a comment
@@ -49,18 +49,16 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
-_DISPLAY = re.compile(r"(?<![\w-])display\s*:\s*([\w-]+)")
-_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)")
 
 
 class Element:
-    """A rendered element. Its children are elements and strings."""
+    """An element whose children are elements and strings. A table knows how many levels of tables it holds."""
 
-    __slots__ = ("attributes", "children", "is_rendered", "is_visible", "tag")
+    __slots__ = ("attributes", "children", "context", "is_rendered", "is_visible", "nested_tables", "tag")
 
-    def __init__(self, tag: str, attributes: dict[str, str], is_rendered: bool = True, is_visible: bool = True):
-        self.tag, self.attributes, self.children = tag, attributes, []
-        self.is_rendered, self.is_visible = is_rendered, is_visible
+    def __init__(self, tag: str, attributes: dict[str, str], context: Context = Context()):
+        self.tag, self.attributes, self.context, self.children = tag, attributes, context, []
+        self.is_rendered, self.is_visible, self.nested_tables = True, True, 0
 
     def shows(self, child_tag: str | None) -> bool:
         """Whether a child element, or with None a text, can be seen. Closed details show only their summary."""
@@ -70,8 +68,13 @@ class Element:
 def build_tree(html: str) -> Element:
     """The root of a page's visible content."""
     tokens = list(_tokens(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")))
-    sheets = [text for (kind, tag, _), (_, _, text) in zip(tokens, tokens[1:]) if tag == "style" and kind == "start"]
-    builder = _TreeBuilder({selector for sheet in sheets for selector in _hidden_selectors(sheet)})
+    sheets, outermost = [], {"html": {}, "body": {}}
+    for (kind, tag, content), (_, _, following) in pairwise(tokens):
+        if kind == "start" and tag == "style":
+            sheets.append((_attributes(content).get("media", ""), following))
+        elif kind == "start" and tag in outermost:
+            outermost[tag].update(pair for pair in _attributes(content).items() if pair[0] not in outermost[tag])
+    builder = _TreeBuilder(Styles(sheets), outermost)
     for kind, tag, content in tokens:
         if kind == "text":
             builder.text(content)
@@ -79,7 +82,12 @@ def build_tree(html: str) -> Element:
             builder.start(tag, content)
         else:
             builder.end(tag)
-    return builder.root
+    return builder.finish()
+
+
+def _attributes(text: str) -> dict[str, str]:
+    pairs = _ATTRIBUTE.findall(text)
+    return {name.lower(): double or single or bare for name, double, single, bare in reversed(pairs)}
 
 
 def _decoded(text: str) -> str:
@@ -104,24 +112,17 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     yield "text", "", _decoded(html[position:])
 
 
-def _hidden_selectors(sheet: str) -> set[str]:
-    """The selectors whose last word on display, outside of media queries and the like, is ``none``."""
-    hidden, depth, selectors = set(), 0, set()
-    for text, brace in re.findall(r"([^{}]*+)([{}]|\Z)", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", sheet)):
-        if brace == "{" and depth == 0:
-            selectors = {selector.strip() for selector in text.rpartition(";")[2].split(",")}
-        elif brace == "}" and depth == 1 and (displays := _DISPLAY.findall(text.lower())):
-            (hidden.update if displays[-1] == "none" else hidden.difference_update)(selectors)
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return hidden
-
-
 class _TreeBuilder:
-    def __init__(self, hidden_selectors: set[str]):
-        self.root = Element("body", {})
-        self._hidden_selectors = hidden_selectors
-        self._open = [self.root]
+    def __init__(self, styles: Styles, outermost: dict[str, dict[str, str]]):
+        self._styles = styles
+        self._open = [Element("", {})]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
+        for tag, attributes in outermost.items():
+            self._push(tag, attributes)
+
+    def finish(self) -> Element:
+        self._close_from(1)
+        return self._open[0]
 
     def text(self, text: str) -> None:
         parent = self._open[-1]
@@ -131,14 +132,15 @@ class _TreeBuilder:
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in ("html", "head", "body", "colgroup") or tag in _TABLE_PARTS and not self._enter_table(tag):
             return
+        if tag == "a":
+            self.end(tag)
         if tag in _IMPLIED_ENDS:
             self._close_within(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             self._close_within(("p",), _SCOPE)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
             self._close_from(len(self._open) - 1)
-        pairs = _ATTRIBUTE.findall(attribute_text)
-        self._push(tag, {name.lower(): double or single or bare for name, double, single, bare in reversed(pairs)})
+        self._push(tag, _attributes(attribute_text))
         if tag in _VOID or attribute_text.endswith("/") and self._innermost(("math", "svg")):
             self._close_from(len(self._open) - 1)
 
@@ -152,13 +154,14 @@ class _TreeBuilder:
             if not self._close_within(HEADINGS if tag in HEADINGS else (tag,), shields) and tag == "p":
                 self.start(tag, "")
                 self.end(tag)
-        elif depth := self._innermost((tag,)):
+        elif tag not in ("html", "body") and (depth := self._innermost((tag,))):
             self._end_inline(depth)
 
     def _end_inline(self, depth: int) -> None:
         """A block that began inside an inline element outlasts it, unless that element hides it."""
-        element, inside = self._open[depth], self._open[depth + 1 : depth + _MAX_DEPTH]
-        if not (element.is_rendered and element.is_visible) or not any(child.tag in BLOCKS for child in inside):
+        element = self._open[depth]
+        holds_block = depth < len(self._open) - 1 and self._innermost(BLOCKS) > depth
+        if not (holds_block and element.is_rendered and element.is_visible):
             self._close_within((element.tag,), () if element.tag == "template" else _SCOPE)
 
     def _enter_table(self, tag: str) -> bool:
@@ -173,29 +176,27 @@ class _TreeBuilder:
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
-        element = Element(tag, attributes, parent.shows(tag) and self._is_displayed(tag, attributes), parent.is_visible)
-        if "style" in attributes and (values := _VISIBILITY.findall(attributes["style"].lower())):
-            element.is_visible = values[-1] == "visible"
+        style, context = self._styles.of(tag, attributes, parent.context)
+        element, visibility = Element(tag, attributes, context), style.get("visibility", "inherit")
+        element.is_rendered = parent.shows(tag) and self._is_displayed(tag, attributes, style.get("display"))
+        is_inherited = visibility in ("inherit", "unset", "revert")
+        element.is_visible = parent.is_visible if is_inherited else visibility not in HIDING["visibility"]
         if element.is_rendered:
             self._children(parent, tag in _TABLE_PARTS).append(element)
         self._depths[tag].append(len(self._open))
         self._open.append(element)
 
-    def _is_displayed(self, tag: str, attributes: dict[str, str]) -> bool:
+    def _is_displayed(self, tag: str, attributes: dict[str, str], display: str | None) -> bool:
         if tag in _UNRENDERED or tag in ("defs", "desc", "metadata") and self._innermost(("svg",)):
             return False
-        if "style" in attributes and (values := _DISPLAY.findall(attributes["style"].lower())):
-            return values[-1] != "none"
-        if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
-            return False
-        return not self._hidden_selectors or self._hidden_selectors.isdisjoint(_simple_selectors(tag, attributes))
+        if display:
+            return display not in HIDING["display"]
+        return "hidden" not in attributes and (tag != "dialog" or "open" in attributes)
 
     def _children(self, parent: Element, is_table_part: bool) -> list:
         """Where new content goes. What stands in a table but in no cell is gathered directly under the table."""
-        if len(self._open) > _MAX_DEPTH:
-            parent, is_table_part = self._open[_MAX_DEPTH], False
         if parent.tag in _TABLE_FRAME and not is_table_part:
-            parent = next(element for element in self._open[_MAX_DEPTH::-1] if element.tag == "table")
+            parent = self._open[self._depths["table"][-1]]
         return parent.children
 
     def _innermost(self, tags) -> int:
@@ -211,9 +212,8 @@ class _TreeBuilder:
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._depths[self._open.pop().tag].pop()
-
-
-def _simple_selectors(tag: str, attributes: dict[str, str]) -> list[str]:
-    marks = [f".{name}" for name in attributes.get("class", "").split()] + [f"#{attributes.get('id', '')}"]
-    return [tag, *marks, *(tag + mark for mark in marks)]
+            closed = self._open.pop()
+            (depths := self._depths[closed.tag]).pop()
+            if closed.tag == "table" and depths:
+                outer = self._open[depths[-1]]
+                outer.nested_tables = max(outer.nested_tables, closed.nested_tables + 1)

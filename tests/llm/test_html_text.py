@@ -1,14 +1,16 @@
 """All pages here, sound and broken, are made up for the tests."""
 
+import random
 import re
 from html import unescape
+from itertools import zip_longest
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from closebook.llm import queries
-from closebook.llm.html_text import extract_text, render
+from closebook.llm.html_text import Layout, extract_text, render
 from tests.llm.corpus import with_clashing_columns
 from tests.support.compare import values
 from tests.support.rows import read_rows
@@ -40,6 +42,23 @@ VISIBILITY = {
     "<style>@media print {.z {display:none}}</style><p class=z>a": "a",
     "<svg><title>a</title><path/><text>b</text></svg><span aria-hidden=true>c</span><noscript>d</noscript>": "bc",
 }
+CASCADE = {
+    "<style>.tab{display:none}.tab.active{display:block}</style><div class=tab>a</div><div class='tab active'>b": "b",
+    "<style>p.show{display:block} p{display:none}</style><p>a<p class=show>b": "b",
+    "<style>#x{display:none} p.a.b{display:block}</style><p id=x class='a b'>a<p>b": "b",
+    "<style>i{display:none}</style><i style=display:inline>a": "a",
+    "<style>p{display:none!important}</style><p style=display:block>a": "",
+    "<style media=print>p{display:none}</style><style media='print, screen'>i{display:none}</style><p>a<i>b": "a",
+    "<style>@media not print{i{display:none}} @media (max-width:9em){b{display:none}}</style><i>a</i><b>b": "b",
+    "<style>.a .b{display:none}</style><p class=a><i><b class=b>a</b></i><p class=b>b": "b",
+    "<style>p>b{display:none}</style><p><i><b>a</b></i><b>b": "a",
+    "<style>.v{visibility:hidden} [lang='x']{visibility:visible}</style><p class=v>a<b lang=x>b</b><i lang=y>c": "b",
+    "<style>ul{display:none} p:hover+ul{display:block}</style><p>a<ul><li>b": "a\n\n- b",
+    "<style>p:not(.x), i::after{display:none}</style><p>a<i>b": "ab",
+    "<style>a{content:'}'} .js i{display:none}</style><html class=js></html>a<i>b": "a",
+    "<body hidden>a</body>b": "",
+    "<a hidden>a<a>b": "b",
+}
 LISTS = {
     "<ul><li>a<ul><li>b<br>c<li>d</ul><li>e</ul>f": "- a\n  - b\n    c\n  - d\n- e\n\nf",
     "<ol start=9><li>a<li>b<br>c<li value=3>d<li hidden>e<li>f": "9. a\n10. b\n    c\n3. d\n4. f",
@@ -55,9 +74,67 @@ TABLES = {
 }
 
 
-@pytest.mark.parametrize(("html", "text"), (SPACING | IMPLIED_TAGS | VISIBILITY | LISTS | TABLES).items())
+@pytest.mark.parametrize(("html", "text"), (SPACING | IMPLIED_TAGS | VISIBILITY | CASCADE | LISTS | TABLES).items())
 def test_rendering(html, text):
     assert render(html) == text
+    assert render("<font><a>" * 1500 + html) == text
+
+
+def random_block(chance, depth, in_list=False):
+    """A block's HTML, in which end tags may be left implied, its lines, and whether blank lines set it off."""
+    kind = chance.choice(["p", "div", "hidden", "ul", "ol", "blockquote", "table"][: 7 if depth else 3])
+
+    def element(tag, html):
+        return f"<{tag}>{html}" + chance.choice(["", f"</{tag}>"])
+
+    def contents(is_item):
+        return [random_blocks(chance, depth - 1, is_item) for _ in range(2)]
+
+    if kind in ("p", "div"):
+        first, second = ("w" * chance.randint(1, 4) for _ in range(2))
+        html = f" {first}\n<b> {second}</b><i class=off>x</i>"
+        html = element("p", html) if kind == "p" else f"<div class='off on'>{html}</div>"
+        return html, [f"{first} {second}"], kind == "p"
+    if kind == "hidden":
+        return f"<div {chance.choice(['hidden', 'class=off', 'style=display:none'])}><p>x</div>", [], False
+    if kind == "blockquote":
+        html, lines = random_blocks(chance, depth - 1, in_list)
+        return f"<blockquote>{html}</blockquote>", [line and f"  {line}" for line in lines], True
+    if kind == "table":
+        rows = [contents(False) for _ in range(2)]
+        width = max(len(line) for (_, left), _ in rows for line in left)
+        pairs = (pair for (_, left), (_, right) in rows for pair in zip_longest(left, right, fillvalue=""))
+        html = "".join(element("tr", "".join(element("td", cell) for cell, _ in row)) for row in rows)
+        return f"<table>{html}</table>", [f"{left:{width}}  {right}".rstrip() for left, right in pairs], True
+    items, lines = contents(True), []
+    for marker, (_, (first, *others)) in zip(["- "] * 2 if kind == "ul" else ["1. ", "2. "], items):
+        lines += [marker + first, *(line and " " * len(marker) + line for line in others)]
+    return f"<{kind}>{''.join(element('li', html) for html, _ in items)}</{kind}>", lines, not in_list
+
+
+def random_blocks(chance, depth, in_list=False):
+    html, lines, was_spaced = "", [], False
+    while not lines or chance.random() < 0.4:
+        more_html, more_lines, is_spaced = random_block(chance, depth, in_list)
+        html += more_html
+        if more_lines:
+            lines += [""] * bool(lines and (was_spaced or is_spaced)) + more_lines
+            was_spaced = is_spaced
+    return html, lines
+
+
+def test_random_pages_match_a_plain_recursive_layout():
+    for seed in range(400):
+        html, lines = random_blocks(random.Random(seed), depth=3)
+        sheet = "<style>.off.on {display: block} .off {display: none}</style>"
+        assert render(sheet + html, Layout(column_width=1000)) == "\n".join(lines), html
+
+
+@settings(deadline=None, database=None, max_examples=400, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.sampled_from([*"{}()[];:,>+*'\\ @", "p", ".a", "@media", "display:none", "visibility:x", "/*"])))
+def test_no_broken_sheet_hides_what_it_does_not_name(parts):
+    text = render(f"<style>{''.join(parts)}</style><p class=a>a</p><div>b</div>")
+    assert text.endswith("b") or "*" in parts
 
 
 TAGS = st.sampled_from("p div b a li ul ol dd table tr td th tbody caption h1 pre br option blockquote button".split())
