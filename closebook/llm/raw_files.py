@@ -1,21 +1,66 @@
-"""Writing binary formats through Spark's own file sink."""
+"""Folders of files in a binary format, which tasks write and name themselves.
 
-from pyspark.sql import DataFrame
+A task gives its files their final names once it has written them all, and one that is run again replaces them.
+What the tasks report becomes the folder's manifest, through Spark's commit protocol, and a marker comes last of all.
+So no machine has to visit every file, and a reader can tell a whole folder from one whose job was stopped.
+"""
+
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.filesystem import Location
+from closebook.filesystem import Location, escape_glob
+from closebook.stores import connect_to_folder
+
+# From a partition's rows to pieces of files, each with the number of its file. The numbers never fall.
+Encoder = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[int, bytes]]]
+
+_MANIFEST, _MANIFEST_COLUMNS, _COMPLETE = "manifest", "name string, length long", "_COMPLETE"
+# A task that is run again may need fewer files than it did before. Many more unlisted ones have another cause.
+_MAX_LEFTOVERS = 1000
+
+
+def write_raw_files(rows: DataFrame, folder: str, suffix: str, encode: Encoder) -> None:
+    """Write what ``encode`` makes of each partition to a new folder, which executors must reach by ``pyarrow.fs``."""
+    target = Location(rows.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(f"{folder} already exists.")
+    (target / _MANIFEST).make_folder()
+    location = str(target)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (filesystem, path), attempt, lengths = connect_to_folder(location), uuid.uuid4().hex, {}
+        for number, pieces in groupby(encode(batches), key=lambda piece: piece[0]):
+            name = f"part-{TaskContext.get().partitionId():06}-{number:04}{suffix}"
+            with filesystem.open_output_stream(f"{path}/.{name}.{attempt}", compression=None) as file:
+                lengths[name] = sum(file.write(piece) for _, piece in pieces)
+        for name, length in lengths.items():
+            filesystem.move(f"{path}/.{name}.{attempt}", f"{path}/{name}")
+            yield pa.record_batch({"name": [name], "length": [length]})
+
+    rows.mapInArrow(write, _MANIFEST_COLUMNS).hint("rebalance").write.parquet(str(target / _MANIFEST), mode="append")
+    (target / _COMPLETE).create_text("")
 
 
-def write_raw_files(records: DataFrame, folder: str, terminator: str, suffix: str, records_per_file: int = 0) -> None:
-    """Write the binary column ``record`` to a new folder, with ``terminator`` after each record.
+def read_raw_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``path`` and ``content`` of the files below a folder whose names fit ``pattern``.
 
-    Each partition is one file or, given ``records_per_file``, starts a new one after that many records. The text
-    sink copies bytes unchanged. Going through it, the files reach any store that Spark can write to, and its
-    commit protocol discards whatever failed or repeated tasks wrote.
+    If the folder has a manifest, only the listed files count, and ValueError is raised unless all are there in full.
     """
-    writer = records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", records_per_file)
-    writer.text(folder, compression="none", lineSep=terminator)
-    target = Location(records.sparkSession, folder)
-    for name in target.names():
-        if name.endswith(".txt"):
-            (target / name).rename(target / (name.removesuffix(".txt") + suffix))
+    files = spark.read.load(escape_glob(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    source, name = Location(spark, folder), F.substring_index("path", "/", -1)
+    if (source / _MANIFEST).exists():
+        if not (source / _COMPLETE).exists():
+            raise ValueError(f"The job that wrote {folder} did not finish.")
+        listed = spark.read.schema(_MANIFEST_COLUMNS).parquet(escape_glob(str(source / _MANIFEST)))
+        present = files.select(name.alias("name"), "length")
+        leftovers = [row.name for row in present.join(listed, "name", "anti").take(_MAX_LEFTOVERS + 1)]
+        if len(leftovers) > _MAX_LEFTOVERS or not listed.subtract(present).isEmpty():
+            raise ValueError(f"The files in {folder} don't match their manifest.")
+        files = files.where(~name.isin(leftovers))
+    return files.select("path", "content")

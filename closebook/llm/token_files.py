@@ -75,16 +75,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
         vocabulary, offset = max(encoder().tokenizer.get_vocab_size(), end_id + 1), 0
         for documents, ids in _cut_blocks(_tokenized(batches, encoder(), end_id), block_ids):
             block = Block(TaskContext.get().partitionId(), offset, documents, ids)
-            yield pa.record_batch({"record": [block.pack(vocabulary)]})
+            yield 0, block.pack(vocabulary) + _MARKER.encode()
             offset += len(ids)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    write_raw_files(ordered.mapInArrow(pack, "record binary"), folder, _MARKER, ".tok")
+    write_raw_files(ordered, folder, ".tok", pack)
     manifest = {"end_id": end_id, "parts": _part_sizes(_stored_blocks(docs.sparkSession, folder))}
     (Location(docs.sparkSession, folder) / _MANIFEST).create_text(json.dumps(manifest))
 

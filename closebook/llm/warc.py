@@ -16,25 +16,27 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from functools import partial
-from itertools import chain, count
+from functools import lru_cache, partial
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from closebook.filesystem import escape_glob
-from closebook.llm.raw_files import write_raw_files
+from closebook.filesystem import Location
+from closebook.llm.raw_files import read_raw_files, write_raw_files
 from closebook.operators.skew import lookup
-from closebook.scratch import materialize
+from closebook.scratch import materialize, materialize_observing, scratch_path
+from closebook.stores import connect
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_ROWS, _BATCH_BYTES = 256, 4 << 20
-# The file sink counts rows and not bytes, so it is handed the records in bundles of even size.
-_BUNDLES_PER_ARCHIVE = 32
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -69,26 +71,45 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 0,
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the smallest ``page_id`` is the response and
     the others revisit it. Each record is a gzip member of its own, so that an index can point straight at it.
-    However large a partition is, its archives stay within ``archive_bytes`` unless single records exceed a
-    thirty-second of that. Each opens with a ``warcinfo`` record.
+    However large a partition is, its archives stay within ``archive_bytes`` unless a single record exceeds
+    that. Each opens with a ``warcinfo`` record.
+
+    Payloads are never shuffled. The revisits' headers are stored apart by input file, and the task that reads a file
+    looks up its own. Captures that don't come straight from files are first written to the scratch folder.
 
     A null payload is empty, a null date is now, a null head is a bare 200, and a null URL leaves out the target.
     Rows that tie for the smallest id, and rows without an id, are all responses. Other columns are ignored, and
     no rows give a folder without captures.
     """
-    rows = captures.selectExpr("page_id", "url", "date", "http_head", "coalesce(payload, X'') AS payload")
-    rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
-    eligible = rows.where(F.length("payload") >= min_revisit_bytes)
-    headers = materialize(eligible.select("digest", "page_id", "url", "date"))
+    rows, headers = _traced(captures, min_revisit_bytes) or _traced(materialize(_columns(captures)), min_revisit_bytes)
     first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url", "date"))).alias("original")
     originals = materialize(headers.groupBy("digest").agg(first, F.count("*").alias("uses")).where("uses > 1"))
     later = lookup(headers, originals, "digest", "page_id").where("page_id != original.page_id")
-    revisits = materialize(later.select("page_id", "digest", "original").distinct())
-
+    revisits = str(Location(rows.sparkSession, scratch_path(rows.sparkSession, "revisits")))
+    later.select("page_id", "digest", "original", "input").hint("rebalance", "input").write.parquet(
+        revisits, partitionBy="input"
+    )
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    planned = rows.join(revisits, ["page_id", "digest"], "left")
-    pack = partial(_pack, uuid.uuid4(), now, archive_bytes // _BUNDLES_PER_ARCHIVE)
-    write_raw_files(planned.mapInArrow(pack, "record binary"), folder, "\0", ".warc.gz", _BUNDLES_PER_ARCHIVE)
+    write_raw_files(rows, folder, ".warc.gz", partial(_pack, uuid.uuid4(), now, revisits, archive_bytes))
+
+
+def _columns(captures: DataFrame, *more: Column) -> DataFrame:
+    return captures.select("page_id", "url", "date", "http_head", F.expr("coalesce(payload, X'') AS payload"), *more)
+
+
+def _traced(captures: DataFrame, min_bytes: int) -> tuple[DataFrame, DataFrame] | None:
+    """The captures with a hash of their ``input`` file, and their stored headers, if tasks get them file by file."""
+    if not captures.inputFiles():
+        return None
+    try:
+        rows = _columns(captures, F.xxhash64(captures.metadataColumn("_metadata").file_path).alias("input"))
+        headers = rows.where(F.length("payload") >= min_bytes).selectExpr(
+            "unhex(sha1(payload)) AS digest", "page_id", "url", "date", "input", "input_file_name() = '' AS has_moved"
+        )
+    except AnalysisException:
+        return None
+    headers, found = materialize_observing(headers, moved="count_if(has_moved)")
+    return None if found["moved"] else (rows, headers)
 
 
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -96,11 +117,10 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     A task holds one archive, of at most 2 GB, at a time. A cut-off or altered record fails the job. The digest of
     a response is computed, not trusted. A record from another writer gets a ``page_id`` hashed from its record id.
+    A folder that ``write_archives`` didn't finish, or that has lost an archive since, raises ValueError.
     """
-    files = spark.read.load(
-        escape_glob(folder), "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
-    )
-    return files.select("path", "content").mapInArrow(partial(_unpack, payloads), from_arrow_schema(_RECORDS))
+    files = read_raw_files(spark, folder, "*.{warc,warc.gz}")
+    return files.mapInArrow(partial(_unpack, payloads), from_arrow_schema(_RECORDS))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -111,10 +131,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     inherited = [name for name in ("payload_bytes", "payload") if name in records.columns]
     is_revisit = F.col("record_type") == "revisit"
-    first = F.min_by(F.struct("page_id", *inherited), F.struct(F.isnull("page_id"), "page_id")).alias("original")
-    revisited = records.where(is_revisit).select("payload_digest").distinct()
-    responses = records.where(~is_revisit).groupBy("payload_digest").agg(first)
-    originals = materialize(responses.join(revisited, "payload_digest", "semi"))
+    first_id = F.min_by("record_id", F.when(~is_revisit, F.struct(F.isnull("page_id"), "page_id"))).alias("record_id")
+    chosen = records.groupBy("payload_digest").agg(first_id, F.bool_or(is_revisit).alias("is_revisited"))
+    wanted = records.where(~is_revisit).join(materialize(chosen.where("is_revisited")), chosen.columns[:2], "semi")
+    first = F.min(F.struct("page_id", *inherited)).alias("original")
+    originals = materialize(wanted.groupBy("payload_digest").agg(first))
 
     revisits = lookup(records.where(is_revisit), originals, "payload_digest", "record_id", "left")
     found: dict[str, Column] = {name: F.col("original")[name] for name in inherited}
@@ -149,12 +170,10 @@ def _uri(url: str | None) -> str | None:
 
 
 def _member(fields: dict[str, object], block: bytes) -> bytes:
-    """One record, compressed, less the zero byte that it ends in; the file sink adds that."""
+    """One record, compressed."""
     fields = {**fields, "WARC-Block-Digest": f"sha1:{_sha1(block)}", "Content-Length": len(block)}
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    member = zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header.encode(), block), wbits=31)
-    # A gzip member ends in the top byte of its size. From 16 MiB up that isn't zero, so an empty member follows.
-    return (member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1]
+    return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header.encode(), block), wbits=31)
 
 
 def _record_id(run: uuid.UUID, *name: object) -> str:
@@ -196,22 +215,31 @@ def _capture(run: uuid.UUID, now: str, info_id: str, row: dict) -> bytes:
     return _member(fields | pointer, head)
 
 
-def _pack(run: uuid.UUID, now: str, bundle_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's records in bundles. The first bundle of each archive starts with its ``warcinfo``."""
-    info_ids = (_record_id(run, TaskContext.get().partitionId(), archive) for archive in count())
+def _originals(revisits: str, input_file: int) -> dict[tuple[int, bytes], dict]:
+    """For the revisits among one input file's captures, by id and digest, the header of their response."""
+    filesystem, path = connect(f"{revisits}/input={input_file}")
+    entries = filesystem.get_file_info(FileSelector(path, allow_not_found=True))
+    tables = (pq.ParquetFile(it.path, filesystem=filesystem).read() for it in entries if it.extension == "parquet")
+    return {(row["page_id"], row["digest"]): row["original"] for table in tables for row in table.to_pylist()}
+
+
+def _pack(
+    run: uuid.UUID, now: str, revisits: str, archive_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[int, bytes]]:
+    """A partition's records, each with the number of its archive."""
+    originals = lru_cache(maxsize=1)(partial(_originals, revisits))
     parts = (batch.slice(start, _BATCH_ROWS) for batch in batches for start in range(0, len(batch), _BATCH_ROWS))
-    bundle, bundles = bytearray(_warcinfo(info_id := next(info_ids), now)), 0
+    archive, room, info_id = 0, 0, ""
     for row in chain.from_iterable(part.to_pylist() for part in parts):
+        row["digest"] = hashlib.sha1(row["payload"]).digest()
+        row["original"] = originals(row["input"]).get((row["page_id"], row["digest"]))
         member = _capture(run, now, info_id, row)
-        if len(bundle) + len(member) + 2 <= bundle_bytes:
-            bundle += b"\0" + member
-            continue
-        yield pa.record_batch({"record": [bytes(bundle)]})
-        bundle, bundles = bytearray(member), bundles + 1
-        if bundles % _BUNDLES_PER_ARCHIVE == 0:
-            info_id = next(info_ids)
-            bundle = bytearray(_warcinfo(info_id, now) + b"\0" + _capture(run, now, info_id, row))
-    yield pa.record_batch({"record": [bytes(bundle)]})
+        if len(member) > room:
+            archive, room = archive + 1, archive_bytes
+            info_id = _record_id(run, TaskContext.get().partitionId(), archive)
+            member = _warcinfo(info_id, now) + _capture(run, now, info_id, row)
+        room -= len(member)
+        yield archive, member
 
 
 def _split_records(archive: str, content: pa.Buffer) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import re
+import shutil
 import zlib
 
 import duckdb
@@ -11,7 +12,7 @@ import pytest
 
 from closebook.llm import queries, warc
 from tests.llm.corpus import with_clashing_columns
-from tests.support.compare import assert_same_rows, values
+from tests.support.compare import assert_same_rows, plan_of, values
 
 PAGES = "page_id long, url string, html string"
 LOOKS_LIKE_A_RECORD = "é\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n\0"
@@ -134,3 +135,29 @@ def test_a_large_partition_is_divided_into_archives_of_bounded_size(spark, tmp_p
         assert all(b"WARC-Warcinfo-ID: " + info_id in record for record in records)
     restored = warc.read_captures(spark, str(tmp_path / "out"))
     assert values(restored, "page_id", "payload") == values(captures, "page_id", "payload")
+
+
+@pytest.mark.parametrize("is_shuffled", [False, True])
+def test_no_exchange_carries_payloads_with_many_revisits(spark, tmp_path, many_partitions, monkeypatch, is_shuffled):
+    columns = "id AS page_id", "'http://a.example/' AS url", "string(id % 3 * (id % 100)) AS html"
+    spark.range(900, numPartitions=4).selectExpr(*columns).write.parquet(str(tmp_path / "pages"))
+    pages = spark.read.parquet(str(tmp_path / "pages"))
+    write, plans = type(pages).write.fget, []
+    monkeypatch.setattr(type(pages), "write", property(lambda frame: plans.append(plan_of(frame)) or write(frame)))
+    warc.write_archives(warc.captures_of(pages.repartition(3) if is_shuffled else pages), str(tmp_path / "out"))
+    assert not re.search(r"Exchange\nInput .*payload#.*\nArguments: hash", "".join(plans))
+    index = warc.read_index(spark, str(tmp_path / "out"))
+    distinct = pages.select("html").distinct().count()
+    assert values(index.groupBy("record_type").count()) == [("response", distinct), ("revisit", 900 - distinct)]
+
+
+def test_an_unfinished_or_incomplete_folder_is_refused_and_leftovers_are_ignored(spark, tmp_path):
+    folder = tmp_path / "out"
+    warc.write_archives(warc.captures_of(spark.createDataFrame(ROWS, PAGES).coalesce(2)), str(folder))
+    archive = min(folder.glob("*.warc.gz"))
+    (folder / "part-000000-0002.warc.gz").write_bytes(archive.read_bytes())
+    assert warc.read_records(spark, str(folder)).count() == len(ROWS)
+    for missing, complaint in ((archive, "manifest"), (folder / "_COMPLETE", "did not finish")):
+        copy = shutil.copytree(folder, tmp_path / complaint, ignore=shutil.ignore_patterns(missing.name))
+        with pytest.raises(ValueError, match=f"{complaint}\\.$"):
+            warc.read_records(spark, str(copy))
