@@ -1,15 +1,15 @@
 """Near-duplicate embeddings, found in a robust-pruned graph that is built on overlapping shards.
 
 Each shard gets its own graph, and a vector's adjacency lists from all its shards are united. Every vector is then
-searched for from the medoids of each of its shards. A search that finds a vector in range goes on in that vector's
-other shards, so a large group is covered however it was divided. Hits are verified in double precision, and the
-recall is measured against brute force.
+searched for from the medoids of each of its shards. United edges that leave a shard are followed in the next pass,
+by sending the search to the shard that they lead to: all those of rows in range, so that a large group is covered
+however it was divided, and the most promising ones of the beam, so that a lone pair needs no common shard. Hits are
+verified in double precision, and the recall is measured against brute force.
 
 No task emits pairs. A pair is counted once, in the home shard of its smaller member, and only link counts and a
 spanning forest leave the task.
 """
 
-import warnings
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -28,18 +28,22 @@ from closebook.scratch import materialize
 
 # The search works in single precision, and hands on whatever comes this close to the threshold.
 _SEARCH_MARGIN = 1e-4
-_FOUND = "point long, links long, root long, onward array<long>"
+_FOUND = "point long, links long, root long, onward array<struct<shard: long, entry: long>>"
 
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """The effort that goes into the graph. Lower values are faster, and may find fewer of the links."""
+    """The effort that goes into the graph. Lower values are faster, and may find fewer of the links.
+
+    ``crossings`` is the number of further shards that a beam goes on to without having found anything in range.
+    """
 
     shard_size: int = 2048
     overlap: int = 2
     degree: int = 16
     beam: int = 16
     alpha: float = 1.2
+    crossings: int = 1
 
     def widened(self) -> "GraphIndex":
         return replace(self, shard_size=2 * self.shard_size, overlap=self.overlap + 2, beam=2 * self.beam)
@@ -58,8 +62,8 @@ def embedding_groups(
     Two ``embedding`` values of equal ``label`` and length link from ``min_cosine`` up. The component is the
     smallest id that links lead to, and that vector is kept. The vectors whose id is divisible by ``audit_every``
     are also compared with all others. While less than ``min_recall`` of their links were found, in total or on
-    average per vector, the search is repeated with a wider index; after the last attempt that gives a warning.
-    ``recall`` is the share in total. With no link to find, it is 1.
+    average per vector, the search is repeated with a wider index; after the last attempt an exact search in tiles
+    takes over, so no result falls short. ``recall`` is the share in total. With no link to find, it is 1.
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite component, link with nothing.
     So does a row without an id, whose component is null. Rows that share an id count once, as the greatest of them.
@@ -78,8 +82,8 @@ def embedding_groups(
             break
         index = index.widened()
     else:
-        shares = f"{recall:.1%} in total, and {per_vector:.1%} on average per vector"
-        warnings.warn(f"Too few of the audited links were found: {shares}.", stacklevel=2)
+        found, recall = materialize(exact_search(points, min_cosine)), 1.0
+        links = found.groupBy("point").agg(F.sum("links").alias("links"))
 
     components = connected_components(found.selectExpr("point AS a", "root AS b")).withColumnRenamed("node", "point")
     groups = points.join(links, "point", "left").join(components, "point", "left")
@@ -140,22 +144,23 @@ def search_graph(graph: DataFrame, points: DataFrame, min_cosine: float, index:
 
     def search_members(shard: pa.Table) -> pa.Table:
         members = shard.sort_by("point")
-        return _search_shard(members, members, min_cosine, index.beam)
+        return _search_shard(members, members, min_cosine, index.beam, index.crossings)
 
     def search_visitors(tile: pa.Table) -> pa.Table:
-        return _search_shard(*residents_and_visitors(tile, "point"), min_cosine, index.beam)
+        return _search_shard(*residents_and_visitors(tile, "point"), min_cosine, index.beam, crossings=0)
 
     passes = [materialize(_spread(graph, "shard").applyInArrow(search_members, _FOUND))]
     visited = graph.select("shard", "point")
     while True:
-        wanted = materialize(passes[-1].select(F.explode("onward").alias("shard"), "point").subtract(visited))
+        onward = passes[-1].select("point", F.inline("onward")).join(visited, ["shard", "point"], "anti")
+        wanted = materialize(onward.groupBy("shard", "point").agg(F.min("entry").alias("entry")))
         if wanted.isEmpty():
             return reduce(DataFrame.union, passes).drop("onward")
         visitors = wanted.join(points.select("point", "vector", "copies"), "point")
         searched = graph.join(wanted.select("shard").distinct(), "shard", "semi")
         tiles = _spread(in_tiles(searched, visitors, "shard", "point", index.shard_size), "tile")
         passes.append(materialize(tiles.applyInArrow(search_visitors, _FOUND)))
-        visited = visited.union(wanted)
+        visited = visited.union(wanted.drop("entry"))
 
 
 def _spread(rows: DataFrame, key: str) -> GroupedData:
@@ -164,7 +169,10 @@ def _spread(rows: DataFrame, key: str) -> GroupedData:
 
 
 def _shard_graph(members: pa.Table) -> Graph:
-    """The united adjacency lists of a shard's members, which are sorted by point, as far as they stay within it."""
+    """The united adjacency lists of a shard's members, which are sorted by point, as far as they stay within it.
+
+    A member's other edges all lie in its other shards, so a walk follows them by entering those at that member.
+    """
     ids, (neighbours, degrees) = members["point"].to_numpy(), from_lists(members["neighbours"])
     is_here = np.isin(neighbours, ids)
     return Graph(unit_vectors(members), owners(degrees)[is_here], np.searchsorted(ids, neighbours[is_here]))
@@ -179,30 +187,84 @@ def _memberships(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return shards, is_member
 
 
-def _search_shard(members: pa.Table, queries: pa.Table, min_cosine: float, beam: int) -> pa.Table:
+def _search_shard(members: pa.Table, queries: pa.Table, min_cosine: float, beam: int, crossings: int) -> pa.Table:
     """Search and verify. Gives the links that this shard owns, and the shards in which each query goes ``onward``."""
     graph, (shards, is_member) = _shard_graph(members), _memberships(members)
     ids, is_home = members["point"].to_numpy(), members["is_home"].to_numpy()
     vectors, query_vectors = unit_vectors(members), unit_vectors(queries)
-    everyone = pa.concat_tables([members, queries])
-    points, copies = everyone["point"].to_numpy(), everyone["copies"].to_numpy()
-    forest = Forest(points)
-    links, leads_to = np.zeros(len(forest.nodes), np.int64), np.zeros((len(forest.nodes), len(shards)), bool)
+    are_members, near = queries is members, min_cosine - _SEARCH_MARGIN
+    entries = np.searchsorted(ids, queries["point" if are_members else "entry"].to_numpy())
+    links, onward = _Links(members, queries), []
     for block in query_blocks(len(queries)):
-        askers = len(ids) + block
-        is_hit = graph.search(query_vectors[block], beam, min_cosine - _SEARCH_MARGIN) >= min_cosine - _SEARCH_MARGIN
-        is_hit &= points[askers, None] != ids
+        askers = queries["point"].to_numpy()[block, None]
+        cosines = np.where(askers != ids, graph.search(query_vectors[block], beam, near, entries[block]), -np.inf)
+        is_hit = cosines >= near
         candidates = np.flatnonzero(is_hit.any(axis=0))
-        is_hit = is_hit[:, candidates] & (query_vectors[block] @ vectors[candidates].T >= min_cosine)
-        leads_to[forest.node_of_row[askers]] = is_hit @ is_member[candidates] > 0
-        asker, hit = np.nonzero(is_hit & is_home[candidates] & (ids[candidates] < points[askers, None]))
-        asker, hit = askers[asker], candidates[hit]
-        np.add.at(links, forest.node_of_row[asker], copies[hit])
-        np.add.at(links, forest.node_of_row[hit], copies[asker])
-        forest.link(asker, hit)
-    onward = to_lists(shards[np.nonzero(leads_to)[1]], leads_to.sum(axis=1))
-    found = pa.table({"point": forest.nodes, "links": links, "root": forest.roots, "onward": onward})
-    return found.filter(pa.array((links > 0) | leads_to.any(axis=1)))
+        is_hit[:, candidates] &= query_vectors[block] @ vectors[candidates].T >= min_cosine
+        asker, hit = np.nonzero(is_hit & is_home & (ids < askers))
+        links.add(hit, block[asker])
+
+        is_new = is_member[block] == 0 if are_members else ~is_member.all(axis=0)
+        goes_on = is_new & (is_hit[:, candidates] @ is_member[candidates] > 0)
+        if crossings:
+            goes_on |= is_home[block, None] & _exits_of_beam(cosines, is_member, is_new, beam, crossings)
+        asker, shard = np.nonzero(goes_on)
+        onward.append((block[asker], shards[shard], ids[_best_entries(cosines, is_member, asker, shard)]))
+    return links.table(*map(np.concatenate, zip(*onward)))
+
+
+def _exits_of_beam(cosines: np.ndarray, is_member: np.ndarray, is_new: np.ndarray, beam: int, count: int) -> np.ndarray:
+    """For each query, the ``count`` new shards that most of the rows in its final beam have edges into."""
+    floors = np.sort(cosines, axis=1)[:, -beam:][:, :1]
+    votes = ((cosines >= floors) & (cosines > -np.inf)) @ is_member * is_new
+    return (votes > 0) & (np.argsort(np.argsort(-votes, axis=1, kind="stable"), axis=1) < count)
+
+
+def _best_entries(cosines: np.ndarray, is_member: np.ndarray, asker: np.ndarray, shard: np.ndarray) -> np.ndarray:
+    """For each ``asker`` and ``shard``, the closest row met that is in that shard too."""
+    rows = np.zeros(len(asker), np.int64)
+    for some in query_blocks(len(asker)):
+        rows[some] = np.where(is_member.T[shard[some]], cosines[asker[some]], -np.inf).argmax(axis=1)
+    return rows
+
+
+class _Links:
+    """The links between a task's members and its queries, as a count per point and a spanning forest."""
+
+    def __init__(self, members: pa.Table, queries: pa.Table):
+        everyone = pa.concat_tables([members, queries])
+        self._first_query, self._copies = len(members), everyone["copies"].to_numpy()
+        self._forest = Forest(everyone["point"].to_numpy())
+        self._counts = np.zeros(len(self._forest.nodes), np.int64)
+
+    def add(self, member: np.ndarray, query: np.ndarray) -> None:
+        query = query + self._first_query
+        np.add.at(self._counts, self._forest.node_of_row[query], self._copies[member])
+        np.add.at(self._counts, self._forest.node_of_row[member], self._copies[query])
+        self._forest.link(query, member)
+
+    def table(self, query: np.ndarray, shard: np.ndarray, entry: np.ndarray) -> pa.Table:
+        """The points that have links or go onward. Each ``query``, in rising order, enters a ``shard`` at ``entry``."""
+        forest, steps = self._forest, pa.StructArray.from_arrays([shard, entry], ["shard", "entry"])
+        lengths = np.bincount(forest.node_of_row[query + self._first_query], minlength=len(forest.nodes))
+        found = {"point": forest.nodes, "links": self._counts, "root": forest.roots, "onward": to_lists(steps, lengths)}
+        return pa.table(found).filter(pa.array((self._counts > 0) | (lengths > 0)))
+
+
+def exact_search(points: DataFrame, min_cosine: float, block_rows: int = 2048) -> DataFrame:
+    """What ``search_graph`` would give if it missed nothing, from comparing blocks of each space with each other."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        members, queries = residents_and_visitors(tile, "point")
+        links = _Links(members, queries)
+        if len(members) and len(queries):
+            is_first = members["point"].to_numpy()[:, None] < queries["point"].to_numpy()
+            links.add(*np.nonzero(is_first & (unit_vectors(members) @ unit_vectors(queries).T >= min_cosine)))
+        return links.table(*np.zeros((3, 0), np.int64))
+
+    rows = points.select("space", "point", "vector", "copies")
+    tiles = in_tiles(rows, rows, "space", "point", block_rows)
+    return tiles.groupBy("tile").applyInArrow(compare, _FOUND).drop("onward")
 
 
 def exact_links(queries: DataFrame, points: DataFrame, min_cosine: float, block_rows: int = 2048) -> DataFrame:

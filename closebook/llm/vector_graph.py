@@ -6,7 +6,7 @@ import numpy as np
 
 from closebook.llm.ragged import offsets_of, ranges, runs
 
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE, _PAIRS_AT_ONCE = 128, 480
 _ROWS_PER_MEDOID = 64
 
 
@@ -28,24 +28,35 @@ class Graph:
         centres = spherical_centres(self._vectors, size // _ROWS_PER_MEDOID + 1, steps=2)
         self._medoids = np.unique((centres @ self._vectors.T).argmax(axis=1))
 
-    def search(self, queries: np.ndarray, beam: int, min_cosine: float = np.inf) -> np.ndarray:
+    def search(
+        self, queries: np.ndarray, beam: int, min_cosine: float = np.inf, entries: np.ndarray | None = None
+    ) -> np.ndarray:
         """Walk greedily from the medoids. Returns each query's cosine with the rows it met, and -inf elsewhere.
 
         A row is expanded while it is among the ``beam`` best. The beam also grows to hold every row from
-        ``min_cosine`` up, so the search ends only when the whole range has been explored.
+        ``min_cosine`` up, so the search ends only when the whole range has been explored. Walks that come from
+        another shard go on from their ``entries`` as well. A query is multiplied with just the rows that it meets.
         """
         queries, size = queries.astype(np.float32, copy=False), len(self._vectors)
         cosines = np.full((len(queries), size), -np.inf, np.float32)
         flat = cosines.reshape(-1)
         best = np.full((len(queries), beam), -np.inf, np.float32)
-        met = (np.arange(len(queries))[:, None] * size + self._medoids).ravel()
-        while len(met):
+        is_reached = np.zeros(cosines.shape, bool)
+        is_reached[:, self._medoids] = True
+        if entries is not None:
+            is_reached[np.arange(len(queries)), entries] = True
+        met, waiting, width = np.flatnonzero(is_reached), np.zeros(0, np.int64), 1
+        while len(met) or len(waiting):
             query, row = np.divmod(met, size)
-            flat[met] = found = self._cosines(queries, query, row)
+            flat[met] = found = _pair_cosines(queries, query, self._vectors, row)
             is_better = found > best[:, 0][query]
             best = _merge_best(best, query[is_better], found[is_better])
 
-            query, row = np.divmod(met[found >= np.minimum(best[:, 0], min_cosine)[query]], size)
+            # The best rows go first, since what they find pushes most others out of the beam.
+            waiting = np.concatenate([waiting, met])
+            waiting = waiting[flat[waiting] >= np.minimum(best[:, 0], min_cosine)[waiting // size]]
+            is_next = flat[waiting] >= np.minimum(best[:, -width], min_cosine)[waiting // size]
+            (query, row), waiting, width = np.divmod(waiting[is_next], size), waiting[~is_next], min(2 * width, beam)
             degrees = self._degrees[row]
             reached = np.repeat(query * size, degrees) + self._targets[ranges(self._starts[row], degrees)]
             is_reached = np.zeros(cosines.size, bool)
@@ -53,12 +64,14 @@ class Graph:
             met = np.flatnonzero(is_reached & (flat == -np.inf))
         return cosines
 
-    def _cosines(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """The cosine of each ``query`` with its ``row``. Walks cross, so a row is fetched once for all of them."""
-        is_met = np.zeros(len(self._vectors), bool)
-        is_met[row] = True
-        products = queries @ self._vectors[is_met].T
-        return products.take(query * products.shape[1] + (np.cumsum(is_met) - 1)[row])
+
+def _pair_cosines(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The cosine of each ``query`` with its ``row``, for as many pairs at a time as fit a processor's cache."""
+    cosines = np.empty(len(row), np.float32)
+    for start in range(0, len(row), _PAIRS_AT_ONCE):
+        some = slice(start, start + _PAIRS_AT_ONCE)
+        np.vecdot(queries.take(query[some], axis=0), vectors.take(row[some], axis=0), out=cosines[some])
+    return cosines
 
 
 def _merge_best(best: np.ndarray, query: np.ndarray, cosines: np.ndarray) -> np.ndarray:

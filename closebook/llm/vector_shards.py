@@ -17,6 +17,10 @@ from closebook.scratch import materialize
 # Centres are fitted on about this many vectors of the shard that is being split. All its vectors are then assigned.
 _SAMPLE_ROWS = 8192
 _MAX_CENTRES = 128
+# Among more centres than this, a point lies close to more borders and leaves one more copy.
+_MANY_CENTRES = 32
+# Centres are kept in single precision, so cosines that differ by less than this are equal.
+_TIE = 1e-6
 
 
 def unit_vectors(rows: pa.Table) -> np.ndarray:
@@ -57,7 +61,10 @@ def overlapping_shards(points: DataFrame, shard_size: int, overlap: int) -> Data
 def _split(members: DataFrame, shard_size: int, overlap: int) -> DataFrame:
     def fit(sample: pa.Table) -> pa.Table:
         count = np.clip(3 * overlap * sample["size"][0].as_py() // (2 * shard_size) + 1, 2 * overlap, _MAX_CENTRES)
-        centres = spherical_centres(unit_vectors(sample.sort_by("point")), count)
+        [shard] = sample.select(["size", "parent_size"])[:1].to_pylist()
+        is_stuck = shard["parent_size"] and shard["size"] > 0.9 * shard["parent_size"]
+        find_centres = _centres_around_crowd if is_stuck else spherical_centres
+        centres = find_centres(unit_vectors(sample.sort_by("point")), count)
         vectors = to_lists(centres.ravel(), np.full(len(centres), centres.shape[1]))
         return pa.table({"shard": sample["shard"][: len(centres)], "point": np.arange(len(centres)), "vector": vectors})
 
@@ -73,15 +80,24 @@ def _split(members: DataFrame, shard_size: int, overlap: int) -> DataFrame:
     )
 
 
+def _centres_around_crowd(vectors: np.ndarray, count: int) -> np.ndarray:
+    """For a shard that is mostly one crowd, the directions in which its vectors lie as seen from its middle."""
+    middle = np.median(vectors, axis=0)
+    middle = middle / np.linalg.norm(middle) if middle.any() else vectors[0]
+    offsets = vectors - np.outer(vectors @ middle, middle)
+    lengths = np.linalg.norm(offsets, axis=1)
+    directions = offsets[lengths > _TIE] / lengths[lengths > _TIE, None]
+    return spherical_centres(directions, count) if len(directions) >= count else np.tile(middle, (count, 1))
+
+
 def _assign(centres: pa.Table, members: pa.Table, overlap: int) -> pa.Table:
-    [shard] = members.select(["shard", "size", "parent_size"])[:1].to_pylist()
+    """Each vector goes by its distances. Chance decides only among centres that are equally near to it."""
+    [shard] = members.select(["shard", "size"])[:1].to_pylist()
     children = hash_pairs(np.full(len(centres), shard["shard"]), np.arange(len(centres)))
-    if shard["parent_size"] and shard["size"] > 0.9 * shard["parent_size"]:
-        # The last split hardly told these vectors apart. They are all but equal, so any division will do.
-        closeness = hash_pairs(members["point"].to_numpy()[:, None], children).astype(float)
-    else:
-        closeness = unit_vectors(members) @ unit_vectors(centres).T
-    nearest, is_home = np.argsort(-closeness, axis=1, kind="stable")[:, :overlap], members["is_home"].to_numpy()
+    chance = hash_pairs(members["point"].to_numpy()[:, None], children) / 2.0**64
+    closeness = unit_vectors(members) @ unit_vectors(centres).T + _TIE * chance
+    nearest = np.argsort(-closeness, axis=1, kind="stable")[:, : overlap + (len(centres) > _MANY_CENTRES)]
+    is_home = members["is_home"].to_numpy()
     row, rank = np.nonzero(is_home[:, None] | (np.arange(nearest.shape[1]) == 0))
     placed = {
         "shard": children.view(np.int64)[nearest[row, rank]],
