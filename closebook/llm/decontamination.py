@@ -47,7 +47,7 @@ class LeakRules:
     An overlap is the share of a part's words that lie in a run of ``run_words`` shared with the text around the
     passage; a shorter part must be there whole. Question and answer together leak from ``min_overlap`` each. One
     of them leaks alone from ``min_lone_overlap``, if it has ``min_lone_words``. An item of fewer than
-    ``min_item_words`` turns up by chance, and never leaks.
+    ``min_item_words`` turns up by chance, and never leaks; ``exempt_items`` lists those.
     """
 
     min_score: float = 0.5
@@ -158,6 +158,17 @@ def drop_contaminated(
     return _with_leaks(docs, items, rules, shard_words).where("size(leaks) = 0").select("document.*")
 
 
+def exempt_items(items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of each item that is too short ever to count as leaked, for review."""
+
+    @F.arrow_udf("long")
+    def word_count(texts: pa.Array) -> pa.Array:
+        return pa.array(find_terms(texts).counts)
+
+    counted = items.select("item_id", word_count(F.concat_ws(" ", "question", "answer")).alias("n_words"))
+    return counted.where(F.col("n_words") < min(rules.min_item_words, rules.min_lone_words))
+
+
 def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, shard_words: int) -> DataFrame:
     marked = docs.select(F.struct("*").alias("document"), F.array().cast(from_arrow_type(_LEAKS)).alias("leaks"))
     for number, shard in enumerate(index_shards(items, shard_words, rules)):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from closebook.llm import queries
-from closebook.llm.decontamination import continuation_items, drop_contaminated, find_leaks, index_shards
+from closebook.llm.decontamination import continuation_items, drop_contaminated, exempt_items, find_leaks, index_shards
 from closebook.llm.wand import BlockMaxIndex
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 from tests.support.compare import values
@@ -118,3 +118,8 @@ def test_no_items_or_no_documents(spark):
     assert values(items) == [(1, "a b", "c"), (2, None, None), (3, "", "")]
     assert values(find_leaks(documents(spark, {1: "a b c"}), items.where("item_id > 1"))) == [(1, False, [])]
     assert find_leaks(documents(spark, {}), items).collect() == []
+
+
+def test_items_too_short_to_leak_are_listed(spark):
+    items = spark.createDataFrame([(1, "Who, me?", "Yes."), (2, "One two three", "four five"), (3, None, None)], ITEMS)
+    assert values(exempt_items(items)) == [(1, 3), (3, 0)]

@@ -5,7 +5,15 @@ import pytest
 from closebook.llm import queries
 from tests.support.compare import values
 
-SHUFFLING = [queries.simhash_duplicates, queries.stored_tokens, queries.source_mix, queries.archived_pages]
+SHUFFLING = [
+    queries.simhash_duplicates,
+    queries.stored_tokens,
+    queries.source_mix,
+    queries.archived_pages,
+    queries.embedding_duplicates,
+    queries.without_recurring_lines,
+    queries.document_shards,
+]
 
 
 @pytest.mark.slow

@@ -51,6 +51,20 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert all(start + length == following for start, length, following in zip(starts, lengths, starts[1:]))
 
 
+def test_every_stage_takes_all_odd_rows_and_alters_none(spark, tmp_path):
+    rows = [(key, prose(key, 50), "web") for key in CLEAN] + [(key, text, None) for key, text in odd_texts()]
+    folder = write_corpus(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    given = Counter(values(docs))
+    results = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    graded, distinct, clean, mixed, tokens = map(Counter, map(values, results))
+    assert graded <= given and {row[0] for row in given - graded} == {-1, -2, -3}
+    assert distinct <= given and sorted(row[0] for row in given - distinct) == [-7, -2, -1]
+    assert clean == given
+    assert set(mixed) <= set(given) and all(times <= 3 * given[row] for row, times in mixed.items())
+    assert Counter(row[0] for row in tokens) == Counter(key for key, *_ in rows)
+
+
 @pytest.mark.parametrize("rows", [[], pytest.param([(1, None, None)], marks=pytest.mark.slow)])
 def test_a_corpus_without_text(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect() == []

@@ -1,9 +1,15 @@
+import math
+import re
+from collections import Counter
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from closebook.llm import quality, queries
-from closebook.llm.words import find_terms
+from closebook.llm.words import find_terms, find_words, scramble
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 from tests.support.compare import values
 
@@ -124,3 +130,38 @@ def test_no_more_than_the_bound_is_fitted_on(spark):
         "id AS doc_id", "id AS grade"
     )
     assert len(quality.fit_quality_model(docs, ratings, max_rows=7, buckets=64).grades) == 7
+
+
+@cache
+def hash_of(feature):
+    """Of a term, or of a shape's three bytes."""
+    if isinstance(feature, str):
+        return int(find_words(pa.array([feature])).hashes()[0])
+    return int(scramble(np.uint64([int.from_bytes(feature)]))[0])
+
+
+def assessed_word_by_word(model, text, min_grade):
+    def kind(character):
+        return ord(re.sub(r"[a-z\x80-\U0010ffff]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", character))))
+
+    terms = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
+    words = re.findall(r"\S+", text, re.ASCII)
+    phrases = [tuple(words[max(end - 2, 0) : end + 1]) for end in range(len(words))]
+    uses = Counter(phrases)
+    shapes = [(kind(word[0]), kind(word[-1]), uses[phrase] > 1) for word, phrase in zip(words, phrases)]
+    stems = [term[:size] for term in terms for size in (4, 5, 6) if len(term) >= size]
+    counts = Counter(hash_of(feature) % len(model.weights) for feature in terms + stems + shapes)
+    shares = {bucket: count / (len(terms) + len(words)) for bucket, count in counts.items()}
+    score = sum(float(model.weights[bucket]) * share / math.sqrt(max(share, 0.002)) for bucket, share in shares.items())
+    at_least = [1, *(1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds), 0]
+    chances = {grade: here - above for grade, here, above in zip(model.grades, at_least, at_least[1:])}
+    tail = sum(chance for grade, chance in chances.items() if grade >= min_grade)
+    return score, sum(grade * chance for grade, chance in chances.items()), tail
+
+
+def test_scores_equal_those_worked_out_word_by_word(spark, model):
+    texts = [spoiled(900 + key, 1 + key % 5) for key in range(20)]
+    texts += [prose(1, 5000), "Ünï\x0bCÖDÉ\u00a0電機電機電 😀 x-42 ...", "a b c a b c d", "!"]
+    found = values(quality.score_quality(documents(spark, enumerate(texts)), model, min_grade=4))
+    for text, row in zip(texts, found, strict=True):
+        assert row[1:4] == pytest.approx(assessed_word_by_word(model, text, 4), abs=1e-3)

@@ -3,10 +3,12 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+from closebook.llm import queries
 from closebook.llm.token_trees import TokenTree, apply_edits, build_token_trees
 from closebook.llm.tokenizing import PieceEncoder, tokenizer_file
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 from tests.support.compare import values
+from tests.support.rows import read_rows
 
 VOCABULARY = tokenizer_file("byte_bpe_50k.json")
 EDITS = "doc_id long, sequence int, start int, length int, replacement string"
@@ -66,3 +68,15 @@ def test_no_documents_or_no_edits(spark):
     nothing, some = (build_token_trees(documents(spark, texts), VOCABULARY) for texts in ({}, {1: "two words"}))
     assert apply_edits(nothing, spark.createDataFrame([(1, 1, 0, 0, "x")], EDITS), VOCABULARY).collect() == []
     assert values(apply_edits(some, spark.createDataFrame([], EDITS), VOCABULARY), "n_tokens", "n_edits") == [(2, 0)]
+
+
+def test_the_sample_corpus_before_and_after_an_edit_in_each_text(spark, sample_dir):
+    docs, tokenizer = queries.read_table(spark, sample_dir, "documents"), Tokenizer.from_file(VOCABULARY)
+    edit = "1 AS sequence", "length(text) div 2 AS start", "4 AS length", "'é 9' AS replacement"
+    edits = docs.selectExpr("doc_id", *edit)
+    texts = sorted((row["doc_id"], row["text"], len(row["text"]) // 2) for row in read_rows(sample_dir, "documents"))
+    expected = [
+        (key, count(tokenizer, text), count(tokenizer, f"{text[:middle]}é 9{text[middle + 4 :]}"), 1)
+        for key, text, middle in texts
+    ]
+    assert values(queries.edited_token_counts(docs, edits).drop("reencoded_chars")) == expected
