@@ -1,7 +1,7 @@
 """From raw documents to token files for training: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's Parquet tables. All but
-the last return rows of ``docs`` with all their columns. Each stage's operator states what becomes of odd rows.
+the last return rows of ``docs`` with all their columns.
 
     spark-submit corpus_pipeline.py /data/corpus /data/tokens
 """
@@ -17,29 +17,49 @@ from closebook.scratch import materialize, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely clean prose than junk or toxic. Null and blank texts go."""
+    """Keep the documents that are more likely clean prose than junk or toxic.
+
+    Null and blank texts go, and texts of any length are scored whole. Repeated rows share their fate, and ids may be
+    null. Other columns pass through under any name, and no rows give no rows.
+    """
     return quality.keep_quality(docs, queries.quality_model(spark, sf_dir), queries.CLEAN_GRADE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group. A repeated row stays once."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Texts of any length are hashed whole, and null and blank ones form one group. A repeated row stays once. Other
+    columns pass through under any name, and no rows give no rows.
+    """
     return simhash.drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
+    """Drop the documents that contain a benchmark item.
+
+    Null and empty texts contain none, and texts of any length are searched whole. Repeated rows share their fate, and
+    ids may be null. Other columns pass through under any name, and no rows give no rows.
+    """
     return decontamination.drop_contaminated(docs, queries.benchmark_items(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources, null included, to their weights. A document appears once for each time it is taken."""
+    """Bring the sources, null included, to their weights. A document appears once for each time it is taken.
+
+    Null and blank texts count no words, and a long text is taken whole or not at all. Repeated rows are taken
+    together. Other columns pass through under any name, and no rows give no rows.
+    """
     size, weight = mixing.word_count(F.col("text")), mixing.prose_weight(F.col("text"))
     weights = mixing.cyclic_weights(docs, queries.WEIGHT_CYCLE)
     return mixing.repeat_documents(mixing.mix_sources(docs, weights, size, weight, max_epochs=queries.MAX_EPOCHS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every row, repeats included, to token files. Returns each one's place, length and checksum in them."""
+    """Write every row, repeats included, to token files. Returns each one's place, length and checksum in them.
+
+    A null or empty text is the end id alone, and a very long one gets a block to itself. Rows without an id come
+    first. Other columns are ignored, and no rows give no files and no rows.
+    """
     return queries.store_tokens(docs, folder)
 
 
