@@ -202,10 +202,9 @@ def _compact(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return maintenance.compact(warehouse, DECLARED_TABLES[args.table], args.year)
 
 
-def _superseded(warehouse: Warehouse, args: Namespace) -> None:
+def _superseded(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the storage files that the latest version doesn't use, and that can be removed while no job runs."""
-    for path in maintenance.superseded_files(warehouse):
-        print(path)
+    return maintenance.superseded_files(warehouse)
 
 
 def _check(warehouse: Warehouse, args: Namespace) -> None:

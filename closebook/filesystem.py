@@ -51,10 +51,6 @@ class Location:
         child._text = f"{self}/{name}"
         return child
 
-    @property
-    def is_mounted(self) -> bool:
-        return self._text.startswith("file:")
-
     def exists(self) -> bool:
         return self._fs.exists(self._to_path(self._text))
 
@@ -64,10 +60,6 @@ class Location:
     def size(self) -> int:
         return self._fs.getFileStatus(self._to_path(self._text)).getLen()
 
-    def names(self) -> list[str]:
-        """What lies directly in this folder."""
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._to_path(self._text)))
-
     def rename(self, target: "Location") -> None:
         if target.exists() or not self._fs.rename(self._to_path(self._text), self._to_path(str(target))):
             raise OSError(f"Can't rename {self} to {target}.")

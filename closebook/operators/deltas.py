@@ -26,8 +26,8 @@ def moves(symbol_changes: DataFrame, place: Column) -> DataFrame:
 
     A removed symbol is now nowhere. An added one is left out: its id is new, so all its bars are changes too.
     """
-    images = symbol_changes.select("symbol_id", F.struct("version", "step", "sign", place.alias("place")).alias("image"))
-    ends = images.groupBy("symbol_id").agg(F.min("image").alias("first"), F.max("image").alias("last"))
+    image = F.struct("version", "step", "sign", place.alias("place"))
+    ends = symbol_changes.groupBy("symbol_id").agg(F.min(image).alias("first"), F.max(image).alias("last"))
     placed = ends.where("first.sign < 0").selectExpr(
         "symbol_id", "first.place AS was", "if(last.sign > 0, last.place, NULL) AS now"
     )

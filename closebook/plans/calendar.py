@@ -37,7 +37,8 @@ def adjust_calendar(change: Change, bar_changes: DataFrame, symbol_changes: Data
     """
     ranges = f"collect_set({BARS.ranges.number})"
     moved, of_moved = materialize_observing(deltas.moves(symbol_changes, F.col("exchange_id")), ranges=ranges)
-    net, of_net = materialize_observing(deltas.net_bars_per_day(bar_changes), ranges=ranges, days="collect_set(trade_date)")
+    net = deltas.net_bars_per_day(bar_changes)
+    net, of_net = materialize_observing(net, ranges=ranges, days="collect_set(trade_date)")
     if not of_moved["ranges"] and not of_net["ranges"]:
         return
     listings = change.read(SYMBOLS).selectExpr("symbol_id", "exchange_id AS was", "exchange_id AS now")

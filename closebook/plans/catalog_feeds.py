@@ -101,8 +101,8 @@ def _file_findings(listing: DataFrame, feeds: Sequence[Feed], error_dirs: Sequen
     path = F.col("path")
     is_reject = any_of([F.lit(False), *(path.startswith(f"{folder}/") for folder in error_dirs)])
     taker = F.coalesce(*(F.when(feed.owns(path), feed.source_id) for feed in feeds), F.lit(None).cast("bigint"))
-    finding = f"CASE WHEN source_id IS NULL THEN 'stray_file' WHEN length(path) > {MAX_TEXT_LENGTH} THEN 'long_path' END"
-    return listing.where(~is_reject).withColumn("source_id", taker).selectExpr(f"{finding} AS finding", "source_id", "path")
+    finding = F.when(F.isnull("source_id"), "stray_file").when(F.length(path) > MAX_TEXT_LENGTH, "long_path")
+    return listing.where(~is_reject).withColumn("source_id", taker).select(finding.alias("finding"), "source_id", path)
 
 
 def _copy_rejects(warehouse: Warehouse, error_dir_of_job: dict[str, Location]) -> None:

@@ -1,12 +1,13 @@
 """Jobs that check, repair and tidy the stored tables."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.audit import Audit
-from closebook.filesystem import Location, decode_uri, escape_glob
+from closebook.functions import paths
 from closebook.operators import quality, repairs
 from closebook.operators.skew import lookup
 from closebook.operators.symbol_merge import backfilled_sources
@@ -14,6 +15,7 @@ from closebook.plans.upkeep import keeping_current
 from closebook.schema import BARS, DATA_FILES, DATA_TABLES, STAGE_MANUAL, STORED_TABLES, SYMBOLS, Table
 from closebook.scratch import materialize
 from closebook.sources.change import Change
+from closebook.sources.landing import LandingFolder
 from closebook.sources.versions import STORED_IN, Tables, Version
 from closebook.sources.warehouse import Warehouse
 
@@ -64,16 +66,18 @@ def _control_totals(tables: Tables, table: Table, years: Collection[int] | None,
     return per_file.groupBy("trade_year").agg(*totals)
 
 
-def superseded_files(warehouse: Warehouse) -> Iterator[str]:
-    """The warehouse's own Parquet files that its latest version doesn't use, table by table.
+def superseded_files(warehouse: Warehouse) -> DataFrame:
+    """``path`` and ``size_bytes`` of the warehouse's own Parquet files that its latest version doesn't use.
 
     While no job is running they can be removed without changing any table; earlier versions go with them.
     """
     warehouse.refresh()
-    for name in sorted(warehouse.version.schemas):
-        if (folder := Location(warehouse.spark, f"{warehouse.root}/data/{name}")).exists():
-            written = warehouse.spark.read.load(escape_glob(str(folder)), "binaryFile", recursiveFileLookup=True)
-            yield from sorted(set(map(decode_uri, written.inputFiles())) - set(warehouse.files(name)))
+    segments = (segment for listed in warehouse.version.segments.values() for segment in listed)
+    partitions = pa.array([path for segment in segments for path in segment.partitions], pa.string())
+    used = warehouse.spark.createDataFrame(pa.table({"folder": partitions}))
+    written = LandingFolder(warehouse.spark, warehouse.root).list_files(["data"]).where("path LIKE '%.parquet'")
+    unused = written.join(used, paths.directory("path") == used.folder, "anti")
+    return unused.select(F.concat(F.lit(f"{warehouse.root}/"), "path").alias("path"), "size_bytes")
 
 
 def backfill_symbol_source(

@@ -298,7 +298,7 @@ HAND_CORRECTIONS = Table(
     ),
 )
 # The published company summary, and the totals that it is pooled from.
-_TOTALS = {"bar_count": LongType(), "first_date": DATE, "last_date": DATE, "low": AMOUNT, "high": AMOUNT, "volume": AMOUNT}
+_TOTALS = dict(bar_count=LongType(), first_date=DATE, last_date=DATE, low=AMOUNT, high=AMOUNT, volume=AMOUNT)
 COMPANY_TOTALS = Table("company_totals", _columns(("company",), company=TEXT, **_TOTALS))
 YEARLY_TOTALS = Table(
     "yearly_totals",

@@ -286,7 +286,8 @@ class Change(Tables):
 
 
 def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*(f"CAST(`{it.name}` AS {it.dataType.simpleString()}) AS `{it.name}`" for it in table.schema))
+    types = {field.name: field.dataType.simpleString() for field in table.schema}
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()))
 
 
 def _folders(table: Table) -> dict[str, Column]:

@@ -9,8 +9,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closebook import schema
+from closebook.background import Background
 from closebook.filesystem import read_parquet
 from closebook.functions import paths
 from closebook.schema import MAX_TEXT_LENGTH, PRICES, Table
@@ -78,16 +80,23 @@ class Feed:
     def read(self, landing: Landing, routed: DataFrame) -> DataFrame:
         """The routed files' records, valid or not, and a row at ``line_no`` 0 for each file and member opened.
 
-        They are read now, wave by wave, into one scratch table. Only a rejected record keeps its ``line``.
+        They are read now, a few waves at a time, into one scratch table. Only a rejected record keeps its ``line``.
         """
         spark = routed.sparkSession
         folder = scratch_path(spark, "records")
-        for listing in cut_into_waves(routed.where(~F.col("layout").isin(*UNREAD))):
+
+        def read_wave(number: int, listing: DataFrame) -> StructType:
             with scratch_scope(spark):
                 parsed = records.parse_lines(self.format.lines(Wave(landing, listing)), self.layouts)
                 parsed = parsed.withColumn("line", F.expr("if(reason IS NULL OR line_no = 0, NULL, line)"))
-                parsed.write.parquet(folder, mode="append")
-        return read_parquet(spark, parsed.schema, [folder])
+                parsed.write.parquet(f"{folder}/wave={number}")
+                return parsed.schema
+
+        with Background(spark) as background:
+            waves = enumerate(cut_into_waves(routed.where(~F.col("layout").isin(*UNREAD))))
+            readings = [background.start(read_wave, *wave) for wave in waves]
+        schemas = [reading.result() for reading in readings]
+        return read_parquet(spark, schemas[0], [folder]).drop("wave")
 
 
 def _xml_feed(name: str, file_name: str, source_id: int, stage: Table, tag: str, **attributes: Field) -> Feed:

@@ -81,7 +81,8 @@ def test_backing_out_files_one_by_one_never_brings_back_a_recalled_value(spark,
 
 
 def test_withdrawn_bars_are_replaced_removed_or_held_once(spark, warehouse_of, tmp_path):
-    first = {"old": daily(AAA=1), "resent": daily(AAA=2, BBB=2, CCC=2), "cut": daily(DDD=3), "shut": daily(EEE=4, FFF=4)}
+    first = {"old": daily(AAA=1), "resent": daily(AAA=2, BBB=2, CCC=2)}
+    first |= {"cut": daily(DDD=3), "shut": daily(EEE=4, FFF=4)}
     later = {"resent": daily(CCC=5), "cut": "Header\nDDD,15-J", "shut": daily(FFF=6)}
     warehouse, deliveries = warehouse_of(exchanges=CATALOG["exchanges"]), []
     for hour, files in enumerate((first, later)):
@@ -94,19 +95,22 @@ def test_withdrawn_bars_are_replaced_removed_or_held_once(spark, warehouse_of, t
     for _ in range(2):
         held = withdrawals.settle_withdrawals(warehouse, *deliveries, feeds=[DAILY_FILES])
         assert values(held, "symbol", "reason") == [("DDD", "broken_file"), ("EEE", "locked_file")]
-        assert values(warehouse.read(WITHDRAWN_BARS), "bar_id", "close", "outcome") == [(1, 2, "replaced"), (2, 2, "removed")]
+        former = values(warehouse.read(WITHDRAWN_BARS), "bar_id", "close", "outcome")
+        assert former == [(1, 2, "replaced"), (2, 2, "removed")]
         assert values(warehouse.read(BARS), "bar_id", "close") == [(1, 1), (3, 5), (4, 3), (5, 4), (6, 6)]
     assert values(warehouse.read(BARS).where("bar_id = 1"), "file_id") == [(1,)]
     assert warehouse.read(SYMBOLS).count() == 6
 
 
 def test_a_catalog_row_is_all_that_a_new_feed_needs(spark, warehouse_of, tmp_path, stopped_at_commit):
-    rows = [("stage_eod", "in\\a", "bad"), ("stage_eod", "b/", "bad"), ("stage_x", "c", None), ("stage_eod", "..", None)]
+    rows = [("stage_eod", "in\\a", "bad"), ("stage_eod", "b/", "bad"), ("other", "c", None), ("stage_eod", "..", None)]
     sources = [dict(zip(("stage_table", "data_dir", "error_dir"), row)) for row in rows]
     sources = [source | {"source_id": key, "name": "Feed"} for key, source in enumerate(sources, 20)]
-    warehouse, landing = warehouse_of(sources=sources, exchanges=CATALOG["exchanges"]), LandingFolder(spark, str(tmp_path))
+    warehouse = warehouse_of(sources=sources, exchanges=CATALOG["exchanges"])
+    landing = LandingFolder(spark, str(tmp_path))
     long_path = f"b/{'deep/' * 50}NYSE_1.csv"
-    contents = {"in/a/NYSE_1.csv": daily(AAA=1, BBB="x"), "b/NYSE_1.csv": daily(AAA=2), long_path: daily(AAA=3), "c/1": ""}
+    contents = {"in/a/NYSE_1.csv": daily(AAA=1, BBB="x"), "b/NYSE_1.csv": daily(AAA=2)}
+    contents |= {long_path: daily(AAA=3), "c/1": ""}
     deliver(tmp_path, *map(landed, contents, contents.values()))
 
     with stopped_at_commit(after=2):

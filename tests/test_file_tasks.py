@@ -96,7 +96,8 @@ def test_the_same_bytes_give_the_same_rows_every_way(inbox, snapshot_of, tmp_pat
     if way == "blocks and waves":
         monkeypatch.setattr(waves, "FILES_PER_WAVE", 3)
         configure({"spark.sql.files.maxPartitionBytes": "997"})
-    records = read(feed, PackedLanding(snapshot_of(landing_files=files).read(LANDING_FILES)) if way == "packed" else inbox)
+    packed = PackedLanding(snapshot_of(landing_files=files).read(LANDING_FILES))
+    records = read(feed, packed if way == "packed" else inbox)
 
     found = values(records.where("line_no > 0"), "path", "line_no", "symbol", "close", "reason", "line")
     numbered = [(number, *LINES[line]) for number, line in enumerate(lines, 1) if LINES.get(line)]
@@ -159,7 +160,8 @@ def test_one_archive_is_inflated_by_many_tasks_and_one_damaged_member_voids_it(i
     deliver(tmp_path, landed("archives/NYSE_b.zip", sound.replace(b"T17,", b"X17,")))
     records = read(feeds.ARCHIVES, inbox)
     assert values(records.where("line_no > 0"), "member_no", "symbol") == [(key + 1, f"T{key}") for key in range(40)]
-    assert values(records.where("path LIKE '%b.zip'"), "member_no", "line_no", "reason") == [(0, 0, "unreadable_archive")]
+    damaged = records.where("path LIKE '%b.zip'")
+    assert values(damaged, "member_no", "line_no", "reason") == [(0, 0, "unreadable_archive")]
 
 
 def test_a_member_is_fetched_without_the_rest_and_a_failing_store_is_not_taken_for_damage():

@@ -45,7 +45,7 @@ def test_a_dominant_key_and_instant_are_spread_over_tasks_and_give_the_right_row
 
 
 def test_intraday_lookbacks_cap_the_day_and_ignore_summer_time(spark, snapshot_of):
-    ends = [datetime(2018, 2, 28, 9), datetime(2018, 8, 31, 9), datetime(2018, 11, 4, 0, 30), datetime(2018, 11, 4, 1, 30)]
+    ends = [datetime(2018, *moment) for moment in ((2, 28, 9), (8, 31, 9), (11, 4, 0, 30), (11, 4, 1, 30))]
     periods = [staged(key, None, None, 3 + key, end_ts=end) for key, end in enumerate(ends)]
     growth = reports.coin_intraday_growth(spark, snapshot_of(stage_crypto=periods).folder)
     found = {row[:2]: row[2:] for row in values(growth, "row_id", "lookback", "historic_row_id", "percent_growth")}

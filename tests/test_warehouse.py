@@ -138,7 +138,7 @@ def test_the_tables_need_none_of_the_superseded_files(spark, many_partitions, st
     partition = {path.removeprefix("file://") for path in stored.files(BARS, [2022])}
     with stored.change("correct") as change:
         change.update(BARS, with_close(change, "bar_id = 4", -1))
-    superseded = {path.removeprefix("file://") for path in maintenance.superseded_files(stored)}
+    superseded = {path.removeprefix("file://") for path, _ in values(maintenance.superseded_files(stored))}
 
     def is_superseded(folder, names):
         return [name for name in names if f"{folder}/{name}" in superseded]
