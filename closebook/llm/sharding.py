@@ -41,10 +41,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     return _permute_shards(dealt, math.ceil(4 * tasks / shards), seed)
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 0) -> DataFrame:
+def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 0, compression: str = "zstd") -> DataFrame:
     """Write ``shuffle_into_shards`` as Parquet below ``shard=<n>`` in a new folder, and return what was written."""
     placed = shuffle_into_shards(docs, shards, seed)
-    placed.write.partitionBy("shard").parquet(folder)
+    placed.write.parquet(folder, partitionBy="shard", compression=compression)
     return read_parquet(docs.sparkSession, placed.schema, [folder]).select(*placed.columns)
 
 
