@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from closebook.llm.ragged import offsets_of, slices, to_lists
 from closebook.llm.words import SPACE_BYTES, byte_set, has_bytes, text_bytes
@@ -28,6 +28,8 @@ _CACHE_BYTES = 64 << 20
 _CHARACTERS_PER_CALL = 2000
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 _LETTER_BYTES, _STOP_BYTES = byte_set(string.ascii_letters.encode()), byte_set(b".,:;!?")
+# Latin and Cyrillic letters. None composes with another, and each has one lower case wherever it stands.
+_ALPHABET = "".join(filter(str.isalpha, map(chr, chain(range(0x80), range(0xC0, 0x100), range(0x400, 0x460)))))
 _PROBE = "It's 12 34,  isn't it?\n\n  Yes!\r\n\t«Déjà vu» \u00a0 end. \n"
 
 
@@ -57,6 +59,49 @@ def split_pieces(texts: pa.Array, at_stops: bool = False) -> Pieces:
     return Pieces(strings.cast(pa.string()), np.diff(np.searchsorted(cuts, offsets)))
 
 
+class WordEncoder:
+    """Encodes plain words faster, for a tokenizer that drops white space and marks the ends of words.
+
+    Such a word is one pre-token, spelled letter by letter as the tokenizer spells each alone. So the tokenizer's model
+    can take it directly, and the marks divide the ids. A probe tells whether the tokenizer is of that kind.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        mark, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), self._model.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
+        spelled = ("".join(tokenizer.encode(letter, add_special_tokens=False).tokens) for letter in _ALPHABET)
+        self._spelling = {ord(letter): own.removesuffix(mark or "") for letter, own in zip(_ALPHABET, spelled)}
+        self._spelling[ord(" ")] = " "
+        self._is_exact = bool(mark) and self._agrees_with(tokenizer)
+
+    def takes(self, pieces: pa.Array) -> np.ndarray:
+        """Whether each piece gets the same ids here as from the whole tokenizer."""
+        if not self._is_exact:
+            return np.zeros(len(pieces), bool)
+        return pc.match_substring_regex(pieces, rf"^[\t-\r ]*[{_ALPHABET}]+$").to_numpy(False)
+
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces end to end, and how many each has."""
+        calls = [part.stop - part.start for part in slices(pc.binary_length(pieces).to_numpy(), _CHARACTERS_PER_CALL)]
+        joined = pc.binary_join(to_lists(pc.ascii_ltrim_whitespace(pieces), np.array(calls)), " ")
+        texts = (text.translate(self._spelling) for text in joined.to_pylist())
+        found = (self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+    def _agrees_with(self, tokenizer: Tokenizer) -> bool:
+        added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+        if any(not content or content.isalpha() for content in added):
+            return False
+        pieces = [*_ALPHABET, *(space + _ALPHABET for space in string.whitespace)]
+        expected = [tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces]
+        ids, lengths = self.encode(pa.array(pieces))
+        return ids.tolist() == list(chain.from_iterable(expected)) and lengths.tolist() == list(map(len, expected))
+
+
 class PieceEncoder:
     """A tokenizer with a bounded cache of the pieces that it has encoded. No special token is ever added."""
 
@@ -65,6 +110,7 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.tokenizer.post_processor = None
+        self._words = WordEncoder(self.tokenizer)
         self._known, self._ids, self._lengths = pa.array([], pa.string()), np.empty(0, np.int32), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,9 +133,12 @@ class PieceEncoder:
         places = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
         entries, cached = np.full(len(coded.dictionary), -1), np.flatnonzero(places >= 0)
         entries[places[cached]] = cached
-        if len(unseen := np.flatnonzero(entries < 0)):
-            entries[unseen] = len(self._known) + np.arange(len(unseen))
-            self._learn(coded.dictionary.take(unseen))
+        unseen = np.flatnonzero(entries < 0)
+        is_word = self._words.takes(coded.dictionary.take(unseen))
+        for own, encode in ((unseen[~is_word], self._encode_any), (unseen[is_word], self._words.encode)):
+            if len(new := coded.dictionary.take(own)):
+                entries[own] = len(self._known) + np.arange(len(own))
+                self._remember(new, *encode(new))
         return entries[coded.indices.to_numpy()]
 
     def _forget_later_half(self) -> None:
@@ -98,7 +147,12 @@ class PieceEncoder:
         self._known, self._lengths = self._known[:kept], self._lengths[:kept]
         self._ids = self._ids[: self._lengths.sum()]
 
-    def _learn(self, pieces: pa.Array) -> None:
+    def _remember(self, pieces: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._known = pa.concat_arrays([self._known, pieces])
+        self._ids = np.concatenate([self._ids, ids])
+        self._lengths = np.concatenate([self._lengths, lengths], dtype=np.int32)
+
+    def _encode_any(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode runs of pieces as one text, which is three times as fast, and divide the ids by their offsets."""
         sizes = pc.utf8_length(pieces).to_numpy()
         joins_cleanly = pc.match_substring_regex(pieces, r"(?s)^[\t-\r ].*[^\pZ\t-\r\x{85}]$").to_numpy(False)
@@ -112,9 +166,7 @@ class PieceEncoder:
             ids.append(encoding.ids)
             places.append(np.fromiter(map(itemgetter(0), encoding.offsets), np.int32))
         token_starts = np.concatenate(places) + np.repeat(offsets[starts], list(map(len, ids)))
-        self._known = pa.concat_arrays([self._known, pieces])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.int32)])
-        self._lengths = np.concatenate([self._lengths, np.diff(np.searchsorted(token_starts, offsets))], dtype=np.int32)
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.diff(np.searchsorted(token_starts, offsets))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -136,6 +188,8 @@ def share_encoder(spark: SparkSession, path: str) -> Callable[[], PieceEncoder]:
 
     def encoder() -> PieceEncoder:
         if "encoder" not in shared.value:
+            # A task has one core, so the library's own threads would only wait for each other.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = PieceEncoder(shared.value["definition"])
         return shared.value["encoder"]
 

@@ -6,11 +6,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from closebook.llm import queries, range_coder, tokenizing
 from closebook.llm.token_files import read_token_files, write_token_files
-from closebook.llm.tokenizing import PieceEncoder, share_encoder, tokenizer_file
+from closebook.llm.tokenizing import PieceEncoder, WordEncoder, share_encoder, tokenizer_file
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 from tests.support.compare import values
 from tests.support.rows import read_rows
@@ -39,6 +39,23 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_and_encoder, m
     assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+def test_every_pair_of_latin_greek_and_cyrillic_letters_gets_the_ids_of_the_tokenizer(tokenizer_and_encoder):
+    tokenizer, encoder = tokenizer_and_encoder
+    letters = [chr(code) for code in (*range(0x41, 0x132), 0x3A3, *range(0x400, 0x460)) if chr(code).isalpha()]
+    text = " ".join(first + second for first in letters for second in letters)
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_go_straight_to_the_model_only_where_that_changes_no_id():
+    given, merging, extended = (Tokenizer.from_file(VOCABULARY) for _ in range(3))
+    merging.normalizer = normalizers.Replace("ij", "y")
+    extended.add_tokens(["rdw"])
+    pieces = pa.array([" Wordwide", "\nÉté", " it's", " word\n", " 12"])
+    assert WordEncoder(given).takes(pieces).tolist() == [True, True, False, False, False]
+    for other in (merging, extended, Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))):
+        assert not WordEncoder(other).takes(pieces).any()
+
+
 def test_a_tokenizer_that_looks_across_white_space_is_refused(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
