@@ -3,6 +3,9 @@
 For a child anchor a, its parent p and a candidate c, ``|a.c - p.c| <= |a - p| * |c|``. So what is known of a
 candidate's score at the parent bounds it at the child, and only candidates whose bounds reach into the child's
 windows are multiplied again. The others pass their widened bounds on down the tree.
+
+Candidates are lined up by label. An anchor then looks only at the stretches that it may take rows from, and if a lot
+has none, it just adds its edge to the distance that its children have to allow for.
 """
 
 from typing import NamedTuple
@@ -54,7 +57,7 @@ class Windows:
     def __init__(self, lows: np.ndarray, highs: np.ndarray, count: int):
         self._lows, self._highs, self._count = lows.copy(), highs, count
         self._ids = self._scores = np.zeros(0, np.int64)
-        self.low, self.high = lows.min(), highs.max()
+        self.low, self.high, self._lowest_high = lows.min(), highs.max(), highs.min()
 
     def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
         """Keep those that are among a window's best. A full window's low end rises to its last score."""
@@ -62,6 +65,10 @@ class Windows:
         if not inside.any():
             return
         ids, scores = np.concatenate([self._ids, ids[inside]]), np.concatenate([self._scores, scores[inside]])
+        # Scores that no window's high end shuts out beat all lower ones everywhere, so those need no sorting.
+        if len(rivals := scores[scores <= self._lowest_high]) > self._count:
+            contending = scores >= np.partition(rivals, -self._count)[-self._count]
+            ids, scores = ids[contending], scores[contending]
         order = np.lexsort((ids, -scores))
         self._ids, self._scores = ids[order], scores[order]
         places, is_filled = self._places()
@@ -83,24 +90,39 @@ class Windows:
 
 def search(anchors: Vectors, tree: Tree, windows: list[Windows], candidates: Vectors, same_label: bool) -> int:
     """Fill each anchor's windows with other rows of the same label, or of others. Returns the scores computed."""
-    norms = np.linalg.norm(candidates.values, axis=1)
+    order = np.argsort(candidates.labels, kind="stable")
+    lots = np.array_split(order, -(-len(order) // CANDIDATES_AT_ONCE))
+    return sum(_walk(anchors, tree, windows, Vectors(*(each[lot] for each in candidates)), same_label) for lot in lots)
+
+
+def _walk(anchors: Vectors, tree: Tree, windows: list[Windows], lot: Vectors, same_label: bool) -> int:
+    """A node hands down each candidate's last ``known`` score, the ``way`` since, and a way common to all."""
+    norms = np.linalg.norm(lot.values, axis=1)
     kind = _exact_type(norms.max() * np.linalg.norm(anchors.values, axis=1).max())
-    queries, computed = anchors.values.astype(kind), 0
-    last_child = {parent: child for child, parent in enumerate(tree.parents)}
-    for start in range(0, len(norms), CANDIDATES_AT_ONCE):
-        ids, labels, values, lengths = (each[start : start + CANDIDATES_AT_ONCE] for each in (*candidates, norms))
-        values, bounds = values.astype(kind), {ROOT: (0.0, 0.0)}
-        for node, (parent, distance, wanted) in enumerate(zip(*tree, windows)):
-            least, most = bounds.pop(parent) if last_child[parent] == node else bounds[parent]
-            reach = distance * lengths
-            least, most = least - reach, most + reach
-            is_eligible = ((labels == anchors.labels[node]) == same_label) & (ids != anchors.ids[node])
-            [rows] = (is_eligible & (most >= wanted.low) & (least <= wanted.high)).nonzero()
-            least[rows] = most[rows] = scores = values.take(rows, axis=0) @ queries[node]
-            wanted.offer(ids[rows], scores.astype(np.int64))
-            computed += len(rows)
-            if node in last_child:
-                bounds[node] = least, most
+    queries, values, computed = anchors.values.astype(kind), lot.values.astype(kind), 0
+    parents, distances = (each.tolist() for each in tree)
+    starts, stops = (lot.labels.searchsorted(anchors.labels, side).tolist() for side in ("left", "right"))
+    last_child = {parent: child for child, parent in enumerate(parents)}
+    bounds = {ROOT: (np.zeros(len(norms)), np.zeros(len(norms)), 0.0)}
+    for node, (parent, distance, wanted, start, stop) in enumerate(zip(parents, distances, windows, starts, stops)):
+        known, way, common_way = bounds.pop(parent) if last_child[parent] == node else bounds[parent]
+        common_way += distance
+        ends = [(start, stop)] if same_label else [(0, start), (stop, len(norms))]
+        if stretches := [slice(first, last) for first, last in ends if first < last]:
+            known, way, common_way = known.copy(), way + common_way, 0.0
+        for stretch in stretches:
+            reach = way[stretch] * norms[stretch]
+            overlaps = (known[stretch] + reach >= wanted.low) & (known[stretch] - reach <= wanted.high)
+            if same_label:
+                overlaps &= lot.ids[stretch] != anchors.ids[node]
+            # A stretch that overlaps throughout is multiplied where it lies.
+            rows = stretch if overlaps.all() else stretch.start + np.flatnonzero(overlaps)
+            scores = values[rows] @ queries[node]
+            known[rows], way[rows] = scores, 0
+            wanted.offer(lot.ids[rows], scores.astype(np.int64))
+            computed += len(scores)
+        if node in last_child:
+            bounds[node] = known, way, common_way
     return computed
 
 

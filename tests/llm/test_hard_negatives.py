@@ -97,3 +97,21 @@ def test_bounds_spare_most_scores_among_similar_anchors_and_lose_nothing(monkeyp
     for label, scores, high, found in zip(anchors.labels, anchors.values @ points.T, highs, windows):
         inside = np.flatnonzero((candidates.labels != label) & (high // 2 <= scores) & (scores <= high))
         assert found.found()[1].tolist() == sorted(inside, key=lambda key: (-scores[key], key))[:3]
+
+
+@pytest.mark.parametrize("same_label", [True, False])
+def test_bounds_hold_across_anchors_that_take_nothing_from_a_lot(monkeypatch, same_label):
+    monkeypatch.setattr(anchor_trees, "CANDIDATES_AT_ONCE", 70)
+    points = np.floor(4 * clustered(900, 5, 0.4)).astype(np.int64)
+    candidates = Vectors(np.arange(900), np.minimum(np.arange(900) % 6, 3), points)
+    order, tree = anchor_trees.spanning_tree(points[:150])
+    anchors = Vectors(*(column[order] for column in candidates))
+    ends = [(np.array([top // 4, top // 2]), np.array([top // 2, top])) for top in (anchors.values**2).sum(axis=1)]
+    windows = [Windows(lows, highs, 3) for lows, highs in ends]
+
+    anchor_trees.search(anchors, tree, windows, candidates, same_label)
+    for own, label, scores, (lows, highs), found in zip(*anchors[:2], anchors.values @ points.T, ends, windows):
+        eligible = np.flatnonzero(((candidates.labels == label) == same_label) & (candidates.ids != own))
+        ranked = sorted(eligible, key=lambda key: (-scores[key], key))
+        best = ([key for key in ranked if low <= scores[key] <= high][:3] for low, high in zip(lows, highs))
+        assert found.found()[1].tolist() == sum(best, [])
