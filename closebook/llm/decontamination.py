@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from closebook.llm.ragged import from_lists, offsets_of, owners, ranges, runs, text_chunks, text_slices, to_lists
 from closebook.llm.wand import BlockMaxIndex
 from closebook.llm.words import WORD_PATTERN, find_terms
+from closebook.operators.relational import union_all
 from closebook.operators.skew import lookup
 from closebook.scratch import materialize
 
@@ -170,12 +171,23 @@ def exempt_items(items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
 
 
 def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, shard_words: int) -> DataFrame:
-    marked = docs.select(F.struct("*").alias("document"), F.array().cast(from_arrow_type(_LEAKS)).alias("leaks"))
-    for number, shard in enumerate(index_shards(items, shard_words, rules)):
-        # A written table between two shards keeps them from being in a task's memory together.
-        marked = materialize(marked) if number else marked
-        marked = marked.withColumn("leaks", F.concat("leaks", _search(docs, shard, rules)))
-    return marked
+    """The first shard is searched on the way. Each further one takes a pass that writes nothing but its hits."""
+    searches = (_search(docs, shard, rules) for shard in index_shards(items, shard_words, rules))
+    rows, none = docs.select(F.struct("*").alias("document")), F.array().cast(from_arrow_type(_LEAKS))
+    marked = rows.withColumn("leaks", next(searches, none))
+    # Leaks follow from the text alone, whereas ids may be null or repeated.
+    digest = F.sha2(F.coalesce("document.text", F.lit("")), 256).alias("digest")
+    # The outer form keeps Spark from inferring a filter that would search every text a second time.
+    passes = (rows.select(digest, F.posexplode_outer(leaks).alias("place", "leak")) for leaks in searches)
+    hits = [materialize(found.where("place IS NOT NULL")) for found in passes]
+    if not hits:
+        return marked
+    numbered = union_all(own.withColumn("shard", F.lit(number)) for number, own in enumerate(hits))
+    per_text = numbered.dropDuplicates(["digest", "shard", "place"]).groupBy("digest")
+    more = materialize(per_text.agg(F.collect_list("leak").alias("more")))
+    keyed = marked.select("*", digest, F.xxhash64(F.to_json("document")).alias("spread"))
+    joined = lookup(keyed, more, "digest", "spread", "left", hot_in=rows.select(digest))
+    return joined.select("document", F.concat("leaks", F.coalesce("more", none)).alias("leaks"))
 
 
 def _search(docs: DataFrame, shard: tuple[pa.Table, pa.Table], rules: LeakRules) -> Column:

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from closebook.llm import queries
+from closebook.llm import decontamination, queries
 from closebook.llm.decontamination import continuation_items, drop_contaminated, exempt_items, find_leaks, index_shards
 from closebook.llm.wand import BlockMaxIndex
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
@@ -123,3 +123,18 @@ def test_no_items_or_no_documents(spark):
 def test_items_too_short_to_leak_are_listed(spark):
     items = spark.createDataFrame([(1, "Who, me?", "Yes."), (2, "One two three", "four five"), (3, None, None)], ITEMS)
     assert values(exempt_items(items)) == [(1, 3), (3, 0)]
+
+
+def test_further_shards_store_no_text_and_give_copies_and_odd_rows_the_same_leaks(spark, monkeypatch, many_partitions):
+    items = [(key, prose(key, 20), prose(-key - 500, 10)) for key in range(10, 20)]
+    leaked = " ".join(f"{question} {answer}" for _, question, answer in items)
+    rows = [(key, leaked) for key in (None, 1, *range(30))] + [(1, prose(1, 50)), (None, None), (40, "")]
+    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"), "digest", "more", "spread")
+    stored, store = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda table: stored.append(table.columns) or store(table))
+
+    found = values(find_leaks(docs, spark.createDataFrame(items, ITEMS), shard_words=250), "doc_id", "leaks.item_id")
+    assert [ids for _, ids in found if ids] == [list(range(10, 20))] * 32 and len(found) == len(rows)
+    kept = drop_contaminated(docs, spark.createDataFrame(items, ITEMS), shard_words=250)
+    assert values(kept) == [row for row in values(docs) if row[1] != leaked]
+    assert ["digest", "place", "leak"] in stored and not any("document" in columns for columns in stored)
