@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.text import normalized
+from closebook.operators.relational import last_per_key
 from closebook.operators.series import daily_series
 from closebook.operators.skew import lookup
 from closebook.schema import UNKNOWN_EXCHANGE
@@ -38,6 +39,30 @@ def matching_histories(symbols: DataFrame, bars: DataFrame, min_percent: int = 8
     ).where(f"100 * shared_days >= {min_percent} * least(unknown_days, known_days)")
 
 
+def merge_targets(symbols: DataFrame, bars: DataFrame, matches: DataFrame) -> DataFrame:
+    """For each symbol on the unknown exchange, the one of its ``matching_histories`` that it belongs to, if any.
+
+    The most shared days win, and then an equal ticker. Listings that are still level can't be told apart by their
+    prices, so the symbol's ``status`` is ambiguous and it gets no ``target_id``. Without a match it is unmatched.
+    """
+    merit = ["shared_days", "same_ticker"]
+    levels = matches.groupBy(F.col("unknown_id").alias("symbol_id"), *merit).agg(
+        F.count("*").alias("listings"), F.expr("if(count(*) = 1, min(known_id), NULL) AS target_id")
+    )
+    best = last_per_key(levels, ["symbol_id"], merit, F.sum("listings").alias("matches"))
+    sizes = bars.groupBy("symbol_id").agg(F.count("*").alias("bars"))
+    unknown = symbols.where(F.col("exchange_id") == UNKNOWN_EXCHANGE).join(sizes, "symbol_id", "left")
+    return unknown.join(best, "symbol_id", "left").selectExpr(
+        "symbol_id",
+        "symbol",
+        "coalesce(matches, 0) AS matches",
+        "CASE WHEN matches IS NULL THEN 'unmatched' WHEN target_id IS NULL THEN 'ambiguous' ELSE 'merged' END status",
+        "target_id",
+        "shared_days",
+        "if(target_id IS NULL, 0, bars) AS bars_moved",
+    )
+
+
 def price_histories(symbols: DataFrame, bars: DataFrame, min_closes: int) -> DataFrame:
     """Each symbol's ``quotes`` in date order. The calendar bounds their number, however many bars it has."""
     quotes = F.expr("sort_array(collect_list(struct(unix_date(trade_date) AS day, close))) AS quotes")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook.audit import Audit
 from closebook.functions import paths
-from closebook.operators import quality, repairs
+from closebook.operators import price_matches, quality, repairs
 from closebook.operators.skew import lookup
 from closebook.operators.symbol_merge import backfilled_sources
 from closebook.plans.upkeep import keeping_current
@@ -20,7 +20,7 @@ from closebook.sources.versions import STORED_IN, Tables, Version
 from closebook.sources.warehouse import Warehouse
 
 REMOVED_BARS, REPEATED_BARS, SYMBOL_MERGES = "removed_bars", "repeated_bars", "symbol_merges"
-COMPACTION = "last_compaction"
+PRICE_MERGES, COMPACTION = "price_merges", "last_compaction"
 
 _REPAIRS_DONE, _REPAIRED_FROM = "repairs_done", "repaired_from_version"
 
@@ -109,6 +109,20 @@ def merge_unknown_symbols(warehouse: Warehouse, audit: Audit | None = None) -> D
     return warehouse.read(SYMBOL_MERGES)
 
 
+def merge_symbols_by_prices(warehouse: Warehouse, min_percent: int = 80, audit: Audit | None = None) -> DataFrame:
+    """Fold symbols on the unknown exchange into the listings that have their closes, whatever the ticker.
+
+    Every bar moves with its id, source and file, and a symbol that several listings fit equally well stays. A vendor
+    that goes on using its own spelling makes the symbol anew, so run this and ``deduplicate_bars`` after such loads.
+    Returns the decision on each unknown symbol, which is also stored as ``price_merges``.
+    """
+    with warehouse.change("merge_symbols_by_prices", audit) as change:
+        symbols, bars = change.read(SYMBOLS), change.read(BARS)
+        matches = price_matches.matching_histories(symbols, bars, min_percent)
+        _fold_symbols(change, change.publish(PRICE_MERGES, price_matches.merge_targets(symbols, bars, matches)))
+    return warehouse.read(PRICE_MERGES)
+
+
 def repair_warehouse(warehouse: Warehouse, audit: Audit | None = None) -> Version:
     """Fill missing sources, fold unknown symbols, remove repeated bars, and verify the outcome.
 
@@ -149,6 +163,10 @@ def _deduplicate_bars(change: Change) -> None:
 
 def _merge_unknown_symbols(change: Change) -> None:
     decisions = change.publish(SYMBOL_MERGES, repairs.unknown_symbol_targets(change.read(SYMBOLS), change.read(BARS)))
+    _fold_symbols(change, decisions)
+
+
+def _fold_symbols(change: Change, decisions: DataFrame) -> None:
     merged = decisions.where("target_id IS NOT NULL").select("symbol_id", "target_id")
     moved = lookup(change.read(BARS, located=True), merged, "symbol_id", spread_by="bar_id")
     with keeping_current(change):

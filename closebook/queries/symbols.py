@@ -43,6 +43,11 @@ def merge_unknown_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.merge_unknown_symbols(trial_warehouse(spark, data_dir, SYMBOLS, BARS))
 
 
+def merge_symbols_by_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real listing, if any, that each symbol on the unknown exchange was folded into for having its closes."""
+    return maintenance.merge_symbols_by_prices(trial_warehouse(spark, data_dir, SYMBOLS, BARS))
+
+
 def symbol_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's names over time."""
     return reports.publish_name_history(trial_warehouse(spark, data_dir, STAGE_SYMBOLS, DATA_FILES))

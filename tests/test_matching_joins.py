@@ -9,11 +9,12 @@ import pytest
 
 from closebook.operators import price_matches
 from closebook.operators.as_of import spread_as_of_join
+from closebook.plans import calendar, maintenance
 from closebook.queries import reports, sql, symbols
 from closebook.schema import BARS, SYMBOLS
 from closebook.scratch import materialize
 from tests.support.compare import assert_matches_sql, values
-from tests.support.rows import bar, day, staged, symbol
+from tests.support.rows import bar, day, series, staged, symbol
 
 pytestmark = pytest.mark.usefixtures("scalable_plans", "many_partitions")
 
@@ -74,3 +75,26 @@ def test_matches_at_the_threshold_are_all_found_without_pairing_a_crowded_market
 
     series = materialize(price_matches.price_histories(snapshot.read(SYMBOLS), snapshot.read(BARS), 20))
     assert price_matches.candidate_pairs(series, 80).count() < 60 * 60 / 10
+
+
+def test_symbols_are_folded_into_the_one_best_match_and_never_by_a_guess(warehouse_of):
+    # Each symbol's ticker, exchange, first close and number of days.
+    listed = {1: ("BRK-B", 0, 100, 34), 2: ("BRK.B", 1, 100, 30), 3: ("BRK-B", 2, 100, 25)}
+    listed |= {4: ("DUAL", 0, 200, 30), 5: ("OTHER", 1, 200, 30), 6: (" dual", 2, 200, 30)}
+    listed |= {7: ("TWIN", 0, 300, 30), 8: ("TWA", 1, 300, 30), 9: ("TWB", 2, 300, 30), 10: ("NEW", 0, 400, 0)}
+    warehouse = warehouse_of(
+        symbols=[symbol(key, ticker, exchange_id) for key, (ticker, exchange_id, _, _) in listed.items()],
+        bars=[row for key, (_, _, first, days) in listed.items() for row in series(key, range(first, first + days))],
+    )
+    calendar.publish_calendar(warehouse)
+    given = values(warehouse.read(BARS))
+    staying = [(7, "TWIN", 2, "ambiguous", None, 30, 0), (10, "NEW", 0, "unmatched", None, None, 0)]
+    merged = [(1, "BRK-B", 2, "merged", 2, 30, 34), (4, "DUAL", 2, "merged", 6, 30, 30)]
+    for decisions in (merged + staying, staying):
+        assert values(maintenance.merge_symbols_by_prices(warehouse)) == decisions
+        assert values(warehouse.read(BARS)) == [(*row[:2], {1: 2, 4: 6}.get(row[2], row[2]), *row[3:]) for row in given]
+        assert values(warehouse.read(SYMBOLS), "symbol_id") == [(key,) for key in listed if key not in (1, 4)]
+
+    days = Counter((listed[key][1], when) for key, when in set(values(warehouse.read(BARS), "symbol_id", "trade_date")))
+    kept_current = values(warehouse.read(calendar.CALENDAR), "exchange_id", "trade_date", "symbol_count")
+    assert kept_current == sorted((*key, count) for key, count in days.items())
