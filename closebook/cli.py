@@ -22,6 +22,7 @@ from closebook.plans import (
     calendar,
     catalog,
     catalog_feeds,
+    history,
     ingest,
     loads,
     maintenance,
@@ -31,7 +32,7 @@ from closebook.plans import (
     withdrawals,
 )
 from closebook.queries import all_queries
-from closebook.schema import DECLARED_TABLES, STAGING_TABLES
+from closebook.schema import CHANGE_LOGS, DECLARED_TABLES, STAGING_TABLES
 from closebook.session import build_session
 from closebook.sources.feeds import FEEDS
 from closebook.sources.landing import LandingFolder
@@ -48,6 +49,7 @@ _REPAIRS = {
     "symbol-sources": maintenance.backfill_symbol_source,
     "repeated-bars": maintenance.deduplicate_bars,
     "unknown-symbols": maintenance.merge_unknown_symbols,
+    "symbols-by-prices": maintenance.merge_symbols_by_prices,
 }
 _PUBLICATIONS = {
     "calendar": calendar.publish_calendar,
@@ -133,6 +135,11 @@ def _back_out(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return amendments.back_out_files(warehouse, files)
 
 
+def _audit_trail(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List every recorded state of the changed bars or symbols, with the job and the file behind it."""
+    return history.audit_trail(warehouse, DECLARED_TABLES[args.table], args.id)
+
+
 def _admit(warehouse: Warehouse, args: Namespace) -> None:
     """Stage the sound rows of some Parquet files, and quarantine the others with the reason."""
     stage = _STAGES[args.stage]
@@ -193,7 +200,7 @@ def _clear(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _repair(warehouse: Warehouse, args: Namespace) -> None:
-    """Fill in missing symbol sources, fold unknown symbols into real listings, remove repeated bars, or do all."""
+    """Fill in symbol sources, fold unknown symbols by ticker, remove repeated bars, do all three, or fold by prices."""
     _REPAIRS[args.what](warehouse)
 
 
@@ -285,6 +292,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_record_changes, "warehouse")
     command(_back_out, "warehouse")("file_id", type=int, nargs="+")
 
+    add = command(_audit_trail, "warehouse")
+    add("table", choices=CHANGE_LOGS)
+    add("--id", type=int, nargs="+")
+
     add = command(_admit, "warehouse")
     add("stage", choices=_STAGES)
     add("batch", nargs="+", metavar="PATH")
