@@ -2,8 +2,9 @@
 
 Similar anchors are linked into spanning trees, once. Blocks of trees then meet blocks of candidates in tiles of
 bounded size, where the trees' bounds spare scores that can't matter (see ``anchor_trees``). One such search finds
-the positives, whose scores set the windows of a second. Both are exact. Nothing is broadcast or collected, and
-blocks are cut without regard to labels or copies, so neither can crowd a task.
+the positives, whose scores set the windows of a second. Both are exact. No vector is broadcast or collected, and
+blocks are cut by size alone, so neither a label nor copies can crowd a task. For the positives, a row travels only
+to the blocks that have anchors of its label.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from closebook.llm import anchor_trees, ragged
 from closebook.llm.anchor_trees import ROOT, Tree, Vectors, Windows
 from closebook.operators.numbering import number_rows
+from closebook.operators.skew import lookup
 from closebook.scratch import materialize, materialize_observing
 
 # No score between two usable vectors is larger than this.
@@ -62,17 +64,20 @@ def mine_hard_negatives(
     trees_per_block = max(1, tile_values // (sizes["widest"] * _ANCHORS_PER_TREE))
     anchor_blocks = max(1, math.ceil(tree_count / trees_per_block))
     to_fill_cluster = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / anchor_blocks)
-    search = partial(_search, rows, anchor_blocks, max(math.ceil(sizes["values"] / tile_values), to_fill_cluster))
+    search = partial(_search, row_blocks=max(math.ceil(sizes["values"] / tile_values), to_fill_cluster))
+    trees = trees.withColumn("anchor_block", F.expr(f"tree * {anchor_blocks} div {max(tree_count, 1)}"))
+    everywhere = rows.withColumn("anchor_block", F.expr(f"explode(sequence(0L, {anchor_blocks - 1}))"))
+    alike = _beside_own_label(rows, trees) if anchor_blocks > 1 else everywhere
 
     unlimited = trees.withColumn("windows", F.expr(f"array({_window(-MAX_SCORE, MAX_SCORE)})"))
-    closest = search(unlimited, positives, same_label=True)
+    closest = search(unlimited, alike, positives, same_label=True)
     low, high = (f"CAST(score AS decimal(19)) * {int(each)} / 100" for each in percent)
     window = _window(f"ceil({low})", f"floor({high})", "vec_id", "score")
     windows = materialize(closest.groupBy("anchor_id").agg(F.expr(f"collect_list({window}) AS windows")))
     # An anchor without positives wants nothing, but its children's bounds still pass through it.
     closed = F.expr(f"coalesce(windows, array({_window(MAX_SCORE, -MAX_SCORE)}))")
     limited = trees.join(windows, "anchor_id", "left").withColumn("windows", closed)
-    return search(limited, negatives, same_label=False).selectExpr(
+    return search(limited, everywhere, negatives, same_label=False).selectExpr(
         "anchor_id", "positive_id", "rank", "vec_id AS negative_id", "positive_score", "score AS negative_score"
     )
 
@@ -120,17 +125,18 @@ def _plant_tree(anchors: pa.Table) -> pa.Table:
     return pa.table({"anchor_id": anchors["vec_id"], **kept, **edges})
 
 
-def _search(
-    rows: DataFrame, anchor_blocks: int, row_blocks: int, trees: DataFrame, count: int, same_label: bool
-) -> DataFrame:
-    """The first ``count`` rows in each of the anchors' ``windows``: first of every tile, and then of those."""
+def _beside_own_label(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """Each row once for each ``anchor_block`` with anchors of its width and label. Such blocks follow each other."""
+    blocks = F.sequence(F.min("anchor_block"), F.max("anchor_block")).alias("anchor_block")
+    routed = lookup(rows, materialize(trees.groupBy("width", "label").agg(blocks)), ["width", "label"], "vec_id")
+    return routed.withColumn("anchor_block", F.explode("anchor_block"))
 
-    def in_tiles(side: DataFrame, anchor_block: str, row_block: str) -> DataFrame:
-        return side.selectExpr("*", f"{anchor_block} AS anchor_block", f"{row_block} AS row_block")
 
+def _search(trees: DataFrame, rows: DataFrame, count: int, same_label: bool, row_blocks: int) -> DataFrame:
+    """The first ``count`` rows in each of the anchors' ``windows``: first of every tile, and then of those."""
     tile = ("width", "anchor_block", "row_block")
-    candidates = in_tiles(rows, f"explode(sequence(0L, {anchor_blocks - 1}))", f"pmod(xxhash64(vec_id), {row_blocks})")
-    anchors = in_tiles(trees, f"tree % {anchor_blocks}", f"explode(sequence(0L, {row_blocks - 1}))")
+    candidates = rows.selectExpr("*", f"pmod(xxhash64(vec_id), {row_blocks}) AS row_block")
+    anchors = trees.selectExpr("*", f"explode(sequence(0L, {row_blocks - 1})) AS row_block")
     tiles = anchors.groupBy(*tile).cogroup(candidates.groupBy(*tile))
     found = tiles.applyInArrow(
         lambda left, right: _search_tile(left, right, count, same_label),

@@ -56,6 +56,21 @@ def test_many_tiles_and_trees_with_a_hot_label_and_many_copies(spark, monkeypatc
     assert values(found) == triples_by_brute_force(rows, 4, 2, 4, (20, 100))
 
 
+def test_in_the_search_for_positives_a_row_travels_only_to_blocks_of_its_label(spark, monkeypatch):
+    search, copies = hard_negatives._search, {}
+
+    def counting(trees, rows, count, same_label, row_blocks):
+        copies[same_label] = rows.count()
+        return search(trees, rows, count, same_label, row_blocks)
+
+    monkeypatch.setattr(hard_negatives, "_search", counting)
+    monkeypatch.setattr(hard_negatives, "_ANCHORS_PER_TREE", 20)
+    rows = [(key, key % 11, point.tolist()) for key, point in enumerate(clustered(200, 4, 0.3))]
+    found = mine_hard_negatives(spark.createDataFrame(rows, EMBEDDINGS), F.col("vec_id") % 2 == 0, tile_values=150)
+    assert values(found) == triples_by_brute_force(rows, 2)
+    assert copies[False] == 5 * len(rows) and len(rows) < copies[True] < 1.5 * len(rows)
+
+
 def test_both_ends_of_a_window_count_and_ties_go_to_the_smaller_id(spark):
     scores = {2: 96, 3: 95, 4: 49, 6: 50, 5: 50, 7: 50}
     rows = [(0, 1, [1.0]), (1, 1, [100.0]), *((key, 2, [float(score)]) for key, score in scores.items())]
