@@ -19,6 +19,8 @@ from closebook.scratch import materialize
 _ROWS_PER_PARTITION = 1 << 33
 # A count further from its mean than this many standard deviations and steps is less likely than a double can tell.
 _DEVIATIONS, _STEPS = 9, 25
+# A matrix of up to this size is broadcast: with 16 shards, that of a million partitions.
+_MAX_BROADCAST_BYTES, _ROW_OVERHEAD = 192 << 20, 56
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -30,14 +32,16 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     than shards the last shards stay empty.
 
     The same ``seed`` gives the same result for the same partitions of ``docs``. The first permutation is stored
-    before anything is counted, so a task that is run again can't disturb the counts.
+    before anything is counted, so a task that is run again can't disturb the counts. The matrix is broadcast if it
+    is small enough; otherwise the rows are shuffled once more to meet it, with the same result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     permuted = materialize(_permute_locally(docs, seed))
     sizes = materialize(permuted.groupBy("part").agg(F.count("*").alias("rows")))
-    dealt = _deal(permuted, communication_matrix(sizes, shards, seed), shards)
-    tasks = max(sizes.count(), shuffle_partitions(docs.sparkSession))
+    parts = sizes.count()
+    dealt = _deal(permuted, communication_matrix(sizes, shards, seed).join(sizes, "part", "semi"), parts, shards)
+    tasks = max(parts, shuffle_partitions(docs.sparkSession))
     return _permute_shards(dealt, math.ceil(4 * tasks / shards), seed)
 
 
@@ -125,11 +129,12 @@ def _permute_locally(docs: DataFrame, seed: int) -> DataFrame:
     return keyed.sortWithinPartitions("key").selectExpr("document", "spark_partition_id() AS part", place)
 
 
-def _deal(permuted: DataFrame, matrix: DataFrame, shards: int) -> DataFrame:
+def _deal(permuted: DataFrame, matrix: DataFrame, parts: int, shards: int) -> DataFrame:
     """A part's first rows go to shard 0, the next to shard 1, and so on. Each row finds its run by bisection."""
     starts = "aggregate(counts, array(0L), (sums, count) -> array_append(sums, element_at(sums, -1) + count))"
-    rows = permuted.join(materialize(matrix.selectExpr("part", f"{starts} AS starts")), "part")
-    rows = rows.withColumn("shard", F.lit(0))
+    runs = materialize(matrix.selectExpr("part", f"{starts} AS starts"))
+    is_small = parts * (_ROW_OVERHEAD + 8 * (shards + 1)) <= _MAX_BROADCAST_BYTES
+    rows = permuted.join(runs.hint("broadcast" if is_small else "shuffle_hash"), "part").withColumn("shard", F.lit(0))
     for bit in reversed(range((shards - 1).bit_length())):
         rows = rows.withColumn("shard", F.expr(f"shard + if(get(starts, shard + {1 << bit}) <= place, {1 << bit}, 0)"))
     return rows.drop("starts")

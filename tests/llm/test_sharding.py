@@ -78,6 +78,15 @@ def test_texts_are_exchanged_once_and_no_python_runs(spark, sample_dir):
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", plan)
 
 
+def test_the_matrix_is_broadcast_by_its_size_and_either_way_gives_the_same_shards(spark, monkeypatch, many_partitions):
+    rows = spark.range(500, numPartitions=3)
+    small = sharding.shuffle_into_shards(rows, 5)
+    monkeypatch.setattr(sharding, "_MAX_BROADCAST_BYTES", 300)
+    large = sharding.shuffle_into_shards(rows, 5)
+    assert [len(re.findall(r"\) Exchange\n.*document#", plan_of(each))) for each in (small, large)] == [1, 2]
+    assert "Broadcast" not in plan_of(large) and values(small) == values(large)
+
+
 @pytest.mark.parametrize("shards", [1, 4, 20])
 def test_odd_rows_come_back_unchanged(spark, tmp_path, shards):
     docs = with_clashing_columns(documents(spark, odd_texts()), "document", "shard", "slot", "part", "place", "piece")
