@@ -6,6 +6,7 @@ its Cholesky factor in, until the rows are orthonormal. The factor R then has th
 A pass shuffles no row, and only a matrix of the vectors' width squared leaves the cluster.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -14,10 +15,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from closebook.filesystem import Location
 from closebook.llm import ragged
 from closebook.scratch import materialize
 
@@ -98,6 +100,20 @@ def fit_whitening(rows: DataFrame, vector: Column, components: int | None = None
     return replace(model, identity_error=float(np.abs(whitened / count - np.eye(len(kept))).max(initial=0)))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store a fit in a new JSON file, to the last bit, so that later batches and search queries are whitened alike."""
+    if not Location(spark, path).create_text(json.dumps(vars(model), default=np.ndarray.tolist)):
+        raise FileExistsError(f"{path} already exists.")
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The fit that ``save_whitening`` stored."""
+    fields = json.loads(Location(spark, path).read_text())
+    arrays = {name: np.array(fields[name], np.float64) for name in ("origin", "offset", "variances")}
+    components = np.reshape(fields["components"], (len(fields["variances"]), len(fields["sums"])))
+    return Whitening(**fields | arrays | {"components": components})
+
+
 def _is_usable(vector: Column) -> Column:
     return (F.size(vector) > 0) & F.forall(vector, lambda x: F.abs(x.cast("double")) <= _LARGEST_ENTRY)
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.llm import queries
-from closebook.llm.whitening import fit_whitening
+from closebook.llm.whitening import fit_whitening, load_whitening, save_whitening
 from tests.llm.corpus import with_clashing_columns
 from tests.support.compare import plan_of, values
 from tests.support.rows import read_rows
@@ -78,3 +78,14 @@ def test_fewer_than_two_distinct_vectors_give_no_rows(spark, vectors):
 def test_a_deviation_too_large_for_a_long_is_null(spark):
     found = values(queries.whitened_components(table(spark, [[0], [2**40]], "long")), "whitened", "deviation")
     assert found == [(pytest.approx(-1), None), (pytest.approx(1), None)]
+
+
+@pytest.mark.parametrize("vectors", [[], [[2**62, 1], [2**62, 4], [2**62 - 2**12, 3], [2**62, 9]]])
+def test_a_stored_fit_comes_back_exactly_and_is_never_overwritten(spark, tmp_path, vectors):
+    model, path = fit_whitening(table(spark, vectors, "long"), F.col("embedding")), str(tmp_path / "fit.json")
+    save_whitening(spark, model, path)
+    loaded = load_whitening(spark, path)
+    assert loaded.sums == model.sums == [sum(column) for column in zip(*vectors)]
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(model).items())
+    with pytest.raises(FileExistsError):
+        save_whitening(spark, model, path)
