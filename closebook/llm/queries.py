@@ -135,8 +135,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines whose template recurs in the corpus."""
-    return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents"))
+    """Each document without the lines whose template recurs in the corpus, unless it is the first to have them."""
+    return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents"), keep_first=True)
 
 
 def edited_token_counts(docs: DataFrame, edits: DataFrame) -> DataFrame:

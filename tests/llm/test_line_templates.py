@@ -16,7 +16,7 @@ from tests.support.rows import read_rows
 NOTICE = "All rights are reserved by the publisher."
 
 
-def plain_cleaning(texts, min_documents=5):
+def plain_cleaning(texts, min_documents=5, keep_first=False):
     """The same rules, one line at a time."""
 
     def form_of(line):
@@ -43,16 +43,18 @@ def plain_cleaning(texts, min_documents=5):
         if 2 * sum(forms[form] for form in supports) >= max(supports.values()):
             templates |= dict.fromkeys(supports, template)
     reach = Counter(each for text in texts.values() for each in set(map(template_of, text.split("\n"))) if each)
-    return {
-        key: "\n".join(line for line in text.split("\n") if reach[template_of(line)] < min_documents)
-        for key, text in texts.items()
-    }
+    firsts = {template_of(line): key for key in sorted(texts, reverse=True) for line in texts[key].split("\n")}
+
+    def stays(line, key):
+        return reach[template := template_of(line)] < min_documents or keep_first and firsts[template] == key
+
+    return {key: "\n".join(line for line in text.split("\n") if stays(line, key)) for key, text in texts.items()}
 
 
 def test_the_sample_corpus_against_a_line_by_line_model(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
     cleaned = dict(values(queries.without_recurring_lines(spark, sample_dir), "doc_id", "text"))
-    assert cleaned == plain_cleaning(texts) != texts
+    assert cleaned == plain_cleaning(texts, keep_first=True) != texts
 
 
 @pytest.mark.parametrize("task_tokens", [1_000_000, 300])
