@@ -56,7 +56,8 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gets nothing, and one with several gets
     the largest. A null or negative size is 0. A null or NaN quality is 1, and one of zero or less comes last.
-    Rows with the same id, source and quality draw the same key and are taken together. No rows give no rows.
+    Rows with the same id, source and quality draw the same key and are taken together. A very long text is
+    taken whole or not at all, like any other. No rows give no rows.
     """
     quality = F.coalesce(F.nanvl(quality.cast("double"), F.lit(1.0)), F.lit(1.0))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2**52
