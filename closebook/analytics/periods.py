@@ -1,5 +1,9 @@
 """Series at a coarser grain than a day."""
 
+from calendar import monthrange
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +34,28 @@ def _roll_up(rows: DataFrame, *period: str) -> DataFrame:
     )
 
 
+def periods_of(days: DataFrame) -> DataFrame:
+    """Each symbol's weeks and months that hold one of its ``days``."""
+    starts = "stack(2, 'week', trunc(trade_date, 'week'), 'month', trunc(trade_date, 'month'))"
+    return days.selectExpr("symbol_id", f"{starts} AS (grain, period_start)").distinct()
+
+
+def months_around(days: DataFrame) -> DataFrame:
+    """Each symbol's months that the ``periods_of`` its ``days`` reach into."""
+    monday = F.trunc("trade_date", "week")
+    months = F.array(F.trunc(monday, "month"), F.trunc(F.date_add(monday, 6), "month"))
+    return days.select("symbol_id", F.explode(months).alias("month")).distinct()
+
+
+def days_around(days: Iterable[date]) -> set[date]:
+    """All days that share a week or a month with one of ``days``."""
+    numbers = set()
+    for day in days:
+        monday, first = day.toordinal() - day.weekday(), day.replace(day=1).toordinal()
+        numbers.update(range(monday, monday + 7), range(first, first + monthrange(day.year, day.month)[1]))
+    return {date.fromordinal(number) for number in numbers if number <= date.max.toordinal()}
+
+
 def month_end_closes(bars: DataFrame) -> DataFrame:
     """Each symbol's latest close as of every month end, up to the month of the newest bar of all.
 

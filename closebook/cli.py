@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.filesystem import escape_glob, read_parquet
+from closebook.functions.dates import Lookback
 from closebook.plans import (
     admission,
     amendments,
@@ -26,6 +27,7 @@ from closebook.plans import (
     ingest,
     loads,
     maintenance,
+    prices,
     reports,
     routines,
     summary,
@@ -34,6 +36,7 @@ from closebook.plans import (
 from closebook.queries import all_queries
 from closebook.schema import CHANGE_LOGS, DECLARED_TABLES, STAGING_TABLES
 from closebook.session import build_session
+from closebook.sources.archives import inspect_archives
 from closebook.sources.feeds import FEEDS
 from closebook.sources.landing import LandingFolder
 from closebook.sources.snapshot import Snapshot
@@ -54,7 +57,8 @@ _REPAIRS = {
 _PUBLICATIONS = {
     "calendar": calendar.publish_calendar,
     "summary": summary.publish_summary,
-    "series": reports.publish_series,
+    "series": prices.publish_series,
+    "periods": prices.publish_periods,
     "name-history": reports.publish_name_history,
     "proposed-types": reports.publish_proposed_types,
     "volume-forecasts": reports.publish_volume_forecasts,
@@ -82,6 +86,11 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.validate_files(LandingFolder(spark, args.landing), args.errors).groupBy("feed", "reason").count()
 
 
+def _inspect_archives(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the members of the delivered ZIP archives, and which of them are damaged or were sent before."""
+    return inspect_archives(LandingFolder(spark, args.landing))
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run any job or report on a snapshot folder, which stays unchanged."""
     return all_queries()[args.name](spark, args.snapshot)
@@ -140,6 +149,18 @@ def _audit_trail(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return history.audit_trail(warehouse, DECLARED_TABLES[args.table], args.id)
 
 
+def _rewind(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Put out the bars or symbols of an earlier version from the change log, even if its files are gone."""
+    return history.rewind(warehouse, DECLARED_TABLES[args.table], args.version)
+
+
+def _restated_movers(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the places in the month-end top movers of an earlier version that later changes have altered."""
+    lookback = Lookback(args.unit, args.interval)
+    lists = history.restated_movers(warehouse, args.version, lookback, args.count, args.min_price)
+    return lists.where("outcome != 'confirmed'")
+
+
 def _admit(warehouse: Warehouse, args: Namespace) -> None:
     """Stage the sound rows of some Parquet files, and quarantine the others with the reason."""
     stage = _STAGES[args.stage]
@@ -272,6 +293,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_create, "location")("--snapshot", help="a folder of <table>.parquet to start from")
     command(_rebuild, "location", "landing")("--refuse-long-paths", action="store_true", help="over 255 characters")
     command(_validate, "landing", "errors")
+    command(_inspect_archives, "landing")
     command(_query, "snapshot")("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     command(_ingest, "warehouse", "landing")("--feed", choices=_FEEDS)
     command(_stage, "warehouse", "landing")("--feed", choices=_FEEDS)
@@ -296,6 +318,10 @@ def _parser() -> argparse.ArgumentParser:
     add("table", choices=CHANGE_LOGS)
     add("--id", type=int, nargs="+")
 
+    add = command(_rewind, "warehouse")
+    add("table", choices=CHANGE_LOGS)
+    add("version", type=int)
+
     add = command(_admit, "warehouse")
     add("stage", choices=_STAGES)
     add("batch", nargs="+", metavar="PATH")
@@ -328,13 +354,15 @@ def _parser() -> argparse.ArgumentParser:
     add("table", choices=DECLARED_TABLES)
     add("--year", type=int, nargs="+")
 
-    add = command(_top_movers, "warehouse")
-    add("exchange", help="code or id")
-    add("count", type=int)
-    add("unit", help="year, quarter, month, week, day, hour, ... or an abbreviation")
-    add("interval", type=int)
-    add("--min-price", type=Decimal, default=Decimal(0))
-    add("--after-load", action="store_true", help="load the staged daily bars first, and store the report")
+    top, restated = command(_top_movers, "warehouse"), command(_restated_movers, "warehouse")
+    top("exchange", help="code or id")
+    top("--after-load", action="store_true", help="load the staged daily bars first, and store the report")
+    restated("version", type=int)
+    for add in (top, restated):
+        add("count", type=int)
+        add("unit", help="year, quarter, month, week, day, hour, ... or an abbreviation")
+        add("interval", type=int)
+        add("--min-price", type=Decimal, default=Decimal(0))
     return parser
 
 

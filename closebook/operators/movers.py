@@ -88,6 +88,33 @@ def movers_history(
     return _rank_windows(bars, symbols, windows, count, min_price).drop("lookback")
 
 
+def restated_history(
+    then: Sequence[DataFrame], now: Sequence[DataFrame], lookback: Lookback, count: int, min_price: Decimal | int = 0
+) -> DataFrame:
+    """``movers_history`` of earlier bars and symbols, beside the lists that later ones give for the very same days.
+
+    A ticker's ``outcome`` is that it ``entered`` a list or was ``dropped`` from it, that it was ``repriced`` to another
+    growth, only ``displaced`` by others, or ``confirmed``. Days that were loaded since open no new window.
+    """
+    _check_count(count)
+    days = trading_days(*then)
+    windows = materialize(_windows(days, month_end_days(days), {"": lookback}))
+    key = ["exchange_id", *_SIDES.values(), "symbol"]
+
+    def lists(name: str, bars: DataFrame, symbols: DataFrame) -> DataFrame:
+        ranked = _rank_windows(bars, symbols, windows, count, min_price)
+        return materialize(ranked.selectExpr(*key, f"place AS {name}_place", f"percent_growth AS {name}_growth"))
+
+    outcome = (
+        F.when(F.isnull("reported_place"), "entered")
+        .when(F.isnull("restated_place"), "dropped")
+        .when(F.expr("NOT reported_growth <=> restated_growth"), "repriced")
+        .when(F.expr("reported_place != restated_place"), "displaced")
+        .otherwise("confirmed")
+    )
+    return lists("reported", *then).join(lists("restated", *now), key, "full").withColumn("outcome", outcome)
+
+
 def endpoint_quotes(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Bars with their listing's exchange, normalized ticker and name. The ticker stands in for a missing name."""
     ticker = normalized("symbol")

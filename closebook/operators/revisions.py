@@ -1,4 +1,4 @@
-"""Reading a change log: the revisions that each row went through.
+"""Reading a change log: the revisions that each row went through, and the table as it was before them.
 
 The log has a row as it was under ``sign`` -1, and as it became under 1. A step of a commit changes a row at most
 once, so a row's history is as long as the commits that touched it, however large the table is.
@@ -42,3 +42,14 @@ def revisions(changes: DataFrame, table: Table) -> DataFrame:
         F.when(F.col("state") == "updated", F.concat_ws(",", *altered)).alias("changed"),
         *values,
     )
+
+
+def rewound(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """A table's ``rows`` as they were before ``changes``, which must be all that were made since.
+
+    A row's first entry shows what it was or, if that is an insert, that it wasn't there. The others don't matter.
+    """
+    key, values = table.id_column, [name for name in table.columns if name != table.id_column]
+    firsts = changes.groupBy(key).agg(F.min_by(F.struct("sign", *values), F.struct(*_TURN)).alias("entry"))
+    former = firsts.select(key, "entry.*").where("sign < 0").drop("sign")
+    return rows.join(changes.select(key), key, "anti").unionByName(former)

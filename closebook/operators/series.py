@@ -48,6 +48,12 @@ def consolidated_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def touched_days(bar_changes: DataFrame) -> DataFrame:
+    """The symbols and days whose place in a series some signed changes may alter. Flags and audit columns can't."""
+    images = usable_bars(bar_changes).groupBy(*SERIES_KEY, "bar_id", "source_id", "file_id", *MEASURES)
+    return images.agg(F.sum("sign").alias("net")).where("net != 0").select(*SERIES_KEY).distinct()
+
+
 def limited_return(close: Column | str, previous: Column) -> Column:
     """``close / previous - 1``, held within ``RETURN_LIMIT``; null without a previous close."""
     held = F.greatest(F.least(ratio(close, previous) - 1, F.lit(RETURN_LIMIT)), F.lit(-RETURN_LIMIT))

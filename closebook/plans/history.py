@@ -4,13 +4,16 @@ The log is a table of the latest version, so the answers outlive the removal of
 """
 
 from collections.abc import Collection
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.revisions import revisions
+from closebook.functions.dates import Lookback
+from closebook.operators import movers
+from closebook.operators.revisions import revisions, rewound
 from closebook.operators.skew import lookup
-from closebook.schema import CHANGE_LOGS, DATA_FILES, Table
+from closebook.schema import BARS, CHANGE_LOGS, DATA_FILES, SYMBOLS, Table
 from closebook.sources.warehouse import Warehouse
 
 
@@ -26,3 +29,28 @@ def audit_trail(warehouse: Warehouse, table: Table, ids: Collection[int] | None
         changes = changes.where(F.col(table.id_column).isin(list(ids)))
     trail, names = revisions(changes, table), warehouse.read(DATA_FILES).select("file_id", "file_name")
     return lookup(trail, names, "file_id", table.id_column, "left", hot_in=changes).select(*trail.columns, "file_name")
+
+
+def rewind(warehouse: Warehouse, table: Table, version: int) -> DataFrame:
+    """The bars or symbols of an earlier ``version``, from the latest ones and the part of the log written since.
+
+    Unlike ``Warehouse.as_of``, it opens no superseded file. It refuses a version from before changes were recorded,
+    or from before the table was last replaced, since the log would give a wrong answer there.
+    """
+    earlier = warehouse.as_of(version)
+    if not earlier.version.records_changes or table.name not in CHANGE_LOGS:
+        raise ValueError(f"Changes to {table.name} were not recorded at version {version}.")
+    if (replaced := warehouse.version.unlogged.get(table.name, 0)) > version:
+        raise ValueError(f"Version {replaced} wrote {table.name} past the log, which can't lead further back.")
+    log = CHANGE_LOGS[table.name]
+    # A compaction of the log mixes older entries into the new segments.
+    since = warehouse.read_added(log, earlier.segments(log)).where(F.col("version") > version)
+    return rewound(warehouse.read(table), since, table)
+
+
+def restated_movers(
+    warehouse: Warehouse, version: int, lookback: Lookback, count: int, min_price: Decimal | int = 0
+) -> DataFrame:
+    """Every month-end list of top movers as ``version`` would have reported it, beside what has become of it since."""
+    then = [rewind(warehouse, table, version) for table in (BARS, SYMBOLS)]
+    return movers.restated_history(then, [warehouse.read(BARS), warehouse.read(SYMBOLS)], lookback, count, min_price)

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from closebook.models import symbol_types, volume
-from closebook.operators import companies, movers, reconcile, series
+from closebook.operators import companies, movers, reconcile
 from closebook.plans.calendar import current_calendar
 from closebook.schema import BARS, DATA_FILES, EXCHANGES, SOURCES, STAGE_SYMBOLS, SYMBOLS
 from closebook.sources.warehouse import Warehouse
@@ -28,13 +28,6 @@ def price_history(warehouse: Warehouse, company: str) -> DataFrame:
     return companies.price_history(bars, symbols, sources, exchanges, company)
 
 
-def publish_series(warehouse: Warehouse) -> DataFrame:
-    """Store one bar per symbol and day as ``consolidated_bars``, in date order, for ``read_between``."""
-    with warehouse.change("publish_series") as change:
-        rows = series.consolidated_bars(change.read(BARS))
-        return change.publish("consolidated_bars", rows, order_in_year=("trade_date", "symbol_id"))
-
-
 def publish_name_history(warehouse: Warehouse) -> DataFrame:
     """Store the names that the staged symbol lists gave each listing over time as ``symbol_name_history``."""
     with warehouse.change("publish_name_history") as change:

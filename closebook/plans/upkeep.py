@@ -9,11 +9,12 @@ from contextlib import contextmanager
 
 from closebook.plans.calendar import CALENDAR, adjust_calendar
 from closebook.plans.editions import is_current, mark_current
+from closebook.plans.prices import PERIODS, SERIES, adjust_periods, adjust_series
 from closebook.plans.summary import SUMMARY, adjust_summary
 from closebook.schema import BAR_CHANGES, SYMBOL_CHANGES
 from closebook.sources.change import Change
 
-_ADJUSTMENTS = {CALENDAR: adjust_calendar, SUMMARY: adjust_summary}
+_ADJUSTMENTS = {CALENDAR: adjust_calendar, SUMMARY: adjust_summary, SERIES: adjust_series, PERIODS: adjust_periods}
 _LOGS = (BAR_CHANGES, SYMBOL_CHANGES)
 
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.analytics import indicators, market, peers, periods, sketches
 from closebook.models import anomalies, segments
-from closebook.plans import reports
+from closebook.plans import prices, reports
 from closebook.queries.trial import read_tables, trial_warehouse
 from closebook.schema import BARS, SYMBOLS
 
 
 def consolidated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per symbol and day, chosen among the overlapping sources."""
-    return reports.publish_series(trial_warehouse(spark, data_dir, BARS))
+    return prices.publish_series(trial_warehouse(spark, data_dir, BARS))
 
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from closebook.schema import (
     Table,
 )
 from closebook.scratch import scratch_path
-from closebook.sources import feeds
+from closebook.sources import archives, feeds
 from closebook.sources.feeds import Feed
 from closebook.sources.versions import INSERTED, KEPT, UPDATED
 from closebook.sources.warehouse import Warehouse
@@ -47,6 +47,11 @@ def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.inventory(trial_landing(spark, data_dir))
 
 
+def inspect_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member of the delivered ZIP archives: its size, whether it is damaged, and where it was sent before."""
+    return archives.inspect_archives(trial_landing(spark, data_dir))
+
+
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered daily files and archives, each with the column layout that its name gives."""
     routed = (feeds.DAILY_FILES, feeds.ARCHIVES)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.analytics.backtest import backtest_lists
 from closebook.functions.dates import Lookback
 from closebook.operators import as_of, companies, movers, trading_days
-from closebook.plans import calendar, routines
+from closebook.plans import calendar, history, loads, routines
 from closebook.queries.trial import read_tables, trial_warehouse
 from closebook.schema import BARS, DATA_FILES, EXCHANGES, SOURCES, STAGE_CRYPTO, STAGE_EOD, SYMBOLS
 
@@ -73,6 +73,15 @@ def top_movers_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return movers.movers_history(*tables, Lookback(UNIT, INTERVAL), COUNT, MIN_PRICE).select("exchange_id", *_BRIEF)
 
 
+def restated_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the corrections among the staged daily bars do to each past month-end list of the standing report."""
+    warehouse = trial_warehouse(spark, data_dir, STAGE_EOD, DATA_FILES, EXCHANGES, SYMBOLS, BARS)
+    warehouse.record_changes()
+    reported_at = warehouse.version.number
+    loads.run_load(warehouse, loads.LOAD_EOD_DAILY)
+    return history.restated_movers(warehouse, reported_at, Lookback(UNIT, INTERVAL), COUNT, MIN_PRICE)
+
+
 def backtest_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's standing report did over the next month, beside its whole exchange."""
     return backtest_lists(*read_tables(spark, data_dir, BARS, SYMBOLS), top_movers_history(spark, data_dir))

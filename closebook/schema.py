@@ -305,6 +305,36 @@ YEARLY_TOTALS = Table(
     _columns(("symbol_id", "year"), symbol_id=ID, year=IntegerType(), **_TOTALS, volumes=LongType()),
     ranges=IdRanges("symbol_id", 18),
 )
+# The published price series, by day and by week and month. They are partitioned like the bars that they follow.
+CONSOLIDATED_BARS = Table(
+    "consolidated_bars",
+    _columns(
+        required=("symbol_id", "trade_date", "bar_id"),
+        symbol_id=ID,
+        trade_date=DATE,
+        bar_id=ID,
+        source_id=ID,
+        file_id=ID,
+        **_MEASURE_TYPES,
+        bar_count=LongType(),
+        source_count=LongType(),
+    ),
+    order_in_year=("trade_date", "symbol_id"),
+    ranges=BARS.ranges,
+)
+PERIOD_BARS = Table(
+    "period_bars",
+    _columns(
+        required=("symbol_id", "grain", "trade_date"),
+        symbol_id=ID,
+        grain=TEXT,
+        trade_date=DATE,
+        **dict.fromkeys((*PRICES, "volume"), AMOUNT),
+        trading_days=LongType(),
+    ),
+    order_in_year=("grain", "trade_date", "symbol_id"),
+    ranges=BARS.ranges,
+)
 # A landing folder packed into a table, one row per file.
 LANDING_FILES = Table(
     "landing_files",
@@ -318,4 +348,5 @@ STAGING_TABLES = (STAGE_EOD, STAGE_TICKER, STAGE_CRYPTO, STAGE_EXCHANGES, STAGE_
 DATA_TABLES = (*STORED_TABLES, *STAGING_TABLES)
 _LOGS = (DELIVERIES, PERIOD_ENDS, QUARANTINE, UNLOADED_ROWS, *(stage.refused for stage in STAGING_TABLES))
 _HISTORY = (BAR_CHANGES, SYMBOL_CHANGES, WITHDRAWN_BARS, BACKED_OUT_BARS, RECALLED_FILES, HAND_CORRECTIONS)
-DECLARED_TABLES = {table.name: table for table in (*DATA_TABLES, *_LOGS, *_HISTORY, COMPANY_TOTALS, YEARLY_TOTALS)}
+_PUBLISHED = (COMPANY_TOTALS, YEARLY_TOTALS, CONSOLIDATED_BARS, PERIOD_BARS)
+DECLARED_TABLES = {table.name: table for table in (*DATA_TABLES, *_LOGS, *_HISTORY, *_PUBLISHED)}

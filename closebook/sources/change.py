@@ -81,6 +81,7 @@ class Change(Tables):
     def link(self, table: Table, path: str) -> None:
         """Add the Parquet file or folder at a fully qualified ``path`` to a table, where it lies."""
         self.declare(table)
+        self._bypass_log(table)
         if read_parquet(self.spark, table.schema, [path]).inputFiles():
             self.version.segments[table.name].append(Segment(path))
 
@@ -105,6 +106,7 @@ class Change(Tables):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are. Any new ids in them must come from ``reserve_ids``."""
+        self._bypass_log(table)
         self._write(table, {INSERTED: rows}, _by_partition)
 
     def log(self, table: Table, rows: DataFrame) -> None:
@@ -117,7 +119,7 @@ class Change(Tables):
         self.reserve_ids(table.id_column, count)
         self.count(table, INSERTED, count)
         if count:
-            self.append(table, numbered)
+            self._write(table, {INSERTED: numbered}, _by_partition)
             self._record(table, [(INSERTED, 1, numbered)])
         return numbered
 
@@ -137,15 +139,28 @@ class Change(Tables):
         """Add ``rows``, in place of all stored rows that share a ``key`` with one of them and fall on ``days``."""
         self.supersede(table, rows.select(*key), rows, days)
 
-    def supersede(self, table: Table, keys: DataFrame, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """Add ``rows``, and take out all stored rows that have one of the ``keys`` and fall on ``days``."""
-        stored = self.read(table, located=True) if days is None else self.read_days(table, days, located=True)
+    def supersede(
+        self,
+        table: Table,
+        keys: DataFrame,
+        rows: DataFrame,
+        days: Collection[date] | None = None,
+        ranges: Collection[int] | None = None,
+    ) -> None:
+        """Add ``rows``, and take out all stored rows that have one of the ``keys`` and fall on ``days``.
+
+        Naming the id ``ranges`` that the keys lie in spares the search of the other partitions.
+        """
+        self._bypass_log(table)
+        within = {"located": True, "ranges": ranges}
+        stored = self.read(table, **within) if days is None else self.read_days(table, days, **within)
         taken = self._take_out(table, _rows_per_folder(join_matching_nulls(stored, keys, keys.columns, "semi")))
         kept = join_matching_nulls(self._scan(table, taken), keys, keys.columns, "anti")
         self._write(table, {KEPT: kept, UPDATED: rows} if taken else {UPDATED: rows}, _by_partition)
 
     def replace(self, table: Table, rows: DataFrame, year: int | None = None) -> None:
         """Make ``rows`` the table's whole content or, leaving other years' files alone, that of one ``year``."""
+        self._bypass_log(table)
         if self.segments(table):
             self._remember_ids()
         parts = {INSERTED: rows}
@@ -210,6 +225,10 @@ class Change(Tables):
         )
         self.log(CHANGE_LOGS[table.name], signed.withColumn("job", F.lit(self.version.job)))
 
+    def _bypass_log(self, table: Table) -> None:
+        if table.name in CHANGE_LOGS:
+            self.version.unlogged[table.name] = self.version.number
+
     def _take_out(self, table: Table, folders: Collection[str]) -> list[Segment]:
         """Unlist the partitions that lie in some folders, and return them. Adopted data count as one partition."""
         if table in DATA_TABLES:

@@ -60,9 +60,14 @@ class ZippedText(Text):
 
 def inflated(archives: Wave) -> DataFrame:
     """The members' lines in blocks. A table of members is spread over the tasks, which fetch only their own."""
-    members = archives.locations().mapInArrow(tasks.list_members, tasks.MEMBER_COLUMNS)
-    spread = members.repartition(archives.tasks, "file_no", F.expr(f"starts_at div {ARCHIVE_STRETCH}"))
-    return spread.sortWithinPartitions("file_no", "member_no").mapInArrow(tasks.inflate_members, tasks.BLOCK_COLUMNS)
+    return spread_members(archives.locations(), archives.tasks).mapInArrow(tasks.inflate_members, tasks.BLOCK_COLUMNS)
+
+
+def spread_members(archives: DataFrame, parts: int) -> DataFrame:
+    """The members of archives, given by ``file_no`` and ``location``, with each one's stretches dealt to ``parts``."""
+    members = archives.mapInArrow(tasks.list_members, tasks.MEMBER_COLUMNS)
+    spread = members.repartition(parts, "file_no", F.expr(f"starts_at div {ARCHIVE_STRETCH}"))
+    return spread.sortWithinPartitions("file_no", "location", "member_no")
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ and don't say whether an XML file is whole. So folders are listed here, such fil
 archive members inflated and XML checked. No function holds a whole file, and none decodes a record.
 """
 
+import hashlib
 import io
 import lzma
 import posixpath
@@ -35,6 +36,9 @@ BLOCK_BYTES = 16 << 10
 LISTING_COLUMNS = "path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 MEMBER_COLUMNS = "file_no int, location string, member_no int, starts_at bigint"
 BLOCK_COLUMNS = "file_no int, member_no int, member string, first_line bigint, content binary, is_damaged boolean"
+CHECKED_COLUMNS = (
+    "location string, member_no int, member string, status string, size_bytes bigint, lines bigint, digest binary"
+)
 ELEMENT_COLUMNS = "file_no int, elements bigint"
 
 _LISTING = pa.schema(
@@ -70,6 +74,17 @@ class Block(NamedTuple):
     is_damaged: bool = False
 
 
+class Checked(NamedTuple):
+    """What inflating an archive member showed. Nothing is counted of a damaged one."""
+
+    member_no: int
+    member: str | None = None
+    status: str = "damaged"
+    size_bytes: int | None = None
+    lines: int | None = None
+    digest: bytes | None = None
+
+
 def list_folders(batches: Iterable[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
     """Replace each folder in a listing by what it holds."""
     for batch in batches:
@@ -164,7 +179,7 @@ def inflate(file: BinaryIO, member_nos: Iterable[int]) -> Iterator[Block]:
         archive = zipfile.ZipFile(file)
         for member_no in member_nos:
             member, line_no = archive.infolist()[member_no - 1], 1
-            is_wanted = member.filename.lower().endswith(".csv")
+            is_wanted = _holds_records(member)
             with archive.open(member) as stream:
                 if is_wanted:
                     yield Block(member_no, member.filename)
@@ -177,6 +192,44 @@ def inflate(file: BinaryIO, member_nos: Iterable[int]) -> Iterator[Block]:
         yield Block(is_damaged=True)
 
 
+def check_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Check the listed members, of which those of one archive must come together."""
+
+    def findings() -> Iterator[tuple]:
+        for location, members in groupby(_rows(batches), key=lambda row: row[1]):
+            with _open(location) as file:
+                yield from ((location, *checked) for checked in check(file, [row[2] for row in members]))
+
+    return _batches(findings(), CHECKED_COLUMNS)
+
+
+def check(file: BinaryIO, member_nos: Iterable[int]) -> Iterator[Checked]:
+    """Inflate each of the members to its end. Unlike ``inflate``, it goes on after a damaged one."""
+    try:
+        archive = zipfile.ZipFile(file)
+    except _DAMAGED_ARCHIVE:
+        return map(Checked, member_nos)
+    return (_check_member(archive, member_no) for member_no in member_nos)
+
+
+def _check_member(archive: zipfile.ZipFile, member_no: int) -> Checked:
+    member = archive.infolist()[member_no - 1]
+    digest, size, lines, is_open_line = hashlib.sha256(), 0, 0, False
+    try:
+        with archive.open(member) as stream:
+            while data := stream.read(_READ_AHEAD):
+                digest.update(data)
+                size, lines, is_open_line = size + len(data), lines + data.count(b"\n"), not data.endswith(b"\n")
+    except _DAMAGED_ARCHIVE:
+        return Checked(member_no, member.filename)
+    status = "records" if _holds_records(member) else "other"
+    return Checked(member_no, member.filename, status, size, lines + is_open_line, digest.digest())
+
+
+def _holds_records(member: zipfile.ZipInfo) -> bool:
+    return member.filename.lower().endswith(".csv")
+
+
 def count_elements(batches: Iterable[pa.RecordBatch], tag: str) -> Iterator[pa.RecordBatch]:
     """Each file's number of ``tag`` elements; null unless it is well-formed UTF-8 XML that declares no entities."""
 

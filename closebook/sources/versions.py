@@ -74,7 +74,10 @@ class Segment:
 
 @dataclass
 class Version:
-    """What one commit records: who ran which job to what effect, and the state that it left."""
+    """What one commit records: who ran which job to what effect, and the state that it left.
+
+    ``unlogged`` gives, for bars and symbols, the last version that wrote them past the change log.
+    """
 
     number: int = 0
     job: str = ""
@@ -87,6 +90,7 @@ class Version:
     last_ids: dict[str, int] = field(default_factory=dict)
     bookmarks: dict[str, int] = field(default_factory=dict)
     records_changes: bool = False
+    unlogged: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def from_dict(cls, fields: dict) -> "Version":

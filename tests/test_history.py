@@ -1,12 +1,13 @@
-"""The audit trail, against the tables that each version really held."""
+"""The audit trail and rewinding, against the tables that each version really held."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from closebook import cli
-from closebook.plans import history
+from closebook.functions.dates import Lookback
+from closebook.plans import history, maintenance
 from closebook.queries import upkeep
-from closebook.schema import AUDIT, BARS, DATA_FILES, EXCHANGES, SYMBOLS
+from closebook.schema import AUDIT, BAR_CHANGES, BARS, DATA_FILES, EXCHANGES, SYMBOLS
 from closebook.scratch import materialize
 from tests.support.compare import values
 from tests.support.rows import bar, data_file, day, symbol
@@ -26,6 +27,7 @@ def test_the_trail_of_loads_and_a_back_out_gives_the_bars_of_every_version(spark
         held = [row for row in trail.values() if (row.from_version or 0) <= number < (row.until_version or latest + 1)]
         bars = [tuple(row[name] for name in BARS.columns) for row in held if row.action != "deleted"]
         assert sorted(bars + untouched) == values(warehouse.as_of(number).read(BARS))
+        assert number == 1 or sorted(bars + untouched) == values(history.rewind(warehouse, BARS, number))
 
     names = dict(values(warehouse.read(DATA_FILES), "file_id", "file_name"))
     for (bar_id, revision), row in trail.items():
@@ -65,3 +67,56 @@ def test_several_steps_of_one_commit_keep_their_order(warehouse_of, capsys):
     assert cli.main(["audit-trail", warehouse.root, "symbols", "--id", "2"]) == 0
     printed = sorted(line.split(",")[:7] for line in capsys.readouterr().out.splitlines()[1:])
     assert printed == [["2", "0", "original", "", "", "3", ""], ["2", "1", "updated", "tidy", "3", "", "name"]]
+
+
+def test_rewinding_opens_no_superseded_file_and_refuses_gaps_in_the_log(warehouse_of, capsys):
+    warehouse = warehouse_of(symbols=[symbol(1, "AAA")], bars=[bar(key, 1, day(key), 10) for key in (1, 2, 3)])
+    unrecorded = maintenance.store_bars(warehouse, warehouse.read(BARS)).number
+    warehouse.record_changes()
+    for key in (1, 2):
+        with warehouse.change("churn") as change:
+            change.insert(BARS, change.read(BARS).where("bar_id = 3").drop("bar_id"), ["trade_date"])
+            change.update(BARS, materialize(change.read(BARS).where("bar_id != 3").withColumn("close", F.lit(key))))
+            change.delete(BARS, materialize(change.read(BARS).where(F.col("bar_id").isin(key, 5))))
+            change.update(SYMBOLS, materialize(change.read(SYMBOLS).withColumn("name", F.lit(f"Acme {key}"))))
+    maintenance.compact(warehouse, BARS)
+    maintenance.compact(warehouse, BAR_CHANGES)
+
+    in_use = {*warehouse.read(BARS).inputFiles(), *warehouse.read(BAR_CHANGES).inputFiles()}
+    for number in range(unrecorded + 1, warehouse.version.number + 1):
+        bars = history.rewind(warehouse, BARS, number)
+        assert values(bars) == values(warehouse.as_of(number).read(BARS)) and set(bars.inputFiles()) <= in_use
+    assert cli.main(["rewind", warehouse.root, "symbols", str(unrecorded + 2)]) == 0
+    assert ",AAA,Acme 1," in capsys.readouterr().out
+
+    with pytest.raises(ValueError, match="not recorded"):
+        history.rewind(warehouse, BARS, unrecorded)
+    replaced = maintenance.store_bars(warehouse, warehouse.read(BARS).where("bar_id = 3")).number
+    with pytest.raises(ValueError, match=f"Version {replaced} wrote bars past the log"):
+        history.rewind(warehouse, BARS, replaced - 1)
+    assert values(history.rewind(warehouse, BARS, replaced), "bar_id") == [(3,)]
+    assert values(history.rewind(warehouse, SYMBOLS, unrecorded + 1), "name") == [(None,)]
+
+
+def test_each_way_in_which_corrections_restate_a_list(warehouse_of, capsys):
+    closes = {1: 90, 2: 80, 3: 70, 4: 60, 5: 50}
+    warehouse = warehouse_of(
+        symbols=[symbol(key, f"T{key}") for key in closes],
+        bars=[*(bar(key, key, day(0), 10) for key in closes), *(bar(10 + k, k, day(7), x) for k, x in closes.items())],
+    )
+    warehouse.record_changes()
+    with warehouse.change("correct") as change:
+        corrected = change.read(BARS).where("bar_id IN (12, 14)").withColumn("close", F.expr("if(bar_id = 12, 8, 65)"))
+        change.update(BARS, materialize(corrected))
+        later = change.read(BARS).where("bar_id = 15").drop("bar_id").withColumn("trade_date", F.lit(day(8)))
+        change.insert(BARS, later, ["symbol_id"])
+    lists = history.restated_movers(warehouse, 2, Lookback("week", 1), 4)
+    assert values(lists, "symbol", "reported_place", "restated_place", "restated_growth", "outcome") == [
+        ("T1", 1, 1, 8, "confirmed"),
+        ("T2", 2, None, None, "dropped"),
+        ("T3", 3, 2, 6, "displaced"),
+        ("T4", 4, 3, 5.5, "repriced"),
+        ("T5", None, 4, 4, "entered"),
+    ]
+    assert cli.main(["restated-movers", warehouse.root, "2", "4", "week", "1"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 4

@@ -1,17 +1,21 @@
 """Published tables follow each commit's signed changes, and read no more bars than those require."""
 
 import re
+from datetime import date
 from decimal import Decimal
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from closebook.analytics.periods import days_around
 from closebook.operators import companies, trading_days
-from closebook.plans import calendar, loads, maintenance, summary
+from closebook.plans import calendar, loads, maintenance, prices, summary
 from closebook.plans.upkeep import keeping_current
-from closebook.schema import BAR_CHANGES, BARS, SYMBOL_CHANGES, SYMBOLS
+from closebook.queries import sql, upkeep
+from closebook.schema import BAR_CHANGES, BARS, CONSOLIDATED_BARS, PERIOD_BARS, SYMBOL_CHANGES, SYMBOLS
 from closebook.scratch import materialize
-from tests.support.compare import values
+from tests.support.compare import assert_same_rows, values
 from tests.support.rows import bar, data_file, day, exchange, staged, symbol
 
 NEAR, FAR = 1, 1 << 20
@@ -66,6 +70,21 @@ def assert_summary_is_right(warehouse):
     assert values(summary.current_summary(warehouse)) == values(report)
 
 
+def assert_derived_from_bars(published, statement, warehouse):
+    connection = duckdb.connect()
+    connection.from_arrow(warehouse.read(BARS).toArrow()).create("bars")
+    assert_same_rows(published.collect(), connection.execute(sql.statement(statement)).fetchall())
+
+
+def assert_prices_are_right(warehouse):
+    assert_derived_from_bars(prices.current_series(warehouse), "consolidated_bars", warehouse)
+    assert_derived_from_bars(prices.current_periods(warehouse), "resample_bars", warehouse)
+
+
+def published_files(warehouse):
+    return {*warehouse.files(CONSOLIDATED_BARS), *warehouse.files(PERIOD_BARS)}
+
+
 def test_a_new_description_reads_no_bars_and_a_move_only_the_symbols_own(warehouse, opened, stopped_at_commit):
     calendar.publish_calendar(warehouse)
     opened.clear()
@@ -96,6 +115,8 @@ def test_a_lowered_high_costs_one_year_of_one_symbol(warehouse, opened):
 def test_one_commit_in_which_bars_come_and_go_and_symbols_move_twice(warehouse, many_partitions):
     calendar.publish_calendar(warehouse)
     summary.publish_summary(warehouse)
+    prices.publish_series(warehouse)
+    prices.publish_periods(warehouse)
     with warehouse.change("busy") as change, keeping_current(change):
         rewrite(change, BARS, "bar_id = 3", high=999, trade_date=day(40))
         change.delete(BARS, change.read(BARS).where("bar_id IN (1, 3, 6)"))
@@ -103,7 +124,60 @@ def test_one_commit_in_which_bars_come_and_go_and_symbols_move_twice(warehouse,
         rewrite(change, SYMBOLS, "symbol = 'AAA'", name=None, exchange_id=2)
     assert_calendar_is_right(warehouse)
     assert_summary_is_right(warehouse)
+    assert_prices_are_right(warehouse)
     assert values(summary.current_summary(warehouse), "company", "volume IS NULL") == [("AAA", False), ("BETA", True)]
 
     maintenance.store_bars(warehouse, warehouse.read(BARS))
     assert calendar.current_calendar(warehouse) is None and summary.current_summary(warehouse) is None
+    assert prices.current_series(warehouse) is None and prices.current_periods(warehouse) is None
+
+
+def test_a_corrected_price_costs_the_series_one_partition_and_a_flag_none(warehouse, opened, stopped_at_commit):
+    prices.publish_series(warehouse)
+    prices.publish_periods(warehouse)
+    before = published_files(warehouse)
+    with warehouse.change("flag") as change, keeping_current(change):
+        rewrite(change, BARS, "bar_id = 2", is_altered=True)
+    with stopped_at_commit():
+        loads.run_load(warehouse, loads.LOAD_EOD_DAILY)
+    assert published_files(warehouse) == before
+
+    opened.clear()
+    loads.run_load(warehouse, loads.LOAD_EOD_DAILY)
+    assert opened == {(2024, 0)}
+    rewritten = published_files(warehouse) ^ before
+    assert rewritten and all("trade_year=2024/id_range=0/" in file for file in rewritten)
+    assert_prices_are_right(warehouse)
+
+
+def test_a_week_across_the_new_year_and_a_day_that_falls_back_on_another_source(warehouse_of, many_partitions):
+    days = [date(2024, 12, 27), date(2024, 12, 30), date(2025, 1, 2), date(2025, 1, 31), date(2025, 2, 1)]
+    bars = [bar(key, NEAR, each, 10 + key) for key, each in enumerate(days)]
+    warehouse = warehouse_of(bars=[*bars, bar(5, NEAR, days[2], 3, source_id=10), bar(6, None, days[2], 1)])
+    prices.publish_series(warehouse)
+    prices.publish_periods(warehouse)
+    with warehouse.change("void") as change, keeping_current(change):
+        rewrite(change, BARS, "bar_id IN (2, 6)", close=0)
+    assert_prices_are_right(warehouse)
+    week = warehouse.read_days(PERIOD_BARS, [days[1]])
+    assert values(week, "open", "close", "trading_days") == [(11, 3, 2)]
+
+    maintenance.compact(warehouse, PERIOD_BARS)
+    with warehouse.change("move") as change, keeping_current(change):
+        rewrite(change, BARS, "bar_id IN (1, 6)", symbol_id=FAR, close=4)
+    assert_prices_are_right(warehouse)
+
+
+def test_days_around_the_ends_of_the_calendar():
+    assert len(days_around([date.min, date.max])) == 62
+    assert days_around([date(2024, 2, 29)]) == {day(offset) for offset in range(31, 63)}
+
+
+@pytest.mark.parametrize("snapshot", ["awkward_dir", pytest.param("sample_dir", marks=pytest.mark.slow)])
+def test_the_price_tables_after_three_loads_and_a_repair(spark, request, snapshot, scalable_plans):
+    warehouse = upkeep._with_staged_prices(spark, request.getfixturevalue(snapshot))
+    published = values(prices.publish_series(warehouse)), values(prices.publish_periods(warehouse))
+    upkeep._loaded_and_deduplicated(warehouse)
+    assert_prices_are_right(warehouse)
+    assert set(published[0]) - set(values(warehouse.read(CONSOLIDATED_BARS)))
+    assert set(published[1]) - set(values(warehouse.read(PERIOD_BARS)))
