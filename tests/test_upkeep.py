@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.analytics.periods import days_around
+from closebook.background import Background
 from closebook.operators import companies, trading_days
 from closebook.plans import calendar, loads, maintenance, prices, summary
 from closebook.plans.upkeep import keeping_current
@@ -181,3 +182,12 @@ def test_the_price_tables_after_three_loads_and_a_repair(spark, request, snapsho
     assert_prices_are_right(warehouse)
     assert set(published[0]) - set(values(warehouse.read(CONSOLIDATED_BARS)))
     assert set(published[1]) - set(values(warehouse.read(PERIOD_BARS)))
+
+
+def test_the_maintained_periods_roll_up_the_maintained_series(spark, sample_dir, scalable_plans):
+    with Background(spark) as background:
+        queries = upkeep.maintain_price_series, upkeep.maintain_period_bars
+        days, periods = [background.start(query, spark.newSession(), sample_dir) for query in queries]
+    connection = duckdb.connect()
+    connection.from_arrow(days.result().toArrow()).create("bars")
+    assert_same_rows(periods.result().collect(), connection.execute(sql.statement("resample_bars")).fetchall())
