@@ -5,9 +5,12 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.operators import sieve, trading_days
-from closebook.plans import calendar, loads, maintenance
+from closebook.operators import series, sieve, trading_days
+from closebook.plans import calendar, loads, maintenance, prices
+from closebook.plans.upkeep import keeping_current
 from closebook.schema import BARS, SYMBOLS
+from closebook.scratch import materialize
+from closebook.session import size_setting, tuned_for_bars
 from tests.support.compare import values
 from tests.support.rows import bar, data_file, day, exchange, staged, symbol
 
@@ -87,3 +90,27 @@ def test_many_changed_ids_are_not_broadcast_however_small_their_files(spark, war
     assert by_bar and all("_block" in join for join in by_bar)
     recount = trading_days.trading_calendar(warehouse.read(BARS), warehouse.read(SYMBOLS))
     assert values(calendar.current_calendar(warehouse)) == values(recount)
+
+
+def lower_prices(warehouse):
+    with warehouse.change("correct") as change, keeping_current(change):
+        bars = change.read(BARS, located=True).where(F.col("symbol_id") < CORRECTED)
+        change.update(BARS, materialize(bars.withColumns(dict.fromkeys(("high", "close", "file_id"), F.lit(2)))))
+
+
+def test_keeping_the_series_current_leaves_untouched_days_unshuffled(warehouse, many_partitions, shuffled):
+    prices.publish_series(warehouse)
+    assert shuffled(lower_prices, warehouse).most < BAR_COUNT / 4
+    assert values(prices.current_series(warehouse)) == values(series.consolidated_bars(warehouse.read(BARS)))
+
+
+def test_a_change_runs_small_tasks_writes_zstd_and_puts_the_settings_back(spark, warehouse_of, configure):
+    split, advised = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    configure({split: "1g", advised: "1m"})
+    warehouse, before = warehouse_of(bars=[bar(1, 1, day(0), 1)]), spark.conf.getAll
+    with warehouse.change("compact") as change:
+        with tuned_for_bars(spark):
+            change.compact(BARS)
+        assert (size_setting(spark, split), size_setting(spark, advised)) == (16 << 20, 1 << 20)
+    assert spark.conf.getAll == before
+    assert [file.endswith(".zstd.parquet") for file in warehouse.files(BARS)] == [True]
