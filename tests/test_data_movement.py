@@ -5,6 +5,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
+from closebook.analytics import periods
 from closebook.operators import series, sieve, trading_days
 from closebook.plans import calendar, loads, maintenance, prices
 from closebook.plans.upkeep import keeping_current
@@ -114,3 +115,9 @@ def test_a_change_runs_small_tasks_writes_zstd_and_puts_the_settings_back(spark,
         assert (size_setting(spark, split), size_setting(spark, advised)) == (16 << 20, 1 << 20)
     assert spark.conf.getAll == before
     assert [file.endswith(".zstd.parquet") for file in warehouse.files(BARS)] == [True]
+
+
+def test_keeping_the_periods_current_leaves_untouched_months_unshuffled(warehouse, many_partitions, shuffled):
+    prices.publish_periods(warehouse)
+    assert shuffled(lower_prices, warehouse).most < BAR_COUNT / 4
+    assert values(prices.current_periods(warehouse)) == values(periods.resample(warehouse.read(BARS)))
