@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.analytics import periods
-from closebook.operators import series, sieve, trading_days
-from closebook.plans import calendar, loads, maintenance, prices
+from closebook.operators import companies, series, sieve, trading_days
+from closebook.plans import calendar, loads, maintenance, prices, summary
 from closebook.plans.upkeep import keeping_current
 from closebook.schema import BARS, SYMBOLS
 from closebook.scratch import materialize
@@ -121,3 +121,10 @@ def test_keeping_the_periods_current_leaves_untouched_months_unshuffled(warehous
     prices.publish_periods(warehouse)
     assert shuffled(lower_prices, warehouse).most < BAR_COUNT / 4
     assert values(prices.current_periods(warehouse)) == values(periods.resample(warehouse.read(BARS)))
+
+
+def test_recounting_lost_extremes_shuffles_totals_and_not_bars(warehouse, many_partitions, shuffled):
+    summary.publish_summary(warehouse)
+    assert shuffled(lower_prices, warehouse).most < BAR_COUNT / 4
+    report = companies.company_summary(warehouse.read(BARS), warehouse.read(SYMBOLS))
+    assert values(summary.current_summary(warehouse)) == values(report)
