@@ -24,21 +24,27 @@ def revisions(changes: DataFrame, table: Table) -> DataFrame:
     """
     key, values = table.id_column, [name for name in table.columns if name != table.id_column]
     in_turn = Window.partitionBy(key).orderBy(*_TURN)
-    paired = changes.withColumn("before", F.lag(F.struct(*values)).over(in_turn))
-    original = f"if(sign < 0 AND before IS NULL, '{ORIGINAL}', NULL)"
+    original = f"if(sign < 0 AND before_sign IS NULL, '{ORIGINAL}', NULL)"
     written = "if(sign > 0 OR action = 'deleted', action, NULL)"
+    # One window serves all, since a second would sort every entry again with the one before it attached.
+    paired = changes.select(
+        "*",
+        *(F.lag(name).over(in_turn).alias(f"before_{name}") for name in ("sign", *values)),
+        F.lead("version").over(in_turn).alias("next_version"),
+        F.count(F.expr(written)).over(in_turn).alias("writes"),
+    )
     both = paired.selectExpr("*", "explode(array(false, true)) AS is_write")
     states = both.withColumn("state", F.expr(f"if(is_write, {written}, {original})"))
 
-    in_order, is_write = Window.partitionBy(key).orderBy(*_TURN, "is_write"), F.col("is_write")
-    altered = (F.expr(f"if({name} <=> before.{name}, NULL, '{name}')") for name in values if name not in AUDIT)
+    is_write = F.col("is_write")
+    altered = (F.expr(f"if({name} <=> before_{name}, NULL, '{name}')") for name in values if name not in AUDIT)
     return states.where("state IS NOT NULL").select(
         key,
-        F.count_if(is_write).over(in_order).alias("revision"),
+        F.when(is_write, F.col("writes")).otherwise(0).alias("revision"),
         F.col("state").alias("action"),
         F.when(is_write, F.col("job")).alias("job"),
         F.when(is_write, F.col("version")).alias("from_version"),
-        F.lead("version").over(in_order).alias("until_version"),
+        F.when(is_write, F.col("next_version")).otherwise(F.col("version")).alias("until_version"),
         F.when(F.col("state") == "updated", F.concat_ws(",", *altered)).alias("changed"),
         *values,
     )

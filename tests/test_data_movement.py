@@ -1,5 +1,6 @@
 """What jobs broadcast and shuffle once their batches are too large to broadcast, by Spark's own counts."""
 
+import re
 from typing import NamedTuple
 
 import pytest
@@ -7,12 +8,12 @@ from pyspark.sql import functions as F
 
 from closebook.analytics import periods
 from closebook.operators import companies, series, sieve, trading_days
-from closebook.plans import calendar, loads, maintenance, prices, summary
+from closebook.plans import calendar, history, loads, maintenance, prices, summary
 from closebook.plans.upkeep import keeping_current
 from closebook.schema import BARS, SYMBOLS
 from closebook.scratch import materialize
 from closebook.session import size_setting, tuned_for_bars
-from tests.support.compare import values
+from tests.support.compare import plan_of, values
 from tests.support.rows import bar, data_file, day, exchange, staged, symbol
 
 SYMBOL_COUNT, DAYS, CORRECTED = 100, 200, 5
@@ -128,3 +129,11 @@ def test_recounting_lost_extremes_shuffles_totals_and_not_bars(warehouse, many_p
     assert shuffled(lower_prices, warehouse).most < BAR_COUNT / 4
     report = companies.company_summary(warehouse.read(BARS), warehouse.read(SYMBOLS))
     assert values(summary.current_summary(warehouse)) == values(report)
+
+
+def test_the_audit_trail_sorts_the_log_once(warehouse):
+    warehouse.record_changes()
+    maintenance.deduplicate_bars(warehouse)
+    trail, removed_in = history.audit_trail(warehouse, BARS), warehouse.version.number
+    assert len(re.findall(r"\(\d+\) Sort\n", plan_of(trail))) == 1
+    assert values(trail, "revision", "action", "until_version") == [(0, "original", removed_in), (1, "deleted", None)]
