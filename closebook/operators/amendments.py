@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.operators.lineage import with_lock_state
+from closebook.operators.sieve import sparse_join
 from closebook.operators.skew import lookup
 from closebook.schema import AMOUNT, AUDIT, MEASURES
 
@@ -35,7 +36,7 @@ def undone_writes(bar_changes: DataFrame, recalled: DataFrame, ever_recalled: Da
     ``last_job`` made the last one. Counting earlier recalls keeps one bad file from bringing back another's values.
     """
     written = lookup(bar_changes.where("sign > 0"), recalled, "file_id", "bar_id", "semi")
-    history = bar_changes.join(written.select("bar_id"), "bar_id", "semi")
+    history = sparse_join(bar_changes, written.select("bar_id"), ["bar_id"], "semi")
     marks = ever_recalled.selectExpr("file_id", "true AS is_recalled")
     history = lookup(history, marks, "file_id", "bar_id", "left", hot_in=bar_changes)
 

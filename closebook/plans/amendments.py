@@ -10,6 +10,7 @@ from closebook.audit import Audit
 from closebook.operators.amendments import OVERWRITTEN, decide_corrections, decide_recalls, undone_writes
 from closebook.operators.catalog import as_new_files
 from closebook.operators.merging import overwrite
+from closebook.operators.sieve import sparse_join
 from closebook.plans.upkeep import keeping_current
 from closebook.schema import (
     AUDIT,
@@ -92,7 +93,7 @@ def _bars_to_back_out(change: Change, recalled: DataFrame) -> DataFrame:
         ranges=f"collect_set({BARS.ranges.number})",
     )
     stored = change.read_days(BARS, list(map(date.fromisoformat, found["days"])), located=True, ranges=found["ranges"])
-    paired = stored.join(undone.select("bar_id", "new", "last_job"), "bar_id")
+    paired = sparse_join(stored, undone.select("bar_id", "new", "last_job"), ["bar_id"])
     is_done = f"last_job = '{_BACK_OUT}' AND new <=> struct({', '.join(OVERWRITTEN)})"
     outcome = F.expr("if(new IS NULL, 'removed', 'restored')")
     return materialize(paired.where(f"NOT ({is_done})").withColumn("outcome", outcome))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook.analytics import periods
 from closebook.operators import companies, series, sieve, trading_days
-from closebook.plans import calendar, history, loads, maintenance, prices, summary
+from closebook.plans import amendments, calendar, history, loads, maintenance, prices, summary
 from closebook.plans.upkeep import keeping_current
 from closebook.schema import BARS, SYMBOLS
 from closebook.scratch import materialize
@@ -137,3 +137,11 @@ def test_the_audit_trail_sorts_the_log_once(warehouse):
     trail, removed_in = history.audit_trail(warehouse, BARS), warehouse.version.number
     assert len(re.findall(r"\(\d+\) Sort\n", plan_of(trail))) == 1
     assert values(trail, "revision", "action", "until_version") == [(0, "original", removed_in), (1, "deleted", None)]
+
+
+def test_backing_out_a_file_leaves_other_files_bars_unshuffled(spark, warehouse, many_partitions, shuffled):
+    warehouse.record_changes()
+    before = values(warehouse.read(BARS))
+    lower_prices(warehouse)
+    assert shuffled(amendments.back_out_files, warehouse, spark.range(2, 3).toDF("file_id")).most < BAR_COUNT / 4
+    assert values(warehouse.read(BARS)) == before
