@@ -7,6 +7,7 @@ from closebook.operators.lineage import with_lock_state
 from closebook.operators.sieve import sparse_join
 from closebook.operators.skew import lookup
 from closebook.schema import AMOUNT, AUDIT, MEASURES
+from closebook.scratch import materialize
 
 # What a load writes to a bar that it overwrites.
 OVERWRITTEN = (*MEASURES, "file_id", *AUDIT)
@@ -15,9 +16,10 @@ OVERWRITTEN = (*MEASURES, "file_id", *AUDIT)
 def decide_corrections(requests: DataFrame, bars: DataFrame, files: DataFrame) -> DataFrame:
     """Per requested ``bar_id``: the stored bar, the ``new`` measures, and the ``reason`` to refuse them, if any."""
     measures = F.struct(*(F.col(name).cast(AMOUNT).alias(name) for name in MEASURES))
-    asked = requests.groupBy("bar_id").agg(F.max(measures).alias("new"), F.count("*").alias("requests"))
-    # The semi-join lets Spark broadcast a small batch, which it can't as the outer side.
-    stored = with_lock_state(bars.join(requests, "bar_id", "semi"), files, "bar_id", hot_in=bars)
+    asked = materialize(requests.groupBy("bar_id").agg(F.max(measures).alias("new"), F.count("*").alias("requests")))
+    # As the inner side of the outer join below, all bars would be shuffled.
+    wanted = sparse_join(bars, asked.select("bar_id"), ["bar_id"], "semi")
+    stored = with_lock_state(wanted, files, "bar_id")
     reason = """CASE WHEN trade_date IS NULL THEN 'unknown_bar' WHEN requests > 1 THEN 'repeated_bar'
                      WHEN is_locked THEN 'locked_bar' WHEN file_locked THEN 'locked_file' END"""
     return asked.join(stored, "bar_id", "left").selectExpr(*bars.columns, "new", f"{reason} AS reason")

@@ -145,3 +145,9 @@ def test_backing_out_a_file_leaves_other_files_bars_unshuffled(spark, warehouse,
     lower_prices(warehouse)
     assert shuffled(amendments.back_out_files, warehouse, spark.range(2, 3).toDF("file_id")).most < BAR_COUNT / 4
     assert values(warehouse.read(BARS)) == before
+
+
+def test_hand_corrections_leave_other_bars_unshuffled(warehouse, many_partitions, shuffled):
+    requests = warehouse.read(BARS).where("bar_id % 100 = 1").withColumn("close", F.lit(3))
+    assert shuffled(amendments.correct_bars, warehouse, requests, "desk").most < BAR_COUNT / 4
+    assert values(warehouse.read(BARS).where("close = 3"), "bar_id") == [(key,) for key in range(1, BAR_COUNT, 100)]
