@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from closebook.operators import quality, trading_days
 from closebook.operators.relational import union_all
+from closebook.operators.sieve import sparse_join
 from closebook.operators.skew import lookup
 from closebook.plans import maintenance
 from closebook.queries.trial import read_tables, trial_warehouse
 from closebook.schema import BARS, DATA_FILES, EXCHANGES, MEASURES, SOURCES, STAGE_MANUAL, STAGING_TABLES, SYMBOLS
+from closebook.scratch import materialize
 
 _CHECKED_TABLES = (SOURCES, DATA_FILES, EXCHANGES, SYMBOLS, BARS, *STAGING_TABLES)
 
@@ -67,9 +69,13 @@ def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     former = warehouse.read(BARS).selectExpr("bar_id", "symbol_id AS old_symbol_id")
     maintenance.repair_warehouse(warehouse)
     copies = warehouse.read(maintenance.REPEATED_BARS).selectExpr("keeper_id AS bar_id", "copies")
+    merged = warehouse.read(maintenance.SYMBOL_MERGES).where("target_id IS NOT NULL")
+    moved = lookup(former, merged.selectExpr("symbol_id AS old_symbol_id"), "old_symbol_id", "bar_id", "semi")
+    stored = warehouse.read(BARS)
+    bars = sparse_join(stored, materialize(moved.join(copies, "bar_id", "full")), ["bar_id"], "left")
+    bars = bars.withColumn("old_symbol_id", F.coalesce("old_symbol_id", "symbol_id"))
     listings = warehouse.read(SYMBOLS).selectExpr("symbol_id", "exchange_id", "source_id AS symbol_source_id")
-    bars = lookup(warehouse.read(BARS), listings, "symbol_id", spread_by="bar_id", how="left")
-    return bars.join(former, "bar_id").join(copies, "bar_id", "left").selectExpr(
+    return lookup(bars, listings, "symbol_id", spread_by="bar_id", how="left", hot_in=stored).selectExpr(
         *("bar_id", "source_id", "old_symbol_id", "symbol_id", "exchange_id", "symbol_source_id", "file_id"),
         *("trade_date", *MEASURES, "coalesce(copies, 1) AS copies"),
     )

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.analytics import periods
-from closebook.operators import companies, series, sieve, trading_days
+from closebook.operators import companies, repairs, series, sieve, trading_days
 from closebook.plans import amendments, calendar, history, loads, maintenance, prices, summary
 from closebook.plans.upkeep import keeping_current
-from closebook.schema import BARS, SYMBOLS
+from closebook.schema import BARS, DATA_FILES, SYMBOLS
 from closebook.scratch import materialize
 from closebook.session import size_setting, tuned_for_bars
 from tests.support.compare import plan_of, values
@@ -151,3 +151,10 @@ def test_hand_corrections_leave_other_bars_unshuffled(warehouse, many_partitions
     requests = warehouse.read(BARS).where("bar_id % 100 = 1").withColumn("close", F.lit(3))
     assert shuffled(amendments.correct_bars, warehouse, requests, "desk").most < BAR_COUNT / 4
     assert values(warehouse.read(BARS).where("close = 3"), "bar_id") == [(key,) for key in range(1, BAR_COUNT, 100)]
+
+
+def test_picking_surplus_bars_leaves_single_ones_unshuffled(warehouse, many_partitions, shuffled):
+    bars, found = warehouse.read(BARS), []
+    groups = materialize(repairs.repeated_bar_groups(bars, warehouse.read(DATA_FILES)))
+    cost = shuffled(lambda: found.extend(values(repairs.surplus_bars(bars, groups), "bar_id", "keeper_id")))
+    assert cost.most < BAR_COUNT / 4 and found == [(50 * DAYS, BAR_COUNT)]
