@@ -158,3 +158,8 @@ def test_picking_surplus_bars_leaves_single_ones_unshuffled(warehouse, many_part
     groups = materialize(repairs.repeated_bar_groups(bars, warehouse.read(DATA_FILES)))
     cost = shuffled(lambda: found.extend(values(repairs.surplus_bars(bars, groups), "bar_id", "keeper_id")))
     assert cost.most < BAR_COUNT / 4 and found == [(50 * DAYS, BAR_COUNT)]
+
+
+def test_compacting_an_undated_table_joins_its_totals_by_key(warehouse_of, scalable_plans):
+    warehouse = warehouse_of(symbols=[symbol(1, "AAA"), symbol(2, "BBB")])
+    assert values(maintenance.compact(warehouse, SYMBOLS)) == [(0, 2, 1, 2, 1)]
