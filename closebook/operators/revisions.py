@@ -7,6 +7,7 @@ once, so a row's history is as long as the commits that touched it, however larg
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.operators.sieve import sparse_join
 from closebook.schema import AUDIT, Table
 
 ORIGINAL = "original"
@@ -58,4 +59,4 @@ def rewound(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     key, values = table.id_column, [name for name in table.columns if name != table.id_column]
     firsts = changes.groupBy(key).agg(F.min_by(F.struct("sign", *values), F.struct(*_TURN)).alias("entry"))
     former = firsts.select(key, "entry.*").where("sign < 0").drop("sign")
-    return rows.join(changes.select(key), key, "anti").unionByName(former)
+    return sparse_join(rows, changes.select(key), [key], "anti").unionByName(former)

@@ -163,3 +163,11 @@ def test_picking_surplus_bars_leaves_single_ones_unshuffled(warehouse, many_part
 def test_compacting_an_undated_table_joins_its_totals_by_key(warehouse_of, scalable_plans):
     warehouse = warehouse_of(symbols=[symbol(1, "AAA"), symbol(2, "BBB")])
     assert values(maintenance.compact(warehouse, SYMBOLS)) == [(0, 2, 1, 2, 1)]
+
+
+def test_rewinding_leaves_unchanged_bars_unshuffled(warehouse, many_partitions, shuffled):
+    warehouse.record_changes()
+    number, found = warehouse.version.number, []
+    lower_prices(warehouse)
+    assert shuffled(lambda: found.extend(values(history.rewind(warehouse, BARS, number)))).most < BAR_COUNT / 4
+    assert found == values(warehouse.as_of(number).read(BARS))
