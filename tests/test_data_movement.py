@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook.analytics import periods
 from closebook.operators import companies, repairs, series, sieve, trading_days
-from closebook.plans import amendments, calendar, history, loads, maintenance, prices, summary
+from closebook.plans import amendments, calendar, history, loads, maintenance, prices, routines, summary
 from closebook.plans.upkeep import keeping_current
 from closebook.schema import BARS, DATA_FILES, SYMBOLS
 from closebook.scratch import materialize
@@ -171,3 +171,8 @@ def test_rewinding_leaves_unchanged_bars_unshuffled(warehouse, many_partitions,
     lower_prices(warehouse)
     assert shuffled(lambda: found.extend(values(history.rewind(warehouse, BARS, number)))).most < BAR_COUNT / 4
     assert found == values(warehouse.as_of(number).read(BARS))
+
+
+def test_the_nightly_run_leaves_untouched_bars_unshuffled(warehouse, many_partitions, shuffled):
+    assert shuffled(routines.nightly_refresh, warehouse).most < BAR_COUNT / 4
+    assert values(warehouse.read(BARS).where("file_id = 2"), "bar_id") == [(key,) for key in range(CORRECTED * DAYS)]
