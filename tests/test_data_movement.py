@@ -176,3 +176,16 @@ def test_rewinding_leaves_unchanged_bars_unshuffled(warehouse, many_partitions,
 def test_the_nightly_run_leaves_untouched_bars_unshuffled(warehouse, many_partitions, shuffled):
     assert shuffled(routines.nightly_refresh, warehouse).most < BAR_COUNT / 4
     assert values(warehouse.read(BARS).where("file_id = 2"), "bar_id") == [(key,) for key in range(CORRECTED * DAYS)]
+
+
+@pytest.mark.parametrize("bars_on_one_day", [0, 6000])
+def test_the_series_is_published_by_tasks_of_bounded_size(warehouse_of, monkeypatch, shuffled, bars_on_one_day):
+    monkeypatch.setattr("closebook.operators.skew._ROWS_PER_TASK", 1000, raising=False)
+    spread = [bar(key, key // 100, day(key % 100), 5) for key in range(4000)]
+    warehouse = warehouse_of(bars=[*spread, *(bar(4000 + key, 1, day(1), 6) for key in range(bars_on_one_day))])
+    cost = shuffled(prices.publish_series, warehouse)
+    passes, probed = 3 if bars_on_one_day else 1, 1000
+    assert cost.most < 4500 and cost.total < passes * len(spread) + probed
+    published = prices.current_series(warehouse)
+    assert max(rows for _, rows in values(published.groupBy("_metadata.file_path").count())) < 1500
+    assert values(published) == values(series.consolidated_bars(warehouse.read(BARS)))
