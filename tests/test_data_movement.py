@@ -189,3 +189,10 @@ def test_the_series_is_published_by_tasks_of_bounded_size(warehouse_of, monkeypa
     published = prices.current_series(warehouse)
     assert max(rows for _, rows in values(published.groupBy("_metadata.file_path").count())) < 1500
     assert values(published) == values(series.consolidated_bars(warehouse.read(BARS)))
+
+
+@pytest.mark.parametrize("load", [loads.LOAD_EOD_DAILY], ids=lambda load: load.name)
+def test_a_large_batch_leaves_the_bars_that_it_is_not_about_unshuffled(warehouse, many_partitions, shuffled, load):
+    assert shuffled(loads.run_load, warehouse, load).most < BAR_COUNT / 4
+    assert warehouse.version.counts["bars"] == {"inserted": 0, "updated": CORRECTED * DAYS}
+    assert values(warehouse.read(BARS), "bar_id") == [(key,) for key in range(BAR_COUNT + 1)]
