@@ -191,7 +191,7 @@ def test_the_series_is_published_by_tasks_of_bounded_size(warehouse_of, monkeypa
     assert values(published) == values(series.consolidated_bars(warehouse.read(BARS)))
 
 
-@pytest.mark.parametrize("load", [loads.LOAD_EOD_DAILY], ids=lambda load: load.name)
+@pytest.mark.parametrize("load", [loads.LOAD_EOD_DAILY, loads.LOAD_EOD_BY_TICKER], ids=lambda load: load.name)
 def test_a_large_batch_leaves_the_bars_that_it_is_not_about_unshuffled(warehouse, many_partitions, shuffled, load):
     assert shuffled(loads.run_load, warehouse, load).most < BAR_COUNT / 4
     assert warehouse.version.counts["bars"] == {"inserted": 0, "updated": CORRECTED * DAYS}
