@@ -196,3 +196,8 @@ def test_a_large_batch_leaves_the_bars_that_it_is_not_about_unshuffled(warehouse
     assert shuffled(loads.run_load, warehouse, load).most < BAR_COUNT / 4
     assert warehouse.version.counts["bars"] == {"inserted": 0, "updated": CORRECTED * DAYS}
     assert values(warehouse.read(BARS), "bar_id") == [(key,) for key in range(BAR_COUNT + 1)]
+
+
+def test_the_evening_report_leaves_untouched_bars_unshuffled(warehouse, many_partitions, shuffled):
+    assert shuffled(routines.evening_report, warehouse, "NYSE", 2, "month", 6).most < BAR_COUNT / 4
+    assert values(warehouse.read("top_movers"), "place", "symbol") == [(1, "T0"), (2, "T1")]
