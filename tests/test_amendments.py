@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from closebook.operators import bar_merge
 from closebook.plans import amendments, catalog_feeds, ingest, loads, withdrawals
 from closebook.plans.catalog import set_file_locks
 from closebook.schema import (
@@ -102,6 +103,31 @@ def test_withdrawn_bars_are_replaced_removed_or_held_once(spark, warehouse_of, t
     assert warehouse.read(SYMBOLS).count() == 6
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_fallbacks_are_ranked_only_for_the_withdrawn_bars(
+    spark, warehouse_of, tmp_path, configure, monkeypatch, broadcast_bytes
+):
+    others = {f"T{key}": 9 for key in range(50)}
+    first, later = {"old": daily(aaa=1, **others), "resent": daily(AAA=2, **others)}, {"resent": daily(**others)}
+    warehouse, deliveries = warehouse_of(exchanges=CATALOG["exchanges"]), []
+    for hour, files in enumerate((first, later)):
+        for minute, (name, content) in enumerate(files.items(), 60 * hour):
+            deliver(tmp_path / str(hour), landed(f"daily files/NYSE_{name}.csv", content, minute))
+        deliveries.append(LandingFolder(spark, str(tmp_path / str(hour))))
+        ingest.ingest_feed(warehouse, deliveries[-1], DAILY_FILES)
+    incoming_bars, ranked = bar_merge.incoming_bars, []
+
+    def record(symbols, screened, rules):
+        ranked.extend(values(screened, "ticker", "close"))
+        return incoming_bars(symbols, screened, rules)
+
+    monkeypatch.setattr(bar_merge, "incoming_bars", record)
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    withdrawals.settle_withdrawals(warehouse, *deliveries, feeds=[DAILY_FILES])
+    assert ranked == [("AAA", 1)]
+    assert values(warehouse.read(BARS), "close") == [(1,), *[(9,)] * len(others)]
+
+
 def test_a_catalog_row_is_all_that_a_new_feed_needs(spark, warehouse_of, tmp_path, stopped_at_commit):
     rows = [("stage_eod", "in\\a", "bad"), ("stage_eod", "b/", "bad"), ("other", "c", None), ("stage_eod", "..", None)]
     sources = [dict(zip(("stage_table", "data_dir", "error_dir"), row)) for row in rows]
