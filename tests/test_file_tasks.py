@@ -1,9 +1,11 @@
 """Reading vendor files. The damaged text, archives and XML here are made up for the tests."""
 
+import gzip
 import io
 import random
 import re
 import zipfile
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -107,6 +109,35 @@ def test_the_same_bytes_give_the_same_rows_every_way(inbox, snapshot_of, tmp_pat
     assert opened == sorted((file["path"], None) for file in files)
 
 
+@pytest.mark.parametrize("is_packed", [False, True])
+def test_many_small_files_give_the_same_rows_without_being_named_one_by_one(
+    inbox, snapshot_of, tmp_path, monkeypatch, is_packed
+):
+    lines = [b"\xef\xbb\xbfHeader", *LINES, *LINES]
+    contents = [end.join(lines) + last for end in (b"\n", b"\r\n") for last in (b"", b"\r", end)]
+    contents += [b"", b"\xef\xbb\xbf", b"Header\r\n", b"\n" + lines[1], b"\xef\xbb\xbf\n" + lines[2]]
+    names = ("plain", "é:mark", "[cut] 1+1%", "a/_hidden/NYSE")
+    small = {f"NYSE_{name}{key}.csv": content for name in names for key, content in enumerate(contents)}
+    others = {"NYSE_large.csv": b"\r\n".join(lines * 1200), "NYSE_packed.csv.gz": gzip.compress(contents[0])}
+    files = [landed(f"daily files/{name}", content) for name, content in (small | others).items()]
+    deliver(tmp_path, *files)
+    landing = PackedLanding(snapshot_of(landing_files=files).read(LANDING_FILES)) if is_packed else inbox
+    feed, named = replace(feeds.DAILY_FILES, pattern=".*"), []
+
+    def record(landing, listing):
+        named.extend(path.removeprefix("daily files/") for (path,) in values(listing, "path"))
+        return Wave(landing, listing)
+
+    monkeypatch.setattr(feeds, "Wave", record)
+    records = read(feed, landing)
+    assert named == list(others)
+
+    monkeypatch.setattr(waves, "FEW_FILES", len(files))
+    expected = read(feed, landing)
+    assert len(named) == len(others) + len(files)
+    assert records.dtypes == expected.dtypes and values(records) == values(expected)
+
+
 def test_a_large_file_is_parsed_by_several_tasks_with_its_line_numbers_intact(inbox, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "20000"})
     deliver(tmp_path, landed("manual/_NYSE.txt", "".join(f"AAA\t{number}\r\n" for number in range(1, 9000))))
