@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.session import tuned_for_bars
 from closebook.sources.change import Change
 from closebook.sources.warehouse import Warehouse
 
@@ -16,7 +17,8 @@ def apply_once(warehouse: Warehouse, name: str, write: BatchWriter, batch: DataF
     warehouse.refresh()
     if batch_id <= warehouse.version.bookmarks.get(name, -1):
         return
-    with warehouse.change(name) as change:
+    # A batch belongs to the stream's own copy of the session, which the change's settings don't reach.
+    with tuned_for_bars(batch.sparkSession), warehouse.change(name) as change:
         write(change, batch)
         change.version.bookmarks[name] = batch_id
 

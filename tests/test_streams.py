@@ -14,12 +14,13 @@ from closebook.plans.ingest import ingest_feed
 from closebook.queries import sql
 from closebook.queries.trial import ingested_bars
 from closebook.schema import BARS, DATA_FILES, LANDING_FILES
+from closebook.session import size_setting
 from closebook.sources.arrivals import Arrivals
 from closebook.sources.feeds import DAILY_FILES
 from closebook.sources.landing import LandingFolder, PackedLanding
 from closebook.streaming import boards
 from closebook.streaming.ingest import catch_up, ingest_arrivals, ingest_new_files
-from closebook.streaming.runner import apply_once
+from closebook.streaming.runner import apply_once, start_stream
 from tests.support.compare import assert_matches_sql, connect, values
 from tests.support.rows import deliver, exchange, landed, read_rows, staged
 
@@ -82,6 +83,21 @@ def test_a_replayed_batch_is_not_applied_again(spark, warehouse):
     assert applied == [0, 1, 2]
 
 
+def test_a_batch_is_listed_by_few_tasks_and_read_in_small_splits(spark, warehouse_of, tmp_path):
+    tasks, found = spark.sparkContext.defaultParallelism, {}
+    paths = sorted(f"in/{number}/file" for number in range(10 * tasks))
+    deliver(tmp_path, *(landed(path, "x") for path in paths))
+
+    def write(change, batch):
+        found["rows"] = values(batch, "path", "spark_partition_id()")
+        found["split"] = size_setting(batch.sparkSession, "spark.sql.files.maxPartitionBytes")
+
+    start_stream(warehouse_of(), "job", LandingFolder(spark, str(tmp_path)).watch("in"), write).awaitTermination()
+    assert [path for path, _ in found["rows"]] == paths
+    assert len({task for _, task in found["rows"]}) <= tasks
+    assert found["split"] == 16 << 20
+
+
 def test_files_that_land_newest_first_give_the_batch_result(spark, awkward_dir, warehouse, tmp_path, stopped_at_commit):
     (root := tmp_path / "landing [a] 1%").mkdir()
     folder = LandingFolder(spark, str(root))
