@@ -160,6 +160,32 @@ def test_picking_surplus_bars_leaves_single_ones_unshuffled(warehouse, many_part
     assert cost.most < BAR_COUNT / 4 and found == [(50 * DAYS, BAR_COUNT)]
 
 
+def test_adopted_bars_are_partitioned_by_tasks_of_bounded_size(warehouse_of, configure):
+    warehouse = warehouse_of(
+        exchanges=[exchange(1, "NYSE")],
+        data_files=[data_file(1, "/in/NYSE_1.csv")],
+        symbols=[symbol(0, "AAA")],
+        bars=[bar(key, key // DAYS, day(key % DAYS), key) for key in range(BAR_COUNT)],
+        stage_eod=[staged(1, "AAA", day(0), 7)],
+    )
+    warehouse.read(BARS).repartition(20).write.parquet(adopted := f"{warehouse.root}-bars")
+    with warehouse.change("adopt") as change:
+        change.replace(BARS, change.read(BARS).limit(0))
+        change.link(BARS, adopted)
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.files.minPartitionNum": "20",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    loads.run_load(warehouse, loads.LOAD_EOD_DAILY)
+    bars = warehouse.read(BARS)
+    assert max(rows for _, rows in values(bars.groupBy("_metadata.file_path").count())) < BAR_COUNT / 4
+    assert values(bars, "bar_id", "close") == [(key, key or 7) for key in range(BAR_COUNT)]
+
+
 def test_compacting_an_undated_table_joins_its_totals_by_key(warehouse_of, scalable_plans):
     warehouse = warehouse_of(symbols=[symbol(1, "AAA"), symbol(2, "BBB")])
     assert values(maintenance.compact(warehouse, SYMBOLS)) == [(0, 2, 1, 2, 1)]
