@@ -10,6 +10,7 @@ from closebook.analytics import periods
 from closebook.operators import companies, repairs, series, sieve, trading_days
 from closebook.plans import amendments, calendar, history, loads, maintenance, prices, routines, summary
 from closebook.plans.upkeep import keeping_current
+from closebook.queries import trial
 from closebook.schema import BARS, DATA_FILES, SYMBOLS
 from closebook.scratch import materialize
 from closebook.session import size_setting, tuned_for_bars
@@ -199,6 +200,21 @@ def test_rewinding_leaves_unchanged_bars_unshuffled(warehouse, many_partitions,
     assert found == values(warehouse.as_of(number).read(BARS))
 
 
+@pytest.mark.parametrize("bytes_per_table", [100, 1 << 20])
+@pytest.mark.parametrize("unlisted", [0, 2000])
+def test_bars_get_their_listings_without_being_sorted(
+    warehouse_of, many_partitions, monkeypatch, bytes_per_table, unlisted
+):
+    monkeypatch.setattr("closebook.operators.skew._FILE_BYTES_PER_HASH_TABLE", bytes_per_table, raising=False)
+    owners = [*range(200), *[None] * unlisted]
+    tickers = {key: f"T{key}" for key in range(150)}
+    bars = [bar(key, owner, day(0), 1) for key, owner in enumerate(owners)]
+    warehouse = warehouse_of(bars=bars, symbols=[symbol(*each) for each in tickers.items()])
+    listed = trial.with_listing(warehouse, warehouse.read(BARS))
+    assert "Sort" not in plan_of(listed)
+    assert values(listed, "bar_id", "symbol") == list(enumerate(map(tickers.get, owners)))
+
+
 def test_the_nightly_run_leaves_untouched_bars_unshuffled(warehouse, many_partitions, shuffled):
     assert shuffled(routines.nightly_refresh, warehouse).most < BAR_COUNT / 4
     assert values(warehouse.read(BARS).where("file_id = 2"), "bar_id") == [(key,) for key in range(CORRECTED * DAYS)]
