@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.analytics import periods
-from closebook.operators import companies, repairs, series, sieve, trading_days
+from closebook.operators import bar_merge, companies, repairs, series, sieve, trading_days
 from closebook.plans import amendments, calendar, history, loads, maintenance, prices, routines, summary
 from closebook.plans.upkeep import keeping_current
 from closebook.queries import trial
@@ -243,3 +243,18 @@ def test_a_large_batch_leaves_the_bars_that_it_is_not_about_unshuffled(warehouse
 def test_the_evening_report_leaves_untouched_bars_unshuffled(warehouse, many_partitions, shuffled):
     assert shuffled(routines.evening_report, warehouse, "NYSE", 2, "month", 6).most < BAR_COUNT / 4
     assert values(warehouse.read("top_movers"), "place", "symbol") == [(1, "T0"), (2, "T1")]
+
+
+def test_the_evening_load_deals_a_large_batch_to_more_tasks(spark, warehouse, many_partitions, configure, monkeypatch):
+    monkeypatch.setattr("closebook.session._BATCH_ROWS_PER_TASK", 100, raising=False)
+    configure({"spark.sql.shuffle.partitions": "2"})
+    match_bars, sizes = bar_merge.match_bars, []
+
+    def record(bars, incoming, *others):
+        sizes.extend(rows for _, rows in values(incoming.groupBy("_metadata.file_path").count()))
+        return match_bars(bars, incoming, *others)
+
+    monkeypatch.setattr(bar_merge, "match_bars", record)
+    assert values(routines.evening_report(warehouse, "NYSE", 2, "month", 6), "symbol") == [("T0",), ("T1",)]
+    assert sum(sizes) == CORRECTED * DAYS and len(sizes) > 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
